@@ -1,0 +1,97 @@
+"""MLlib pipelines: a preprocessing stage that can be saved with a model, and a search over any estimator."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Sequence
+from functools import reduce
+from itertools import product
+
+from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasInputCols, HasOutputCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickfold.models.dataset import NO_FOLD, Dataset
+from tickfold.models.search import Grid, Search
+from tickfold.runtime import concurrently, materialize
+from tickfold.sources.labelled import feature_array, spread_features
+from tickfold.sources.tables import require_columns
+
+
+class FeatureScaler(Estimator, HasInputCols, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Learns to fill missing or non-finite values with means, standardise, and assemble a feature vector.
+
+    Unlike MLlib's own stages it divides by the population deviation, only centres a constant
+    column, and accepts a column without any value, whose mean it takes to be 0.
+    """
+
+    def __init__(self, inputCols: Sequence[str] = (), outputCol: str = "features"):
+        super().__init__()
+        self._set(inputCols=list(inputCols), outputCol=outputCol)
+
+    def _fit(self, dataset: DataFrame) -> FeatureScalerModel:
+        columns = self.getInputCols()
+        require_columns(dataset.columns, columns, "the training input")
+        rows = dataset.select(feature_array(columns).alias("features"), F.lit(0.0).alias("label"))
+        side = Dataset.whole(rows, len(columns), classifies=False).sides[NO_FOLD]
+        return FeatureScalerModel()._set(
+            inputCols=columns, outputCol=self.getOutputCol(), means=side.mean.tolist(), scales=side.scale.tolist()
+        )
+
+
+class FeatureScalerModel(Model, HasInputCols, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """A fitted :class:`FeatureScaler`. It refuses input that lacks a column it was trained on."""
+
+    means = Param(Params._dummy(), "means", "the training mean of each input column", TypeConverters.toListFloat)
+    scales = Param(Params._dummy(), "scales", "the divisor of each input column", TypeConverters.toListFloat)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        require_columns(dataset.columns, self.getInputCols(), "the input to score")
+        means, scales = F.lit(self.getOrDefault(self.means)), F.lit(self.getOrDefault(self.scales))
+        scores = F.transform(
+            feature_array(self.getInputCols()),
+            lambda value, place: F.coalesce((value - means[place]) / scales[place], F.lit(0.0)),
+        )
+        return dataset.withColumn(self.getOutputCol(), array_to_vector(scores))
+
+
+class EstimatorSearch(Search):
+    """Any MLlib estimator or pipeline, whose ``Param`` objects are the grid's keys.
+
+    The estimator is given one double column per name in ``features`` and a ``label``, and must add
+    a ``prediction``. Each fit is a Spark job of its own; ``parallelism`` of them run at a time.
+    """
+
+    def __init__(self, data: Dataset, features: Sequence[str], estimator: Estimator, grid: Grid, parallelism: int = 8):
+        super().__init__(data, grid)
+        self.estimator = estimator
+        self.parallelism = parallelism
+        self._rows = materialize(spread_features(data.rows, features))
+
+    def describe(self, candidate: int) -> str:
+        return json.dumps({param.name: value for param, value in self.candidates[candidate].items()}, default=str)
+
+    def fit(self, candidate: int = 0, fold: int = NO_FOLD) -> Model:
+        """The candidate's model, trained without ``fold``."""
+        return self.estimator.fit(self._rows.where(F.col("fold") != fold), self.candidates[candidate])
+
+    def out_of_fold(self) -> DataFrame:
+        def held_out(pair: tuple[int, int]) -> DataFrame:
+            candidate, fold = pair
+            scored = self.fit(candidate, fold).transform(self._rows.where(F.col("fold") == fold))
+            return self._outputs(scored).withColumn("candidate", F.lit(candidate))
+
+        pairs = product(range(len(self.candidates)), range(self.data.n_folds))
+        return reduce(DataFrame.union, concurrently(self._rows.sparkSession, held_out, pairs, self.parallelism))
+
+    def predictions(self, candidate: int = 0, fold: int = NO_FOLD) -> DataFrame:
+        return self._outputs(self.fit(candidate, fold).transform(self._rows))
+
+    def _outputs(self, scored: DataFrame) -> DataFrame:
+        chances = vector_to_array("probability") if "probability" in scored.columns else F.lit(None)
+        fields = self._scored_schema().fields
+        return scored.withColumn("probability", chances).select([F.col(f.name).cast(f.dataType) for f in fields])
