@@ -48,6 +48,7 @@ def assert_same_rows(found: pd.DataFrame, expected: pd.DataFrame, rtol: float =
     found, expected = (frame.sort_values(order, ignore_index=True) for frame in (found, expected))
     for name in order:
         if name in inexact:
-            np.testing.assert_allclose(found[name].astype(float), expected[name].astype(float), rtol, atol, err_msg=name)
+            values = (frame[name].astype(float) for frame in (found, expected))
+            np.testing.assert_allclose(*values, rtol, atol, err_msg=name)
         else:
             pd.testing.assert_series_equal(found[name], expected[name], check_dtype=False)

@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 # A matrix is singular if its least eigenvalue is at most this share of its largest.
 SINGULAR_RATIO = 1e-10
+# Windows are stacked for batched arithmetic only up to about this many numbers.
+_STACK_SIZE = 4_000_000
+
+
+def window_stacks(returns: np.ndarray, stops: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ``length`` rows before each of ``stops``, as (stops, windows) in stacks of bounded size."""
+    width = returns.shape[1]
+    per_stack = max(1, _STACK_SIZE // (width * max(width, length)))
+    for first in range(0, len(stops), per_stack):
+        ends = stops[first : first + per_stack]
+        yield ends, returns.take(ends[:, None] + np.arange(-length, 0), axis=0)
 
 
 def centered(returns: np.ndarray) -> np.ndarray:
@@ -19,7 +31,7 @@ def centered(returns: np.ndarray) -> np.ndarray:
 class RiskModel(NamedTuple):
     """Covariance matrices ``scale * x'x + ridge * I`` for a stack of windows of centred returns ``x``.
 
-    ``x`` may be any rotation of the ``n_assets`` real columns: only ``matrix`` needs the real ones.
+    ``x`` may be any rotation of the ``n_assets`` real columns: only the last two methods need the real ones.
     """
 
     x: np.ndarray
@@ -41,17 +53,14 @@ class RiskModel(NamedTuple):
         gram = _smaller_gram(x) / n_dates
         side = gram.shape[-1]
         target = np.trace(gram, axis1=1, axis2=2) / n_assets
-        distance = ((gram - target[:, None, None] * np.eye(side)) ** 2).sum(axis=(1, 2)) + (n_assets - side) * target**2
+        off_target = gram - target[:, None, None] * np.eye(side)
+        distance = (off_target**2).sum(axis=(1, 2)) + (n_assets - side) * target**2
         fourth_moment = ((x**2).sum(axis=2) ** 2).mean(axis=1)
         excess = fourth_moment - (gram**2).sum(axis=(1, 2))
         noise = np.where(excess > 1e-13 * fourth_moment, excess / n_dates, 0.0)
         shrinkage = np.divide(np.minimum(noise, distance), distance, out=np.zeros(len(x)), where=distance > 0)
         return cls(x, n_assets, (1 - shrinkage) / n_dates, shrinkage * target, shrinkage)
 
-    def matrix(self) -> np.ndarray:
-        """The covariance matrices themselves."""
-        return self.scale[:, None, None] * (self.x.mT @ self.x) + self.ridge[:, None, None] * np.eye(self.n_assets)
-
     def mean_variance(self) -> np.ndarray:
         """The mean of each matrix's diagonal."""
         return self.scale * (self.x**2).sum(axis=(1, 2)) / self.n_assets + self.ridge
@@ -64,6 +73,15 @@ class RiskModel(NamedTuple):
         least, largest = self.scale * np.maximum(least, 0) + self.ridge, self.scale * values[:, -1] + self.ridge
         return np.divide(largest, least, out=np.full(len(gram), np.nan), where=least > SINGULAR_RATIO * largest)
 
+    def matrix(self) -> np.ndarray:
+        """The covariance matrices themselves."""
+        return self.scale[:, None, None] * (self.x.mT @ self.x) + self.ridge[:, None, None] * np.eye(self.n_assets)
+
+    def variance_of(self, weights: np.ndarray) -> np.ndarray:
+        """``w'Sw`` for weights of shape (windows, portfolios, assets). As a sum of squares it is never negative."""
+        series = weights @ self.x.mT
+        return self.scale[:, None] * (series**2).sum(axis=2) + self.ridge[:, None] * (weights**2).sum(axis=2)
+
 
 def _smaller_gram(x: np.ndarray) -> np.ndarray:
     """x'x or xx', whichever is smaller. They have the same non-zero eigenvalues."""
@@ -87,7 +105,7 @@ def pairwise_correlation(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarra
         for row in np.flatnonzero(shaky.any(axis=1)):
             others = np.flatnonzero(shaky[row])
             gaps = np.where(known_a[:, [row]] * known_b[:, others] > 0, 0.0, np.nan)
-            x, y = _centered_where_known(left[:, [row]] + gaps)[0], _centered_where_known(right[:, others] + gaps)[0]
+            x, y = (_centered_where_known(side + gaps)[0] for side in (left[:, [row]], right[:, others]))
             correlation[row, others] = (x * y).sum(axis=0) / np.sqrt((x * x).sum(axis=0) * (y * y).sum(axis=0))
     return count.astype(np.int64), np.where(count > 1, np.clip(correlation, -1, 1), np.nan)
 

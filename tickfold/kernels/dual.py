@@ -1,11 +1,10 @@
-"""The steps of Newton's method on the dual of a mean-variance problem.
+"""Newton's method on the dual of a mean-variance problem, in steps that need only sums over members.
 
 With the covariance ``scale * X'X + ridge * I``, one price per date and one for the budget fix
-every member's weight from its own returns alone. The search is for the prices at which those
-weights are optimal. It alternates between finding a direction and finding how far to follow it,
-and both need only sums over the members, which :func:`block_sums` forms block by block.
-
-A ``problem`` is a row of the search's state; see :mod:`tickfold.operators.wide_allocation`.
+every member's weight from its own returns alone: its reward, less the price of its exposure to
+each date, over the ridge and held within the bounds. The search is for the prices at which those
+weights are optimal. It starts under a heavy ridge, its ``softness``, where the problem is nearly
+quadratic, and eases that down to the true one.
 """
 
 from __future__ import annotations
@@ -16,97 +15,112 @@ import numpy as np
 
 from tickfold.kernels.covariance import centered
 
-# The search starts under a heavy ridge, its ``softness``, and eases that down to the true one.
-# A covariance without a ridge keeps this much, relative to the size of the prices.
-_LEAST_RIDGE = 4e-9
+# A covariance without a ridge keeps this much softness, relative to the size of the prices.
+_LEAST_SOFTNESS = 4e-9
 _EASING = 0.05
-_STEP_LENGTHS = np.unique(np.concatenate([np.linspace(0, 1, 65), 2.0 ** np.arange(-16, 17)]))
+# The multiples of a proposed move at which the slope of the dual is measured.
+_REACHES = np.unique(np.concatenate([np.linspace(0, 1, 65), 2.0 ** np.arange(-16, 17)]))
+_FULL_MOVE = int(np.searchsorted(_REACHES, 1.0))
 
 
 class Block(NamedTuple):
-    """Some members' side of one problem. ``margin`` is their reward less the price of their ``exposure``."""
+    """Some members' centred returns over a problem's window, dates along rows, and their expected returns."""
 
     x: np.ndarray
     means: np.ndarray
-    exposure: np.ndarray
-    margin: np.ndarray
-
-    @classmethod
-    def priced(cls, problem, returns: np.ndarray, views: np.ndarray | None = None) -> Block:
-        """The members' window of ``returns`` at the problem's current prices."""
-        window = returns[problem.stop - problem.length : problem.stop]
-        x, means = centered(window), window.mean(axis=0) if views is None else views[problem.stop - 1]
-        exposure = np.vstack([np.sqrt(problem.risk_factor * problem.scale) * x, np.ones(x.shape[1])])
-        return cls(x, means, exposure, problem.reward_factor * means - problem.prices @ exposure)
-
-
-def weights_at(problem, margin: np.ndarray) -> np.ndarray:
-    """The best weight for each margin."""
-    return np.clip(margin / problem.softness, problem.min_weight, problem.max_weight)
-
-
-def block_sums(problem, block: Block) -> np.ndarray:
-    """A block's share of the sums that :func:`advance` needs next."""
-    if problem.following:
-        rate = problem.direction @ block.exposure
-        weights = weights_at(problem, block.margin - _STEP_LENGTHS[:, None] * rate)
-        resting = (weights == problem.max_weight).astype(float) - (weights == problem.min_weight)
-        return np.concatenate([weights @ rate, resting @ np.sign(rate)])
-    weights = weights_at(problem, block.margin)
-    free = (weights > problem.min_weight) & (weights < problem.max_weight)
-    movable = block.exposure[:, free]
-    moments = [weights @ block.means, weights @ weights, *(block.x @ weights)]
-    return np.concatenate([moments, movable @ weights[free], block.exposure @ (weights * ~free), (movable @ movable.T).ravel()])
-
-
-def advance(problem, sums: np.ndarray) -> dict:
-    """The changes to a problem's state, given the sums over all its blocks."""
-    return _follow_direction(problem, sums) if problem.following else _choose_direction(problem, sums)
-
-
-def _choose_direction(problem, sums: np.ndarray) -> dict:
-    size, magnitude = len(problem.prices), max(1.0, abs(problem.prices).max())
-    (exp_return, squares), series, free, resting, gram = np.split(sums, np.cumsum([2, size - 1, size, size]))
-    gram = gram.reshape(size, size)
-
-    def newton(softness: float) -> tuple[np.ndarray, float]:
-        """The step to the optimum if the same weights stay free, and how far it moves them."""
-        gradient = free * problem.softness / softness + resting - np.append(problem.prices[:-1], 1)
-        # With no weight free the budget's price has no curvature, so it first moves alone, by line search.
-        all_resting = gram[-1, -1] == 0
-        if all_resting and abs(gradient[-1]) > 1e-12:
-            gradient[:-1] = 0
-        direction = np.linalg.solve(gram / softness + np.diag(np.append(np.ones(size - 1), all_resting)), gradient)
-        return direction, np.sqrt(abs(direction @ gram @ direction)) / softness + abs(direction).max()
-
-    direction, distance = newton(problem.softness)
-    least = max(problem.risk_factor * problem.ridge, _LEAST_RIDGE * 2 ** np.floor(np.log2(magnitude)))
-    softness = problem.softness
-    done = softness <= least and distance < max(1e-11, 2e-15 * magnitude / softness)
-    if softness > least and distance < 0.1 * np.sqrt(squares):
-        softness = max(softness * _EASING, least)
-        direction, _ = newton(softness)
-    return {
-        "direction": direction,
-        "softness": softness,
-        "following": True,
-        "done": bool(done),
-        "exp_return": exp_return,
-        "variance": problem.scale * series @ series + problem.ridge * squares,
-    }
-
-
-def _follow_direction(problem, sums: np.ndarray) -> dict:
-    """Move to where the dual stops rising, or close in on that point if a kink hides it."""
-    prices, direction = problem.prices, problem.direction
-    pull, kinks_passed = np.split(sums, 2)
-    slope = pull - direction[-1] - (prices[:-1] + _STEP_LENGTHS[:, None] * direction[:-1]) @ direction[:-1]
-    flat = slope <= 1e-9 * slope[0]
-    if slope[0] <= 0 or not flat.any():
-        return {"prices": prices + direction * (1 if slope[0] <= 0 else _STEP_LENGTHS[-1]), "following": False}
-    around = slice(flat.argmax() - 1, flat.argmax() + 1)
-    near, far = _STEP_LENGTHS[around]
-    straight = np.ptp(kinks_passed[around]) == 0 or np.ptp(slope[around]) < 0.1 * slope[0]
-    if straight or (far - near) * abs(direction).max() < 1e-6 * problem.softness / problem.n_members:
-        return {"prices": prices + direction * np.interp(0, -slope[around], [near, far]), "following": False}
-    return {"prices": prices + near * direction, "direction": (far - near) * direction}
+
+
+class DualSearch(NamedTuple):
+    """One problem and how far its search has come.
+
+    The problem is to minimise ``risk_factor * w'Sw / 2 - reward_factor * w'mu`` on the ``length``
+    dates before position ``stop``. ``move`` is the change of ``prices`` to be tried next.
+    """
+
+    stop: int
+    length: int
+    scale: float
+    ridge: float
+    risk_factor: float
+    reward_factor: float
+    min_weight: float
+    max_weight: float
+    prices: np.ndarray
+    move: np.ndarray
+    softness: float
+    done: bool
+    exp_return: float
+    variance: float
+
+    def block(self, returns: np.ndarray, views: np.ndarray | None) -> Block:
+        """The window of some members' ``returns``. Their ``views``, if any, take the place of their means."""
+        window = returns[self.stop - self.length : self.stop]
+        return Block(centered(window), window.mean(axis=0) if views is None else views[self.stop - 1])
+
+    def weights(self, block: Block) -> np.ndarray:
+        """The members' best weights at the current prices."""
+        return self._bounded(self.reward_factor * block.means - self.prices @ self._exposure(block))
+
+    def sums(self, block: Block) -> np.ndarray:
+        """A block's share of what :meth:`advanced` needs: slopes along the move, then the Newton system at its end."""
+        exposure = self._exposure(block)
+        margin, cost = self.reward_factor * block.means - self.prices @ exposure, self.move @ exposure
+        along = self._bounded(margin - _REACHES[:, None] * cost)
+        weights = along[_FULL_MOVE]
+        free = (weights > self.min_weight) & (weights < self.max_weight)
+        movable = exposure[:, free]
+        moments = [weights @ block.means, weights @ weights, block.x @ weights]
+        newton = [movable @ weights[free], exposure @ (weights * ~free), movable @ movable.T]
+        return np.concatenate([along @ cost, *moments, *newton], axis=None)
+
+    def advanced(self, sums: np.ndarray) -> DualSearch:
+        """The search one step on, given the sums over all blocks.
+
+        A move that raised the dual well is taken, and Newton's method proposes the next. Any other
+        is stretched or shortened to where the dual stops rising.
+        """
+        demand, at_end = np.split(sums, [len(_REACHES)])
+        slope = demand - self.move[-1] - (self.prices[:-1] + _REACHES[:, None] * self.move[:-1]) @ self.move[:-1]
+        least_rise = np.diff(_REACHES[: _FULL_MOVE + 1]) @ slope[1 : _FULL_MOVE + 1]
+        negligible = abs(self.move).max() < 1e-15 * self._magnitude()
+        if slope[0] <= 0 or negligible or (least_rise > 0.1 * slope[0] and slope[_FULL_MOVE] < 0.5 * slope[0]):
+            return self._replace(prices=self.prices + self.move)._with_newton_move(at_end)
+        if slope[-1] > 1e-9 * slope[0]:
+            return self._replace(move=_REACHES[-1] * self.move)
+        turn = np.argmax(slope <= 1e-9 * slope[0])
+        near, far = _REACHES[turn - 1 : turn + 1]
+        peak = np.interp(0, -slope[turn - 1 : turn + 1], [near, far])
+        return self._replace(prices=self.prices + near * self.move, move=(peak - near) * self.move)
+
+    def _exposure(self, block: Block) -> np.ndarray:
+        return np.vstack([np.sqrt(self.risk_factor * self.scale) * block.x, np.ones(len(block.means))])
+
+    def _bounded(self, margin: np.ndarray) -> np.ndarray:
+        return np.clip(margin / self.softness, self.min_weight, self.max_weight)
+
+    def _magnitude(self) -> float:
+        return max(1.0, abs(self.prices).max())
+
+    def _with_newton_move(self, sums: np.ndarray) -> DualSearch:
+        size, magnitude = len(self.prices), self._magnitude()
+        (exp_return, squares), series, free, resting, gram = np.split(sums, np.cumsum([2, size - 1, size, size]))
+        gram = gram.reshape(size, size)
+
+        def newton(softness: float) -> tuple[np.ndarray, float]:
+            """The move to the optimum if the same weights stay free, and how far it takes them."""
+            gradient = free * self.softness / softness + resting - np.append(self.prices[:-1], 1)
+            # With no weight free the budget's price has no curvature, so it first moves alone.
+            all_resting = gram[-1, -1] == 0
+            if all_resting and abs(gradient[-1]) > 1e-12:
+                gradient[:-1] = 0
+            move = np.linalg.solve(gram / softness + np.diag(np.append(np.ones(size - 1), all_resting)), gradient)
+            return move, np.sqrt(abs(move @ gram @ move)) / softness + abs(move).max()
+
+        softness, (move, distance) = self.softness, newton(self.softness)
+        final = max(self.risk_factor * self.ridge, _LEAST_SOFTNESS * 2 ** np.floor(np.log2(magnitude)))
+        done = softness <= final and distance < max(1e-11, 2e-15 * magnitude / softness)
+        if softness > final and distance < 0.1 * np.sqrt(squares):
+            softness = max(softness * _EASING, final)
+            move, _ = newton(softness)
+        variance = self.scale * series @ series + self.ridge * squares
+        return self._replace(move=move, softness=softness, done=bool(done), exp_return=exp_return, variance=variance)

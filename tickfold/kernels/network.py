@@ -13,12 +13,16 @@ import numpy as np
 
 # Each activation with its slope, the latter as a function of the activation's output.
 _ACTIVATIONS = {
-    "relu": (lambda z: np.maximum(z, 0, out=z), lambda a: a > 0),
+    "relu": (lambda z: np.multiply(z, z > 0, out=z), lambda a: a > 0),
     "tanh": (lambda z: np.tanh(z, out=z), lambda a: 1 - a * a),
     "logistic": (lambda z: 0.5 + 0.5 * np.tanh(0.5 * z), lambda a: a - a * a),
 }
 # Starting rates that suit standardised inputs and targets.
 _LEARNING_RATES = {"adam": 0.001, "sgd": 0.02}
+# The shares of the running gradient, and of its running square, that last from step to step.
+_MOMENTUM, _ADAM_MEMORY = 0.9, 0.999
+
+_Layers = list[tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -54,7 +58,8 @@ class NetworkSettings:
 class Network:
     """An architecture whose weights are one flat vector, so that Spark can average them.
 
-    A classifier has a softmax output and one-hot targets; a regressor a linear one and squared error.
+    A classifier has a softmax output and one-hot targets; a regressor a linear one and squared
+    error. Inside, signals have one line per unit and one column per row.
     """
 
     settings: NetworkSettings
@@ -64,17 +69,17 @@ class Network:
 
     def initial_weights(self, rng: np.random.Generator) -> np.ndarray:
         """Glorot's uniform initialisation."""
-        parts = [rng.uniform(-1, 1, (n_in + 1) * n_out) * np.sqrt(6 / (n_in + n_out)) for n_in, n_out in self._shapes()]
+        parts = [rng.uniform(-1, 1, (n_in + 1) * n_out) * np.sqrt(6 / (n_in + n_out)) for n_in, n_out in self._sizes()]
         return np.concatenate(parts).astype(np.float32)
 
     def predict(self, weights: np.ndarray, x: np.ndarray) -> np.ndarray:
         """Class probabilities or values, one column per output."""
-        return self._forward(self._layers(weights), _single(x))[-1].astype(float)
+        return self._forward(self._layers(weights), _single(x).T)[-1].T.astype(float)
 
     def total_loss(self, outputs: np.ndarray, targets: np.ndarray) -> float:
         """The summed cross-entropy or half squared error."""
         if self.classifies:
-            return float(-np.vdot(targets, np.log(outputs + 1e-30)))
+            return float(-np.log((outputs * targets).sum(axis=1) + 1e-30).sum())
         return float(((outputs - targets) ** 2).sum() / 2)
 
     def train(
@@ -82,60 +87,76 @@ class Network:
     ) -> Iterator[float]:
         """Update ``weights`` in place, one shuffled epoch each time the mean training loss is asked for."""
         x, targets, size = _single(x), targets.astype(np.float32), self.settings.batch_size
-        gradient, momentum, energy = np.zeros((3, len(weights)), np.float32)
-        layers, slopes, steps = self._layers(weights), self._layers(gradient), 0
+        gradient = np.zeros_like(weights)
+        layers, slopes = self._layers(weights), self._layers(gradient)
+        steps = _adam_steps(gradient, rate) if self.settings.optimiser == "adam" else _momentum_steps(gradient, rate)
         while True:
             order, outputs = rng.permutation(len(x)), []
             x, targets = x.take(order, axis=0), targets.take(order, axis=0)
             for start in range(0, len(x), size):
-                outputs.append(self._backward(layers, slopes, x[start : start + size], targets[start : start + size]))
-                steps += 1
-                momentum *= 0.9
-                momentum += gradient
-                if self.settings.optimiser == "adam":
-                    energy *= 0.999
-                    energy += gradient * gradient
-                    unbiasing = 0.1 / (1 - 0.9**steps) * ((1 - 0.999**steps) / 0.001) ** 0.5
-                    weights -= rate * unbiasing * momentum / (np.sqrt(energy) + 1e-7)
-                else:
-                    weights -= rate * momentum
-            yield self.total_loss(np.concatenate(outputs), targets) / len(x)
-
-    def _shapes(self) -> list[tuple[int, int]]:
+                batch = slice(start, start + size)
+                outputs.append(self._backward(layers, slopes, x[batch].T, targets[batch].T))
+                weights -= next(steps)
+            yield self.total_loss(np.hstack(outputs).T, targets) / len(x)
+
+    def _sizes(self) -> list[tuple[int, int]]:
         return list(pairwise((self.n_inputs, *self.settings.hidden, self.n_outputs)))
 
-    def _layers(self, flat: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    def _layers(self, flat: np.ndarray) -> _Layers:
         """Views of a flat vector as each layer's matrix and bias."""
-        ends = np.cumsum([(n_in + 1) * n_out for n_in, n_out in self._shapes()])
-        blocks = [part.reshape(-1, n_out) for part, (_, n_out) in zip(np.split(flat, ends[:-1]), self._shapes())]
-        return [(block[:-1], block[-1]) for block in blocks]
-
-    def _forward(self, layers: list, x: np.ndarray) -> list[np.ndarray]:
-        activate, signals = _ACTIVATIONS[self.settings.activation][0], [x]
+        layers = []
+        for n_in, n_out in self._sizes():
+            matrix, bias, flat = np.split(flat, [n_in * n_out, (n_in + 1) * n_out])
+            layers.append((matrix.reshape(n_out, n_in), bias[:, None]))
+        return layers
+
+    def _forward(self, layers: _Layers, inputs: np.ndarray) -> list[np.ndarray]:
+        activate, signals = _ACTIVATIONS[self.settings.activation][0], [inputs]
         for matrix, bias in layers:
-            z = signals[-1] @ matrix
+            z = matrix @ signals[-1]
             z += bias
             signals.append(activate(z) if len(signals) < len(layers) else z)
         if self.classifies:
-            odds = np.exp(z - z.max(axis=1, keepdims=True))
-            signals[-1] = odds / odds.sum(axis=1, keepdims=True)
+            odds = np.exp(signals[-1] - signals[-1].max(axis=0))
+            signals[-1] = odds / odds.sum(axis=0)
         return signals
 
-    def _backward(self, layers: list, slopes: list, x: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    def _backward(self, layers: _Layers, slopes: _Layers, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Write one mini-batch's gradient into ``slopes`` and return its outputs."""
-        *inputs, outputs = self._forward(layers, x)
-        error = (outputs - targets) / len(x)
+        n_rows, slope_of = inputs.shape[1], _ACTIVATIONS[self.settings.activation][1]
+        *signals, outputs = self._forward(layers, inputs)
+        error, ones = (outputs - targets) / n_rows, np.ones((n_rows, 1), np.float32)
         for depth in reversed(range(len(layers))):
             matrix, (matrix_slope, bias_slope) = layers[depth][0], slopes[depth]
-            np.dot(inputs[depth].T, error, out=matrix_slope)
-            matrix_slope += self.settings.l2 / len(x) * matrix
-            error.sum(axis=0, out=bias_slope)
+            np.dot(error, signals[depth].T, out=matrix_slope)
+            np.dot(error, ones, out=bias_slope)
+            matrix_slope += self.settings.l2 / n_rows * matrix
             if depth:
-                error = np.dot(error, matrix.T)
-                error *= _ACTIVATIONS[self.settings.activation][1](inputs[depth])
+                error = np.dot(matrix.T, error)
+                error *= slope_of(signals[depth])
         return outputs
 
 
+def _momentum_steps(gradient: np.ndarray, rate: float) -> Iterator[np.ndarray]:
+    """The step to take for whatever ``gradient`` holds each time one is asked for."""
+    velocity = np.zeros_like(gradient)
+    while True:
+        velocity *= _MOMENTUM
+        velocity += gradient
+        yield rate * velocity
+
+
+def _adam_steps(gradient: np.ndarray, rate: float) -> Iterator[np.ndarray]:
+    """Momentum steps, each divided by the running size of its gradient (Kingma and Ba, 2015)."""
+    energy = np.zeros_like(gradient)
+    for count, step in enumerate(_momentum_steps(gradient, rate), start=1):
+        energy *= _ADAM_MEMORY
+        energy += gradient * gradient
+        step *= (1 - _MOMENTUM) / (1 - _MOMENTUM**count) * ((1 - _ADAM_MEMORY**count) / (1 - _ADAM_MEMORY)) ** 0.5
+        step /= np.sqrt(energy) + 1e-7
+        yield step
+
+
 def _single(x: np.ndarray) -> np.ndarray:
     """Standardised inputs in single precision, a wild value being held where it cannot overflow."""
     return np.clip(x, -1e6, 1e6).astype(np.float32)

@@ -7,10 +7,29 @@ from __future__ import annotations
 
 import numpy as np
 
+# Bounds count as feasible if weights within them can come this close to summing to 1.
+BUDGET_TOLERANCE = 1e-9
 # Keeps a step finite along a direction without risk. It slows steps but does not move the optimum.
 _DAMPING = 1e-13
 # A slope counts as zero below this share of the terms it was added up from, or below the floor.
 _TOLERANCE, _SLOPE_FLOOR = 1e-13, 1e-19
+# A problem has settled after this many steps in a row that neither fix nor free a weight.
+_QUIET_STEPS = 2
+
+
+def feasible(lower: np.ndarray, upper: np.ndarray, n_assets: int) -> np.ndarray:
+    """Whether weights within the bounds can sum to 1."""
+    reachable = (n_assets * lower <= 1 + BUDGET_TOLERANCE) & (n_assets * upper >= 1 - BUDGET_TOLERANCE)
+    return reachable & (lower <= upper)
+
+
+def implied_bounds(lower: np.ndarray, upper: np.ndarray, n_assets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bounds that admit equal weights, each tightened to what the budget and the other leave possible."""
+    if n_assets == 1:
+        return np.ones_like(lower), np.ones_like(upper)
+    equal, others = 1 / n_assets, n_assets - 1
+    lower, upper = np.fmin(lower, equal), np.fmax(upper, equal)
+    return np.clip(1 - others * upper, lower, equal), np.clip(1 - others * lower, equal, upper)
 
 
 def fill_best_first(merit: np.ndarray, lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
@@ -26,6 +45,9 @@ def fill_best_first(merit: np.ndarray, lower: np.ndarray, upper: np.ndarray) ->
 def solve_bounded(covariance: np.ndarray, reward: np.ndarray, lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
     """Optimal weights by the primal active-set method, advancing all problems together.
 
+    Each step moves the free weights towards their optimum. A weight that meets a bound is fixed
+    there. If none does, the fixed weight that pulls hardest away from its bound is freed.
+
     Args:
         covariance: Positive semidefinite matrices, of shape (windows, p, p), scaled to about 1.
         reward: Linear terms, of shape (windows, objectives, p).
@@ -34,60 +56,76 @@ def solve_bounded(covariance: np.ndarray, reward: np.ndarray, lower: np.ndarray,
     Returns:
         Weights in the shape of ``reward``; NaN for a problem that did not settle.
     """
-    p = reward.shape[-1]
-    sigma = np.sqrt(np.diagonal(covariance, axis1=1, axis2=2))[:, None, :]
-    bounded = np.isfinite(lower)
-    weights = fill_best_first(reward - sigma**2 / 2, np.where(bounded, lower, 1 / p), np.where(bounded, upper, 1 / p))
-    free = (weights > lower) & (weights < upper)
-    # The budget needs one free weight to act on, even if that weight rests on a bound.
-    free |= ~free.any(axis=-1, keepdims=True) & (np.arange(p) == weights.argmax(axis=-1, keepdims=True))
+    deviations = np.sqrt(np.diagonal(covariance, axis1=1, axis2=2))
+    weights, free = _starting_point(reward - deviations[:, None] ** 2 / 2, lower, upper)
+    gradient = weights @ covariance - reward
     quiet_steps = np.zeros(reward.shape[:2], int)
-
-    for _ in range(20 * p + 50):
-        window, objective = unsettled = np.nonzero(quiet_steps < 2)
+    for _ in range(20 * reward.shape[-1] + 50):
+        window, objective = unsettled = np.nonzero(quiet_steps < _QUIET_STEPS)
         if not len(window):
             break
-        problem = np.arange(len(window))
-        w, movable, low, high = weights[unsettled], free[unsettled], lower[objective], upper[objective]
-        step, level = _step_on_free(covariance, window, (weights @ covariance - reward)[unsettled], movable)
-
-        barrier = np.where(step < 0, low, high)
-        room = np.divide(barrier - w, step, out=np.full(w.shape, np.inf), where=step != 0)
-        blocker = room.argmin(axis=1)
-        blocked = room[problem, blocker] < 1
-        w = np.clip(w + np.minimum(room[problem, blocker], 1)[:, None] * step, low, high)
-        stopped = (problem[blocked], blocker[blocked])
-        w[stopped], movable[stopped] = barrier[stopped], False
-        weights[unsettled] = w
-
-        slope = (weights @ covariance - reward)[unsettled] - level
-        size = sigma[window, 0] * (sigma[window, 0] * abs(w)).sum(axis=1, keepdims=True) + abs(reward[unsettled])
-        pull = np.maximum(-slope * (w < high), slope * (w > low)) - _TOLERANCE * (size + abs(level))
-        pull[movable] = 0
-        released = ~blocked & (pull.max(axis=1) > _SLOPE_FLOOR)
-        movable[problem[released], pull.argmax(axis=1)[released]] = True
-        free[unsettled] = movable
-        quiet_steps[unsettled] = np.where(blocked | released, 0, quiet_steps[unsettled] + 1)
-
-    return np.where((quiet_steps < 2)[..., None], np.nan, weights)
+        low, high = lower[objective], upper[objective]
+        step, level = _step_on_free(covariance, window, gradient[unsettled], free[unsettled])
+        moved, fixed = _move_until_bound(weights[unsettled], step, low, high)
+        weights[unsettled] = moved
+        gradient = weights @ covariance - reward
+
+        slope, spread = gradient[unsettled] - level, deviations[window]
+        terms = spread * (spread * abs(moved)).sum(axis=1, keepdims=True) + abs(reward[unsettled]) + abs(level)
+        pull = np.maximum(-slope * (moved < high), slope * (moved > low)) - _TOLERANCE * terms
+        pull *= ~free[unsettled] & ~fixed.any(axis=1, keepdims=True)
+        freed = _largest(pull) & (pull > _SLOPE_FLOOR)
+        free[unsettled] = (free[unsettled] & ~fixed) | freed
+        quiet_steps[unsettled] = np.where((fixed | freed).any(axis=1), 0, quiet_steps[unsettled] + 1)
+    return np.where((quiet_steps < _QUIET_STEPS)[..., None], np.nan, weights)
+
+
+def _largest(values: np.ndarray) -> np.ndarray:
+    """Flags the first largest value along the last axis."""
+    return np.arange(values.shape[-1]) == values.argmax(axis=-1, keepdims=True)
+
+
+def _starting_point(merit: np.ndarray, lower: np.ndarray, upper: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Feasible weights and which of them are free: a corner under bounds, else equal weights."""
+    bounded, equal = np.isfinite(lower), 1 / merit.shape[-1]
+    weights = fill_best_first(merit, np.where(bounded, lower, equal), np.where(bounded, upper, equal))
+    free = (weights > lower) & (weights < upper)
+    # The budget needs one free weight to act on, even if that weight rests on a bound.
+    return weights, free | (~free.any(axis=-1, keepdims=True) & _largest(weights))
+
+
+def _move_until_bound(
+    weights: np.ndarray, step: np.ndarray, lower: np.ndarray, upper: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weights after as much of ``step`` as the bounds allow, and the one weight that stopped it, if any."""
+    barrier = np.where(step < 0, lower, upper)
+    room = np.divide(barrier - weights, step, out=np.full(weights.shape, np.inf), where=step != 0)
+    blocker = _largest(-room) & (room < 1)
+    moved = weights + np.minimum(room.min(axis=1, keepdims=True), 1) * step
+    return np.where(blocker, barrier, np.clip(moved, lower, upper)), blocker
 
 
 def _step_on_free(
     covariance: np.ndarray, window: np.ndarray, gradient: np.ndarray, free: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The budget-neutral Newton step of the free weights, and the gradient that they share after it."""
+    """The budget-neutral Newton step of the free weights, and the gradient that they share after it.
+
+    Problems with fewer free weights than others are padded with equations that change nothing.
+    """
     n_free = free.sum(axis=1, keepdims=True)
     width = n_free.max()
     chosen = np.argsort(~free, axis=1, kind="stable")[:, :width]
     real = np.arange(width) < n_free
-    system = np.zeros((len(free), width + 1, width + 1))
     curvature = covariance[window[:, None, None], chosen[:, :, None], chosen[:, None, :]]
+
+    system = np.zeros((len(free), width + 1, width + 1))
     system[:, :width, :width] = curvature * (real[:, :, None] & real[:, None, :])
     system[:, range(width), range(width)] += np.where(real, _DAMPING, 1.0)
     system[:, :width, width] = system[:, width, :width] = real
     target = np.zeros((len(free), width + 1, 1))
     target[:, :width, 0] = -np.take_along_axis(gradient, chosen, axis=1) * real
     solution = np.linalg.solve(system, target)[..., 0]
+
     step = np.zeros(free.shape)
     np.put_along_axis(step, chosen, solution[:, :width] * (n_free > 1), axis=1)
     return step, -solution[:, width:]

@@ -2,7 +2,7 @@
 
 MLlib's forest fits one model per DataFrame and has neither a least node size to split nor an
 absolute-error criterion. These trees serve where Spark runs many small fits side by side. All
-trees of a batch grow together, level by level, from histograms of binned features.
+trees of a batch grow together, level by level, from whole-number histograms of binned features.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ BINS = 64
 CLASS_CRITERIA = ("gini", "entropy")
 VALUE_CRITERIA = ("squared_error", "absolute_error")
 _FEATURE_RULES = {"sqrt": math.sqrt, "log2": math.log2, "all": int}
+# Cutting after the last bin leaves a node whole.
+_NO_CUT = BINS - 1
 
 
 @dataclass(frozen=True)
@@ -47,43 +49,84 @@ class ForestSettings:
         """The number of features that a split considers."""
         return max(1, int(_FEATURE_RULES[self.max_features](n_features)))
 
+    def least_splittable(self) -> int:
+        """The fewest rows that a node needs to be split."""
+        return max(self.min_split, 2 * self.min_leaf)
+
 
 class Trees(NamedTuple):
     """The nodes of several trees, level by level, so that the roots come first.
 
-    A row goes to the node ``left`` if its ``feature`` is at most ``threshold``, and else to the
-    node after that. A leaf is its own ``left``. ``value`` has one column per target.
+    A row goes to the node ``left`` if its ``feature`` is at most ``threshold``, and else to
+    ``right``. A leaf leads to itself. ``value`` has one column per target.
     """
 
     feature: np.ndarray
     threshold: np.ndarray
     left: np.ndarray
+    right: np.ndarray
     value: np.ndarray
     size: np.ndarray
     depth: np.ndarray
 
+    def is_leaf(self) -> np.ndarray:
+        """Whether each node is a leaf."""
+        return self.left == self.right
+
     def leaves(self, x: np.ndarray) -> np.ndarray:
         """The leaf that each row of ``x`` reaches in each tree, of shape (trees, rows)."""
-        n_trees, cells = np.searchsorted(self.depth, 1), x.ravel()
+        n_trees = np.searchsorted(self.depth, 1)
+        children, branches = np.column_stack([self.left, self.right]).ravel(), ~self.is_leaf()
+        cells, row_start = x.ravel(), np.tile(np.arange(len(x)) * x.shape[1], n_trees)
         reached = np.repeat(np.arange(n_trees), len(x))
-        moving, start = np.arange(len(reached)), np.tile(np.arange(len(x)) * x.shape[1], n_trees)
+        moving = np.arange(len(reached))
         while len(moving):
             node = reached[moving]
-            onward = self.left[node] + (cells[start[moving] + self.feature[node]] > self.threshold[node])
-            reached[moving] = onward
-            moving = moving[np.flatnonzero(self.left[onward] != onward)]
+            goes_right = cells[row_start[moving] + self.feature[node]] > self.threshold[node]
+            reached[moving] = onward = children[2 * node + goes_right]
+            moving = moving[np.flatnonzero(branches[onward])]
         return reached.reshape(n_trees, len(x))
 
     def pruned(self, max_depth: int | None, min_split: int) -> np.ndarray:
         """For each node, the node at which its rows would have stopped under stricter limits."""
-        stop = np.arange(len(self.left))
         halts = (self.size < min_split) | (self.depth >= (math.inf if max_depth is None else max_depth))
-        cut = np.flatnonzero(halts & (self.left != stop))
+        cut = np.flatnonzero(halts & ~self.is_leaf())
+        stop = np.arange(len(self.left))
         for level in np.split(cut, np.flatnonzero(np.diff(self.depth[cut])) + 1):
-            stop[self.left[level]] = stop[self.left[level] + 1] = stop[level]
+            stop[self.left[level]] = stop[self.right[level]] = stop[level]
         return stop
 
 
+class _Level(NamedTuple):
+    """The in-bag rows of one level, node after node, ``size`` of them in each.
+
+    The first line of ``amounts`` says how often each row was drawn. The others hold its responses
+    times that weight.
+    """
+
+    size: np.ndarray
+    row: np.ndarray
+    amounts: np.ndarray
+
+    def per_row(self, of_nodes: np.ndarray) -> np.ndarray:
+        return np.repeat(of_nodes, self.size)
+
+    def totals(self, of_rows: np.ndarray) -> np.ndarray:
+        return np.diff(of_rows.cumsum(axis=-1).take(self.size.cumsum() - 1, axis=-1), prepend=0)
+
+    def only(self, nodes: np.ndarray) -> _Level:
+        return self if nodes.all() else self._rearranged(self.size[nodes], np.flatnonzero(self.per_row(nodes)))
+
+    def children(self, goes_right: np.ndarray) -> _Level:
+        """All left children, then all right children."""
+        n_right = self.totals(goes_right)
+        order = np.concatenate([np.flatnonzero(~goes_right), np.flatnonzero(goes_right)])
+        return self._rearranged(np.concatenate([self.size - n_right, n_right]), order)
+
+    def _rearranged(self, size: np.ndarray, order: np.ndarray) -> _Level:
+        return _Level(size, self.row[order], self.amounts.take(order, axis=1))
+
+
 class TreeGrower:
     """Grows trees on fixed training rows.
 
@@ -92,136 +135,146 @@ class TreeGrower:
     """
 
     def __init__(self, x: np.ndarray, targets: np.ndarray):
-        order = np.argsort(targets[:, 0], kind="stable")
-        self.targets = np.ascontiguousarray(targets[order].T, dtype=float)
-        self.edges = np.stack([_bin_edges(column) for column in x.T])
-        self.bins = np.concatenate([np.searchsorted(*pair) for pair in zip(self.edges, x[order].T)]).astype(np.uint8)
+        ascending = np.argsort(targets[:, 0], kind="stable")
+        self._targets = targets[ascending].T.astype(float)
+        self._edges = np.stack([_bin_edges(column) for column in x.T])
+        self._bins = np.stack([np.searchsorted(*pair) for pair in zip(self._edges, x[ascending].T)]).astype(np.uint8)
 
     def grow(self, settings: ForestSettings, n_trees: int, rng: np.random.Generator) -> Trees:
         """A batch of ``n_trees`` trees."""
-        n_rows = self.targets.shape[1]
-        draws = np.ones((n_trees, n_rows), int)
-        if settings.bootstrap:
-            draws = np.stack([np.bincount(rng.integers(n_rows, size=n_rows), minlength=n_rows) for _ in range(n_trees)])
-        node, row = np.nonzero(draws)
-        weight = draws[node, row].astype(float)
-        feature_orders = rng.random((256, len(self.edges))).argsort(axis=1)
-
-        levels, first, width = [], 0, n_trees
-        while width:
-            size, total = np.bincount(node, minlength=width), np.bincount(node, weight, width)
+        origin, unit = self._response_scale(settings.criterion)
+        level = _roots(np.rint((self._targets - origin) / unit).astype(np.int64), n_trees, settings.bootstrap, rng)
+        # Each node tries the features in one of these orders, which is cheaper than shuffling its own.
+        orders = rng.random((256, len(self._edges))).argsort(axis=1)
+        levels, n_nodes = [], 0
+        while width := len(level.size):
             if settings.criterion == "absolute_error":
-                value, responses = _medians_and_signs(node, self.targets[0][row], weight, total)
-            else:
-                responses = [weight * target[row] for target in self.targets]
-            sums = np.stack([np.bincount(node, response, width) for response in responses])
+                value, level = _about_medians(level, self._targets[0])
+            totals = level.totals(level.amounts)
             if settings.criterion != "absolute_error":
-                value = (sums / total).T
-            splittable = (size >= max(settings.min_split, 2 * settings.min_leaf)) & (len(levels) != settings.max_depth)
+                value = (origin + unit * totals[1:] / totals[0]).T
+
+            tried = (level.size >= settings.least_splittable()) & (len(levels) != settings.max_depth)
             if settings.criterion in CLASS_CRITERIA:
-                splittable &= (sums.max(axis=0) < total) & (sums.max(axis=0) > 0)
-
-            level = _Level(node, row, [weight, *responses], np.vstack([total, sums]), size).narrowed(splittable)
-            orders = feature_orders[rng.integers(len(feature_orders), size=len(level.size))]
-            feature, cut = np.zeros(width, int), np.full(width, BINS - 1)
-            feature[splittable], cut[splittable] = self._best_splits(level, orders, settings)
-
-            splits = cut < BINS - 1
-            child = 2 * (np.cumsum(splits) - 1)
-            left = np.where(splits, first + width + child, first + np.arange(width))
-            levels.append((feature, self.edges[feature, cut], left, value, size, np.full(width, len(levels))))
-            level = level.narrowed(splits[splittable])
-            goes_right = self.bins[(feature[splits] * n_rows)[level.node] + level.row] > cut[splits][level.node]
-            node, row, weight = 2 * level.node + goes_right, level.row, level.amounts[0]
-            first, width = first + width, 2 * np.count_nonzero(splits)
+                tried &= (totals[1:].max(axis=0) > 0) & (totals[1:].max(axis=0) < totals[0])
+            parents = level.only(tried)
+            feature, cut = np.zeros(width, int), np.full(width, _NO_CUT)
+            drawn = orders[rng.integers(len(orders), size=len(parents.size))]
+            feature[tried], cut[tried] = self._best_splits(parents, totals[:, tried], drawn, settings)
+
+            splits = cut != _NO_CUT
+            left = n_nodes + np.where(splits, width + splits.cumsum() - 1, np.arange(width))
+            right, depth = left + splits * splits.sum(), np.full(width, len(levels))
+            levels.append((feature, self._edges[feature, cut], left, right, value, level.size, depth))
+            parents = parents.only(splits[tried])
+            level = parents.children(self._bins_of(parents, feature[splits]) > parents.per_row(cut[splits]))
+            n_nodes += width
         return Trees(*map(np.concatenate, zip(*levels)))
 
-    def _best_splits(self, level: _Level, orders: np.ndarray, settings: ForestSettings) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's best feature and last left bin. Where its draw of features offers no split, more are tried."""
+    def _response_scale(self, criterion: str) -> tuple[float, float]:
+        """The origin and unit in which targets are whole numbers, as fine as a node's sum can bear."""
+        if criterion in CLASS_CRITERIA:
+            return 0.0, 1.0
+        spare_bits = 62 - self._targets.shape[1].bit_length()
+        return self._targets.min(), np.ptp(self._targets) / 2**spare_bits or 1.0
+
+    def _bins_of(self, level: _Level, feature: np.ndarray) -> np.ndarray:
+        """Each row's bin in its node's ``feature``."""
+        return self._bins.ravel()[level.per_row(feature * self._bins.shape[1]) + level.row]
+
+    def _best_splits(
+        self, level: _Level, totals: np.ndarray, orders: np.ndarray, settings: ForestSettings
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's best feature and cut. A node tries more features than it should until one splits it."""
         n_nodes, n_features = orders.shape
-        best, feature, cut = np.zeros(n_nodes), np.zeros(n_nodes, int), np.full(n_nodes, BINS - 1)
+        best, feature, cut = np.zeros(n_nodes, int), np.zeros(n_nodes, int), np.full(n_nodes, _NO_CUT)
         nodes = np.arange(n_nodes)
         for draw in range(n_features):
             if draw >= settings.features_per_split(n_features):
-                level, nodes = level.narrowed(best[nodes] == 0), nodes[best[nodes] == 0]
+                whole = best[nodes] == 0
+                level, totals, nodes = level.only(whole), totals[:, whole], nodes[whole]
             if not len(nodes):
                 break
-            tried = orders[nodes, draw]
-            bins = self.bins[(tried * self.targets.shape[1])[level.node] + level.row]
-            cells, gain = level.split_gains(bins, settings)
-            owner = nodes[cells // BINS]
-            np.maximum.at(best, owner, gain)
-            winners = np.flatnonzero((gain == best[owner]) & (gain > 0))
-            feature[owner[winners]] = orders[owner[winners], draw]
-            cut[owner[winners]] = (cells[winners] + cells[winners + 1] - 1) // 2 % BINS
+            drawn = orders[nodes, draw]
+            merit, last_left = _best_cuts(level, totals, self._bins_of(level, drawn), settings)
+            wins = np.flatnonzero(merit > best[nodes])
+            best[nodes[wins]], feature[nodes[wins]], cut[nodes[wins]] = merit[wins], drawn[wins], last_left[wins]
         return feature, cut
 
 
-class _Level(NamedTuple):
-    """The in-bag rows of one level's nodes. ``amounts`` are their weights and weighted responses; ``totals`` those per node."""
+def _roots(responses: np.ndarray, n_trees: int, bootstrap: bool, rng: np.random.Generator) -> _Level:
+    n_rows = responses.shape[1]
+    draws = np.ones((n_trees, n_rows), np.int64)
+    if bootstrap:
+        draws = np.stack([np.bincount(rng.integers(n_rows, size=n_rows), minlength=n_rows) for _ in range(n_trees)])
+    in_bag = draws > 0
+    drawn = np.flatnonzero(in_bag)
+    row, weight = drawn % n_rows, draws.ravel()[drawn]
+    return _Level(in_bag.sum(axis=1), row, np.vstack([weight, weight * responses.take(row, axis=1)]))
 
-    node: np.ndarray
-    row: np.ndarray
-    amounts: list[np.ndarray]
-    totals: np.ndarray
-    size: np.ndarray
-
-    def narrowed(self, keep: np.ndarray) -> _Level:
-        if keep.all():
-            return self
-        kept = np.flatnonzero(keep[self.node])
-        renumbered = (np.cumsum(keep) - 1)[self.node[kept]]
-        return _Level(renumbered, self.row[kept], [a[kept] for a in self.amounts], self.totals[:, keep], self.size[keep])
-
-    def split_gains(self, bins: np.ndarray, settings: ForestSettings) -> tuple[np.ndarray, np.ndarray]:
-        """The occupied cells ``node * BINS + bin``, and the impurity removed by splitting after each."""
-        key, n_cells = self.node * BINS + bins, len(self.size) * BINS
-        occupied = np.zeros(n_cells, bool)
-        occupied[key] = True
-        cells = np.flatnonzero(occupied)
-        owner = cells // BINS
-        if n_cells > len(key):
-            slot = np.empty(n_cells, np.int32)
-            slot[cells] = np.arange(len(cells))
-            key, picked = slot[key].astype(np.intp), slice(None)
-        else:
-            picked = cells
-
-        def left_of(amount: np.ndarray | None, total: np.ndarray) -> np.ndarray:
-            return np.cumsum(np.bincount(key, amount)[picked]) - (np.cumsum(total) - total)[owner]
-
-        (left, *left_sums), (whole, *sums) = map(left_of, self.amounts, self.totals), (t[owner] for t in self.totals)
-        right = whole - left
-        allowed = right > 0
-        if settings.min_leaf > 1:
-            rows_left = left_of(None, self.size) if settings.bootstrap else left
-            allowed = (rows_left >= settings.min_leaf) & (self.size[owner] - rows_left >= settings.min_leaf)
-        if settings.criterion == "entropy":
-            right_sums = [both - part for both, part in zip(sums, left_sums)]
-            gain = _entropy(self.totals[0], self.totals[1:])[owner] - _entropy(left, left_sums) - _entropy(right, right_sums)
-        else:
-            excess = [part * whole - both * left for both, part in zip(sums, left_sums)]
-            squares = excess[0] ** 2 if len(excess) == 1 else sum(e**2 for e in excess) + sum(excess) ** 2
-            gain = squares / (left * np.maximum(right, 1) * whole)
-        return cells, gain * allowed
-
-
-def _entropy(total: np.ndarray, class_counts) -> np.ndarray:
-    """Entropy times weight, given the whole-number counts of every class but the first."""
-    counts = np.arange(total.max() + 1)
-    x_log_x = counts * np.log(np.maximum(counts, 1))
-    return x_log_x[total.astype(int)] - sum(x_log_x[n.astype(int)] for n in (*class_counts, total - sum(class_counts)))
 
+def _about_medians(level: _Level, targets: np.ndarray) -> tuple[np.ndarray, _Level]:
+    """Each node's median, and the level with the side of it that each row lies on as the response.
 
-def _medians_and_signs(node: np.ndarray, y: np.ndarray, weight: np.ndarray, total: np.ndarray):
-    """Each node's median, and the weighted side of it that each row lies on. ``y`` ascends within a node.
-
-    Splitting on those signs follows the gradient of absolute error (Athey, Tibshirani and Wager, 2019).
+    Splitting on those signs follows the gradient of absolute error (Athey, Tibshirani and Wager,
+    2019). Targets ascend within a node.
     """
-    order = np.argsort(node.astype(np.min_scalar_type(len(total))), kind="stable")
-    reached, half = np.cumsum(weight[order]), np.cumsum(total) - total / 2
-    median = sum(y[order[np.searchsorted(reached, half, side)]] for side in ("left", "right")) / 2
-    return median[:, None], [weight * np.sign(y - median[node])]
+    y, weight = targets[level.row], level.amounts[0]
+    reached, total = weight.cumsum(), level.totals(weight)
+    before = total.cumsum() - total
+    median = sum(y[np.searchsorted(reached, before + middle // 2, "right")] for middle in (total - 1, total)) / 2
+    sides = np.sign(y - level.per_row(median)).astype(np.int64)
+    return median[:, None], level._replace(amounts=np.stack([weight, weight * sides]))
+
+
+def _best_cuts(
+    level: _Level, totals: np.ndarray, bins: np.ndarray, settings: ForestSettings
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each node, a merit that ranks like its best gain and is 0 without one, and the bin to cut after."""
+    # Deep nodes fill few of their bins, so only the occupied cells (node, bin) are tallied.
+    n_nodes = len(level.size)
+    key = level.per_row(np.arange(n_nodes) * BINS) + bins
+    occupied, numbering = np.zeros(n_nodes * BINS, bool), np.empty(n_nodes * BINS, np.int32)
+    occupied[key] = True
+    cells = np.flatnonzero(occupied)
+    numbering[cells] = place = np.arange(len(cells))
+    cell_of_row, node = numbering[key].astype(np.intp), cells // BINS
+
+    def on_both_sides(amount: np.ndarray | int, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        tally = np.zeros(len(cells), np.int64)
+        np.add.at(tally, cell_of_row, amount)
+        after = total.cumsum()[node] - tally.cumsum()
+        return total[node] - after, after
+
+    left, right = zip(*map(on_both_sides, level.amounts, totals))
+    if settings.criterion == "entropy":
+        gain = _entropy(*totals)[node] - _entropy(*left) - _entropy(*right)
+    else:
+        gain = _squares_removed(left, right)
+    if settings.min_leaf > 1:
+        n_rows = on_both_sides(1, level.size) if settings.bootstrap else (left[0], right[0])
+        gain *= np.minimum(*n_rows) >= settings.min_leaf
+
+    # Positive floats rank like their bit patterns, whose low half can then carry the cell's place.
+    best = np.zeros(n_nodes, np.int64)
+    np.maximum.at(best, node, gain.view(np.int64) & -(1 << 32) | place)
+    winner = best & (1 << 32) - 1
+    return best >> 32, (cells[winner] + cells.take(winner + 1, mode="clip") - 1) // 2 % BINS
+
+
+def _squares_removed(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...]) -> np.ndarray:
+    """The fall in squared error, or in Gini impurity for classes, times the weight of the node."""
+    n_left, n_right = left[0].astype(float), right[0].astype(float)
+    gaps = [before * n_right - after * n_left for before, after in zip(left[1:], right[1:])]
+    squares = gaps[0] ** 2 if len(gaps) == 1 else sum(gap**2 for gap in gaps) + sum(gaps) ** 2
+    return squares / np.maximum(n_left * n_right, 1)
+
+
+def _entropy(total: np.ndarray, *class_counts: np.ndarray) -> np.ndarray:
+    """Entropy times weight, given the counts of every class but the first."""
+    counts = np.arange(total.max() + 1)
+    x_log_x = counts * np.log(np.maximum(counts, 1))
+    return x_log_x[total] - sum(x_log_x[count] for count in (*class_counts, total - sum(class_counts)))
 
 
 def _bin_edges(values: np.ndarray) -> np.ndarray:

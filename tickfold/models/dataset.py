@@ -1,43 +1,23 @@
-"""A labelled table made ready for training: split, folded, summarised and dealt into shards."""
+"""A labelled table made ready for training: split, folded and summarised."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickfold.functions.columns import shuffle_key
-from tickfold.operators.passes import arrow_matrix
-from tickfold.operators.sampling import bounded_sample, class_sizes, fold_number, with_random_split
-from tickfold.runtime import cached, task_count, task_limit
+from tickfold.operators.grouped import Group
+from tickfold.operators.sampling import RowOrder, bounded_sample, class_sizes, with_random_split
 
 # Stands for the fold to leave out when a model learns from all training rows.
 NO_FOLD = -1
 
 
-class Shard(NamedTuple):
-    """The training rows of one task, missing features being NaN."""
-
-    x: np.ndarray
-    label: np.ndarray
-    fold: np.ndarray
-
-    @classmethod
-    def read(cls, batches: Iterable[pa.RecordBatch], n_features: int) -> Shard:
-        """Gather a partition's batches, of which there may be none."""
-        parts = [(arrow_matrix(b["features"]), b["label"].to_numpy(), b["fold"].to_numpy()) for b in batches]
-        return cls(*map(np.concatenate, zip((np.empty((0, n_features)), [], []), *parts)))
-
-
 class TrainingSide(NamedTuple):
     """What is known of the training rows outside ``fold``. Only they shape a model's preprocessing.
 
@@ -63,10 +43,10 @@ class TrainingSide(NamedTuple):
         """The imputed features as z-scores."""
         return (self.imputed(x) - self.mean) / self.scale
 
-    def rows_in(self, shard: Shard) -> tuple[np.ndarray, np.ndarray]:
-        """A shard's standardised rows on this side, with one-hot or standardised targets."""
-        mine = shard.fold != self.fold
-        x, label = self.standardised(shard.x[mine]), shard.label[mine, None]
+    def prepared(self, rows: Group) -> tuple[np.ndarray, np.ndarray]:
+        """Those of some training ``rows`` that lie on this side, standardised, with one-hot or standardised targets."""
+        mine = rows["fold"] != self.fold
+        x, label = self.standardised(rows["features"][mine]), rows["label"][mine, None]
         if self.classes is None:
             return x, (label - self.label_mean) / self.label_scale
         return x, (label == self.classes).astype(float)
@@ -74,11 +54,14 @@ class TrainingSide(NamedTuple):
 
 @dataclass(frozen=True)
 class Dataset:
-    """Rows with ``row_id``, ``features``, ``label`` and ``fold``. Those whose fold is null never affect a model."""
+    """Rows with ``row_id``, ``features``, ``label`` and ``fold``. Those whose fold is null never affect a model.
+
+    ``classes`` holds the labels seen in training, ascending, and is None for a regression.
+    """
 
     rows: DataFrame
     n_features: int
-    classifies: bool
+    classes: np.ndarray | None = None
     n_folds: int = 1
     seed: int = 42
 
@@ -96,36 +79,47 @@ class Dataset:
         """Hold out a random test set and cut the rest, by ``row_id``, into folds, stratified for classes."""
         rows = with_random_split(rows, test_share, seed, stratified=keep_class_shares)
         trains = F.col("split") == "train"
-        fold = F.when(trains, fold_number(rows.where(trains), n_folds, stratified=classifies))
-        return cls(rows.withColumn("fold", fold), n_features, classifies, n_folds, seed)
+        order = RowOrder(rows.where(trains), stratified=classifies)
+        classes = np.array(sorted(order.sizes)) if classifies else None
+        return cls(rows.withColumn("fold", F.when(trains, order.fold(n_folds))), n_features, classes, n_folds, seed)
 
     @classmethod
     def whole(cls, rows: DataFrame, n_features: int, classifies: bool) -> Dataset:
         """Use every row for training."""
-        return cls(rows.withColumn("fold", F.lit(0)), n_features, classifies)
+        classes = np.array(sorted(class_sizes(rows))) if classifies else None
+        return cls(rows.withColumn("fold", F.lit(0)), n_features, classes)
+
+    @property
+    def classifies(self) -> bool:
+        """Whether the label is a class rather than a value."""
+        return self.classes is not None
+
+    @property
+    def n_training_rows(self) -> int:
+        """The number of rows that models may learn from."""
+        return self.sides[NO_FOLD].n_rows
 
     def training_rows(self) -> DataFrame:
         """The rows that models may learn from."""
-        return self.rows.where(F.col("fold").isNotNull())
-
-    @cached_property
-    def classes(self) -> np.ndarray | None:
-        """The labels seen in training, ascending; None for a regression."""
-        return np.array(sorted(class_sizes(self.training_rows()))) if self.classifies else None
+        return self.rows.where(F.col("fold").isNotNull()).select("row_id", "features", "label", "fold")
 
     def chance_of(self, label: int) -> Column:
         """The entry of a scored row's ``probability`` for one class; 0 for a class never seen in training."""
         classes = self.classes.tolist()
         return F.get("probability", classes.index(label)) if label in classes else F.lit(0.0)
 
+    def sample(self, size: int) -> Group:
+        """A repeatable random sample of at most ``size`` training rows, in random order."""
+        return bounded_sample(self.training_rows(), "row_id", self.n_training_rows, size, self.seed + 3)
+
     @cached_property
     def sides(self) -> dict[int, TrainingSide]:
         """The training side of every fold and of :data:`NO_FOLD`, all from one pass over the rows."""
         values = F.concat("features", F.array(F.col("label").cast("double")))
         moments = (
-            self.training_rows()
+            self.rows.where(F.col("fold").isNotNull())
             .select("fold", F.posexplode(values).alias("place", "value"))
-            .dropna()
+            .where(F.col("value").isNotNull())
             .groupBy("fold", "place")
             .agg(*(F.expr(f"{name}(value)").alias(name) for name in ("count", "avg", "var_pop", "min", "max")))
             .toArrow()
@@ -134,26 +128,6 @@ class Dataset:
         )
         return {fold: self._side(fold, moments[moments["fold"] != fold]) for fold in (NO_FOLD, *range(self.n_folds))}
 
-    def sample(self, size: int) -> Shard:
-        """A repeatable random sample of at most ``size`` training rows, in random order."""
-        rows = self.training_rows().select("row_id", "features", "label", "fold")
-        drawn = bounded_sample(rows, "row_id", self.sides[NO_FOLD].n_rows, size, self.seed + 3)
-        return Shard.read(drawn.to_batches(), self.n_features)
-
-    @contextmanager
-    def shards(self, min_rows: int) -> Iterator[tuple[DataFrame, int]]:
-        """The training rows, cached in randomly dealt partitions of bounded size, and how many those are.
-
-        Rows are spread over all cores only as far as each shard keeps ``min_rows``.
-        """
-        spark, n_rows = self.rows.sparkSession, self.sides[NO_FOLD].n_rows
-        fewest = max(1, math.ceil(n_rows / task_limit(spark, "rowsPerShard")))
-        count = max(fewest, min(n_rows // min_rows, task_count(spark)))
-        order = shuffle_key(self.seed + 1, "row_id")
-        dealt = self.training_rows().repartition(count, order).sortWithinPartitions(order)
-        with cached(dealt.select("features", "label", "fold")) as shards:
-            yield shards, count
-
     def _side(self, fold: int, moments: pd.DataFrame) -> TrainingSide:
         """Merge the folds' moments of each feature and, in the last place, of the label."""
         place, size, average = moments["place"], moments["count"], moments["avg"]

@@ -1,23 +1,15 @@
 """Random forests over a whole table, with a full parameter grid for little more than one forest per fold.
 
-**Sharing.** Fewer trees are a prefix of more trees, and a shallower tree or a larger least node
-size is a pruning of a deeper one. Only candidates that really split differently are grown apart.
-
-**Scale.** Trees grow in batches, one task per batch and fold. Rows too many for a task are first
-routed into regions by a guide tree, grown on a sample, which becomes the top of each tree of the
-batch (Gieseke and Igel, 2018). A leaf of the guide that is still too large, such as a crowd of
-equal rows, is dealt at random into several regions. Every training row thus helps to grow each
-batch. A task scores its region's rows as soon as it has grown the trees, so the forest, which
-grows with the data, is never gathered anywhere.
+Rows are shuffled to the regions (:mod:`tickfold.models.regions`) of every batch of trees
+(:mod:`tickfold.models.forest_grid`). A task scores its region's rows as soon as it has grown the
+trees, and a second shuffle adds up each row's votes. The forest, which grows with the data, is
+thus never gathered anywhere.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
-from dataclasses import replace
-from itertools import groupby, pairwise
-from typing import NamedTuple
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -25,199 +17,110 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.functions.columns import shuffle_key
-from tickfold.kernels.trees import CLASS_CRITERIA, ForestSettings, TreeGrower, Trees
-from tickfold.models.dataset import NO_FOLD, Dataset, Shard, TrainingSide
-from tickfold.models.search import Grid, Search, with_scores
-from tickfold.operators.grouped import keyed_schema
-from tickfold.operators.passes import arrow_lists, arrow_matrix
-from tickfold.runtime import Shared, task_count, task_limit
+from tickfold.kernels.trees import CLASS_CRITERIA, ForestSettings
+from tickfold.models.dataset import NO_FOLD, Dataset, TrainingSide
+from tickfold.models.forest_grid import ForestGrid
+from tickfold.models.regions import TreeBatch, guide_sample_size
+from tickfold.models.search import Grid, Search, by_candidate, scores
+from tickfold.operators.grouped import Columns, Group, arrow_lists, keyed_schema, with_computed
+from tickfold.runtime import Shared, spread, task_count, task_limit
 
-_TREES_PER_BATCH = 25
-# These bound the guides, which are broadcast, at a few thousand nodes each.
-_MAX_GUIDE_SAMPLE = 131_072
-_SAMPLE_PER_REGION = 128
 # A task scores at most about this many rows at a time.
 _ROWS_PER_HELPING = 131_072
 
 
-class _Batch(NamedTuple):
-    """Some trees of one fold's forests. ``shares`` says into how many regions each node of the guide is dealt."""
-
-    side: TrainingSide
-    first_tree: int
-    n_trees: int
-    guide: Trees | None
-    shares: np.ndarray
-
-    def regions(self, x: np.ndarray, draws: np.ndarray) -> np.ndarray:
-        leaf = np.zeros(len(x), int) if self.guide is None else self.guide.leaves(self.side.imputed(x))[0]
-        return (np.cumsum(self.shares) - self.shares)[leaf] + draws % self.shares[leaf]
-
-
-# The distinct ways of growing trees, each with the (max_depth, min_split) that its trees are pruned to.
-_Recipes = dict[ForestSettings, list[tuple[int | None, int]]]
-
-
 class ForestSearch(Search):
     """Random forest classifiers or regressors. The grid's parameters are those of :class:`ForestSettings`."""
 
     def __init__(self, data: Dataset, grid: Grid):
         super().__init__(data, grid)
         default = {"criterion": "gini" if data.classifies else "squared_error"}
-        self._settings = [ForestSettings(**default | candidate) for candidate in self.candidates]
-        if any((settings.criterion in CLASS_CRITERIA) != data.classifies for settings in self._settings):
+        self._forests = [ForestSettings(**default | candidate) for candidate in self.candidates]
+        if any((forest.criterion in CLASS_CRITERIA) != data.classifies for forest in self._forests):
             raise ValueError("the criterion does not suit the kind of label")
 
     def out_of_fold(self) -> DataFrame:
-        rows = self.data.training_rows().select("row_id", "fold", F.col("label").cast("double"), "features")
-        votes, decide = self._vote(rows, self._settings, range(self.data.n_folds), score_training_rows=False)
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                predictions = arrow_lists(decide(batch)[0].astype(float))
-                yield batch.select(["fold", "label"]).append_column("predictions", predictions)
-
-        scored = votes.mapInArrow(score, "fold int, label double, predictions array<double>")
-        return scored.select("fold", "label", F.posexplode("predictions").alias("candidate", "prediction"))
+        grid, side = ForestGrid(self._forests, self.data.n_features), self._side(NO_FOLD)
+        batches = self._plan(grid, range(self.data.n_folds))
+        voted = _grow_and_vote(self.data.training_rows(), grid, batches, score_training_rows=False)
+        return by_candidate(voted, lambda batch: _decide(side, grid.mean_votes(batch["votes"]))[0], "votes")
 
     def predictions(self, candidate: int = 0, fold: int = NO_FOLD, score_training_rows: bool = True) -> DataFrame:
-        votes, decide = self._vote(self.data.rows, [self._settings[candidate]], [fold], score_training_rows)
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                prediction, chances = decide(batch)
-                chances = None if chances is None else chances[:, 0]
-                yield with_scores(batch.drop_columns("votes"), prediction[:, 0], chances)
-
-        return votes.mapInArrow(score, self._scored_schema())
-
-    def _vote(
-        self, rows: DataFrame, forests: Sequence[ForestSettings], folds: Sequence[int], score_training_rows: bool
-    ):
-        """Each scored row with the ``votes`` of all its batches, and the function that makes predictions of them."""
-        recipes, variant_of = _plan_recipes(forests, self.data.n_features)
-        sizes = np.array([forest.n_trees for forest in forests])
-        cuts = sorted({*range(0, sizes.max(), _TREES_PER_BATCH), *sizes.tolist()})
-        batches = self._plan_batches(next(iter(recipes)), folds, cuts)
-        side = self.data.sides[folds[0] if len(folds) == 1 else NO_FOLD]
-        shape = (len(cuts) - 1, max(variant_of) + 1, -1)
+        grid, side = ForestGrid([self._forests[candidate]], self.data.n_features), self._side(fold)
 
-        def decide(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray | None]:
-            running = arrow_matrix(batch["votes"]).reshape(len(batch), *shape).cumsum(axis=1)
-            means = running[:, np.searchsorted(cuts, sizes) - 1, variant_of] / sizes[:, None]
-            if side.classes is None:
-                return np.clip(means[..., 0], *side.label_range), None
-            chances = np.concatenate([1 - means.sum(axis=2, keepdims=True), means], axis=2)[..., : len(side.classes)]
-            return side.classes[chances.argmax(axis=2)], chances.clip(0, 1)
+        def score(batch: Group) -> Columns:
+            return scores(*_decide(side, grid.mean_votes(batch["votes"])[:, 0]))
 
-        return _grow_and_vote(rows, batches, recipes, self.data.seed, score_training_rows), decide
+        voted = _grow_and_vote(self.data.rows, grid, self._plan(grid, [fold]), score_training_rows)
+        return with_computed(voted, score, self._score_columns(), replacing=["votes"])
 
-    def _plan_batches(self, growth: ForestSettings, folds: Sequence[int], cuts: Sequence[int]) -> list[_Batch]:
+    def _plan(self, grid: ForestGrid, folds: Sequence[int]) -> list[TreeBatch]:
         region_rows = task_limit(self.data.rows.sparkSession, "rowsPerRegion")
-        sides = [self.data.sides[fold] for fold in folds]
-        n_rows, sample = max(side.n_rows for side in sides), None
-        if n_rows > region_rows:
-            wanted = max(region_rows, _SAMPLE_PER_REGION * n_rows // region_rows)
-            sample = self.data.sample(min(wanted, _MAX_GUIDE_SAMPLE))
-        batches = []
-        for side in sides:
-            guides = _guides(side, sample, growth, region_rows, self.data.seed)
-            batches += [_Batch(side, first, last - first, *guides(first)) for first, last in pairwise(cuts)]
-        return batches
-
-
-def _plan_recipes(forests: Sequence[ForestSettings], n_features: int) -> tuple[_Recipes, list[int]]:
-    """The recipes that cover the forests, and each forest's position among all their prunings."""
-
-    def splitting(forest: ForestSettings) -> tuple:
-        return forest.criterion, forest.min_leaf, forest.features_per_split(n_features), forest.bootstrap
+        sides, growth = [self._side(fold) for fold in folds], next(iter(grid.recipes))
+        sample_size = guide_sample_size(max(side.n_rows for side in sides), region_rows)
+        sample = self.data.sample(sample_size) if sample_size else None
+        plans = (TreeBatch.plan(side, grid.batches, growth, sample, region_rows, self.data.seed) for side in sides)
+        return [batch for plan in plans for batch in plan]
 
-    def pruning(forest: ForestSettings) -> tuple[int | None, int]:
-        return forest.max_depth, max(forest.min_split, 2 * forest.min_leaf)
 
-    recipes, variants = {}, []
-    for key in dict.fromkeys(map(splitting, forests)):
-        alike = [forest for forest in forests if splitting(forest) == key]
-        prunings = list(dict.fromkeys(map(pruning, alike)))
-        depths, least_sizes = zip(*prunings)
-        deepest = None if None in depths else max(depths)
-        recipes[replace(alike[0], max_depth=deepest, min_split=min(least_sizes))] = prunings
-        variants += [(key, limits) for limits in prunings]
-    return recipes, [variants.index((splitting(forest), pruning(forest))) for forest in forests]
-
-
-def _targets(side: TrainingSide, label: np.ndarray) -> np.ndarray:
+def _decide(side: TrainingSide, means: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
+    """Predictions and class probabilities from mean leaf values, whose last axis is over the targets."""
     if side.classes is None:
-        return label[:, None]
-    return label[:, None] == side.classes[1:] if len(side.classes) > 1 else np.zeros((len(label), 1))
-
-
-def _guides(side: TrainingSide, sample: Shard | None, growth: ForestSettings, region_rows: int, seed: int):
-    """A function from a batch's first tree to its guide and the guide's shares of regions."""
-    if side.n_rows <= region_rows:
-        return lambda _: (None, np.ones(1, int))
-    mine = sample.fold != side.fold
-    grower = TreeGrower(side.imputed(sample.x[mine]), _targets(side, sample.label[mine]))
-    per_region = region_rows * mine.sum() / side.n_rows
-    least = max(math.ceil(per_region), _SAMPLE_PER_REGION // 2)
-    settings = replace(growth, max_depth=None, min_split=least, min_leaf=least // 8, bootstrap=False)
+        return np.clip(means[..., 0], *side.label_range), None
+    chances = np.concatenate([1 - means.sum(axis=-1, keepdims=True), means], axis=-1)[..., : len(side.classes)]
+    return side.classes[chances.argmax(axis=-1)], chances.clip(0, 1)
 
-    def guide_from(first_tree: int) -> tuple[Trees, np.ndarray]:
-        guide = grower.grow(settings, 1, np.random.default_rng((seed, first_tree)))
-        return guide, np.ceil(guide.size / per_region).astype(int) * (guide.left == np.arange(len(guide.left)))
 
-    return guide_from
-
-
-def _grow_and_vote(
-    rows: DataFrame, batches: list[_Batch], recipes: _Recipes, seed: int, score_training_rows: bool
-) -> DataFrame:
+def _grow_and_vote(rows: DataFrame, grid: ForestGrid, batches: list[TreeBatch], score_training_rows: bool) -> DataFrame:
+    """Each scored row with the ``votes`` of all batches that score it, in place of its features."""
     spark = rows.sparkSession
     shared = Shared(spark, batches)
-    first_task = np.cumsum([0] + [batch.shares.sum() for batch in batches])
+    # Regions are numbered through all batches. A row's slot is twice its region's number, plus 1 if
+    # it is only scored there, so that sorting by slot puts each region's training rows first.
+    first_region = np.cumsum([0] + [batch.shares.sum() for batch in batches])
     carried = [column for column in rows.columns if column != "features"]
 
-    def route(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            x, draws, folds = arrow_matrix(chunk["features"]), chunk["draw"].to_numpy(), chunk["fold"].to_numpy(False)
-            # A slot is twice the task, plus 1 for a row that is only scored, so training rows sort first.
-            slots = [
-                2 * (first + batch.regions(x, draws)) + (np.isnan(folds) | (folds == batch.side.fold))
-                for first, batch in zip(first_task, shared.value)
-            ]
-            yield chunk.drop_columns("draw").append_column("slots", arrow_lists(np.column_stack(slots)))
-
-    def work(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for task, training, scored in _regions(chunks, score_training_rows):
-            number = np.searchsorted(first_task, task, "right") - 1
+    def route(chunk: Group) -> Columns:
+        features, draws, folds = chunk["features"], chunk["draw"], chunk["fold"]
+        slots = [
+            2 * (first + batch.regions(features, draws)) + (np.isnan(folds) | (folds == batch.side.fold))
+            for first, batch in zip(first_region, shared.value)
+        ]
+        return {"slots": arrow_lists(np.column_stack(slots))}
+
+    def grow(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for region, training, scored in _helpings(chunks, score_training_rows):
+            number = np.searchsorted(first_region, region, "right") - 1
             batch = shared.value[number]
-            votes = _region_votes(batch, task - first_task[number], recipes, training, scored, seed)
-            voted = scored.select(carried).append_column("first_tree", pa.repeat(batch.first_tree, len(scored)))
+            votes = batch.votes(region - first_region[number], grid.recipes, training, scored["features"])
+            voted = scored.table.select(carried).append_column("batch", pa.repeat(number, len(scored)))
             yield from voted.append_column("votes", arrow_lists(votes)).to_batches(2048)
 
-    routed = rows.withColumn("draw", shuffle_key(seed + 2, "row_id")).mapInArrow(
-        route, keyed_schema(rows, rows.columns, "slots array<bigint>")
-    )
-    n_partitions = min(int(first_task[-1]), task_count(spark, waves=16))
+    drawn = spread(rows).withColumn("draw", shuffle_key(batches[0].seed + 2, "row_id"))
+    n_partitions = min(int(first_region[-1]), task_count(spark, waves=16))
     voted = (
-        routed.select(*rows.columns, F.explode("slots").alias("slot"))
+        with_computed(drawn, route, "slots array<bigint>", replacing=["draw"])
+        .select(*rows.columns, F.explode("slots").alias("slot"))
         .repartitionById(n_partitions, F.pmod(F.shiftright("slot", 1), F.lit(n_partitions)).cast("int"))
         .sortWithinPartitions("slot", "row_id")
-        .mapInArrow(work, keyed_schema(rows, carried, "first_tree bigint, votes array<double>"))
+        .mapInArrow(grow, keyed_schema(rows, carried, "batch bigint, votes array<double>"))
     )
-    in_order = F.sort_array(F.collect_list(F.struct("first_tree", "votes")))["votes"]
+    in_order = F.sort_array(F.collect_list(F.struct("batch", "votes")))["votes"]
     return voted.repartition(task_count(spark), "row_id").groupBy(carried).agg(F.flatten(in_order).alias("votes"))
 
 
-def _regions(chunks: Iterator[pa.RecordBatch], score_training_rows: bool):
-    """Yield (task, training rows, rows to score). Many rows to score come in several helpings."""
+def _helpings(chunks: Iterator[pa.RecordBatch], score_training_rows: bool) -> Iterator[tuple[int, Group, Group]]:
+    """Yield (region, its training rows, rows to score). Many rows to score come in several helpings."""
 
     def runs() -> Iterator[tuple[int, pa.RecordBatch]]:
         for chunk in chunks:
             for slot, start, length in zip(*np.unique(chunk["slot"].to_numpy(), return_index=True, return_counts=True)):
                 yield int(slot), chunk.slice(start, length)
 
-    for task, parts in groupby(runs(), key=lambda run: run[0] // 2):
+    def helping(region: int, *sides: list[pa.RecordBatch]) -> tuple[int, Group, Group]:
+        return region, *(Group(pa.Table.from_batches(side, sides[-1][0].schema)) for side in sides)
+
+    for region, parts in groupby(runs(), key=lambda run: run[0] // 2):
         training, waiting = [], []
         for slot, part in parts:
             only_scored = slot % 2
@@ -226,34 +129,7 @@ def _regions(chunks: Iterator[pa.RecordBatch], score_training_rows: bool):
             if only_scored or score_training_rows:
                 waiting.append(part)
             if only_scored and sum(map(len, waiting)) >= _ROWS_PER_HELPING:
-                yield task, training, pa.Table.from_batches(waiting)
+                yield helping(region, training, waiting)
                 waiting = []
         if waiting:
-            yield task, training, pa.Table.from_batches(waiting)
-
-
-def _region_votes(
-    batch: _Batch, region: int, recipes: _Recipes, training: list[pa.RecordBatch], scored: pa.Table, seed: int
-) -> np.ndarray:
-    """For each scored row and each pruning of each recipe, the sum of its leaf values over the batch's trees."""
-    side, guide = batch.side, batch.guide
-    x, shard = side.imputed(arrow_matrix(scored["features"])), Shard.read(training, len(side.mean))
-    top = np.searchsorted(np.cumsum(batch.shares), region, "right")
-    top_depth = 0 if guide is None else guide.depth[top]
-
-    def below(max_depth: int | None) -> int | None:
-        return None if max_depth is None else max(max_depth - top_depth, 0)
-
-    grower = TreeGrower(side.imputed(shard.x), _targets(side, shard.label)) if training else None
-    votes = []
-    for growth, prunings in recipes.items():
-        if grower:
-            rng = np.random.default_rng((seed, batch.first_tree, region))
-            trees = grower.grow(replace(growth, max_depth=below(growth.max_depth)), batch.n_trees, rng)
-            leaves = trees.leaves(x)
-        for max_depth, min_split in prunings:
-            if grower and (max_depth is None or max_depth >= top_depth):
-                votes.append(trees.value[trees.pruned(below(max_depth), min_split)[leaves]].sum(axis=0))
-            else:
-                votes.append(np.tile(batch.n_trees * guide.value[guide.pruned(max_depth, 2)[top]], (len(x), 1)))
-    return np.hstack(votes)
+            yield helping(region, training, waiting)

@@ -6,20 +6,21 @@ folds, needs one pass for a regression and one pass per Newton step for a classi
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from tickfold.kernels.linear import solve_penalised
-from tickfold.models.dataset import Shard, TrainingSide
+from tickfold.models.dataset import TrainingSide
 from tickfold.models.search import CompactSearch, Fit
-from tickfold.operators.passes import sum_over_partitions
+from tickfold.models.shards import Shards, dealt_shards, scanned_shards
 
-_MIN_SHARD_ROWS = 2048
+_LOG = logging.getLogger(__name__)
+
+_MIN_SHARD_ROWS = 1024
 _MAX_NEWTON_PASSES = 100
 
 
@@ -31,8 +32,8 @@ class LinearRegressor(NamedTuple):
     train_mse: float
 
     def predict(self, x: np.ndarray) -> tuple[np.ndarray, None]:
-        """The estimates for raw features."""
-        return self.side.standardised(x) @ self.coefficients[:-1] + self.coefficients[-1], None
+        """The estimates for standardised features."""
+        return x @ self.coefficients[:-1] + self.coefficients[-1], None
 
 
 class LinearRegressionSearch(CompactSearch):
@@ -45,17 +46,19 @@ class LinearRegressionSearch(CompactSearch):
     refit_alongside = True
 
     def _fit(self, fits: Sequence[Fit]) -> list[LinearRegressor]:
-        sides = list({fit.side.fold: fit.side for fit in fits}.values())
-        with self.data.shards(_MIN_SHARD_ROWS) as (shards, n_shards):
-            products = sum_over_partitions(shards, n_shards, _cross_products, sides)
+        jobs = {fit.side.fold: _CrossProducts(fit.side) for fit in fits}
+        products = dict(zip(jobs, scanned_shards(self.data).total(list(jobs.values()))))
         return [_regress(products[fit.side.fold], fit.side, **fit.params) for fit in fits]
 
 
-def _cross_products(batches: Iterator[pa.RecordBatch], sides: list[TrainingSide], _: int):
-    shard = Shard.read(batches, len(sides[0].mean))
-    for side in sides:
-        columns = np.column_stack(side.rows_in(shard))
-        yield side.fold, columns.T @ columns
+class _CrossProducts(NamedTuple):
+    """The sums of products of the standardised features and label, which are all that a regression needs."""
+
+    side: TrainingSide
+
+    def on_shard(self, x: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        columns = np.column_stack([x, targets])
+        return columns.T @ columns
 
 
 def _regress(
@@ -84,7 +87,7 @@ class LinearClassifier(NamedTuple):
 
     def predict(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The class with the highest score, the lowest on ties, and the normalised logistic chances."""
-        scores = self.side.standardised(x) @ self.coefficients[:-1] + self.coefficients[-1]
+        scores = x @ self.coefficients[:-1] + self.coefficients[-1]
         if len(self.side.classes) == 2:
             scores = np.column_stack([-scores, scores])
         chances = 1 / (1 + np.exp(-np.maximum(scores, -700)))
@@ -112,13 +115,13 @@ class LogisticSearch(CompactSearch):
     def _fit(self, fits: Sequence[Fit]) -> list[LinearClassifier]:
         n_classes = len(self.data.classes)
         columns = [1] if n_classes == 2 else range(n_classes)
-        descents = [[_Descent(fit.side, column, **fit.params) for column in columns] for fit in fits]
-        with self.data.shards(_MIN_SHARD_ROWS) as (shards, n_shards):
-            for loss in self._losses:
-                _minimise(shards, n_shards, [descent for group in descents for descent in group], loss)
+        by_fit = [[_Descent(fit.side, column, self._losses, **fit.params) for column in columns] for fit in fits]
+        descents = [descent for group in by_fit for descent in group]
+        with dealt_shards(self.data, len(descents), _MIN_SHARD_ROWS) as shards:
+            _descend(shards, descents)
         return [
             LinearClassifier(fit.side, np.column_stack([d.trial for d in group]), sum(d.objective for d in group))
-            for fit, group in zip(fits, descents)
+            for fit, group in zip(fits, by_fit)
         ]
 
 
@@ -134,19 +137,36 @@ class LinearSvmSearch(LogisticSearch):
 
 @dataclass
 class _Descent:
-    """The progress of one binary model: its ``best`` coefficients so far, and the ``trial`` to evaluate next."""
+    """One class against the rest, minimising each of the ``losses`` in turn.
+
+    ``best`` holds the best coefficients so far, and ``trial`` those to evaluate next.
+    """
 
     side: TrainingSide
     column: int
+    losses: tuple[_Loss, ...]
     C: float = 1.0
     l1_share: float = 0.0
     objective: float = field(init=False, default=np.inf)
 
     def __post_init__(self):
+        if self.C <= 0 or not 0 <= self.l1_share <= 1:
+            raise ValueError("C must be positive and l1_share must lie in [0, 1]")
         self.best = self.trial = np.zeros(len(self.side.mean) + 1)
 
-    def advance(self, sums: np.ndarray, tolerance: float) -> bool:
-        """Take in the loss, gradient and curvature at the trial and choose the next. True once settled."""
+    def on_shard(self, x: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The loss, gradient and curvature at the trial."""
+        margin, width, _ = self.losses[0]
+        design, sign = np.column_stack([x, np.ones(len(x))]), 2 * targets[:, self.column] - 1
+        shortfall = (margin - sign * (design @ self.trial)) / width
+        cost = np.logaddexp(0, shortfall)
+        pressure = np.exp(shortfall - cost)
+        gradient = -(sign * pressure) @ design
+        design *= np.sqrt(np.maximum(pressure * (1 - pressure), 1e-30) / width)[:, None]
+        return np.concatenate([width * cost.sum(), gradient, design.T @ design], axis=None)
+
+    def goes_on(self, sums: np.ndarray) -> bool:
+        """Choose the next trial: a Newton step, or half the last if that went uphill. False once finished."""
         b, size = self.trial, len(self.trial)
         penalised = np.append(np.ones(size - 1), 0)
         l1, l2 = self.l1_share * penalised, (1 - self.l1_share) * penalised
@@ -159,31 +179,16 @@ class _Descent:
             curvature = curvature.reshape(size, size) + 1e-10 * np.eye(size)
             self.best, self.objective = b, objective
             self.trial = solve_penalised(curvature + np.diag(l2), curvature @ b - gradient, l1, start=b)
-        return abs(self.trial - self.best).max() < tolerance or abs(gain) < 1e-12
+        settled = abs(self.trial - self.best).max() < self.losses[0].tolerance or abs(gain) < 1e-12
+        if settled and len(self.losses) > 1:
+            self.losses, self.objective = self.losses[1:], np.inf
+            return True
+        return not settled
 
 
-def _minimise(shards: DataFrame, n_shards: int, descents: list[_Descent], loss: _Loss) -> None:
-    for descent in descents:
-        descent.objective = np.inf
+def _descend(shards: Shards, descents: list[_Descent]) -> None:
     for _ in range(_MAX_NEWTON_PASSES):
-        sums = sum_over_partitions(shards, n_shards, _newton_sums, (descents, loss))
-        descents = [d for slot, d in enumerate(descents) if not d.advance(sums[slot], loss.tolerance)]
+        descents = [descent for descent, sums in zip(descents, shards.total(descents)) if descent.goes_on(sums)]
         if not descents:
             return
-
-
-def _newton_sums(batches: Iterator[pa.RecordBatch], state: tuple[list[_Descent], _Loss], _: int):
-    descents, loss = state
-    shard = Shard.read(batches, len(descents[0].side.mean))
-    for fold, side in {descent.side.fold: descent.side for descent in descents}.items():
-        x, targets = side.rows_in(shard)
-        design = np.column_stack([x, np.ones(len(x))])
-        for slot, descent in enumerate(descents):
-            if descent.side.fold == fold:
-                sign = 2 * targets[:, descent.column] - 1
-                shortfall = (loss.margin - sign * (design @ descent.trial)) / loss.width
-                cost = np.logaddexp(0, shortfall)
-                pressure = np.exp(shortfall - cost)
-                weighted = design * np.sqrt(pressure * (1 - pressure) / loss.width)[:, None]
-                parts = [loss.width * cost.sum(), -(sign * pressure) @ design, weighted.T @ weighted]
-                yield slot, np.concatenate(parts, axis=None)
+    _LOG.warning("%d linear classifiers had not settled after %d passes", len(descents), _MAX_NEWTON_PASSES)

@@ -7,21 +7,20 @@ averages the copies (McMahan and others, 2017). All candidates and folds share t
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
 from tickfold.kernels.network import Network, NetworkSettings
-from tickfold.models.dataset import Shard, TrainingSide
+from tickfold.models.dataset import TrainingSide
 from tickfold.models.search import CompactSearch, Fit
-from tickfold.operators.passes import sum_over_partitions
+from tickfold.models.shards import dealt_shards
 
 # Averaging short runs wastes steps, so shards are kept long and spare cores take other models.
-_MIN_SHARD_ROWS = 16_384
+_MIN_SHARD_ROWS = 32_768
 _STEPS_PER_PASS = 150
 # A pass that lowers the watched loss by less than this share is a stall. The second stall ends training.
 _MIN_PROGRESS = 0.003
@@ -37,34 +36,22 @@ class NetworkModel(NamedTuple):
 
     def predict(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
         """The likeliest class with all chances, or the estimate in the label's units."""
-        outputs = self.network.predict(self.weights, self.side.standardised(x))
+        outputs = self.network.predict(self.weights, x)
         if self.network.classifies:
             return self.side.classes[outputs.argmax(axis=1)], outputs
         return self.side.label_mean + self.side.label_scale * outputs[:, 0], None
 
 
-class _Assignment(NamedTuple):
-    """What the shards are to do for one model in one pass."""
-
-    model: NetworkModel
-    rate: float
-    epochs: int
-    seed: tuple[int, ...]
-
-
 class NetworkSearch(CompactSearch):
     """Multilayer classifiers or regressors. The grid's parameters are those of :class:`NetworkSettings`."""
 
     def _fit(self, fits: Sequence[Fit]) -> list[NetworkModel]:
-        cores = self.data.rows.sparkSession.sparkContext.defaultParallelism
-        runs = [self._start(fit) for fit in fits]
-        with self.data.shards(_MIN_SHARD_ROWS) as (shards, n_shards):
-            unfinished = runs
+        runs = unfinished = [self._start(fit) for fit in fits]
+        with dealt_shards(self.data, len(runs), _MIN_SHARD_ROWS) as shards:
             while unfinished:
-                work = [run.assignment(n_shards, self.data.seed) for run in unfinished]
-                lanes = min(len(work), max(1, cores // n_shards))
-                sums = sum_over_partitions(shards, n_shards, _train_locally, (work, lanes), lanes)
-                unfinished = [run for slot, run in enumerate(unfinished) if run.goes_on(work[slot], sums[slot])]
+                jobs = [run.next_job(shards.n_partitions // shards.lanes, self.data.seed) for run in unfinished]
+                outcomes = zip(unfinished, jobs, shards.total(jobs))
+                unfinished = [run for run, job, sums in outcomes if run.goes_on(job.epochs, sums)]
         return [run.best for run in runs]
 
     def _start(self, fit: Fit) -> _Run:
@@ -74,6 +61,28 @@ class NetworkSearch(CompactSearch):
         return _Run(model, model, settings.initial_rate())
 
 
+class _LocalTraining(NamedTuple):
+    """What each shard does for one model in one pass."""
+
+    side: TrainingSide
+    network: Network
+    weights: np.ndarray
+    rate: float
+    epochs: int
+    seed: tuple[int, ...]
+
+    def on_shard(self, x: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The count and loss of the watched rows before training, then the count of trained rows times the weights."""
+        network, weights = self.network, self.weights.copy()
+        aside = len(x) // 10 if network.settings.early_stopping else 0
+        n_watched, n_trained = aside or len(x), len(x) - aside
+        with np.errstate(over="ignore", invalid="ignore"):
+            loss = network.total_loss(network.predict(weights, x[:n_watched]), targets[:n_watched])
+            training = network.train(weights, x[aside:], targets[aside:], self.rate, np.random.default_rng(self.seed))
+            list(islice(training, self.epochs))
+        return np.concatenate([[n_watched, loss, n_trained], n_trained * weights.astype(float)])
+
+
 @dataclass
 class _Run:
     """The progress of one model: the ``current`` average of the shards' copies, and the ``best`` so far."""
@@ -85,14 +94,14 @@ class _Run:
     epochs: int = 0
     stalls: int = 0
 
-    def assignment(self, n_shards: int, seed: int) -> _Assignment:
+    def next_job(self, n_shards: int, seed: int) -> _LocalTraining:
         settings = self.current.network.settings
         steps_per_epoch = math.ceil(self.current.side.n_rows / n_shards / settings.batch_size)
         epochs = min(math.ceil(_STEPS_PER_PASS / steps_per_epoch), settings.max_epochs - self.epochs)
-        return _Assignment(self.current, self.rate, epochs, (seed, self.epochs))
+        return _LocalTraining(*self.current, self.rate, epochs, (seed, self.epochs))
 
-    def goes_on(self, done: _Assignment, sums: np.ndarray) -> bool:
-        """Take in the loss that the pass started from and the weights it ended on. False once finished."""
+    def goes_on(self, epochs: int, sums: np.ndarray) -> bool:
+        """Take in the loss that a pass started from and the weights it ended on. False once finished."""
         (n_watched, total_loss, n_trained), weights = sums[:3], sums[3:]
         loss = total_loss / n_watched
         if not loss < self.best_loss * (1 - _MIN_PROGRESS):
@@ -100,26 +109,7 @@ class _Run:
             self.rate /= 5 if self.current.network.settings.optimiser == "sgd" else 1
         if loss < self.best_loss:
             self.best, self.best_loss = self.current, loss
-        self.epochs += done.epochs
+        self.epochs += epochs
         averaged = self.current._replace(weights=(weights / n_trained).astype(np.float32))
         self.current = averaged if np.isfinite(weights).all() else self.best
-        return done.epochs > 0 and self.stalls < _MAX_STALLS
-
-
-def _train_locally(batches: Iterator[pa.RecordBatch], state: tuple[list[_Assignment], int], lane: int):
-    work, lanes = state
-    shard = Shard.read(batches, work[0].model.network.n_inputs)
-    mine = list(enumerate(work))[lane::lanes]
-    for fold, side in {job.model.side.fold: job.model.side for _, job in mine}.items():
-        x, targets = side.rows_in(shard)
-        for slot, (model, rate, epochs, seed) in mine:
-            if model.side.fold != fold or not len(x):
-                continue
-            network, weights = model.network, model.weights.copy()
-            aside = len(x) // 10 if network.settings.early_stopping else 0
-            watched, n_trained = slice(aside or None), len(x) - aside
-            with np.errstate(over="ignore", invalid="ignore"):
-                loss = network.total_loss(network.predict(weights, x[watched]), targets[watched])
-                training = network.train(weights, x[aside:], targets[aside:], rate, np.random.default_rng(seed))
-                list(islice(training, epochs))
-            yield slot, np.concatenate([[len(x[watched]), loss, n_trained], n_trained * weights.astype(float)])
+        return epochs > 0 and self.stalls < _MAX_STALLS

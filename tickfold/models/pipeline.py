@@ -93,5 +93,6 @@ class EstimatorSearch(Search):
 
     def _outputs(self, scored: DataFrame) -> DataFrame:
         chances = vector_to_array("probability") if "probability" in scored.columns else F.lit(None)
-        fields = self._scored_schema().fields
-        return scored.withColumn("probability", chances).select([F.col(f.name).cast(f.dataType) for f in fields])
+        prediction = F.col("prediction").cast("int" if self.data.classifies else "double")
+        kept = self.data.rows.drop("features").columns
+        return scored.select(*kept, prediction, chances.cast("array<double>").alias("probability"))

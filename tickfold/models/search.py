@@ -8,23 +8,23 @@ predictions.
 from __future__ import annotations
 
 import json
+import logging
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import product
 from typing import Any, NamedTuple, Protocol
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tickfold.models.dataset import NO_FOLD, Dataset, TrainingSide
-from tickfold.operators.grouped import keyed_schema
-from tickfold.operators.passes import arrow_lists, arrow_matrix
-from tickfold.runtime import Shared, task_count
+from tickfold.operators.grouped import Columns, Group, arrow_lists, with_computed
+from tickfold.runtime import Shared, spread
+
+_LOG = logging.getLogger(__name__)
 
 # Lists of values by parameter, or several such grids whose candidates are pooled.
 Grid = Mapping[Any, Sequence] | Sequence[Mapping[Any, Sequence]]
@@ -91,34 +91,55 @@ class Search(ABC):
 
     def fold_scores(self, metrics: Mapping[str, Column]) -> pd.DataFrame:
         """One row per ``candidate`` and ``fold``, with its size ``n_test`` and each aggregate of ``metrics``."""
-        if self.data.sides[NO_FOLD].n_rows < self.data.n_folds:
+        if self.data.n_training_rows < self.data.n_folds:
             raise ValueError(f"cross-validation needs at least {self.data.n_folds} training rows")
         named = (metric.cast("double").alias(name) for name, metric in metrics.items())
-        scores = self.out_of_fold().groupBy("candidate", "fold").agg(F.count("*").alias("n_test"), *named)
-        return scores.toArrow().to_pandas().sort_values(["candidate", "fold"], ignore_index=True)
+        table = self.out_of_fold().groupBy("candidate", "fold").agg(F.count("*").alias("n_test"), *named)
+        return table.toArrow().to_pandas().sort_values(["candidate", "fold"], ignore_index=True)
 
     def tune(self, metrics: Mapping[str, Column], refit_on: str | None = None) -> Tuned:
         """Record all ``metrics`` and refit the candidate with the highest mean of one, by default the first."""
         refit_on = refit_on or next(iter(metrics))
         if refit_on not in metrics:
             raise ValueError(f"cannot refit on {refit_on!r}, which is not among the metrics")
-        by_candidate = self.fold_scores(metrics).groupby("candidate")[list(metrics)]
-        scores = by_candidate.agg(lambda folds: math.fsum(folds) / len(folds)).reset_index()
-        scores.insert(1, "params", scores["candidate"].map(self.describe))
-        best = first_best(scores[refit_on])
-        return Tuned(scores, best, self.predictions(best))
+        by_fold = self.fold_scores(metrics).groupby("candidate")[list(metrics)]
+        means = by_fold.agg(lambda folds: math.fsum(folds) / len(folds)).reset_index()
+        means.insert(1, "params", means["candidate"].map(self.describe))
+        best = first_best(means[refit_on])
+        _LOG.info("best of %d candidates: %s, %s %g", len(means), self.describe(best), refit_on, means[refit_on][best])
+        return Tuned(means, best, self.predictions(best))
+
+    def _side(self, fold: int) -> TrainingSide:
+        if not self.data.sides[fold].n_rows:
+            raise ValueError("there are no rows to train on")
+        return self.data.sides[fold]
+
+    def _score_columns(self) -> str:
+        return f"prediction {'int' if self.data.classifies else 'double'}, probability array<double>"
+
+
+def scores(prediction: np.ndarray, probability: np.ndarray | None) -> Columns:
+    """Inside a task: the two columns that :meth:`Search.predictions` adds."""
+    return {"prediction": prediction, "probability": None if probability is None else arrow_lists(probability)}
+
+
+def by_candidate(rows: DataFrame, predict_all: Callable[[Group], np.ndarray], source: str) -> DataFrame:
+    """The layout of :meth:`Search.out_of_fold`, from a matrix per batch with one column for each candidate."""
 
-    def _scored_schema(self) -> StructType:
-        kept = [column for column in self.data.rows.columns if column != "features"]
-        prediction = "int" if self.data.classifies else "double"
-        return keyed_schema(self.data.rows, kept, f"prediction {prediction}, probability array<double>")
+    def compute(batch: Group) -> Columns:
+        return {"predictions": arrow_lists(predict_all(batch).astype(float))}
+
+    scored = with_computed(rows.select("fold", "label", source), compute, "predictions array<double>", [source])
+    return scored.select("fold", "label", F.posexplode("predictions").alias("candidate", "prediction"))
 
 
 class Model(Protocol):
     """A fitted model that is small enough to broadcast."""
 
+    side: TrainingSide
+
     def predict(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
-        """The predictions for raw features, and the class probabilities if there are any."""
+        """The predictions for features standardised by its ``side``, and the class probabilities if there are any."""
 
 
 class Fit(NamedTuple):
@@ -128,13 +149,6 @@ class Fit(NamedTuple):
     side: TrainingSide
 
 
-def with_scores(batch: pa.RecordBatch, prediction: np.ndarray, probability: np.ndarray | None) -> pa.RecordBatch:
-    """A batch with the two columns of :meth:`Search.predictions` appended."""
-    prediction = prediction if prediction.dtype.kind == "f" else prediction.astype(np.int32)
-    chances = pa.nulls(len(batch), pa.list_(pa.float64())) if probability is None else arrow_lists(probability)
-    return batch.append_column("prediction", pa.array(prediction)).append_column("probability", chances)
-
-
 class CompactSearch(Search):
     """A family whose models are sized by their parameters and not by the data, and so can be broadcast."""
 
@@ -153,7 +167,7 @@ class CompactSearch(Search):
         """The model of each (candidate, fold left out), trained the first time it is asked for."""
         new = [key for key in wanted if key not in self._fitted]
         if new:
-            fits = [Fit(self.candidates[candidate], self.data.sides[fold]) for candidate, fold in new]
+            fits = [Fit(self.candidates[candidate], self._side(fold)) for candidate, fold in new]
             self._fitted.update(zip(new, self._fit(fits)))
         return [self._fitted[key] for key in wanted]
 
@@ -164,31 +178,24 @@ class CompactSearch(Search):
     def out_of_fold(self) -> DataFrame:
         candidates, folds = range(len(self.candidates)), range(self.data.n_folds)
         self.models(list(product(candidates, [*folds, NO_FOLD] if self.refit_alongside else folds)))
-        spark = self.data.rows.sparkSession
-        shared = Shared(spark, [self.models([(c, fold) for c in candidates]) for fold in folds])
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                row_folds = batch["fold"].to_numpy()
-                for fold in np.unique(row_folds):
-                    rows = batch.filter(row_folds == fold)
-                    x = arrow_matrix(rows["features"])
-                    predictions = np.column_stack([model.predict(x)[0] for model in shared.value[fold]]).astype(float)
-                    yield rows.drop_columns("features").append_column("predictions", arrow_lists(predictions))
-
-        return (
-            self.data.training_rows()
-            .repartition(task_count(spark), "row_id")
-            .select("fold", F.col("label").cast("double"), "features")
-            .mapInArrow(score, "fold int, label double, predictions array<double>")
-            .select("fold", "label", F.posexplode("predictions").alias("candidate", "prediction"))
-        )
+        by_fold = Shared(self.data.rows.sparkSession, [self.models([(c, fold) for c in candidates]) for fold in folds])
+
+        def predict_all(batch: Group) -> np.ndarray:
+            predictions = np.empty((len(batch), len(candidates)))
+            for fold in np.unique(batch["fold"]):
+                models, held_out = by_fold.value[fold], batch["fold"] == fold
+                x = models[0].side.standardised(batch["features"][held_out])
+                distinct = {id(model): model for model in models}
+                made = {identity: model.predict(x)[0] for identity, model in distinct.items()}
+                predictions[held_out] = np.column_stack([made[id(model)] for model in models])
+            return predictions
+
+        return by_candidate(spread(self.data.training_rows()), predict_all, "features")
 
     def predictions(self, candidate: int = 0, fold: int = NO_FOLD) -> DataFrame:
         (model,) = self.models([(candidate, fold)])
 
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield with_scores(batch.drop_columns("features"), *model.predict(arrow_matrix(batch["features"])))
+        def score(batch: Group) -> Columns:
+            return scores(*model.predict(model.side.standardised(batch["features"])))
 
-        return self.data.rows.mapInArrow(score, self._scored_schema())
+        return with_computed(self.data.rows, score, self._score_columns(), replacing=["features"])

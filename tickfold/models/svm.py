@@ -8,18 +8,18 @@ and Wainwright, 2013), so every training row counts and the whole grid takes one
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
 from tickfold.kernels.linear import solve_hinge
-from tickfold.models.dataset import Shard, TrainingSide
+from tickfold.models.dataset import TrainingSide
 from tickfold.models.search import CompactSearch, Fit
-from tickfold.operators.passes import sum_over_partitions
+from tickfold.models.shards import dealt_shards
 
 LANDMARKS = 256
 KERNELS = ("linear", "radial", "polynomial", "sigmoid")
@@ -28,7 +28,7 @@ _MIN_SHARD_ROWS = 6000
 
 @dataclass(frozen=True)
 class SvmSettings:
-    """A candidate. ``gamma`` is 'auto' for 1 over the number of features, or 'scale' for that over their variance."""
+    """A candidate. ``gamma`` is 'auto', 1 over the number of features, or 'scale', that over their variance."""
 
     C: float = 1.0
     kernel: str = "radial"
@@ -80,46 +80,52 @@ class SvmModel(NamedTuple):
     side: TrainingSide
     kernel: Kernel
     landmarks: np.ndarray
-    weights: np.ndarray | None = None
+    weights: np.ndarray
 
     def predict(self, x: np.ndarray) -> tuple[np.ndarray, None]:
         """The class with the widest one-versus-rest margin."""
-        scores = self.kernel.between(self.side.standardised(x), self.landmarks) @ self.weights[:-1] + self.weights[-1]
+        scores = self.kernel.between(x, self.landmarks) @ self.weights[:-1] + self.weights[-1]
         return self.side.classes[scores.argmax(axis=1)], None
 
 
 class SvmSearch(CompactSearch):
-    """Support vector classifiers. The grid's parameters are those of :class:`SvmSettings`."""
+    """Support vector classifiers. The grid's parameters are those of :class:`SvmSettings`.
+
+    Candidates that differ only in settings which their kernel ignores share one model.
+    """
 
     @cached_property
     def _landmarks(self) -> dict[int, np.ndarray]:
         pool = self.data.sample(2 * LANDMARKS)
-        return {fold: side.rows_in(pool)[0][:LANDMARKS] for fold, side in self.data.sides.items()}
+        return {fold: side.prepared(pool)[0][:LANDMARKS] for fold, side in self.data.sides.items()}
 
     def _fit(self, fits: Sequence[Fit]) -> list[SvmModel]:
         settings = [SvmSettings(**fit.params) for fit in fits]
         keys = [(fit.side.fold, chosen.kernel_on(fit.side), chosen.C) for fit, chosen in zip(fits, settings)]
-        slots = {key: slot for slot, key in enumerate(sorted(set(keys)))}
-        work = {}
-        for (fold, kernel, cost), slot in slots.items():
-            blank = SvmModel(self.data.sides[fold], kernel, self._landmarks[fold])
-            work.setdefault((fold, kernel), (blank, []))[1].append((slot, cost))
-
-        cores, n_classes = self.data.rows.sparkSession.sparkContext.defaultParallelism, len(self.data.classes)
-        with self.data.shards(_MIN_SHARD_ROWS) as (shards, n_shards):
-            lanes = min(len(work), max(1, cores // n_shards))
-            sums = sum_over_partitions(shards, n_shards, _solve_locally, (list(work.values()), lanes), lanes)
-        return [work[key[:2]][0]._replace(weights=sums[slots[key]].reshape(-1, n_classes)) for key in keys]
-
-
-def _solve_locally(batches: Iterator[pa.RecordBatch], state: tuple[list, int], lane: int):
-    work, lanes = state
-    shard = Shard.read(batches, len(work[0][0].side.mean))
-    for (side, kernel, landmarks, _), costs in work[lane::lanes]:
-        x, targets = side.rows_in(shard)
-        if len(x):
-            share, whitening = len(x) / side.n_rows, kernel.whitening(landmarks)
-            features = kernel.between(x, landmarks) @ whitening
-            for slot, cost in costs:
-                solution = share * solve_hinge(features, 2 * targets - 1, cost / share)
-                yield slot, np.vstack([whitening @ solution[:-1], solution[-1]])
+        jobs = [
+            _LocalSolutions(self.data.sides[fold], kernel, self._landmarks[fold], [cost for *_, cost in alike])
+            for (fold, kernel), alike in groupby(sorted(set(keys)), key=lambda key: key[:2])
+        ]
+        with dealt_shards(self.data, len(jobs), _MIN_SHARD_ROWS) as shards:
+            totals = shards.total(jobs)
+        models = {
+            (side.fold, kernel, cost): SvmModel(side, kernel, landmarks, weights)
+            for (side, kernel, landmarks, costs), total in zip(jobs, totals)
+            for cost, weights in zip(costs, total.reshape(len(costs), -1, len(side.classes)))
+        }
+        return [models[key] for key in keys]
+
+
+class _LocalSolutions(NamedTuple):
+    """A shard's share of the weights for one kernel under each of the ``costs``."""
+
+    side: TrainingSide
+    kernel: Kernel
+    landmarks: np.ndarray
+    costs: list[float]
+
+    def on_shard(self, x: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        share, whitening = len(x) / self.side.n_rows, self.kernel.whitening(self.landmarks)
+        features = self.kernel.between(x, self.landmarks) @ whitening
+        solutions = share * solve_hinge(features, 2 * targets - 1, np.divide(self.costs, share))
+        return np.hstack([whitening @ solutions[:, :-1], solutions[:, -1:]])

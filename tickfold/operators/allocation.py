@@ -6,76 +6,18 @@ Larger groups go to :mod:`tickfold.operators.wide_allocation`.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, fields, replace
-from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickfold.kernels.covariance import RiskModel
 from tickfold.kernels.quadratic import fill_best_first, solve_bounded
-from tickfold.operators.grouped import apply_per_group
+from tickfold.operators.grouped import Columns, Group, apply_per_group
 from tickfold.operators.panel import Panel, date_matrix
-from tickfold.operators.risk import Rebalancing, condensed, window_stacks
+from tickfold.operators.problems import SETTINGS, SOLUTION_COLUMNS, Estimation, Objective, Problems, pose
 from tickfold.operators.wide_allocation import solve_wide
 
-# Bounds count as feasible if weights within them can come this close to summing to 1.
-BUDGET_TOLERANCE = 1e-9
-
-
-@dataclass(frozen=True)
-class Objective:
-    """Maximise ``w'mu - risk_aversion * w'Sw``, or minimise ``w'Sw`` if the risk aversion is None or null.
-
-    Weights sum to 1 and lie within the bounds. A setting is a number, or a column of the panel's
-    members where each group has its own.
-    """
-
-    risk_aversion: float | Column | None = None
-    min_weight: float | Column = 0.0
-    max_weight: float | Column = 1.0
-
-    def __post_init__(self):
-        if isinstance(self.risk_aversion, (int, float)) and not 0 <= self.risk_aversion < math.inf:
-            raise ValueError(f"risk aversion must be finite and not negative, not {self.risk_aversion}")
-
-    @classmethod
-    def long_short(cls, risk_aversion: float | None = None) -> Objective:
-        """The objective without any bounds on the weights."""
-        return cls(risk_aversion, -math.inf, math.inf)
-
-    def with_shrunk_means(self, own_share: float) -> Objective:
-        """The equivalent objective if ``mu`` is ``own_share`` of each mean plus a common anchor.
-
-        As the weights sum to 1 the anchor adds a constant, so shrinking only raises the risk aversion.
-        """
-        if not 0 <= own_share <= 1:
-            raise ValueError(f"the share of a member's own mean must lie in [0, 1], not {own_share}")
-        means_count = self.risk_aversion is not None and own_share > 0
-        return replace(self, risk_aversion=self.risk_aversion / own_share if means_count else None)
-
-
-@dataclass(frozen=True)
-class Estimation:
-    """How ``S`` is estimated. ``mu`` is the mean return over the same dates.
-
-    Attributes:
-        shrunk: Use the Ledoit-Wolf covariance instead of the sample covariance.
-        rebalancing: Estimate on the window before each rebalance instead of on the whole panel.
-        refuse_singular: Leave a problem unsolved if ``S`` is singular, as its weights may not be unique.
-    """
-
-    shrunk: bool = False
-    rebalancing: Rebalancing | None = None
-    refuse_singular: bool = False
-
-
-_SETTINGS = tuple(field.name for field in fields(Objective))
-
 
 def optimal_weights(
     panel: Panel, objectives: Sequence[Objective], estimation: Estimation, periods_per_year: int = 1
@@ -86,38 +28,27 @@ def optimal_weights(
     'unbounded' or 'unsettled'. Unless it is 'ok', ``weight`` and the portfolio's ``exp_return``
     and ``volatility`` are null. ``mean_return`` is the member's entry in ``mu``, per period.
 
-    Two optional columns of the panel's series steer the estimate: ``view`` holds for each date
-    the expected return to use in place of the mean, and rebalances up to ``solved_until`` (a day
-    number) are skipped.
+    Two optional columns steer the estimate. The series' ``view`` holds for each date the expected
+    return to use in place of the mean. Rebalances up to the members' ``solved_until`` are skipped.
     """
-    rebalancing = estimation.rebalancing
     settings = {
         name: F.array(*(F.lit(getattr(objective, name)) for objective in objectives)).cast("array<double>")
-        for name in _SETTINGS
+        for name in SETTINGS
     }
-    if "solved_until" not in panel.series.columns:
-        settings["solved_until"] = F.lit(None).cast("int")
-    carried = [*_SETTINGS, "solved_until"]
-    inputs = ["symbol", "block", "n_members", "n_blocks", "days", "ret", *carried]
-    inputs += ["view"] if "view" in panel.series.columns else []
-    series = panel.with_min_dates(rebalancing.lookback + 1 if rebalancing else 2).series
-    series = series.withColumns(settings).select(*panel.keys, *inputs)
-
-    def solve(members: pd.DataFrame) -> pd.DataFrame:
-        return _stacked(_solve_in_task(members, problems) for problems in _pose(members, estimation))
-
-    def describe(members: pd.DataFrame) -> pd.DataFrame:
-        return _stacked(_describe(members, problems) for problems in _pose(members, estimation))
-
-    blocks = [*panel.keys, "block"]
-    solved = apply_per_group(series.where(F.col("n_blocks") == 1), blocks, "symbol", solve, _SOLUTION).drop("block")
+    if "solved_until" not in panel.members.columns:
+        settings["solved_until"] = F.lit(None).cast("date")
+    members = panel.members.withColumns(settings).select(*panel.keys, "symbol", *SETTINGS, "solved_until")
+    panel = panel.with_members(members).with_min_dates(estimation.min_dates())
+
+    def solve(block: Group) -> Iterator[Columns]:
+        return (_solutions(block, problems) for problems in pose(block, estimation))
+
+    solved = apply_per_group(panel.narrow().series, panel.blocks, "symbol", solve, SOLUTION_COLUMNS)
     if panel.max_blocks > 1:
-        wide = replace(panel, series=series.where(F.col("n_blocks") > 1))
-        problems = apply_per_group(condensed(wide, carried), panel.keys, "symbol", describe, _PROBLEM)
-        solved = solved.unionByName(solve_wide(wide.series.drop(*carried), problems, panel.keys, panel.max_blocks))
+        solved = solved.unionByName(solve_wide(panel.wide(), estimation))
     return solved.select(
         *panel.keys,
-        *([F.date_from_unix_date("rebalance_day").alias("rebalance_ts")] if rebalancing else []),
+        *(["rebalance_ts"] if estimation.rebalancing else []),
         "objective",
         "symbol",
         "status",
@@ -133,123 +64,29 @@ def for_all_members(panel: Panel, weights: DataFrame) -> DataFrame:
     return panel.members.join(weights, [*panel.keys, "symbol"], "left").fillna({"status": "no_data"})
 
 
-_SOLUTION = (
-    "rebalance_day int, objective int, symbol string, status string, "
-    "mean_return double, weight double, exp_return double, variance double"
-)
-_PROBLEM = (
-    "stop int, length int, rebalance_day int, objective int, status string, n_members bigint, n_blocks int, "
-    "scale double, ridge double, risk_factor double, reward_factor double, min_weight double, max_weight double"
-)
-
-
-class _Problems(NamedTuple):
-    """A stack of windows crossed with the objectives, as arrays of shape (windows, objectives).
-
-    Each problem is to minimise ``risk_factor * w'Sw / 2 - reward_factor * w'mu``, where the factors
-    bring ``S`` to a diagonal of about 1. A window ends before panel position ``stop``. The bounds
-    have one entry per objective.
-    """
-
-    stop: np.ndarray
-    rebalance_day: np.ndarray
-    risk: RiskModel
-    means: np.ndarray
-    status: np.ndarray
-    risk_factor: np.ndarray
-    reward_factor: np.ndarray
-    lower: np.ndarray
-    upper: np.ndarray
-
-
-def _pose(members: pd.DataFrame, estimation: Estimation) -> Iterator[_Problems]:
-    """Estimate the risk of each window of one group and check each objective against it."""
-    group, returns = members.iloc[0], date_matrix(members)
-    days, p = group["days"], int(group["n_members"])
-    stops, length = np.array([len(days)]), len(days)
-    if estimation.rebalancing:
-        stops, length = estimation.rebalancing.positions(len(days)), estimation.rebalancing.lookback
-        if pd.notna(group["solved_until"]):
-            stops = stops[days[stops] > group["solved_until"]]
-
-    aversion, lower, upper = (np.asarray(group[name], float) for name in _SETTINGS)
-    infeasible = ~((p * lower <= 1 + BUDGET_TOLERANCE) & (p * upper >= 1 - BUDGET_TOLERANCE) & (lower <= upper))
-    lower, upper = _implied_bounds(lower, upper, p)
-    estimate = RiskModel.ledoit_wolf if estimation.shrunk else RiskModel.sample
-    for ends, windows in window_stacks(returns, stops, length):
-        with np.errstate(all="ignore"):
-            risk = estimate(windows, p)
-            unit = risk.mean_variance()[:, None]
-            singular = ~np.isfinite(unit)
-            if estimation.refuse_singular:
-                singular |= np.isnan(risk.condition())[:, None]
-            risk_counts = (unit > 0) & (aversion != 0)
-            risk_factor = np.where(risk_counts, 1 / unit, 0.0)
-            scaled_aversion = np.where(unit > 0, unit, 1.0) * np.where(risk_counts, 2 * aversion, 1.0)
-            reward_factor = np.where(np.isnan(aversion), 0.0, 1 / scaled_aversion)
-        unbounded = ~risk_counts & (reward_factor > 0) & np.isinf(lower)
-        status = np.select([infeasible, singular, unbounded], ["infeasible", "singular", "unbounded"], "ok")
-        rebalance_day = days[np.minimum(ends, len(days) - 1)]
-        yield _Problems(ends, rebalance_day, risk, windows.mean(axis=1), status, risk_factor, reward_factor, lower, upper)
-
-
-def _implied_bounds(lower: np.ndarray, upper: np.ndarray, p: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bounds that admit equal weights, each tightened to what the budget and the other leave possible."""
-    if p == 1:
-        return np.ones_like(lower), np.ones_like(upper)
-    lower, upper = np.fmin(lower, 1 / p), np.fmax(upper, 1 / p)
-    tight_lower, tight_upper = np.maximum(lower, 1 - (p - 1) * upper), np.minimum(upper, 1 - (p - 1) * lower)
-    return np.minimum(tight_lower, 1 / p), np.maximum(tight_upper, 1 / p)
-
-
-def _solve_in_task(members: pd.DataFrame, problems: _Problems) -> pd.DataFrame:
+def _solutions(members: Group, problems: Problems) -> Columns:
+    """The solved problems of a group in one block, as arrays over (windows, objectives, members)."""
     means = date_matrix(members, "view")[problems.stop - 1] if "view" in members else problems.means
-    lower, upper, solvable = problems.lower[:, None], problems.upper[:, None], problems.status == "ok"
+    solvable = (problems.status == "ok")[..., None]
     with np.errstate(all="ignore"):
-        covariance = problems.risk.matrix()
-        scaled = np.nan_to_num(covariance * problems.risk_factor.max(axis=1)[:, None, None], posinf=0, neginf=0)
-        reward = np.where(solvable[..., None], problems.reward_factor[..., None] * means[:, None, :], 0.0)
-        riskless = np.where(problems.reward_factor[..., None] > 0, fill_best_first(reward, lower, upper), 1 / len(members))
-        weights = np.where(problems.risk_factor[..., None] > 0, solve_bounded(scaled, reward, lower, upper), riskless)
-        weights[~solvable] = np.nan
-        series = weights @ problems.risk.x.mT
-        variance = problems.risk.scale[:, None] * (series**2).sum(axis=2) + problems.risk.ridge[:, None] * (weights**2).sum(axis=2)
-    status = np.where(solvable & np.isnan(variance), "unsettled", problems.status)
-    return _flattened(
-        weights.shape,
-        rebalance_day=problems.rebalance_day[:, None, None],
-        objective=np.arange(len(lower))[:, None],
-        symbol=members["symbol"].to_numpy(),
-        status=status.astype(object)[..., None],
-        mean_return=means[:, None, :],
-        weight=weights,
-        exp_return=weights @ means[..., None],
-        variance=variance[..., None],
-    )
-
-
-def _describe(members: pd.DataFrame, problems: _Problems) -> pd.DataFrame:
-    return _flattened(
-        problems.status.shape,
-        stop=problems.stop[:, None],
-        length=problems.risk.x.shape[1],
-        rebalance_day=problems.rebalance_day[:, None],
-        objective=np.arange(len(problems.lower)),
-        status=problems.status,
-        n_members=problems.risk.n_assets,
-        n_blocks=members["n_blocks"].iat[0],
-        scale=problems.risk.scale[:, None],
-        ridge=problems.risk.ridge[:, None],
-        risk_factor=problems.risk_factor,
-        reward_factor=problems.reward_factor,
-        min_weight=problems.lower,
-        max_weight=problems.upper,
-    )
-
-
-def _flattened(shape: tuple[int, ...], **columns) -> pd.DataFrame:
-    return pd.DataFrame({name: np.broadcast_to(values, shape).ravel() for name, values in columns.items()})
+        weights = np.where(solvable, _weights(problems, np.where(solvable, means[:, None, :], 0.0)), np.nan)
+        variance = problems.risk.variance_of(weights)[..., None]
+    return {
+        "rebalance_ts": problems.rebalance_ts[:, None, None],
+        "objective": np.arange(len(problems.lower))[:, None],
+        "symbol": members["symbol"],
+        "status": np.where(solvable & np.isnan(variance), "unsettled", problems.status[..., None]),
+        "mean_return": means[:, None, :],
+        "weight": weights,
+        "exp_return": weights @ means[..., None],
+        "variance": variance,
+    }
 
 
-def _stacked(frames: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    return pd.concat(list(frames) or [pd.DataFrame()], ignore_index=True)
+def _weights(problems: Problems, means: np.ndarray) -> np.ndarray:
+    """The optimum of each problem. Where risk does not count the best means win, or else all weigh the same."""
+    lower, upper = problems.lower[:, None], problems.upper[:, None]
+    risk_factor, reward_factor = problems.risk_factor[..., None], problems.reward_factor[..., None]
+    covariance = np.nan_to_num(problems.risk.matrix() * risk_factor.max(axis=1, keepdims=True), posinf=0, neginf=0)
+    riskless = np.where(reward_factor > 0, fill_best_first(means, lower, upper), 1 / means.shape[-1])
+    return np.where(risk_factor > 0, solve_bounded(covariance, reward_factor * means, lower, upper), riskless)

@@ -1,18 +1,65 @@
-"""Handing bounded groups of rows to NumPy, and adding up the vectors that come back."""
+"""Handing bounded groups and batches of rows to NumPy through Arrow.
+
+A task function receives a :class:`Group` and returns named arrays. The arrays are broadcast
+against each other and flattened into rows, so a scalar or an axis of length 1 is repeated, and
+NaN becomes null. An Arrow array, such as one from :func:`arrow_lists`, is taken as it is.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from typing import Any
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# The most partial results that one task merges.
-FAN_IN = 16
+Columns = Mapping[str, Any]
+
+
+def arrow_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long arrays as a matrix, with nulls as NaN."""
+    lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+
+
+def arrow_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a column of arrays. A vector makes a single row."""
+    matrix = np.atleast_2d(matrix)
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+class Group:
+    """Some rows inside a task. Indexing by name gives a NumPy vector, or a matrix for a column of arrays."""
+
+    def __init__(self, table: pa.Table | pa.RecordBatch):
+        self.table = table
+
+    def __len__(self) -> int:
+        return self.table.num_rows
+
+    def __contains__(self, name: str) -> bool:
+        return name in self.table.column_names
+
+    def __getitem__(self, name: str) -> np.ndarray:
+        column = self.table[name]
+        return arrow_matrix(column) if pa.types.is_list(column.type) else column.to_numpy(zero_copy_only=False)
+
+    def first(self, name: str) -> Any:
+        """The first row's value, for a column that is the same throughout the group."""
+        return Group(self.table.slice(0, 1))[name][0]
+
+    def where(self, chosen: np.ndarray) -> Group:
+        """The rows that a boolean vector flags."""
+        return Group(self.table.filter(chosen))
+
+    def slices(self, size: int) -> Iterator[Group]:
+        """The rows in runs of at most ``size``."""
+        return (Group(self.table.slice(start, size)) for start in range(0, len(self), size))
 
 
 def keyed_schema(rows: DataFrame, keys: Sequence[str], columns: str) -> StructType:
@@ -21,33 +68,76 @@ def keyed_schema(rows: DataFrame, keys: Sequence[str], columns: str) -> StructTy
 
 
 def apply_per_group(
-    rows: DataFrame, keys: Sequence[str], order: str, compute: Callable[[pd.DataFrame], pd.DataFrame], columns: str
+    rows: DataFrame, keys: Sequence[str], order: str, compute: Callable[[Group], Iterable[Columns]], columns: str
 ) -> DataFrame:
-    """Apply ``compute`` to each group, sorted by ``order``, and put the keys before its ``columns``.
+    """Apply ``compute`` to each group, sorted by ``order``, and put the keys before the ``columns`` it yields.
 
     The caller answers for every group being bounded. Sorting makes the result independent of the
-    order in which rows arrive. NaN comes back as null.
+    order in which rows arrive.
     """
+    schema = keyed_schema(rows, keys, columns)
+    layout = to_arrow_schema(schema)
+
+    def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in compute(Group(pa.Table.from_batches(batches).sort_by(order))):
+            yield _record_batch({**dict(zip(keys, key)), **found}, layout)
 
-    def run(key, frame):
-        result = compute(frame.sort_values(order, ignore_index=True))
-        return pd.DataFrame() if result.empty else result.assign(**dict(zip(keys, key)))
+    return rows.groupBy(*keys).applyInArrow(run, schema)
 
-    return rows.groupBy(*keys).applyInPandas(run, keyed_schema(rows, keys, columns))
 
+def apply_per_cogroup(
+    rows: DataFrame,
+    others: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    compute: Callable[[Group, Group], Iterable[Columns]],
+    columns: str,
+) -> DataFrame:
+    """Like :func:`apply_per_group`, but ``compute`` also sees the key's ``others``. Either side may be empty."""
+    schema = keyed_schema(rows, keys, columns)
+    layout = to_arrow_schema(schema)
 
-def sum_vectors(partials: DataFrame, keys: Sequence[str], n_parts: int, down_to: int = 1) -> DataFrame:
-    """Add up each key's ``vector`` over its rows, which ``part`` numbers from 0 to ``n_parts`` - 1.
+    def run(key: tuple[pa.Scalar, ...], left: pa.Table, right: pa.Table) -> pa.Table:
+        named, parts = dict(zip(keys, key)), compute(Group(left.sort_by(order)), Group(right))
+        return pa.Table.from_batches([_record_batch({**named, **part}, layout) for part in parts], layout)
 
-    The sum is a tree, so no task holds more than :data:`FAN_IN` vectors and the order of addition
-    is fixed. It stops once at most ``down_to`` parts per key remain.
-    """
+    # Renaming gives the columns new identities, in case both sides descend from one DataFrame.
+    return rows.groupBy(*keys).cogroup(others.toDF(*others.columns).groupBy(*keys)).applyInArrow(run, schema)
+
+
+def with_computed(
+    rows: DataFrame, compute: Callable[[Group], Columns], columns: str, replacing: Sequence[str] = (), size: int = 4096
+) -> DataFrame:
+    """Add the ``columns`` that ``compute`` makes of ``size`` rows at a time, and drop those they are ``replacing``."""
+    kept = [name for name in rows.columns if name not in replacing]
+    schema = keyed_schema(rows, kept, columns)
+    layout = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in Group(batch).slices(size):
+                yield _record_batch({**{name: part.table[name] for name in kept}, **compute(part)}, layout)
+
+    return rows.mapInArrow(run, schema)
+
+
+def _record_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
+    shape = np.broadcast_shapes(*map(_shape, columns.values()))
+    return pa.record_batch([_arrow_column(columns[field.name], shape, field.type) for field in layout], schema=layout)
+
+
+def _shape(values: Any) -> tuple[int, ...]:
+    if isinstance(values, pa.Array):
+        return (len(values),)
+    return () if isinstance(values, pa.Scalar) else np.shape(values)
 
-    def add(frame: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"vector": [np.sum(list(frame["vector"]), axis=0)]})
 
-    while n_parts > down_to:
-        merged = partials.withColumns({"addend": F.col("part"), "part": F.floor(F.col("part") / FAN_IN)})
-        partials = apply_per_group(merged, [*keys, "part"], "addend", add, "vector array<double>")
-        n_parts = math.ceil(n_parts / FAN_IN)
-    return partials
+def _arrow_column(values: Any, shape: tuple[int, ...], data_type: pa.DataType) -> pa.Array:
+    if isinstance(values, pa.Array):
+        return values if values.type == data_type else values.cast(data_type)
+    if isinstance(values, pa.Scalar):
+        return pa.repeat(values, math.prod(shape))
+    column = pa.array(np.ravel(values), data_type, from_pandas=True)
+    if len(column) == math.prod(shape):
+        return column
+    return column.take(np.broadcast_to(np.arange(len(column)).reshape(np.shape(values)), shape).ravel())

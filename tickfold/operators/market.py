@@ -1,48 +1,34 @@
-"""The whole market as one group: its panel, and an index for finding similar symbols."""
+"""The whole market as a single group."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickfold.kernels.covariance import centered
-from tickfold.operators.grouped import apply_per_group
-from tickfold.operators.panel import Panel, date_matrix, on_calendar, pack_histories, with_blocks
-from tickfold.operators.passes import arrow_lists, arrow_matrix, sum_over_partitions
-from tickfold.operators.sampling import bounded_sample
+from tickfold.operators.panel import Panel, on_dates, pack_histories
 from tickfold.operators.timeseries import with_returns
-from tickfold.runtime import Shared, materialize, task_count, task_limit
+from tickfold.runtime import core_count, materialize, task_limit
 
-# These two bound what the similarity search broadcasts: that many series of one value per date.
-MAX_CELLS = 16_384
-TRIAL_SYMBOLS = 256
 
+def market_histories(bars: DataFrame) -> DataFrame:
+    """Every symbol's packed returns, stored so that the bars are scanned only once."""
+    return materialize(pack_histories(with_returns(bars), ["ret"]))
 
-def market_panel(bars: DataFrame, block_size: int, benchmark: str | None = None, min_returns: int = 1) -> Panel:
-    """All symbols as a single group.
 
-    Given a ``benchmark``, the dates are those on which it has a return, and only symbols with a
-    return on each of them belong. Otherwise every date counts, gaps are null, and a symbol
-    belongs if it has ``min_returns`` returns.
-    """
-    returns = with_returns(bars).where(F.col("ret").isNotNull())
-    histories = materialize(pack_histories(returns, ["ret"]).withColumn("market", F.lit(0)))
-    dated = histories if benchmark is None else histories.where(F.col("symbol") == benchmark)
-    sessions = dated.select("first_day", F.posexplode("ret")).dropna().select(F.col("first_day") + F.col("pos"))
-    days = sorted(day for (day,) in sessions.distinct().collect())
-    calendar = F.expr(f"array({', '.join(map(str, days))})").cast("array<int>")
-    needed = min_returns if benchmark is None else len(days)
-    series = on_calendar(histories.withColumn("days", calendar), ["ret"])
-    series = series.where(F.size(F.array_compact("ret")) >= max(needed, 1))
-    series = with_blocks(series, F.lit(max(series.count(), 1)), block_size)
-    calendars = series.groupBy("market").agg(F.first("days").alias("days"))
-    return Panel(("market",), series.drop("days", "ret"), calendars, series)
+def on_benchmark_dates(histories: DataFrame, benchmark: str) -> DataFrame:
+    """The symbols that have a return whenever the benchmark has one, with those returns as ``ret``."""
+    slots = histories.where(F.col("symbol") == benchmark).select("first_ts", F.posexplode("ret")).dropna()
+    # One symbol has at most one date per calendar day.
+    dates = sorted(ts for (ts,) in slots.select(F.date_add("first_ts", "pos")).collect())
+    aligned = histories.select("symbol", on_dates("ret", F.lit(dates).cast("array<date>")).alias("ret"))
+    return aligned.where(count_returns() == max(len(dates), 1))
+
+
+def count_returns() -> Column:
+    """The number of returns in a series."""
+    return F.size(F.array_compact("ret"))
 
 
 def varies() -> Column:
@@ -50,140 +36,21 @@ def varies() -> Column:
     return F.array_min("ret") < F.array_max("ret")
 
 
-def closest_substitutes(panel: Panel, count: int, recall: float = 0.98, seed: int = 42) -> DataFrame:
-    """For each symbol of a gap-free panel, about the ``count`` others that correlate with it most.
-
-    Symbols are filed in about sqrt(n) cells around centroids and compared only with the cells
-    nearest to them (an inverted file). How many cells that takes is measured, not guessed: a
-    few trial symbols get an exact search, and enough cells are probed to find the share
-    ``recall`` of their true neighbours. Returned correlations are exact.
-    """
-    spark = panel.series.sparkSession
-    seekers = panel.series.where(varies()).select("symbol", "ret")
-    # Of identical series only the first few by name can ever be anyone's substitute.
-    copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("ret")).orderBy("symbol"))
-    offered = seekers.withColumn("copy_no", copy_no).where(F.col("copy_no") <= count + 1).drop("copy_no")
-    n_parts = task_count(spark)
-    offered = materialize(offered.repartition(n_parts, "symbol"))
-    n_offered = offered.count()
-    if n_offered < 2:
-        return spark.createDataFrame([], "symbol string, substitute_rank int, substitute string, correlation double")
-
-    starts = bounded_sample(offered, "symbol", n_offered, min(math.isqrt(n_offered), MAX_CELLS), seed)
-    centroids, sizes = _fit_cells(offered, n_parts, _on_grid(arrow_matrix(starts["ret"])))
-    cells = Shared(spark, (centroids, sizes))
-    filed = _with_cells(offered, cells, n_probes=1, min_offers=0)
-    trial = bounded_sample(seekers, "symbol", n_offered, TRIAL_SYMBOLS, seed + 1)
-    n_probes = _probes_needed(filed, centroids, trial, count, recall)
-    found = _search_cells(_with_cells(seekers, cells, n_probes, min_offers=count + 1), filed, count)
-    return _best_per_symbol(found, count).select("symbol", "substitute_rank", "substitute", "correlation")
+def market_panel(symbols: DataFrame, histories: DataFrame) -> Panel:
+    """The ``symbols`` as one group, on the dates that they all share."""
+    return Panel.line_up(_as_members(symbols), histories, ["market"], shared=True)
 
 
-def _directions(returns: np.ndarray) -> np.ndarray:
-    """Rows centred and scaled to length 1, so that their products are correlations."""
-    x = centered(returns.T).T
-    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), np.finfo(float).tiny)
-
-
-def _on_grid(returns: np.ndarray) -> np.ndarray:
-    """Directions as whole numbers. Their sums and products are exact, so cells never depend on batching."""
-    return np.nan_to_num(np.rint(_directions(returns) * 2**16))
-
-
-def _cells_by_nearness(returns: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    return np.argsort(-(_on_grid(returns) @ centroids.T), axis=1, kind="stable")
-
-
-def _in_slices(batches: Iterator[pa.RecordBatch], size: int = 512) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size))
-
-
-def _fit_cells(offered: DataFrame, n_parts: int, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Centroids after one k-means step from ``start``, and the number of symbols nearest to each."""
-
-    def gather(batches: Iterator[pa.RecordBatch], centroids: np.ndarray, _: int):
-        sums = np.zeros((len(centroids), centroids.shape[1] + 1))
-        for batch in _in_slices(batches):
-            points = _on_grid(arrow_matrix(batch["ret"]))
-            np.add.at(sums, (points @ centroids.T).argmax(axis=1), np.column_stack([points, np.ones(len(points))]))
-        return ((int(cell), sums[cell]) for cell in np.flatnonzero(sums[:, -1]))
-
-    sums = sum_over_partitions(offered, n_parts, gather, start)
-    centroids = _on_grid(np.stack([sums[cell][:-1] for cell in sorted(sums)]))
-    sums = sum_over_partitions(offered, n_parts, gather, centroids)
-    return centroids, np.array([sums[cell][-1] if cell in sums else 0 for cell in range(len(centroids))])
-
-
-def _with_cells(series: DataFrame, cells: Shared, n_probes: int, min_offers: int) -> DataFrame:
-    """One row per series and ``cell``: its ``n_probes`` nearest, and more until they hold ``min_offers`` symbols."""
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centroids, sizes = cells.value
-        for batch in _in_slices(batches):
-            nearest = _cells_by_nearness(arrow_matrix(batch["ret"]), centroids)
-            n_taken = np.maximum((sizes[nearest].cumsum(axis=1) < min_offers).sum(axis=1) + 1, n_probes)
-            chosen = arrow_lists(nearest[:, : n_taken.max()])
-            yield batch.append_column("nearest", chosen).append_column("n_taken", pa.array(n_taken, pa.int32()))
-
-    assigned = series.mapInArrow(assign, "symbol string, ret array<double>, nearest array<bigint>, n_taken int")
-    return assigned.select("symbol", "ret", F.explode(F.slice("nearest", 1, F.col("n_taken"))).alias("cell"))
-
-
-def _closest(symbols: np.ndarray, returns: np.ndarray, others: np.ndarray, other_returns: np.ndarray, count: int):
-    """Each symbol's ``count`` best among ``others`` (in name order), and their positions there."""
-    correlation = np.clip(_directions(returns) @ _directions(other_returns).T, -1, 1)
-    best = np.argsort(-correlation, axis=1, kind="stable")[:, : count + 1]
-    rows, places = np.repeat(np.arange(len(symbols)), best.shape[1]), best.ravel()
-    found = {"symbol": symbols[rows], "substitute": others[places], "correlation": correlation[rows, places]}
-    return pd.DataFrame(found | {"place": places}).query("symbol != substitute")
-
-
-def _best_per_symbol(found: DataFrame, count: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("correlation"), "substitute"))
-    return found.withColumn("substitute_rank", rank).where(F.col("substitute_rank") <= count)
-
-
-def _probes_needed(filed: DataFrame, centroids: np.ndarray, trial: pa.Table, count: int, recall: float) -> int:
-    """How many of its nearest cells a symbol must probe, judged by an exact search for the ``trial`` symbols."""
-    symbols, returns = trial["symbol"].to_numpy(), arrow_matrix(trial["ret"])
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch = batch.sort_values("symbol")
-            found = _closest(symbols, returns, batch["symbol"].to_numpy(), date_matrix(batch).T, count)
-            yield found.assign(cell=batch["cell"].to_numpy()[found["place"]]).drop(columns="place")
-
-    found = filed.mapInPandas(search, "symbol string, substitute string, correlation double, cell bigint")
-    depth = dict(zip(symbols, np.argsort(_cells_by_nearness(returns, centroids), axis=1)))
-    depths = [depth[symbol][cell] for symbol, cell in _best_per_symbol(found, count).select("symbol", "cell").collect()]
-    return int(np.quantile(depths, recall, method="higher")) + 1
-
-
-def _search_cells(seekers: DataFrame, filed: DataFrame, count: int) -> DataFrame:
-    """Compare seekers with the symbols filed in the same cell. A crowded cell is cut into tiles."""
-    spark = seekers.sparkSession
-    sides = materialize(seekers.withColumn("seeks", F.lit(True)).unionByName(filed.withColumn("seeks", F.lit(False))))
-    seeks, limit = F.col("seeks"), task_limit(spark, "symbolsPerTile")
-    shapes = sides.groupBy("cell").agg(
-        F.ceil(F.count_if(seeks) / limit).alias("n_rows"), F.ceil(F.count_if(~seeks) / limit).alias("n_columns")
-    )
+def tiled_market_panel(symbols: DataFrame, histories: DataFrame) -> Panel:
+    """The ``symbols`` as one group with gaps left null, in blocks that suit a search through all pairs.
 
-    def strips(size: str, own_side: Column) -> Column:
-        own = F.array(F.pmod(F.xxhash64("symbol"), F.col(size)))
-        return F.explode(F.when(own_side, own).otherwise(F.sequence(F.lit(0), F.col(size) - 1)))
+    A series is copied once per block, so blocks are as large as a task allows while every core gets a tile.
+    """
+    spark, members = symbols.sparkSession, _as_members(symbols)
+    to_fill_cores = math.ceil(members.count() / math.sqrt(2 * core_count(spark)))
+    block_size = min(max(to_fill_cores, task_limit(spark, "membersPerBlock")), task_limit(spark, "symbolsPerTile"))
+    return Panel.line_up(members, histories, ["market"], shared=False, block_size=block_size)
 
-    def search(members: pd.DataFrame) -> pd.DataFrame:
-        asking, offers = members[members["seeks"]], members[~members["seeks"]]
-        if asking.empty or offers.empty:
-            return pd.DataFrame()
-        pair = (asking["symbol"].to_numpy(), date_matrix(asking).T, offers["symbol"].to_numpy(), date_matrix(offers).T)
-        return _closest(*pair, count).drop(columns="place")
 
-    tile = ["cell", "tile_row", "tile_column"]
-    tiles = (
-        sides.join(F.broadcast(shapes.where("n_rows > 0 AND n_columns > 0")), "cell")
-        .withColumn("tile_row", strips("n_rows", seeks))
-        .withColumn("tile_column", strips("n_columns", ~seeks))
-        .repartition(task_count(spark), *tile)
-    )
-    return apply_per_group(tiles, tile, "symbol", search, "symbol string, substitute string, correlation double")
+def _as_members(symbols: DataFrame) -> DataFrame:
+    return materialize(symbols.select(F.lit(0).alias("market"), "symbol"))

@@ -7,26 +7,28 @@ tiles.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.kernels.covariance import centered, pairwise_correlation
-from tickfold.operators.grouped import apply_per_group
+from tickfold.operators.grouped import Columns, Group, apply_per_group
 from tickfold.operators.panel import Panel, date_matrix
 from tickfold.runtime import task_count
 
 # Maps a left and a right block to named matrices. One named "keep" selects the pairs to return.
-Measure = Callable[[pd.DataFrame, pd.DataFrame], dict[str, np.ndarray]]
+Measure = Callable[[Group, Group], dict[str, np.ndarray]]
+
+# A tile is measured in strips of this many left members, which bounds its matrices.
+_STRIP = 512
 
 
 def covariances(panel: Panel) -> DataFrame:
-    """For every ordered pair, itself included: the ``covariance`` with divisor ``n_dates``, and each side's mean and variance."""
+    """For every ordered pair, itself included: the ``covariance`` with divisor ``n_dates``, and each side's moments."""
 
-    def measure(left: pd.DataFrame, right: pd.DataFrame) -> dict[str, np.ndarray]:
+    def measure(left: Group, right: Group) -> dict[str, np.ndarray]:
         raw_a, raw_b = date_matrix(left), date_matrix(right)
         a, b = centered(raw_a), centered(raw_b)
         return {
@@ -43,9 +45,9 @@ def covariances(panel: Panel) -> DataFrame:
 
 
 def correlations(panel: Panel, values: Sequence[str] = ("ret",)) -> DataFrame:
-    """For every ordered pair, itself included: ``n_<value>`` dates that both have, and ``<value>_correlation`` on them."""
+    """For every ordered pair, itself included: the ``n_<value>`` dates both have, and ``<value>_correlation``."""
 
-    def measure(left: pd.DataFrame, right: pd.DataFrame) -> dict[str, np.ndarray]:
+    def measure(left: Group, right: Group) -> dict[str, np.ndarray]:
         found = {}
         for value in values:
             count, correlation = pairwise_correlation(date_matrix(left, value), date_matrix(right, value))
@@ -62,11 +64,12 @@ def strong_pairs(panel: Panel, threshold: float, min_dates: int = 2, carry: Sequ
     Member columns named in ``carry`` come along with the endings ``_a`` and ``_b``.
     """
 
-    def measure(left: pd.DataFrame, right: pd.DataFrame) -> dict[str, np.ndarray]:
+    def measure(left: Group, right: Group) -> dict[str, np.ndarray]:
         count, correlation = pairwise_correlation(date_matrix(left), date_matrix(right))
         return {"n_dates": count, "correlation": correlation, "keep": (count >= min_dates) & (correlation >= threshold)}
 
-    return _measure_pairs(panel, ["ret"], measure, "n_dates bigint, correlation double", with_itself=False, carry=carry)
+    columns = "n_dates bigint, correlation double"
+    return _measure_pairs(panel.with_min_dates(min_dates), ["ret"], measure, columns, with_itself=False, carry=carry)
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
@@ -79,9 +82,13 @@ def both_ways(pairs: DataFrame) -> DataFrame:
 
 def oriented_by(pairs: DataFrame, *columns: str) -> DataFrame:
     """Turn each pair so that side a comes first in the order of the carried ``columns``."""
-    backwards = F.expr(" > ".join(f"struct({', '.join(f'{name}_{side} AS {name}' for name in columns)})" for side in "ab"))
+
+    def rank(side: str) -> Column:
+        return F.struct(*(F.col(f"{name}_{side}").alias(name) for name in columns))
+
     sided = [name for name in pairs.columns if _other_side(name) != name]
-    return pairs.withColumns({name: F.when(backwards, F.col(_other_side(name))).otherwise(F.col(name)) for name in sided})
+    turned = {name: F.when(rank("a") > rank("b"), F.col(_other_side(name))).otherwise(F.col(name)) for name in sided}
+    return pairs.withColumns(turned)
 
 
 def _other_side(name: str) -> str:
@@ -91,30 +98,43 @@ def _other_side(name: str) -> str:
 def _measure_pairs(
     panel: Panel, values: Sequence[str], measure: Measure, columns: str, with_itself: bool, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """Apply ``measure`` to every tile on or above the diagonal, giving each unordered pair once."""
+    """Apply ``measure`` within every block and between every two blocks, giving each unordered pair once."""
     carried = ["symbol", *carry]
+    sides = [f"{name}_{side} {panel.members.schema[name].dataType.simpleString()}" for name in carried for side in "ab"]
+    columns = ", ".join([*sides, columns])
 
-    def measure_tile(members: pd.DataFrame) -> pd.DataFrame:
-        first, second = members["tile_row"].iat[0], members["tile_column"].iat[0]
-        left, right = members[members["block"] == first], members[members["block"] == second]
-        if left.empty or right.empty:
-            return pd.DataFrame()
+    def pairs_of(left: Group, right: Group, wanted: np.ndarray) -> Columns:
         found = measure(left, right)
-        wanted = np.ones((len(left), len(right)), bool) & found.pop("keep", True)
-        i, j = np.nonzero(np.triu(wanted, 0 if with_itself else 1) if first == second else wanted)
+        i, j = np.nonzero(wanted & found.pop("keep", True))
         pairs = {name: np.broadcast_to(matrix, wanted.shape)[i, j] for name, matrix in found.items()}
         for name in carried:
-            pairs |= {f"{name}_a": left[name].to_numpy()[i], f"{name}_b": right[name].to_numpy()[j]}
-        return pd.DataFrame(pairs)
-
-    series = panel.series
-    tile = [*panel.keys, "tile_row", "tile_column"]
+            pairs |= {f"{name}_a": left[name][i], f"{name}_b": right[name][j]}
+        return pairs
+
+    def within(members: Group) -> Iterator[Columns]:
+        for number, strip in enumerate(members.slices(_STRIP)):
+            onward = Group(members.table.slice(number * _STRIP))
+            yield pairs_of(strip, onward, np.triu(np.ones((len(strip), len(onward)), bool), 0 if with_itself else 1))
+
+    def between(members: Group) -> Iterator[Columns]:
+        on_left = members["block"] == members["first_block"]
+        left, right = members.where(on_left), members.where(~on_left)
+        if len(right):
+            for strip in left.slices(_STRIP):
+                yield pairs_of(strip, right, np.ones((len(strip), len(right)), bool))
+
+    inputs = [*panel.blocks, *carried, *values]
+    found = apply_per_group(panel.series.select(inputs), panel.blocks, "symbol", within, columns).drop("block")
+    if panel.max_blocks == 1:
+        return found
+    corner = {"first_block": F.least("block", "partner"), "second_block": F.greatest("block", "partner")}
+    tile = [*panel.keys, *corner]
     tiles = (
-        series.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .withColumns({"tile_row": F.least("block", "partner"), "tile_column": F.greatest("block", "partner")})
-        .select(*tile, "block", *carried, *values)
-        .repartition(task_count(series.sparkSession), *tile)
+        panel.wide()
+        .series.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .where(F.col("partner") != F.col("block"))
+        .withColumns(corner)
+        .select(*inputs, *corner)
+        .repartition(task_count(found.sparkSession, waves=3), *tile)
     )
-    sides = [f"{name}_{side} {series.schema[name].dataType.simpleString()}" for name in carried for side in "ab"]
-    pairs = apply_per_group(tiles, tile, "symbol", measure_tile, ", ".join([*sides, columns]))
-    return pairs.drop("tile_row", "tile_column")
+    return found.unionByName(apply_per_group(tiles, tile, "symbol", between, columns).drop(*corner))

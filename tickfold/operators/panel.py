@@ -2,8 +2,8 @@
 
 A symbol's history is packed into one row of arrays before it meets the portfolios that hold it,
 so joins move one row per member instead of one per member and day. The arrays are bounded by the
-calendar. Members are dealt into blocks of bounded size, and no step needs more than a block or
-two in one task.
+calendar. Members are dealt into blocks of bounded size, and no step needs more than a few blocks
+in one task.
 """
 
 from __future__ import annotations
@@ -13,13 +13,13 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickfold.operators.skew import fan_out_join
+from tickfold.operators.grouped import Group
+from tickfold.operators.skew import fan_out_join, with_rank
 from tickfold.operators.timeseries import with_returns
-from tickfold.runtime import materialize, task_count, task_limit
+from tickfold.runtime import concurrently, materialize, task_count, task_limit
 
 PORTFOLIO = ("portfolio_id",)
 
@@ -30,44 +30,96 @@ class Panel:
 
     Attributes:
         keys: The columns that name a group, such as a portfolio.
-        members: One row per group and ``symbol``, with ``n_members``, ``n_blocks`` and ``block``.
-        calendars: One row per group that has any date, with its ``days``, ascending and counted from 1970.
-        series: Members with their group's ``days`` and arrays such as ``ret`` that hold their value on each.
+        members: One row per group and ``symbol``. Further columns come along into the series.
+        histories: One row per symbol; see :func:`pack_histories`.
+        calendars: One row per group, with its ascending ``dates``, ``n_members`` and ``n_blocks``.
+        max_blocks: The number of blocks in the largest group that has series.
+        min_dates: Groups with fewer dates have no series.
     """
 
     keys: tuple[str, ...]
     members: DataFrame
+    histories: DataFrame
     calendars: DataFrame
-    series: DataFrame
+    max_blocks: int
+    min_dates: int
+
+    @classmethod
+    def line_up(
+        cls, members: DataFrame, histories: DataFrame, keys: Sequence[str], shared: bool, block_size: int | None = None
+    ) -> Panel:
+        """Each group on the dates on which all its members have a return or, unless ``shared``, any has a value."""
+        block_size = block_size or task_limit(members.sparkSession, "membersPerBlock")
+        calendars = _calendars(members, histories, keys, shared)
+        calendars = materialize(calendars.withColumn("n_blocks", F.ceil(F.col("n_members") / block_size).cast("int")))
+        min_dates = int(shared)
+        max_blocks = calendars.where(F.size("dates") >= min_dates).agg(F.max("n_blocks")).first()[0]
+        return cls(tuple(keys), members, histories, calendars, max_blocks or 1, min_dates)
+
+    @property
+    def blocks(self) -> list[str]:
+        """The columns that name a block of the series."""
+        return [*self.keys, "block"]
+
+    @property
+    def dated(self) -> DataFrame:
+        """The calendars of the groups that have series."""
+        return self.calendars.where(F.size("dates") >= self.min_dates)
 
     @cached_property
-    def max_blocks(self) -> int:
-        """The number of blocks in the largest group."""
-        return self.members.agg(F.max("n_blocks")).first()[0] or 1
+    def series(self) -> DataFrame:
+        """Members with their ``block``, their group's ``dates``, and arrays such as ``ret`` with a value for each.
+
+        The rows come partitioned by block, so grouping by :attr:`blocks` costs no further shuffle.
+        """
+        sized = self.members.join(self.dated.drop("dates"), list(self.keys))
+        dealt = sized.withColumn("block", F.pmod(F.xxhash64("symbol"), F.col("n_blocks")).cast("int"))
+        held = fan_out_join(dealt, self.histories, "symbol", self.keys, "left")
+        every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block")
+        lined_up = held.repartition(task_count(held.sparkSession), *self.blocks).join(
+            self.dated.select(*self.keys, "dates", every_block), self.blocks
+        )
+        return lined_up.withColumns({value: on_dates(value) for value in _values(self.histories)}).drop("first_ts")
 
     def rows(self, *values: str) -> DataFrame:
         """One row per member and date: ``ts``, its ``date_index`` from 0, and the named values."""
-        cells = F.posexplode(F.arrays_zip("days", *values)).alias("date_index", "cell")
+        cells = F.posexplode(F.arrays_zip("dates", *values)).alias("date_index", "cell")
         return self.series.select(*self.members.columns, cells).select(
             *self.members.columns,
-            F.date_from_unix_date("cell.days").alias("ts"),
+            F.col("cell.dates").alias("ts"),
             F.col("date_index").cast("bigint"),
             *(f"cell.{value}" for value in values),
         )
 
+    def on_shared_dates(self) -> Panel:
+        """The shared panel of the same members, without reading the bars again."""
+        return Panel.line_up(self.members, self.histories.select("symbol", "first_ts", "ret"), self.keys, shared=True)
+
     def with_min_dates(self, count: int) -> Panel:
         """The panel without the series of groups that have fewer than ``count`` dates."""
-        enough = F.size("days") >= count
-        return replace(self, calendars=self.calendars.where(enough), series=self.series.where(enough))
+        return replace(self, min_dates=max(count, self.min_dates))
 
     def with_min_members(self, count: int) -> Panel:
         """The panel without the series of groups that have fewer than ``count`` members."""
-        return replace(self, series=self.series.where(F.col("n_members") >= count))
+        return replace(self, calendars=self.calendars.where(F.col("n_members") >= count))
+
+    def with_members(self, members: DataFrame) -> Panel:
+        """The series of only these members, with their columns, on unchanged calendars."""
+        return replace(self, members=members)
 
-    def materialized(self) -> Panel:
-        """The panel with its series computed once, for a job that reads them several times."""
-        series = materialize(self.series)
-        return replace(self, calendars=series.groupBy(*self.keys).agg(F.first("days").alias("days")), series=series)
+    def narrow(self) -> Panel:
+        """The groups that fit in one block."""
+        return replace(self, calendars=self.calendars.where(F.col("n_blocks") == 1), max_blocks=1)
+
+    def wide(self) -> Panel:
+        """The groups that take several blocks."""
+        return replace(self, calendars=self.calendars.where(F.col("n_blocks") > 1))
+
+    def with_rank(self, rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+        """Number each group's ``rows`` from 1. A plain window will do as long as every group is one block."""
+        if self.max_blocks > 1:
+            return with_rank(rows, self.keys, order, name)
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*self.keys).orderBy(*order)))
 
 
 def shared_panel(
@@ -78,79 +130,78 @@ def shared_panel(
     Returns are taken before aligning. One member without bars leaves its group without dates and
     without series. ``extras`` names further double columns of ``bars`` to line up.
     """
-    returns = with_returns(bars).where(F.col("ret").isNotNull())
-    return _panel(members, returns, tuple(keys), ["ret", *extras], shared=True)
+    return Panel.line_up(*_stored_inputs(members, bars, ["ret", *extras]), keys, shared=True)
 
 
 def outer_panel(members: DataFrame, bars: DataFrame, keys: Sequence[str] = PORTFOLIO) -> Panel:
     """Members' closes and returns on the dates on which any member has a bar, gaps left null."""
-    return _panel(members, with_returns(bars), tuple(keys), ["close_price", "ret"], shared=False)
-
-
-def with_blocks(members: DataFrame, n_members: Column, block_size: int) -> DataFrame:
-    """Deal the members of a group of ``n_members`` into blocks of about ``block_size`` at most."""
-    n_blocks = F.ceil(n_members / block_size).cast("int")
-    block = F.pmod(F.xxhash64("symbol"), n_blocks).cast("int")
-    return members.withColumns({"n_members": n_members.cast("bigint"), "n_blocks": n_blocks, "block": block})
+    return Panel.line_up(*_stored_inputs(members, bars, ["close_price", "ret"]), keys, shared=False)
 
 
 def pack_histories(rows: DataFrame, values: Sequence[str]) -> DataFrame:
-    """One row per symbol: each of ``values`` as an array with a slot for every day from ``first_day`` on."""
+    """One row per symbol: each of ``values`` as an array with a slot for every day from ``first_ts`` on."""
 
     def by_day(value: str) -> Column:
         def slots(point: Column, place: Column) -> Column:
-            skipped = F.coalesce(point["day"] - F.get("points", place - 1)["day"] - 1, F.lit(0))
+            skipped = F.coalesce(F.datediff(point["ts"], F.get("points", place - 1)["ts"]) - 1, F.lit(0))
             return F.concat(F.array_repeat(F.lit(None).cast("double"), skipped), F.array(point[value]))
 
         return F.flatten(F.transform("points", slots)).alias(value)
 
-    points = F.sort_array(F.collect_list(F.struct(F.unix_date("ts").alias("day"), *values)))
-    packed = rows.groupBy("symbol").agg(points.alias("points"))
-    return packed.select("symbol", F.get("points", 0)["day"].alias("first_day"), *map(by_day, values))
+    packed = rows.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("ts", *values))).alias("points"))
+    return packed.select("symbol", F.get("points", 0)["ts"].alias("first_ts"), *map(by_day, values))
 
 
-def on_calendar(packed: DataFrame, values: Sequence[str]) -> DataFrame:
-    """Reduce packed histories to the slots of each row's ``days``."""
+def on_dates(value: str, dates: Column | str = "dates") -> Column:
+    """The slots of a packed history that belong to ``dates``."""
+    return F.transform(dates, lambda day: F.get(value, F.datediff(day, "first_ts")))
 
-    def pick(value: str) -> Column:
-        return F.transform("days", lambda day: F.get(value, day - F.col("first_day")))
 
-    return packed.withColumns({value: pick(value) for value in values}).drop("first_day")
+def date_matrix(members: Group, value: str = "ret") -> np.ndarray:
+    """Inside a task: one array column of a block's series, with dates along rows and members along columns."""
+    return members[value].T
 
 
-def date_matrix(members: pd.DataFrame, value: str = "ret") -> np.ndarray:
-    """Inside a task: one array column of a block's series, with dates along rows and members along columns."""
-    return np.stack(members[value].to_list(), axis=1)
+def _stored_inputs(members: DataFrame, bars: DataFrame, values: Sequence[str]) -> list[DataFrame]:
+    """The members and the packed histories of their symbols, so that the bars are scanned only once."""
+    held = with_returns(bars).join(members.select("symbol").distinct(), "symbol", "left_semi")
+    return concurrently(members.sparkSession, materialize, [members, pack_histories(held, values)])
 
 
-def _panel(members: DataFrame, rows: DataFrame, keys: tuple[str, ...], values: Sequence[str], shared: bool) -> Panel:
-    spark = members.sparkSession
-    sizes = members.groupBy(*keys).agg(F.count("*").alias("n_members"))
-    members = with_blocks(members.join(sizes, list(keys)), F.col("n_members"), task_limit(spark, "membersPerBlock"))
-    how = "inner" if shared else "left"
-    held = fan_out_join(members, pack_histories(rows, values), "symbol", keys, how)
-    calendars = _calendars(members, rows, keys, shared)
-    per_block = calendars.select(*keys, "days", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block"))
-    lined_up = held.repartition(task_count(spark), *keys, "block").join(per_block, [*keys, "block"], how)
-    lined_up = lined_up.withColumn("days", F.coalesce("days", F.array()))
-    return Panel(keys, members, calendars, on_calendar(lined_up, values))
+def _values(histories: DataFrame) -> list[str]:
+    return [name for name in histories.columns if name not in ("symbol", "first_ts")]
 
 
-def _calendars(members: DataFrame, rows: DataFrame, keys: tuple[str, ...], shared: bool) -> DataFrame:
-    """Each group's ``days``: those on which all its members have a row, or those on which any has.
+def _calendars(members: DataFrame, histories: DataFrame, keys: Sequence[str], shared: bool) -> DataFrame:
+    """Each group's ``n_members`` and ``dates``.
 
-    Calendars are bitmaps of 64-day words, which members combine with an ordinary aggregate.
+    A symbol's calendar is a bitmap in words of 64 days, and an ordinary aggregate combines those
+    of a group's members. Every member also brings an empty word, whose count is the group's size.
     """
-    words = rows.groupBy("symbol", F.expr("shiftright(unix_date(ts), 6)").alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, unix_date(ts) & 63))").alias("bits")
+    slots = F.posexplode("ret" if shared else _values(histories)[0]).alias("slot", "value")
+    day = F.unix_date("first_ts") + F.col("slot")
+    bitmaps = (
+        histories.select("symbol", "first_ts", slots)
+        .where(F.col("value").isNotNull())
+        .select("symbol", F.shiftright(day, 6).alias("word"), day.bitwiseAND(63).alias("bit"))
+        .groupBy("symbol", "word")
+        .agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+        .groupBy("symbol")
+        .agg(F.collect_list(F.struct("word", "bits")).alias("words"))
     )
-    combined = F.when(F.count("*") == F.col("n_members"), F.bit_and("bits")) if shared else F.bit_or("bits")
-    days = F.expr("filter(sequence(word * 64, word * 64 + 63), day -> getbit(bits, day & 63) = 1)")
-    return (
-        members.join(words, "symbol")
-        .groupBy(*keys, "n_members", "n_blocks", "word")
-        .agg(combined.alias("bits"))
-        .where(F.col("bits") != 0)
-        .groupBy(*keys, "n_blocks")
-        .agg(F.sort_array(F.flatten(F.collect_list(days))).alias("days"))
+    words = F.inline(F.concat(F.coalesce("words", F.array()), F.array(F.lit(None))))
+    combined = (
+        members.join(bitmaps, "symbol", "left")
+        .select(*keys, words)
+        .groupBy(*keys, "word")
+        .agg(F.count("*").alias("n"), (F.bit_and if shared else F.bit_or)("bits").alias("bits"))
+        .groupBy(*keys)
+        .agg(F.max("n").alias("n_members"), F.sort_array(F.collect_list(F.struct("word", "n", "bits"))).alias("words"))
     )
+
+    def dates_in(word: Column) -> Column:
+        bits = F.when(word["n"] == F.col("n_members"), word["bits"]) if shared else word["bits"]
+        marked = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit(bits, bit) == 1)
+        return F.transform(marked, lambda bit: F.date_from_unix_date(64 * word["word"] + bit))
+
+    return combined.select(*keys, "n_members", F.flatten(F.transform("words", dates_in)).alias("dates"))

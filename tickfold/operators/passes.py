@@ -1,59 +1,67 @@
-"""One pass of an iterative fit: every partition adds up vectors, and only their totals come back."""
+"""One pass of an iterative fit: tasks make vectors of bounded size, and Spark adds them up in a tree."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tickfold.operators.grouped import FAN_IN, sum_vectors
+from tickfold.operators.grouped import Columns, Group, apply_per_group, arrow_lists
 from tickfold.runtime import Shared
 
-# Given a partition's batches, the shared state and the lane, yields (slot, vector) pairs.
-Contribution = Callable[[Iterator[pa.RecordBatch], Any, int], Iterable[tuple[int, np.ndarray]]]
+# The most partial results that one task merges.
+FAN_IN = 16
 
+# Given a partition's batches and the shared state, yields (slot, vector) pairs.
+Contribution = Callable[[Iterator[pa.RecordBatch], Any], Iterable[tuple[int, np.ndarray]]]
 
-def arrow_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long arrays as a matrix, with nulls as NaN."""
-    lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
+def sum_vectors(partials: DataFrame, keys: Sequence[str], n_parts: int) -> DataFrame:
+    """Add up each key's ``vector`` until at most :data:`FAN_IN` rows remain of the ``n_parts`` that ``part`` numbers.
 
-def arrow_lists(matrix: np.ndarray) -> pa.Array:
-    """The rows of a matrix as a column of arrays."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+    No task holds more than that many vectors, and the order of addition is fixed.
+    """
+
+    def add(addends: Group) -> Iterator[Columns]:
+        yield {"vector": arrow_lists(addends["vector"].sum(axis=0))}
+
+    while n_parts > FAN_IN:
+        merged = partials.withColumns({"addend": F.col("part"), "part": F.floor(F.col("part") / FAN_IN)})
+        partials = apply_per_group(merged, [*keys, "part"], "addend", add, "vector array<double>")
+        n_parts = math.ceil(n_parts / FAN_IN)
+    return partials
 
 
 def sum_over_partitions(
-    rows: DataFrame, n_partitions: int, contribute: Contribution, state: Any, lanes: int = 1
+    rows: DataFrame, n_partitions: int, contribute: Contribution, state: Any
 ) -> dict[int, np.ndarray]:
     """Total, slot by slot, the vectors that ``contribute`` makes of each of the ``n_partitions`` of ``rows``.
 
     ``state`` is broadcast and the totals are collected, so both must be sized by the model and not
-    by the data. With several ``lanes`` each partition is read by that many tasks, which lets
-    independent models use more cores than there are partitions.
+    by the data.
     """
     shared = Shared(rows.sparkSession, state)
 
-    def in_lane(lane: int) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            part = TaskContext.get().partitionId() % n_partitions
-            for slot, vector in contribute(batches, shared.value, lane):
-                flat = arrow_lists(vector.astype(float).reshape(1, -1))
-                yield pa.record_batch({"slot": [slot], "part": [part], "vector": flat})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId()
+        for slot, vector in _totals(contribute(batches, shared.value)).items():
+            yield pa.record_batch({"slot": [slot], "part": [part], "vector": arrow_lists(vector.ravel())})
 
-        return rows.mapInArrow(run, "slot bigint, part bigint, vector array<double>")
-
-    partials = reduce(DataFrame.union, map(in_lane, range(lanes)))
-    merged = sum_vectors(partials, ["slot"], n_partitions, down_to=FAN_IN).toArrow().sort_by("part")
+    partials = rows.mapInArrow(run, "slot bigint, part bigint, vector array<double>")
+    merged = sum_vectors(partials, ["slot"], n_partitions).toArrow().sort_by("part")
     shared.release()
+    vectors = (vector.values.to_numpy(zero_copy_only=False) for vector in merged["vector"])
+    return _totals(zip(merged["slot"].to_pylist(), vectors))
+
+
+def _totals(addends: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
     totals = {}
-    for slot, vector in zip(merged["slot"].to_pylist(), merged["vector"]):
-        totals[slot] = totals.get(slot, 0) + vector.values.to_numpy(zero_copy_only=False)
+    for slot, vector in addends:
+        totals[slot] = totals.get(slot, np.float64(0)) + vector
     return totals

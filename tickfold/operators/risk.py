@@ -3,25 +3,23 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.functions.performance import SESSIONS_PER_YEAR
-from tickfold.kernels.covariance import RiskModel
+from tickfold.kernels.covariance import RiskModel, window_stacks
 from tickfold.operators import pairs
-from tickfold.operators.grouped import FAN_IN, apply_per_group
+from tickfold.operators.grouped import Columns, Group, apply_per_group, arrow_lists
 from tickfold.operators.panel import Panel, date_matrix
-from tickfold.operators.skew import with_rank
+from tickfold.operators.passes import FAN_IN
+from tickfold.runtime import materialize
 
 # From here up, two series are the same but for floating-point error.
 PERFECT_CORRELATION = 0.999999999
-# Windows are stacked for batched arithmetic only up to about this many numbers.
-_STACK_SIZE = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -40,22 +38,13 @@ class Rebalancing:
         return np.arange(self.lookback, n_dates, self.frequency)
 
 
-def window_stacks(returns: np.ndarray, stops: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The ``length`` rows before each of ``stops``, as (stops, windows) in stacks of bounded size."""
-    width = returns.shape[1]
-    per_stack = max(1, _STACK_SIZE // (width * max(width, length)))
-    for first in range(0, len(stops), per_stack):
-        ends = stops[first : first + per_stack]
-        yield ends, returns[ends[:, None] + np.arange(-length, 0)]
-
-
 def mean_returns(panel: Panel) -> DataFrame:
     """Each member with its ``mean_return`` over the group's ``n_dates``."""
     total = F.aggregate("ret", F.lit(0.0), lambda so_far, ret: so_far + ret)
     return panel.series.select(
         *panel.members.columns,
-        F.size("days").cast("bigint").alias("n_dates"),
-        (total / F.size("days")).alias("mean_return"),
+        F.size("dates").cast("bigint").alias("n_dates"),
+        (total / F.size("dates")).alias("mean_return"),
     )
 
 
@@ -65,6 +54,7 @@ def with_shrunk_means(means: DataFrame, keys: Sequence[str], own_share: float) -
     Each is ``own_share`` of the member's ``mean_return`` and the rest of the group's anchor: the
     mean of the member flagged ``is_benchmark``, or the average of all members' means.
     """
+    means = materialize(means)
     anchors = means.groupBy(*keys).agg(
         F.max(F.when(F.col("is_benchmark"), F.col("mean_return"))).alias("shrunk_to_benchmark"),
         F.avg("mean_return").alias("shrunk_to_grand_mean"),
@@ -77,29 +67,27 @@ def with_shrunk_means(means: DataFrame, keys: Sequence[str], own_share: float) -
 
 
 def condensed(panel: Panel, carry: Sequence[str] = ()) -> DataFrame:
-    """Each group's returns in few enough rows for one task, however many members it has.
+    """The returns of each group of several blocks, in few enough rows for one task.
 
-    A group of several blocks is rotated, a few blocks at a time, into at most one synthetic
-    member per date (a tall-skinny QR). A rotation keeps the eigenvalues and the shrinkage of
-    every window. ``loading`` is the rotated vector of ones, which keeps the equal-weight return.
-    ``carry`` names group-level columns to keep.
+    A few blocks at a time, the members are rotated into at most one synthetic member per date (a
+    tall-skinny QR). A rotation keeps the eigenvalues and the shrinkage of every window.
+    ``loading`` is the rotated vector of ones, which keeps the equal-weight return. ``carry`` names
+    further group-level columns to keep.
     """
-    shared = ["n_members", "n_blocks", "days", *carry]
-    series = panel.series.select(*panel.keys, "block", "symbol", "ret", F.lit(1.0).alias("loading"), *shared)
-    if panel.max_blocks == 1:
-        return series
+    kept = ["symbol", "n_members", "n_blocks", "dates", *carry]
 
-    def rotate(members: pd.DataFrame) -> pd.DataFrame:
-        factor = np.linalg.qr(np.column_stack([date_matrix(members).T, members["loading"]]), mode="r")
-        return members.head(len(factor))[["symbol", *shared]].assign(ret=list(factor[:, :-1]), loading=factor[:, -1])
+    def rotate(members: Group) -> Iterator[Columns]:
+        factor = np.linalg.qr(np.column_stack([members["ret"], members["loading"]]), mode="r")
+        heads = {name: members.table[name][: len(factor)].combine_chunks() for name in kept}
+        yield heads | {"ret": arrow_lists(factor[:, :-1]), "loading": factor[:, -1]}
 
-    columns = series.drop(*panel.keys, "block").schema.toNullable().toDDL()
-    wide, n_blocks = series.where(F.col("n_blocks") > 1), panel.max_blocks
+    series = panel.wide().series.select(*panel.blocks, *kept, "ret", F.lit(1.0).alias("loading"))
+    columns, n_blocks = series.drop(*panel.blocks).schema.toNullable().toDDL(), panel.max_blocks
     while n_blocks > 1:
-        merged = wide.withColumn("block", F.floor(F.col("block") / FAN_IN).cast("int"))
-        wide = apply_per_group(merged, [*panel.keys, "block"], "symbol", rotate, columns)
+        merged = series.withColumn("block", F.floor(F.col("block") / FAN_IN).cast("int"))
+        series = apply_per_group(merged, panel.blocks, "symbol", rotate, columns)
         n_blocks = math.ceil(n_blocks / FAN_IN)
-    return series.where(F.col("n_blocks") == 1).unionByName(wide)
+    return series
 
 
 def covariance_diagnostics(panel: Panel) -> DataFrame:
@@ -108,31 +96,29 @@ def covariance_diagnostics(panel: Panel) -> DataFrame:
     ``ridge`` is what shrinking adds to the diagonal. A singular matrix has a null condition number.
     """
 
-    def diagnose(members: pd.DataFrame) -> pd.DataFrame:
-        returns, n_members = date_matrix(members)[None], int(members["n_members"].iat[0])
+    def diagnose(members: Group) -> Iterator[Columns]:
+        returns, n_members = date_matrix(members)[None], int(members.first("n_members"))
         shrunk = RiskModel.ledoit_wolf(returns, n_members)
-        return pd.DataFrame(
-            {
-                "n_members": n_members,
-                "n_dates": returns.shape[1],
-                "sample_condition": RiskModel.sample(returns, n_members).condition(),
-                "shrunk_condition": shrunk.condition(),
-                "shrinkage": shrunk.shrinkage,
-                "ridge": shrunk.ridge,
-            }
-        )
+        yield {
+            "n_members": n_members,
+            "n_dates": returns.shape[1],
+            "sample_condition": RiskModel.sample(returns, n_members).condition(),
+            "shrunk_condition": shrunk.condition(),
+            "shrinkage": shrunk.shrinkage,
+            "ridge": shrunk.ridge,
+        }
 
     columns = (
         "n_members bigint, n_dates bigint, sample_condition double, shrunk_condition double, "
         "shrinkage double, ridge double"
     )
-    return apply_per_group(condensed(panel.with_min_dates(2)), [*panel.keys, "block"], "symbol", diagnose, columns).drop("block")
+    return _summarise_groups(panel.with_min_dates(2), diagnose, columns)
 
 
 def sample_covariances(panel: Panel) -> DataFrame:
     """Per ordered pair of members: ``n_dates``, sample ``covariance``, ``correlation`` and ``mean_a``."""
-    n_dates = F.col("n_dates")
-    return _with_correlation(pairs.covariances(panel)).withColumn("covariance", F.col("covariance") * n_dates / (n_dates - 1))
+    unbiased = F.col("covariance") * F.col("n_dates") / (F.col("n_dates") - 1)
+    return _with_correlation(pairs.covariances(panel)).withColumn("covariance", unbiased)
 
 
 def shrunk_covariances(panel: Panel, diagnostics: DataFrame) -> DataFrame:
@@ -142,20 +128,17 @@ def shrunk_covariances(panel: Panel, diagnostics: DataFrame) -> DataFrame:
     shrunk = (
         pairs.covariances(panel)
         .join(diagnostics.select(*panel.keys, "shrinkage", "ridge"), list(panel.keys))
-        .withColumns(
-            {
-                "covariance": kept * F.col("covariance") + on_diagonal,
-                "variance_a": kept * F.col("variance_a") + ridge,
-                "variance_b": kept * F.col("variance_b") + ridge,
-            }
+        .select(
+            *panel.keys,
+            "symbol_a",
+            "symbol_b",
+            "shrinkage",
+            (kept * F.col("covariance") + on_diagonal).alias("covariance"),
+            (kept * F.col("variance_a") + ridge).alias("variance_a"),
+            (kept * F.col("variance_b") + ridge).alias("variance_b"),
         )
     )
-    return _with_correlation(shrunk).select(*panel.keys, "symbol_a", "symbol_b", "shrinkage", "covariance", "correlation")
-
-
-def _with_correlation(covariances: DataFrame) -> DataFrame:
-    correlation = F.try_divide("covariance", F.sqrt(F.col("variance_a") * F.col("variance_b")))
-    return covariances.withColumn("correlation", correlation).drop("variance_a", "variance_b", "mean_b")
+    return _with_correlation(shrunk)
 
 
 def pairwise_correlations(panel: Panel) -> DataFrame:
@@ -175,40 +158,49 @@ def correlated_pairs(panel: Panel, threshold: float) -> DataFrame:
     return pairs.oriented_by(found, "list_place", "symbol").drop("list_place_a", "list_place_b")
 
 
-def redundant_pairs(ordered_pairs: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
-    """The pairs whose ``correlation`` is above ``threshold`` but short of perfect, ranked from the strongest."""
+def redundant_pairs(panel: Panel, threshold: float) -> DataFrame:
+    """The ordered pairs that correlate above ``threshold`` but short of perfectly, ranked from the strongest."""
     correlation = F.col("correlation")
-    redundant = ordered_pairs.where((correlation > threshold) & (correlation < PERFECT_CORRELATION))
-    return with_rank(redundant, keys, [F.round(correlation, 9).desc(), "symbol_a", "symbol_b"], "pair_rank")
+    found = pairs.strong_pairs(panel, threshold).where((correlation > threshold) & (correlation < PERFECT_CORRELATION))
+    strongest_first = [F.round(correlation, 9).desc(), "symbol_a", "symbol_b"]
+    return panel.with_rank(pairs.both_ways(found), strongest_first, "pair_rank")
 
 
 def rolling_risk(panel: Panel, rebalancing: Rebalancing, periods_per_year: int = SESSIONS_PER_YEAR) -> DataFrame:
     """Per group and rebalance: its window's dates, Ledoit-Wolf shrinkage and equal-weight volatility."""
 
-    def track(members: pd.DataFrame) -> pd.DataFrame:
-        days, n_members = members["days"].iat[0], int(members["n_members"].iat[0])
-        stops = rebalancing.positions(len(days))
-        shrinkage, variance = [], []
-        for _, windows in window_stacks(date_matrix(members), stops, rebalancing.lookback):
+    def track(members: Group) -> Iterator[Columns]:
+        dates, n_members = members.first("dates"), int(members.first("n_members"))
+        positions = rebalancing.positions(len(dates))
+        for stops, windows in window_stacks(date_matrix(members), positions, rebalancing.lookback):
             risk = RiskModel.ledoit_wolf(windows, n_members)
-            equal_weight = risk.x @ members["loading"].to_numpy() / n_members
-            shrinkage.append(risk.shrinkage)
-            variance.append(risk.scale * (equal_weight**2).sum(axis=1) + risk.ridge / n_members)
-        return pd.DataFrame(
-            {
-                "rebalance_no": np.arange(len(stops)),
-                "rebalance_ts": days[stops],
-                "window_from": days[stops - rebalancing.lookback],
-                "window_to": days[stops - 1],
-                "shrinkage": np.concatenate(shrinkage),
-                "equal_weight_volatility": np.sqrt(periods_per_year * np.concatenate(variance)),
+            equal_weight = risk.x @ members["loading"] / n_members
+            variance = risk.scale * (equal_weight**2).sum(axis=1) + risk.ridge / n_members
+            yield {
+                "rebalance_no": np.searchsorted(positions, stops),
+                "rebalance_ts": dates[stops],
+                "window_from": dates[stops - rebalancing.lookback],
+                "window_to": dates[stops - 1],
+                "shrinkage": risk.shrinkage,
+                "equal_weight_volatility": np.sqrt(periods_per_year * variance),
             }
-        )
 
     columns = (
-        "rebalance_no int, rebalance_ts int, window_from int, window_to int, "
+        "rebalance_no int, rebalance_ts date, window_from date, window_to date, "
         "shrinkage double, equal_weight_volatility double"
     )
-    series = condensed(panel.with_min_dates(rebalancing.lookback + 1))
-    windows = apply_per_group(series, [*panel.keys, "block"], "symbol", track, columns).drop("block")
-    return windows.withColumns({day: F.date_from_unix_date(day) for day in ("rebalance_ts", "window_from", "window_to")})
+    return _summarise_groups(panel.with_min_dates(rebalancing.lookback + 1), track, columns)
+
+
+def _summarise_groups(panel: Panel, summarise: Callable[[Group], Iterable[Columns]], columns: str) -> DataFrame:
+    """Apply a summary that is blind to rotations to each whole group, a wide one in its :func:`condensed` form."""
+    narrow = panel.narrow().series.withColumn("loading", F.lit(1.0))
+    summaries = apply_per_group(narrow, panel.blocks, "symbol", summarise, columns)
+    if panel.max_blocks > 1:
+        summaries = summaries.union(apply_per_group(condensed(panel), panel.blocks, "symbol", summarise, columns))
+    return summaries.drop("block")
+
+
+def _with_correlation(covariances: DataFrame) -> DataFrame:
+    correlation = F.try_divide("covariance", F.sqrt(F.col("variance_a") * F.col("variance_b")))
+    return covariances.withColumn("correlation", correlation).drop("variance_a", "variance_b", "mean_b")

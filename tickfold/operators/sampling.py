@@ -9,35 +9,97 @@ are never shuffled and a retried task assigns every row alike.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickfold.functions.columns import exact_share, shuffle_key, uniform
-from tickfold.runtime import task_count
+from tickfold.operators.grouped import Group
+from tickfold.runtime import local_table, task_count
 
-# A label with more distinct values than this is a measurement, not a class.
+# A label with more distinct values than this is a measurement, not a class, and is refused.
 MAX_CLASSES = 1000
+# Keys are counted in at most this many ranges per class.
+_MAX_RANGES = 8192
 
 
-def class_sizes(rows: DataFrame, label: Column | str = "label") -> dict[int, int]:
-    """The number of rows in each class, classes in the order of their lowest ``row_id``."""
-    sizes = rows.groupBy(label).agg(F.count("*"), F.min("row_id")).limit(MAX_CLASSES + 1).collect()
-    if len(sizes) > MAX_CLASSES:
-        raise ValueError(f"the label has more than {MAX_CLASSES} classes")
-    return {value: size for value, size, _ in sorted(sizes, key=lambda row: row[2])}
+class RowOrder:
+    """Rows in ``row_id`` order or, given a ``seed``, in random order; class by class if ``stratified``.
+
+    Attributes:
+        sizes: The number of rows of each class, classes in the order of their lowest ``row_id``.
+            Unless ``stratified``, all rows belong to class 0.
+    """
 
+    def __init__(self, rows: DataFrame, stratified: bool = False, seed: int | None = None):
+        self._stratum = (F.col("label") if stratified else F.lit(0)).cast("bigint")
+        self._key = F.col("row_id") if seed is None else shuffle_key(seed, "row_id")
+        keyed = rows.select("row_id", self._stratum.alias("stratum"), self._key.alias("key"))
+        n_ranges = min(task_count(rows.sparkSession, waves=4), _MAX_RANGES)
+        self._keyed = _with_range(keyed, n_ranges, evenly_spread=seed is not None)
+        ranges = self._keyed.groupBy("stratum", "range").agg(F.count("*").alias("n"), F.min("row_id").alias("lowest"))
+        ranges = ranges.limit(MAX_CLASSES * (n_ranges + 1) + 1).toArrow().to_pandas()
+        self._classes = ranges.sort_values("range").groupby("stratum")
+        _check_class_count(len(self._classes))
+        totals = self._classes.agg({"n": "sum", "lowest": "min"}).sort_values("lowest")
+        self.sizes: dict[int, int] = totals["n"].to_dict()
+
+    def split(self, test_share: float) -> Column:
+        """'test' for the first ceil(n * test_share) rows, shared among the classes by size, and else 'train'."""
+        part = self._part({label: [quota] for label, quota in holdout_quotas(self.sizes, test_share).items()})
+        return F.when(part == 0, "test").otherwise("train")
+
+    def fold(self, n_folds: int) -> Column:
+        """Consecutive folds, numbered from 0, whose sizes differ by at most one overall and within a class."""
+        if n_folds < 2:
+            raise ValueError("cross-validation needs at least two folds")
+        quotas = fold_quotas(self.sizes, n_folds)
+        return self._part({label: list(accumulate(sizes[:-1])) for label, sizes in quotas.items()})
+
+    def _part(self, starts: Mapping[int, Sequence[int]]) -> Column:
+        """The part that each row falls in, where ``starts`` gives each class's ranks at which parts 1, 2, ... begin."""
+        columns = "stratum bigint, cut_no int, range int, place bigint"
+        wanted = local_table(self._keyed.sparkSession, self._locate(starts), columns)
+        place = F.row_number().over(Window.partitionBy("stratum", "cut_no").orderBy("key")) - 1
+        # There is one wanted place, and so one hit, per class and cut. Only their ranges are sorted.
+        candidates = self._keyed.join(F.broadcast(wanted), ["stratum", "range"])
+        hits = candidates.select("stratum", "key", (place == F.col("place")).alias("hit")).where("hit").collect()
+        cuts = per_class({label: [key for of, key, _ in hits if of == label] for label in starts}, self._stratum)
+        passed = (F.get(cuts, cut_no) <= self._key for cut_no in range(max(map(len, starts.values()), default=0)))
+        return sum((F.when(beyond, 1).otherwise(0) for beyond in passed), F.lit(0))
+
+    def _locate(self, starts: Mapping[int, Sequence[int]]) -> Iterator[tuple[int, int, int, int]]:
+        """For each rank that a class reaches: the class, the cut's number, its range and its place in it."""
+        for label, ranges in self._classes:
+            before = ranges["n"].cumsum() - ranges["n"]
+            for cut_no, rank in enumerate(starts[label]):
+                if rank < self.sizes[label]:
+                    holder = before.searchsorted(rank, "right") - 1
+                    yield label, cut_no, ranges["range"].iat[holder], rank - before.iat[holder]
+
+
+def with_random_split(rows: DataFrame, test_share: float = 0.2, seed: int = 42, stratified: bool = False) -> DataFrame:
+    """Add ``split``: 'test' for exactly ceil(n * test_share) rows drawn at random, else 'train'.
+
+    A ``stratified`` draw keeps every class of ``label`` at its share.
+    """
+    return rows.withColumn("split", RowOrder(rows, stratified, seed).split(test_share))
 
-def per_class(values: Mapping[int, object], stratum: Column, data_type: str) -> Column:
-    """The entry of ``values`` for each row's class."""
-    entries = [F.lit(item) for entry in values.items() for item in entry]
-    if not entries:
-        return F.lit(None).cast(data_type)
-    return F.try_element_at(F.create_map(*entries), stratum).cast(data_type)
+
+def class_sizes(rows: DataFrame) -> dict[int, int]:
+    """The number of rows of each ``label``."""
+    sizes = dict(rows.groupBy("label").count().limit(MAX_CLASSES + 1).collect())
+    _check_class_count(len(sizes))
+    return sizes
+
+
+def per_class(numbers: Mapping[int, Sequence[int]], label: Column) -> Column:
+    """The array of whole numbers that belongs to each row's class."""
+    entries = (f"{key}L, array({', '.join(f'{value}L' for value in values)})" for key, values in numbers.items())
+    return F.try_element_at(F.expr(f"cast(map({', '.join(entries)}) AS map<bigint, array<bigint>>)"), label)
 
 
 def holdout_quotas(sizes: Mapping[int, int], test_share: float) -> dict[int, int]:
@@ -60,80 +122,22 @@ def fold_quotas(sizes: Mapping[int, int], n_folds: int) -> dict[int, list[int]]:
     return quotas
 
 
-def with_random_split(
-    rows: DataFrame, test_share: float = 0.2, seed: int = 42, stratified: bool = False
-) -> DataFrame:
-    """Add ``split``: 'test' for exactly ceil(n * test_share) rows drawn at random, else 'train'.
-
-    A ``stratified`` draw keeps every class of ``label`` at its share.
-    """
-    stratum = _stratum(stratified)
-    quotas = holdout_quotas(class_sizes(rows, stratum), test_share)
-    part = _part(rows, stratum, {label: [quota] for label, quota in quotas.items()}, seed)
-    return rows.withColumn("split", F.when(part == 0, "test").otherwise("train"))
-
-
-def fold_number(rows: DataFrame, n_folds: int = 5, stratified: bool = False) -> Column:
-    """The column that cuts ``rows``, in ``row_id`` order, into consecutive folds numbered from 0.
-
-    Fold sizes differ by at most one, the earlier ones being longer. If ``stratified``, each class
-    is cut separately, and sizes differ by at most one both overall and within a class.
-    """
-    if n_folds < 2:
-        raise ValueError("cross-validation needs at least two folds")
-    stratum = _stratum(stratified)
-    quotas = fold_quotas(class_sizes(rows, stratum), n_folds)
-    return _part(rows, stratum, {label: list(accumulate(sizes[:-1])) for label, sizes in quotas.items()})
-
-
-def bounded_sample(rows: DataFrame, identity: str, n_rows: int, size: int, seed: int) -> pa.Table:
+def bounded_sample(rows: DataFrame, identity: str, n_rows: int, size: int, seed: int) -> Group:
     """Collect a repeatable random sample of at most ``size`` of the ``n_rows`` rows, in random order."""
     share = (size + 6 * math.sqrt(size) + 20) / max(n_rows, 1)
     drawn = rows.withColumn("_draw", uniform(seed, identity)).where(F.col("_draw") < share)
-    return drawn.orderBy("_draw", identity).limit(size).drop("_draw").toArrow().combine_chunks()
-
-
-def _stratum(stratified: bool) -> Column:
-    return (F.col("label") if stratified else F.lit(0)).cast("bigint")
+    return Group(drawn.orderBy("_draw", identity).limit(size).drop("_draw").toArrow())
 
 
-def _part(rows: DataFrame, stratum: Column, starts: Mapping[int, Sequence[int]], seed: int | None = None) -> Column:
-    """The part that each row falls in, where ``starts`` gives the ranks at which parts 1, 2, ... begin.
-
-    Ranks count from 0 within the stratum: in random order given a ``seed``, else by ``row_id``.
-    """
-    order = F.col("row_id") if seed is None else shuffle_key(seed, "row_id")
-    keyed = _with_range(rows.select(stratum.alias("stratum"), order.alias("key")), evenly_spread=seed is not None)
-    found = _keys_at_ranks(keyed, starts)
-    cuts = {label: [found[label, rank] for rank in ranks if (label, rank) in found] for label, ranks in starts.items()}
-    return F.size(F.filter(per_class(cuts, stratum, "array<bigint>"), lambda cut: cut <= order))
+def _check_class_count(count: int) -> None:
+    if count > MAX_CLASSES:
+        raise ValueError(f"the label has more than {MAX_CLASSES} classes")
 
 
-def _with_range(keyed: DataFrame, evenly_spread: bool) -> DataFrame:
-    """Add ``range``, which cuts the keys into ordered runs of about one task's share of the rows."""
-    n_ranges = task_count(keyed.sparkSession, waves=4)
+def _with_range(keyed: DataFrame, n_ranges: int, evenly_spread: bool) -> DataFrame:
+    """Add ``range``, which cuts the keys into about ``n_ranges`` ordered runs of similar length."""
     if evenly_spread:
-        return keyed.withColumn("range", F.shiftright("key", 64 - n_ranges.bit_length()))
+        return keyed.withColumn("range", F.shiftright("key", 65 - n_ranges.bit_length()).cast("int"))
     quantiles = keyed.approxQuantile("key", [step / n_ranges for step in range(1, n_ranges)], 0.25 / n_ranges)
-    edges = [-math.inf, *sorted({0.0, *quantiles}), math.inf]
-    return Bucketizer(splits=edges, inputCol="key", outputCol="range").transform(keyed)
-
-
-def _keys_at_ranks(keyed: DataFrame, ranks: Mapping[int, Sequence[int]]) -> dict[tuple[int, int], int]:
-    """The key at each wanted (stratum, rank). Only the ranges that hold one are sorted."""
-    wanted = per_class(ranks, F.col("stratum"), "array<bigint>")
-    before = F.sum("count").over(Window.partitionBy("stratum").orderBy("range")) - F.col("count")
-    holding = (
-        keyed.groupBy("stratum", "range")
-        .count()
-        .withColumn("before", before)
-        .where(F.exists(wanted, lambda rank: (rank - F.col("before")).between(0, F.col("count") - 1)))
-    )
-    within = F.row_number().over(Window.partitionBy("stratum", "range").orderBy("key"))
-    # ``holding`` has at most one row per wanted rank, and so has the result.
-    hits = (
-        keyed.join(F.broadcast(holding), ["stratum", "range"])
-        .select("stratum", (F.col("before") + within - 1).alias("rank"), "key")
-        .where(F.array_contains(wanted, F.col("rank")))
-    )
-    return {(stratum, rank): key for stratum, rank, key in hits.collect()}
+    buckets = Bucketizer(splits=[-math.inf, *sorted({0.0, *quantiles}), math.inf], inputCol="key", outputCol="range")
+    return buckets.transform(keyed).withColumn("range", F.col("range").cast("int"))

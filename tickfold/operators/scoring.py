@@ -94,7 +94,7 @@ def classification_report(predictions: DataFrame, keys: Sequence[str] = (), clas
             _count_cells(lambda cell: cell["prediction"] == this).alias("predicted"),
         )
     )
-    scores = [ratio_or_zero(hits, predicted), ratio_or_zero(hits, support), ratio_or_zero(2 * hits, support + predicted)]
+    scores = [ratio_or_zero(hits, whole) for whole in (predicted, support, (support + predicted) / 2)]
 
     def line(name: Column, values: Sequence[Column], size: Column) -> Column:
         named = (value.alias(score) for score, value in zip(_REPORT_SCORES, values))

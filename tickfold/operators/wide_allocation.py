@@ -3,101 +3,127 @@
 No covariance matrix is formed. The unknowns are one price per date (see
 :mod:`tickfold.kernels.dual`), so they are bounded by the calendar however many members there
 are. In each step the blocks of members add up what the prices imply, and the prices move.
-All problems advance together as the rows of a DataFrame, which is stored after every step.
+All searches advance together as the rows of a DataFrame, which is stored after every step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickfold.kernels import dual
-from tickfold.operators.grouped import keyed_schema, sum_vectors
-from tickfold.operators.panel import date_matrix
+from tickfold.kernels.dual import Block, DualSearch
+from tickfold.operators.grouped import Columns, Group, apply_per_cogroup, apply_per_group, arrow_lists
+from tickfold.operators.panel import Panel, date_matrix
+from tickfold.operators.passes import sum_vectors
+from tickfold.operators.problems import SETTINGS, SOLUTION_COLUMNS, Estimation, pose
+from tickfold.operators.risk import condensed
 from tickfold.runtime import cached, materialize, task_count
 
+# Most searches take 5 to 30 steps. One that has not ended after this many is reported as 'unsettled'.
 MAX_STEPS = 500
 
-
-def solve_wide(series: DataFrame, problems: DataFrame, keys: Sequence[str], max_blocks: int) -> DataFrame:
-    """One row per problem and member, with its ``mean_return`` and ``weight`` and the portfolio's moments.
-
-    ``problems`` has one row per group, window and objective; see :mod:`tickfold.operators.allocation`.
-    """
-    start = {
-        "prices": F.array_append(F.array_repeat(F.lit(0.0), "length"), -1 / F.col("n_members")),
-        "direction": F.array(F.lit(0.0)),
-        "softness": F.lit(1.0),
-        "following": F.lit(False),
-        "done": F.col("status") != "ok",
-        "exp_return": F.lit(None).cast("double"),
-        "variance": F.lit(None).cast("double"),
-    }
-    state = materialize(problems.withColumns(start))
-    with cached(series.drop("days").repartition(task_count(series.sparkSession), *keys, "block")) as blocks:
+# The columns of a search, besides the group's keys, ``stop`` and ``objective``, which name it.
+_PROBLEM = (
+    "rebalance_ts date, status string, n_members bigint, n_blocks int, length int, scale double, ridge double, "
+    "risk_factor double, reward_factor double, min_weight double, max_weight double"
+)
+_PROGRESS = (
+    "prices array<double>, move array<double>, softness double, done boolean, exp_return double, variance double"
+)
+
+
+def solve_wide(panel: Panel, estimation: Estimation) -> DataFrame:
+    """One row per problem and member, with its ``mean_return`` and ``weight`` and the portfolio's moments."""
+    series = panel.series.drop("dates", *SETTINGS)
+    searches = materialize(_new_searches(panel, estimation))
+    with cached(series.repartition(task_count(series.sparkSession), *panel.blocks)) as blocks:
         for _ in range(MAX_STEPS):
-            if state.where(~F.col("done")).isEmpty():
+            if searches.where(~F.col("done")).isEmpty():
                 break
-            state = materialize(_step(blocks, state, keys, max_blocks))
-        state = state.withColumn("status", F.when(F.col("done"), F.col("status")).otherwise("unsettled"))
-        return materialize(_weights(blocks, state, keys))
-
-
-def _step(blocks: DataFrame, state: DataFrame, keys: Sequence[str], max_blocks: int) -> DataFrame:
-    def contribute(problem, block: dual.Block, _: pd.Series) -> dict:
-        return {"part": [problem.block], "vector": [dual.block_sums(problem, block)]}
-
-    def move(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            moved = [row._asdict() | dual.advance(row, row.vector) for row in batch.itertuples(index=False)]
-            yield pd.DataFrame(moved).drop(columns="vector")
-
-    identity = [*keys, "stop", "objective"]
-    unfinished = state.where(~F.col("done"))
-    partials = _per_block(blocks, unfinished, keys, contribute, "part bigint, vector array<double>")
-    totals = sum_vectors(partials, identity, max_blocks).drop("part")
-    moved = unfinished.join(totals, identity).mapInPandas(move, state.schema.toNullable())
-    return moved.unionByName(state.where("done")).hint("rebalance")
-
-
-def _weights(blocks: DataFrame, state: DataFrame, keys: Sequence[str]) -> DataFrame:
-    def respond(problem, block: dual.Block, symbols: pd.Series) -> dict:
-        solved = 1.0 if problem.status == "ok" else np.nan
-        return {
-            "symbol": symbols,
-            "rebalance_day": problem.rebalance_day,
-            "status": problem.status,
-            "mean_return": block.means,
-            "weight": solved * dual.weights_at(problem, block.margin),
-            "exp_return": solved * problem.exp_return,
-            "variance": solved * problem.variance,
+            searches = materialize(_advanced(panel, blocks, searches))
+        searches = searches.withColumn("status", F.when(F.col("done"), F.col("status")).otherwise("unsettled"))
+        return materialize(_per_block(panel, blocks, searches, _solution, SOLUTION_COLUMNS))
+
+
+def _new_searches(panel: Panel, estimation: Estimation) -> DataFrame:
+    """One row per group, window and objective, at the prices that give equal weights."""
+
+    def describe(members: Group) -> Iterator[Columns]:
+        for problems in pose(members, estimation):
+            yield {
+                "stop": problems.stop[:, None],
+                "objective": np.arange(len(problems.lower)),
+                "rebalance_ts": problems.rebalance_ts[:, None],
+                "status": problems.status,
+                "n_members": members.first("n_members"),
+                "n_blocks": members.first("n_blocks"),
+                "length": problems.risk.x.shape[1],
+                "scale": problems.risk.scale[:, None],
+                "ridge": problems.risk.ridge[:, None],
+                "risk_factor": problems.risk_factor,
+                "reward_factor": problems.reward_factor,
+                "min_weight": problems.lower,
+                "max_weight": problems.upper,
+            }
+
+    groups = condensed(panel, [*SETTINGS, "solved_until"])
+    return apply_per_group(groups, panel.keys, "symbol", describe, f"stop int, objective int, {_PROBLEM}").withColumns(
+        {
+            "prices": F.array_append(F.array_repeat(F.lit(0.0), "length"), -1 / F.col("n_members")),
+            "move": F.array_repeat(F.lit(0.0), F.col("length") + 1),
+            "softness": F.lit(1.0),
+            "done": F.col("status") != "ok",
+            "exp_return": F.lit(None).cast("double"),
+            "variance": F.lit(None).cast("double"),
         }
-
-    columns = (
-        "symbol string, rebalance_day int, status string, "
-        "mean_return double, weight double, exp_return double, variance double"
     )
-    return _per_block(blocks, state, keys, respond, columns).drop("stop")
-
-
-def _per_block(blocks: DataFrame, state: DataFrame, keys: Sequence[str], compute: Callable, columns: str) -> DataFrame:
-    """Show every block the problems of its group, and gather the ``columns`` that ``compute`` makes of each."""
-
-    def run(key, members, problems):
-        if members.empty or problems.empty:
-            return pd.DataFrame()
-        members = members.sort_values("symbol", ignore_index=True)
-        returns, views = date_matrix(members), date_matrix(members, "view") if "view" in members else None
-        frames = []
-        for problem in problems.itertuples():
-            found = compute(problem, dual.Block.priced(problem, returns, views), members["symbol"])
-            frames.append(pd.DataFrame(found | {"stop": problem.stop, "objective": problem.objective}))
-        return pd.concat(frames).assign(**dict(zip(keys, key)))
-
-    requests = state.toDF(*state.columns).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    schema = keyed_schema(state, keys, f"stop int, objective int, {columns}")
-    return blocks.groupBy(*keys, "block").cogroup(requests.groupBy(*keys, "block")).applyInPandas(run, schema)
+
+
+def _advanced(panel: Panel, blocks: DataFrame, searches: DataFrame) -> DataFrame:
+    """The searches after one more step of each that is not done."""
+
+    def contribute(row: Group, search: DualSearch, block: Block, _: Group) -> Columns:
+        return {"stop": row["stop"], "objective": row["objective"], "vector": arrow_lists(search.sums(block))}
+
+    def advance(sums: Group, row: Group) -> Iterator[Columns]:
+        search = _search_in(row).advanced(sums["vector"].sum(axis=0)) if len(sums) else _search_in(row)
+        unchanged = {name: row[name] for name in row.table.column_names}
+        yield unchanged | search._asdict() | {"prices": arrow_lists(search.prices), "move": arrow_lists(search.move)}
+
+    identity = [*panel.keys, "stop", "objective"]
+    unfinished = searches.where(~F.col("done"))
+    partials = _per_block(panel, blocks, unfinished, contribute, "stop int, objective int, vector array<double>")
+    sums = sum_vectors(partials.withColumnRenamed("block", "part"), identity, panel.max_blocks)
+    return apply_per_cogroup(sums, searches, identity, "part", advance, f"{_PROBLEM}, {_PROGRESS}")
+
+
+def _solution(row: Group, search: DualSearch, block: Block, members: Group) -> Columns:
+    solved = 1.0 if row.first("status") == "ok" else np.nan
+    return {name: row[name] for name in ("rebalance_ts", "objective", "status")} | {
+        "symbol": members["symbol"],
+        "mean_return": block.means,
+        "weight": solved * search.weights(block),
+        "exp_return": solved * search.exp_return,
+        "variance": solved * search.variance,
+    }
+
+
+def _search_in(row: Group) -> DualSearch:
+    return DualSearch(*map(row.first, DualSearch._fields))
+
+
+def _per_block(panel: Panel, blocks: DataFrame, searches: DataFrame, compute: Callable, columns: str) -> DataFrame:
+    """Show every block the searches of its group, and gather the ``columns`` that ``compute`` makes of each."""
+
+    def run(members: Group, rows: Group) -> Iterator[Columns]:
+        if len(members):
+            returns, views = date_matrix(members), date_matrix(members, "view") if "view" in members else None
+            for row in rows.slices(1):
+                search = _search_in(row)
+                yield compute(row, search, search.block(returns, views), members)
+
+    requests = searches.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    return apply_per_cogroup(blocks, requests, panel.blocks, "symbol", run, columns)

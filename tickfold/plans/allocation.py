@@ -9,7 +9,6 @@ portfolio's panel. A portfolio that cannot be solved keeps its rows, with null w
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,23 +17,37 @@ from pyspark.sql import functions as F
 from tickfold.functions.columns import finite
 from tickfold.functions.performance import SESSIONS_PER_YEAR
 from tickfold.operators import risk
-from tickfold.operators.allocation import Estimation, Objective, for_all_members, optimal_weights
-from tickfold.operators.panel import PORTFOLIO, Panel, outer_panel, shared_panel
-from tickfold.operators.skew import with_rank
-from tickfold.plans.risk import HIGH_CORRELATION, OWN_SHARE, benchmarked_panel, portfolio_panel
-from tickfold.runtime import concurrently, materialize
+from tickfold.operators.allocation import for_all_members, optimal_weights
+from tickfold.operators.panel import PORTFOLIO, Panel, shared_panel
+from tickfold.operators.problems import Estimation, Objective
+from tickfold.plans.risk import HIGH_CORRELATION, OWN_SHARE, benchmarked_panel, gapped_panel, portfolio_panel
+from tickfold.runtime import materialize
 from tickfold.sources.bars import read_bars
 from tickfold.sources.portfolios import read_members
 from tickfold.sources.store import Outputs
 from tickfold.sources.tables import read_table
 
+__all__ = [
+    "efficient_frontier_study",
+    "efficient_frontier_weights",
+    "exchange_sleeve_weights",
+    "mandate_optimal_weights",
+    "mean_variance_long_short",
+    "min_variance_long_only",
+    "min_variance_weights",
+    "shrunk_allocation_study",
+]
+
 # The frontier's default grid: fifty evenly spaced risk aversions from 0 to 5.
 FRONTIER_GRID = tuple(5 * step / 49 for step in range(50))
 
-
-def _unique_optimum(panel: Panel, objective: Objective, *columns: str) -> DataFrame:
-    weights = optimal_weights(panel, [objective], Estimation(refuse_singular=True), SESSIONS_PER_YEAR)
-    return for_all_members(panel, weights).select("portfolio_id", "symbol", "status", "weight", *columns)
+_UNIQUE = Estimation(refuse_singular=True)
+# The portfolios that a frontier is read against, by the table that each is stored in.
+_YARDSTICKS = {
+    "min_variance_weights": Objective.long_short(),
+    "min_variance_long_only": Objective(),
+    "long_short_weights": Objective.long_short(0.5),
+}
 
 
 def min_variance_weights(
@@ -82,12 +95,14 @@ def mandate_optimal_weights(
     )
     members = read_members(spark, data_dir).join(mandates, "portfolio_id")
     panel = shared_panel(members, read_bars(spark, data_dir, period, as_of))
-    objective = Objective(F.col("risk_aversion"), F.coalesce("min_weight", F.lit(0.0)), F.coalesce("max_weight", F.lit(1.0)))
-    weights = _unique_optimum(replace(panel, series=panel.series.where("NOT bad_settings")), objective, "bad_settings")
-    status = F.when(F.col("bad_settings"), "bad_settings").otherwise(F.col("status"))
+    bounds = F.coalesce("min_weight", F.lit(0.0)), F.coalesce("max_weight", F.lit(1.0))
+    well_set = panel.with_members(panel.members.where(~F.col("bad_settings")))
+    solved = optimal_weights(well_set, [Objective(F.col("risk_aversion"), *bounds)], _UNIQUE)
+    status = F.when(F.col("bad_settings"), "bad_settings").otherwise(F.col("status")).alias("status")
 
     outputs = Outputs(spark, out_dir)
-    weights = outputs.write("weights", weights.withColumn("status", status).drop("bad_settings"))
+    weights = for_all_members(panel, solved).select("portfolio_id", "symbol", status, "weight")
+    weights = outputs.write("weights", weights)
     outputs.write("unsolved_portfolios", weights.where("status != 'ok'").select("portfolio_id", "status").distinct())
     return weights
 
@@ -104,12 +119,9 @@ def exchange_sleeve_weights(
     sleeve = ["portfolio_id", "exchange_code"]
     members = read_members(spark, data_dir).join(exchanges, "symbol")
     panel = shared_panel(members, read_bars(spark, data_dir, period, as_of), sleeve)
-    n_dates = F.when(F.col("days").isNotNull(), F.size("days")).otherwise(0).cast("bigint")
-    return (
-        _unique_optimum(panel, Objective(), "exchange_code")
-        .join(panel.calendars, sleeve, "left")
-        .select("portfolio_id", "symbol", "exchange_code", n_dates.alias("n_dates"), "status", "weight")
-    )
+    lengths = panel.calendars.select(*sleeve, F.size("dates").cast("bigint").alias("n_dates"))
+    weights = _unique_optimum(panel, Objective(), "exchange_code").join(lengths, sleeve)
+    return weights.select("portfolio_id", "symbol", "exchange_code", "n_dates", "status", "weight")
 
 
 def efficient_frontier_study(
@@ -130,27 +142,19 @@ def efficient_frontier_study(
     ``min_variance_weights``, ``min_variance_long_only`` and ``long_short_weights``.
     """
     objectives = [Objective(aversion, min_weight, max_weight) for aversion in risk_aversions]
-    outputs = Outputs(spark, out_dir)
-    members = read_members(spark, data_dir)
-    bars = materialize(read_bars(spark, data_dir, period, as_of).select("symbol", "ts", "close_price"))
-
-    def study_correlations() -> None:
-        correlations = outputs.write("correlations", risk.pairwise_correlations(outer_panel(members, bars)))
-        of_returns = correlations.selectExpr(
-            "portfolio_id", "symbol_a", "symbol_b", "n_returns AS n_dates", "return_correlation AS correlation"
-        )
-        outputs.write("redundant_pairs", risk.redundant_pairs(of_returns, PORTFOLIO, HIGH_CORRELATION))
-
-    def study_weights() -> DataFrame:
-        panel = shared_panel(members, bars).materialized()
-        return outputs.write_all(
-            frontier=_frontier(panel, objectives),
-            min_variance_weights=_unique_optimum(panel, Objective.long_short(), "volatility"),
-            min_variance_long_only=_unique_optimum(panel, Objective(), "volatility"),
-            long_short_weights=_unique_optimum(panel, Objective.long_short(0.5), "exp_return", "volatility"),
-        )["frontier"]
-
-    return concurrently(spark, lambda part: part(), [study_weights, study_correlations])[0]
+    gapped = gapped_panel(spark, data_dir, period, as_of)
+    panel = gapped.on_shared_dates()
+    yardsticks = materialize(optimal_weights(panel, list(_YARDSTICKS.values()), _UNIQUE, SESSIONS_PER_YEAR))
+    columns = ["portfolio_id", "symbol", "status", "weight", "exp_return", "volatility"]
+    return Outputs(spark, out_dir).write_all(
+        frontier=_frontier(panel, objectives),
+        correlations=risk.pairwise_correlations(gapped),
+        redundant_pairs=risk.redundant_pairs(gapped, HIGH_CORRELATION),
+        **{
+            name: for_all_members(panel, yardsticks.where(F.col("objective") == place)).select(columns)
+            for place, name in enumerate(_YARDSTICKS)
+        },
+    )["frontier"]
 
 
 def efficient_frontier_weights(
@@ -175,17 +179,6 @@ def efficient_frontier_weights(
     )
 
 
-def _frontier(panel: Panel, objectives: Sequence[Objective]) -> DataFrame:
-    points = (
-        optimal_weights(panel, objectives, Estimation(), SESSIONS_PER_YEAR)
-        .select("portfolio_id", F.col("objective").alias("grid_index"), "status", "exp_return", "volatility")
-        .distinct()
-    )
-    aversions = F.lit([float(objective.risk_aversion) for objective in objectives])
-    grid = panel.members.select("portfolio_id").distinct().select("*", F.posexplode(aversions).alias("grid_index", "risk_aversion"))
-    return grid.join(points, ["portfolio_id", "grid_index"], "left").fillna({"status": "no_data"})
-
-
 def shrunk_allocation_study(
     spark: SparkSession,
     data_dir: str,
@@ -207,7 +200,7 @@ def shrunk_allocation_study(
     """
     objective = Objective(risk_aversion, min_weight, max_weight).with_shrunk_means(shrink)
     outputs = Outputs(spark, out_dir)
-    panel = benchmarked_panel(spark, data_dir, period, as_of, required=True).with_min_dates(3).materialized()
+    panel = benchmarked_panel(spark, data_dir, period, as_of, required=True).with_min_dates(3)
     means = risk.with_shrunk_means(risk.mean_returns(panel), PORTFOLIO, shrink)
     stored = outputs.write_all(
         means=means.select("portfolio_id", "symbol", "mean_return", F.col("shrunk_to_benchmark").alias("shrunk_mean")),
@@ -215,9 +208,25 @@ def shrunk_allocation_study(
         conditioning=risk.covariance_diagnostics(panel),
         correlated_pairs=risk.correlated_pairs(panel, HIGH_CORRELATION),
     )
-    weights = stored["means"].join(optimal_weights(panel, [objective], Estimation(shrunk=True)), ["portfolio_id", "symbol"])
-    weights = weights.select("portfolio_id", "symbol", "shrunk_mean", "weight")
+    solved = optimal_weights(panel, [objective], Estimation(shrunk=True)).select("portfolio_id", "symbol", "weight")
+    weights = stored["means"].drop("mean_return").join(solved, ["portfolio_id", "symbol"])
     return outputs.write_all(
-        weights=with_rank(weights, PORTFOLIO, [F.round("weight", 4), "symbol"], "weight_rank"),
+        weights=panel.with_rank(weights, [F.round("weight", 4), "symbol"], "weight_rank"),
         shrunk_covariance=risk.shrunk_covariances(panel, stored["conditioning"]),
     )["weights"]
+
+
+def _unique_optimum(panel: Panel, objective: Objective, *columns: str) -> DataFrame:
+    weights = optimal_weights(panel, [objective], _UNIQUE, SESSIONS_PER_YEAR)
+    return for_all_members(panel, weights).select("portfolio_id", "symbol", "status", "weight", *columns)
+
+
+def _frontier(panel: Panel, objectives: Sequence[Objective]) -> DataFrame:
+    points = (
+        optimal_weights(panel, objectives, Estimation(), SESSIONS_PER_YEAR)
+        .select("portfolio_id", F.col("objective").alias("grid_index"), "status", "exp_return", "volatility")
+        .distinct()
+    )
+    aversions = F.lit([float(objective.risk_aversion) for objective in objectives])
+    grid = panel.calendars.select("portfolio_id", F.posexplode(aversions).alias("grid_index", "risk_aversion"))
+    return grid.join(points, ["portfolio_id", "grid_index"], "left").fillna({"status": "no_data"})

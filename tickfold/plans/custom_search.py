@@ -20,6 +20,8 @@ from tickfold.runtime import concurrently, local_table
 from tickfold.sources.labelled import GLYPHS, PROGRESSIONS, SCREENINGS, SPECIMENS, LabelledTable
 from tickfold.sources.store import Outputs
 
+__all__ = ["custom_model_grid_search"]
+
 
 @dataclass(frozen=True)
 class Experiment:

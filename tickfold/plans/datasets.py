@@ -22,6 +22,15 @@ from tickfold.sources.labelled import (
 from tickfold.sources.store import Outputs
 from tickfold.sources.tables import read_table
 
+__all__ = [
+    "decode_class_names",
+    "impute_training_means",
+    "load_labelled_tables",
+    "mask_feature_cells",
+    "stratified_folds",
+    "stratified_split",
+]
+
 
 def load_labelled_tables(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Validate and store the labelled tables, and return a profile of every feature.
@@ -93,17 +102,17 @@ def impute_training_means(spark: SparkSession, data_dir: str, *, test_share: flo
 def stratified_split(spark: SparkSession, data_dir: str, *, test_share: float = 0.2, seed: int = 42) -> DataFrame:
     """A repeatable random split of the labelled glyphs that keeps every class at its share."""
     rows = _known_labels(spark, data_dir, GLYPHS)
-    sizes = sampling.class_sizes(rows)
-    counts = {"class_rows": sizes, "class_test_rows": sampling.holdout_quotas(sizes, test_share)}
-    rows = rows.withColumns({name: sampling.per_class(n, F.col("label"), "bigint") for name, n in counts.items()})
-    return sampling.with_random_split(rows, test_share, seed, stratified=True)
+    order = sampling.RowOrder(rows, stratified=True, seed=seed)
+    quotas = sampling.holdout_quotas(order.sizes, test_share)
+    counts = sampling.per_class({label: (size, quotas[label]) for label, size in order.sizes.items()}, F.col("label"))
+    return rows.withColumns({"class_rows": counts[0], "class_test_rows": counts[1], "split": order.split(test_share)})
 
 
 def stratified_folds(spark: SparkSession, data_dir: str, *, n_folds: int = 5) -> DataFrame:
     """Unshuffled cross-validation folds of the labelled specimens, both plain and stratified by class."""
     rows = _known_labels(spark, data_dir, SPECIMENS)
-    plain, stratified = concurrently(spark, lambda by_class: sampling.fold_number(rows, n_folds, by_class), (False, True))
-    return rows.withColumns({"plain_fold": plain, "stratified_fold": stratified})
+    folds = concurrently(spark, lambda stratified: sampling.RowOrder(rows, stratified).fold(n_folds), (False, True))
+    return rows.withColumns(dict(zip(("plain_fold", "stratified_fold"), folds)))
 
 
 def _known_labels(spark: SparkSession, data_dir: str, table: LabelledTable) -> DataFrame:

@@ -15,6 +15,8 @@ from tickfold.sources.portfolios import read_members
 from tickfold.sources.store import Outputs
 from tickfold.sources.tables import read_table
 
+__all__ = ["load_bar_history", "load_portfolio_universe", "merge_downloads_into_bars", "parse_history_downloads"]
+
 
 def load_bar_history(
     spark: SparkSession,

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfold.operators import pairs
-from tickfold.operators.allocation import Estimation, Objective, optimal_weights
-from tickfold.operators.market import closest_substitutes, market_panel, varies
-from tickfold.runtime import task_limit
+from tickfold.operators import market, pairs
+from tickfold.operators.allocation import optimal_weights
+from tickfold.operators.neighbours import closest_substitutes
+from tickfold.operators.problems import Estimation, Objective
 from tickfold.sources.bars import read_bars
 
+__all__ = ["approx_closest_substitutes", "market_correlated_pairs", "market_min_variance"]
+
 # The symbol whose sessions make up the market's calendar.
 MARKET_BENCHMARK = "ZMKT0"
 
@@ -31,7 +32,8 @@ def market_min_variance(
     Symbols outnumber dates, so the covariance is the Ledoit-Wolf estimate. Weights are null with
     fewer than three dates or if even that estimate is singular.
     """
-    panel = market_panel(read_bars(spark, data_dir, period, as_of), task_limit(spark, "membersPerBlock"), benchmark)
+    histories = market.market_histories(read_bars(spark, data_dir, period, as_of))
+    panel = market.market_panel(market.on_benchmark_dates(histories, benchmark), histories)
     objectives = {"weight_long_short": Objective.long_short(), "weight_long_only": Objective()}
     estimation = Estimation(shrunk=True, refuse_singular=True)
     weights = optimal_weights(panel.with_min_dates(3), list(objectives.values()), estimation)
@@ -56,9 +58,9 @@ def market_correlated_pairs(
     sees one tile and only hits leave it. :func:`approx_closest_substitutes` is the cheaper way
     to find look-alikes.
     """
-    bars = read_bars(spark, data_dir, period, as_of)
-    panel = market_panel(bars, task_limit(spark, "symbolsPerTile"), min_returns=min_dates)
-    found = pairs.strong_pairs(replace(panel, series=panel.series.where(varies())), threshold, min_dates)
+    histories = market.market_histories(read_bars(spark, data_dir, period, as_of))
+    eligible = histories.where(market.varies() & (market.count_returns() >= min_dates))
+    found = pairs.strong_pairs(market.tiled_market_panel(eligible, histories), threshold, min_dates)
     return pairs.oriented_by(found, "symbol").select("symbol_a", "symbol_b", "n_dates", "correlation")
 
 
@@ -77,5 +79,5 @@ def approx_closest_substitutes(
     Symbols take part if they move and have a return whenever the benchmark has one. ``recall`` is
     the share of true neighbours that the search aims to find.
     """
-    panel = market_panel(read_bars(spark, data_dir, period, as_of), task_limit(spark, "symbolsPerTile"), benchmark)
-    return closest_substitutes(panel, count, recall)
+    series = market.on_benchmark_dates(market.market_histories(read_bars(spark, data_dir, period, as_of)), benchmark)
+    return closest_substitutes(series.where(market.varies()), count, recall)

@@ -26,6 +26,19 @@ from tickfold.operators.timeseries import (
 )
 from tickfold.sources.bars import PRICE_COLUMNS, read_bars, read_fetches
 
+__all__ = [
+    "cropped_holdout_split",
+    "daily_returns",
+    "equity_and_drawdown",
+    "horizon_features",
+    "interpolate_missing_closes",
+    "next_day_targets",
+    "rolling_close_means",
+    "scaled_chronological_split",
+    "symbol_performance_stats",
+    "walk_forward_folds",
+]
+
 # Forecasting leaves out older bars by default, as they describe a different market.
 FORECAST_START = date(2000, 1, 1)
 

@@ -11,13 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.functions.performance import SESSIONS_PER_YEAR
-from tickfold.operators import pairs, risk
+from tickfold.operators import risk
 from tickfold.operators.panel import PORTFOLIO, Panel, outer_panel, shared_panel
 from tickfold.operators.risk import Rebalancing
-from tickfold.operators.skew import with_rank
 from tickfold.sources.bars import read_bars
 from tickfold.sources.portfolios import read_benchmarked_members, read_members
 
+__all__ = [
+    "aligned_return_panel",
+    "annualized_moments",
+    "close_panel_outer",
+    "correlated_pairs",
+    "covariance_conditioning",
+    "expected_returns",
+    "pairwise_correlations",
+    "redundant_pairs",
+    "rolling_risk_windows",
+    "shrunk_covariance",
+]
+
 # Holdings that correlate at this level add little diversification.
 HIGH_CORRELATION = 0.8
 # A shrunk mean keeps this share of the member's own mean, as past means say little about future ones.
@@ -29,6 +41,11 @@ def portfolio_panel(spark: SparkSession, data_dir: str, period: str, as_of: date
     return shared_panel(read_members(spark, data_dir), read_bars(spark, data_dir, period, as_of))
 
 
+def gapped_panel(spark: SparkSession, data_dir: str, period: str, as_of: date | None) -> Panel:
+    """Every portfolio's closes and returns on the dates on which any member has a bar."""
+    return outer_panel(read_members(spark, data_dir), read_bars(spark, data_dir, period, as_of))
+
+
 def benchmarked_panel(
     spark: SparkSession, data_dir: str, period: str, as_of: date | None, required: bool = False
 ) -> Panel:
@@ -41,7 +58,7 @@ def close_panel_outer(
     spark: SparkSession, data_dir: str, *, period: str = "1y", as_of: date | None = None
 ) -> DataFrame:
     """Every member's close and return on each date on which any member traded, with gaps left null."""
-    panel = outer_panel(read_members(spark, data_dir), read_bars(spark, data_dir, period, as_of))
+    panel = gapped_panel(spark, data_dir, period, as_of)
     return panel.rows("close_price", "ret").select("portfolio_id", "ts", "symbol", "close_price", "ret")
 
 
@@ -60,9 +77,9 @@ def expected_returns(
 
     ``shrink`` is the share of the member's own mean that a shrunk mean keeps.
     """
-    means = risk.mean_returns(benchmarked_panel(spark, data_dir, period, as_of))
-    ranked = with_rank(means, PORTFOLIO, [F.round("mean_return", 12), "symbol"], "mean_rank")
-    return risk.with_shrunk_means(ranked, PORTFOLIO, shrink).select(
+    panel = benchmarked_panel(spark, data_dir, period, as_of)
+    means = risk.with_shrunk_means(risk.mean_returns(panel), PORTFOLIO, shrink)
+    return panel.with_rank(means, [F.round("mean_return", 12), "symbol"], "mean_rank").select(
         "portfolio_id", "symbol", "n_dates", "mean_return", "shrunk_to_benchmark", "shrunk_to_grand_mean", "mean_rank"
     )
 
@@ -91,7 +108,7 @@ def pairwise_correlations(
     spark: SparkSession, data_dir: str, *, period: str = "1y", as_of: date | None = None
 ) -> DataFrame:
     """Correlation matrices of each portfolio's closes and returns, every pair on the dates it shares."""
-    return risk.pairwise_correlations(outer_panel(read_members(spark, data_dir), read_bars(spark, data_dir, period, as_of)))
+    return risk.pairwise_correlations(gapped_panel(spark, data_dir, period, as_of))
 
 
 def shrunk_covariance(
@@ -130,8 +147,7 @@ def redundant_pairs(
     threshold: float = HIGH_CORRELATION,
 ) -> DataFrame:
     """Pairs of holdings, both ways and strongest first, that correlate above ``threshold`` but not perfectly."""
-    panel = outer_panel(read_members(spark, data_dir), read_bars(spark, data_dir, period, as_of))
-    return risk.redundant_pairs(pairs.both_ways(pairs.strong_pairs(panel, threshold)), PORTFOLIO, threshold)
+    return risk.redundant_pairs(gapped_panel(spark, data_dir, period, as_of), threshold)
 
 
 def rolling_risk_windows(

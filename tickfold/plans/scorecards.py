@@ -21,6 +21,16 @@ from tickfold.operators.timeseries import with_direction
 from tickfold.sources.bars import read_bars
 from tickfold.sources.calls import CALL_KEY, read_calls
 
+__all__ = [
+    "forecast_classification_report",
+    "forecast_confusion_matrix",
+    "forecast_direction_scores",
+    "forecast_price_errors",
+    "forecast_signal_backtest",
+    "forecast_threshold_search",
+    "join_forecasts_to_outcomes",
+]
+
 # A confident call needs at least this chance of a rise.
 CONFIDENT = 0.6
 # Where misses cost more than false alarms, any chance above this counts as a positive call.
@@ -47,15 +57,13 @@ def join_forecasts_to_outcomes(spark: SparkSession, data_dir: str, *, threshold:
 
     ``found`` is 'both', 'call_only' or 'bar_only', so skipped sessions and stray calls show up.
     """
-    calls = read_calls(spark, data_dir).withColumn("has_call", F.lit(True))
+    calls = read_calls(spark, data_dir)
     spans = calls.groupBy("forecaster", "symbol").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     outcomes = read_outcomes(spark, data_dir)
     covered = fan_out_join(spans, outcomes, "symbol", ["forecaster"]).where(
         F.col("ts").between(F.col("first_ts"), F.col("last_ts"))
     )
-    found = (
-        F.when(F.col("has_call").isNull(), "bar_only").when(F.col("close_price").isNull(), "call_only").otherwise("both")
-    )
+    found = F.when(F.isnull("issued_at"), "bar_only").when(F.isnull("close_price"), "call_only").otherwise("both")
     return calls.join(covered, list(CALL_KEY), "full").select(
         *CALL_KEY,
         found.alias("found"),

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 TASK_LIMITS = {
     "requestsPerLane": 2000,
     "membersPerBlock": 512,
-    "symbolsPerTile": 1024,
+    "symbolsPerTile": 4096,
     "rowsPerShard": 131_072,
     "rowsPerRegion": 32_768,
 }
@@ -31,6 +31,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     defaults = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -104,13 +105,24 @@ def task_limit(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(f"spark.tickfold.{name}", str(TASK_LIMITS[name])))
 
 
+def core_count(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at a time."""
+    return spark.sparkContext.defaultParallelism
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Scanned ``rows`` in enough partitions for all cores. Only an input of few files is shuffled for that."""
+    cores = core_count(rows.sparkSession)
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def task_count(spark: SparkSession, waves: int = 1) -> int:
     """Partitions for a CPU-bound stage, which adaptive execution would shrink by its few bytes.
 
     More ``waves`` per core even out groups of unequal cost.
     """
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(waves * spark.sparkContext.defaultParallelism, shuffle_partitions)
+    return max(waves * core_count(spark), shuffle_partitions)
 
 
 def concurrently(spark: SparkSession, action: Callable, items: Iterable, threads: int = 8) -> list:

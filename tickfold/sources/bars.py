@@ -36,21 +36,19 @@ def since(rows: DataFrame, start: date | None) -> DataFrame:
     return rows if start is None else rows.where(F.col("ts") >= start)
 
 
-def latest_fetches(raw: DataFrame, *extras: Column) -> DataFrame:
+def latest_fetches(raw: DataFrame) -> DataFrame:
     """The latest-fetched row of each (symbol, ts), with non-finite doubles as null.
 
     This is an aggregate, not a window, so a symbol fetched over and over collapses before the
     shuffle. Afterwards a symbol has at most one row per calendar day, which is the bound that
-    every per-symbol window and group relies on. ``extras`` are further aggregates over the fetches.
+    every per-symbol window and group relies on.
     """
 
     def latest(name: str) -> Column:
         value = F.max_by(name, "fetched_at")
         return (value if name == "volume" else finite(value)).alias(name)
 
-    return raw.groupBy("symbol", "ts").agg(
-        *map(latest, BAR_COLUMNS), F.max("fetched_at").alias("fetched_at"), *extras
-    )
+    return raw.groupBy("symbol", "ts").agg(*map(latest, BAR_COLUMNS), F.max("fetched_at").alias("fetched_at"))
 
 
 def is_usable() -> Column:

@@ -20,6 +20,7 @@ def latest_calls(forecasts: DataFrame) -> DataFrame:
     return forecasts.groupBy(*CALL_KEY).agg(
         F.when(chance.between(0, 1), chance).alias("prob_up"),
         finite(F.max_by("price_call", "issued_at")).alias("price_call"),
+        F.max("issued_at").alias("issued_at"),
     )
 
 

@@ -1,33 +1,34 @@
 """Result tables as folders of Parquet commits, which survive reruns and restarts.
 
-Every write goes to a new folder ``commit=<n>/kind=<snapshot|changes>`` and counts only once Spark
-has marked it complete. A stopped write is therefore invisible, and nothing is ever overwritten
-or deleted. Commits older than the last snapshot are no longer read and can be expired by the
-storage's own retention rules. A table has one writer at a time.
+Plain Parquet has neither an atomic overwrite nor a merge. Here every write goes to a new folder
+``commit=<n>/kind=<kind>`` and counts only once Spark has marked it complete, so a stopped write is
+invisible and nothing is ever overwritten or deleted. A 'snapshot' holds the whole table, 'changes'
+hold upserted rows, and a 'digest' stands for all changes since the snapshot. Commits older than
+the last snapshot are no longer read and can be expired. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.runtime import concurrently, new_run_folder
 
-# Changes are folded into a new snapshot at this count, which bounds the work of a read.
-MAX_CHANGE_COMMITS = 32
-
+_LOG = logging.getLogger(__name__)
 
-class _Commit(NamedTuple):
-    number: int
-    kind: str
-    path: str
+# Changes are compacted at this count, which bounds the work of a read.
+MAX_CHANGE_COMMITS = 32
+# Compacting rewrites the snapshot only once the changes amount to this share of its rows.
+_REWRITE_SHARE = 0.25
+# The most key values that a read turns into a filter on the scan.
+_MAX_FILTER_VALUES = 200
 
 
 class StoredTable:
-    """A table that can be replaced whole or, given a ``key``, upserted."""
+    """A table that can be replaced whole or, given a ``key``, upserted. Files are sorted by that key."""
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
         self.spark = spark
@@ -49,55 +50,74 @@ class StoredTable:
         """
         if not self.key:
             raise ValueError("a table needs a key to be upserted")
-        commits = self._live_commits()
-        if not commits:
-            self.publish(rows)
+        n_commits = len(self._live_commits())
+        if not n_commits:
+            self._write(rows, "snapshot")
             return
         changes = rows.withColumn("_present", F.lit(True))
         if replacing is not None:
             changes = changes.join(replacing.select(self.key).distinct(), self.key, "full")
         self._write(changes, "changes")
-        if len(commits) >= MAX_CHANGE_COMMITS:
-            self.publish(self.read())
+        if n_commits >= MAX_CHANGE_COMMITS:
+            self._compact()
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The last snapshot with all later changes applied.
 
-    def read(self) -> DataFrame:
-        """The last snapshot with all later changes applied. Only the changes are aggregated."""
+        With ``near``, rows whose first key column has a value not found there may be left out. A
+        job that joins a small batch to the table then skips most of its files' pages.
+        """
         commits = self._live_commits()
         if not commits:
             raise FileNotFoundError(f"no completed write under {self.path}")
-        snapshot = self.spark.read.parquet(commits[0].path)
-        if len(commits) == 1:
-            return snapshot
-        changes = self.spark.read.option("basePath", self.path).parquet(*(c.path for c in commits[1:]))
-        latest = (
-            changes.groupBy(self.key)
-            .agg(F.max_by(F.struct(*snapshot.columns, "_present"), "commit").alias("row"))
-            .select("row.*")
-            .where("_present")
-        )
-        untouched = snapshot.join(changes, self.key, "left_anti")
-        return untouched.select(snapshot.columns).unionByName(latest.drop("_present"))
+        rows = self.spark.read.parquet(commits[0])
+        if len(commits) > 1:
+            changes = self._latest_changes(commits[1:])
+            untouched = rows.join(changes, self.key, "left_anti")
+            rows = untouched.select(rows.columns).union(changes.where("_present").select(rows.columns))
+        if near is None:
+            return rows
+        values = [value for (value,) in near.select(self.key[0]).distinct().take(_MAX_FILTER_VALUES + 1)]
+        return rows.where(F.col(self.key[0]).isin(values)) if len(values) <= _MAX_FILTER_VALUES else rows
+
+    def _latest_changes(self, commits: list[str]) -> DataFrame:
+        if not self.key:
+            raise ValueError(f"{self.path} has been upserted, so reading it takes its key")
+        changes = self.spark.read.option("basePath", self.path).parquet(*commits)
+        values = F.struct(changes.drop(*self.key, "commit", "kind").columns)
+        return changes.groupBy(self.key).agg(F.max_by(values, "commit").alias("_row")).select(*self.key, "_row.*")
+
+    def _compact(self) -> None:
+        snapshot, *later = self._live_commits()
+        changes = self._latest_changes(later)
+        if changes.count() < _REWRITE_SHARE * self.spark.read.parquet(snapshot).count():
+            self._write(changes, "digest")
+        else:
+            self._write(self.read(), "snapshot")
 
     def _write(self, rows: DataFrame, kind: str) -> str:
-        number = max(self._commit_numbers(), default=0) + 1
-        path = f"{self.path}/commit={number}/kind={kind}"
+        path = f"{self.path}/commit={max(self._commit_numbers(), default=0) + 1}/kind={kind}"
+        rows = rows.sortWithinPartitions(self.key) if self.key else rows
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        _LOG.info("wrote %s", path)
         return path
 
     def _commit_numbers(self) -> list[int]:
-        names = folder_entries(self.spark, self.path)
+        names = _folder_entries(self.spark, self.path)
         return sorted(int(name.removeprefix("commit=")) for name in names if name.startswith("commit="))
 
-    def _live_commits(self) -> list[_Commit]:
-        """The last completed snapshot and the completed changes after it, oldest first."""
-        commits = []
+    def _live_commits(self) -> list[str]:
+        """The last completed snapshot, the last digest since, and the changes after those, oldest first."""
+        commits, kinds = [], ("snapshot", "digest", "changes")
         for number in reversed(self._commit_numbers()):
-            for kind in ("snapshot", "changes"):
-                path = f"{self.path}/commit={number}/kind={kind}"
-                if path_exists(self.spark, f"{path}/_SUCCESS"):
-                    commits.insert(0, _Commit(number, kind, path))
-            if commits and commits[0].kind == "snapshot":
+            folder = f"{self.path}/commit={number}"
+            kind = next((kind for kind in kinds if _exists(self.spark, f"{folder}/kind={kind}/_SUCCESS")), None)
+            if kind:
+                commits.insert(0, f"{folder}/kind={kind}")
+            if kind == "snapshot":
                 break
+            if kind == "digest":
+                kinds = ("snapshot",)
         return commits
 
 
@@ -122,18 +142,17 @@ class Outputs:
 
 
 def _locate(spark: SparkSession, path: str):
+    """A path and its Hadoop file system, which may be any that Spark can reach."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, on any file system that Spark can reach."""
+def _exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
-def folder_entries(spark: SparkSession, path: str) -> list[str]:
-    """The names in a folder; none if it does not exist."""
+def _folder_entries(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []

@@ -1,9 +1,8 @@
 """Streaming counterparts of the batch jobs, built from the same operators.
 
-Which fetch of a bar or revision of a call is the latest is a streaming aggregate, so copies
-collapse on the map side and only changed keys flow on. It has no watermark, since a restatement
-can arrive years late: give a large market the RocksDB state store. Each micro-batch then
-recomputes just the symbols, portfolios or months that it touches.
+A restatement can arrive years late, so no watermark could ever release a key from a state store.
+These jobs keep no state there. Each micro-batch is reduced to its latest rows and merged into a
+stored table, and only the symbols, portfolios or months that it touches are computed again.
 
 Every job stops once it has caught up and returns its table, unless ``every`` keeps it polling.
 ``files_per_batch`` limits the size of a micro-batch.
@@ -28,11 +27,13 @@ from tickfold.runtime import materialize
 from tickfold.sources.bars import is_usable, latest_fetches, within_period
 from tickfold.sources.calls import CALL_KEY, latest_calls
 from tickfold.sources.portfolios import read_members
-from tickfold.sources.store import Outputs
+from tickfold.sources.store import Outputs, StoredTable
 from tickfold.sources.tables import stream_table
-from tickfold.streaming.upserts import run_updates
+from tickfold.streaming.upserts import run_stream, upsert_newer
 
-BAR_KEY = ("symbol", "ts")
+__all__ = ["stream_bar_upserts", "stream_forecast_scores", "stream_latest_features", "stream_portfolio_risk"]
+
+BAR_KEY = ["symbol", "ts"]
 
 
 def stream_bar_upserts(
@@ -43,12 +44,23 @@ def stream_bar_upserts(
     every: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Keep the table ``live_bars`` at the latest fetch of every bar, usable or not, with its count of fetches."""
-    bars = Outputs(spark, out_dir).table("live_bars", BAR_KEY)
-    fetches = stream_table(spark, data_dir, "daily_bars", files_per_batch).dropDuplicates([*BAR_KEY, "fetched_at"])
-    latest = latest_fetches(fetches, F.count("*").alias("n_fetches"))
-    updates = latest.select(*latest.columns[:-1], is_usable().alias("usable"), "n_fetches")
-    return run_updates(updates, bars.upsert, bars, every)
+    """Keep the table ``live_bars`` at the latest fetch of every bar, usable or not, with its count of fetches.
+
+    ``fetch_log`` records which fetches have been seen, so that a repeated one is not counted again.
+    """
+    outputs = Outputs(spark, out_dir)
+    bars, log = outputs.table("live_bars", ["ts", "symbol"]), outputs.table("fetch_log", ["ts", "symbol", "fetched_at"])
+
+    def merge(fetched: DataFrame) -> None:
+        log.upsert(fetched.select(log.key).distinct())
+        versions = fetched
+        if bars.exists():
+            stored = bars.read(near=fetched).join(fetched.select(BAR_KEY).distinct(), BAR_KEY, "left_semi")
+            versions = fetched.union(stored.select(fetched.columns))
+        counts = log.read(near=fetched).groupBy(BAR_KEY).agg(F.count("*").alias("n_fetches"))
+        bars.upsert(latest_fetches(versions).withColumn("usable", is_usable()).join(counts, BAR_KEY))
+
+    return run_stream(stream_table(spark, data_dir, "daily_bars", files_per_batch), merge, bars, every)
 
 
 def stream_latest_features(
@@ -67,16 +79,14 @@ def stream_latest_features(
     outputs = Outputs(spark, out_dir)
     closes, features = outputs.table("latest_features_closes", BAR_KEY), outputs.table("latest_features", ["symbol"])
 
-    def refresh(changed: DataFrame) -> None:
-        closes.upsert(changed)
-        symbols = changed.select("symbol").distinct()
-        bars = with_positions(closes.read().where(is_usable()).join(symbols, "symbol", "left_semi"))
+    def refresh(fetched: DataFrame) -> None:
+        symbols = _merge_closes(closes, fetched)
+        bars = with_positions(closes.read(near=symbols).where(is_usable()).join(symbols, "symbol", "left_semi"))
         recent = with_horizon_features(with_returns(bars.where(F.col("from_end") <= max(horizons) + 1)), horizons)
         newest = recent.where(F.col("from_end") == 1).select(*BAR_KEY, "close_price", "ret", *horizon_columns(horizons))
         features.upsert(newest, replacing=symbols)
 
-    raw = stream_table(spark, data_dir, "daily_bars", files_per_batch)
-    return run_updates(latest_fetches(raw).select(*BAR_KEY, "close_price"), refresh, features, every)
+    return run_stream(stream_table(spark, data_dir, "daily_bars", files_per_batch), refresh, features, every)
 
 
 def stream_portfolio_risk(
@@ -94,16 +104,15 @@ def stream_portfolio_risk(
     closes, figures = outputs.table("portfolio_risk_closes", BAR_KEY), outputs.table("portfolio_risk", PORTFOLIO)
     members = read_members(spark, data_dir)
 
-    def refresh(changed: DataFrame) -> None:
-        closes.upsert(changed)
-        holders = members.join(changed.select("symbol").distinct(), "symbol", "left_semi").select(*PORTFOLIO).distinct()
+    def refresh(fetched: DataFrame) -> None:
+        holders = members.join(_merge_closes(closes, fetched), "symbol", "left_semi").select(*PORTFOLIO).distinct()
         affected = materialize(members.join(holders, list(PORTFOLIO), "left_semi"))
-        panel = shared_panel(affected, closes.read().where(is_usable()))
+        panel = shared_panel(affected, closes.read(near=affected).where(is_usable()))
         daily = panel.rows("ret").groupBy(*PORTFOLIO, "ts").agg(F.avg("ret").alias("ret"))
         figures.upsert(performance_stats(daily, PORTFOLIO, F.max("ts").alias("last_ts")), replacing=affected)
 
-    raw = within_period(stream_table(spark, data_dir, "daily_bars", files_per_batch), period, as_of)
-    return run_updates(latest_fetches(raw).select(*BAR_KEY, "close_price"), refresh, figures, every)
+    fetches = within_period(stream_table(spark, data_dir, "daily_bars", files_per_batch), period, as_of)
+    return run_stream(fetches, refresh, figures, every)
 
 
 def stream_forecast_scores(
@@ -121,25 +130,29 @@ def stream_forecast_scores(
     takes the place of the earlier call.
     """
     outputs = Outputs(spark, out_dir)
-    month = ["forecaster", "month_start"]
-    calls, scores = outputs.table("monthly_scores_calls", CALL_KEY), outputs.table("monthly_scores", month)
-    labels = materialize(read_outcomes(spark, data_dir).select(*BAR_KEY, "label").dropna())
-    counts = Confusion.tally()
-
-    def refresh(changed: DataFrame) -> None:
-        calls.upsert(changed)
-        touched = changed.select(month).distinct()
-        judged = calls.read().dropna(subset="prediction").join(touched, month, "left_semi").join(labels, list(BAR_KEY))
-        monthly = judged.groupBy(month).agg(
+    scores = outputs.table("monthly_scores", ["forecaster", "month_start"])
+    calls = outputs.table("monthly_scores_calls", ["month_start", *CALL_KEY])
+    labels = outputs.table("monthly_scores_labels", ["month_start", *BAR_KEY])
+    month_start, counts = F.trunc("ts", "month").alias("month_start"), Confusion.tally()
+    labels.publish(read_outcomes(spark, data_dir).select(month_start, *BAR_KEY, "label").dropna())
+
+    def refresh(issued: DataFrame) -> None:
+        prediction = call_at("prob_up", threshold, inclusive=True).alias("prediction")
+        upsert_newer(calls, latest_calls(issued).select(month_start, *CALL_KEY, prediction, "issued_at"), "issued_at")
+        touched = materialize(issued.select("forecaster", month_start).distinct())
+        standing = calls.read(near=touched).dropna(subset="prediction").join(touched, scores.key, "left_semi")
+        judged = standing.join(labels.read(near=touched), labels.key)
+        monthly = judged.groupBy(scores.key).agg(
             *(count.alias(name) for name, count in counts._asdict().items()),
             counts.precision().alias("precision_score"),
             counts.accuracy().alias("accuracy"),
         )
         scores.upsert(monthly, replacing=touched)
 
-    updates = latest_calls(stream_table(spark, data_dir, "outside_forecasts", files_per_batch)).select(
-        *CALL_KEY,
-        F.trunc("ts", "month").alias("month_start"),
-        call_at("prob_up", threshold, inclusive=True).alias("prediction"),
-    )
-    return run_updates(updates, refresh, scores, every)
+    return run_stream(stream_table(spark, data_dir, "outside_forecasts", files_per_batch), refresh, scores, every)
+
+
+def _merge_closes(closes: StoredTable, fetched: DataFrame) -> DataFrame:
+    """Bring the stored closes up to date with a micro-batch, and return the symbols in it."""
+    upsert_newer(closes, latest_fetches(fetched).select(*BAR_KEY, "close_price", "fetched_at"), "fetched_at")
+    return materialize(fetched.select("symbol").distinct())

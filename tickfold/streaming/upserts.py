@@ -1,29 +1,29 @@
-"""Running a stream of changed rows into stored tables."""
+"""Running a stream into stored tables."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tickfold.runtime import local_table, materialize
+from tickfold.runtime import local_table
 from tickfold.sources.store import StoredTable
 
 
-def run_updates(
-    updates: DataFrame, apply: Callable[[DataFrame], None], result: StoredTable, every: str | None
+def run_stream(
+    stream: DataFrame, apply: Callable[[DataFrame], None], result: StoredTable, every: str | None
 ) -> DataFrame:
-    """Hand each micro-batch of a streaming aggregate's changed rows to ``apply``, then return ``result``.
+    """Hand each micro-batch to ``apply``, then return ``result``.
 
     The stream stops when it has caught up, unless ``every`` (such as '1 minute') keeps it polling.
-    Its offsets and state live beside the tables, so a run in the same folder resumes where the
-    last one stopped. A batch that was under way is then replayed with the same rows, which is
-    harmless as long as ``apply`` only upserts.
+    Its offsets live beside the tables, so a run in the same folder resumes where the last one
+    stopped. A batch that was under way is then replayed with the same rows, which is harmless as
+    long as ``apply`` only upserts.
     """
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     query = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(lambda changed, _: apply(materialize(changed)))
+        stream.writeStream.foreachBatch(lambda batch, _: apply(batch))
         .option("checkpointLocation", f"{result.path}_stream")
         .trigger(**trigger)
         .start()
@@ -33,5 +33,14 @@ def run_updates(
     finally:
         query.stop()
     if not result.exists():
-        apply(local_table(result.spark, [], updates.schema.toDDL()))
+        apply(local_table(result.spark, [], stream.schema.toDDL()))
     return result.read()
+
+
+def upsert_newer(table: StoredTable, arrived: DataFrame, version: str) -> None:
+    """Upsert those of the ``arrived`` rows that are new, or later in the column ``version`` than the stored ones."""
+    if table.exists():
+        stored = table.read(near=arrived).select(*table.key, F.col(version).alias("_stored"))
+        is_newer = F.col("_stored").isNull() | (F.col(version) > F.col("_stored"))
+        arrived = arrived.join(stored, table.key, "left").where(is_newer).select(arrived.columns)
+    table.upsert(arrived)
