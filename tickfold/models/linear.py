@@ -1,4 +1,4 @@
-"""Penalised linear regression and linear classifiers, fitted from sums over all training rows.
+"""Penalised linear and logistic regression, fitted from sums over all training rows.
 
 MLlib fits one such model per job and scales penalties its own way. Here a whole grid, on all
 folds, needs one pass for a regression and one pass per Newton step for a classifier.
@@ -22,6 +22,8 @@ _LOG = logging.getLogger(__name__)
 
 _MIN_SHARD_ROWS = 1024
 _MAX_NEWTON_PASSES = 100
+# A Newton step this short is the last. The error left after it is about its square.
+_LAST_STEP = 1e-5
 
 
 class LinearRegressor(NamedTuple):
@@ -94,14 +96,6 @@ class LinearClassifier(NamedTuple):
         return self.side.classes[scores.argmax(axis=1)], chances / chances.sum(axis=1, keepdims=True)
 
 
-class _Loss(NamedTuple):
-    """The loss ``width * log(1 + exp((margin - signed score) / width))``, solved to a step of ``tolerance``."""
-
-    margin: float
-    width: float
-    tolerance: float
-
-
 class LogisticSearch(CompactSearch):
     """One-versus-rest logistic regression with a free intercept, by proximal Newton steps.
 
@@ -110,12 +104,11 @@ class LogisticSearch(CompactSearch):
     """
 
     refit_alongside = True
-    _losses = (_Loss(0.0, 1.0, 1e-5),)
 
     def _fit(self, fits: Sequence[Fit]) -> list[LinearClassifier]:
         n_classes = len(self.data.classes)
         columns = [1] if n_classes == 2 else range(n_classes)
-        by_fit = [[_Descent(fit.side, column, self._losses, **fit.params) for column in columns] for fit in fits]
+        by_fit = [[_Descent(fit.side, column, **fit.params) for column in columns] for fit in fits]
         descents = [descent for group in by_fit for descent in group]
         with dealt_shards(self.data, len(descents), _MIN_SHARD_ROWS) as shards:
             _descend(shards, descents)
@@ -125,26 +118,12 @@ class LogisticSearch(CompactSearch):
         ]
 
 
-class LinearSvmSearch(LogisticSearch):
-    """One-versus-rest linear support vector classifiers, with the same grid as :class:`LogisticSearch`.
-
-    Newton's method needs curvature, so the hinge loss is approached through ever sharper
-    smoothings, the last of which is within 0.01 of it everywhere.
-    """
-
-    _losses = (_Loss(1.0, 1.0, 0.5), _Loss(1.0, 0.25, 0.1), _Loss(1.0, 0.06, 0.05), _Loss(1.0, 0.014, 0.01))
-
-
 @dataclass
 class _Descent:
-    """One class against the rest, minimising each of the ``losses`` in turn.
-
-    ``best`` holds the best coefficients so far, and ``trial`` those to evaluate next.
-    """
+    """One class against the rest: the ``best`` coefficients so far, and the ``trial`` to evaluate next."""
 
     side: TrainingSide
     column: int
-    losses: tuple[_Loss, ...]
     C: float = 1.0
     l1_share: float = 0.0
     objective: float = field(init=False, default=np.inf)
@@ -156,14 +135,13 @@ class _Descent:
 
     def on_shard(self, x: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The loss, gradient and curvature at the trial."""
-        margin, width, _ = self.losses[0]
         design, sign = np.column_stack([x, np.ones(len(x))]), 2 * targets[:, self.column] - 1
-        shortfall = (margin - sign * (design @ self.trial)) / width
-        cost = np.logaddexp(0, shortfall)
-        pressure = np.exp(shortfall - cost)
-        gradient = -(sign * pressure) @ design
-        design *= np.sqrt(np.maximum(pressure * (1 - pressure), 1e-30) / width)[:, None]
-        return np.concatenate([width * cost.sum(), gradient, design.T @ design], axis=None)
+        shortfall = -sign * (design @ self.trial)
+        loss = np.logaddexp(0, shortfall)
+        chance_of_miss = np.exp(shortfall - loss)
+        gradient = -(sign * chance_of_miss) @ design
+        design *= np.sqrt(chance_of_miss * (1 - chance_of_miss))[:, None]
+        return np.concatenate([loss.sum(), gradient, design.T @ design], axis=None)
 
     def goes_on(self, sums: np.ndarray) -> bool:
         """Choose the next trial: a Newton step, or half the last if that went uphill. False once finished."""
@@ -179,11 +157,7 @@ class _Descent:
             curvature = curvature.reshape(size, size) + 1e-10 * np.eye(size)
             self.best, self.objective = b, objective
             self.trial = solve_penalised(curvature + np.diag(l2), curvature @ b - gradient, l1, start=b)
-        settled = abs(self.trial - self.best).max() < self.losses[0].tolerance or abs(gain) < 1e-12
-        if settled and len(self.losses) > 1:
-            self.losses, self.objective = self.losses[1:], np.inf
-            return True
-        return not settled
+        return abs(self.trial - self.best).max() >= _LAST_STEP and abs(gain) >= 1e-12
 
 
 def _descend(shards: Shards, descents: list[_Descent]) -> None:

@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.models.dataset import NO_FOLD, Dataset
@@ -63,7 +63,8 @@ class EstimatorSearch(Search):
     """Any MLlib estimator or pipeline, whose ``Param`` objects are the grid's keys.
 
     The estimator is given one double column per name in ``features`` and a ``label``, and must add
-    a ``prediction``. Each fit is a Spark job of its own; ``parallelism`` of them run at a time.
+    a ``prediction``. For it, classes are numbered from 0, as MLlib requires. Each fit is a Spark
+    job of its own; ``parallelism`` of them run at a time.
     """
 
     def __init__(self, data: Dataset, features: Sequence[str], estimator: Estimator, grid: Grid, parallelism: int = 8):
@@ -77,7 +78,10 @@ class EstimatorSearch(Search):
 
     def fit(self, candidate: int = 0, fold: int = NO_FOLD) -> Model:
         """The candidate's model, trained without ``fold``."""
-        return self.estimator.fit(self._rows.where(F.col("fold") != fold), self.candidates[candidate])
+        training = self._rows.where(F.col("fold") != fold)
+        if self.data.classifies:
+            training = training.withColumn("label", F.array_position(self._classes(), F.col("label")) - 1)
+        return self.estimator.fit(training, self.candidates[candidate])
 
     def out_of_fold(self) -> DataFrame:
         def held_out(pair: tuple[int, int]) -> DataFrame:
@@ -91,8 +95,13 @@ class EstimatorSearch(Search):
     def predictions(self, candidate: int = 0, fold: int = NO_FOLD) -> DataFrame:
         return self._outputs(self.fit(candidate, fold).transform(self._rows))
 
+    def _classes(self) -> Column:
+        return F.lit(self.data.classes.tolist())
+
     def _outputs(self, scored: DataFrame) -> DataFrame:
         chances = vector_to_array("probability") if "probability" in scored.columns else F.lit(None)
-        prediction = F.col("prediction").cast("int" if self.data.classifies else "double")
+        prediction = F.col("prediction").cast("double")
+        if self.data.classifies:
+            prediction = F.get(self._classes(), prediction.cast("int")).alias("prediction")
         kept = self.data.rows.drop("features").columns
         return scored.select(*kept, prediction, chances.cast("array<double>").alias("probability"))

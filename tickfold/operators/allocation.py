@@ -88,5 +88,7 @@ def _weights(problems: Problems, means: np.ndarray) -> np.ndarray:
     lower, upper = problems.lower[:, None], problems.upper[:, None]
     risk_factor, reward_factor = problems.risk_factor[..., None], problems.reward_factor[..., None]
     covariance = np.nan_to_num(problems.risk.matrix() * risk_factor.max(axis=1, keepdims=True), posinf=0, neginf=0)
-    riskless = np.where(reward_factor > 0, fill_best_first(means, lower, upper), 1 / means.shape[-1])
+    members_differ = (np.ptp(means, axis=2, keepdims=True) > 0) | (problems.risk.mean_variance() > 0)[:, None, None]
+    best_first = fill_best_first(means, lower, upper)
+    riskless = np.where((reward_factor > 0) & members_differ, best_first, 1 / means.shape[-1])
     return np.where(risk_factor > 0, solve_bounded(covariance, reward_factor * means, lower, upper), riskless)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +23,8 @@ def on_benchmark_dates(histories: DataFrame, benchmark: str) -> DataFrame:
     slots = histories.where(F.col("symbol") == benchmark).select("first_ts", F.posexplode("ret")).dropna()
     # One symbol has at most one date per calendar day.
     dates = sorted(ts for (ts,) in slots.select(F.date_add("first_ts", "pos")).collect())
-    aligned = histories.select("symbol", on_dates("ret", F.lit(dates).cast("array<date>")).alias("ret"))
+    calendar = F.from_json(F.lit(json.dumps(dates, default=str)), "array<date>")
+    aligned = histories.withColumn("dates", calendar).select("symbol", on_dates("ret").alias("ret"))
     return aligned.where(count_returns() == max(len(dates), 1))
 
 

@@ -35,6 +35,7 @@ class Panel:
         calendars: One row per group, with its ascending ``dates``, ``n_members`` and ``n_blocks``.
         max_blocks: The number of blocks in the largest group that has series.
         min_dates: Groups with fewer dates have no series.
+        history_bytes: The measured size of ``histories``.
     """
 
     keys: tuple[str, ...]
@@ -43,6 +44,7 @@ class Panel:
     calendars: DataFrame
     max_blocks: int
     min_dates: int
+    history_bytes: int
 
     @classmethod
     def line_up(
@@ -53,8 +55,11 @@ class Panel:
         calendars = _calendars(members, histories, keys, shared)
         calendars = materialize(calendars.withColumn("n_blocks", F.ceil(F.col("n_members") / block_size).cast("int")))
         min_dates = int(shared)
-        max_blocks = calendars.where(F.size("dates") >= min_dates).agg(F.max("n_blocks")).first()[0]
-        return cls(tuple(keys), members, histories, calendars, max_blocks or 1, min_dates)
+        slots = " + ".join(f"size({value})" for value in _values(histories))
+        sizes = histories.selectExpr(f"100 + octet_length(symbol) + 9L * ({slots}) AS bytes", "1 AS n_blocks")
+        sizes = sizes.union(calendars.where(F.size("dates") >= min_dates).selectExpr("0L", "n_blocks"))
+        history_bytes, max_blocks = sizes.agg(F.sum("bytes"), F.max("n_blocks")).first()
+        return cls(tuple(keys), members, histories, calendars, max_blocks or 1, min_dates, history_bytes or 0)
 
     @property
     def blocks(self) -> list[str]:
@@ -71,15 +76,20 @@ class Panel:
         """Members with their ``block``, their group's ``dates``, and arrays such as ``ret`` with a value for each.
 
         The rows come partitioned by block, so grouping by :attr:`blocks` costs no further shuffle.
+        Histories that measure little enough are broadcast to the blocks. Otherwise a salted join
+        fetches them, as nearly every portfolio asks for the same benchmark.
         """
+        spark = self.members.sparkSession
         sized = self.members.join(self.dated.drop("dates"), list(self.keys))
         dealt = sized.withColumn("block", F.pmod(F.xxhash64("symbol"), F.col("n_blocks")).cast("int"))
-        held = fan_out_join(dealt, self.histories, "symbol", self.keys, "left")
-        every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block")
-        lined_up = held.repartition(task_count(held.sparkSession), *self.blocks).join(
-            self.dated.select(*self.keys, "dates", every_block), self.blocks
-        )
-        return lined_up.withColumns({value: on_dates(value) for value in _values(self.histories)}).drop("first_ts")
+        by_block = (task_count(spark), *self.blocks)
+        if self.history_bytes <= task_limit(spark, "broadcastBytes"):
+            held = dealt.repartition(*by_block).join(F.broadcast(self.histories), "symbol", "left")
+        else:
+            held = fan_out_join(dealt, self.histories, "symbol", self.keys, "left").repartition(*by_block)
+        calendars = self.dated.selectExpr(*self.keys, "dates", "explode(sequence(0, n_blocks - 1)) AS block")
+        picked = {value: on_dates(value) for value in _values(self.histories)}
+        return held.join(calendars, self.blocks).withColumns(picked).drop("first_ts")
 
     def rows(self, *values: str) -> DataFrame:
         """One row per member and date: ``ts``, its ``date_index`` from 0, and the named values."""
@@ -140,21 +150,15 @@ def outer_panel(members: DataFrame, bars: DataFrame, keys: Sequence[str] = PORTF
 
 def pack_histories(rows: DataFrame, values: Sequence[str]) -> DataFrame:
     """One row per symbol: each of ``values`` as an array with a slot for every day from ``first_ts`` on."""
-
-    def by_day(value: str) -> Column:
-        def slots(point: Column, place: Column) -> Column:
-            skipped = F.coalesce(F.datediff(point["ts"], F.get("points", place - 1)["ts"]) - 1, F.lit(0))
-            return F.concat(F.array_repeat(F.lit(None).cast("double"), skipped), F.array(point[value]))
-
-        return F.flatten(F.transform("points", slots)).alias(value)
-
+    gap = "array_repeat(double(null), coalesce(datediff(point.ts, get(points, place - 1).ts) - 1, 0))"
+    by_day = (f"flatten(transform(points, (point, place) -> {gap} || array(point.{v}))) AS {v}" for v in values)
     packed = rows.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("ts", *values))).alias("points"))
-    return packed.select("symbol", F.get("points", 0)["ts"].alias("first_ts"), *map(by_day, values))
+    return packed.selectExpr("symbol", "points[0].ts AS first_ts", *by_day)
 
 
-def on_dates(value: str, dates: Column | str = "dates") -> Column:
-    """The slots of a packed history that belong to ``dates``."""
-    return F.transform(dates, lambda day: F.get(value, F.datediff(day, "first_ts")))
+def on_dates(value: str) -> Column:
+    """The slots of a packed history that belong to the row's ``dates``."""
+    return F.expr(f"transform(dates, day -> get({value}, datediff(day, first_ts)))")
 
 
 def date_matrix(members: Group, value: str = "ret") -> np.ndarray:
@@ -178,30 +182,27 @@ def _calendars(members: DataFrame, histories: DataFrame, keys: Sequence[str], sh
     A symbol's calendar is a bitmap in words of 64 days, and an ordinary aggregate combines those
     of a group's members. Every member also brings an empty word, whose count is the group's size.
     """
-    slots = F.posexplode("ret" if shared else _values(histories)[0]).alias("slot", "value")
-    day = F.unix_date("first_ts") + F.col("slot")
-    bitmaps = (
-        histories.select("symbol", "first_ts", slots)
-        .where(F.col("value").isNotNull())
-        .select("symbol", F.shiftright(day, 6).alias("word"), day.bitwiseAND(63).alias("bit"))
-        .groupBy("symbol", "word")
-        .agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
-        .groupBy("symbol")
-        .agg(F.collect_list(F.struct("word", "bits")).alias("words"))
+    value = "ret" if shared else _values(histories)[0]
+    bitmaps = histories.withColumn("first_day", F.unix_date("first_ts")).selectExpr(
+        "symbol",
+        f"""transform(
+            sequence(shiftright(first_day, 6), shiftright(first_day + size({value}), 6)),
+            word -> named_struct('word', word, 'bits', aggregate(
+                sequence(0, 63),
+                0L,
+                (bits, bit) -> nvl2(get({value}, 64 * word + bit - first_day), bits | shiftleft(1L, bit), bits)
+            ))
+        ) AS words""",
     )
-    words = F.inline(F.concat(F.coalesce("words", F.array()), F.array(F.lit(None))))
     combined = (
         members.join(bitmaps, "symbol", "left")
-        .select(*keys, words)
+        .selectExpr(*keys, "inline(coalesce(words, array()) || array(null))")
         .groupBy(*keys, "word")
         .agg(F.count("*").alias("n"), (F.bit_and if shared else F.bit_or)("bits").alias("bits"))
         .groupBy(*keys)
         .agg(F.max("n").alias("n_members"), F.sort_array(F.collect_list(F.struct("word", "n", "bits"))).alias("words"))
     )
-
-    def dates_in(word: Column) -> Column:
-        bits = F.when(word["n"] == F.col("n_members"), word["bits"]) if shared else word["bits"]
-        marked = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit(bits, bit) == 1)
-        return F.transform(marked, lambda bit: F.date_from_unix_date(64 * word["word"] + bit))
-
-    return combined.select(*keys, "n_members", F.flatten(F.transform("words", dates_in)).alias("dates"))
+    counted = "filter(words, w -> w.n = n_members)" if shared else "words"
+    marked = "filter(sequence(0, 63), bit -> getbit(w.bits, bit) = 1)"
+    dates = f"flatten(transform({counted}, w -> transform({marked}, bit -> date_from_unix_date(64 * w.word + bit))))"
+    return combined.selectExpr(*keys, "n_members", f"{dates} AS dates")

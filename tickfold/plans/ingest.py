@@ -50,10 +50,8 @@ def parse_history_downloads(spark: SparkSession, data_dir: str, *, out_dir: str
     outputs = Outputs(spark, out_dir)
     downloads = read_table(spark, data_dir, "history_downloads")
     with cached(parse_downloads(downloads)) as lines:
-        stored = outputs.write_all(
-            parsed_bars=lines.where(F.col("status") == "ok").drop("line"),
-            rejected_lines=lines.where(F.col("status") != "ok"),
-        )
+        parsed = lines.where(F.col("status") == "ok").drop("line")
+        stored = outputs.write_all(parsed_bars=parsed, rejected_lines=unusable_lines(lines))
     outputs.write("empty_downloads", downloads.drop("body").join(stored["parsed_bars"], "download_id", "left_anti"))
     return stored["parsed_bars"].unionByName(stored["rejected_lines"].drop("line")).drop("fetched_at")
 
@@ -61,14 +59,15 @@ def parse_history_downloads(spark: SparkSession, data_dir: str, *, out_dir: str
 def merge_downloads_into_bars(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Upsert the downloads into the stored price table, and return it with each bar's outcome.
 
-    The table ``bars`` is seeded from the raw bars on the first run. A run then writes only the
-    bars it adds or restates, in one commit, so repeating or restarting it is harmless. ``outcome``
-    is 'kept', 'updated' or 'inserted'. Unusable lines go to ``rejected_lines``.
+    The first run starts ``merged_bars`` from the ``bars`` that :func:`load_bar_history` stored in
+    the same folder, or else from the raw bars. A run then writes only the bars it adds or restates,
+    in one commit, so repeating or restarting it is harmless. ``outcome`` is 'kept', 'updated' or
+    'inserted'. Unusable lines go to ``rejected_lines``.
     """
     outputs = Outputs(spark, out_dir)
-    prices = outputs.table("bars", key=["symbol", "ts"])
+    prices, loaded = outputs.table("merged_bars", key=["ts", "symbol"]), outputs.table("bars")
     if not prices.exists():
-        prices.publish(as_starting_bars(read_bars(spark, data_dir)))
+        prices.publish(as_starting_bars(loaded.read() if loaded.exists() else read_bars(spark, data_dir)))
     with cached(parse_downloads(read_table(spark, data_dir, "history_downloads"))) as lines:
         outputs.table("rejected_lines", key=["download_id", "line_no"]).upsert(unusable_lines(lines))
         prices.upsert(winning_lines(lines, prices.read()))

@@ -57,7 +57,7 @@ def parse_downloads(downloads: DataFrame) -> DataFrame:
 
 def unusable_lines(lines: DataFrame) -> DataFrame:
     """The parsed lines that give no bar, with their text and status."""
-    return lines.where(F.col("status") != "ok").select("download_id", "line_no", "symbol", "status", "line")
+    return lines.where(F.col("status") != "ok")
 
 
 def as_starting_bars(bars: DataFrame) -> DataFrame:
