@@ -57,7 +57,7 @@ def test_a_popular_key_is_spread_over_lanes(spark):
     requests = spark.range(900).select("id", F.when(F.col("id") < 600, 0).otherwise(F.col("id")).alias("key"))
     payloads = local_table(spark, [(0, "hot"), (700, "rare"), (5000, "unwanted")], "key bigint, payload string")
     with task_limits(spark, requestsPerLane=50):
-        joined = collect(fan_out_join(requests, payloads, "key", ["id"], "left"))
+        joined = collect(fan_out_join(requests, payloads, ["key"], ["id"], "left"))
     assert sorted(joined["id"]) == list(range(900))
     assert joined["payload"].value_counts().to_dict() == {"hot": 600, "rare": 1}
 

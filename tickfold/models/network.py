@@ -20,7 +20,7 @@ from tickfold.models.search import CompactSearch, Fit
 from tickfold.models.shards import dealt_shards
 
 # Averaging short runs wastes steps, so shards are kept long and spare cores take other models.
-_MIN_SHARD_ROWS = 32_768
+_MIN_SHARD_ROWS = 131_072
 _STEPS_PER_PASS = 150
 # A pass that lowers the watched loss by less than this share is a stall. The second stall ends training.
 _MIN_PROGRESS = 0.003

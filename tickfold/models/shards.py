@@ -66,9 +66,10 @@ def dealt_shards(data: Dataset, n_jobs: int, min_rows: int) -> Iterator[Shards]:
     """
     spark, n_rows = data.rows.sparkSession, data.n_training_rows
     cores = core_count(spark)
-    worthwhile = max(1, min(n_rows // min_rows, cores))
+    fewest = max(1, math.ceil(n_rows / task_limit(spark, "rowsPerShard")))
+    worthwhile = max(fewest, min(n_rows // min_rows, cores))
     lanes = max(1, min(n_jobs, math.ceil(cores / worthwhile)))
-    n_shards = max(math.ceil(n_rows / task_limit(spark, "rowsPerShard")), min(worthwhile, cores // lanes))
+    n_shards = max(fewest, min(worthwhile, cores // lanes))
     draw = shuffle_key(data.seed + 1, "row_id")
     first = F.pmod(draw, F.lit(n_shards)).cast("int") * lanes
     dealt = (

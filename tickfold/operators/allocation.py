@@ -43,8 +43,8 @@ def optimal_weights(
     def solve(block: Group) -> Iterator[Columns]:
         return (_solutions(block, problems) for problems in pose(block, estimation))
 
-    solved = apply_per_group(panel.narrow().series, panel.blocks, "symbol", solve, SOLUTION_COLUMNS)
-    if panel.max_blocks > 1:
+    solved = apply_per_group(panel.narrow().series, panel.keys, "symbol", solve, SOLUTION_COLUMNS)
+    if panel.has_wide_series():
         solved = solved.unionByName(solve_wide(panel.wide(), estimation))
     return solved.select(
         *panel.keys,

@@ -125,7 +125,7 @@ def _measure_pairs(
 
     inputs = [*panel.blocks, *carried, *values]
     found = apply_per_group(panel.series.select(inputs), panel.blocks, "symbol", within, columns).drop("block")
-    if panel.max_blocks == 1:
+    if not panel.has_wide_series():
         return found
     corner = {"first_block": F.least("block", "partner"), "second_block": F.greatest("block", "partner")}
     tile = [*panel.keys, *corner]

@@ -33,7 +33,7 @@ class Panel:
         members: One row per group and ``symbol``. Further columns come along into the series.
         histories: One row per symbol; see :func:`pack_histories`.
         calendars: One row per group, with its ascending ``dates``, ``n_members`` and ``n_blocks``.
-        max_blocks: The number of blocks in the largest group that has series.
+        max_blocks: The number of blocks in the largest group.
         min_dates: Groups with fewer dates have no series.
         history_bytes: The measured size of ``histories``.
     """
@@ -54,17 +54,16 @@ class Panel:
         block_size = block_size or task_limit(members.sparkSession, "membersPerBlock")
         calendars = _calendars(members, histories, keys, shared)
         calendars = materialize(calendars.withColumn("n_blocks", F.ceil(F.col("n_members") / block_size).cast("int")))
-        min_dates = int(shared)
         slots = " + ".join(f"size({value})" for value in _values(histories))
         sizes = histories.selectExpr(f"100 + octet_length(symbol) + 9L * ({slots}) AS bytes", "1 AS n_blocks")
-        sizes = sizes.union(calendars.where(F.size("dates") >= min_dates).selectExpr("0L", "n_blocks"))
+        sizes = sizes.union(calendars.selectExpr("0L", "n_blocks"))
         history_bytes, max_blocks = sizes.agg(F.sum("bytes"), F.max("n_blocks")).first()
-        return cls(tuple(keys), members, histories, calendars, max_blocks or 1, min_dates, history_bytes or 0)
+        return cls(tuple(keys), members, histories, calendars, max_blocks or 1, int(shared), history_bytes or 0)
 
     @property
     def blocks(self) -> list[str]:
-        """The columns that name a block of the series."""
-        return [*self.keys, "block"]
+        """The columns that name a block of the series: just the keys, as long as every group is one block."""
+        return [*self.keys, "block"] if self.max_blocks > 1 else list(self.keys)
 
     @property
     def dated(self) -> DataFrame:
@@ -73,21 +72,23 @@ class Panel:
 
     @cached_property
     def series(self) -> DataFrame:
-        """Members with their ``block``, their group's ``dates``, and arrays such as ``ret`` with a value for each.
+        """Members with their group's ``n_members`` and ``dates``, and arrays such as ``ret`` with a value per date.
 
         The rows come partitioned by block, so grouping by :attr:`blocks` costs no further shuffle.
         Histories that measure little enough are broadcast to the blocks. Otherwise a salted join
         fetches them, as nearly every portfolio asks for the same benchmark.
         """
         spark = self.members.sparkSession
-        sized = self.members.join(self.dated.drop("dates"), list(self.keys))
-        dealt = sized.withColumn("block", F.pmod(F.xxhash64("symbol"), F.col("n_blocks")).cast("int"))
+        dealt, calendars = self.members, self.dated
+        if self.max_blocks > 1:
+            dealt = dealt.join(calendars.drop("dates"), list(self.keys))
+            dealt = dealt.withColumn("block", F.pmod(F.xxhash64("symbol"), F.col("n_blocks")).cast("int"))
+            calendars = calendars.selectExpr(*self.keys, "dates", "explode(sequence(0, n_blocks - 1)) AS block")
         by_block = (task_count(spark), *self.blocks)
         if self.history_bytes <= task_limit(spark, "broadcastBytes"):
             held = dealt.repartition(*by_block).join(F.broadcast(self.histories), "symbol", "left")
         else:
-            held = fan_out_join(dealt, self.histories, "symbol", self.keys, "left").repartition(*by_block)
-        calendars = self.dated.selectExpr(*self.keys, "dates", "explode(sequence(0, n_blocks - 1)) AS block")
+            held = fan_out_join(dealt, self.histories, ["symbol"], self.keys, "left").repartition(*by_block)
         picked = {value: on_dates(value) for value in _values(self.histories)}
         return held.join(calendars, self.blocks).withColumns(picked).drop("first_ts")
 
@@ -119,12 +120,20 @@ class Panel:
 
     def narrow(self) -> Panel:
         """The groups that fit in one block."""
-        return replace(self, calendars=self.calendars.where(F.col("n_blocks") == 1), max_blocks=1)
+        if self.max_blocks == 1:
+            return self
+        calendars = self.calendars.where(F.col("n_blocks") == 1)
+        members = self.members.join(calendars, list(self.keys), "left_semi")
+        return replace(self, members=members, calendars=calendars, max_blocks=1)
 
     def wide(self) -> Panel:
         """The groups that take several blocks."""
         return replace(self, calendars=self.calendars.where(F.col("n_blocks") > 1))
 
+    def has_wide_series(self) -> bool:
+        """Whether any group of several blocks has series."""
+        return self.max_blocks > 1 and not self.wide().dated.isEmpty()
+
     def with_rank(self, rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
         """Number each group's ``rows`` from 1. A plain window will do as long as every group is one block."""
         if self.max_blocks > 1:

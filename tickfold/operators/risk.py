@@ -195,10 +195,10 @@ def rolling_risk(panel: Panel, rebalancing: Rebalancing, periods_per_year: int =
 def _summarise_groups(panel: Panel, summarise: Callable[[Group], Iterable[Columns]], columns: str) -> DataFrame:
     """Apply a summary that is blind to rotations to each whole group, a wide one in its :func:`condensed` form."""
     narrow = panel.narrow().series.withColumn("loading", F.lit(1.0))
-    summaries = apply_per_group(narrow, panel.blocks, "symbol", summarise, columns)
-    if panel.max_blocks > 1:
-        summaries = summaries.union(apply_per_group(condensed(panel), panel.blocks, "symbol", summarise, columns))
-    return summaries.drop("block")
+    summaries = apply_per_group(narrow, panel.keys, "symbol", summarise, columns)
+    if panel.has_wide_series():
+        return summaries.union(apply_per_group(condensed(panel), panel.keys, "symbol", summarise, columns))
+    return summaries
 
 
 def _with_correlation(covariances: DataFrame) -> DataFrame:

@@ -11,19 +11,19 @@ from tickfold.runtime import materialize, task_count, task_limit
 
 
 def fan_out_join(
-    requests: DataFrame, payloads: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+    requests: DataFrame, payloads: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join many narrow ``requests`` to the bulky ``payloads`` of their key, salting popular keys.
+    """Join many narrow ``requests`` to the bulky ``payloads`` of their ``keys``, salting the popular ones.
 
     Adaptive execution judges skew by a join's input and so misses one whose output balloons, as
     when every portfolio asks for the benchmark's history. A key gets as many lanes as its requests
     fill, and its payload is copied once per lane.
     """
     requests_per_lane = task_limit(requests.sparkSession, "requestsPerLane")
-    lanes = requests.groupBy(key).agg(F.ceil(F.count("*") / requests_per_lane).alias("_lanes"))
-    salted = requests.join(lanes, key).withColumn("_lane", F.pmod(F.xxhash64(*spread_by), F.col("_lanes")))
-    copies = payloads.join(lanes, key).withColumn("_lane", F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
-    return salted.drop("_lanes").join(copies.drop("_lanes"), [key, "_lane"], how).drop("_lane")
+    lanes = requests.groupBy(*keys).agg(F.ceil(F.count("*") / requests_per_lane).alias("_lanes"))
+    salted = requests.join(lanes, list(keys)).withColumn("_lane", F.pmod(F.xxhash64(*spread_by), F.col("_lanes")))
+    copies = payloads.join(lanes, list(keys)).withColumn("_lane", F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
+    return salted.drop("_lanes").join(copies.drop("_lanes"), [*keys, "_lane"], how).drop("_lane")
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

@@ -48,27 +48,8 @@ def with_direction(
 
 
 def with_rolling_means(bars: DataFrame, horizons: Sequence[int]) -> DataFrame:
-    """Add ``mean_<h>``, the mean close of this bar and the h-1 before it; null until h bars exist.
-
-    A sliding frame would cost h additions per row, so each sum is a difference of running totals.
-    What the total loses to floating point is carried in a second total, which keeps one wild
-    price from blurring all later means.
-    """
-    if not horizons or min(horizons) < 1:
-        raise ValueError("horizons must be positive numbers of bars")
-
-    def gained(total: str, bars_back: int) -> Column:
-        return F.col(total) - F.lag(total, bars_back, 0.0).over(history())
-
-    totals = bars.withColumns(
-        {"_total": F.sum("close_price").over(_so_far()), "_count": F.row_number().over(history())}
-    )
-    totals = totals.withColumn("_lost", F.col("close_price") - gained("_total", 1))
-    totals = totals.withColumn("_lost", F.sum("_lost").over(_so_far()))
-    means = {
-        f"mean_{h}": F.when(F.col("_count") >= h, (gained("_total", h) + gained("_lost", h)) / h) for h in horizons
-    }
-    return totals.withColumns(means).drop("_total", "_lost", "_count")
+    """Add ``mean_<h>``, the mean close of this bar and the h-1 before it; null until h bars exist."""
+    return _with_running_totals(bars).select(*bars.columns, *(_mean_close(h).alias(f"mean_{h}") for h in horizons))
 
 
 def horizon_columns(horizons: Sequence[int]) -> list[str]:
@@ -82,13 +63,11 @@ def with_horizon_features(bars: DataFrame, horizons: Sequence[int]) -> DataFrame
     ``close_ratio_<h>`` is the close over its h-bar mean. ``trend_<h>`` counts the strict rises
     among the last h changes, which is the sum of the direction labels of the h bars before.
     """
-    rose = F.col("close_price") > F.lag("close_price").over(history())
-    counted = bars.withColumn("_rose", rose).withColumn("_rises", F.count_if("_rose").over(_so_far()))
     features = {}
     for h in horizons:
-        features[f"close_ratio_{h}"] = F.try_divide("close_price", f"mean_{h}")
+        features[f"close_ratio_{h}"] = F.try_divide("close_price", _mean_close(h))
         features[f"trend_{h}"] = F.col("_rises") - F.lag("_rises", h).over(history())
-    return with_rolling_means(counted, horizons).withColumns(features).select(*bars.columns, *features)
+    return _with_running_totals(bars).withColumns(features).select(*bars.columns, *features)
 
 
 def drop_incomplete(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -114,3 +93,30 @@ def interpolate_linear(rows: DataFrame, column: str, filled: str) -> DataFrame:
     progress = F.try_divide(F.col("_place") - before["_place"], after["_place"] - before["_place"])
     between = before["value"] + (after["value"] - before["value"]) * progress
     return neighbours.withColumn(filled, F.coalesce(between, before["value"])).drop("_place", "_before", "_after")
+
+
+def _with_running_totals(bars: DataFrame) -> DataFrame:
+    """Add the running count of bars, of rises, and the running total of closes.
+
+    A sliding frame would cost h additions per row, so each window's sum is a difference of these.
+    What the total loses to floating point is carried in a second total, which keeps one wild
+    price from blurring all later means.
+    """
+    close, earlier = F.col("close_price"), history().rowsBetween(Window.unboundedPreceding, -1)
+    totals = bars.withColumns(
+        {
+            "_count": F.row_number().over(history()),
+            "_total": F.sum(close).over(_so_far()),
+            "_before": F.coalesce(F.sum(close).over(earlier), F.lit(0.0)),
+            "_rose": close > F.lag(close).over(history()),
+        }
+    )
+    lost = close - (F.col("_total") - F.col("_before"))
+    return totals.withColumns({"_lost": F.sum(lost).over(_so_far()), "_rises": F.count_if("_rose").over(_so_far())})
+
+
+def _mean_close(horizon: int) -> Column:
+    if horizon < 1:
+        raise ValueError("horizons must be positive numbers of bars")
+    total, lost = (F.col(name) - F.lag(name, horizon, 0.0).over(history()) for name in ("_total", "_lost"))
+    return F.when(F.col("_count") >= horizon, (total + lost) / horizon)

@@ -45,7 +45,7 @@ def solve_wide(panel: Panel, estimation: Estimation) -> DataFrame:
                 break
             searches = materialize(_advanced(panel, blocks, searches))
         searches = searches.withColumn("status", F.when(F.col("done"), F.col("status")).otherwise("unsettled"))
-        return materialize(_per_block(panel, blocks, searches, _solution, SOLUTION_COLUMNS))
+        return materialize(_per_block(panel, blocks, searches, _solution, SOLUTION_COLUMNS).drop("block"))
 
 
 def _new_searches(panel: Panel, estimation: Estimation) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfold.runtime import cached
+from tickfold.runtime import cached, spread
 from tickfold.sources.bars import BAR_COLUMNS, PRICE_COLUMNS, is_usable, read_bars, read_fetches, rejection_reason
 from tickfold.sources.downloads import as_starting_bars, parse_downloads, unusable_lines, winning_lines
 from tickfold.sources.portfolios import read_members
@@ -49,7 +49,7 @@ def parse_history_downloads(spark: SparkSession, data_dir: str, *, out_dir: str
     """
     outputs = Outputs(spark, out_dir)
     downloads = read_table(spark, data_dir, "history_downloads")
-    with cached(parse_downloads(downloads)) as lines:
+    with cached(parse_downloads(spread(downloads))) as lines:
         parsed = lines.where(F.col("status") == "ok").drop("line")
         stored = outputs.write_all(parsed_bars=parsed, rejected_lines=unusable_lines(lines))
     outputs.write("empty_downloads", downloads.drop("body").join(stored["parsed_bars"], "download_id", "left_anti"))
@@ -68,7 +68,7 @@ def merge_downloads_into_bars(spark: SparkSession, data_dir: str, *, out_dir: st
     prices, loaded = outputs.table("merged_bars", key=["ts", "symbol"]), outputs.table("bars")
     if not prices.exists():
         prices.publish(as_starting_bars(loaded.read() if loaded.exists() else read_bars(spark, data_dir)))
-    with cached(parse_downloads(read_table(spark, data_dir, "history_downloads"))) as lines:
+    with cached(parse_downloads(spread(read_table(spark, data_dir, "history_downloads")))) as lines:
         outputs.table("rejected_lines", key=["download_id", "line_no"]).upsert(unusable_lines(lines))
         prices.upsert(winning_lines(lines, prices.read()))
     return prices.read().select("symbol", "ts", *BAR_COLUMNS, "outcome")

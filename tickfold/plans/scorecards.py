@@ -37,15 +37,20 @@ CONFIDENT = 0.6
 LOWERED = 0.4
 
 
-def read_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bar's close, the next close and its direction."""
-    return with_direction(read_bars(spark, data_dir).select("symbol", "ts", "close_price"))
+def read_outcomes(spark: SparkSession, data_dir: str, calls: DataFrame | None = None) -> DataFrame:
+    """Every bar's close, the next close and its direction; given ``calls``, only from a symbol's first call on."""
+    bars = read_bars(spark, data_dir).select("symbol", "ts", "close_price")
+    if calls is not None:
+        starts = calls.groupBy(F.col("symbol").alias("called")).agg(F.min("ts").alias("first_call"))
+        bars = bars.join(starts, F.expr("symbol = called AND ts >= first_call"), "left_semi")
+    return with_direction(bars)
 
 
 def _scored_calls(spark: SparkSession, data_dir: str, stated: str = "prob_up") -> DataFrame:
     """The calls with a usable ``stated`` column, each beside its known outcome."""
-    outcomes = read_outcomes(spark, data_dir).where(F.col("next_close").isNotNull())
-    return read_calls(spark, data_dir).where(F.col(stated).isNotNull()).join(outcomes, ["symbol", "ts"])
+    calls = read_calls(spark, data_dir)
+    outcomes = read_outcomes(spark, data_dir, calls).where(F.col("next_close").isNotNull())
+    return calls.where(F.col(stated).isNotNull()).join(outcomes, ["symbol", "ts"])
 
 
 def _direction_calls(spark: SparkSession, data_dir: str, threshold: float, inclusive: bool) -> DataFrame:
@@ -59,10 +64,10 @@ def join_forecasts_to_outcomes(spark: SparkSession, data_dir: str, *, threshold:
     """
     calls = read_calls(spark, data_dir)
     spans = calls.groupBy("forecaster", "symbol").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-    outcomes = read_outcomes(spark, data_dir)
-    covered = fan_out_join(spans, outcomes, "symbol", ["forecaster"]).where(
-        F.col("ts").between(F.col("first_ts"), F.col("last_ts"))
-    )
+    # Matching year by year keeps a short span from meeting its symbol's whole history.
+    years = spans.withColumn("year", F.explode(F.sequence(F.year("first_ts"), F.year("last_ts"))))
+    outcomes = read_outcomes(spark, data_dir, calls).withColumn("year", F.year("ts"))
+    covered = fan_out_join(years, outcomes, ["symbol", "year"], ["forecaster"]).where("ts BETWEEN first_ts AND last_ts")
     found = F.when(F.isnull("issued_at"), "bar_only").when(F.isnull("close_price"), "call_only").otherwise("both")
     return calls.join(covered, list(CALL_KEY), "full").select(
         *CALL_KEY,
