@@ -46,6 +46,7 @@ def least_cost(covariance, reward, lower, upper):
 def test_weights_worked_by_hand():
     np.testing.assert_allclose(solve_one(np.diag([1.0, 4.0]), np.zeros(2), 0.0, 1.0), [0.8, 0.2])
     np.testing.assert_allclose(solve_one(np.diag([1.0, 4.0]), np.zeros(2), 0.0, 0.6), [0.6, 0.4])
+    np.testing.assert_allclose(solve_one(np.diag([1.0, 4.0]), np.zeros(2), -1e18, 1e18), [0.8, 0.2])
     np.testing.assert_allclose(fill_best_first(np.array([2, 3, 2]), np.zeros(1), np.full(1, 0.5)), [0.5, 0.5, 0])
 
 

@@ -12,7 +12,7 @@ from tickfold.operators.neighbours import closest_substitutes
 from tickfold.operators.passes import FAN_IN, sum_over_partitions
 from tickfold.operators.skew import fan_out_join, with_rank
 from tickfold.plans import allocation, backtests, market, risk
-from tickfold.runtime import local_table
+from tickfold.runtime import local_table, task_count
 
 JOBS = (
     partial(allocation.efficient_frontier_study, risk_aversions=(0.0, 2.0)),
@@ -53,6 +53,12 @@ def test_block_size_does_not_change_stored_tables(whole, in_blocks, table):
     assert_same_rows(in_blocks.stored(JOBS[0], table), whole.stored(JOBS[0], table), rtol=1e-6, atol=1e-7)
 
 
+def test_one_large_group_does_not_squeeze_the_others_into_one_task(spark, odd_dir):
+    with task_limits(spark, membersPerBlock=4):
+        series = risk.portfolio_panel(spark, odd_dir, "1y", None).narrow().series
+    assert series.rdd.getNumPartitions() == task_count(spark)
+
+
 def test_a_popular_key_is_spread_over_lanes(spark):
     requests = spark.range(900).select("id", F.when(F.col("id") < 600, 0).otherwise(F.col("id")).alias("key"))
     payloads = local_table(spark, [(0, "hot"), (700, "rare"), (5000, "unwanted")], "key bigint, payload string")

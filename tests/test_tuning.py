@@ -38,6 +38,7 @@ SEARCHES = {
     partial(classification.tune_forest_classifier, grid=FORESTS): (SCREENINGS, 0.78),
     classification.tune_multiclass_logistic: (SPECIMENS, 0.87),
     classification.best_fold_forest: (SPECIMENS, 0.87),
+    classification.best_fold_logistic: (SPECIMENS, 0.87),
     partial(classification.tune_network_classifier, grid=NETWORKS): (GLYPHS, 0.82),
     classification.tune_kernel_svm: (GLYPHS, 0.82),
     classification.linear_svm_classifier: (GLYPHS, 0.6),
@@ -54,7 +55,7 @@ def data_dir(request):
 
 @pytest.fixture(scope="module")
 def runs(spark, data_dir):
-    return Runs(spark, data_dir, (COMPARISON, *SEARCHES))
+    return Runs(spark, data_dir, (COMPARISON, classification.masking_stress_scores, *SEARCHES))
 
 
 @pytest.mark.parametrize("job", SEARCHES, ids=job_name)
@@ -84,13 +85,19 @@ def test_screening_calls_follow_the_lowered_threshold(runs):
     assert set(runs[logistic]["cv_score_f2"]) == {runs.stored(logistic, "search_scores")["f2"].max()}
 
 
-def test_the_best_folds_forest_is_the_one_that_was_scored(runs):
-    job = classification.best_fold_forest
+@pytest.mark.parametrize("job", [classification.best_fold_forest, classification.best_fold_logistic], ids=job_name)
+def test_the_best_folds_model_is_the_one_that_was_scored(runs, job):
     own = runs[job].query("fold == best_fold")
     best = runs.stored(job, "fold_scores")["accuracy"].max()
     assert (own["label"] == own["prediction"]).mean() == pytest.approx(best) == own["fold_accuracy"].iat[0]
 
 
+def test_masking_costs_accuracy_on_the_same_held_out_rows(runs):
+    found = runs[classification.masking_stress_scores].set_index("mask_rate")
+    assert set(found["n_calls"]) == {(runs[classification.tune_logistic_screening]["split"] == "test").sum()}
+    assert 0.5 < found["accuracy"][0.5] < found["accuracy"][0.0] and found["accuracy"][0.0] >= 0.8
+
+
 def test_all_families_are_compared_on_the_same_rows(runs):
     found, predictions = runs[COMPARISON].set_index("family"), runs.stored(COMPARISON, "test_predictions")
     assert set(found.index) == {"linear", "penalised", "forest", "network"}

@@ -51,7 +51,7 @@ def solve_bounded(covariance: np.ndarray, reward: np.ndarray, lower: np.ndarray,
     Args:
         covariance: Positive semidefinite matrices, of shape (windows, p, p), scaled to about 1.
         reward: Linear terms, of shape (windows, objectives, p).
-        lower, upper: Feasible bounds per objective, of shape (objectives, 1): both finite or both infinite.
+        lower, upper: Feasible bounds per objective, of shape (objectives, 1). They may be infinite.
 
     Returns:
         Weights in the shape of ``reward``; NaN for a problem that did not settle.
@@ -86,9 +86,9 @@ def _largest(values: np.ndarray) -> np.ndarray:
 
 
 def _starting_point(merit: np.ndarray, lower: np.ndarray, upper: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Feasible weights and which of them are free: a corner under bounds, else equal weights."""
-    bounded, equal = np.isfinite(lower), 1 / merit.shape[-1]
-    weights = fill_best_first(merit, np.where(bounded, lower, equal), np.where(bounded, upper, equal))
+    """Feasible weights and which are free: equal weights or, as few assets get any without shorts, a corner."""
+    long_only, equal = lower >= 0, 1 / merit.shape[-1]
+    weights = fill_best_first(merit, np.where(long_only, lower, equal), np.where(long_only, upper, equal))
     free = (weights > lower) & (weights < upper)
     # The budget needs one free weight to act on, even if that weight rests on a bound.
     return weights, free | (~free.any(axis=-1, keepdims=True) & _largest(weights))

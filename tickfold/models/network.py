@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 
 from tickfold.kernels.network import Network, NetworkSettings
-from tickfold.models.dataset import TrainingSide
+from tickfold.models.dataset import NO_FOLD, TrainingSide
 from tickfold.models.search import CompactSearch, Fit
 from tickfold.models.shards import dealt_shards
 
@@ -52,6 +52,10 @@ class NetworkSearch(CompactSearch):
                 jobs = [run.next_job(shards.n_partitions // shards.lanes, self.data.seed) for run in unfinished]
                 outcomes = zip(unfinished, jobs, shards.total(jobs))
                 unfinished = [run for run, job, sums in outcomes if run.goes_on(job.epochs, sums)]
+            if closing := [run for run in runs if run.owes_an_epoch()]:
+                jobs = [_LocalTraining(*run.best, run.rate, 1, False, (self.data.seed,)) for run in closing]
+                for run, sums in zip(closing, shards.total(jobs)):
+                    run.best = run.averaged(sums)
         return [run.best for run in runs]
 
     def _start(self, fit: Fit) -> _Run:
@@ -69,12 +73,13 @@ class _LocalTraining(NamedTuple):
     weights: np.ndarray
     rate: float
     epochs: int
+    holds_aside: bool
     seed: tuple[int, ...]
 
     def on_shard(self, x: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The count and loss of the watched rows before training, then the count of trained rows times the weights."""
         network, weights = self.network, self.weights.copy()
-        aside = len(x) // 10 if network.settings.early_stopping else 0
+        aside = len(x) // 10 if self.holds_aside else 0
         n_watched, n_trained = aside or len(x), len(x) - aside
         with np.errstate(over="ignore", invalid="ignore"):
             loss = network.total_loss(network.predict(weights, x[:n_watched]), targets[:n_watched])
@@ -94,22 +99,29 @@ class _Run:
     epochs: int = 0
     stalls: int = 0
 
+    def owes_an_epoch(self) -> bool:
+        """Whether this is a final model with rows held aside, which it learns from in one closing epoch."""
+        return self.current.side.fold == NO_FOLD and self.current.network.settings.early_stopping
+
     def next_job(self, n_shards: int, seed: int) -> _LocalTraining:
         settings = self.current.network.settings
         steps_per_epoch = math.ceil(self.current.side.n_rows / n_shards / settings.batch_size)
-        epochs = min(math.ceil(_STEPS_PER_PASS / steps_per_epoch), settings.max_epochs - self.epochs)
-        return _LocalTraining(*self.current, self.rate, epochs, (seed, self.epochs))
+        remaining = settings.max_epochs - self.epochs - self.owes_an_epoch()
+        epochs = min(math.ceil(_STEPS_PER_PASS / steps_per_epoch), remaining)
+        return _LocalTraining(*self.current, self.rate, epochs, settings.early_stopping, (seed, self.epochs))
+
+    def averaged(self, sums: np.ndarray) -> NetworkModel:
+        """The mean of the shards' copies, or the best model so far if any of them diverged."""
+        weights = sums[3:] / sums[2]
+        return self.best._replace(weights=weights.astype(np.float32)) if np.isfinite(weights).all() else self.best
 
     def goes_on(self, epochs: int, sums: np.ndarray) -> bool:
         """Take in the loss that a pass started from and the weights it ended on. False once finished."""
-        (n_watched, total_loss, n_trained), weights = sums[:3], sums[3:]
-        loss = total_loss / n_watched
+        loss = sums[1] / sums[0]
         if not loss < self.best_loss * (1 - _MIN_PROGRESS):
             self.stalls += 1
             self.rate /= 5 if self.current.network.settings.optimiser == "sgd" else 1
         if loss < self.best_loss:
             self.best, self.best_loss = self.current, loss
-        self.epochs += epochs
-        averaged = self.current._replace(weights=(weights / n_trained).astype(np.float32))
-        self.current = averaged if np.isfinite(weights).all() else self.best
+        self.current, self.epochs = self.averaged(sums), self.epochs + epochs
         return epochs > 0 and self.stalls < _MAX_STALLS

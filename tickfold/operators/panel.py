@@ -123,7 +123,9 @@ class Panel:
         if self.max_blocks == 1:
             return self
         calendars = self.calendars.where(F.col("n_blocks") == 1)
-        members = self.members.join(calendars, list(self.keys), "left_semi")
+        # Unless stored, this join's few bytes would decide how many tasks the series gets, as Spark
+        # drops a repartition by the keys that rows are already partitioned by.
+        members = materialize(self.members.join(calendars, list(self.keys), "left_semi"))
         return replace(self, members=members, calendars=calendars, max_blocks=1)
 
     def wide(self) -> Panel:

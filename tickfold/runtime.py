@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 # The most that one task is given. The Spark setting ``spark.tickfold.<name>`` overrides each.
 TASK_LIMITS = {
-    "broadcastBytes": 128 * 2**20,
+    "broadcastBytes": 64 * 2**20,
     "requestsPerLane": 2000,
     "membersPerBlock": 512,
     "symbolsPerTile": 4096,
