@@ -154,6 +154,13 @@ def test_pruning_a_deep_tree_equals_growing_a_small_one():
     np.testing.assert_allclose(deep.value[deep.pruned(4, 25)[deep.leaves(x)]], small.value[small.leaves(x)])
 
 
+def test_floating_point_noise_does_not_reshape_a_forest():
+    rng = np.random.default_rng(3)
+    x, y = rng.integers(1, 9, size=(300, 3)) / 7, rng.integers(2, size=300)
+    noisy = x * (1 + 1e-15 * rng.normal(size=x.shape))
+    np.testing.assert_array_equal(*(ForestLearner(ForestSettings()).fit(seen, y).predict(x) for seen in (x, noisy)))
+
+
 def test_a_grid_shares_trees_and_gives_each_forest_its_own_votes():
     forests = [ForestSettings(**candidate) for candidate in expand_grid(FOREST_GRID)]
     grid = ForestGrid(forests, n_features=30)

@@ -19,6 +19,8 @@ VALUE_CRITERIA = ("squared_error", "absolute_error")
 _FEATURE_RULES = {"sqrt": math.sqrt, "log2": math.log2, "all": int}
 # Cutting after the last bin leaves a node whole.
 _NO_CUT = BINS - 1
+# Values that agree in this many bits are never split apart, so floating-point noise cannot reshape a tree.
+_SIGNIFICANT_BITS = 26
 
 
 @dataclass(frozen=True)
@@ -279,7 +281,9 @@ def _entropy(total: np.ndarray, *class_counts: np.ndarray) -> np.ndarray:
 
 def _bin_edges(values: np.ndarray) -> np.ndarray:
     """Upper edges of about equally full bins, midway between distinct values and padded with infinity."""
-    distinct, counts = np.unique(values, return_counts=True)
+    fraction, exponent = np.frexp(values)
+    denoised = np.ldexp(np.rint(np.ldexp(fraction, _SIGNIFICANT_BITS)), exponent - _SIGNIFICANT_BITS)
+    distinct, counts = np.unique(denoised, return_counts=True)
     last = np.arange(len(distinct) - 1)
     if len(distinct) > BINS:
         quantiles = np.searchsorted(np.cumsum(counts), np.arange(1, BINS) * len(values) / BINS)
