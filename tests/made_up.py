@@ -162,6 +162,7 @@ def _forecasts(rng: np.random.Generator) -> Iterator[tuple]:
     yield "mute", "AAA", SESSIONS[-5], None, None, moment(1)
 
 
+# Made-up responses, corrupted on purpose.
 _HEADER = "Date,Open,High,Low,Close,Volume,Dividends,Stock Splits"
 _ODD_LINES = (
     f"{_HEADER},Capital Gains",

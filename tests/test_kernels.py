@@ -187,6 +187,14 @@ def test_a_training_step_follows_the_numerical_gradient(activation, classifies):
     np.testing.assert_allclose(start - stepped, slopes, atol=1e-5)
 
 
+def test_early_stopping_keeps_a_network_from_learning_noise():
+    rng = np.random.default_rng(7)
+    x, y = rng.normal(size=(800, 15)), rng.integers(2, size=800).astype(float)
+    learners = (NetworkLearner(NetworkSettings(early_stopping=stops), classifies=True) for stops in (True, False))
+    stopped, unstopped = (learner.fit(x[:600], y[:600]).predict(x[600:]).std() for learner in learners)
+    assert stopped < 0.7 * unstopped
+
+
 @pytest.mark.parametrize("learner", [ForestLearner(ForestSettings()), NetworkLearner(NetworkSettings(), True)])
 def test_learners_find_a_pattern_that_no_line_can(learner):
     x = np.random.default_rng(6).normal(size=(1000, 2))

@@ -16,8 +16,8 @@ from tickfold.functions import metrics
 from tickfold.models.dataset import Dataset
 from tickfold.models.forest import ForestSearch
 from tickfold.models.linear import LogisticSearch
+from tickfold.models.mllib import FeatureScaler
 from tickfold.models.network import NetworkSearch
-from tickfold.models.pipeline import FeatureScaler
 from tickfold.models.search import expand_grid, first_best
 from tickfold.models.svm import SvmSearch
 from tickfold.plans import classification, custom_search, regression

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tickfold.functions import metrics
 from tickfold.functions.metrics import Confusion
-from tickfold.models.pipeline import EstimatorSearch, FeatureScaler
+from tickfold.models.mllib import EstimatorSearch, FeatureScaler
 from tickfold.models.search import Grid
 from tickfold.plans import tuning
 from tickfold.runtime import concurrently, local_table
