@@ -7,7 +7,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from tests.running import job_name, task_limits
-from tickfold.plans import allocation, backtests, prices, risk, scorecards
+from tickfold.plans import allocation, backtests, market, prices, risk, scorecards
 from tickfold.runtime import materialize
 
 
@@ -51,6 +51,12 @@ def test_histories_are_broadcast_only_within_the_limit(spark, odd_dir):
         assert "_lane" in plan_of(risk.aligned_return_panel(spark, odd_dir))
 
 
+def test_size_estimates_do_not_compound_over_the_steps_of_a_search(spark, odd_dir):
+    with task_limits(spark, membersPerBlock=4):
+        plan = plan_of(market.market_min_variance(spark, odd_dir), "cost")
+    assert "sizeInBytes" in plan and not re.search(r"sizeInBytes=[0-9.]+E\+[0-9]{3}", plan)
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     materialize(spark.range(1))
     assert spark.conf.get("spark.checkpoint.dir") in spark.sparkContext.getCheckpointDir()

@@ -70,7 +70,7 @@ class DualSearch(NamedTuple):
         free = (weights > self.min_weight) & (weights < self.max_weight)
         movable = exposure[:, free]
         moments = [weights @ block.means, weights @ weights, block.x @ weights]
-        newton = [movable @ weights[free], exposure @ (weights * ~free), movable @ movable.T]
+        newton = [movable @ weights[free], exposure @ (weights * ~free), (movable @ movable.T)[_lower(len(movable))]]
         return np.concatenate([along @ cost, *moments, *newton], axis=None)
 
     def advanced(self, sums: np.ndarray) -> DualSearch:
@@ -103,8 +103,9 @@ class DualSearch(NamedTuple):
 
     def _with_newton_move(self, sums: np.ndarray) -> DualSearch:
         size, magnitude = len(self.prices), self._magnitude()
-        (exp_return, squares), series, free, resting, gram = np.split(sums, np.cumsum([2, size - 1, size, size]))
-        gram = gram.reshape(size, size)
+        (exp_return, squares), series, free, resting, half = np.split(sums, np.cumsum([2, size - 1, size, size]))
+        gram = np.empty((size, size))
+        gram[_lower(size)] = gram.T[_lower(size)] = half
 
         def newton(softness: float) -> tuple[np.ndarray, float]:
             """The move to the optimum if the same weights stay free, and how far it takes them."""
@@ -124,3 +125,8 @@ class DualSearch(NamedTuple):
             move, _ = newton(softness)
         variance = self.scale * series @ series + self.ridge * squares
         return self._replace(move=move, softness=softness, done=bool(done), exp_return=exp_return, variance=variance)
+
+
+def _lower(size: int) -> np.ndarray:
+    """The half of a symmetric matrix that is sent."""
+    return np.tri(size, dtype=bool)

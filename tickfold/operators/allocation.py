@@ -44,8 +44,8 @@ def optimal_weights(
         return (_solutions(block, problems) for problems in pose(block, estimation))
 
     solved = apply_per_group(panel.narrow().series, panel.keys, "symbol", solve, SOLUTION_COLUMNS)
-    if panel.has_wide_series():
-        solved = solved.unionByName(solve_wide(panel.wide(), estimation))
+    if n_blocks := panel.count_wide_blocks():
+        solved = solved.unionByName(solve_wide(panel.wide(), n_blocks, estimation))
     return solved.select(
         *panel.keys,
         *(["rebalance_ts"] if estimation.rebalancing else []),

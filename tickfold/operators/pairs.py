@@ -68,6 +68,8 @@ def strong_pairs(panel: Panel, threshold: float, min_dates: int = 2, carry: Sequ
         count, correlation = pairwise_correlation(date_matrix(left), date_matrix(right))
         return {"n_dates": count, "correlation": correlation, "keep": (count >= min_dates) & (correlation >= threshold)}
 
+    if panel.max_blocks > 1:
+        panel = panel.with_members(panel.members.join(panel.histories.select("symbol"), "symbol", "left_semi"))
     columns = "n_dates bigint, correlation double"
     return _measure_pairs(panel.with_min_dates(min_dates), ["ret"], measure, columns, with_itself=False, carry=carry)
 
@@ -125,7 +127,7 @@ def _measure_pairs(
 
     inputs = [*panel.blocks, *carried, *values]
     found = apply_per_group(panel.series.select(inputs), panel.blocks, "symbol", within, columns).drop("block")
-    if not panel.has_wide_series():
+    if not panel.count_wide_blocks():
         return found
     corner = {"first_block": F.least("block", "partner"), "second_block": F.greatest("block", "partner")}
     tile = [*panel.keys, *corner]

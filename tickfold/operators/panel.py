@@ -132,9 +132,9 @@ class Panel:
         """The groups that take several blocks."""
         return replace(self, calendars=self.calendars.where(F.col("n_blocks") > 1))
 
-    def has_wide_series(self) -> bool:
-        """Whether any group of several blocks has series."""
-        return self.max_blocks > 1 and not self.wide().dated.isEmpty()
+    def count_wide_blocks(self) -> int:
+        """The number of blocks in all groups that take several and have series."""
+        return 0 if self.max_blocks == 1 else self.wide().dated.agg(F.sum("n_blocks")).first()[0] or 0
 
     def with_rank(self, rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
         """Number each group's ``rows`` from 1. A plain window will do as long as every group is one block."""

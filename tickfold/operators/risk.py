@@ -77,7 +77,9 @@ def condensed(panel: Panel, carry: Sequence[str] = ()) -> DataFrame:
     kept = ["symbol", "n_members", "n_blocks", "dates", *carry]
 
     def rotate(members: Group) -> Iterator[Columns]:
-        factor = np.linalg.qr(np.column_stack([members["ret"], members["loading"]]), mode="r")
+        factor = np.column_stack([members["ret"], members["loading"]])
+        if len(factor) > factor.shape[1]:
+            factor = np.linalg.qr(factor, mode="r")
         heads = {name: members.table[name][: len(factor)].combine_chunks() for name in kept}
         yield heads | {"ret": arrow_lists(factor[:, :-1]), "loading": factor[:, -1]}
 
@@ -196,7 +198,7 @@ def _summarise_groups(panel: Panel, summarise: Callable[[Group], Iterable[Column
     """Apply a summary that is blind to rotations to each whole group, a wide one in its :func:`condensed` form."""
     narrow = panel.narrow().series.withColumn("loading", F.lit(1.0))
     summaries = apply_per_group(narrow, panel.keys, "symbol", summarise, columns)
-    if panel.has_wide_series():
+    if panel.count_wide_blocks():
         return summaries.union(apply_per_group(condensed(panel), panel.keys, "symbol", summarise, columns))
     return summaries
 

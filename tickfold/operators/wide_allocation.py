@@ -9,6 +9,7 @@ All searches advance together as the rows of a DataFrame, which is stored after
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,10 +21,11 @@ from tickfold.operators.panel import Panel, date_matrix
 from tickfold.operators.passes import sum_vectors
 from tickfold.operators.problems import SETTINGS, SOLUTION_COLUMNS, Estimation, pose
 from tickfold.operators.risk import condensed
-from tickfold.runtime import cached, materialize, task_count
+from tickfold.runtime import cached, core_count, materialize, materialize_step, task_count
 
 # Most searches take 5 to 30 steps. One that has not ended after this many is reported as 'unsettled'.
 MAX_STEPS = 500
+_LEAST_SEARCHES_PER_LANE = 4
 
 # The columns of a search, besides the group's keys, ``stop`` and ``objective``, which name it.
 _PROBLEM = (
@@ -35,17 +37,47 @@ _PROGRESS = (
 )
 
 
-def solve_wide(panel: Panel, estimation: Estimation) -> DataFrame:
-    """One row per problem and member, with its ``mean_return`` and ``weight`` and the portfolio's moments."""
-    series = panel.series.drop("dates", *SETTINGS)
-    searches = materialize(_new_searches(panel, estimation))
-    with cached(series.repartition(task_count(series.sparkSession), *panel.blocks)) as blocks:
-        for _ in range(MAX_STEPS):
+def solve_wide(panel: Panel, n_blocks: int, estimation: Estimation) -> DataFrame:
+    """One row per problem and member, with its ``mean_return`` and ``weight`` and the portfolio's moments.
+
+    If the panel's ``n_blocks`` are too few for the cores, each is copied into lanes that share its searches.
+    """
+    spark = panel.members.sparkSession
+    searches = materialize_step(_new_searches(panel, estimation))
+    n_open = searches.where(~F.col("done")).count()
+    lanes = max(1, min(2 * core_count(spark) // n_blocks, n_open // _LEAST_SEARCHES_PER_LANE))
+    copies = panel.series.drop("dates", *SETTINGS).withColumn("lane", F.explode(F.lit(list(range(lanes)))))
+    with cached(copies.repartition(task_count(spark), *panel.blocks, "lane")) as series:
+        blocks = _Blocks(panel, series, lanes)
+        for _ in range(MAX_STEPS if n_open else 0):
+            searches = materialize_step(_advanced(blocks, searches))
             if searches.where(~F.col("done")).isEmpty():
                 break
-            searches = materialize(_advanced(panel, blocks, searches))
         searches = searches.withColumn("status", F.when(F.col("done"), F.col("status")).otherwise("unsettled"))
-        return materialize(_per_block(panel, blocks, searches, _solution, SOLUTION_COLUMNS).drop("block"))
+        return materialize(blocks.apply(searches, _solution, SOLUTION_COLUMNS).drop("block"))
+
+
+class _Blocks(NamedTuple):
+    """A panel's cached series, with one copy for each of the ``lanes``."""
+
+    panel: Panel
+    series: DataFrame
+    lanes: int
+
+    def apply(self, searches: DataFrame, compute: Callable[..., Columns], columns: str) -> DataFrame:
+        """Show every block the searches of its group, and gather the ``columns`` that ``compute`` makes of each."""
+
+        def run(members: Group, rows: Group) -> Iterator[Columns]:
+            if len(members):
+                returns, views = date_matrix(members), date_matrix(members, "view") if "view" in members else None
+                for row in rows.slices(1):
+                    search = _search_in(row)
+                    yield compute(row, search, search.block(returns, views), members)
+
+        lane = F.pmod(F.xxhash64("stop", "objective"), F.lit(self.lanes)).cast("int").alias("lane")
+        requests = searches.select("*", lane, F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block"))
+        keys = [*self.panel.blocks, "lane"]
+        return apply_per_cogroup(self.series, requests, keys, "symbol", run, columns).drop("lane")
 
 
 def _new_searches(panel: Panel, estimation: Estimation) -> DataFrame:
@@ -82,7 +114,7 @@ def _new_searches(panel: Panel, estimation: Estimation) -> DataFrame:
     )
 
 
-def _advanced(panel: Panel, blocks: DataFrame, searches: DataFrame) -> DataFrame:
+def _advanced(blocks: _Blocks, searches: DataFrame) -> DataFrame:
     """The searches after one more step of each that is not done."""
 
     def contribute(row: Group, search: DualSearch, block: Block, _: Group) -> Columns:
@@ -93,10 +125,10 @@ def _advanced(panel: Panel, blocks: DataFrame, searches: DataFrame) -> DataFrame
         unchanged = {name: row[name] for name in row.table.column_names}
         yield unchanged | search._asdict() | {"prices": arrow_lists(search.prices), "move": arrow_lists(search.move)}
 
-    identity = [*panel.keys, "stop", "objective"]
+    identity = [*blocks.panel.keys, "stop", "objective"]
     unfinished = searches.where(~F.col("done"))
-    partials = _per_block(panel, blocks, unfinished, contribute, "stop int, objective int, vector array<double>")
-    sums = sum_vectors(partials.withColumnRenamed("block", "part"), identity, panel.max_blocks)
+    partials = blocks.apply(unfinished, contribute, "stop int, objective int, vector array<double>")
+    sums = sum_vectors(partials.withColumnRenamed("block", "part"), identity, blocks.panel.max_blocks)
     return apply_per_cogroup(sums, searches, identity, "part", advance, f"{_PROBLEM}, {_PROGRESS}")
 
 
@@ -113,17 +145,3 @@ def _solution(row: Group, search: DualSearch, block: Block, members: Group) -> C
 
 def _search_in(row: Group) -> DualSearch:
     return DualSearch(*map(row.first, DualSearch._fields))
-
-
-def _per_block(panel: Panel, blocks: DataFrame, searches: DataFrame, compute: Callable, columns: str) -> DataFrame:
-    """Show every block the searches of its group, and gather the ``columns`` that ``compute`` makes of each."""
-
-    def run(members: Group, rows: Group) -> Iterator[Columns]:
-        if len(members):
-            returns, views = date_matrix(members), date_matrix(members, "view") if "view" in members else None
-            for row in rows.slices(1):
-                search = _search_in(row)
-                yield compute(row, search, search.block(returns, views), members)
-
-    requests = searches.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    return apply_per_cogroup(blocks, requests, panel.blocks, "symbol", run, columns)

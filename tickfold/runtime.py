@@ -73,6 +73,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_step(rows: DataFrame) -> DataFrame:
+    """Store the state of a loop as a table in the shared folder.
+
+    A checkpoint would keep the plan's size estimate. Every join multiplies estimates, so their
+    digits would double with each step until planning takes longer than the work.
+    """
+    path = new_run_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the passes of one fit. Lost blocks are recomputed."""
