@@ -12,7 +12,7 @@ from tests import brute_force
 from tickfold.kernels.covariance import RiskModel, pairwise_correlation
 from tickfold.kernels.dual import DualSearch
 from tickfold.kernels.linear import solve_hinge, solve_penalised
-from tickfold.kernels.network import Network, NetworkSettings
+from tickfold.kernels.network import Network, NetworkSettings, Pace
 from tickfold.kernels.quadratic import fill_best_first, solve_bounded
 from tickfold.kernels.trees import ForestSettings, TreeGrower
 from tickfold.models.forest_grid import ForestGrid
@@ -175,10 +175,10 @@ def test_a_grid_shares_trees_and_gives_each_forest_its_own_votes():
 @pytest.mark.parametrize("classifies", [True, False])
 def test_a_training_step_follows_the_numerical_gradient(activation, classifies):
     rng = np.random.default_rng(4)
-    network = Network(NetworkSettings((4, 3), activation, "sgd", l2=0.0), 3, 2, classifies)
+    network = Network(NetworkSettings((4, 3), activation, "sgd"), 3, 2, classifies)
     x, targets, start = rng.normal(size=(8, 3)), np.eye(2)[rng.integers(2, size=8)], network.initial_weights(rng)
     stepped = start.copy()
-    list(islice(network.train(stepped, x, targets, 1.0, rng), 1))
+    list(islice(network.train(stepped, x, targets, Pace(rate=1.0, l2=0.0), rng), 1))
 
     def loss(weights):
         return network.total_loss(network.predict(weights, x), targets) / len(x)
@@ -187,6 +187,19 @@ def test_a_training_step_follows_the_numerical_gradient(activation, classifies):
     np.testing.assert_allclose(start - stepped, slopes, atol=1e-5)
 
 
+@pytest.mark.parametrize("n_outputs", [1, 3])
+def test_a_stack_of_networks_trains_like_each_alone(n_outputs):
+    rng = np.random.default_rng(5)
+    network = Network(NetworkSettings((6, 4), batch_size=20), 3, n_outputs, classifies=n_outputs > 1)
+    x, targets = rng.normal(size=(50, 3)), np.eye(3)[rng.integers(3, size=50), :n_outputs]
+    paces, start = [Pace(0.01, 0.0), Pace(0.01, 5.0), Pace(0.002, 0.0)], network.initial_weights(rng)
+    stacked, alone = np.tile(start, (3, 1)), np.tile(start, (3, 1))
+    for weights, pace in [(stacked, Pace(*zip(*paces))), *zip(alone, paces)]:
+        list(islice(network.train(weights, x, targets, pace, np.random.default_rng(0)), 10))
+    np.testing.assert_allclose(stacked, alone, atol=1e-5)
+    assert np.linalg.norm(stacked[1]) < np.linalg.norm(stacked[0])
+
+
 def test_early_stopping_keeps_a_network_from_learning_noise():
     rng = np.random.default_rng(7)
     x, y = rng.normal(size=(800, 15)), rng.integers(2, size=800).astype(float)

@@ -5,9 +5,10 @@ MLlib's perceptron cannot do regression and offers no choice of activation, opti
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -25,6 +26,13 @@ _MOMENTUM, _ADAM_MEMORY = 0.9, 0.999
 _Layers = list[tuple[np.ndarray, np.ndarray]]
 
 
+class Pace(NamedTuple):
+    """A learning rate and an L2 strength or, for a stack of networks, one of each per network."""
+
+    rate: float | Sequence[float]
+    l2: float | Sequence[float]
+
+
 @dataclass(frozen=True)
 class NetworkSettings:
     """The shape of a network and how it is trained.
@@ -48,10 +56,12 @@ class NetworkSettings:
     def __post_init__(self):
         if self.activation not in _ACTIVATIONS or self.optimiser not in _LEARNING_RATES:
             raise ValueError(f"unknown activation or optimiser in {self}")
+        if self.max_epochs < 1 or self.batch_size < 1:
+            raise ValueError("a network needs at least one epoch and one row per batch")
 
-    def initial_rate(self) -> float:
-        """The learning rate to start from."""
-        return self.learning_rate or _LEARNING_RATES[self.optimiser]
+    def initial_pace(self) -> Pace:
+        """The learning rate and penalty to start with."""
+        return Pace(self.learning_rate or _LEARNING_RATES[self.optimiser], self.l2)
 
 
 @dataclass(frozen=True)
@@ -59,7 +69,8 @@ class Network:
     """An architecture whose weights are one flat vector, so that Spark can average them.
 
     A classifier has a softmax output and one-hot targets; a regressor a linear one and squared
-    error. Inside, signals have one line per unit and one column per row.
+    error. Inside, signals have one line per unit and one column per row. Weights may have a leading
+    axis: a stack of networks that see the same batches, and whose results then have that axis too.
     """
 
     settings: NetworkSettings
@@ -74,20 +85,23 @@ class Network:
 
     def predict(self, weights: np.ndarray, x: np.ndarray) -> np.ndarray:
         """Class probabilities or values, one column per output."""
-        return self._forward(self._layers(weights), _single(x).T)[-1].T.astype(float)
+        return self._forward(self._layers(weights), _single(x).T)[-1].mT.astype(float)
 
-    def total_loss(self, outputs: np.ndarray, targets: np.ndarray) -> float:
+    def total_loss(self, outputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The summed cross-entropy or half squared error."""
         if self.classifies:
-            return float(-np.log((outputs * targets).sum(axis=1) + 1e-30).sum())
-        return float(((outputs - targets) ** 2).sum() / 2)
+            return -np.log((outputs * targets).sum(axis=-1) + 1e-30).sum(axis=-1)
+        return ((outputs - targets) ** 2).sum(axis=(-2, -1)) / 2
 
     def train(
-        self, weights: np.ndarray, x: np.ndarray, targets: np.ndarray, rate: float, rng: np.random.Generator
-    ) -> Iterator[float]:
+        self, weights: np.ndarray, x: np.ndarray, targets: np.ndarray, pace: Pace, rng: np.random.Generator
+    ) -> Iterator[np.ndarray]:
         """Update ``weights`` in place, one shuffled epoch each time the mean training loss is asked for."""
         x, targets, size = _single(x), targets.astype(np.float32), self.settings.batch_size
-        gradient = np.zeros_like(weights)
+        rate, l2 = (np.asarray(value, np.float32)[..., None] for value in pace)
+        gradient, decay = np.zeros_like(weights), l2 * np.ones_like(weights)
+        for _, bias in self._layers(decay):
+            bias[...] = 0
         layers, slopes = self._layers(weights), self._layers(gradient)
         steps = _adam_steps(gradient, rate) if self.settings.optimiser == "adam" else _momentum_steps(gradient, rate)
         while True:
@@ -96,8 +110,10 @@ class Network:
             for start in range(0, len(x), size):
                 batch = slice(start, start + size)
                 outputs.append(self._backward(layers, slopes, x[batch].T, targets[batch].T))
+                gradient += decay * weights
+                gradient /= outputs[-1].shape[-1]
                 weights -= next(steps)
-            yield self.total_loss(np.hstack(outputs).T, targets) / len(x)
+            yield self.total_loss(np.concatenate(outputs, axis=-1).mT, targets) / len(x)
 
     def _sizes(self) -> list[tuple[int, int]]:
         return list(pairwise((self.n_inputs, *self.settings.hidden, self.n_outputs)))
@@ -106,8 +122,8 @@ class Network:
         """Views of a flat vector as each layer's matrix and bias."""
         layers = []
         for n_in, n_out in self._sizes():
-            matrix, bias, flat = np.split(flat, [n_in * n_out, (n_in + 1) * n_out])
-            layers.append((matrix.reshape(n_out, n_in), bias[:, None]))
+            matrix, bias, flat = np.split(flat, [n_in * n_out, (n_in + 1) * n_out], axis=-1)
+            layers.append((matrix.reshape(*bias.shape, n_in), bias[..., None]))
         return layers
 
     def _forward(self, layers: _Layers, inputs: np.ndarray) -> list[np.ndarray]:
@@ -117,27 +133,26 @@ class Network:
             z += bias
             signals.append(activate(z) if len(signals) < len(layers) else z)
         if self.classifies:
-            odds = np.exp(signals[-1] - signals[-1].max(axis=0))
-            signals[-1] = odds / odds.sum(axis=0)
+            odds = np.exp(signals[-1] - signals[-1].max(axis=-2, keepdims=True))
+            signals[-1] = odds / odds.sum(axis=-2, keepdims=True)
         return signals
 
     def _backward(self, layers: _Layers, slopes: _Layers, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Write one mini-batch's gradient into ``slopes`` and return its outputs."""
-        n_rows, slope_of = inputs.shape[1], _ACTIVATIONS[self.settings.activation][1]
+        """Write the gradient of one mini-batch's summed loss into ``slopes`` and return its outputs."""
         *signals, outputs = self._forward(layers, inputs)
-        error, ones = (outputs - targets) / n_rows, np.ones((n_rows, 1), np.float32)
+        error, ones = outputs - targets, np.ones((inputs.shape[1], 1), np.float32)
         for depth in reversed(range(len(layers))):
-            matrix, (matrix_slope, bias_slope) = layers[depth][0], slopes[depth]
-            np.dot(error, signals[depth].T, out=matrix_slope)
-            np.dot(error, ones, out=bias_slope)
-            matrix_slope += self.settings.l2 / n_rows * matrix
+            backwards, (matrix_slope, bias_slope) = layers[depth][0].mT, slopes[depth]
+            np.matmul(error, signals[depth].mT, out=matrix_slope)
+            np.matmul(error, ones, out=bias_slope)
             if depth:
-                error = np.dot(matrix.T, error)
-                error *= slope_of(signals[depth])
+                # For a single unit the two are the same, but the matrix product is slow.
+                error = backwards * error if error.shape[-2] == 1 else backwards @ error
+                error *= _ACTIVATIONS[self.settings.activation][1](signals[depth])
         return outputs
 
 
-def _momentum_steps(gradient: np.ndarray, rate: float) -> Iterator[np.ndarray]:
+def _momentum_steps(gradient: np.ndarray, rate: np.ndarray) -> Iterator[np.ndarray]:
     """The step to take for whatever ``gradient`` holds each time one is asked for."""
     velocity = np.zeros_like(gradient)
     while True:
@@ -146,7 +161,7 @@ def _momentum_steps(gradient: np.ndarray, rate: float) -> Iterator[np.ndarray]:
         yield rate * velocity
 
 
-def _adam_steps(gradient: np.ndarray, rate: float) -> Iterator[np.ndarray]:
+def _adam_steps(gradient: np.ndarray, rate: np.ndarray) -> Iterator[np.ndarray]:
     """Momentum steps, each divided by the running size of its gradient (Kingma and Ba, 2015)."""
     energy = np.zeros_like(gradient)
     for count, step in enumerate(_momentum_steps(gradient, rate), start=1):

@@ -2,22 +2,23 @@
 
 In each pass every shard trains a copy of each network for a few epochs on its own rows, and Spark
 averages the copies (McMahan and others, 2017). All candidates and folds share the passes.
+Progress is judged by the loss that the copies reach on their own shards' watched rows.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 
-from tickfold.kernels.network import Network, NetworkSettings
+from tickfold.kernels.network import Network, NetworkSettings, Pace
 from tickfold.models.dataset import NO_FOLD, TrainingSide
 from tickfold.models.search import CompactSearch, Fit
-from tickfold.models.shards import dealt_shards
+from tickfold.models.shards import Shards, dealt_shards
 
 # Averaging short runs wastes steps, so shards are kept long and spare cores take other models.
 _MIN_SHARD_ROWS = 131_072
@@ -46,82 +47,106 @@ class NetworkSearch(CompactSearch):
     """Multilayer classifiers or regressors. The grid's parameters are those of :class:`NetworkSettings`."""
 
     def _fit(self, fits: Sequence[Fit]) -> list[NetworkModel]:
-        runs = unfinished = [self._start(fit) for fit in fits]
-        with dealt_shards(self.data, len(runs), _MIN_SHARD_ROWS) as shards:
-            while unfinished:
-                jobs = [run.next_job(shards.n_partitions // shards.lanes, self.data.seed) for run in unfinished]
-                outcomes = zip(unfinished, jobs, shards.total(jobs))
-                unfinished = [run for run, job, sums in outcomes if run.goes_on(job.epochs, sums)]
-            if closing := [run for run in runs if run.owes_an_epoch()]:
-                jobs = [_LocalTraining(*run.best, run.rate, 1, False, (self.data.seed,)) for run in closing]
-                for run, sums in zip(closing, shards.total(jobs)):
-                    run.best = run.averaged(sums)
+        runs = [self._start(fit) for fit in fits]
+        with dealt_shards(self.data, len(_stacks(runs)), _MIN_SHARD_ROWS) as shards:
+            while stacks := _stacks([run for run in runs if run.epochs_left()]):
+                self._train(shards, stacks, closing=False)
+            if stacks := _stacks([run for run in runs if run.owes_an_epoch()]):
+                self._train(shards, stacks, closing=True)
         return [run.best for run in runs]
 
     def _start(self, fit: Fit) -> _Run:
         settings, data = NetworkSettings(**fit.params), self.data
         network = Network(settings, data.n_features, len(data.classes) if data.classifies else 1, data.classifies)
-        model = NetworkModel(fit.side, network, network.initial_weights(np.random.default_rng(data.seed)))
-        return _Run(model, model, settings.initial_rate())
+        weights = network.initial_weights(np.random.default_rng(data.seed))
+        return _Run(NetworkModel(fit.side, network, weights), weights, settings.initial_pace())
+
+    def _train(self, shards: Shards, stacks: list[list[_Run]], closing: bool) -> None:
+        """One pass. A ``closing`` one trains each run's best model for an epoch on all rows."""
+        jobs = []
+        for stack in stacks:
+            first = stack[0]
+            jobs.append(
+                _LocalTraining(
+                    side=first.best.side,
+                    network=first.best.network,
+                    weights=np.stack([run.best.weights if closing else run.weights for run in stack]),
+                    pace=Pace(*zip(*(run.pace for run in stack))),
+                    epochs=1 if closing else first.epochs_per_pass(shards.n_partitions // shards.lanes),
+                    holds_aside=first.settings.early_stopping and not closing,
+                    seed=(self.data.seed, 0 if closing else first.epochs),
+                )
+            )
+        for stack, job, totals in zip(stacks, jobs, shards.total(jobs)):
+            for run, sums in zip(stack, totals.reshape(len(stack), -1)):
+                (n_watched, total_loss, n_trained), weights = np.split(sums, [3])
+                run.record(job.epochs, (weights / n_trained).astype(np.float32), total_loss / n_watched, closing)
 
 
 class _LocalTraining(NamedTuple):
-    """What each shard does for one model in one pass."""
+    """What each shard does for one stack of models in one pass."""
 
     side: TrainingSide
     network: Network
     weights: np.ndarray
-    rate: float
+    pace: Pace
     epochs: int
     holds_aside: bool
     seed: tuple[int, ...]
 
     def on_shard(self, x: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The count and loss of the watched rows before training, then the count of trained rows times the weights."""
+        """Per model: the count and loss of the watched rows, then the count of trained rows times the weights."""
         network, weights = self.network, self.weights.copy()
         aside = len(x) // 10 if self.holds_aside else 0
         n_watched, n_trained = aside or len(x), len(x) - aside
         with np.errstate(over="ignore", invalid="ignore"):
-            loss = network.total_loss(network.predict(weights, x[:n_watched]), targets[:n_watched])
-            training = network.train(weights, x[aside:], targets[aside:], self.rate, np.random.default_rng(self.seed))
+            training = network.train(weights, x[aside:], targets[aside:], self.pace, np.random.default_rng(self.seed))
             list(islice(training, self.epochs))
-        return np.concatenate([[n_watched, loss, n_trained], n_trained * weights.astype(float)])
+            losses = network.total_loss(network.predict(weights, x[:n_watched]), targets[:n_watched])
+        return np.column_stack([[(n_watched, loss, n_trained) for loss in losses], n_trained * weights.astype(float)])
 
 
 @dataclass
 class _Run:
-    """The progress of one model: the ``current`` average of the shards' copies, and the ``best`` so far."""
+    """The progress of one model: the ``best`` so far, and the ``weights`` that the last pass averaged to."""
 
-    current: NetworkModel
     best: NetworkModel
-    rate: float
+    weights: np.ndarray
+    pace: Pace
     best_loss: float = math.inf
     epochs: int = 0
     stalls: int = 0
 
+    @property
+    def settings(self) -> NetworkSettings:
+        return self.best.network.settings
+
     def owes_an_epoch(self) -> bool:
         """Whether this is a final model with rows held aside, which it learns from in one closing epoch."""
-        return self.current.side.fold == NO_FOLD and self.current.network.settings.early_stopping
-
-    def next_job(self, n_shards: int, seed: int) -> _LocalTraining:
-        settings = self.current.network.settings
-        steps_per_epoch = math.ceil(self.current.side.n_rows / n_shards / settings.batch_size)
-        remaining = settings.max_epochs - self.epochs - self.owes_an_epoch()
-        epochs = min(math.ceil(_STEPS_PER_PASS / steps_per_epoch), remaining)
-        return _LocalTraining(*self.current, self.rate, epochs, settings.early_stopping, (seed, self.epochs))
-
-    def averaged(self, sums: np.ndarray) -> NetworkModel:
-        """The mean of the shards' copies, or the best model so far if any of them diverged."""
-        weights = sums[3:] / sums[2]
-        return self.best._replace(weights=weights.astype(np.float32)) if np.isfinite(weights).all() else self.best
-
-    def goes_on(self, epochs: int, sums: np.ndarray) -> bool:
-        """Take in the loss that a pass started from and the weights it ended on. False once finished."""
-        loss = sums[1] / sums[0]
+        return self.best.side.fold == NO_FOLD and self.settings.early_stopping
+
+    def epochs_left(self) -> int:
+        return self.settings.max_epochs - self.epochs - self.owes_an_epoch() if self.stalls < _MAX_STALLS else 0
+
+    def epochs_per_pass(self, n_shards: int) -> int:
+        steps_per_epoch = math.ceil(self.best.side.n_rows / n_shards / self.settings.batch_size)
+        return min(math.ceil(_STEPS_PER_PASS / steps_per_epoch), self.epochs_left())
+
+    def record(self, epochs: int, weights: np.ndarray, loss: float, closing: bool) -> None:
+        """Take in the outcome of a pass. One that diverged is undone."""
         if not loss < self.best_loss * (1 - _MIN_PROGRESS):
             self.stalls += 1
-            self.rate /= 5 if self.current.network.settings.optimiser == "sgd" else 1
-        if loss < self.best_loss:
-            self.best, self.best_loss = self.current, loss
-        self.current, self.epochs = self.averaged(sums), self.epochs + epochs
-        return epochs > 0 and self.stalls < _MAX_STALLS
+            if self.settings.optimiser == "sgd":
+                self.pace = self.pace._replace(rate=self.pace.rate / 5)
+        self.epochs += epochs
+        self.weights = weights if np.isfinite(weights).all() else self.best.weights
+        if closing or loss < self.best_loss:
+            self.best, self.best_loss = self.best._replace(weights=self.weights), loss
+
+
+def _stacks(runs: Sequence[_Run]) -> list[list[_Run]]:
+    """The runs in groups that differ only in their penalty, and so can share every mini-batch."""
+    stacks = {}
+    for run in runs:
+        stacks.setdefault((run.best.side.fold, repr(replace(run.settings, l2=0))), []).append(run)
+    return list(stacks.values())

@@ -8,7 +8,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickfold.operators.panel import Panel, on_dates, pack_histories
+from tickfold.operators.histories import on_dates, pack_histories
+from tickfold.operators.panel import Panel
 from tickfold.operators.timeseries import with_returns
 from tickfold.runtime import core_count, materialize, task_limit
 

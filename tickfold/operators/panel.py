@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickfold.operators.grouped import Group
+from tickfold.operators.histories import group_calendars, history_size, on_dates, pack_histories, packed_values
 from tickfold.operators.skew import fan_out_join, with_rank
 from tickfold.operators.timeseries import with_returns
 from tickfold.runtime import concurrently, materialize, task_count, task_limit
@@ -31,7 +32,7 @@ class Panel:
     Attributes:
         keys: The columns that name a group, such as a portfolio.
         members: One row per group and ``symbol``. Further columns come along into the series.
-        histories: One row per symbol; see :func:`pack_histories`.
+        histories: One row per symbol; see :mod:`tickfold.operators.histories`.
         calendars: One row per group, with its ascending ``dates``, ``n_members`` and ``n_blocks``.
         max_blocks: The number of blocks in the largest group.
         min_dates: Groups with fewer dates have no series.
@@ -52,13 +53,13 @@ class Panel:
     ) -> Panel:
         """Each group on the dates on which all its members have a return or, unless ``shared``, any has a value."""
         block_size = block_size or task_limit(members.sparkSession, "membersPerBlock")
-        calendars = _calendars(members, histories, keys, shared)
+        calendars = group_calendars(members, histories, keys, shared)
         calendars = materialize(calendars.withColumn("n_blocks", F.ceil(F.col("n_members") / block_size).cast("int")))
-        slots = " + ".join(f"size({value})" for value in _values(histories))
-        sizes = histories.selectExpr(f"100 + octet_length(symbol) + 9L * ({slots}) AS bytes", "1 AS n_blocks")
-        sizes = sizes.union(calendars.selectExpr("0L", "n_blocks"))
+        sizes = histories.select(history_size(histories).alias("bytes"))
+        sizes = sizes.unionByName(calendars.select("n_blocks"), allowMissingColumns=True)
         history_bytes, max_blocks = sizes.agg(F.sum("bytes"), F.max("n_blocks")).first()
-        return cls(tuple(keys), members, histories, calendars, max_blocks or 1, int(shared), history_bytes or 0)
+        min_dates = 1 if shared else 0
+        return cls(tuple(keys), members, histories, calendars, max_blocks or 1, min_dates, history_bytes or 0)
 
     @property
     def blocks(self) -> list[str]:
@@ -89,7 +90,7 @@ class Panel:
             held = dealt.repartition(*by_block).join(F.broadcast(self.histories), "symbol", "left")
         else:
             held = fan_out_join(dealt, self.histories, ["symbol"], self.keys, "left").repartition(*by_block)
-        picked = {value: on_dates(value) for value in _values(self.histories)}
+        picked = {value: on_dates(value) for value in packed_values(self.histories)}
         return held.join(calendars, self.blocks).withColumns(picked).drop("first_ts")
 
     def rows(self, *values: str) -> DataFrame:
@@ -159,19 +160,6 @@ def outer_panel(members: DataFrame, bars: DataFrame, keys: Sequence[str] = PORTF
     return Panel.line_up(*_stored_inputs(members, bars, ["close_price", "ret"]), keys, shared=False)
 
 
-def pack_histories(rows: DataFrame, values: Sequence[str]) -> DataFrame:
-    """One row per symbol: each of ``values`` as an array with a slot for every day from ``first_ts`` on."""
-    gap = "array_repeat(double(null), coalesce(datediff(point.ts, get(points, place - 1).ts) - 1, 0))"
-    by_day = (f"flatten(transform(points, (point, place) -> {gap} || array(point.{v}))) AS {v}" for v in values)
-    packed = rows.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("ts", *values))).alias("points"))
-    return packed.selectExpr("symbol", "points[0].ts AS first_ts", *by_day)
-
-
-def on_dates(value: str) -> Column:
-    """The slots of a packed history that belong to the row's ``dates``."""
-    return F.expr(f"transform(dates, day -> get({value}, datediff(day, first_ts)))")
-
-
 def date_matrix(members: Group, value: str = "ret") -> np.ndarray:
     """Inside a task: one array column of a block's series, with dates along rows and members along columns."""
     return members[value].T
@@ -181,39 +169,3 @@ def _stored_inputs(members: DataFrame, bars: DataFrame, values: Sequence[str]) -
     """The members and the packed histories of their symbols, so that the bars are scanned only once."""
     held = with_returns(bars).join(members.select("symbol").distinct(), "symbol", "left_semi")
     return concurrently(members.sparkSession, materialize, [members, pack_histories(held, values)])
-
-
-def _values(histories: DataFrame) -> list[str]:
-    return [name for name in histories.columns if name not in ("symbol", "first_ts")]
-
-
-def _calendars(members: DataFrame, histories: DataFrame, keys: Sequence[str], shared: bool) -> DataFrame:
-    """Each group's ``n_members`` and ``dates``.
-
-    A symbol's calendar is a bitmap in words of 64 days, and an ordinary aggregate combines those
-    of a group's members. Every member also brings an empty word, whose count is the group's size.
-    """
-    value = "ret" if shared else _values(histories)[0]
-    bitmaps = histories.withColumn("first_day", F.unix_date("first_ts")).selectExpr(
-        "symbol",
-        f"""transform(
-            sequence(shiftright(first_day, 6), shiftright(first_day + size({value}), 6)),
-            word -> named_struct('word', word, 'bits', aggregate(
-                sequence(0, 63),
-                0L,
-                (bits, bit) -> nvl2(get({value}, 64 * word + bit - first_day), bits | shiftleft(1L, bit), bits)
-            ))
-        ) AS words""",
-    )
-    combined = (
-        members.join(bitmaps, "symbol", "left")
-        .selectExpr(*keys, "inline(coalesce(words, array()) || array(null))")
-        .groupBy(*keys, "word")
-        .agg(F.count("*").alias("n"), (F.bit_and if shared else F.bit_or)("bits").alias("bits"))
-        .groupBy(*keys)
-        .agg(F.max("n").alias("n_members"), F.sort_array(F.collect_list(F.struct("word", "n", "bits"))).alias("words"))
-    )
-    counted = "filter(words, w -> w.n = n_members)" if shared else "words"
-    marked = "filter(sequence(0, 63), bit -> getbit(w.bits, bit) = 1)"
-    dates = f"flatten(transform({counted}, w -> transform({marked}, bit -> date_from_unix_date(64 * w.word + bit))))"
-    return combined.selectExpr(*keys, "n_members", f"{dates} AS dates")

@@ -1,7 +1,7 @@
 """Batch jobs, which each module lists in ``__all__``.
 
-A job takes a session and a folder of input tables and returns its main result.
-A job with an ``out_dir`` argument also stores its tables there, or in a new folder under
-``spark.checkpoint.dir`` if none is given. The ``*_sql`` modules restate results in DuckDB SQL,
-as independent definitions for the tests to compare with.
+A job takes a session and a folder of input tables and returns its main result. One with an
+``out_dir`` argument also stores its tables there, or in a new folder under ``spark.checkpoint.dir``
+if none is given. The ``*_sql`` modules restate results in DuckDB SQL, as independent definitions
+for the tests to compare with.
 """

@@ -106,8 +106,8 @@ class Shared:
         return cloudpickle.loads(self._pickled.value)
 
     def release(self) -> None:
-        """Free the executors' copies."""
-        self._pickled.unpersist()
+        """Free all copies, once no job needs the value any more."""
+        self._pickled.destroy()
 
 
 def local_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:

@@ -3,8 +3,9 @@
 Plain Parquet has neither an atomic overwrite nor a merge. Here every write goes to a new folder
 ``commit=<n>/kind=<kind>`` and counts only once Spark has marked it complete, so a stopped write is
 invisible and nothing is ever overwritten or deleted. A 'snapshot' holds the whole table, 'changes'
-hold upserted rows, and a 'digest' stands for all changes since the snapshot. Commits older than
-the last snapshot are no longer read and can be expired. A table has one writer at a time.
+hold upserted rows, and a 'digest' stands for all changes since the snapshot. Commits that a
+later snapshot or digest stands for are no longer read and can be expired. A table has one writer
+at a time.
 """
 
 from __future__ import annotations
