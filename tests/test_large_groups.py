@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests import made_up
 from tests.frames import assert_same_rows, collect
 from tests.running import Runs, job_name, task_limits
 from tickfold.operators.neighbours import closest_substitutes
@@ -53,6 +54,25 @@ def test_block_size_does_not_change_stored_tables(whole, in_blocks, table):
     assert_same_rows(in_blocks.stored(JOBS[0], table), whole.stored(JOBS[0], table), rtol=1e-6, atol=1e-7)
 
 
+def test_a_group_with_more_members_than_dates_and_more_blocks_than_one_task_merges(spark, tmp_path):
+    rng, sessions = np.random.default_rng(2), made_up.SESSIONS[-12:]
+    common, symbols = rng.normal(0, 0.02, 12), [f"S{number}" for number in range(3 * FAN_IN)]
+    bars = (bar for symbol in symbols for bar in made_up.walk(symbol, sessions, common + rng.normal(0, 0.02, 12)))
+    made_up.write_table(tmp_path, "daily_bars", bars)
+    made_up.write_table(tmp_path, "portfolio_members", [(1, symbol, 1) for symbol in symbols])
+    jobs = (
+        partial(market.market_min_variance, benchmark="S0"),
+        partial(risk.rolling_risk_windows, lookback=6, frequency=2),
+        risk.covariance_conditioning,
+    )
+    whole = Runs(spark, str(tmp_path), jobs)
+    with task_limits(spark, membersPerBlock=2):
+        in_blocks = Runs(spark, str(tmp_path), jobs)
+    for job in jobs:
+        assert whole[job].iloc[:, -1].notna().any()
+        assert_same_rows(in_blocks[job], whole[job], atol=1e-9)
+
+
 def test_one_large_group_does_not_squeeze_the_others_into_one_task(spark, odd_dir):
     with task_limits(spark, membersPerBlock=4):
         series = risk.portfolio_panel(spark, odd_dir, "1y", None).narrow().series

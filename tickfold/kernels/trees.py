@@ -233,38 +233,50 @@ def _best_cuts(
     level: _Level, totals: np.ndarray, bins: np.ndarray, settings: ForestSettings
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each node, a merit that ranks like its best gain and is 0 without one, and the bin to cut after."""
-    # Deep nodes fill few of their bins, so only the occupied cells (node, bin) are tallied.
-    n_nodes = len(level.size)
-    key = level.per_row(np.arange(n_nodes) * BINS) + bins
-    occupied, numbering = np.zeros(n_nodes * BINS, bool), np.empty(n_nodes * BINS, np.int32)
-    occupied[key] = True
-    cells = np.flatnonzero(occupied)
-    numbering[cells] = place = np.arange(len(cells))
-    cell_of_row, node = numbering[key].astype(np.intp), cells // BINS
-
-    def on_both_sides(amount: np.ndarray | int, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        tally = np.zeros(len(cells), np.int64)
-        np.add.at(tally, cell_of_row, amount)
-        after = total.cumsum()[node] - tally.cumsum()
-        return total[node] - after, after
+    n_nodes, amounts, sums = len(level.size), list(level.amounts), list(totals)
+    counts_rows = settings.min_leaf > 1 and settings.bootstrap
+    if counts_rows:
+        amounts, sums = [*amounts, 1], [*sums, level.size]
+    cells, tallies = _tally(level.per_row(np.arange(n_nodes) * BINS) + bins, n_nodes * BINS, amounts)
+    node = cells // BINS
+    right = [total.cumsum()[node] - tally.cumsum() for total, tally in zip(sums, tallies)]
+    left = [total[node] - after for total, after in zip(sums, right)]
+    n_rows = (left.pop(), right.pop()) if counts_rows else (left[0], right[0])
 
-    left, right = zip(*map(on_both_sides, level.amounts, totals))
     if settings.criterion == "entropy":
         gain = _entropy(*totals)[node] - _entropy(*left) - _entropy(*right)
     else:
         gain = _squares_removed(left, right)
     if settings.min_leaf > 1:
-        n_rows = on_both_sides(1, level.size) if settings.bootstrap else (left[0], right[0])
         gain *= np.minimum(*n_rows) >= settings.min_leaf
 
     # Positive floats rank like their bit patterns, whose low half can then carry the cell's place.
     best = np.zeros(n_nodes, np.int64)
-    np.maximum.at(best, node, gain.view(np.int64) & -(1 << 32) | place)
+    np.maximum.at(best, node, gain.view(np.int64) & -(1 << 32) | np.arange(len(cells)))
     winner = best & (1 << 32) - 1
     return best >> 32, (cells[winner] + cells.take(winner + 1, mode="clip") - 1) // 2 % BINS
 
 
-def _squares_removed(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...]) -> np.ndarray:
+def _tally(cell_of_row: np.ndarray, n_cells: int, amounts: list) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The cells that hold a row, and each amount's sum in them. The first amount is positive."""
+    cells = None
+    if n_cells > len(cell_of_row):
+        # Deep nodes fill few of their bins, so there the occupied cells are renumbered first.
+        occupied, numbering = np.zeros(n_cells, bool), np.empty(n_cells, np.int32)
+        occupied[cell_of_row] = True
+        cells = np.flatnonzero(occupied)
+        numbering[cells] = np.arange(len(cells))
+        cell_of_row, n_cells = numbering[cell_of_row].astype(np.intp), len(cells)
+    tallies = np.zeros((len(amounts), n_cells), np.int64)
+    for tally, amount in zip(tallies, amounts):
+        np.add.at(tally, cell_of_row, amount)
+    if cells is None:
+        cells = np.flatnonzero(tallies[0] > 0)
+        tallies = tallies.take(cells, axis=1)
+    return cells, list(tallies)
+
+
+def _squares_removed(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """The fall in squared error, or in Gini impurity for classes, times the weight of the node."""
     n_left, n_right = left[0].astype(float), right[0].astype(float)
     gaps = [before * n_right - after * n_left for before, after in zip(left[1:], right[1:])]

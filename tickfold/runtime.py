@@ -37,10 +37,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         # A whole daily history should fit in a window's plain buffer.
         "spark.sql.windowExec.buffer.in.memory.threshold": "32768",
-        # The jobs build many small plans, and these three make planning and compiling them cheaper.
+        # The jobs build many small plans, and these settings make planning and compiling them cheaper.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.ui.explainMode": "simple",
     }
     builder = SparkSession.builder.appName("tickfold").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
