@@ -31,6 +31,16 @@ def test_upserts_add_replace_and_remove(spark, table):
     assert dict(table.read(near=rows(spark, b=0, c=0)).collect()) == {"b": 20}
 
 
+def test_reading_near_a_batch_filters_the_scan_even_by_sentinel_dates(spark, tmp_path, capsys):
+    days = [date.min, date(2025, 1, 1), date.max]
+    table = StoredTable(spark, f"{tmp_path}/table", ["ts"])
+    table.upsert(local_table(spark, zip(days), "ts date"))
+    found = table.read(near=local_table(spark, zip(days[::2]), "ts date"))
+    found.explain("formatted")
+    assert "PushedFilters: [In(ts" in capsys.readouterr().out
+    assert sorted(collect(found)["ts"]) == days[::2]
+
+
 def test_a_write_that_fails_is_invisible(spark, table):
     table.publish(rows(spark, a=1))
     failing = spark.range(4).select(F.col("id").cast("string"), (F.lit(6) % F.col("id")).cast("int").alias("value"))

@@ -150,6 +150,12 @@ def test_the_scaler_uses_training_statistics_and_refuses_missing_columns(spark):
         model.transform(rows.drop("b"))
 
 
+@pytest.mark.parametrize("values", [(1e300, 1.0, 2.0), (1.7e308, -1.7e308, 1.7e308)])
+def test_features_too_large_to_standardise_are_refused(spark, values):
+    with pytest.raises(ValueError, match=r"too large to standardise in columns \[1\]"):
+        FeatureScaler(["a", "b"]).fit(local_table(spark, enumerate(values), "a int, b double"))
+
+
 def test_grids_are_pooled_in_order_and_the_first_best_wins():
     assert expand_grid([{"a": [1, 2], "b": [3]}, {"c": [4]}]) == [{"a": 1, "b": 3}, {"a": 2, "b": 3}, {"c": 4}]
     assert first_best([math.nan, 0.5, 0.5]) == 1

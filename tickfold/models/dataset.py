@@ -16,6 +16,7 @@ from tickfold.operators.sampling import RowOrder, bounded_sample, class_sizes, w
 
 # Stands for the fold to leave out when a model learns from all training rows.
 NO_FOLD = -1
+_LARGEST_SQUARABLE = 1e150
 
 
 class TrainingSide(NamedTuple):
@@ -35,6 +36,13 @@ class TrainingSide(NamedTuple):
     label_range: tuple[float, float]
     classes: np.ndarray | None
 
+    def scalable(self) -> TrainingSide:
+        """This side, unless a value is so large that its square overflows and nothing can be standardised."""
+        overflowed = np.flatnonzero(~np.isfinite([*(self.mean + self.scale), self.label_mean + self.label_scale]))
+        if len(overflowed):
+            raise ValueError(f"values too large to standardise in columns {overflowed.tolist()}, the label being last")
+        return self
+
     def imputed(self, x: np.ndarray) -> np.ndarray:
         """The features with missing values set to the training means."""
         return np.where(np.isnan(x), self.mean, x)
@@ -138,6 +146,7 @@ class Dataset:
         count, low, high = merged(size, "sum"), merged(moments["min"], "min"), merged(moments["max"], "max")
         mean = np.clip(merged(size * average, "sum") / np.maximum(count, 1), low, high)
         squares = merged(size * (moments["var_pop"] + (average - mean[place]) ** 2), "sum")
+        squares[np.maximum(-low, high) > _LARGEST_SQUARABLE] = np.inf
         varies = (low < high) & (squares > 0)
         scale = np.where(varies, np.sqrt(squares / max(count[-1], 1)), 1.0)
         return TrainingSide(

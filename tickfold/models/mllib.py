@@ -37,7 +37,7 @@ class FeatureScaler(Estimator, HasInputCols, HasOutputCol, DefaultParamsReadable
         columns = self.getInputCols()
         require_columns(dataset.columns, columns, "the training input")
         rows = dataset.select(feature_array(columns).alias("features"), F.lit(0.0).alias("label"))
-        side = Dataset.whole(rows, len(columns), classifies=False).sides[NO_FOLD]
+        side = Dataset.whole(rows, len(columns), classifies=False).sides[NO_FOLD].scalable()
         return FeatureScalerModel()._set(
             inputCols=columns, outputCol=self.getOutputCol(), means=side.mean.tolist(), scales=side.scale.tolist()
         )

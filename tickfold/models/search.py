@@ -167,7 +167,7 @@ class CompactSearch(Search):
         """The model of each (candidate, fold left out), trained the first time it is asked for."""
         new = [key for key in wanted if key not in self._fitted]
         if new:
-            fits = [Fit(self.candidates[candidate], self._side(fold)) for candidate, fold in new]
+            fits = [Fit(self.candidates[candidate], self._side(fold).scalable()) for candidate, fold in new]
             self._fitted.update(zip(new, self._fit(fits)))
         return [self._fitted[key] for key in wanted]
 

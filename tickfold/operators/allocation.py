@@ -71,6 +71,7 @@ def _solutions(members: Group, problems: Problems) -> Columns:
     with np.errstate(all="ignore"):
         weights = np.where(solvable, _weights(problems, np.where(solvable, means[:, None, :], 0.0)), np.nan)
         variance = problems.risk.variance_of(weights)[..., None]
+    weights = np.where(np.isnan(variance), np.nan, weights)
     return {
         "rebalance_ts": problems.rebalance_ts[:, None, None],
         "objective": np.arange(len(problems.lower))[:, None],

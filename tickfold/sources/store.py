@@ -13,7 +13,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.runtime import concurrently, new_run_folder
@@ -76,10 +76,7 @@ class StoredTable:
             changes = self._latest_changes(commits[1:])
             untouched = rows.join(changes, self.key, "left_anti")
             rows = untouched.select(rows.columns).union(changes.where("_present").select(rows.columns))
-        if near is None:
-            return rows
-        values = [value for (value,) in near.select(self.key[0]).distinct().take(_MAX_FILTER_VALUES + 1)]
-        return rows.where(F.col(self.key[0]).isin(values)) if len(values) <= _MAX_FILTER_VALUES else rows
+        return rows if near is None else rows.where(_among_few(near, self.key[0]))
 
     def _latest_changes(self, commits: list[str]) -> DataFrame:
         if not self.key:
@@ -142,6 +139,17 @@ class Outputs:
         return dict(zip(tables, concurrently(self.spark, lambda name: self.write(name, tables[name]), tables)))
 
 
+def _among_few(rows: DataFrame, name: str) -> Column:
+    """Whether a column has one of the values it has in ``rows``; always true if those are too many.
+
+    The values travel as text, as Python's dates do not cover Spark's.
+    """
+    texts = rows.select(F.col(name).cast("string")).distinct().take(_MAX_FILTER_VALUES + 1)
+    if len(texts) > _MAX_FILTER_VALUES:
+        return F.lit(True)
+    return F.col(name).isin([F.lit(text).cast(rows.schema[name].dataType.simpleString()) for (text,) in texts])
+
+
 def _locate(spark: SparkSession, path: str):
     """A path and its Hadoop file system, which may be any that Spark can reach."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
