@@ -1,5 +1,6 @@
 """Stored tables, and the jobs that must survive being repeated or stopped."""
 
+import re
 from datetime import date
 
 import pytest
@@ -28,16 +29,16 @@ def test_upserts_add_replace_and_remove(spark, table):
     table.upsert(rows(spark, b=20, d=4), replacing=rows(spark, b=0, c=0))
     table.upsert(rows(spark, d=None))
     assert dict(table.read().collect()) == {"a": 1, "b": 20, "d": None}
-    assert dict(table.read(near=rows(spark, b=0, c=0)).collect()) == {"b": 20}
+    assert dict(table.matching(rows(spark, b=0, c=0)).collect()) == {"b": 20}
 
 
-def test_reading_near_a_batch_filters_the_scan_even_by_sentinel_dates(spark, tmp_path, capsys):
+def test_matching_a_batch_filters_the_scan_even_by_sentinel_dates(spark, tmp_path, capsys):
     days = [date.min, date(2025, 1, 1), date.max]
     table = StoredTable(spark, f"{tmp_path}/table", ["ts"])
     table.upsert(local_table(spark, zip(days), "ts date"))
-    found = table.read(near=local_table(spark, zip(days[::2]), "ts date"))
+    found = table.matching(local_table(spark, zip(days[::2]), "ts date"))
     found.explain("formatted")
-    assert "PushedFilters: [In(ts" in capsys.readouterr().out
+    assert re.search(r"PushedFilters: .*In\(ts", capsys.readouterr().out)
     assert sorted(collect(found)["ts"]) == days[::2]
 
 

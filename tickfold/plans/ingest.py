@@ -70,7 +70,7 @@ def merge_downloads_into_bars(spark: SparkSession, data_dir: str, *, out_dir: st
         prices.publish(as_starting_bars(loaded.read() if loaded.exists() else read_bars(spark, data_dir)))
     with cached(parse_downloads(spread(read_table(spark, data_dir, "history_downloads")))) as lines:
         outputs.table("rejected_lines", key=["download_id", "line_no"]).upsert(unusable_lines(lines))
-        prices.upsert(winning_lines(lines, prices.read()))
+        prices.upsert(winning_lines(lines, prices.matching(lines)))
     return prices.read().select("symbol", "ts", *BAR_COLUMNS, "outcome")
 
 

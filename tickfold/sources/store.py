@@ -62,12 +62,8 @@ class StoredTable:
         if n_commits >= MAX_CHANGE_COMMITS:
             self._compact()
 
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The last snapshot with all later changes applied.
-
-        With ``near``, rows whose first key column has a value not found there may be left out. A
-        job that joins a small batch to the table then skips most of its files' pages.
-        """
+    def read(self) -> DataFrame:
+        """The last snapshot with all later changes applied."""
         commits = self._live_commits()
         if not commits:
             raise FileNotFoundError(f"no completed write under {self.path}")
@@ -76,7 +72,16 @@ class StoredTable:
             changes = self._latest_changes(commits[1:])
             untouched = rows.join(changes, self.key, "left_anti")
             rows = untouched.select(rows.columns).union(changes.where("_present").select(rows.columns))
-        return rows if near is None else rows.where(_among_few(near, self.key[0]))
+        return rows
+
+    def matching(self, batch: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``batch`` in the key columns it has, which must include the first.
+
+        A small batch spares the table a shuffle and, if it has few values in the first column, most of the scan.
+        """
+        shared = [name for name in self.key if name in batch.columns]
+        near = self.read().where(_among_few(batch, self.key[0]))
+        return near.join(batch.select(shared).distinct(), shared, "left_semi").select(near.columns)
 
     def _latest_changes(self, commits: list[str]) -> DataFrame:
         if not self.key:

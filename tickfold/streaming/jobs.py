@@ -53,11 +53,12 @@ def stream_bar_upserts(
 
     def merge(fetched: DataFrame) -> None:
         log.upsert(fetched.select(log.key).distinct())
-        versions = fetched
         if bars.exists():
-            stored = bars.read(near=fetched).join(fetched.select(BAR_KEY).distinct(), BAR_KEY, "left_semi")
-            versions = fetched.union(stored.select(fetched.columns))
-        counts = log.read(near=fetched).groupBy(BAR_KEY).agg(F.count("*").alias("n_fetches"))
+            touched = fetched.select(BAR_KEY)
+            versions, seen = fetched.union(bars.matching(touched).select(fetched.columns)), log.matching(touched)
+        else:
+            versions, seen = fetched, log.read()
+        counts = seen.groupBy(BAR_KEY).agg(F.count("*").alias("n_fetches"))
         bars.upsert(latest_fetches(versions).withColumn("usable", is_usable()).join(counts, BAR_KEY))
 
     return run_stream(stream_table(spark, data_dir, "daily_bars", files_per_batch), merge, bars, every)
@@ -81,7 +82,7 @@ def stream_latest_features(
 
     def refresh(fetched: DataFrame) -> None:
         symbols = _merge_closes(closes, fetched)
-        bars = with_positions(closes.read(near=symbols).where(is_usable()).join(symbols, "symbol", "left_semi"))
+        bars = with_positions(closes.matching(symbols).where(is_usable()))
         recent = with_horizon_features(with_returns(bars.where(F.col("from_end") <= max(horizons) + 1)), horizons)
         newest = recent.where(F.col("from_end") == 1).select(*BAR_KEY, "close_price", "ret", *horizon_columns(horizons))
         features.upsert(newest, replacing=symbols)
@@ -107,7 +108,7 @@ def stream_portfolio_risk(
     def refresh(fetched: DataFrame) -> None:
         holders = members.join(_merge_closes(closes, fetched), "symbol", "left_semi").select(*PORTFOLIO).distinct()
         affected = materialize(members.join(holders, list(PORTFOLIO), "left_semi"))
-        panel = shared_panel(affected, closes.read(near=affected).where(is_usable()))
+        panel = shared_panel(affected, closes.matching(affected).where(is_usable()))
         daily = panel.rows("ret").groupBy(*PORTFOLIO, "ts").agg(F.avg("ret").alias("ret"))
         figures.upsert(performance_stats(daily, PORTFOLIO, F.max("ts").alias("last_ts")), replacing=affected)
 
@@ -140,8 +141,7 @@ def stream_forecast_scores(
         prediction = call_at("prob_up", threshold, inclusive=True).alias("prediction")
         upsert_newer(calls, latest_calls(issued).select(month_start, *CALL_KEY, prediction, "issued_at"), "issued_at")
         touched = materialize(issued.select("forecaster", month_start).distinct())
-        standing = calls.read(near=touched).dropna(subset="prediction").join(touched, scores.key, "left_semi")
-        judged = standing.join(labels.read(near=touched), labels.key)
+        judged = calls.matching(touched).dropna(subset="prediction").join(labels.matching(touched), labels.key)
         monthly = judged.groupBy(scores.key).agg(
             *(count.alias(name) for name, count in counts._asdict().items()),
             counts.precision().alias("precision_score"),

@@ -40,7 +40,7 @@ def run_stream(
 def upsert_newer(table: StoredTable, arrived: DataFrame, version: str) -> None:
     """Upsert those of the ``arrived`` rows that are new, or later in the column ``version`` than the stored ones."""
     if table.exists():
-        stored = table.read(near=arrived).select(*table.key, F.col(version).alias("_stored"))
+        stored = table.matching(arrived).select(*table.key, F.col(version).alias("_stored"))
         is_newer = F.col("_stored").isNull() | (F.col(version) > F.col("_stored"))
         arrived = arrived.join(stored, table.key, "left").where(is_newer).select(arrived.columns)
     table.upsert(arrived)
