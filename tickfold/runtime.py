@@ -68,6 +68,13 @@ def new_run_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/tickfold-{uuid.uuid4().hex}"
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """A path as a full URI, on the file system where Spark would look for it."""
+    context = spark.sparkContext
+    place = context._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(place).toUri().toASCIIString()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -75,12 +82,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_step(rows: DataFrame) -> DataFrame:
-    """Store the state of a loop as a table in the shared folder.
+    """Store an intermediate result as a table, beside the application's checkpoints in the shared folder.
 
-    A checkpoint would keep the plan's size estimate. Every join multiplies estimates, so their
-    digits would double with each step until planning takes longer than the work.
+    Unlike a checkpoint, a table is compressed, is read by column and has a true size. A checkpoint
+    keeps the plan's estimate, whose digits a loop of joins would double with each step.
     """
-    path = new_run_folder(rows.sparkSession)
+    shared_folder(rows.sparkSession)
+    path = f"{rows.sparkSession.sparkContext.getCheckpointDir()}/steps/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -111,6 +119,22 @@ class Shared:
         self._pickled.destroy()
 
 
+class PerWorker:
+    """An object that each Python worker builds once from bounded arguments and keeps from task to task."""
+
+    def __init__(self, spark: SparkSession, build: Callable, *arguments: Any):
+        self._slot = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps((build, arguments))})
+
+    @property
+    def value(self) -> Any:
+        """The object, inside a task."""
+        slot = self._slot.value
+        if "built" not in slot:
+            build, arguments = cloudpickle.loads(slot["recipe"])
+            slot["built"] = build(*arguments)
+        return slot["built"]
+
+
 def local_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
     """A DataFrame of a few rows at hand, such as coefficients, with the columns of a DDL string."""
     schema = StructType.fromDDL(columns)
