@@ -1,4 +1,4 @@
-"""A join and a ranking that stay balanced when one key holds a large share of the rows."""
+"""Joins, ranks and running totals that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -26,18 +26,30 @@ def fan_out_join(
     return salted.drop("_lanes").join(copies.drop("_lanes"), [*keys, "_lane"], how).drop("_lane")
 
 
+def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
+    """Mark ``rows`` for a broadcast join if they are within the session's limit, else leave them to a shuffle."""
+    return F.broadcast(rows) if measured_bytes <= task_limit(rows.sparkSession, "broadcastBytes") else rows
+
+
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number the rows of each group from 1 along a tie-free ``order``, however large a group is.
+    """Number the rows of each group from 1 along a tie-free ``order``, however large a group is."""
+    return with_running_total(rows, keys, order, F.lit(1), name).withColumn(name, F.col(name).cast("int"))
+
+
+def with_running_total(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amount: Column, name: str
+) -> DataFrame:
+    """Add up ``amount`` within each group along a tie-free ``order``, each row included.
 
-    The rows are cut into sorted ranges of equal size, numbered within each range, and shifted by
-    the size of the group's earlier ranges. The ranges come from a sample, so they are stored
+    The rows are cut into sorted ranges of equal size, added up within each range, and shifted by
+    the total of the group's earlier ranges. The ranges come from a sample, so they are stored
     before they are counted.
     """
     ranges = materialize(rows).repartitionByRange(task_count(rows.sparkSession), *keys, *order)
     ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()))
-    earlier = F.sum("count").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("count")
-    offsets = ranges.groupBy(*keys, "_range").count().select(*keys, "_range", earlier.alias("_offset"))
-    within = F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(*order))
-    return ranges.join(offsets, [*keys, "_range"]).select(
-        *rows.columns, (F.col("_offset") + within).cast("int").alias(name)
-    )
+    earlier = F.sum("_total").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("_total")
+    totals = ranges.groupBy(*keys, "_range").agg(F.sum(amount).alias("_total"))
+    offsets = totals.select(*keys, "_range", earlier.alias("_offset"))
+    so_far = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    total = F.col("_offset") + F.sum(amount).over(so_far)
+    return ranges.join(offsets, [*keys, "_range"]).select(*rows.columns, total.alias(name))
