@@ -15,9 +15,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickfold.kernels.hashing import scramble
 from tickfold.llm.links import collapse_copies, compare_in_tiles, link_summary, representatives
 from tickfold.llm.tables import having_ids
-from tickfold.llm.text import GOLDEN, Texts, map_texts, scramble, spans
+from tickfold.llm.text import GOLDEN, Texts, map_texts, spans
 from tickfold.operators.grouped import Group, arrow_lists
 from tickfold.runtime import materialize_step, spread
 

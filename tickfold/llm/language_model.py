@@ -18,9 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickfold.kernels.hashing import scramble
 from tickfold.llm import log_bilinear
 from tickfold.llm.log_bilinear import END
-from tickfold.llm.text import WHITE_SPACE, Texts, map_texts, offsets_of, scramble, sums_between
+from tickfold.llm.text import WHITE_SPACE, Texts, map_texts, offsets_of, sums_between
 from tickfold.llm.training import train_on_shards
 from tickfold.runtime import PerWorker, materialize_step, spread
 

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickfold.llm.sampling import uniform
-from tickfold.llm.tables import broadcast_if_small
-from tickfold.operators.skew import with_rank
+from tickfold.operators.skew import broadcast_if_small, with_rank
 from tickfold.runtime import materialize_step
 
 # Adds a ``weight`` to a table with one row per ``source``.

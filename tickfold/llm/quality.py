@@ -13,9 +13,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickfold.kernels.hashing import scramble
 from tickfold.llm.sampling import uniform
 from tickfold.llm.tables import having_ids
-from tickfold.llm.text import GOLDEN, WHITE_SPACE, Texts, map_texts, scramble, sums_between
+from tickfold.llm.text import GOLDEN, WHITE_SPACE, Texts, map_texts, sums_between
 from tickfold.runtime import concurrently, materialize_step, spread
 
 # Runs of letters and digits are tokens, and so are runs of punctuation. Case is kept.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfold.runtime import task_limit
+from tickfold.operators.skew import broadcast_if_small
 from tickfold.sources.tables import require_columns
 
 COLUMNS = {
@@ -25,11 +25,6 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return table
 
 
-def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
-    """Mark ``rows`` for a broadcast join if they are within the session's limit, else leave them to a shuffle."""
-    return F.broadcast(rows) if measured_bytes <= task_limit(rows.sparkSession, "broadcastBytes") else rows
-
-
 def having_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is among ``ids``, which are counted first and so should be stored."""
     ids = ids.select("doc_id")

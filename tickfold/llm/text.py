@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tickfold.kernels.hashing import scramble
 from tickfold.operators.grouped import keyed_schema
 
 SLICE_BYTES = 4 * 2**20
@@ -88,13 +89,6 @@ class Tokens:
         return hashes
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """Mix the bits of 64-bit values one to one, with the constants of SplitMix64."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
-
-
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where pieces of these lengths begin when laid end to end, followed by their total."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
