@@ -43,6 +43,12 @@ def test_one_wild_price_does_not_blur_later_means(series):
     assert by_date(with_rolling_means(series(1e18, 0.1, 0.3), [2]), "mean_2")[-1] == pytest.approx(0.2, rel=1e-12)
 
 
+def test_means_recover_once_extreme_closes_leave_the_window(series):
+    means = with_rolling_means(series(1e308, 1e308, 1e40, 1e20, *range(10, 22)), [2, 11])
+    assert by_date(means, "mean_2")[:8] == [None, 1e308, 5e307, 5e39, 5e19, 10.5, 11.5, 12.5]
+    assert by_date(means, "mean_11")[-2:] == [15, 16]
+
+
 def test_interpolation_leaves_leading_gaps_and_repeats_the_last_value(series):
     filled = interpolate_linear(series(None, 1, None, None, 4, None), "close_price", "filled")
     assert by_date(filled, "filled") == [None, 1, 2, 3, 4, 4]

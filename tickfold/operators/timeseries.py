@@ -7,6 +7,7 @@ Windows count bars, not calendar days.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -49,7 +50,8 @@ def with_direction(
 
 def with_rolling_means(bars: DataFrame, horizons: Sequence[int]) -> DataFrame:
     """Add ``mean_<h>``, the mean close of this bar and the h-1 before it; null until h bars exist."""
-    return _with_running_totals(bars).select(*bars.columns, *(_mean_close(h).alias(f"mean_{h}") for h in horizons))
+    blocked, means = _window_means(bars, horizons)
+    return blocked.select(*bars.columns, *(mean.alias(f"mean_{h}") for h, mean in means.items()))
 
 
 def horizon_columns(horizons: Sequence[int]) -> list[str]:
@@ -63,11 +65,19 @@ def with_horizon_features(bars: DataFrame, horizons: Sequence[int]) -> DataFrame
     ``close_ratio_<h>`` is the close over its h-bar mean. ``trend_<h>`` counts the strict rises
     among the last h changes, which is the sum of the direction labels of the h bars before.
     """
+    rose = bars.withColumn("_rose", F.col("close_price") > F.lag("close_price").over(history()))
+    blocked, means = _window_means(rose, horizons, _rises=F.count_if("_rose").over(_so_far()))
     features = {}
-    for h in horizons:
-        features[f"close_ratio_{h}"] = F.try_divide("close_price", _mean_close(h))
+    for h, mean in means.items():
+        features[f"close_ratio_{h}"] = F.try_divide("close_price", mean)
         features[f"trend_{h}"] = F.col("_rises") - F.lag("_rises", h).over(history())
-    return _with_running_totals(bars).withColumns(features).select(*bars.columns, *features)
+    return blocked.withColumns(features).select(*bars.columns, *features)
+
+
+def labelled_features(bars: DataFrame, horizons: Sequence[int], carry: Sequence[str] = ()) -> DataFrame:
+    """The direction label and rolling predictors of every complete bar that has them all, and columns to ``carry``."""
+    rows = drop_incomplete(with_horizon_features(with_direction(bars), horizons))
+    return rows.select("symbol", "ts", "label", *horizon_columns(horizons), *carry)
 
 
 def drop_incomplete(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -95,28 +105,25 @@ def interpolate_linear(rows: DataFrame, column: str, filled: str) -> DataFrame:
     return neighbours.withColumn(filled, F.coalesce(between, before["value"])).drop("_place", "_before", "_after")
 
 
-def _with_running_totals(bars: DataFrame) -> DataFrame:
-    """Add the running count of bars, of rises, and the running total of closes.
+def _window_means(bars: DataFrame, horizons: Sequence[int], **others: Column) -> tuple[DataFrame, dict[int, Column]]:
+    """The bars with helper columns and any ``others``, and each horizon's mean close as an expression on them.
 
-    A sliding frame would cost h additions per row, so each window's sum is a difference of these.
-    What the total loses to floating point is carried in a second total, which keeps one wild
-    price from blurring all later means.
+    A sliding frame would cost h additions per row, and a difference of running totals would let a wild
+    price outside the window blur it. So every bar sums the last √h closes, and a window adds up the
+    blocks that tile it and the few closes left over. Dividing by a power of two first prevents overflow.
     """
-    close, earlier = F.col("close_price"), history().rowsBetween(Window.unboundedPreceding, -1)
-    totals = bars.withColumns(
-        {
-            "_count": F.row_number().over(history()),
-            "_total": F.sum(close).over(_so_far()),
-            "_before": F.coalesce(F.sum(close).over(earlier), F.lit(0.0)),
-            "_rose": close > F.lag(close).over(history()),
-        }
-    )
-    lost = close - (F.col("_total") - F.col("_before"))
-    return totals.withColumns({"_lost": F.sum(lost).over(_so_far()), "_rises": F.count_if("_rose").over(_so_far())})
-
-
-def _mean_close(horizon: int) -> Column:
-    if horizon < 1:
+    if min(horizons, default=1) < 1:
         raise ValueError("horizons must be positive numbers of bars")
-    total, lost = (F.col(name) - F.lag(name, horizon, 0.0).over(history()) for name in ("_total", "_lost"))
-    return F.when(F.col("_count") >= horizon, (total + lost) / horizon)
+    longest = max(horizons, default=1)
+    size, scale = math.isqrt(longest), 2.0 ** longest.bit_length()
+
+    def mean(horizon: int) -> Column:
+        tiled = horizon - horizon % size
+        parts = [F.lag("_block", back).over(history()) for back in range(0, tiled, size)]
+        if tiled < horizon:
+            parts.append(F.sum("_share").over(history().rowsBetween(1 - horizon, -tiled)))
+        return F.when(F.col("_count") >= horizon, sum(parts[1:], parts[0]) / horizon * scale)
+
+    block = F.sum("_share").over(history().rowsBetween(1 - size, 0))
+    helpers = {"_block": block, "_count": F.row_number().over(history()), **others}
+    return bars.withColumn("_share", F.col("close_price") / scale).withColumns(helpers), {h: mean(h) for h in horizons}

@@ -17,10 +17,9 @@ from tickfold.operators.timeseries import (
     LONG_HORIZONS,
     SHORT_HORIZONS,
     drop_incomplete,
-    horizon_columns,
     interpolate_linear,
+    labelled_features,
     with_direction,
-    with_horizon_features,
     with_returns,
     with_rolling_means,
 )
@@ -67,8 +66,7 @@ def horizon_features(
 
     An incomplete bar has no row of its own but still counts in the windows of others.
     """
-    rows = drop_incomplete(with_horizon_features(with_direction(read_bars(spark, data_dir, start=start)), horizons))
-    return rows.select("symbol", "ts", "label", *horizon_columns(horizons))
+    return labelled_features(read_bars(spark, data_dir, start=start), horizons)
 
 
 def interpolate_missing_closes(spark: SparkSession, data_dir: str) -> DataFrame:
