@@ -31,14 +31,21 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir(request):
-    return str(Path(os.environ["TEST_DATA_DIR"], request.config.getoption("sample")))
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def learning_dir():
+def sample_dir(request, samples):
+    return str(samples / request.config.getoption("sample"))
+
+
+@pytest.fixture(scope="session")
+def learning_dir(samples):
     """Sample tables with enough rows to judge a model by its held-out score."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -30,9 +30,13 @@ class Runs:
     def __getitem__(self, job: Callable) -> pd.DataFrame:
         return self._results[job].result()
 
+    def folder(self, job: Callable) -> str:
+        """Where the job keeps its tables."""
+        return self._outputs[job].folder
+
     def stored(self, job: Callable, table: str) -> pd.DataFrame:
         """A table that the job wrote once."""
-        return pd.read_parquet(f"{self._outputs[job].folder}/{table}/commit=1/kind=snapshot")
+        return pd.read_parquet(f"{self.folder(job)}/{table}/commit=1/kind=snapshot")
 
 
 def job_name(job: Callable) -> str:

@@ -4,15 +4,14 @@ import math
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.frames import assert_same_rows, collect
 from tests.running import Runs
-from tickfold.operators.sampling import RowOrder, fold_quotas, holdout_quotas, with_random_split
+from tickfold.operators.sampling import RowOrder, holdout_quotas, with_random_split
 from tickfold.plans import datasets
 from tickfold.runtime import local_table
 
@@ -63,16 +62,20 @@ def test_a_stratified_split_gives_each_class_its_quota(runs):
         assert abs(drawn - n_test * len(rows) / len(found)) < 1
 
 
-def test_spare_test_places_go_to_the_largest_remainders_and_then_the_lowest_label():
-    assert holdout_quotas({5: 3, 2: 3, 9: 4}, 0.2) == {5: 0, 2: 1, 9: 1}
+def test_spare_test_places_go_to_the_largest_remainders_and_then_the_lowest_label(spark):
+    for unit in (0, 10**12):
+        classes = local_table(spark, [(5, 5 * unit + 3), (2, 5 * unit + 3), (9, 4)], "_stratum bigint, size bigint")
+        assert dict(holdout_quotas(classes, 0.2).drop("size").collect()) == {5: unit, 2: unit + 1, 9: 1}
 
 
-@settings(derandomize=True, database=None, deadline=None)
-@given(st.dictionaries(st.integers(), st.integers(1, 50), min_size=1), st.integers(2, 7))
-def test_folds_are_even_overall_and_within_classes(sizes, n_folds):
-    quotas = np.array(list(fold_quotas(sizes, n_folds).values()))
-    assert quotas.sum(axis=1).tolist() == list(sizes.values())
-    assert np.ptp(quotas.sum(axis=0)) <= 1 and np.ptp(quotas, axis=1).max() <= 1
+@pytest.mark.parametrize("n_classes, n_folds", [(3, 7), (1001, 5)])
+def test_any_number_of_classes_keeps_its_quotas_and_even_folds(spark, n_classes, n_folds):
+    rows = spark.range(20_003).select(F.col("id").alias("row_id"), F.pmod(F.hash("id"), F.lit(n_classes)).alias("label"))
+    found = collect(RowOrder(rows, stratified=True).with_fold(with_random_split(rows, stratified=True), n_folds))
+    folds, tested = pd.crosstab(found["label"], found["fold"]).to_numpy(), (found["split"] == "test").groupby(found["label"])
+    assert folds.shape == (n_classes, n_folds) and folds.sum() == 20_003
+    assert np.ptp(folds.sum(axis=0)) <= 1 and np.ptp(folds, axis=1).max() <= 1
+    assert tested.sum().sum() == 4001 and (tested.sum() - tested.size() * 4001 / 20_003).abs().max() < 1
 
 
 def test_a_split_is_even_and_blind_to_partitioning(spark):
@@ -87,4 +90,4 @@ def test_a_split_is_even_and_blind_to_partitioning(spark):
 def test_folds_follow_ids_at_the_ends_of_their_range(spark):
     ids = [-(2**63), -1, 2**63 - 3, 2**63 - 2, 2**63 - 1]
     rows = local_table(spark, zip(reversed(ids)), "row_id bigint")
-    assert dict(rows.withColumn("fold", RowOrder(rows).fold(7)).collect()) == dict(zip(ids, range(5)))
+    assert dict(RowOrder(rows).with_fold(rows, 7).collect()) == dict(zip(ids, range(5)))

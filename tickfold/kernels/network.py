@@ -5,6 +5,7 @@ MLlib's perceptron cannot do regression and offers no choice of activation, opti
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -94,16 +95,30 @@ class Network:
         return ((outputs - targets) ** 2).sum(axis=(-2, -1)) / 2
 
     def train(
-        self, weights: np.ndarray, x: np.ndarray, targets: np.ndarray, pace: Pace, rng: np.random.Generator
+        self,
+        weights: np.ndarray,
+        x: np.ndarray,
+        targets: np.ndarray,
+        pace: Pace,
+        rng: np.random.Generator,
+        moments: np.ndarray | None = None,
+        steps_before: int = 0,
     ) -> Iterator[np.ndarray]:
-        """Update ``weights`` in place, one shuffled epoch each time the mean training loss is asked for."""
-        x, targets, size = _single(x), targets.astype(np.float32), self.settings.batch_size
+        """Update ``weights`` in place, one shuffled epoch each time the mean training loss is asked for.
+
+        The optimiser goes on from ``moments``, its running gradient and square after ``steps_before``, and updates them.
+        """
+        x, targets = _single(x), targets.astype(np.float32)
+        size = math.ceil(len(x) / math.ceil(len(x) / self.settings.batch_size))
         rate, l2 = (np.asarray(value, np.float32)[..., None] for value in pace)
         gradient, decay = np.zeros_like(weights), l2 * np.ones_like(weights)
         for _, bias in self._layers(decay):
             bias[...] = 0
         layers, slopes = self._layers(weights), self._layers(gradient)
-        steps = _adam_steps(gradient, rate) if self.settings.optimiser == "adam" else _momentum_steps(gradient, rate)
+        velocity, energy = np.zeros((2, *weights.shape), weights.dtype) if moments is None else moments
+        steps = _momentum_steps(gradient, rate, velocity)
+        if self.settings.optimiser == "adam":
+            steps = _adam_steps(gradient, steps, energy, steps_before)
         while True:
             order, outputs = rng.permutation(len(x)), []
             x, targets = x.take(order, axis=0), targets.take(order, axis=0)
@@ -152,19 +167,17 @@ class Network:
         return outputs
 
 
-def _momentum_steps(gradient: np.ndarray, rate: np.ndarray) -> Iterator[np.ndarray]:
+def _momentum_steps(gradient: np.ndarray, rate: np.ndarray, velocity: np.ndarray) -> Iterator[np.ndarray]:
     """The step to take for whatever ``gradient`` holds each time one is asked for."""
-    velocity = np.zeros_like(gradient)
     while True:
         velocity *= _MOMENTUM
         velocity += gradient
         yield rate * velocity
 
 
-def _adam_steps(gradient: np.ndarray, rate: np.ndarray) -> Iterator[np.ndarray]:
+def _adam_steps(gradient: np.ndarray, steps: Iterator, energy: np.ndarray, before: int) -> Iterator[np.ndarray]:
     """Momentum steps, each divided by the running size of its gradient (Kingma and Ba, 2015)."""
-    energy = np.zeros_like(gradient)
-    for count, step in enumerate(_momentum_steps(gradient, rate), start=1):
+    for count, step in enumerate(steps, start=before + 1):
         energy *= _ADAM_MEMORY
         energy += gradient * gradient
         step *= (1 - _MOMENTUM) / (1 - _MOMENTUM**count) * ((1 - _ADAM_MEMORY**count) / (1 - _ADAM_MEMORY)) ** 0.5

@@ -3,6 +3,8 @@
 MLlib's forest fits one model per DataFrame and has neither a least node size to split nor an
 absolute-error criterion. These trees serve where Spark runs many small fits side by side. All
 trees of a batch grow together, level by level, from whole-number histograms of binned features.
+A node's random choices follow from its key, and its children's keys from its own, so a node splits
+the same way wherever and whenever its histograms are added up.
 """
 
 from __future__ import annotations
@@ -13,12 +15,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-BINS = 64
+from tickfold.kernels.hashing import scramble
+
 CLASS_CRITERIA = ("gini", "entropy")
 VALUE_CRITERIA = ("squared_error", "absolute_error")
 _FEATURE_RULES = {"sqrt": math.sqrt, "log2": math.log2, "all": int}
-# Cutting after the last bin leaves a node whole.
-_NO_CUT = BINS - 1
 # Values that agree in this many bits are never split apart, so floating-point noise cannot reshape a tree.
 _SIGNIFICANT_BITS = 26
 
@@ -51,6 +52,10 @@ class ForestSettings:
         """The number of features that a split considers."""
         return max(1, int(_FEATURE_RULES[self.max_features](n_features)))
 
+    def depth_limit(self) -> float:
+        """The depth from which nodes stay unsplit."""
+        return math.inf if self.max_depth is None else self.max_depth
+
     def least_splittable(self) -> int:
         """The fewest rows that a node needs to be split."""
         return max(self.min_split, 2 * self.min_leaf)
@@ -75,31 +80,36 @@ class Trees(NamedTuple):
         """Whether each node is a leaf."""
         return self.left == self.right
 
-    def leaves(self, x: np.ndarray) -> np.ndarray:
-        """The leaf that each row of ``x`` reaches in each tree, of shape (trees, rows)."""
-        n_trees = np.searchsorted(self.depth, 1)
+    def leaves(self, x: np.ndarray, roots: np.ndarray | None = None) -> np.ndarray:
+        """The leaf that each row of ``x`` reaches from each of the ``roots``, or all, of shape (roots, rows)."""
+        roots = np.flatnonzero(self.depth == 0) if roots is None else roots
+        reached = self.descend(x, np.tile(np.arange(len(x)), len(roots)), np.repeat(roots, len(x)))
+        return reached.reshape(len(roots), len(x))
+
+    def descend(self, x: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The leaf that each of some ``rows`` of ``x`` reaches from its node."""
         children, branches = np.column_stack([self.left, self.right]).ravel(), ~self.is_leaf()
-        cells, row_start = x.ravel(), np.tile(np.arange(len(x)) * x.shape[1], n_trees)
-        reached = np.repeat(np.arange(n_trees), len(x))
-        moving = np.arange(len(reached))
+        cells, row_start, reached = x.ravel(), rows * x.shape[1], nodes.copy()
+        moving = np.flatnonzero(branches[reached])
         while len(moving):
             node = reached[moving]
             goes_right = cells[row_start[moving] + self.feature[node]] > self.threshold[node]
             reached[moving] = onward = children[2 * node + goes_right]
             moving = moving[np.flatnonzero(branches[onward])]
-        return reached.reshape(n_trees, len(x))
+        return reached
 
     def pruned(self, max_depth: int | None, min_split: int) -> np.ndarray:
         """For each node, the node at which its rows would have stopped under stricter limits."""
         halts = (self.size < min_split) | (self.depth >= (math.inf if max_depth is None else max_depth))
         cut = np.flatnonzero(halts & ~self.is_leaf())
+        cut = cut[np.argsort(self.depth[cut], kind="stable")]
         stop = np.arange(len(self.left))
         for level in np.split(cut, np.flatnonzero(np.diff(self.depth[cut])) + 1):
             stop[self.left[level]] = stop[self.right[level]] = stop[level]
         return stop
 
 
-class _Level(NamedTuple):
+class Level(NamedTuple):
     """The in-bag rows of one level, node after node, ``size`` of them in each.
 
     The first line of ``amounts`` says how often each row was drawn. The others hold its responses
@@ -116,151 +126,221 @@ class _Level(NamedTuple):
     def totals(self, of_rows: np.ndarray) -> np.ndarray:
         return np.diff(of_rows.cumsum(axis=-1).take(self.size.cumsum() - 1, axis=-1), prepend=0)
 
-    def only(self, nodes: np.ndarray) -> _Level:
+    def only(self, nodes: np.ndarray) -> Level:
         return self if nodes.all() else self._rearranged(self.size[nodes], np.flatnonzero(self.per_row(nodes)))
 
-    def children(self, goes_right: np.ndarray) -> _Level:
+    def children(self, goes_right: np.ndarray) -> Level:
         """All left children, then all right children."""
         n_right = self.totals(goes_right)
         order = np.concatenate([np.flatnonzero(~goes_right), np.flatnonzero(goes_right)])
         return self._rearranged(np.concatenate([self.size - n_right, n_right]), order)
 
-    def _rearranged(self, size: np.ndarray, order: np.ndarray) -> _Level:
-        return _Level(size, self.row[order], self.amounts.take(order, axis=1))
+    def _rearranged(self, size: np.ndarray, order: np.ndarray) -> Level:
+        return Level(size, self.row[order], self.amounts.take(order, axis=1))
 
 
-class TreeGrower:
-    """Grows trees on fixed training rows.
+class Growth(NamedTuple):
+    """The rules that turn the rows of a node into its value and its split.
 
-    ``targets`` has one column for a regression, and for classes one 0/1 column for every class
-    but the first. A node's value is their mean, or their median under absolute error.
+    Targets have one line for a regression, and for classes one 0/1 line for every class but the first.
+    They are counted in whole ``unit``s from ``origin``, so their sums are exact in any order. A node
+    tries the features in one of the ``orders``, which is cheaper than shuffling its own.
     """
 
-    def __init__(self, x: np.ndarray, targets: np.ndarray):
-        ascending = np.argsort(targets[:, 0], kind="stable")
-        self._targets = targets[ascending].T.astype(float)
-        self._edges = np.stack([_bin_edges(column) for column in x.T])
-        self._bins = np.stack([np.searchsorted(*pair) for pair in zip(self._edges, x[ascending].T)]).astype(np.uint8)
-
-    def grow(self, settings: ForestSettings, n_trees: int, rng: np.random.Generator) -> Trees:
-        """A batch of ``n_trees`` trees."""
-        origin, unit = self._response_scale(settings.criterion)
-        level = _roots(np.rint((self._targets - origin) / unit).astype(np.int64), n_trees, settings.bootstrap, rng)
-        # Each node tries the features in one of these orders, which is cheaper than shuffling its own.
-        orders = rng.random((256, len(self._edges))).argsort(axis=1)
-        levels, n_nodes = [], 0
+    settings: ForestSettings
+    n_bins: int
+    orders: np.ndarray
+    origin: float
+    unit: float
+
+    @classmethod
+    def of(
+        cls, settings: ForestSettings, edges: np.ndarray, labels: tuple[float, float], n_rows: int, seed: int
+    ) -> Growth:
+        """The rules for rows binned by ``edges`` whose labels span a range, with a unit as fine as sums can bear."""
+        orders = np.random.default_rng(seed).random((1024, len(edges))).argsort(axis=1).astype(np.int32)
+        if settings.criterion in CLASS_CRITERIA:
+            return cls(settings, edges.shape[1], orders, 0.0, 1.0)
+        unit = (labels[1] - labels[0]) / 2 ** (58 - n_rows.bit_length())
+        return cls(settings, edges.shape[1], orders, labels[0], unit or 1.0)
+
+    def amounts(self, targets: np.ndarray, row: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """The amounts of a :class:`Level` that draws each ``row`` of ``targets`` so often."""
+        responses = np.rint((targets - self.origin) / self.unit).astype(np.int64)
+        return np.vstack([weight, weight * responses.take(row, axis=1)])
+
+    def features(self, keys: np.ndarray) -> np.ndarray:
+        """The order in which each node tries the features."""
+        return self.orders[keys >> 54]
+
+    def values(self, level: Level, totals: np.ndarray) -> np.ndarray:
+        """Each node's mean targets or, under absolute error, their median. They must then ascend within a node."""
+        if self.settings.criterion != "absolute_error":
+            return (self.origin + self.unit * totals[1:] / totals[0]).T
+        (weight, amount), before = level.amounts, totals[0].cumsum() - totals[0]
+        middles = np.searchsorted(weight.cumsum(), before + np.stack([totals[0] - 1, totals[0]]) // 2, "right")
+        return self.origin + self.unit * (amount[middles] // weight[middles]).mean(axis=0)[:, None]
+
+    def may_split(self, size: np.ndarray, depth: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """Whether each node is large, shallow and mixed enough to look for a split."""
+        tried = (size >= self.settings.least_splittable()) & (depth < self.settings.depth_limit())
+        if self.settings.criterion in CLASS_CRITERIA:
+            tried &= (totals[1:].max(axis=0) > 0) & (totals[1:].max(axis=0) < totals[0])
+        return tried
+
+    def best_cuts(
+        self, level: Level, totals: np.ndarray, bins: np.ndarray, counts: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For each node, a merit that ranks like its best gain and is 0 without one, and the bin to cut after.
+
+        The level's rows may be the cells of a histogram, each standing for ``counts`` real rows.
+        """
+        settings, n_nodes, amounts, sums = self.settings, len(level.size), list(level.amounts), list(totals)
+        counts_rows = settings.min_leaf > 1 and settings.bootstrap
+        if counts_rows:
+            amounts.append(1 if counts is None else counts)
+            sums.append(level.size if counts is None else level.totals(counts))
+        cell_of_row = level.per_row(np.arange(n_nodes) * self.n_bins) + bins
+        cells, tallies = tally(cell_of_row, n_nodes * self.n_bins, amounts)
+        node = cells // self.n_bins
+        right = [total.cumsum()[node] - of_cells.cumsum() for total, of_cells in zip(sums, tallies)]
+        left = [total[node] - after for total, after in zip(sums, right)]
+        n_rows = (left.pop(), right.pop()) if counts_rows else (left[0], right[0])
+
+        if settings.criterion == "absolute_error":
+            allowed, gain = np.minimum(*n_rows) >= settings.min_leaf, np.zeros(len(cells))
+            gain[allowed] = _deviations_removed(level, cell_of_row, cells[allowed], node[allowed])
+        elif settings.criterion == "entropy":
+            gain = _entropy(*totals)[node] - _entropy(*left) - _entropy(*right)
+        else:
+            gain = _squares_removed(left, right)
+        if settings.min_leaf > 1:
+            gain *= np.minimum(*n_rows) >= settings.min_leaf
+
+        # Positive floats rank like their bit patterns, whose low half can then carry the cell's place.
+        best = np.zeros(n_nodes, np.int64)
+        np.maximum.at(best, node, gain.view(np.int64) & -(1 << 32) | np.arange(len(cells)))
+        winner = best & (1 << 32) - 1
+        return best >> 32, (cells[winner] + cells.take(winner + 1, mode="clip") - 1) // 2 % self.n_bins
+
+    def grow(self, bins: np.ndarray, level: Level, keys: np.ndarray, depth: np.ndarray) -> Trees:
+        """The trees below the nodes of a level, with bins for thresholds. ``bins`` has one line per feature."""
+        levels, n_nodes, no_cut = [], 0, self.n_bins - 1
         while width := len(level.size):
-            if settings.criterion == "absolute_error":
-                value, level = _about_medians(level, self._targets[0])
             totals = level.totals(level.amounts)
-            if settings.criterion != "absolute_error":
-                value = (origin + unit * totals[1:] / totals[0]).T
-
-            tried = (level.size >= settings.least_splittable()) & (len(levels) != settings.max_depth)
-            if settings.criterion in CLASS_CRITERIA:
-                tried &= (totals[1:].max(axis=0) > 0) & (totals[1:].max(axis=0) < totals[0])
-            parents = level.only(tried)
-            feature, cut = np.zeros(width, int), np.full(width, _NO_CUT)
-            drawn = orders[rng.integers(len(orders), size=len(parents.size))]
-            feature[tried], cut[tried] = self._best_splits(parents, totals[:, tried], drawn, settings)
-
-            splits = cut != _NO_CUT
+            tried = self.may_split(level.size, depth, totals)
+            feature, cut = np.zeros(width, int), np.full(width, no_cut)
+            # Medians take a step per bit of the largest node's size, so unlike sizes are searched apart.
+            kinds = np.searchsorted([16, 64] if self.settings.criterion == "absolute_error" else [], level.size)
+            for some in (tried & (kinds == kind) for kind in range(kinds.max() + 1)):
+                orders = self.features(keys[some])
+                feature[some], cut[some] = self._best_splits(bins, level.only(some), totals[:, some], orders)
+
+            splits = cut != no_cut
             left = n_nodes + np.where(splits, width + splits.cumsum() - 1, np.arange(width))
-            right, depth = left + splits * splits.sum(), np.full(width, len(levels))
-            levels.append((feature, self._edges[feature, cut], left, right, value, level.size, depth))
-            parents = parents.only(splits[tried])
-            level = parents.children(self._bins_of(parents, feature[splits]) > parents.per_row(cut[splits]))
-            n_nodes += width
+            right = left + splits * splits.sum()
+            levels.append((feature, cut, left, right, self.values(level, totals), level.size, depth))
+            parents = level.only(splits)
+            level = parents.children(_bins_of(bins, parents, feature[splits]) > parents.per_row(cut[splits]))
+            keys, depth, n_nodes = child_keys(keys[splits]), np.tile(depth[splits] + 1, 2), n_nodes + width
         return Trees(*map(np.concatenate, zip(*levels)))
 
-    def _response_scale(self, criterion: str) -> tuple[float, float]:
-        """The origin and unit in which targets are whole numbers, as fine as a node's sum can bear."""
-        if criterion in CLASS_CRITERIA:
-            return 0.0, 1.0
-        spare_bits = 62 - self._targets.shape[1].bit_length()
-        return self._targets.min(), np.ptp(self._targets) / 2**spare_bits or 1.0
-
-    def _bins_of(self, level: _Level, feature: np.ndarray) -> np.ndarray:
-        """Each row's bin in its node's ``feature``."""
-        return self._bins.ravel()[level.per_row(feature * self._bins.shape[1]) + level.row]
-
     def _best_splits(
-        self, level: _Level, totals: np.ndarray, orders: np.ndarray, settings: ForestSettings
+        self, bins: np.ndarray, level: Level, totals: np.ndarray, orders: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each node's best feature and cut. A node tries more features than it should until one splits it."""
         n_nodes, n_features = orders.shape
-        best, feature, cut = np.zeros(n_nodes, int), np.zeros(n_nodes, int), np.full(n_nodes, _NO_CUT)
+        best, feature, cut = np.zeros(n_nodes, int), np.zeros(n_nodes, int), np.full(n_nodes, self.n_bins - 1)
         nodes = np.arange(n_nodes)
         for draw in range(n_features):
-            if draw >= settings.features_per_split(n_features):
+            if draw >= self.settings.features_per_split(n_features):
                 whole = best[nodes] == 0
                 level, totals, nodes = level.only(whole), totals[:, whole], nodes[whole]
             if not len(nodes):
                 break
-            drawn = orders[nodes, draw]
-            merit, last_left = _best_cuts(level, totals, self._bins_of(level, drawn), settings)
+            drawn = orders[nodes, draw].astype(np.intp)
+            merit, last_left = self.best_cuts(level, totals, _bins_of(bins, level, drawn))
             wins = np.flatnonzero(merit > best[nodes])
             best[nodes[wins]], feature[nodes[wins]], cut[nodes[wins]] = merit[wins], drawn[wins], last_left[wins]
         return feature, cut
 
 
-def _roots(responses: np.ndarray, n_trees: int, bootstrap: bool, rng: np.random.Generator) -> _Level:
-    n_rows = responses.shape[1]
-    draws = np.ones((n_trees, n_rows), np.int64)
-    if bootstrap:
-        draws = np.stack([np.bincount(rng.integers(n_rows, size=n_rows), minlength=n_rows) for _ in range(n_trees)])
-    in_bag = draws > 0
-    drawn = np.flatnonzero(in_bag)
-    row, weight = drawn % n_rows, draws.ravel()[drawn]
-    return _Level(in_bag.sum(axis=1), row, np.vstack([weight, weight * responses.take(row, axis=1)]))
+class TreeGrower:
+    """Grows whole trees on rows at hand, with one column per target and ``n_bins`` quantile bins per feature."""
+
+    def __init__(self, x: np.ndarray, targets: np.ndarray, n_bins: int = 64):
+        ascending = np.argsort(targets[:, 0], kind="stable")
+        self._targets = targets[ascending].T.astype(float)
+        self._edges = np.stack([_bin_edges(column, n_bins) for column in x.T])
+        bins = np.stack([np.searchsorted(*pair) for pair in zip(self._edges, x[ascending].T)])
+        self._bins = bins.astype(np.min_scalar_type(n_bins))
+
+    def grow(self, settings: ForestSettings, n_trees: int, rng: np.random.Generator) -> Trees:
+        """A batch of ``n_trees`` trees."""
+        n_rows, labels = self._targets.shape[1], (self._targets.min(), self._targets.max())
+        growth = Growth.of(settings, self._edges, labels, n_rows, rng.integers(2**32))
+        draws = np.ones((n_trees, n_rows), np.int64)
+        if settings.bootstrap:
+            draws = np.stack([np.bincount(rng.integers(n_rows, size=n_rows), minlength=n_rows) for _ in draws])
+        drawn = np.flatnonzero(draws > 0)
+        row = drawn % n_rows
+        roots = Level(np.count_nonzero(draws, axis=1), row, growth.amounts(self._targets, row, draws.ravel()[drawn]))
+        keys = rng.integers(2**64, size=n_trees, dtype=np.uint64)
+        trees = growth.grow(self._bins, roots, keys, np.zeros(n_trees, int))
+        return trees._replace(threshold=self._edges[trees.feature, trees.threshold])
+
+
+def child_keys(keys: np.ndarray) -> np.ndarray:
+    """The keys of all left children, then of all right children."""
+    return scramble(np.concatenate([keys + 1, keys + 2]))
+
+
+def _bins_of(bins: np.ndarray, level: Level, feature: np.ndarray) -> np.ndarray:
+    """Each row's bin in its node's ``feature``."""
+    return bins.ravel()[level.per_row(feature * bins.shape[1]) + level.row]
 
 
-def _about_medians(level: _Level, targets: np.ndarray) -> tuple[np.ndarray, _Level]:
-    """Each node's median, and the level with the side of it that each row lies on as the response.
+def _deviations_removed(level: Level, cell_of_row: np.ndarray, cells: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """The fall in absolute deviation from the median if a ``node`` is cut after each of the ``cells``.
 
-    Splitting on those signs follows the gradient of absolute error (Athey, Tibshirani and Wager,
-    2019). Targets ascend within a node.
+    In order of their cells, both sides of a cut are runs of rows. The medians of all runs are found
+    together, one bit of the targets' ranks at a time, as in a wavelet matrix (Claude and others, 2015).
     """
-    y, weight = targets[level.row], level.amounts[0]
-    reached, total = weight.cumsum(), level.totals(weight)
-    before = total.cumsum() - total
-    median = sum(y[np.searchsorted(reached, before + middle // 2, "right")] for middle in (total - 1, total)) / 2
-    sides = np.sign(y - level.per_row(median)).astype(np.int64)
-    return median[:, None], level._replace(amounts=np.stack([weight, weight * sides]))
-
-
-def _best_cuts(
-    level: _Level, totals: np.ndarray, bins: np.ndarray, settings: ForestSettings
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each node, a merit that ranks like its best gain and is 0 without one, and the bin to cut after."""
-    n_nodes, amounts, sums = len(level.size), list(level.amounts), list(totals)
-    counts_rows = settings.min_leaf > 1 and settings.bootstrap
-    if counts_rows:
-        amounts, sums = [*amounts, 1], [*sums, level.size]
-    cells, tallies = _tally(level.per_row(np.arange(n_nodes) * BINS) + bins, n_nodes * BINS, amounts)
-    node = cells // BINS
-    right = [total.cumsum()[node] - tally.cumsum() for total, tally in zip(sums, tallies)]
-    left = [total[node] - after for total, after in zip(sums, right)]
-    n_rows = (left.pop(), right.pop()) if counts_rows else (left[0], right[0])
-
-    if settings.criterion == "entropy":
-        gain = _entropy(*totals)[node] - _entropy(*left) - _entropy(*right)
-    else:
-        gain = _squares_removed(left, right)
-    if settings.min_leaf > 1:
-        gain *= np.minimum(*n_rows) >= settings.min_leaf
-
-    # Positive floats rank like their bit patterns, whose low half can then carry the cell's place.
-    best = np.zeros(n_nodes, np.int64)
-    np.maximum.at(best, node, gain.view(np.int64) & -(1 << 32) | np.arange(len(cells)))
-    winner = best & (1 << 32) - 1
-    return best >> 32, (cells[winner] + cells.take(winner + 1, mode="clip") - 1) // 2 % BINS
-
-
-def _tally(cell_of_row: np.ndarray, n_cells: int, amounts: list) -> tuple[np.ndarray, list[np.ndarray]]:
+    rank = np.cumsum(np.diff(level.amounts[1] // level.amounts[0], prepend=0) > 0)
+    stops, order = level.size.cumsum(), np.argsort(cell_of_row)
+    starts, cuts = stops - level.size, np.searchsorted(cell_of_row[order], cells, "right")
+    rank, amounts = (rank - level.per_row(rank[starts])).astype(np.int32)[order], level.amounts.T.take(order, axis=0)
+    runs = np.hstack([[starts, stops], [starts[node], cuts], [cuts, stops[node]]])
+
+    def sums_over(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        running = np.cumulative_sum(values, axis=0, include_initial=True)
+        return (running.take(bounds[1], axis=0) - running.take(bounds[0], axis=0)).T
+
+    weight, deviation = sums_over(amounts, runs).copy()
+    wanted = weight // 2
+    for bit in reversed(range(int(rank.max()).bit_length())):
+        is_low = rank & (1 << bit) == 0
+        lows, low_runs = np.flatnonzero(is_low), np.cumulative_sum(is_low, include_initial=True).take(runs)
+        order = np.concatenate([lows, np.flatnonzero(~is_low)])
+        rank, amounts = rank.take(order), amounts.take(order, axis=0)
+        low_weight, low_amount = sums_over(amounts[: len(lows)], low_runs)
+        higher = (wanted >= low_weight).astype(np.int64)
+        wanted -= higher * low_weight
+        deviation -= 2 * higher * low_amount
+        runs = low_runs + higher * (len(lows) + runs - 2 * low_runs)
+    at_median = amounts.take(runs[0], axis=0)
+    deviation -= (2 * wanted + weight % 2) * (at_median[:, 1] // at_median[:, 0])
+    whole, left, right = np.split(deviation, [len(stops), len(stops) + len(cells)])
+    return whole[node] - left - right
+
+
+def tally(cell_of_row: np.ndarray, n_cells: int, amounts: list) -> tuple[np.ndarray, list[np.ndarray]]:
     """The cells that hold a row, and each amount's sum in them. The first amount is positive."""
     cells = None
-    if n_cells > len(cell_of_row):
+    if n_cells > max(32 * len(cell_of_row), 2**16):
+        cells, cell_of_row = np.unique(cell_of_row, return_inverse=True)
+        n_cells = len(cells)
+    elif n_cells > len(cell_of_row):
         # Deep nodes fill few of their bins, so there the occupied cells are renumbered first.
         occupied, numbering = np.zeros(n_cells, bool), np.empty(n_cells, np.int32)
         occupied[cell_of_row] = True
@@ -268,8 +348,8 @@ def _tally(cell_of_row: np.ndarray, n_cells: int, amounts: list) -> tuple[np.nda
         numbering[cells] = np.arange(len(cells))
         cell_of_row, n_cells = numbering[cell_of_row].astype(np.intp), len(cells)
     tallies = np.zeros((len(amounts), n_cells), np.int64)
-    for tally, amount in zip(tallies, amounts):
-        np.add.at(tally, cell_of_row, amount)
+    for sums, amount in zip(tallies, amounts):
+        np.add.at(sums, cell_of_row, amount)
     if cells is None:
         cells = np.flatnonzero(tallies[0] > 0)
         tallies = tallies.take(cells, axis=1)
@@ -286,18 +366,17 @@ def _squares_removed(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndar
 
 def _entropy(total: np.ndarray, *class_counts: np.ndarray) -> np.ndarray:
     """Entropy times weight, given the counts of every class but the first."""
-    counts = np.arange(total.max() + 1)
-    x_log_x = counts * np.log(np.maximum(counts, 1))
-    return x_log_x[total] - sum(x_log_x[count] for count in (*class_counts, total - sum(class_counts)))
+    whole, *parts = (n * np.log(np.maximum(n, 1.0)) for n in (total, *class_counts, total - sum(class_counts)))
+    return whole - sum(parts)
 
 
-def _bin_edges(values: np.ndarray) -> np.ndarray:
+def _bin_edges(values: np.ndarray, n_bins: int) -> np.ndarray:
     """Upper edges of about equally full bins, midway between distinct values and padded with infinity."""
     fraction, exponent = np.frexp(values)
     denoised = np.ldexp(np.rint(np.ldexp(fraction, _SIGNIFICANT_BITS)), exponent - _SIGNIFICANT_BITS)
     distinct, counts = np.unique(denoised, return_counts=True)
     last = np.arange(len(distinct) - 1)
-    if len(distinct) > BINS:
-        quantiles = np.searchsorted(np.cumsum(counts), np.arange(1, BINS) * len(values) / BINS)
+    if len(distinct) > n_bins:
+        quantiles = np.searchsorted(np.cumsum(counts), np.arange(1, n_bins) * len(values) / n_bins)
         last = np.unique(np.minimum(quantiles, len(distinct) - 2))
-    return np.pad(distinct[last] / 2 + distinct[last + 1] / 2, (0, BINS - len(last)), constant_values=np.inf)
+    return np.pad(distinct[last] / 2 + distinct[last + 1] / 2, (0, n_bins - len(last)), constant_values=np.inf)

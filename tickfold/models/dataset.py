@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickfold.operators.grouped import Group
 from tickfold.operators.sampling import RowOrder, bounded_sample, class_sizes, with_random_split
+from tickfold.runtime import materialize_step
 
 # Stands for the fold to leave out when a model learns from all training rows.
 NO_FOLD = -1
@@ -60,6 +61,13 @@ class TrainingSide(NamedTuple):
         return x, (label == self.classes).astype(float)
 
 
+def chance_of(label: int, classes: np.ndarray) -> Column:
+    """The entry of a scored row's ``probability`` for one of its model's ``classes``; 0 for any other label."""
+    if label in classes:
+        return F.get("probability", classes.tolist().index(label))
+    return F.when(F.col("probability").isNotNull(), 0.0)
+
+
 @dataclass(frozen=True)
 class Dataset:
     """Rows with ``row_id``, ``features``, ``label`` and ``fold``. Those whose fold is null never affect a model.
@@ -84,12 +92,13 @@ class Dataset:
         seed: int = 42,
         keep_class_shares: bool = False,
     ) -> Dataset:
-        """Hold out a random test set and cut the rest, by ``row_id``, into folds, stratified for classes."""
+        """Hold out a random test set, cut the rest by ``row_id`` into folds, stratified for classes, and store all."""
         rows = with_random_split(rows, test_share, seed, stratified=keep_class_shares)
         trains = F.col("split") == "train"
-        order = RowOrder(rows.where(trains), stratified=classifies)
-        classes = np.array(sorted(order.sizes)) if classifies else None
-        return cls(rows.withColumn("fold", F.when(trains, order.fold(n_folds))), n_features, classes, n_folds, seed)
+        rows = RowOrder(rows.where(trains), stratified=classifies).with_fold(rows, n_folds)
+        rows = materialize_step(rows.withColumn("fold", F.when(trains, F.col("fold"))))
+        classes = np.array(sorted(class_sizes(rows.where(trains)))) if classifies else None
+        return cls(rows, n_features, classes, n_folds, seed)
 
     @classmethod
     def whole(cls, rows: DataFrame, n_features: int, classifies: bool) -> Dataset:
@@ -112,9 +121,8 @@ class Dataset:
         return self.rows.where(F.col("fold").isNotNull()).select("row_id", "features", "label", "fold")
 
     def chance_of(self, label: int) -> Column:
-        """The entry of a scored row's ``probability`` for one class; 0 for a class never seen in training."""
-        classes = self.classes.tolist()
-        return F.get("probability", classes.index(label)) if label in classes else F.lit(0.0)
+        """The entry of a scored row's ``probability`` for one class."""
+        return chance_of(label, self.classes)
 
     def sample(self, size: int) -> Group:
         """A repeatable random sample of at most ``size`` training rows, in random order."""
@@ -123,8 +131,18 @@ class Dataset:
     @cached_property
     def sides(self) -> dict[int, TrainingSide]:
         """The training side of every fold and of :data:`NO_FOLD`, all from one pass over the rows."""
+        moments = self._moments
+        return {fold: self._side(fold, moments[moments["fold"] != fold]) for fold in (NO_FOLD, *range(self.n_folds))}
+
+    @property
+    def n_known(self) -> np.ndarray:
+        """How many training rows have each feature and, in the last place, a label."""
+        return np.bincount(self._moments["place"], self._moments["count"], self.n_features + 1)
+
+    @cached_property
+    def _moments(self) -> pd.DataFrame:
         values = F.concat("features", F.array(F.col("label").cast("double")))
-        moments = (
+        return (
             self.rows.where(F.col("fold").isNotNull())
             .select("fold", F.posexplode(values).alias("place", "value"))
             .where(F.col("value").isNotNull())
@@ -134,7 +152,6 @@ class Dataset:
             .to_pandas()
             .sort_values(["place", "fold"])
         )
-        return {fold: self._side(fold, moments[moments["fold"] != fold]) for fold in (NO_FOLD, *range(self.n_folds))}
 
     def _side(self, fold: int, moments: pd.DataFrame) -> TrainingSide:
         """Merge the folds' moments of each feature and, in the last place, of the label."""

@@ -1,66 +1,133 @@
 """Random forests over a whole table, with a full parameter grid for little more than one forest per fold.
 
-Rows are shuffled to the regions (:mod:`tickfold.models.regions`) of every batch of trees
-(:mod:`tickfold.models.forest_grid`). A task scores its region's rows as soon as it has grown the
-trees, and a second shuffle adds up each row's votes. The forest, which grows with the data, is
-thus never gathered anywhere.
+Rows are binned and stored once (:mod:`tickfold.models.binning`). Every tree is grown from all its
+rows: large nodes from histograms and small ones in the task of their region
+(:mod:`tickfold.models.crowns`). A forest grows with the data, so it is a table and is never gathered.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from functools import cached_property, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickfold.functions.columns import shuffle_key
-from tickfold.kernels.trees import CLASS_CRITERIA, ForestSettings
+from tickfold.kernels.trees import CLASS_CRITERIA, ForestSettings, Growth, Trees
+from tickfold.models.binning import Binning
+from tickfold.models.crowns import BUD, OPEN, Branches, Crown
 from tickfold.models.dataset import NO_FOLD, Dataset, TrainingSide
 from tickfold.models.forest_grid import ForestGrid
-from tickfold.models.regions import TreeBatch, guide_sample_size
-from tickfold.models.search import Grid, Search, by_candidate, scores
-from tickfold.operators.grouped import Columns, Group, arrow_lists, keyed_schema, with_computed
-from tickfold.runtime import Shared, spread, task_count, task_limit
+from tickfold.models.search import Grid, Search, score_columns, scores
+from tickfold.models.serial import from_bytes, to_bytes
+from tickfold.models.stands import Stand, Wave
+from tickfold.operators.grouped import Columns, Group, with_computed
+from tickfold.runtime import core_count, local_table, materialize_step, task_limit
 
-# A task scores at most about this many rows at a time.
-_ROWS_PER_HELPING = 131_072
+# About the bytes of crown that a tree needs for each region's worth of rows.
+_CROWN_BYTES_PER_REGION = 512
+# In a forest's table, the key under which a wave keeps its stands.
+_STANDS_KEY = -1
+
+
+class Forest(NamedTuple):
+    """A grown forest. For each ``wave``, the table ``parts`` holds its stands and the branches of their regions."""
+
+    binning: Binning
+    growth: Growth
+    n_waves: int
+    parts: DataFrame | None
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with ``prediction`` and ``probability`` in place of their ``features``."""
+        packed, side, votes = self.binning.packed(rows), self.binning.side, []
+        grid = ForestGrid([self.growth.settings], len(self.binning.edges))
+        for number in range(self.n_waves):
+            parts = self.parts.where(F.col("wave") == number).drop("wave")
+            stands = from_bytes(parts.where(F.col("key") == _STANDS_KEY).first()["bundle"], (Stand, Crown, Trees))
+            wave = Wave(self.binning, grid, [self.growth], [stand._replace(fold=NO_FOLD) for stand in stands])
+            votes.append(materialize_step(wave.votes(packed, parts.where(F.col("key") != _STANDS_KEY), _stored_branches)))
+
+        def decide(batch: Group) -> Columns:
+            return scores(*_decide(side, batch["outcome"]))
+
+        counted = wave.counted(packed, reduce(DataFrame.union, votes), lambda means: means)
+        return with_computed(counted, decide, score_columns(side.classes is not None), replacing=["outcome"])
 
 
 class ForestSearch(Search):
-    """Random forest classifiers or regressors. The grid's parameters are those of :class:`ForestSettings`."""
+    """Random forest classifiers or regressors. The grid's parameters are those of :class:`ForestSettings`.
+
+    Features are cut into ``n_bins`` quantile bins. Under absolute error, labels count as the nearest of
+    ``label_levels`` quantiles. A candidate's trees depend neither on the other candidates nor on the
+    size of tasks or of the cluster.
+    """
 
-    def __init__(self, data: Dataset, grid: Grid):
+    def __init__(self, data: Dataset, grid: Grid, n_bins: int = 64, label_levels: int = 255):
         super().__init__(data, grid)
         default = {"criterion": "gini" if data.classifies else "squared_error"}
         self._forests = [ForestSettings(**default | candidate) for candidate in self.candidates]
+        self._resolution = n_bins, label_levels
         if any((forest.criterion in CLASS_CRITERIA) != data.classifies for forest in self._forests):
             raise ValueError("the criterion does not suit the kind of label")
 
     def out_of_fold(self) -> DataFrame:
-        grid, side = ForestGrid(self._forests, self.data.n_features), self._side(NO_FOLD)
-        batches = self._plan(grid, range(self.data.n_folds))
-        voted = _grow_and_vote(self.data.training_rows(), grid, batches, score_training_rows=False)
-        return by_candidate(voted, lambda batch: _decide(side, grid.mean_votes(batch["votes"]))[0], "votes")
-
-    def predictions(self, candidate: int = 0, fold: int = NO_FOLD, score_training_rows: bool = True) -> DataFrame:
-        grid, side = ForestGrid([self._forests[candidate]], self.data.n_features), self._side(fold)
-
-        def score(batch: Group) -> Columns:
-            return scores(*_decide(side, grid.mean_votes(batch["votes"])[:, 0]))
+        packed, side, votes = self._packed, self._side(NO_FOLD), []
+        for wave in self._waves(self._forests, range(self.data.n_folds)):
+            votes.append(materialize_step(wave.votes(packed, wave.routed(packed, training=True), Wave.grown)))
+        counted = wave.counted(packed, reduce(DataFrame.union, votes), lambda means: _decide(side, means)[0])
+        return counted.select("fold", "label", F.posexplode("outcome").alias("candidate", "prediction"))
+
+    def fitted(self, candidate: int = 0, fold: int = NO_FOLD) -> Forest:
+        def keep(wave: Wave, key: int, given: list[pa.Array], _: np.ndarray) -> Iterator[pa.RecordBatch]:
+            (grown,) = wave.grown(*wave.region_of(key), given)
+            return (pa.record_batch({"key": [key], "bundle": [to_bytes(branches)]}) for branches in grown)
+
+        parts = []
+        for number, wave in enumerate(self._waves([self._forests[candidate]], [fold])):
+            branches = wave.map_regions(wave.routed(self._packed, training=True), keep)
+            stands = local_table(branches.sparkSession, [(_STANDS_KEY, to_bytes(wave.stands))], branches.schema.toDDL())
+            parts.append(materialize_step(branches.union(stands).withColumn("wave", F.lit(number))))
+        return Forest(self._binning, wave.growths[0], len(parts), reduce(DataFrame.union, parts))
+
+    @cached_property
+    def _binning(self) -> Binning:
+        return Binning.of(self.data, *self._resolution)
+
+    @cached_property
+    def _packed(self) -> DataFrame:
+        return self._binning.packed(self.data.training_rows(), self.data.seed + 2)
+
+    def _waves(self, forests: Sequence[ForestSettings], folds: Sequence[int]) -> Iterator[Wave]:
+        """The trees of some forests and folds with their crowns grown, in stands enough for all cores."""
+        spark, seed, sides = self.data.rows.sparkSession, self.data.seed, [self._side(fold) for fold in folds]
+        binning, grid, n_rows = self._binning, ForestGrid(forests, self.data.n_features), self.data.n_training_rows
+        region_rows = task_limit(spark, "rowsPerRegion")
+        growths = [Growth.of(recipe, binning.edges, binning.side.label_range, n_rows, seed) for recipe in grid.recipes]
+        crown_bytes = _CROWN_BYTES_PER_REGION * math.ceil(n_rows / region_rows) * len(growths)
+        trees_per_wave = max(task_limit(spark, "broadcastBytes") // crown_bytes, 1)
+        trees_per_stand = min(math.ceil(grid.batches[-1].stop / core_count(spark)), trees_per_wave)
+
+        def stand(side: TrainingSide, batch: int, numbers: range) -> Stand:
+            roots = Crown.of_roots(numbers, seed, binning.n_targets, OPEN if side.n_rows > region_rows else BUD)
+            return Stand(side.fold, batch, binning.bins(side.mean[None])[0], [roots] * len(growths))
+
+        stands = [
+            stand(side, batch, trees[start : start + trees_per_stand])
+            for side in sides
+            for batch, trees in enumerate(grid.batches)
+            for start in range(0, len(trees), trees_per_stand)
+        ]
+        for first in range(0, len(stands), per_wave := trees_per_wave // trees_per_stand):
+            yield Wave(binning, grid, growths, stands[first : first + per_wave]).with_crowns(self._packed, region_rows)
 
-        voted = _grow_and_vote(self.data.rows, grid, self._plan(grid, [fold]), score_training_rows)
-        return with_computed(voted, score, self._score_columns(), replacing=["votes"])
 
-    def _plan(self, grid: ForestGrid, folds: Sequence[int]) -> list[TreeBatch]:
-        region_rows = task_limit(self.data.rows.sparkSession, "rowsPerRegion")
-        sides, growth = [self._side(fold) for fold in folds], next(iter(grid.recipes))
-        sample_size = guide_sample_size(max(side.n_rows for side in sides), region_rows)
-        sample = self.data.sample(sample_size) if sample_size else None
-        plans = (TreeBatch.plan(side, grid.batches, growth, sample, region_rows, self.data.seed) for side in sides)
-        return [batch for plan in plans for batch in plan]
+def _stored_branches(wave: Wave, stand: Stand, region: int, given: list[pa.Array]) -> list[Iterator[Branches]]:
+    return [(from_bytes(stored.as_py(), (Branches, Trees)) for column in given for stored in column)]
 
 
 def _decide(side: TrainingSide, means: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
@@ -69,67 +136,3 @@ def _decide(side: TrainingSide, means: np.ndarray) -> tuple[np.ndarray, np.ndarr
         return np.clip(means[..., 0], *side.label_range), None
     chances = np.concatenate([1 - means.sum(axis=-1, keepdims=True), means], axis=-1)[..., : len(side.classes)]
     return side.classes[chances.argmax(axis=-1)], chances.clip(0, 1)
-
-
-def _grow_and_vote(rows: DataFrame, grid: ForestGrid, batches: list[TreeBatch], score_training_rows: bool) -> DataFrame:
-    """Each scored row with the ``votes`` of all batches that score it, in place of its features."""
-    spark = rows.sparkSession
-    shared = Shared(spark, batches)
-    # Regions are numbered through all batches. A row's slot is twice its region's number, plus 1 if
-    # it is only scored there, so that sorting by slot puts each region's training rows first.
-    first_region = np.cumsum([0] + [batch.shares.sum() for batch in batches])
-    carried = [column for column in rows.columns if column != "features"]
-
-    def route(chunk: Group) -> Columns:
-        features, draws, folds = chunk["features"], chunk["draw"], chunk["fold"]
-        slots = [
-            2 * (first + batch.regions(features, draws)) + (np.isnan(folds) | (folds == batch.side.fold))
-            for first, batch in zip(first_region, shared.value)
-        ]
-        return {"slots": arrow_lists(np.column_stack(slots))}
-
-    def grow(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for region, training, scored in _helpings(chunks, score_training_rows):
-            number = np.searchsorted(first_region, region, "right") - 1
-            batch = shared.value[number]
-            votes = batch.votes(region - first_region[number], grid.recipes, training, scored["features"])
-            voted = scored.table.select(carried).append_column("batch", pa.repeat(number, len(scored)))
-            yield from voted.append_column("votes", arrow_lists(votes)).to_batches(2048)
-
-    drawn = spread(rows).withColumn("draw", shuffle_key(batches[0].seed + 2, "row_id"))
-    n_partitions = min(int(first_region[-1]), task_count(spark, waves=16))
-    voted = (
-        with_computed(drawn, route, "slots array<bigint>", replacing=["draw"])
-        .select(*rows.columns, F.explode("slots").alias("slot"))
-        .repartitionById(n_partitions, F.pmod(F.shiftright("slot", 1), F.lit(n_partitions)).cast("int"))
-        .sortWithinPartitions("slot", "row_id")
-        .mapInArrow(grow, keyed_schema(rows, carried, "batch bigint, votes array<double>"))
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("batch", "votes")))["votes"]
-    return voted.repartition(task_count(spark), "row_id").groupBy(carried).agg(F.flatten(in_order).alias("votes"))
-
-
-def _helpings(chunks: Iterator[pa.RecordBatch], score_training_rows: bool) -> Iterator[tuple[int, Group, Group]]:
-    """Yield (region, its training rows, rows to score). Many rows to score come in several helpings."""
-
-    def runs() -> Iterator[tuple[int, pa.RecordBatch]]:
-        for chunk in chunks:
-            for slot, start, length in zip(*np.unique(chunk["slot"].to_numpy(), return_index=True, return_counts=True)):
-                yield int(slot), chunk.slice(start, length)
-
-    def helping(region: int, *sides: list[pa.RecordBatch]) -> tuple[int, Group, Group]:
-        return region, *(Group(pa.Table.from_batches(side, sides[-1][0].schema)) for side in sides)
-
-    for region, parts in groupby(runs(), key=lambda run: run[0] // 2):
-        training, waiting = [], []
-        for slot, part in parts:
-            only_scored = slot % 2
-            if not only_scored:
-                training.append(part)
-            if only_scored or score_training_rows:
-                waiting.append(part)
-            if only_scored and sum(map(len, waiting)) >= _ROWS_PER_HELPING:
-                yield helping(region, training, waiting)
-                waiting = []
-        if waiting:
-            yield helping(region, training, waiting)

@@ -6,7 +6,6 @@ pruning of a deeper one. Only candidates that really split differently have to b
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import replace
 from itertools import pairwise
@@ -16,9 +15,6 @@ import numpy as np
 
 from tickfold.kernels.trees import ForestSettings
 
-# Rows are shuffled once per batch of trees, so there are only about this many batches, unless they would be tiny.
-_BATCHES, _LEAST_BATCH = 8, 25
-
 
 class Pruning(NamedTuple):
     """The limits at which a grown tree is cut back."""
@@ -32,7 +28,8 @@ class ForestGrid:
 
     Attributes:
         recipes: The distinct ways of growing trees, each with the prunings that its trees vote under.
-        batches: The numbers of the trees that are grown together. No forest ends inside a batch.
+        batches: The numbers of the trees whose votes are added up. No forest ends inside a batch.
+        shape: The numbers of batches, of recipes and of the most prunings that a recipe has.
     """
 
     def __init__(self, forests: Sequence[ForestSettings], n_features: int):
@@ -43,26 +40,24 @@ class ForestGrid:
             return Pruning(forest.max_depth, forest.least_splittable())
 
         self.recipes: dict[ForestSettings, list[Pruning]] = {}
-        variants = []
-        for way in dict.fromkeys(map(splitting, forests)):
+        variants = {}
+        for recipe, way in enumerate(dict.fromkeys(map(splitting, forests))):
             alike = [forest for forest in forests if splitting(forest) == way]
             prunings = list(dict.fromkeys(map(pruning, alike)))
             depths, least_sizes = zip(*prunings)
             deepest = None if None in depths else max(depths)
             self.recipes[replace(alike[0], max_depth=deepest, min_split=min(least_sizes))] = prunings
-            variants += [(way, limits) for limits in prunings]
-        self._variant = [variants.index((splitting(forest), pruning(forest))) for forest in forests]
+            variants |= {(way, limits): (recipe, place) for place, limits in enumerate(prunings)}
+        self._recipe, self._pruning = np.array([variants[splitting(forest), pruning(forest)] for forest in forests]).T
 
         self._n_trees = np.array([forest.n_trees for forest in forests])
-        most = int(self._n_trees.max())
-        cuts = sorted({*range(0, most, max(math.ceil(most / _BATCHES), _LEAST_BATCH)), *self._n_trees.tolist()})
-        self.batches = [range(*ends) for ends in pairwise(cuts)]
+        self.batches = [range(*ends) for ends in pairwise(sorted({0, *self._n_trees.tolist()}))]
+        self.shape = len(self.batches), len(self.recipes), max(map(len, self.recipes.values()))
 
     def mean_votes(self, votes: np.ndarray) -> np.ndarray:
         """Each forest's mean leaf values, of shape (rows, forests, targets).
 
-        A row of ``votes`` holds the summed leaf values of every batch, recipe, pruning and target, in that order.
+        ``votes`` holds summed leaf values by row, batch, recipe, pruning and target.
         """
-        running = votes.reshape(len(votes), len(self.batches), max(self._variant) + 1, -1).cumsum(axis=1)
         last_batch = np.searchsorted([batch.stop for batch in self.batches], self._n_trees)
-        return running[:, last_batch, self._variant] / self._n_trees[:, None]
+        return votes.cumsum(axis=1)[:, last_batch, self._recipe, self._pruning] / self._n_trees[:, None]

@@ -6,7 +6,6 @@ folds, needs one pass for a regression and one pass per Newton step for a classi
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -18,9 +17,7 @@ from tickfold.models.dataset import TrainingSide
 from tickfold.models.search import CompactSearch, Fit
 from tickfold.models.shards import Shards, dealt_shards, scanned_shards
 
-_LOG = logging.getLogger(__name__)
-
-_MIN_SHARD_ROWS = 1024
+_LEAST_SHARDS = 4
 _MAX_NEWTON_PASSES = 100
 # A Newton step this short is the last. The error left after it is about its square.
 _LAST_STEP = 1e-5
@@ -110,7 +107,7 @@ class LogisticSearch(CompactSearch):
         columns = [1] if n_classes == 2 else range(n_classes)
         by_fit = [[_Descent(fit.side, column, **fit.params) for column in columns] for fit in fits]
         descents = [descent for group in by_fit for descent in group]
-        with dealt_shards(self.data, len(descents), _MIN_SHARD_ROWS) as shards:
+        with dealt_shards(self.data, len(descents), _LEAST_SHARDS) as shards:
             _descend(shards, descents)
         return [
             LinearClassifier(fit.side, np.column_stack([d.trial for d in group]), sum(d.objective for d in group))
@@ -165,4 +162,4 @@ def _descend(shards: Shards, descents: list[_Descent]) -> None:
         descents = [descent for descent, sums in zip(descents, shards.total(descents)) if descent.goes_on(sums)]
         if not descents:
             return
-    _LOG.warning("%d linear classifiers had not settled after %d passes", len(descents), _MAX_NEWTON_PASSES)
+    raise RuntimeError(f"{len(descents)} linear classifiers had not settled after {_MAX_NEWTON_PASSES} passes")

@@ -6,7 +6,9 @@ import json
 from collections.abc import Sequence
 from functools import reduce
 from itertools import product
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -59,6 +61,24 @@ class FeatureScalerModel(Model, HasInputCols, HasOutputCol, DefaultParamsReadabl
         return dataset.withColumn(self.getOutputCol(), array_to_vector(scores))
 
 
+class FittedEstimator(NamedTuple):
+    """An MLlib ``model``, which has its own ``save``, with the names of its features and its classes."""
+
+    model: Model
+    features: Sequence[str]
+    classes: np.ndarray | None
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their scores in place of ``features``."""
+        scored = self.model.transform(spread_features(rows, self.features))
+        chances = vector_to_array("probability") if "probability" in scored.columns else F.lit(None)
+        prediction = F.col("prediction").cast("double")
+        if self.classes is not None:
+            prediction = F.get(F.lit(self.classes.tolist()), prediction.cast("int")).alias("prediction")
+        kept = rows.drop("features").columns
+        return scored.select(*kept, prediction, chances.cast("array<double>").alias("probability"))
+
+
 class EstimatorSearch(Search):
     """Any MLlib estimator or pipeline, whose ``Param`` objects are the grid's keys.
 
@@ -71,6 +91,7 @@ class EstimatorSearch(Search):
         super().__init__(data, grid)
         self.estimator = estimator
         self.parallelism = parallelism
+        self._features = features
         self._rows = materialize(spread_features(data.rows, features))
 
     def describe(self, candidate: int) -> str:
@@ -80,28 +101,17 @@ class EstimatorSearch(Search):
         """The candidate's model, trained without ``fold``."""
         training = self._rows.where(F.col("fold") != fold)
         if self.data.classifies:
-            training = training.withColumn("label", F.array_position(self._classes(), F.col("label")) - 1)
+            training = training.withColumn("label", F.array_position(F.lit(self.data.classes), F.col("label")) - 1)
         return self.estimator.fit(training, self.candidates[candidate])
 
     def out_of_fold(self) -> DataFrame:
         def held_out(pair: tuple[int, int]) -> DataFrame:
             candidate, fold = pair
-            scored = self.fit(candidate, fold).transform(self._rows.where(F.col("fold") == fold))
-            return self._outputs(scored).withColumn("candidate", F.lit(candidate))
+            scored = self.fitted(candidate, fold).score(self.data.rows.where(F.col("fold") == fold))
+            return scored.withColumn("candidate", F.lit(candidate))
 
         pairs = product(range(len(self.candidates)), range(self.data.n_folds))
         return reduce(DataFrame.union, concurrently(self._rows.sparkSession, held_out, pairs, self.parallelism))
 
-    def predictions(self, candidate: int = 0, fold: int = NO_FOLD) -> DataFrame:
-        return self._outputs(self.fit(candidate, fold).transform(self._rows))
-
-    def _classes(self) -> Column:
-        return F.lit(self.data.classes.tolist())
-
-    def _outputs(self, scored: DataFrame) -> DataFrame:
-        chances = vector_to_array("probability") if "probability" in scored.columns else F.lit(None)
-        prediction = F.col("prediction").cast("double")
-        if self.data.classifies:
-            prediction = F.get(self._classes(), prediction.cast("int")).alias("prediction")
-        kept = self.data.rows.drop("features").columns
-        return scored.select(*kept, prediction, chances.cast("array<double>").alias("probability"))
+    def fitted(self, candidate: int = 0, fold: int = NO_FOLD) -> FittedEstimator:
+        return FittedEstimator(self.fit(candidate, fold), self._features, self.data.classes)

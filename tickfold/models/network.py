@@ -1,8 +1,8 @@
 """Neural networks trained on all rows by local mini-batch steps and model averaging.
 
-In each pass every shard trains a copy of each network for a few epochs on its own rows, and Spark
-averages the copies (McMahan and others, 2017). All candidates and folds share the passes.
-Progress is judged by the loss that the copies reach on their own shards' watched rows.
+In each pass every shard trains a copy of each network for a few epochs on its own rows. Spark then
+averages the copies' weights and optimiser states, from which the next pass goes on (Yu, Jin and Yang,
+2019). All candidates and folds share the passes, and a table of any size has several shards.
 """
 
 from __future__ import annotations
@@ -16,16 +16,15 @@ from typing import NamedTuple
 import numpy as np
 
 from tickfold.kernels.network import Network, NetworkSettings, Pace
-from tickfold.models.dataset import NO_FOLD, TrainingSide
-from tickfold.models.search import CompactSearch, Fit
+from tickfold.models.dataset import NO_FOLD, Dataset, TrainingSide
+from tickfold.models.search import CompactSearch, Fit, Grid
 from tickfold.models.shards import Shards, dealt_shards
 
-# Averaging short runs wastes steps, so shards are kept long and spare cores take other models.
-_MIN_SHARD_ROWS = 131_072
 _STEPS_PER_PASS = 150
-# A pass that lowers the watched loss by less than this share is a stall. The second stall ends training.
-_MIN_PROGRESS = 0.003
-_MAX_STALLS = 2
+# A pass that lowers the mean loss of the watched rows by less than this is a stall. Under early stopping, a tenth of it.
+_MIN_PROGRESS = 0.004
+# So many stalls in a row end training, or for SGD cut the rate to a fifth, which it allows so many times.
+_PATIENCE, _RATE_CUTS = 2, 2
 
 
 class NetworkModel(NamedTuple):
@@ -44,104 +43,117 @@ class NetworkModel(NamedTuple):
 
 
 class NetworkSearch(CompactSearch):
-    """Multilayer classifiers or regressors. The grid's parameters are those of :class:`NetworkSettings`."""
+    """Multilayer classifiers or regressors. The grid's parameters are those of :class:`NetworkSettings`.
+
+    Under early stopping, a final model is trained afresh on all rows for as many epochs as proved best.
+    """
+
+    def __init__(self, data: Dataset, grid: Grid, least_shards: int = 4):
+        super().__init__(data, grid)
+        self._least_shards = least_shards
 
     def _fit(self, fits: Sequence[Fit]) -> list[NetworkModel]:
-        runs = [self._start(fit) for fit in fits]
-        with dealt_shards(self.data, len(_stacks(runs)), _MIN_SHARD_ROWS) as shards:
-            while stacks := _stacks([run for run in runs if run.epochs_left()]):
-                self._train(shards, stacks, closing=False)
-            if stacks := _stacks([run for run in runs if run.owes_an_epoch()]):
-                self._train(shards, stacks, closing=True)
+        runs = [self._start(fit.side, NetworkSettings(**fit.params)) for fit in fits]
+        with dealt_shards(self.data, len(_stacks(runs)), self._least_shards) as shards:
+            self._train(shards, runs)
+            for place, run in enumerate(runs):
+                if run.best.side.fold == NO_FOLD and run.settings.early_stopping:
+                    settings = replace(run.settings, early_stopping=False, max_epochs=max(run.best_epochs, 1))
+                    runs[place] = self._start(run.best.side, settings, patience=math.inf)
+            self._train(shards, runs)
         return [run.best for run in runs]
 
-    def _start(self, fit: Fit) -> _Run:
-        settings, data = NetworkSettings(**fit.params), self.data
+    def _start(self, side: TrainingSide, settings: NetworkSettings, patience: float = _PATIENCE) -> _Run:
+        data = self.data
         network = Network(settings, data.n_features, len(data.classes) if data.classifies else 1, data.classifies)
         weights = network.initial_weights(np.random.default_rng(data.seed))
-        return _Run(NetworkModel(fit.side, network, weights), weights, settings.initial_pace())
-
-    def _train(self, shards: Shards, stacks: list[list[_Run]], closing: bool) -> None:
-        """One pass. A ``closing`` one trains each run's best model for an epoch on all rows."""
-        jobs = []
-        for stack in stacks:
-            first = stack[0]
-            jobs.append(
-                _LocalTraining(
-                    side=first.best.side,
-                    network=first.best.network,
-                    weights=np.stack([run.best.weights if closing else run.weights for run in stack]),
-                    pace=Pace(*zip(*(run.pace for run in stack))),
-                    epochs=1 if closing else first.epochs_per_pass(shards.n_partitions // shards.lanes),
-                    holds_aside=first.settings.early_stopping and not closing,
-                    seed=(self.data.seed, 0 if closing else first.epochs),
-                )
-            )
-        for stack, job, totals in zip(stacks, jobs, shards.total(jobs)):
-            for run, sums in zip(stack, totals.reshape(len(stack), -1)):
-                (n_watched, total_loss, n_trained), weights = np.split(sums, [3])
-                run.record(job.epochs, (weights / n_trained).astype(np.float32), total_loss / n_watched, closing)
+        return _Run(NetworkModel(side, network, weights), _at_rest(weights), settings.initial_pace(), patience)
+
+    def _train(self, shards: Shards, runs: Sequence[_Run]) -> None:
+        while stacks := _stacks([run for run in runs if run.goes_on()]):
+            jobs = [self._next_pass(stack, shards.count) for stack in stacks]
+            for stack, job, (states, losses) in zip(stacks, jobs, shards.conclusions(jobs)):
+                for run, state, loss in zip(stack, states, losses):
+                    run.record(job.epochs, state, loss)
+
+    def _next_pass(self, stack: list[_Run], n_shards: int) -> _LocalTraining:
+        (side, network, _), settings, epochs = stack[0].best, stack[0].settings, stack[0].epochs
+        steps_per_epoch = math.ceil(side.n_rows / n_shards / settings.batch_size)
+        return _LocalTraining(
+            side=side,
+            network=network,
+            states=np.stack([run.state for run in stack], axis=1),
+            pace=Pace(*zip(*(run.pace for run in stack))),
+            steps_before=epochs * steps_per_epoch,
+            epochs=min(math.ceil(_STEPS_PER_PASS / steps_per_epoch), settings.max_epochs - epochs),
+            seed=(self.data.seed, epochs),
+        )
 
 
 class _LocalTraining(NamedTuple):
-    """What each shard does for one stack of models in one pass."""
+    """What each shard does for one stack of models in one pass. ``states`` holds their weights and both moments."""
 
     side: TrainingSide
     network: Network
-    weights: np.ndarray
+    states: np.ndarray
     pace: Pace
+    steps_before: int
     epochs: int
-    holds_aside: bool
     seed: tuple[int, ...]
 
-    def on_shard(self, x: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Per model: the count and loss of the watched rows, then the count of trained rows times the weights."""
-        network, weights = self.network, self.weights.copy()
-        aside = len(x) // 10 if self.holds_aside else 0
-        n_watched, n_trained = aside or len(x), len(x) - aside
+    def on_shard(self, x: np.ndarray, targets: np.ndarray) -> list[np.ndarray]:
+        network, states, random = self.network, self.states.copy(), np.random.default_rng(self.seed)
+        aside = len(x) // 10 if network.settings.early_stopping else 0
         with np.errstate(over="ignore", invalid="ignore"):
-            training = network.train(weights, x[aside:], targets[aside:], self.pace, np.random.default_rng(self.seed))
-            list(islice(training, self.epochs))
-            losses = network.total_loss(network.predict(weights, x[:n_watched]), targets[:n_watched])
-        return np.column_stack([[(n_watched, loss, n_trained) for loss in losses], n_trained * weights.astype(float)])
+            epochs = network.train(states[0], x[aside:], targets[aside:], self.pace, random, states[1:], self.steps_before)
+            *_, loss = islice(epochs, self.epochs)
+            if aside:
+                loss = network.total_loss(network.predict(states[0], x[:aside]), targets[:aside]) / aside
+            share = len(x) / self.side.n_rows
+            return [share * states, share * loss]
+
+    def conclude(self, states: np.ndarray, losses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each model's averaged state and mean loss."""
+        return states.swapaxes(0, 1), losses
 
 
 @dataclass
 class _Run:
-    """The progress of one model: the ``best`` so far, and the ``weights`` that the last pass averaged to."""
+    """The progress of one model: the ``best`` so far, and the ``state`` that the last pass averaged to."""
 
     best: NetworkModel
-    weights: np.ndarray
+    state: np.ndarray
     pace: Pace
+    patience: float
     best_loss: float = math.inf
+    best_epochs: int = 0
     epochs: int = 0
     stalls: int = 0
+    rate_cuts: int = 0
 
     @property
     def settings(self) -> NetworkSettings:
         return self.best.network.settings
 
-    def owes_an_epoch(self) -> bool:
-        """Whether this is a final model with rows held aside, which it learns from in one closing epoch."""
-        return self.best.side.fold == NO_FOLD and self.settings.early_stopping
-
-    def epochs_left(self) -> int:
-        return self.settings.max_epochs - self.epochs - self.owes_an_epoch() if self.stalls < _MAX_STALLS else 0
-
-    def epochs_per_pass(self, n_shards: int) -> int:
-        steps_per_epoch = math.ceil(self.best.side.n_rows / n_shards / self.settings.batch_size)
-        return min(math.ceil(_STEPS_PER_PASS / steps_per_epoch), self.epochs_left())
+    def goes_on(self) -> bool:
+        return self.epochs < self.settings.max_epochs and self.stalls < self.patience
 
-    def record(self, epochs: int, weights: np.ndarray, loss: float, closing: bool) -> None:
+    def record(self, epochs: int, state: np.ndarray, loss: float) -> None:
         """Take in the outcome of a pass. One that diverged is undone."""
-        if not loss < self.best_loss * (1 - _MIN_PROGRESS):
-            self.stalls += 1
-            if self.settings.optimiser == "sgd":
-                self.pace = self.pace._replace(rate=self.pace.rate / 5)
-        self.epochs += epochs
-        self.weights = weights if np.isfinite(weights).all() else self.best.weights
-        if closing or loss < self.best_loss:
-            self.best, self.best_loss = self.best._replace(weights=self.weights), loss
+        if not np.isfinite(state).all():
+            state, loss = _at_rest(self.best.weights), math.inf
+        progress = _MIN_PROGRESS / (10 if self.settings.early_stopping else 1)
+        self.stalls = 0 if loss < self.best_loss - progress else self.stalls + 1
+        if self.stalls == self.patience and self.settings.optimiser == "sgd" and self.rate_cuts < _RATE_CUTS:
+            self.pace, self.rate_cuts, self.stalls = self.pace._replace(rate=self.pace.rate / 5), self.rate_cuts + 1, 0
+        self.state, self.epochs = state, self.epochs + epochs
+        if loss < self.best_loss:
+            self.best, self.best_loss, self.best_epochs = self.best._replace(weights=state[0].copy()), loss, self.epochs
+
+
+def _at_rest(weights: np.ndarray) -> np.ndarray:
+    """The state of weights whose optimiser has not moved yet."""
+    return np.pad(weights[None], ((0, 2), (0, 0)))
 
 
 def _stacks(runs: Sequence[_Run]) -> list[list[_Run]]:

@@ -12,6 +12,8 @@ import logging
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import product
 from typing import Any, NamedTuple, Protocol
 
@@ -19,6 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickfold.models.dataset import NO_FOLD, Dataset, TrainingSide
 from tickfold.operators.grouped import Columns, Group, arrow_lists, with_computed
@@ -39,26 +42,65 @@ def expand_grid(grid: Grid) -> list[dict]:
     return candidates
 
 
-class Tuned(NamedTuple):
-    """The outcome of a search.
+class Scorer(Protocol):
+    """A fitted model with its preprocessing."""
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with ``prediction`` and ``probability`` in place of ``features``.
+
+        For a classifier that has one, ``probability`` holds a chance per class of the dataset.
+        """
+
+
+class Untrained(NamedTuple):
+    """Stands in for a model where there were too few rows to choose one."""
+
+    classifies: bool
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with null scores."""
+        nulls = {field.name: F.lit(None).cast(field.dataType) for field in StructType.fromDDL(score_columns(*self))}
+        return rows.drop("features").withColumns(nulls)
+
+
+@dataclass(frozen=True)
+class Tuned:
+    """The outcome of a search. With fewer training rows than folds there is no winner, and all scores are null.
 
     Attributes:
         scores: One row per ``candidate`` with its ``params`` and its mean fold score on each metric.
         best: The position of the winner in ``scores``.
-        predictions: Every row of the dataset, scored by the winner refitted on all training rows.
+        model: The winner, refitted on all training rows.
+        rows: The rows of the dataset.
     """
 
     scores: pd.DataFrame
-    best: int
-    predictions: DataFrame
+    best: int | None
+    model: Scorer
+    rows: DataFrame
+
+    @cached_property
+    def predictions(self) -> DataFrame:
+        """Every row of the dataset, scored by the model."""
+        return self.model.score(self.rows)
+
+    @property
+    def params(self) -> str | None:
+        """The winner's parameters as JSON."""
+        return None if self.best is None else self.scores["params"].iat[self.best]
 
     def best_params(self) -> Column:
-        """The winner's parameters as a constant JSON column."""
-        return F.lit(self.scores["params"].iat[self.best])
+        """The winner's parameters as a constant column."""
+        return F.lit(self.params).cast("string")
 
     def best_score(self, metric: str) -> Column:
         """The winner's mean fold score as a constant column."""
-        return F.lit(float(self.scores[metric].iat[self.best]))
+        return score_literal(self.scores[metric].iat[self.best or 0])
+
+
+def score_literal(score: float) -> Column:
+    """A score as a constant column, with null for NaN."""
+    return F.lit(None if math.isnan(score) else float(score)).cast("double")
 
 
 def first_best(scores: Sequence[float]) -> int:
@@ -78,12 +120,12 @@ class Search(ABC):
         """Per ``candidate`` and training row: ``fold``, ``label`` and the ``prediction`` made without that fold."""
 
     @abstractmethod
-    def predictions(self, candidate: int = 0, fold: int = NO_FOLD) -> DataFrame:
-        """All rows, scored by the candidate as trained without ``fold``.
+    def fitted(self, candidate: int = 0, fold: int = NO_FOLD) -> Scorer:
+        """The candidate as trained without ``fold``."""
 
-        ``features`` gives way to ``prediction`` and ``probability``, which for a classifier that
-        has one holds a chance per class of the dataset.
-        """
+    def predictions(self, candidate: int = 0, fold: int = NO_FOLD) -> DataFrame:
+        """All rows, scored by the candidate as trained without ``fold``."""
+        return self.fitted(candidate, fold).score(self.data.rows)
 
     def describe(self, candidate: int) -> str:
         """A candidate's parameters as JSON."""
@@ -97,42 +139,46 @@ class Search(ABC):
         table = self.out_of_fold().groupBy("candidate", "fold").agg(F.count("*").alias("n_test"), *named)
         return table.toArrow().to_pandas().sort_values(["candidate", "fold"], ignore_index=True)
 
+    def mean_scores(self, metrics: Mapping[str, Column]) -> pd.DataFrame:
+        """One row per ``candidate``, with its ``params`` and mean fold scores, which are NaN if a fold would be empty."""
+        means = pd.DataFrame({"candidate": range(len(self.candidates))})
+        means["params"] = means["candidate"].map(self.describe)
+        if self.data.n_training_rows < self.data.n_folds:
+            return means.assign(**dict.fromkeys(metrics, math.nan))
+        by_fold = self.fold_scores(metrics).groupby("candidate")[list(metrics)]
+        return means.join(by_fold.agg(lambda folds: math.fsum(folds) / len(folds)))
+
+    def refit(self, means: pd.DataFrame, metric: str) -> Tuned:
+        """Train the candidate with the highest of the :meth:`mean_scores` in one metric on all training rows."""
+        if self.data.n_training_rows < self.data.n_folds:
+            return Tuned(means, None, Untrained(self.data.classifies), self.data.rows)
+        best = first_best(means[metric])
+        _LOG.info("best of %d candidates: %s, %s %g", len(means), self.describe(best), metric, means[metric][best])
+        return Tuned(means, best, self.fitted(best), self.data.rows)
+
     def tune(self, metrics: Mapping[str, Column], refit_on: str | None = None) -> Tuned:
         """Record all ``metrics`` and refit the candidate with the highest mean of one, by default the first."""
         refit_on = refit_on or next(iter(metrics))
         if refit_on not in metrics:
             raise ValueError(f"cannot refit on {refit_on!r}, which is not among the metrics")
-        by_fold = self.fold_scores(metrics).groupby("candidate")[list(metrics)]
-        means = by_fold.agg(lambda folds: math.fsum(folds) / len(folds)).reset_index()
-        means.insert(1, "params", means["candidate"].map(self.describe))
-        best = first_best(means[refit_on])
-        _LOG.info("best of %d candidates: %s, %s %g", len(means), self.describe(best), refit_on, means[refit_on][best])
-        return Tuned(means, best, self.predictions(best))
+        return self.refit(self.mean_scores(metrics), refit_on)
 
     def _side(self, fold: int) -> TrainingSide:
         if not self.data.sides[fold].n_rows:
             raise ValueError("there are no rows to train on")
         return self.data.sides[fold]
 
-    def _score_columns(self) -> str:
-        return f"prediction {'int' if self.data.classifies else 'double'}, probability array<double>"
+
+def score_columns(classifies: bool) -> str:
+    """The two columns that a :class:`Scorer` adds."""
+    return f"prediction {'int' if classifies else 'double'}, probability array<double>"
 
 
 def scores(prediction: np.ndarray, probability: np.ndarray | None) -> Columns:
-    """Inside a task: the two columns that :meth:`Search.predictions` adds."""
+    """Inside a task: the values of the :func:`score_columns`."""
     return {"prediction": prediction, "probability": None if probability is None else arrow_lists(probability)}
 
 
-def by_candidate(rows: DataFrame, predict_all: Callable[[Group], np.ndarray], source: str) -> DataFrame:
-    """The layout of :meth:`Search.out_of_fold`, from a matrix per batch with one column for each candidate."""
-
-    def compute(batch: Group) -> Columns:
-        return {"predictions": arrow_lists(predict_all(batch).astype(float))}
-
-    scored = with_computed(rows.select("fold", "label", source), compute, "predictions array<double>", [source])
-    return scored.select("fold", "label", F.posexplode("predictions").alias("candidate", "prediction"))
-
-
 class Model(Protocol):
     """A fitted model that is small enough to broadcast."""
 
@@ -142,6 +188,21 @@ class Model(Protocol):
         """The predictions for features standardised by its ``side``, and the class probabilities if there are any."""
 
 
+class Compact(NamedTuple):
+    """Scores a table with a :class:`Model`, batch by batch."""
+
+    model: Model
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their scores in place of ``features``."""
+        model = self.model
+
+        def compute(batch: Group) -> Columns:
+            return scores(*model.predict(model.side.standardised(batch["features"])))
+
+        return with_computed(rows, compute, score_columns(model.side.classes is not None), replacing=["features"])
+
+
 class Fit(NamedTuple):
     """One model to train: a candidate's parameters and the rows it learns from."""
 
@@ -180,7 +241,7 @@ class CompactSearch(Search):
         self.models(list(product(candidates, [*folds, NO_FOLD] if self.refit_alongside else folds)))
         by_fold = Shared(self.data.rows.sparkSession, [self.models([(c, fold) for c in candidates]) for fold in folds])
 
-        def predict_all(batch: Group) -> np.ndarray:
+        def predict_all(batch: Group) -> Columns:
             predictions = np.empty((len(batch), len(candidates)))
             for fold in np.unique(batch["fold"]):
                 models, held_out = by_fold.value[fold], batch["fold"] == fold
@@ -188,14 +249,11 @@ class CompactSearch(Search):
                 distinct = {id(model): model for model in models}
                 made = {identity: model.predict(x)[0] for identity, model in distinct.items()}
                 predictions[held_out] = np.column_stack([made[id(model)] for model in models])
-            return predictions
+            return {"predictions": arrow_lists(predictions)}
 
-        return by_candidate(spread(self.data.training_rows()), predict_all, "features")
-
-    def predictions(self, candidate: int = 0, fold: int = NO_FOLD) -> DataFrame:
-        (model,) = self.models([(candidate, fold)])
-
-        def score(batch: Group) -> Columns:
-            return scores(*model.predict(model.side.standardised(batch["features"])))
+        rows = spread(self.data.training_rows().drop("row_id"))
+        scored = with_computed(rows, predict_all, "predictions array<double>", replacing=["features"])
+        return scored.select("fold", "label", F.posexplode("predictions").alias("candidate", "prediction"))
 
-        return with_computed(self.data.rows, score, self._score_columns(), replacing=["features"])
+    def fitted(self, candidate: int = 0, fold: int = NO_FOLD) -> Compact:
+        return Compact(*self.models([(candidate, fold)]))

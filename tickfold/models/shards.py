@@ -1,13 +1,15 @@
-"""Passes over the training rows, in which many models each add up a vector over all shards."""
+"""Passes over the training rows, in which many models each add up their sums over all shards."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+import pickle
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
-from typing import Protocol
+from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +20,9 @@ from pyspark.sql import functions as F
 from tickfold.functions.columns import shuffle_key
 from tickfold.models.dataset import Dataset, TrainingSide
 from tickfold.operators.grouped import Group
-from tickfold.operators.passes import sum_over_partitions
-from tickfold.runtime import cached, core_count, task_limit
+from tickfold.operators.passes import FAN_IN, sum_over_partitions
+from tickfold.operators.records import BUNDLE_COLUMNS, Run, map_runs
+from tickfold.runtime import Shared, cached, core_count, task_limit
 
 
 class ShardJob(Protocol):
@@ -27,10 +30,17 @@ class ShardJob(Protocol):
 
     side: TrainingSide
 
-    def on_shard(self, x: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    def on_shard(self, x: np.ndarray, targets: np.ndarray) -> Any:
         """What a shard's prepared rows, of which there is at least one, add to the model's total."""
 
 
+class ConcludingJob(ShardJob, Protocol):
+    """A job whose shards each give a list of arrays too bulky to send to the driver."""
+
+    def conclude(self, *totals: np.ndarray) -> Any:
+        """Plain values or arrays that follow from the sums over all shards."""
+
+
 @dataclass(frozen=True)
 class Shards:
     """Training rows in partitions.
@@ -45,11 +55,50 @@ class Shards:
     lanes: int = 1
     whole: bool = False
 
+    @property
+    def count(self) -> int:
+        """The number of different shards."""
+        return self.n_partitions // self.lanes
+
     def total(self, jobs: Sequence[ShardJob]) -> list[np.ndarray]:
         """Each job's flattened sum over all shards, from a single Spark job."""
         sums = sum_over_partitions(self.rows, self.n_partitions, _run_jobs, (jobs, self.lanes, self.whole))
         return [sums[slot] for slot in range(len(jobs))]
 
+    def conclusions(self, jobs: Sequence[ConcludingJob]) -> list[Any]:
+        """What each job concludes, on an executor, from the sums of whole shards, which are added in a fixed tree."""
+        spark, lanes, stride = self.rows.sparkSession, self.lanes, FAN_IN * math.ceil(self.count / FAN_IN)
+        shared = Shared(spark, jobs)
+
+        def row(slot: int, place: int, value: Any) -> pa.RecordBatch:
+            return pa.record_batch({"key": [slot * stride + place], "bundle": [pickle.dumps(value, 5)]})
+
+        def contribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            shard = TaskContext.get().partitionId() // lanes
+            return (row(slot, shard, sums) for slot, sums in _run_jobs(batches, (shared.value, lanes, True)))
+
+        def merged(runs: Iterator[Run]) -> Iterator[tuple[int, int, list[np.ndarray]]]:
+            for group, alike in groupby(runs, key=lambda run: run[0] // FAN_IN):
+                parts = (pickle.loads(part.as_buffer()) for _, columns in alike for column in columns for part in column)
+                yield *divmod(group, stride // FAN_IN), _added(parts)
+
+        def merge(runs: Iterator[Run]) -> Iterator[pa.RecordBatch]:
+            return (row(*found) for found in merged(runs))
+
+        def conclude(runs: Iterator[Run]) -> Iterator[pa.RecordBatch]:
+            return (row(slot, 0, shared.value[slot].conclude(*totals)) for slot, _, totals in merged(runs))
+
+        partials, n_parts = self.rows.mapInArrow(contribute, BUNDLE_COLUMNS), self.count
+        while True:
+            n_parts = math.ceil(n_parts / FAN_IN)
+            group = F.expr(f"key div {stride} * {n_parts} + key % {stride} div {FAN_IN}")
+            n_tasks = min(len(jobs) * n_parts, core_count(spark))
+            partials = map_runs(partials, n_tasks, merge if n_parts > 1 else conclude, BUNDLE_COLUMNS, group)
+            if n_parts == 1:
+                concluded = [pickle.loads(bundle) for _, bundle in sorted(partials.collect())]
+                shared.release()
+                return concluded
+
 
 def scanned_shards(data: Dataset) -> Shards:
     """The training rows as they are read, without a shuffle, for a single pass of plain sums."""
@@ -58,18 +107,14 @@ def scanned_shards(data: Dataset) -> Shards:
 
 
 @contextmanager
-def dealt_shards(data: Dataset, n_jobs: int, min_rows: int) -> Iterator[Shards]:
-    """The training rows, dealt at random into shards of bounded size and cached for many passes.
+def dealt_shards(data: Dataset, n_jobs: int, least: int) -> Iterator[Shards]:
+    """The training rows, dealt at random into at ``least`` so many shards of bounded size and cached for many passes.
 
-    Rows are spread only as far as a shard keeps about ``min_rows``. Cores left over take copies of
-    the shards and work on other jobs.
+    The shards follow from the rows alone. Cores left over take copies of them and work on other jobs.
     """
-    spark, n_rows = data.rows.sparkSession, data.n_training_rows
-    cores = core_count(spark)
-    fewest = max(1, math.ceil(n_rows / task_limit(spark, "rowsPerShard")))
-    worthwhile = max(fewest, min(n_rows // min_rows, cores))
-    lanes = max(1, min(n_jobs, math.ceil(cores / worthwhile)))
-    n_shards = max(fewest, min(worthwhile, cores // lanes))
+    spark = data.rows.sparkSession
+    n_shards = max(least, math.ceil(data.n_training_rows / task_limit(spark, "rowsPerShard")))
+    lanes = max(1, min(n_jobs, core_count(spark) // n_shards))
     draw = shuffle_key(data.seed + 1, "row_id")
     first = F.pmod(draw, F.lit(n_shards)).cast("int") * lanes
     dealt = (
@@ -82,9 +127,11 @@ def dealt_shards(data: Dataset, n_jobs: int, min_rows: int) -> Iterator[Shards]:
         yield Shards(rows, n_shards * lanes, lanes, whole=True)
 
 
-def _run_jobs(
-    batches: Iterator[pa.RecordBatch], state: tuple[Sequence[ShardJob], int, bool]
-) -> Iterator[tuple[int, np.ndarray]]:
+def _added(parts: Iterable[list[np.ndarray]]) -> list[np.ndarray]:
+    return reduce(lambda totals, part: list(map(np.add, totals, part)), parts)
+
+
+def _run_jobs(batches: Iterator[pa.RecordBatch], state: tuple[Sequence[ShardJob], int, bool]) -> Iterator[tuple[int, Any]]:
     jobs, lanes, whole = state
     if whole:
         gathered = list(batches)

@@ -1,9 +1,8 @@
 """Kernel support vector classifiers that scale with the number of rows.
 
 An exact kernel machine needs every pair of rows. Here a kernel becomes a fixed number of features
-measured against sampled landmarks (Williams and Seeger, 2001). Each shard then solves the hinge
-loss on its rows under the whole table's penalty, and Spark averages the solutions (Zhang, Duchi
-and Wainwright, 2013), so every training row counts and the whole grid takes one pass.
+measured against sampled landmarks (Williams and Seeger, 2001). The hinge loss of all training
+rows is then minimised as one problem (:mod:`tickfold.models.hinge`), the whole grid in the same passes.
 """
 
 from __future__ import annotations
@@ -16,14 +15,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tickfold.kernels.linear import solve_hinge
-from tickfold.models.dataset import TrainingSide
-from tickfold.models.search import CompactSearch, Fit
+from tickfold.models.dataset import NO_FOLD, Dataset, TrainingSide
+from tickfold.models.hinge import HingeProblems, minimise_hinge
+from tickfold.models.search import CompactSearch, Fit, Grid
 from tickfold.models.shards import dealt_shards
 
-LANDMARKS = 256
 KERNELS = ("linear", "radial", "polynomial", "sigmoid")
-_MIN_SHARD_ROWS = 6000
 
 
 @dataclass(frozen=True)
@@ -38,6 +35,8 @@ class SvmSettings:
     def __post_init__(self):
         if self.kernel not in KERNELS or self.gamma not in ("auto", "scale"):
             raise ValueError(f"unknown kernel or gamma in {self}")
+        if self.C <= 0:
+            raise ValueError("C must be positive")
 
     def kernel_on(self, side: TrainingSide) -> Kernel:
         """The kernel for a training side, without the settings that it ignores."""
@@ -70,7 +69,7 @@ class Kernel(NamedTuple):
         if self.name == "linear":
             return np.eye(landmarks.shape[1])
         values, vectors = np.linalg.eigh(self.between(landmarks, landmarks))
-        kept = values > 1e-8 * abs(values).max()
+        kept = values > 1e-6 * abs(values).max()
         return vectors[:, kept] / np.sqrt(values[kept])
 
 
@@ -91,41 +90,64 @@ class SvmModel(NamedTuple):
 class SvmSearch(CompactSearch):
     """Support vector classifiers. The grid's parameters are those of :class:`SvmSettings`.
 
-    Candidates that differ only in settings which their kernel ignores share one model.
+    Kernels are measured against ``n_landmarks`` training rows. A final model's objective is within the
+    share ``tolerance`` of its minimum, and that of a fold's, which only ranks candidates, within
+    ``fold_tolerance``. Candidates that differ only in settings which their kernel ignores share one model.
     """
 
+    def __init__(
+        self,
+        data: Dataset,
+        grid: Grid,
+        n_landmarks: int = 256,
+        tolerance: float = 5e-4,
+        fold_tolerance: float = 2e-2,
+        least_shards: int = 2,
+    ):
+        super().__init__(data, grid)
+        self._n_landmarks, self._least_shards = n_landmarks, least_shards
+        self._tolerance, self._fold_tolerance = tolerance, fold_tolerance
+
     @cached_property
     def _landmarks(self) -> dict[int, np.ndarray]:
-        pool = self.data.sample(2 * LANDMARKS)
-        return {fold: side.prepared(pool)[0][:LANDMARKS] for fold, side in self.data.sides.items()}
+        pool = self.data.sample(2 * self._n_landmarks)
+        return {fold: side.prepared(pool)[0][: self._n_landmarks] for fold, side in self.data.sides.items()}
 
     def _fit(self, fits: Sequence[Fit]) -> list[SvmModel]:
         settings = [SvmSettings(**fit.params) for fit in fits]
         keys = [(fit.side.fold, chosen.kernel_on(fit.side), chosen.C) for fit, chosen in zip(fits, settings)]
-        jobs = [
-            _LocalSolutions(self.data.sides[fold], kernel, self._landmarks[fold], [cost for *_, cost in alike])
-            for (fold, kernel), alike in groupby(sorted(set(keys)), key=lambda key: key[:2])
+        costs = {pair: [cost for *_, cost in alike] for pair, alike in groupby(sorted(set(keys)), lambda key: key[:2])}
+        groups = [
+            HingeProblems.posed(
+                self.data.sides[fold],
+                _Design(kernel, self._landmarks[fold], kernel.whitening(self._landmarks[fold]).astype(np.float32)),
+                self._tolerance if fold == NO_FOLD else self._fold_tolerance,
+                costs[fold, kernel],
+            )
+            for fold, kernel in costs
         ]
-        with dealt_shards(self.data, len(jobs), _MIN_SHARD_ROWS) as shards:
-            totals = shards.total(jobs)
+        with dealt_shards(self.data, len(groups), self._least_shards) as shards:
+            minimise_hinge(shards, groups)
         models = {
-            (side.fold, kernel, cost): SvmModel(side, kernel, landmarks, weights)
-            for (side, kernel, landmarks, costs), total in zip(jobs, totals)
-            for cost, weights in zip(costs, total.reshape(len(costs), -1, len(side.classes)))
+            (*pair, cost): group.design.model(group.side, group.coefficients[group.costs == cost].T)
+            for pair, group in zip(costs, groups)
+            for cost in costs[pair]
         }
         return [models[key] for key in keys]
 
 
-class _LocalSolutions(NamedTuple):
-    """A shard's share of the weights for one kernel under each of the ``costs``."""
+class _Design(NamedTuple):
+    """Turns standardised rows into features whose products approximate a kernel, followed by a constant."""
 
-    side: TrainingSide
     kernel: Kernel
     landmarks: np.ndarray
-    costs: list[float]
+    whitening: np.ndarray
+
+    def __call__(self, x: np.ndarray) -> np.ndarray:
+        features = np.ones((len(x), self.whitening.shape[1] + 1))
+        features[:, :-1] = self.kernel.between(x.astype(np.float32), self.landmarks.astype(np.float32)) @ self.whitening
+        return features
 
-    def on_shard(self, x: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        share, whitening = len(x) / self.side.n_rows, self.kernel.whitening(self.landmarks)
-        features = self.kernel.between(x, self.landmarks) @ whitening
-        solutions = share * solve_hinge(features, 2 * targets - 1, np.divide(self.costs, share))
-        return np.hstack([whitening @ solutions[:, :-1], solutions[:, -1:]])
+    def model(self, side: TrainingSide, coefficients: np.ndarray) -> SvmModel:
+        weights = np.vstack([self.whitening @ coefficients[:-1], coefficients[-1]])
+        return SvmModel(side, self.kernel, self.landmarks, weights)

@@ -2,83 +2,74 @@
 
 Rows are ordered by a unique number: their ``row_id``, or a one-to-one hash of it for a random
 order. Only the few order statistics at which one part ends and the next begins are searched for,
-on the key columns alone. The assignment is then a comparison with those cut points, so features
-are never shuffled and a retried task assigns every row alike.
+on the key columns alone. Those cut points stay in a table with one row per class, so there may be
+any number of classes, and a retried task assigns every row alike.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickfold.functions.columns import exact_share, shuffle_key, uniform
 from tickfold.operators.grouped import Group
-from tickfold.runtime import local_table, task_count
+from tickfold.operators.skew import broadcast_if_small
+from tickfold.runtime import materialize, task_count
 
-# A label with more distinct values than this is a measurement, not a class, and is refused.
-MAX_CLASSES = 1000
-# Keys are counted in at most this many ranges per class.
-_MAX_RANGES = 8192
+# About what the cut points of one class, or one cut that is searched for, take in a broadcast.
+_BYTES_PER_CUT = 128
 
 
 class RowOrder:
-    """Rows in ``row_id`` order or, given a ``seed``, in random order; class by class if ``stratified``.
-
-    Attributes:
-        sizes: The number of rows of each class, classes in the order of their lowest ``row_id``.
-            Unless ``stratified``, all rows belong to class 0.
-    """
+    """Rows in ``row_id`` order or, given a ``seed``, in random order; class by class if ``stratified``."""
 
     def __init__(self, rows: DataFrame, stratified: bool = False, seed: int | None = None):
         self._stratum = (F.col("label") if stratified else F.lit(0)).cast("bigint")
         self._key = F.col("row_id") if seed is None else shuffle_key(seed, "row_id")
-        keyed = rows.select("row_id", self._stratum.alias("stratum"), self._key.alias("key"))
-        n_ranges = min(task_count(rows.sparkSession, waves=4), _MAX_RANGES)
-        self._keyed = _with_range(keyed, n_ranges, evenly_spread=seed is not None)
-        ranges = self._keyed.groupBy("stratum", "range").agg(F.count("*").alias("n"), F.min("row_id").alias("lowest"))
-        ranges = ranges.limit(MAX_CLASSES * (n_ranges + 1) + 1).toArrow().to_pandas()
-        self._classes = ranges.sort_values("range").groupby("stratum")
-        _check_class_count(len(self._classes))
-        totals = self._classes.agg({"n": "sum", "lowest": "min"}).sort_values("lowest")
-        self.sizes: dict[int, int] = totals["n"].to_dict()
-
-    def split(self, test_share: float) -> Column:
-        """'test' for the first ceil(n * test_share) rows, shared among the classes by size, and else 'train'."""
-        part = self._part({label: [quota] for label, quota in holdout_quotas(self.sizes, test_share).items()})
-        return F.when(part == 0, "test").otherwise("train")
-
-    def fold(self, n_folds: int) -> Column:
-        """Consecutive folds, numbered from 0, whose sizes differ by at most one overall and within a class."""
+        keyed = rows.select("row_id", self._stratum.alias("_stratum"), self._key.alias("key"))
+        self._keyed = _with_range(keyed, task_count(rows.sparkSession, waves=4), evenly_spread=seed is not None)
+        sizes = F.count("*").alias("n"), F.min("row_id").alias("lowest")
+        # A class has at most a few ranges per task.
+        ranges = F.sort_array(F.collect_list(F.struct("range", "n"))).alias("ranges")
+        by_class = self._keyed.groupBy("_stratum", "range").agg(*sizes).groupBy("_stratum")
+        self._classes = by_class.agg(F.sum("n").alias("size"), F.min("lowest").alias("lowest"), ranges)
+        self._stratified = stratified
+
+    def with_split(self, rows: DataFrame, test_share: float) -> DataFrame:
+        """Add ``split``: 'test' for the first ceil(n * test_share) rows, shared among the classes by size, else 'train'."""
+        starts = holdout_quotas(self._classes, test_share).withColumn("starts", F.array("quota"))
+        parted = self._with_part(rows, starts, "split")
+        return parted.withColumn("split", F.when(F.col("split") == 0, "test").otherwise("train"))
+
+    def with_fold(self, rows: DataFrame, n_folds: int, name: str = "fold") -> DataFrame:
+        """Add consecutive folds, numbered from 0, whose sizes differ by at most one overall and within a class."""
         if n_folds < 2:
             raise ValueError("cross-validation needs at least two folds")
-        quotas = fold_quotas(self.sizes, n_folds)
-        return self._part({label: list(accumulate(sizes[:-1])) for label, sizes in quotas.items()})
-
-    def _part(self, starts: Mapping[int, Sequence[int]]) -> Column:
-        """The part that each row falls in, where ``starts`` gives each class's ranks at which parts 1, 2, ... begin."""
-        columns = "stratum bigint, cut_no int, range int, place bigint"
-        wanted = local_table(self._keyed.sparkSession, self._locate(starts), columns)
-        place = F.row_number().over(Window.partitionBy("stratum", "cut_no").orderBy("key")) - 1
-        # There is one wanted place, and so one hit, per class and cut. Only their ranges are sorted.
-        candidates = self._keyed.join(F.broadcast(wanted), ["stratum", "range"])
-        hits = candidates.select("stratum", "key", (place == F.col("place")).alias("hit")).where("hit").collect()
-        cuts = per_class({label: [key for of, key, _ in hits if of == label] for label in starts}, self._stratum)
-        passed = (F.get(cuts, cut_no) <= self._key for cut_no in range(max(map(len, starts.values()), default=0)))
-        return sum((F.when(beyond, 1).otherwise(0) for beyond in passed), F.lit(0))
-
-    def _locate(self, starts: Mapping[int, Sequence[int]]) -> Iterator[tuple[int, int, int, int]]:
-        """For each rank that a class reaches: the class, the cut's number, its range and its place in it."""
-        for label, ranges in self._classes:
-            before = ranges["n"].cumsum() - ranges["n"]
-            for cut_no, rank in enumerate(starts[label]):
-                if rank < self.sizes[label]:
-                    holder = before.searchsorted(rank, "right") - 1
-                    yield label, cut_no, ranges["range"].iat[holder], rank - before.iat[holder]
+        return self._with_part(rows, fold_starts(self._classes, n_folds), name)
+
+    def _with_part(self, rows: DataFrame, classes: DataFrame, name: str) -> DataFrame:
+        """Number each row's part, where a class's ``starts`` are the ranks at which its parts 1, 2, ... begin."""
+        # Walking through a class's ranges uses a rank up, until it is a place within one.
+        walk = "(at, next) -> if(at.place < at.n, at, struct(next.range, at.place - at.n AS place, next.n))"
+        holder = F.expr(f"aggregate(ranges, struct(0 AS range, start AS place, 0L AS n), {walk})")
+        cuts = classes.select("_stratum", "ranges", F.posexplode("starts").alias("cut_no", "start"))
+        wanted = materialize(cuts.select("_stratum", "cut_no", F.inline(F.array(holder))))
+        size = wanted.count() * _BYTES_PER_CUT
+        # Only the ranges that hold a cut are sorted.
+        matched = ["_stratum", "range"] if self._stratified else ["range"]
+        candidates = self._keyed.select(*matched, "key").join(broadcast_if_small(wanted, size), matched)
+        place = F.row_number().over(Window.partitionBy("_stratum", "cut_no").orderBy("key")) - 1
+        hits = candidates.withColumn("hit", place == F.col("place")).where("hit")
+        passed = F.size(F.filter("_cuts", lambda cut: cut <= self._key))
+        if self._stratified:
+            cuts = materialize(hits.groupBy("_stratum").agg(F.collect_list("key").alias("_cuts")))
+            cut = rows.withColumn("_stratum", self._stratum).join(broadcast_if_small(cuts, size), "_stratum", "left")
+        else:
+            cut = rows.withColumn("_cuts", F.lit([key for (key,) in hits.select("key").collect()]).cast("array<bigint>"))
+        return cut.select(*rows.columns, F.greatest(passed, F.lit(0)).alias(name))
 
 
 def with_random_split(rows: DataFrame, test_share: float = 0.2, seed: int = 42, stratified: bool = False) -> DataFrame:
@@ -86,40 +77,35 @@ def with_random_split(rows: DataFrame, test_share: float = 0.2, seed: int = 42,
 
     A ``stratified`` draw keeps every class of ``label`` at its share.
     """
-    return rows.withColumn("split", RowOrder(rows, stratified, seed).split(test_share))
+    return RowOrder(rows, stratified, seed).with_split(rows, test_share)
 
 
 def class_sizes(rows: DataFrame) -> dict[int, int]:
-    """The number of rows of each ``label``."""
-    sizes = dict(rows.groupBy("label").count().limit(MAX_CLASSES + 1).collect())
-    _check_class_count(len(sizes))
-    return sizes
+    """The number of rows of each ``label``, for a model that will hold weights for each anyway."""
+    return dict(rows.groupBy("label").count().collect())
 
 
-def per_class(numbers: Mapping[int, Sequence[int]], label: Column) -> Column:
-    """The array of whole numbers that belongs to each row's class."""
-    entries = (f"{key}L, array({', '.join(f'{value}L' for value in values)})" for key, values in numbers.items())
-    return F.try_element_at(F.expr(f"cast(map({', '.join(entries)}) AS map<bigint, array<bigint>>)"), label)
+def holdout_quotas(classes: DataFrame, test_share: float) -> DataFrame:
+    """Add each class's ``quota`` of ceil(n * test_share) test rows by largest remainder, lower ``_stratum`` first."""
+    share, everything = exact_share(test_share), Window.partitionBy()
+    n_test = f"(total * {share.numerator} + {share.denominator - 1}) div {share.denominator}"
+    due = f"cast({n_test} AS decimal(18)) * cast(size AS decimal(18))"
+    counted = classes.withColumn("total", F.sum("size").over(everything)).withColumn("quota", F.expr(f"{due} div total"))
+    place = F.row_number().over(everything.orderBy(F.expr(f"{due} % total").desc(), "_stratum"))
+    spare = F.expr(n_test) - F.sum("quota").over(everything)
+    return counted.withColumn("quota", F.col("quota") + (place <= spare).cast("int")).drop("total")
 
 
-def holdout_quotas(sizes: Mapping[int, int], test_share: float) -> dict[int, int]:
-    """Share ceil(n * test_share) test rows among classes by largest remainder, lower label first."""
-    total = sum(sizes.values())
-    n_test = math.ceil(total * exact_share(test_share))
-    quotas = {label: n_test * size // total for label, size in sizes.items()}
-    by_remainder = sorted(sizes, key=lambda label: (-(n_test * sizes[label] % total), label))
-    for label in by_remainder[: n_test - sum(quotas.values())]:
-        quotas[label] += 1
-    return quotas
+def fold_starts(classes: DataFrame, n_folds: int) -> DataFrame:
+    """Add where each class's folds but the first begin, if the classes by ``lowest`` id are dealt to the folds in turn."""
+    last = F.sum("size").over(Window.orderBy("lowest"))
 
+    def in_earlier_folds(dealt: str) -> str:
+        return f"(({dealt}) div {n_folds} * fold + least(({dealt}) % {n_folds}, fold))"
 
-def fold_quotas(sizes: Mapping[int, int], n_folds: int) -> dict[int, list[int]]:
-    """Rows per class and fold when the classes, lined up in order, are dealt to the folds in turn."""
-    quotas, dealt = {}, 0
-    for label, size in sizes.items():
-        quotas[label] = [len(range((fold - dealt) % n_folds, size, n_folds)) for fold in range(n_folds)]
-        dealt += size
-    return quotas
+    own = f"{in_earlier_folds('last')} - {in_earlier_folds('last - size')}"
+    starts = F.expr(f"transform(sequence(1, {n_folds - 1}), fold -> {own})")
+    return classes.withColumn("last", last).withColumn("starts", starts).drop("last")
 
 
 def bounded_sample(rows: DataFrame, identity: str, n_rows: int, size: int, seed: int) -> Group:
@@ -129,11 +115,6 @@ def bounded_sample(rows: DataFrame, identity: str, n_rows: int, size: int, seed:
     return Group(drawn.orderBy("_draw", identity).limit(size).drop("_draw").toArrow())
 
 
-def _check_class_count(count: int) -> None:
-    if count > MAX_CLASSES:
-        raise ValueError(f"the label has more than {MAX_CLASSES} classes")
-
-
 def _with_range(keyed: DataFrame, n_ranges: int, evenly_spread: bool) -> DataFrame:
     """Add ``range``, which cuts the keys into about ``n_ranges`` ordered runs of similar length."""
     if evenly_spread:

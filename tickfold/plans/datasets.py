@@ -101,18 +101,17 @@ def impute_training_means(spark: SparkSession, data_dir: str, *, test_share: flo
 
 def stratified_split(spark: SparkSession, data_dir: str, *, test_share: float = 0.2, seed: int = 42) -> DataFrame:
     """A repeatable random split of the labelled glyphs that keeps every class at its share."""
-    rows = _known_labels(spark, data_dir, GLYPHS)
-    order = sampling.RowOrder(rows, stratified=True, seed=seed)
-    quotas = sampling.holdout_quotas(order.sizes, test_share)
-    counts = sampling.per_class({label: (size, quotas[label]) for label, size in order.sizes.items()}, F.col("label"))
-    return rows.withColumns({"class_rows": counts[0], "class_test_rows": counts[1], "split": order.split(test_share)})
+    rows = sampling.with_random_split(_known_labels(spark, data_dir, GLYPHS), test_share, seed, stratified=True)
+    counts = F.count("*").alias("class_rows"), F.count_if(F.col("split") == "test").alias("class_test_rows")
+    counted = rows.join(rows.groupBy("label").agg(*counts), "label")
+    return counted.select("row_id", "label", "class_rows", "class_test_rows", "split")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str, *, n_folds: int = 5) -> DataFrame:
     """Unshuffled cross-validation folds of the labelled specimens, both plain and stratified by class."""
     rows = _known_labels(spark, data_dir, SPECIMENS)
-    folds = concurrently(spark, lambda stratified: sampling.RowOrder(rows, stratified).fold(n_folds), (False, True))
-    return rows.withColumns(dict(zip(("plain_fold", "stratified_fold"), folds)))
+    plain = sampling.RowOrder(rows).with_fold(rows, n_folds, "plain_fold")
+    return sampling.RowOrder(rows, stratified=True).with_fold(plain, n_folds, "stratified_fold")
 
 
 def _known_labels(spark: SparkSession, data_dir: str, table: LabelledTable) -> DataFrame:

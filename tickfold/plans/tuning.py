@@ -36,7 +36,6 @@ NETWORK_GRID = MappingProxyType(
         "optimiser": ("adam", "sgd"),
         "l2": (0.0001, 0.001, 0.01),
         "max_epochs": (400,),
-        "early_stopping": (True,),
     }
 )
 
@@ -76,7 +75,7 @@ def store_search(tuned: Tuned, rows: DataFrame, outputs: Outputs) -> DataFrame:
     """
     scores = tuned.scores
     names = scores.columns.drop(["candidate", "params"])
-    flags = {f"best_{name}": scores.index == first_best(scores[name]) for name in names}
+    flags = {f"best_{name}": (scores.index == first_best(scores[name])) & scores[name].notna() for name in names}
     return store_predictions(rows, outputs, search_scores=_from_pandas(outputs.spark, scores.assign(**flags)))
 
 

@@ -9,7 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.functions.columns import finite
-from tickfold.sources.tables import PROGRESSION_FEATURES, SCREENING_FEATURES, SPECIMEN_FEATURES, read_table
+from tickfold.sources.tables import (
+    PROGRESSION_FEATURES,
+    SCREENING_FEATURES,
+    SPECIMEN_FEATURES,
+    read_table,
+    require_columns,
+)
 
 
 @dataclass(frozen=True)
@@ -28,13 +34,21 @@ class LabelledTable:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """All rows, non-finite features as null, with the ``reason`` why a row is unfit for training."""
-        if self.packed_in:
-            features = F.col(self.packed_in).cast("array<double>")
-        else:
-            features = feature_array(self.features)
-        return read_table(spark, data_dir, self.name).select(
-            "row_id", features.alias("features"), "label", self._rejection_reason().alias("reason")
-        )
+        rows = self.with_features(read_table(spark, data_dir, self.name))
+        return rows.select("row_id", "features", "label", self._rejection_reason().alias("reason"))
+
+    def with_features(self, raw: DataFrame) -> DataFrame:
+        """Replace the table's own feature columns, which must all be there, by the array ``features``."""
+        sources = [self.packed_in] if self.packed_in else list(self.features)
+        require_columns(raw.columns, sources, f"input in the layout of {self.name}")
+        features = F.col(self.packed_in).cast("array<double>") if self.packed_in else feature_array(sources)
+        return raw.select(*raw.drop(*sources).columns, features.alias("features"))
+
+    def is_whole(self, features: str = "features") -> Column:
+        """Whether a row can be scored. Separate features can be imputed, but packed ones must all be there."""
+        size = len(self.features)
+        whole = (F.size(features) == size) & (F.size(F.array_compact(features)) == size)
+        return whole.eqNullSafe(True) if self.packed_in else F.lit(True)
 
     def accepted(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The rows that are fit for training."""
@@ -44,11 +58,7 @@ class LabelledTable:
         reason = F.when(finite(F.col("label").cast("double")).isNull(), "no_label")
         if self.labels:
             reason = reason.when(~F.col("label").isin(*self.labels), "unknown_label")
-        if self.packed_in:
-            size = len(self.features)
-            whole = (F.size(self.packed_in) == size) & (F.size(F.array_compact(self.packed_in)) == size)
-            reason = reason.when(~whole.eqNullSafe(True), "incomplete_features")
-        return reason
+        return reason.when(~self.is_whole(), "incomplete_features")
 
 
 SCREENINGS = LabelledTable("screenings", SCREENING_FEATURES, labels=(0, 1))
