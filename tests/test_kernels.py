@@ -9,12 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import brute_force
-from tickfold.kernels.covariance import RiskModel, pairwise_correlation
+from tickfold.kernels import quadratic
+from tickfold.kernels.covariance import RiskModel, may_correlate, pairwise_correlation
 from tickfold.kernels.dual import DualSearch
-from tickfold.kernels.linear import solve_hinge, solve_penalised
+from tickfold.kernels.linear import solve_penalised
 from tickfold.kernels.network import Network, NetworkSettings, Pace
 from tickfold.kernels.quadratic import fill_best_first, solve_bounded
-from tickfold.kernels.trees import ForestSettings, TreeGrower
+from tickfold.kernels.trees import CLASS_CRITERIA, VALUE_CRITERIA, ForestSettings, TreeGrower
 from tickfold.models.forest_grid import ForestGrid
 from tickfold.models.learners import ForestLearner, NetworkLearner
 from tickfold.models.search import expand_grid
@@ -93,6 +94,27 @@ def test_correlations_use_the_dates_each_pair_shares(rng):
     assert (count.diagonal() == pd.DataFrame(values).count()).all()
 
 
+@repeatable
+@given(generators, st.sampled_from([-0.2, 0.3, 0.8]), st.sampled_from([0, 0.02, 0.4]))
+def test_the_bound_rules_out_no_pair_that_reaches_the_threshold(rng, threshold, gaps):
+    values = rng.standard_t(2, size=(30, 40)) + 3 * rng.standard_t(2, size=(30, 1))
+    values[rng.random(values.shape) < gaps] = np.nan
+    assert may_correlate(values, values, threshold)[pairwise_correlation(values, values)[1] >= threshold].all()
+
+
+def test_the_bound_rules_out_nearly_all_weak_pairs_of_gapped_series():
+    rng = np.random.default_rng(8)
+    values = rng.normal(size=(250, 400)) + 0.7 * rng.normal(size=(250, 1))
+    values[(rng.random((250, 3)) < 0.03)[:, np.arange(400) % 3] | (rng.random(values.shape) < 0.005)] = np.nan
+    assert may_correlate(values, values, 0.8).mean() < 0.01
+
+
+def test_a_solver_that_runs_out_of_steps_fails(monkeypatch):
+    monkeypatch.setattr(quadratic, "STEPS_PER_ASSET", 0)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        solve_one(np.diag([1.0, 4.0]), np.zeros(2), 0.0, 1.0)
+
+
 @repeatable
 @given(generators, st.sampled_from([0.01, 0.3, 5]))
 def test_lasso_solution_meets_the_optimality_conditions(rng, strength):
@@ -105,23 +127,23 @@ def test_lasso_solution_meets_the_optimality_conditions(rng, strength):
     np.testing.assert_allclose(pull[b != 0], strength * np.sign(b[b != 0]), atol=1e-8)
 
 
-def test_hinge_solution_has_the_widest_margin():
-    x, signs = np.array([[0.0], [1.0], [3.0], [5.0]]), np.array([[-1], [-1], [1], [1]])
-    np.testing.assert_allclose(solve_hinge(x, signs, np.array([10.0]), steps=500).ravel(), [1, -2], atol=1e-3)
-
-
 def impurity(criterion, labels):
     if criterion == "squared_error":
         return len(labels) * labels.var()
+    if criterion == "absolute_error":
+        return abs(labels - np.median(labels)).sum()
     shares = np.unique(labels, return_counts=True)[1] / len(labels)
     return len(labels) * (1 - shares @ shares if criterion == "gini" else -shares @ np.log(shares))
 
 
+@pytest.mark.parametrize("criterion", CLASS_CRITERIA + VALUE_CRITERIA)
 @repeatable
-@given(generators, st.sampled_from(["gini", "entropy", "squared_error"]), st.integers(1, 8))
-def test_a_stump_makes_the_best_of_all_splits(rng, criterion, min_leaf):
+@given(generators, st.integers(1, 8), st.booleans())
+def test_a_stump_makes_the_best_of_all_splits(criterion, rng, min_leaf, untied):
     x, labels = rng.integers(12, size=(40, 3)).astype(float), rng.integers(3, size=40)
-    targets = labels[:, None] if criterion == "squared_error" else labels[:, None] == [1, 2]
+    if untied and criterion in VALUE_CRITERIA:
+        labels = rng.standard_t(2, size=40)
+    targets = labels[:, None] if criterion in VALUE_CRITERIA else labels[:, None] == [1, 2]
     growth = ForestSettings(criterion, max_depth=1, min_leaf=min_leaf, max_features="all", bootstrap=False)
     leaves = TreeGrower(x, targets).grow(growth, 1, rng).leaves(x)[0]
     splits = (x[:, feature] <= value for feature in range(3) for value in range(12))
@@ -165,8 +187,10 @@ def test_a_grid_shares_trees_and_gives_each_forest_its_own_votes():
     forests = [ForestSettings(**candidate) for candidate in expand_grid(FOREST_GRID)]
     grid = ForestGrid(forests, n_features=30)
     assert (len(forests), len(grid.recipes), sum(map(len, grid.batches))) == (324, 12, 200)
-    marks = [100 * growth.min_leaf + (depth or 0) for growth, limits in grid.recipes.items() for depth, _ in limits]
-    votes = np.array([[sum(batch) + len(batch) * mark for batch in grid.batches for mark in marks]])
+    votes = np.zeros((1, *grid.shape, 1))
+    for (number, batch), (recipe, growth) in product(enumerate(grid.batches), enumerate(grid.recipes)):
+        for place, (depth, _) in enumerate(grid.recipes[growth]):
+            votes[0, number, recipe, place] = sum(batch) + len(batch) * (100 * growth.min_leaf + (depth or 0))
     expected = [(f.n_trees - 1) / 2 + 100 * f.min_leaf + (f.max_depth or 0) for f in forests]
     np.testing.assert_allclose(grid.mean_votes(votes).ravel(), expected)
 

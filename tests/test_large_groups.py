@@ -7,12 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import made_up
-from tests.frames import assert_same_rows, collect
+from tests.frames import assert_same_rows, collect, run_sql
 from tests.running import Runs, job_name, task_limits
+from tickfold.operators import wide_allocation
+from tickfold.operators.allocation import optimal_weights
 from tickfold.operators.neighbours import closest_substitutes
 from tickfold.operators.passes import FAN_IN, sum_over_partitions
+from tickfold.operators.problems import Estimation, Objective
 from tickfold.operators.skew import fan_out_join, with_rank
-from tickfold.plans import allocation, backtests, market, risk
+from tickfold.plans import allocation, backtests, market, market_sql, risk
 from tickfold.runtime import local_table, task_count
 
 JOBS = (
@@ -20,6 +23,7 @@ JOBS = (
     partial(backtests.portfolio_backtest_report, frequency=150),
     allocation.mandate_optimal_weights,
     market.market_min_variance,
+    partial(market.market_rolling_backtest, frequency=150),
     market.market_correlated_pairs,
     backtests.target_weight_moments,
     risk.close_panel_outer,
@@ -73,6 +77,46 @@ def test_a_group_with_more_members_than_dates_and_more_blocks_than_one_task_merg
         assert_same_rows(in_blocks[job], whole[job], atol=1e-9)
 
 
+@pytest.mark.parametrize("block_size", [2, 512])
+def test_tied_means_favour_the_lower_symbol_when_risk_does_not_count(spark, tmp_path, block_size):
+    closes = {"BEST": (1, 4, 8), "TIE1": (4, 8, 4), "TIE2": (4, 2, 4), "WORST": (8, 4, 1)}
+    bars = (made_up.bar(name, ts, close) for name, own in closes.items() for ts, close in zip(made_up.SESSIONS[-3:], own))
+    made_up.write_table(tmp_path, "daily_bars", bars)
+    made_up.write_table(tmp_path, "portfolio_members", [(1, name, 1) for name in closes])
+    with task_limits(spark, membersPerBlock=block_size):
+        panel = risk.portfolio_panel(spark, str(tmp_path), "1y", None)
+        found = collect(optimal_weights(panel, [Objective(0.0, 0.0, 0.5)], Estimation())).set_index("symbol")
+    assert found["weight"].to_dict() == {"BEST": 0.5, "TIE1": 0.5, "TIE2": 0, "WORST": 0}
+    np.testing.assert_allclose(found[["exp_return", "volatility"]], [[1.125, 1.75 / np.sqrt(2)]] * 4)
+
+
+def test_a_search_that_runs_out_of_steps_fails_instead_of_shortening_the_schedule(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(wide_allocation, "MAX_STEPS", 1)
+    with task_limits(spark, membersPerBlock=2), pytest.raises(RuntimeError, match="did not settle"):
+        backtests.rolling_optimal_weights(spark, odd_dir, frequency=150)
+
+
+def test_bounds_that_a_portfolio_cannot_meet_are_reported(spark, odd_dir):
+    job = partial(backtests.portfolio_backtest_report, frequency=150, max_weight=0.3)
+    runs = Runs(spark, odd_dir, [job])
+    sizes = runs.stored(job, "weight_schedule").groupby("portfolio_id")["symbol"].nunique()
+    unsolved = runs.stored(job, "unsolved_rebalances")
+    assert set(unsolved["status"]) == {"infeasible"} and set(unsolved["portfolio_id"]) == set(sizes.index[sizes < 4])
+    assert set(runs[job].query("strategy == 'optimised'")["portfolio_id"]) == set(sizes.index[sizes >= 4])
+
+
+def test_pruned_market_pairs_equal_all_pairs_on_gapped_histories(spark, tmp_path):
+    rng, sessions = np.random.default_rng(4), np.array(made_up.SESSIONS[-200:])
+    sectors, bars = rng.normal(0, 0.02, (6, 200)), []
+    for number in range(90):
+        history = made_up.walk(f"S{number}", sessions, sectors[number % 6] + rng.normal(0, 0.01, 200))
+        bars += [bar for bar in history[number % 5 * 15 :] if rng.random() > 0.02]
+    made_up.write_table(tmp_path, "daily_bars", bars)
+    found = collect(market.market_correlated_pairs(spark, str(tmp_path)))
+    assert len(found) > 20
+    assert_same_rows(found, run_sql(str(tmp_path), market_sql.CORRELATED_PAIRS))
+
+
 def test_one_large_group_does_not_squeeze_the_others_into_one_task(spark, odd_dir):
     with task_limits(spark, membersPerBlock=4):
         series = risk.portfolio_panel(spark, odd_dir, "1y", None).narrow().series

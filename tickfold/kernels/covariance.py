@@ -110,6 +110,31 @@ def pairwise_correlation(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarra
     return count.astype(np.int64), np.where(count > 1, np.clip(correlation, -1, 1), np.nan)
 
 
+def may_correlate(left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
+    """The pairs of columns that one product cannot prove to correlate below ``threshold`` on their shared dates.
+
+    Each column is standardised once, on its own dates. Losing m of them to the other's calendar removes
+    at most its m largest squares, which bounds how far its variance and mean can move. Between equal
+    calendars nothing is lost, and the product is the correlation itself.
+    """
+    sides = []
+    for x, known in map(_centered_where_known, (left, right)):
+        _, first, calendar = np.unique(np.packbits(known > 0, axis=0), axis=1, return_index=True, return_inverse=True)
+        with np.errstate(all="ignore"):
+            x = x / abs(x).max(axis=0, initial=np.finfo(float).tiny)
+            sides.append(((x / np.maximum(np.linalg.norm(x, axis=0), 1)).astype(np.float32), known[:, first], calendar))
+    shared, bounds = (sides[0][1].T @ sides[1][1]).astype(int), []
+    for (x, dates, own), (*_, others), kept in zip(sides, sides[::-1], (shared, shared.T)):
+        lost = (dates.sum(axis=0).astype(int)[:, None] - kept)[own]
+        largest = np.cumulative_sum(-np.sort(-(x.T**2)), axis=1, include_initial=True)
+        squares = np.take_along_axis(largest, lost, axis=1)
+        shift = (squares * lost / np.maximum(kept[own], 1)).astype(np.float32)
+        bounds.append((np.sqrt(np.maximum(1 - squares - shift - 1e-4, 0))[:, others], np.sqrt(shift)[:, others]))
+    (spread_a, shift_a), (spread_b, shift_b) = bounds
+    least = threshold * spread_a * spread_b.T - shift_a * shift_b.T - 1e-3
+    return (threshold <= 0) | ~(sides[0][0].T @ sides[1][0] < least)
+
+
 def _centered_where_known(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each column less the mean of its known values, with 0 in the gaps, and the 0/1 mask of known values."""
     known = ~np.isnan(values)

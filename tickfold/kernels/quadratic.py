@@ -15,6 +15,8 @@ _DAMPING = 1e-13
 _TOLERANCE, _SLOPE_FLOOR = 1e-13, 1e-19
 # A problem has settled after this many steps in a row that neither fix nor free a weight.
 _QUIET_STEPS = 2
+# A weight is rarely fixed or freed more than twice, so only a search that cycles takes this long.
+STEPS_PER_ASSET = 20
 
 
 def feasible(lower: np.ndarray, upper: np.ndarray, n_assets: int) -> np.ndarray:
@@ -54,16 +56,19 @@ def solve_bounded(covariance: np.ndarray, reward: np.ndarray, lower: np.ndarray,
         lower, upper: Feasible bounds per objective, of shape (objectives, 1). They may be infinite.
 
     Returns:
-        Weights in the shape of ``reward``; NaN for a problem that did not settle.
+        Weights in the shape of ``reward``.
+
+    Raises:
+        RuntimeError: If a problem has not settled within the step limit.
     """
     deviations = np.sqrt(np.diagonal(covariance, axis1=1, axis2=2))
     weights, free = _starting_point(reward - deviations[:, None] ** 2 / 2, lower, upper)
     gradient = weights @ covariance - reward
     quiet_steps = np.zeros(reward.shape[:2], int)
-    for _ in range(20 * reward.shape[-1] + 50):
+    for _ in range(STEPS_PER_ASSET * (reward.shape[-1] + 3)):
         window, objective = unsettled = np.nonzero(quiet_steps < _QUIET_STEPS)
         if not len(window):
-            break
+            return weights
         low, high = lower[objective], upper[objective]
         step, level = _step_on_free(covariance, window, gradient[unsettled], free[unsettled])
         moved, fixed = _move_until_bound(weights[unsettled], step, low, high)
@@ -77,7 +82,7 @@ def solve_bounded(covariance: np.ndarray, reward: np.ndarray, lower: np.ndarray,
         freed = _largest(pull) & (pull > _SLOPE_FLOOR)
         free[unsettled] = (free[unsettled] & ~fixed) | freed
         quiet_steps[unsettled] = np.where((fixed | freed).any(axis=1), 0, quiet_steps[unsettled] + 1)
-    return np.where((quiet_steps < _QUIET_STEPS)[..., None], np.nan, weights)
+    raise RuntimeError(f"the weights of {reward.shape[-1]} assets did not settle within the step limit")
 
 
 def _largest(values: np.ndarray) -> np.ndarray:

@@ -24,9 +24,10 @@ def optimal_weights(
 ) -> DataFrame:
     """One row per member and ``objective`` (its place in the list), and per ``rebalance_ts`` if rolling.
 
-    Groups with too few dates give no rows. ``status`` is 'ok', 'infeasible', 'singular',
-    'unbounded' or 'unsettled'. Unless it is 'ok', ``weight`` and the portfolio's ``exp_return``
-    and ``volatility`` are null. ``mean_return`` is the member's entry in ``mu``, per period.
+    Groups with too few dates give no rows. ``status`` is 'ok', 'infeasible', 'singular' or
+    'unbounded'. Unless it is 'ok', ``weight`` and the portfolio's ``exp_return`` and ``volatility``
+    are null. ``mean_return`` is the member's entry in ``mu``, per period. Where risk does not count,
+    equal means favour the lower symbol. A search that does not settle fails the job.
 
     Two optional columns steer the estimate. The series' ``view`` holds for each date the expected
     return to use in place of the mean. Rebalances up to the members' ``solved_until`` are skipped.
@@ -76,7 +77,7 @@ def _solutions(members: Group, problems: Problems) -> Columns:
         "rebalance_ts": problems.rebalance_ts[:, None, None],
         "objective": np.arange(len(problems.lower))[:, None],
         "symbol": members["symbol"],
-        "status": np.where(solvable & np.isnan(variance), "unsettled", problems.status[..., None]),
+        "status": np.where(solvable & np.isnan(variance), "singular", problems.status[..., None]),
         "mean_return": means[:, None, :],
         "weight": weights,
         "exp_return": weights @ means[..., None],
@@ -92,4 +93,5 @@ def _weights(problems: Problems, means: np.ndarray) -> np.ndarray:
     members_differ = (np.ptp(means, axis=2, keepdims=True) > 0) | (problems.risk.mean_variance() > 0)[:, None, None]
     best_first = fill_best_first(means, lower, upper)
     riskless = np.where((reward_factor > 0) & members_differ, best_first, 1 / means.shape[-1])
-    return np.where(risk_factor > 0, solve_bounded(covariance, reward_factor * means, lower, upper), riskless)
+    rewards = np.where(risk_factor > 0, reward_factor * means, 0.0)
+    return np.where(risk_factor > 0, solve_bounded(covariance, rewards, lower, upper), riskless)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +20,33 @@ def market_histories(bars: DataFrame) -> DataFrame:
     return materialize(pack_histories(with_returns(bars), ["ret"]))
 
 
-def on_benchmark_dates(histories: DataFrame, benchmark: str) -> DataFrame:
-    """The symbols that have a return whenever the benchmark has one, with those returns as ``ret``."""
+def benchmark_calendar(histories: DataFrame, benchmark: str) -> tuple[Column, int]:
+    """The dates on which the benchmark has a return, as a constant array, and their number."""
     slots = histories.where(F.col("symbol") == benchmark).select("first_ts", F.posexplode("ret")).dropna()
     # One symbol has at most one date per calendar day.
     dates = sorted(ts for (ts,) in slots.select(F.date_add("first_ts", "pos")).collect())
-    calendar = F.from_json(F.lit(json.dumps(dates, default=str)), "array<date>")
-    aligned = histories.withColumn("dates", calendar).select("symbol", on_dates("ret").alias("ret"))
-    return aligned.where(count_returns() == max(len(dates), 1))
+    return F.from_json(F.lit(json.dumps(dates, default=str)), "array<date>"), len(dates)
+
+
+def on_calendar(histories: DataFrame, calendar: Column) -> DataFrame:
+    """Every symbol with ``ret``, its return or null on each date of a calendar."""
+    return histories.withColumn("dates", calendar).select("symbol", on_dates("ret").alias("ret"))
+
+
+def on_benchmark_dates(histories: DataFrame, benchmark: str) -> DataFrame:
+    """The symbols that have a return whenever the benchmark has one, with those returns as ``ret``."""
+    calendar, n_dates = benchmark_calendar(histories, benchmark)
+    return on_calendar(histories, calendar).where(count_returns() == max(n_dates, 1))
+
+
+def rolling_universes(histories: DataFrame, calendar: Column, positions: Sequence[int], lookback: int) -> Panel:
+    """One group for each ``position`` in a calendar: the symbols with a return on all ``lookback`` dates before it."""
+    first = F.col("position") - lookback + 1
+    listed = on_calendar(histories, calendar).withColumn("position", F.explode(F.lit(positions).cast("array<int>")))
+    trading = listed.withColumn("ret", F.slice("ret", first, lookback)).where(count_returns() == lookback)
+    members = materialize(trading.select("position", "symbol"))
+    sizes = members.groupBy("position").agg(F.count("*").alias("n_members"))
+    return Panel.on_calendars(members, histories, ["position"], sizes.withColumn("dates", F.slice(calendar, first, lookback)))
 
 
 def count_returns() -> Column:

@@ -19,39 +19,40 @@ from tickfold.kernels.covariance import centered
 from tickfold.operators.grouped import Columns, Group, apply_per_cogroup, arrow_lists, with_computed
 from tickfold.operators.passes import sum_over_partitions
 from tickfold.operators.sampling import bounded_sample
-from tickfold.runtime import Shared, materialize, task_count, task_limit
+from tickfold.runtime import Shared, local_table, materialize, task_count, task_limit
 
-# These two bound what is collected and broadcast: that many series of one value per date.
-MAX_CELLS = 16_384
-TRIAL_SYMBOLS = 256
-# A series is shuffled once per probe, so a cell should hold at least this share of a tile.
-_LEAST_CELL_SHARE = 1 / 16
 # A task compares this many series at a time.
 _STRIP = 512
 
 
-def closest_substitutes(series: DataFrame, count: int, recall: float = 0.98, seed: int = 42) -> DataFrame:
+def closest_substitutes(
+    series: DataFrame,
+    count: int,
+    recall: float = 0.98,
+    seed: int = 42,
+    max_cells: int = 16_384,
+    trial_symbols: int = 256,
+) -> DataFrame:
     """For each ``symbol``, about the ``count`` others whose gap-free ``ret`` correlates most with its own.
 
-    ``recall`` is the share of true neighbours to aim for. Returned correlations are exact.
+    ``recall`` is the share of true neighbours to aim for, as measured on ``trial_symbols`` series. n series
+    are filed in √n cells, up to ``max_cells``, whose centroids are broadcast. Returned correlations are exact.
     """
     spark = series.sparkSession
     # Of identical series only the first few by name can ever be anyone's substitute.
     copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("ret")).orderBy("symbol"))
     offered = materialize(series.withColumn("copy_no", copy_no).where(F.col("copy_no") <= count + 1).drop("copy_no"))
     n_offered = offered.count()
-    least_cell = _LEAST_CELL_SHARE * task_limit(spark, "symbolsPerTile")
-    n_cells = min(math.isqrt(n_offered), int(n_offered / least_cell), MAX_CELLS)
-    if n_cells < 2:
-        found = _search(*(rows.withColumn("cells", F.array(F.lit(0))) for rows in (series, offered)), count)
-    else:
-        centroids, sizes = _fit_cells(offered, bounded_sample(offered, "symbol", n_offered, n_cells, seed)["ret"])
-        cells = Shared(spark, (centroids, sizes))
-        filed = _with_cells(offered, cells, n_probes=1)
-        trial = spark.createDataFrame(bounded_sample(series, "symbol", n_offered, TRIAL_SYMBOLS, seed + 1).table)
-        exact = _search(_with_cells(trial, cells, n_probes=len(sizes)), filed, count)
-        n_probes = math.ceil(exact.agg(F.percentile("probe_no", recall)).first()[0]) + 1
-        found = _search(_with_cells(series, cells, n_probes, min_offers=count + 1), filed, count)
+    if not n_offered:
+        return local_table(spark, [], "symbol string, substitute_rank int, substitute string, correlation double")
+    n_cells = min(math.isqrt(n_offered), max_cells)
+    centroids, sizes = _fit_cells(offered, bounded_sample(offered, "symbol", n_offered, n_cells, seed)["ret"])
+    cells = Shared(spark, (centroids, sizes))
+    filed = _with_cells(offered, cells, n_probes=1)
+    trial = spark.createDataFrame(bounded_sample(series, "symbol", n_offered, trial_symbols, seed + 1).table)
+    exact = _search(_with_cells(trial, cells, n_probes=len(sizes)), filed, count)
+    n_probes = math.ceil(exact.agg(F.percentile("probe_no", recall)).first()[0] or 0) + 1
+    found = _search(_with_cells(series, cells, n_probes, min_offers=count + 1), filed, count)
     return found.select("symbol", "substitute_rank", "substitute", "correlation")
 
 

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickfold.kernels.covariance import centered, pairwise_correlation
+from tickfold.kernels.covariance import centered, may_correlate, pairwise_correlation
 from tickfold.operators.grouped import Columns, Group, apply_per_group
 from tickfold.operators.panel import Panel, date_matrix
 from tickfold.runtime import task_count
@@ -23,6 +23,8 @@ Measure = Callable[[Group, Group], dict[str, np.ndarray]]
 
 # A tile is measured in strips of this many left members, which bounds its matrices.
 _STRIP = 512
+# So many members at a time are measured against all partners that a bound could not rule out for one of them.
+_MEASURED_TOGETHER = 32
 
 
 def covariances(panel: Panel) -> DataFrame:
@@ -65,7 +67,13 @@ def strong_pairs(panel: Panel, threshold: float, min_dates: int = 2, carry: Sequ
     """
 
     def measure(left: Group, right: Group) -> dict[str, np.ndarray]:
-        count, correlation = pairwise_correlation(date_matrix(left), date_matrix(right))
+        a, b = date_matrix(left), date_matrix(right)
+        count, correlation = np.zeros((len(left), len(right)), np.int64), np.full((len(left), len(right)), np.nan)
+        hopeful = may_correlate(a, b, threshold) if count.size > _MEASURED_TOGETHER**2 else count == 0
+        for first in range(0, len(left), _MEASURED_TOGETHER):
+            rows = slice(first, first + _MEASURED_TOGETHER)
+            partners = hopeful[rows].any(axis=0)
+            count[rows, partners], correlation[rows, partners] = pairwise_correlation(a[:, rows], b[:, partners])
         return {"n_dates": count, "correlation": correlation, "keep": (count >= min_dates) & (correlation >= threshold)}
 
     if panel.max_blocks > 1:

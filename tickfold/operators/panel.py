@@ -52,14 +52,25 @@ class Panel:
         cls, members: DataFrame, histories: DataFrame, keys: Sequence[str], shared: bool, block_size: int | None = None
     ) -> Panel:
         """Each group on the dates on which all its members have a return or, unless ``shared``, any has a value."""
-        block_size = block_size or task_limit(members.sparkSession, "membersPerBlock")
         calendars = group_calendars(members, histories, keys, shared)
+        return cls.on_calendars(members, histories, keys, calendars, block_size).with_min_dates(int(shared))
+
+    @classmethod
+    def on_calendars(
+        cls,
+        members: DataFrame,
+        histories: DataFrame,
+        keys: Sequence[str],
+        calendars: DataFrame,
+        block_size: int | None = None,
+    ) -> Panel:
+        """Each group on the ``dates`` that ``calendars`` lists beside its ``n_members``."""
+        block_size = block_size or task_limit(members.sparkSession, "membersPerBlock")
         calendars = materialize(calendars.withColumn("n_blocks", F.ceil(F.col("n_members") / block_size).cast("int")))
         sizes = histories.select(history_size(histories).alias("bytes"))
         sizes = sizes.unionByName(calendars.select("n_blocks"), allowMissingColumns=True)
         history_bytes, max_blocks = sizes.agg(F.sum("bytes"), F.max("n_blocks")).first()
-        min_dates = 1 if shared else 0
-        return cls(tuple(keys), members, histories, calendars, max_blocks or 1, min_dates, history_bytes or 0)
+        return cls(tuple(keys), members, histories, calendars, max_blocks or 1, 0, history_bytes or 0)
 
     @property
     def blocks(self) -> list[str]:

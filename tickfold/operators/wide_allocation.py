@@ -4,6 +4,7 @@ No covariance matrix is formed. The unknowns are one price per date (see
 :mod:`tickfold.kernels.dual`), so they are bounded by the calendar however many members there
 are. In each step the blocks of members add up what the prices imply, and the prices move.
 All searches advance together as the rows of a DataFrame, which is stored after every step.
+Problems in which risk does not count need no search, only a ranking of the members.
 """
 
 from __future__ import annotations
@@ -21,16 +22,17 @@ from tickfold.operators.panel import Panel, date_matrix
 from tickfold.operators.passes import sum_vectors
 from tickfold.operators.problems import SETTINGS, SOLUTION_COLUMNS, Estimation, pose
 from tickfold.operators.risk import condensed
+from tickfold.operators.skew import with_rank
 from tickfold.runtime import cached, core_count, materialize, materialize_step, task_count
 
-# Most searches take 5 to 30 steps. One that has not ended after this many is reported as 'unsettled'.
+# Most searches take 5 to 30 steps. One that has not ended after this many fails the job.
 MAX_STEPS = 500
 _LEAST_SEARCHES_PER_LANE = 4
 
 # The columns of a search, besides the group's keys, ``stop`` and ``objective``, which name it.
 _PROBLEM = (
     "rebalance_ts date, status string, n_members bigint, n_blocks int, length int, scale double, ridge double, "
-    "risk_factor double, reward_factor double, min_weight double, max_weight double"
+    "risky boolean, risk_factor double, reward_factor double, min_weight double, max_weight double"
 )
 _PROGRESS = (
     "prices array<double>, move array<double>, softness double, done boolean, exp_return double, variance double"
@@ -44,17 +46,20 @@ def solve_wide(panel: Panel, n_blocks: int, estimation: Estimation) -> DataFrame
     """
     spark = panel.members.sparkSession
     searches = materialize_step(_new_searches(panel, estimation))
-    n_open = searches.where(~F.col("done")).count()
+    riskless = (F.col("status") == "ok") & (F.col("risk_factor") == 0) & (F.col("reward_factor") > 0)
+    n_open, n_riskless = searches.agg(F.count_if(~F.col("done") & ~riskless), F.count_if(riskless)).first()
+    rankings, searches = searches.where(riskless), searches.where(~riskless)
     lanes = max(1, min(2 * core_count(spark) // n_blocks, n_open // _LEAST_SEARCHES_PER_LANE))
     copies = panel.series.drop("dates", *SETTINGS).withColumn("lane", F.explode(F.lit(list(range(lanes)))))
     with cached(copies.repartition(task_count(spark), *panel.blocks, "lane")) as series:
         blocks = _Blocks(panel, series, lanes)
-        for _ in range(MAX_STEPS if n_open else 0):
+        steps = 0
+        while not searches.where(~F.col("done")).isEmpty():
+            if (steps := steps + 1) > MAX_STEPS:
+                raise RuntimeError("the weights of a large group did not settle within the step limit")
             searches = materialize_step(_advanced(blocks, searches))
-            if searches.where(~F.col("done")).isEmpty():
-                break
-        searches = searches.withColumn("status", F.when(F.col("done"), F.col("status")).otherwise("unsettled"))
-        return materialize(blocks.apply(searches, _solution, SOLUTION_COLUMNS).drop("block"))
+        solved = blocks.apply(searches, _solution, SOLUTION_COLUMNS).drop("block")
+        return materialize(solved.unionByName(_best_first(blocks, rankings).select(solved.columns)) if n_riskless else solved)
 
 
 class _Blocks(NamedTuple):
@@ -95,6 +100,7 @@ def _new_searches(panel: Panel, estimation: Estimation) -> DataFrame:
                 "length": problems.risk.x.shape[1],
                 "scale": problems.risk.scale[:, None],
                 "ridge": problems.risk.ridge[:, None],
+                "risky": problems.risk.mean_variance()[:, None] > 0,
                 "risk_factor": problems.risk_factor,
                 "reward_factor": problems.reward_factor,
                 "min_weight": problems.lower,
@@ -132,6 +138,31 @@ def _advanced(blocks: _Blocks, searches: DataFrame) -> DataFrame:
     return apply_per_cogroup(sums, searches, identity, "part", advance, f"{_PROBLEM}, {_PROGRESS}")
 
 
+def _best_first(blocks: _Blocks, problems: DataFrame) -> DataFrame:
+    """Fill the members up to their cap by descending mean and then by symbol. If none differs, all weigh the same."""
+
+    def describe(row: Group, _: DualSearch, block: Block, members: Group) -> Columns:
+        own = {"symbol": members["symbol"], "mean_return": block.means, "deviations": arrow_lists(block.x.T)}
+        return own | {"stop": row["stop"], "objective": row["objective"]}
+
+    identity, mean, weight = [*blocks.panel.keys, "stop", "objective"], F.col("mean_return"), F.col("weight")
+    columns = "stop int, objective int, symbol string, mean_return double, deviations array<double>"
+    ranked = with_rank(blocks.apply(problems, describe, columns), identity, [mean.desc(), "symbol"], "rank")
+    problems = problems.join(ranked.groupBy(identity).agg((F.min(mean) < F.max(mean)).alias("unequal")), identity)
+    lower, upper, n_members = F.col("min_weight"), F.col("max_weight"), F.col("n_members")
+    filled = F.greatest(F.least(lower + (1 - n_members * lower) - (F.col("rank") - 1) * (upper - lower), upper), lower)
+    weighted = ranked.join(problems.drop("prices", "move", "exp_return", "variance"), identity)
+    weighted = weighted.withColumn("weight", F.when(F.col("risky") | F.col("unequal"), filled).otherwise(1 / n_members))
+    weighted = materialize_step(weighted)
+
+    held = weighted.where(weight != 0)
+    days = held.select(*identity, "scale", weight, F.posexplode("deviations")).groupBy(*identity, "scale", "pos")
+    daily = days.agg((F.col("scale") * F.sum(weight * F.col("col")) ** 2).alias("risk")).select(*identity, "risk")
+    own = held.select(*identity, (F.col("ridge") * weight**2).alias("risk"), (weight * mean).alias("gain"))
+    totals = F.sum("gain").alias("exp_return"), F.sum("risk").alias("variance")
+    return weighted.join(own.unionByName(daily, allowMissingColumns=True).groupBy(identity).agg(*totals), identity)
+
+
 def _solution(row: Group, search: DualSearch, block: Block, members: Group) -> Columns:
     solved = 1.0 if row.first("status") == "ok" else np.nan
     return {name: row[name] for name in ("rebalance_ts", "objective", "status")} | {

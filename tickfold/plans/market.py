@@ -9,11 +9,17 @@ from pyspark.sql import functions as F
 
 from tickfold.operators import market, pairs
 from tickfold.operators.allocation import optimal_weights
+from tickfold.operators.backtest import BASELINES
 from tickfold.operators.neighbours import closest_substitutes
+from tickfold.operators.performance import curve_stats, with_drawdown
 from tickfold.operators.problems import Estimation, Objective
+from tickfold.operators.risk import Rebalancing
+from tickfold.plans.risk import OWN_SHARE
+from tickfold.runtime import materialize
 from tickfold.sources.bars import read_bars
+from tickfold.sources.store import Outputs
 
-__all__ = ["approx_closest_substitutes", "market_correlated_pairs", "market_min_variance"]
+__all__ = ["approx_closest_substitutes", "market_correlated_pairs", "market_min_variance", "market_rolling_backtest"]
 
 # The symbol whose sessions make up the market's calendar.
 MARKET_BENCHMARK = "ZMKT0"
@@ -43,6 +49,55 @@ def market_min_variance(
     return panel.members.select("symbol").join(weights.groupBy("symbol").agg(*columns), "symbol", "left")
 
 
+def market_rolling_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    benchmark: str = MARKET_BENCHMARK,
+    period: str = "5y",
+    as_of: date | None = None,
+    lookback: int = 126,
+    frequency: int = 21,
+    shrink: float = OWN_SHARE,
+    risk_aversion: float | None = 0.5,
+    min_weight: float = 0.0,
+    max_weight: float = 1.0,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Daily returns of the whole market re-optimised every ``frequency`` sessions, beside equal weights and benchmark.
+
+    A rebalance takes every symbol with a return on all ``lookback`` benchmark dates before it, so listings
+    enter and leave without hindsight. Each weighting but the last is held for one period, and a missing
+    return counts as 0. Stores the universes and their weights as ``weight_schedule``, ``strategy_curves``
+    and ``statistics``. A rebalance that cannot meet the bounds is listed in ``unsolved_rebalances``; its
+    days have no optimised return, and that strategy then has no curve.
+    """
+    objective = Objective(risk_aversion, min_weight, max_weight).with_shrunk_means(shrink)
+    histories, outputs = market.market_histories(read_bars(spark, data_dir, period, as_of)), Outputs(spark, out_dir)
+    calendar, n_dates = market.benchmark_calendar(histories, benchmark)
+    positions = Rebalancing(lookback, frequency).positions(n_dates).tolist()
+    panel = market.rolling_universes(histories, calendar, positions, lookback)
+    weights = optimal_weights(panel, [objective], Estimation(shrunk=True)).select("position", "symbol", "status", "weight")
+    schedule = outputs.write("weight_schedule", weights.withColumn("rebalance_ts", F.get(calendar, "position")))
+
+    held = schedule.where(F.col("position") < max(positions, default=0)).join(market.on_calendar(histories, calendar), "symbol")
+    days = F.posexplode(F.slice("ret", F.col("position") + 1, frequency)).alias("day", "earned")
+    ts, earned = F.get(calendar, F.col("position") + F.col("day")).alias("ts"), F.coalesce("earned", F.lit(0.0))
+    strategies = {
+        "optimised": F.sum(F.col("weight") * earned),
+        "equal_weight": F.avg(earned),
+        "benchmark": F.max(F.when(F.col("symbol") == benchmark, earned)),
+    }
+    totals = (F.count("*").alias("n_symbols"), *(total.alias(name) for name, total in strategies.items()))
+    daily = materialize(held.select(*schedule.columns, days).groupBy(ts, "rebalance_ts").agg(*totals))
+
+    unsolved = schedule.where(F.col("status") != "ok").select("rebalance_ts", "status").distinct()
+    judged = list(strategies) if outputs.write("unsolved_rebalances", unsolved).isEmpty() else list(BASELINES)
+    curves = outputs.write("strategy_curves", with_drawdown(daily.unpivot("ts", judged, "strategy", "ret"), ["strategy"]))
+    outputs.write("statistics", curve_stats(curves, ["strategy"]))
+    return daily.withColumnsRenamed({name: f"{name}_ret" for name in strategies})
+
+
 def market_correlated_pairs(
     spark: SparkSession,
     data_dir: str,
@@ -54,9 +109,9 @@ def market_correlated_pairs(
 ) -> DataFrame:
     """Every pair of symbols whose returns correlate at ``threshold`` or more over at least ``min_dates`` shared dates.
 
-    The search is exact, so its arithmetic grows with the square of the market, although each task
-    sees one tile and only hits leave it. :func:`approx_closest_substitutes` is the cheaper way
-    to find look-alikes.
+    No pair is missed. One matrix product per tile bounds every correlation from above, and only the
+    pairs that it cannot rule out are measured. That product still grows with the square of the market;
+    :func:`approx_closest_substitutes` is the cheaper way to find look-alikes.
     """
     histories = market.market_histories(read_bars(spark, data_dir, period, as_of))
     eligible = histories.where(market.varies() & (market.count_returns() >= min_dates))
