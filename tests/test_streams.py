@@ -1,12 +1,14 @@
 """However rows are batched, delayed or replayed, a stream ends with what its SQL gives for all rows."""
 
 from datetime import date
+from functools import partial
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.frames import assert_same_rows, collect, run_sql
-from tests.made_up import bar, moment, write_table
+from tests.made_up import SESSIONS, bar, moment, walk, write_table
 from tests.running import job_name
 from tickfold.runtime import concurrently
 from tickfold.sources.store import StoredTable
@@ -76,6 +78,57 @@ def test_a_restarted_stream_loses_and_doubles_nothing(resumed, job):
     assert_same_rows(found, run_sql(data_dir, STREAMS[job][0]))
 
 
+def test_restarted_streams_give_the_rows_worked_out_by_hand(resumed):
+    live, features, portfolios, scores = (found for _, found in resumed.values())
+    bars = live.set_index(["symbol", "ts"])[["close_price", "n_fetches"]]
+    assert bars.loc[[("A", DAYS[0]), ("A", DAYS[3]), ("B", DAYS[2])]].to_numpy().tolist() == [[10, 1], [10, 2], [10.5, 2]]
+    # A closes at 10, 12, 11, 10 and 12.5, and B at 10, 10, 10.5 and 10.
+    newest = features.sort_values("symbol")[["close_price", "ret", "close_ratio_2", "trend_2"]]
+    np.testing.assert_allclose(newest, [[12.5, 0.25, 12.5 / 11.25, 1], [10, -1 / 21, 10 / 10.25, 1]])
+    fall = (1 + (0.05 - 1 / 12) / 2) * (1 - (1 / 11 + 1 / 21) / 2) - 1
+    np.testing.assert_allclose(portfolios[["portfolio_id", "n_days", "max_drawdown"]], [[1, 3, fall]])
+    counts = scores.sort_values(["forecaster", "month_start"])[["tp", "fp", "fn", "tn"]]
+    assert counts.to_numpy().tolist() == [[1, 0, 0, 1], [0, 1, 0, 0], [1, 1, 0, 0]]
+
+
+@pytest.mark.parametrize("job", [jobs.stream_bar_upserts, partial(jobs.stream_latest_features, horizons=[2])], ids=job_name)
+def test_a_new_day_for_many_symbols_reads_no_earlier_year(spark, tmp_path, job):
+    data_dir, out_dir, symbols = tmp_path / "in", tmp_path / "out", [f"S{number}" for number in range(250)]
+    write_table(data_dir, "daily_bars", [bar(symbol, ts, 10.0) for symbol in symbols for ts in SESSIONS[:-1:5]])
+    job(spark, data_dir, out_dir=out_dir)
+    # Reading any file of 2024 would now fail.
+    originals = {path: path.read_bytes() for path in out_dir.glob("*/*/*/ts_year=2024/*.parquet")}
+    for path, content in originals.items():
+        path.write_bytes(bytes(len(content)))
+    write_table(data_dir, "daily_bars", [bar(symbol, SESSIONS[-1], 30.0) for symbol in symbols])
+    result = job(spark, data_dir, out_dir=out_dir)
+    for path, content in originals.items():
+        path.write_bytes(content)
+    newest = collect(result).query("close_price == 30")
+    assert originals and sorted(newest["symbol"]) == sorted(symbols)
+    assert set(newest.get("close_ratio_2", [1.5])) == {1.5}
+
+
+def test_restatements_beyond_the_tail_give_what_a_fresh_stream_does(spark, tmp_path):
+    rng, data_dir, days = np.random.default_rng(6), tmp_path / "in", SESSIONS[-400:]
+    histories = {name: walk(name, days, rng.normal(0, 0.02, 400)) for name in "ABC"}
+    # A restatement long ago, a spoiled bar and a new one, and so many spoiled bars that a whole tail is lost.
+    late = [bar("A", days[-150], 77.0, 9), bar("B", days[-5], None, 9), histories["B"].pop()]
+    late += [bar("C", ts, -1.0, 9) for ts in days[-100:]]
+    streams = [partial(job, spark, data_dir, horizons=[2, 20]) for job in (jobs.stream_direction_calls, jobs.stream_latest_features)]
+    write_table(data_dir, "daily_bars", sum(histories.values(), []))
+    before, _ = concurrently(spark, lambda stream: collect(stream(out_dir=tmp_path / "out")), streams)
+    write_table(data_dir, "daily_bars", late)
+    runs = [partial(stream, out_dir=tmp_path / name) for stream in streams for name in ("out", "fresh")]
+    calls, fresh_calls, features, fresh_features = concurrently(spark, lambda run: collect(run()), runs)
+    assert_same_rows(calls, fresh_calls, rtol=0, atol=0)
+    assert_same_rows(features, fresh_features, rtol=0, atol=0)
+    served = sum(ts.year == 2025 for ts in days)
+    assert calls.groupby("symbol").size().to_dict() == {"A": served, "B": served - 1, "C": served - 100}
+    assert set(calls["n_train"]) == {400 - served - 20 - 1} and 77.0 in set(calls["close_price"]) - set(before["close_price"])
+    assert len(list(tmp_path.glob("out/direction_models/*"))) == 1
+
+
 def test_batch_boundaries_do_not_matter(spark, odd_dir):
     found = collect(jobs.stream_bar_upserts(spark, odd_dir, files_per_batch=1))
     assert_same_rows(found, run_sql(odd_dir, jobs_sql.LIVE_BARS))

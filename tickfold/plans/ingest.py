@@ -65,7 +65,7 @@ def merge_downloads_into_bars(spark: SparkSession, data_dir: str, *, out_dir: st
     'inserted'. Unusable lines go to ``rejected_lines``.
     """
     outputs = Outputs(spark, out_dir)
-    prices, loaded = outputs.table("merged_bars", key=["ts", "symbol"]), outputs.table("bars")
+    prices, loaded = outputs.table("merged_bars", key=["symbol", "ts"]), outputs.table("bars")
     if not prices.exists():
         prices.publish(as_starting_bars(loaded.read() if loaded.exists() else read_bars(spark, data_dir)))
     with cached(parse_downloads(spread(read_table(spark, data_dir, "history_downloads")))) as lines:

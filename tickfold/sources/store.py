@@ -5,13 +5,14 @@ Plain Parquet has neither an atomic overwrite nor a merge. Here every write goes
 invisible and nothing is ever overwritten or deleted. A 'snapshot' holds the whole table, 'changes'
 hold upserted rows, and a 'digest' stands for all changes since the snapshot. Commits that a
 later snapshot or digest stands for are no longer read and can be expired. A table has one writer
-at a time.
+at a time. One whose key includes the date ``ts`` is partitioned by year within every commit.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,9 @@ _LOG = logging.getLogger(__name__)
 MAX_CHANGE_COMMITS = 32
 # Compacting rewrites the snapshot only once the changes amount to this share of its rows.
 _REWRITE_SHARE = 0.25
-# The most key values that a read turns into a filter on the scan.
+# Up to this many key values are listed in a scan's filter. More are given as a range.
 _MAX_FILTER_VALUES = 200
+_YEAR = "ts_year"
 
 
 class StoredTable:
@@ -42,7 +44,7 @@ class StoredTable:
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content and return them as stored."""
-        return self.spark.read.schema(rows.schema).parquet(self._write(rows, "snapshot"))
+        return self.spark.read.schema(rows.schema).parquet(self._write(rows, "snapshot")).drop(_YEAR)
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Add or replace rows by key, writing only those rows.
@@ -62,31 +64,32 @@ class StoredTable:
         if n_commits >= MAX_CHANGE_COMMITS:
             self._compact()
 
-    def read(self) -> DataFrame:
-        """The last snapshot with all later changes applied."""
+    def read(self, years: Sequence[int] | None = None) -> DataFrame:
+        """The last snapshot with all later changes applied; of a table partitioned by year, only the given ``years``."""
         commits = self._live_commits()
         if not commits:
             raise FileNotFoundError(f"no completed write under {self.path}")
-        rows = self.spark.read.parquet(commits[0])
+        rows = _of_years(self.spark.read.parquet(commits[0]), years)
         if len(commits) > 1:
-            changes = self._latest_changes(commits[1:])
+            changes = self._latest_changes(commits[1:], years)
             untouched = rows.join(changes, self.key, "left_anti")
             rows = untouched.select(rows.columns).union(changes.where("_present").select(rows.columns))
         return rows
 
     def matching(self, batch: DataFrame) -> DataFrame:
-        """The rows that agree with a row of ``batch`` in the key columns it has, which must include the first.
+        """The rows that agree with a row of ``batch`` in the key columns that it has.
 
-        A small batch spares the table a shuffle and, if it has few values in the first column, most of the scan.
+        Only the years of the batch are opened, and its values in each of those columns filter the scan.
         """
         shared = [name for name in self.key if name in batch.columns]
-        near = self.read().where(_among_few(batch, self.key[0]))
+        years = [year for (year,) in batch.select(F.year("ts")).distinct().collect()] if "ts" in shared else None
+        near = reduce(DataFrame.where, concurrently(self.spark, partial(_among, batch), shared), self.read(years))
         return near.join(batch.select(shared).distinct(), shared, "left_semi").select(near.columns)
 
-    def _latest_changes(self, commits: list[str]) -> DataFrame:
+    def _latest_changes(self, commits: list[str], years: Sequence[int] | None = None) -> DataFrame:
         if not self.key:
             raise ValueError(f"{self.path} has been upserted, so reading it takes its key")
-        changes = self.spark.read.option("basePath", self.path).parquet(*commits)
+        changes = _of_years(self.spark.read.option("basePath", self.path).parquet(*commits), years)
         values = F.struct(changes.drop(*self.key, "commit", "kind").columns)
         return changes.groupBy(self.key).agg(F.max_by(values, "commit").alias("_row")).select(*self.key, "_row.*")
 
@@ -100,8 +103,14 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, kind: str) -> str:
         path = f"{self.path}/commit={max(self._commit_numbers(), default=0) + 1}/kind={kind}"
-        rows = rows.sortWithinPartitions(self.key) if self.key else rows
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        if "ts" in self.key:
+            # A partitioned write of no rows leaves no file, so an empty one carries the schema.
+            rows.limit(0).write.parquet(f"{path}/{_YEAR}=0")
+            dated = rows.withColumn(_YEAR, F.year("ts")).hint("rebalance", _YEAR)
+            writer = dated.sortWithinPartitions(_YEAR, *self.key).write.partitionBy(_YEAR).mode("append")
+        else:
+            writer = (rows.sortWithinPartitions(self.key) if self.key else rows).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         _LOG.info("wrote %s", path)
         return path
 
@@ -144,15 +153,23 @@ class Outputs:
         return dict(zip(tables, concurrently(self.spark, lambda name: self.write(name, tables[name]), tables)))
 
 
-def _among_few(rows: DataFrame, name: str) -> Column:
-    """Whether a column has one of the values it has in ``rows``; always true if those are too many.
+def _of_years(stored: DataFrame, years: Sequence[int] | None) -> DataFrame:
+    if years is not None and _YEAR in stored.columns:
+        stored = stored.where(F.col(_YEAR).isin(years))
+    return stored.drop(_YEAR)
+
+
+def _among(rows: DataFrame, name: str) -> Column:
+    """Whether a column has one of the values it has in ``rows`` or, if those are many, lies within their range.
 
     The values travel as text, as Python's dates do not cover Spark's.
     """
-    texts = rows.select(F.col(name).cast("string")).distinct().take(_MAX_FILTER_VALUES + 1)
-    if len(texts) > _MAX_FILTER_VALUES:
-        return F.lit(True)
-    return F.col(name).isin([F.lit(text).cast(rows.schema[name].dataType.simpleString()) for (text,) in texts])
+    column, kind = F.col(name), rows.schema[name].dataType.simpleString()
+    texts = rows.select(column.cast("string")).distinct().take(_MAX_FILTER_VALUES + 1)
+    if len(texts) <= _MAX_FILTER_VALUES:
+        return column.isin([F.lit(text).cast(kind) for (text,) in texts])
+    ends = rows.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
+    return column.between(*(F.lit(text).cast(kind) for text in ends))
 
 
 def _locate(spark: SparkSession, path: str):

@@ -11,29 +11,43 @@ Every job stops once it has caught up and returns its table, unless ``every`` ke
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.functions.columns import call_at
 from tickfold.functions.metrics import Confusion
+from tickfold.models.per_symbol import score_with_forests, train_forests
 from tickfold.operators.panel import PORTFOLIO, shared_panel
 from tickfold.operators.performance import performance_stats
 from tickfold.operators.time_splits import with_positions
-from tickfold.operators.timeseries import SHORT_HORIZONS, horizon_columns, with_horizon_features, with_returns
+from tickfold.operators.timeseries import (
+    SHORT_HORIZONS,
+    drop_incomplete,
+    horizon_columns,
+    with_direction,
+    with_horizon_features,
+    with_returns,
+)
+from tickfold.plans.forecasts import DIRECTION_FOREST, as_calls
 from tickfold.plans.scorecards import CONFIDENT, read_outcomes
 from tickfold.runtime import materialize
-from tickfold.sources.bars import is_usable, latest_fetches, within_period
+from tickfold.sources.bars import BAR_KEY, PRICE_COLUMNS, is_usable, latest_fetches, read_bars, since, within_period
 from tickfold.sources.calls import CALL_KEY, latest_calls
 from tickfold.sources.portfolios import read_members
-from tickfold.sources.store import Outputs, StoredTable
+from tickfold.sources.store import Outputs
 from tickfold.sources.tables import stream_table
+from tickfold.streaming.recent import RecentBars
 from tickfold.streaming.upserts import run_stream, upsert_newer
 
-__all__ = ["stream_bar_upserts", "stream_forecast_scores", "stream_latest_features", "stream_portfolio_risk"]
-
-BAR_KEY = ["symbol", "ts"]
+__all__ = [
+    "stream_bar_upserts",
+    "stream_direction_calls",
+    "stream_forecast_scores",
+    "stream_latest_features",
+    "stream_portfolio_risk",
+]
 
 
 def stream_bar_upserts(
@@ -49,17 +63,17 @@ def stream_bar_upserts(
     ``fetch_log`` records which fetches have been seen, so that a repeated one is not counted again.
     """
     outputs = Outputs(spark, out_dir)
-    bars, log = outputs.table("live_bars", ["ts", "symbol"]), outputs.table("fetch_log", ["ts", "symbol", "fetched_at"])
+    bars, log = outputs.table("live_bars", BAR_KEY), outputs.table("fetch_log", [*BAR_KEY, "fetched_at"])
 
     def merge(fetched: DataFrame) -> None:
         log.upsert(fetched.select(log.key).distinct())
         if bars.exists():
-            touched = fetched.select(BAR_KEY)
+            touched = fetched.select(*BAR_KEY)
             versions, seen = fetched.union(bars.matching(touched).select(fetched.columns)), log.matching(touched)
         else:
             versions, seen = fetched, log.read()
-        counts = seen.groupBy(BAR_KEY).agg(F.count("*").alias("n_fetches"))
-        bars.upsert(latest_fetches(versions).withColumn("usable", is_usable()).join(counts, BAR_KEY))
+        counts = seen.groupBy(*BAR_KEY).agg(F.count("*").alias("n_fetches"))
+        bars.upsert(latest_fetches(versions).withColumn("usable", is_usable()).join(counts, bars.key))
 
     return run_stream(stream_table(spark, data_dir, "daily_bars", files_per_batch), merge, bars, every)
 
@@ -78,18 +92,52 @@ def stream_latest_features(
     A restatement corrects the values. A spoiled one removes its bar, and with the last bar the symbol.
     """
     outputs = Outputs(spark, out_dir)
-    closes, features = outputs.table("latest_features_closes", BAR_KEY), outputs.table("latest_features", ["symbol"])
+    features = outputs.table("latest_features", ["symbol"])
+    recent = RecentBars(outputs, "latest_features", ["close_price"], lookback=max(horizons) + 1)
 
     def refresh(fetched: DataFrame) -> None:
-        symbols = _merge_closes(closes, fetched)
-        bars = with_positions(closes.matching(symbols).where(is_usable()))
-        recent = with_horizon_features(with_returns(bars.where(F.col("from_end") <= max(horizons) + 1)), horizons)
-        newest = recent.where(F.col("from_end") == 1).select(*BAR_KEY, "close_price", "ret", *horizon_columns(horizons))
-        features.upsert(newest, replacing=symbols)
+        bars = with_positions(with_horizon_features(with_returns(recent.merge(fetched)), horizons))
+        newest = bars.where(F.col("from_end") == 1).select(*BAR_KEY, "close_price", "ret", *horizon_columns(horizons))
+        features.upsert(newest, replacing=fetched)
 
     return run_stream(stream_table(spark, data_dir, "daily_bars", files_per_batch), refresh, features, every)
 
 
+def stream_direction_calls(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    serve_from: date = date(2025, 1, 1),
+    horizons: Sequence[int] = SHORT_HORIZONS,
+    threshold: float = CONFIDENT,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Keep the table ``direction_calls`` at the call of its symbol's saved forest on every bar from ``serve_from`` on.
+
+    The first run saves the forests in ``direction_models``, trained on the bars whose outcome lies before
+    that day. They are never trained again. A restatement corrects every call whose windows hold it, and a
+    spoiled bar loses its call.
+    """
+    outputs, predictors = Outputs(spark, out_dir), [*PRICE_COLUMNS, *horizon_columns(horizons)]
+    models, calls = outputs.table("direction_models", ["symbol"]), outputs.table("direction_calls", BAR_KEY)
+    recent = RecentBars(outputs, "direction_calls", PRICE_COLUMNS, lookback=max(horizons))
+    if not models.exists():
+        past = with_direction(read_bars(spark, data_dir, as_of=serve_from - timedelta(days=1)))
+        training = drop_incomplete(with_horizon_features(past, horizons), [*predictors, "label"])
+        models.publish(train_forests(training, predictors, "label", DIRECTION_FOREST))
+
+    def refresh(fetched: DataFrame) -> None:
+        bars, changed = recent.merge(fetched, earliest=serve_from), F.col("ts") >= F.col("changed_from")
+        rows = materialize(drop_incomplete(with_horizon_features(bars, horizons), predictors).where(changed))
+        estimates = score_with_forests(models.matching(rows), rows, predictors).join(rows, calls.key)
+        fresh = as_calls(estimates.select(*BAR_KEY, "n_train", "close_price", "estimate"), threshold)
+        calls.upsert(fresh, bars.where(changed).select(*BAR_KEY).union(since(fetched, serve_from).select(*BAR_KEY)))
+
+    return run_stream(stream_table(spark, data_dir, "daily_bars", files_per_batch), refresh, calls, every)
+
+
 def stream_portfolio_risk(
     spark: SparkSession,
     data_dir: str,
@@ -106,7 +154,8 @@ def stream_portfolio_risk(
     members = read_members(spark, data_dir)
 
     def refresh(fetched: DataFrame) -> None:
-        holders = members.join(_merge_closes(closes, fetched), "symbol", "left_semi").select(*PORTFOLIO).distinct()
+        upsert_newer(closes, latest_fetches(fetched).select(*BAR_KEY, "close_price", "fetched_at"), "fetched_at")
+        holders = members.join(fetched.select("symbol").distinct(), "symbol", "left_semi").select(*PORTFOLIO).distinct()
         affected = materialize(members.join(holders, list(PORTFOLIO), "left_semi"))
         panel = shared_panel(affected, closes.matching(affected).where(is_usable()))
         daily = panel.rows("ret").groupBy(*PORTFOLIO, "ts").agg(F.avg("ret").alias("ret"))
@@ -150,9 +199,3 @@ def stream_forecast_scores(
         scores.upsert(monthly, replacing=touched)
 
     return run_stream(stream_table(spark, data_dir, "outside_forecasts", files_per_batch), refresh, scores, every)
-
-
-def _merge_closes(closes: StoredTable, fetched: DataFrame) -> DataFrame:
-    """Bring the stored closes up to date with a micro-batch, and return the symbols in it."""
-    upsert_newer(closes, latest_fetches(fetched).select(*BAR_KEY, "close_price", "fetched_at"), "fetched_at")
-    return materialize(fetched.select("symbol").distinct())
