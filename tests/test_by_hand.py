@@ -42,16 +42,22 @@ def test_download_lines_are_typed_or_set_aside(spark, tmp_path):
 def test_target_weights_hold_until_the_period_or_the_next_rebalance_ends_them(spark, tmp_path):
     write_table(tmp_path, "daily_bars", history("A", 1, 2, 4, 8, 16, 32) + history("B", 32, 16, 8, 4, 2, 1))
     write_table(tmp_path, "portfolio_members", [(1, "A", 1), (1, "B", 2)])
-    weights = [(DAYS[1], "A", 0.5), (DAYS[1], "B", 0.5), (DAYS[4], "B", 1.0), (DAYS[4], "C", 9.0), (date(2025, 3, 9), "A", 1.0)]
+    weights = [(DAYS[1], "A", 0.5), (DAYS[1], "B", 0.5), (DAYS[4], "B", 1.0), (DAYS[4], "C", 9.0)]
+    weights += [(date(2025, 3, 9), "A", 1.0)]
     write_table(tmp_path, "target_weights", [(1, *weight) for weight in weights])
     found = rows_of(backtests.backtest_target_weights(spark, tmp_path, hold=2), "ts", "rebalance_ts", "ret", "equity")
-    assert found == [(DAYS[1], DAYS[1], 0.25, 1.25), (DAYS[2], DAYS[1], 0.25, 1.5625), (DAYS[4], DAYS[4], -0.5, 0.78125)]
+    assert found == [
+        (DAYS[1], DAYS[1], 0.25, 1.25),
+        (DAYS[2], DAYS[1], 0.25, 1.5625),
+        (DAYS[4], DAYS[4], -0.5, 0.78125),
+    ]
 
 
 def test_outcomes_are_listed_only_within_the_span_of_a_desks_calls(spark, tmp_path):
     write_table(tmp_path, "daily_bars", history("A", 5, 6, 7, 6, 6, 9))
     calls = [(DAYS[1], 0.1, 1), (DAYS[1], 0.9, 2), (DAYS[3], 0.3, 1)]
-    write_table(tmp_path, "outside_forecasts", [("desk", "A", ts, chance, None, moment(hour)) for ts, chance, hour in calls])
+    issued = [("desk", "A", ts, chance, None, moment(hour)) for ts, chance, hour in calls]
+    write_table(tmp_path, "outside_forecasts", issued)
     found = rows_of(scorecards.join_forecasts_to_outcomes(spark, tmp_path), "ts", "prob_up", "label")
     assert found == [(DAYS[1], 0.9, 1), (DAYS[2], None, 0), (DAYS[3], 0.3, 0)]
 

@@ -80,7 +80,7 @@ def test_a_group_with_more_members_than_dates_and_more_blocks_than_one_task_merg
 @pytest.mark.parametrize("block_size", [2, 512])
 def test_tied_means_favour_the_lower_symbol_when_risk_does_not_count(spark, tmp_path, block_size):
     closes = {"BEST": (1, 4, 8), "TIE1": (4, 8, 4), "TIE2": (4, 2, 4), "WORST": (8, 4, 1)}
-    bars = (made_up.bar(name, ts, close) for name, own in closes.items() for ts, close in zip(made_up.SESSIONS[-3:], own))
+    bars = (made_up.bar(name, *day) for name, own in closes.items() for day in zip(made_up.SESSIONS[-3:], own))
     made_up.write_table(tmp_path, "daily_bars", bars)
     made_up.write_table(tmp_path, "portfolio_members", [(1, name, 1) for name in closes])
     with task_limits(spark, membersPerBlock=block_size):

@@ -70,9 +70,10 @@ def test_spare_test_places_go_to_the_largest_remainders_and_then_the_lowest_labe
 
 @pytest.mark.parametrize("n_classes, n_folds", [(3, 7), (1001, 5)])
 def test_any_number_of_classes_keeps_its_quotas_and_even_folds(spark, n_classes, n_folds):
-    rows = spark.range(20_003).select(F.col("id").alias("row_id"), F.pmod(F.hash("id"), F.lit(n_classes)).alias("label"))
+    rows = spark.range(20_003).selectExpr("id AS row_id", f"pmod(hash(id), {n_classes}) AS label")
     found = collect(RowOrder(rows, stratified=True).with_fold(with_random_split(rows, stratified=True), n_folds))
-    folds, tested = pd.crosstab(found["label"], found["fold"]).to_numpy(), (found["split"] == "test").groupby(found["label"])
+    folds = pd.crosstab(found["label"], found["fold"]).to_numpy()
+    tested = (found["split"] == "test").groupby(found["label"])
     assert folds.shape == (n_classes, n_folds) and folds.sum() == 20_003
     assert np.ptp(folds.sum(axis=0)) <= 1 and np.ptp(folds, axis=1).max() <= 1
     assert tested.sum().sum() == 4001 and (tested.sum() - tested.size() * 4001 / 20_003).abs().max() < 1

@@ -81,7 +81,8 @@ def test_a_restarted_stream_loses_and_doubles_nothing(resumed, job):
 def test_restarted_streams_give_the_rows_worked_out_by_hand(resumed):
     live, features, portfolios, scores = (found for _, found in resumed.values())
     bars = live.set_index(["symbol", "ts"])[["close_price", "n_fetches"]]
-    assert bars.loc[[("A", DAYS[0]), ("A", DAYS[3]), ("B", DAYS[2])]].to_numpy().tolist() == [[10, 1], [10, 2], [10.5, 2]]
+    refetched = bars.loc[[("A", DAYS[0]), ("A", DAYS[3]), ("B", DAYS[2])]]
+    assert refetched.to_numpy().tolist() == [[10, 1], [10, 2], [10.5, 2]]
     # A closes at 10, 12, 11, 10 and 12.5, and B at 10, 10, 10.5 and 10.
     newest = features.sort_values("symbol")[["close_price", "ret", "close_ratio_2", "trend_2"]]
     np.testing.assert_allclose(newest, [[12.5, 0.25, 12.5 / 11.25, 1], [10, -1 / 21, 10 / 10.25, 1]])
@@ -91,7 +92,9 @@ def test_restarted_streams_give_the_rows_worked_out_by_hand(resumed):
     assert counts.to_numpy().tolist() == [[1, 0, 0, 1], [0, 1, 0, 0], [1, 1, 0, 0]]
 
 
-@pytest.mark.parametrize("job", [jobs.stream_bar_upserts, partial(jobs.stream_latest_features, horizons=[2])], ids=job_name)
+@pytest.mark.parametrize(
+    "job", [jobs.stream_bar_upserts, partial(jobs.stream_latest_features, horizons=[2])], ids=job_name
+)
 def test_a_new_day_for_many_symbols_reads_no_earlier_year(spark, tmp_path, job):
     data_dir, out_dir, symbols = tmp_path / "in", tmp_path / "out", [f"S{number}" for number in range(250)]
     write_table(data_dir, "daily_bars", [bar(symbol, ts, 10.0) for symbol in symbols for ts in SESSIONS[:-1:5]])
@@ -115,7 +118,8 @@ def test_restatements_beyond_the_tail_give_what_a_fresh_stream_does(spark, tmp_p
     # A restatement long ago, a spoiled bar and a new one, and so many spoiled bars that a whole tail is lost.
     late = [bar("A", days[-150], 77.0, 9), bar("B", days[-5], None, 9), histories["B"].pop()]
     late += [bar("C", ts, -1.0, 9) for ts in days[-100:]]
-    streams = [partial(job, spark, data_dir, horizons=[2, 20]) for job in (jobs.stream_direction_calls, jobs.stream_latest_features)]
+    both = (jobs.stream_direction_calls, jobs.stream_latest_features)
+    streams = [partial(job, spark, data_dir, horizons=[2, 20]) for job in both]
     write_table(data_dir, "daily_bars", sum(histories.values(), []))
     before, _ = concurrently(spark, lambda stream: collect(stream(out_dir=tmp_path / "out")), streams)
     write_table(data_dir, "daily_bars", late)
@@ -125,7 +129,8 @@ def test_restatements_beyond_the_tail_give_what_a_fresh_stream_does(spark, tmp_p
     assert_same_rows(features, fresh_features, rtol=0, atol=0)
     served = sum(ts.year == 2025 for ts in days)
     assert calls.groupby("symbol").size().to_dict() == {"A": served, "B": served - 1, "C": served - 100}
-    assert set(calls["n_train"]) == {400 - served - 20 - 1} and 77.0 in set(calls["close_price"]) - set(before["close_price"])
+    assert set(calls["n_train"]) == {400 - served - 20 - 1}
+    assert 77.0 in set(calls["close_price"]) - set(before["close_price"])
     assert len(list(tmp_path.glob("out/direction_models/*"))) == 1
 
 

@@ -25,7 +25,7 @@ CLASSES = np.digitize(VALUES, [-0.6, 0.6])
 
 
 def dataset(spark, classifies):
-    features = [[None if (number + 7 * place) % 40 == 0 else cell for place, cell in enumerate(row)] for number, row in enumerate(X)]
+    features = np.where(np.add.outer(range(1500), range(0, 28, 7)) % 40 == 0, None, X).tolist()
     columns = f"row_id bigint, features array<double>, label {'int' if classifies else 'double'}, fold int"
     rows = zip(range(1500), features, CLASSES if classifies else VALUES, np.arange(1500) % 2)
     return Dataset(local_table(spark, rows, columns), 4, np.arange(3) if classifies else None, n_folds=2)
@@ -38,11 +38,13 @@ def in_order(scored, column):
 @pytest.mark.parametrize("criteria", [("gini", "entropy"), ("squared_error", "absolute_error")])
 def test_trees_are_the_same_for_any_region_size_core_count_and_grid_order(spark, monkeypatch, criteria):
     data = dataset(spark, classifies="gini" in criteria)
-    grid = {"criterion": criteria, "n_trees": (3, 6), "max_depth": (2, None), "min_leaf": (1, 4), "bootstrap": (True, False)}
+    grid = {"criterion": criteria, "n_trees": (3, 6), "max_depth": (2, None)}
+    grid |= {"min_leaf": (1, 4), "bootstrap": (True, False)}
 
     def held_out(grid):
         search = ForestSearch(data, grid)
-        return sorted((search.describe(row.candidate), *row[:2], row.prediction) for row in search.out_of_fold().collect())
+        rows = search.out_of_fold().collect()
+        return sorted((search.describe(row.candidate), row.fold, row.label, row.prediction) for row in rows)
 
     whole = held_out(grid)
     monkeypatch.setattr(forest, "core_count", lambda _: 1)
@@ -65,7 +67,8 @@ def dual_bound(x, signs):
     slope = signs.astype(float)
     while True:
         up = np.where(beta < upper, slope, -np.inf).argmax()
-        gaps, bends = np.where(beta > lower, slope[up] - slope, 0).clip(0), gram[up, up] + gram.diagonal() - 2 * gram[up]
+        gaps = np.where(beta > lower, slope[up] - slope, 0).clip(0)
+        bends = gram[up, up] + gram.diagonal() - 2 * gram[up]
         if gaps.max() < 1e-3:
             return signs @ beta - beta @ gram @ beta / 2
         down = (gaps**2 / bends.clip(1e-12)).argmax()
@@ -117,7 +120,8 @@ def test_the_optimiser_goes_on_from_pass_to_pass_and_the_refit_holds_no_row_asid
     monkeypatch.setattr(shards.Shards, "conclusions", watched)
     monkeypatch.setattr(network, "_STEPS_PER_PASS", 10)
     NetworkSearch(dataset(spark, classifies=False), {"max_epochs": [15], "early_stopping": [True]}).refit_all()
-    refit = [(job, states) for count, job, (states, _) in passes if count > 1 and not job.network.settings.early_stopping]
+    refit = [(job, states) for _, job, (states, _) in passes if not job.network.settings.early_stopping]
+    assert all(n_shards > 1 for n_shards, *_ in passes)
     assert [job.steps_before for job, _ in refit] == [0, 10, 20]
     for (_, reached), (following, _) in pairwise(refit):
         assert reached[0, 1:].any(axis=1).all()

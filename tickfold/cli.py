@@ -29,11 +29,11 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     return {job: getattr(module, job) for module in map(import_module, names) for job in getattr(module, "__all__", ())}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job."""
+def build_parser(jobs: Mapping[str, Callable[..., DataFrame]] | None = None) -> argparse.ArgumentParser:
+    """A parser with one command per job, by default those of :func:`find_jobs`."""
     parser = argparse.ArgumentParser(prog="tickfold", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name, help=about.splitlines()[0], description=about, formatter_class=argparse.RawDescriptionHelpFormatter
@@ -47,11 +47,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
     """Run one job. One that stores no tables itself has its result stored under its own name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, data_dir, out_dir, master = map(options.pop, ("job", "data_dir", "out_dir", "master"))
-    job = find_jobs()[name]
+    job = (jobs or find_jobs())[name]
     stores_tables = "out_dir" in inspect.signature(job).parameters
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tickfold").setLevel(logging.INFO)
@@ -78,6 +78,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         how = {"type": json.loads, "help": "a JSON object"}
     else:
         return
+    if parameter.default is parameter.empty:
+        how |= {"required": True, "help": None}
     command.add_argument(f"--{parameter.name.replace('_', '-')}", default=argparse.SUPPRESS, **how)
 
 

@@ -106,7 +106,7 @@ class Network:
     ) -> Iterator[np.ndarray]:
         """Update ``weights`` in place, one shuffled epoch each time the mean training loss is asked for.
 
-        The optimiser goes on from ``moments``, its running gradient and square after ``steps_before``, and updates them.
+        The optimiser goes on from ``moments``, its running gradient and square after ``steps_before``, in place.
         """
         x, targets = _single(x), targets.astype(np.float32)
         size = math.ceil(len(x) / math.ceil(len(x) / self.settings.batch_size))

@@ -82,12 +82,13 @@ class Binning(NamedTuple):
 
         def compute(batch: Group) -> Columns:
             records = np.zeros(len(batch), self.layout)
-            records["number"], records["bins"], records["fold"] = batch["_number"], self.bins(batch["features"]), NO_FOLD
+            records["number"], records["fold"] = batch["_number"], NO_FOLD
+            records["bins"] = self.bins(batch["features"])
             if seed is not None:
                 records["draw"], records["label"], records["fold"] = batch["_draw"], batch["label"], batch["fold"]
             return {"_packed": pack(records, np.arange(len(records)))}
 
-        added = {"_number": F.monotonically_increasing_id()}
+        rows = spread(rows).withColumn("_number", F.monotonically_increasing_id())
         if seed is not None:
-            added["_draw"] = shuffle_key(seed, "row_id")
-        return materialize(with_computed(spread(rows).withColumns(added), compute, "_packed binary", ["features", "_draw"]))
+            rows = rows.withColumn("_draw", shuffle_key(seed, "row_id"))
+        return materialize(with_computed(rows, compute, "_packed binary", replacing=["features", "_draw"]))

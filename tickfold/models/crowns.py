@@ -69,14 +69,16 @@ class Crown(NamedTuple):
         state = np.where(self.state < SETTLED, BUD, self.state)
         state[found["node"]] = np.where(found["retry"], RETRIED, SETTLED)
         new_state = np.where((size > region_rows) | (depth >= growth.settings.depth_limit()), OPEN, BUD)
-        keys, root = np.append(self.keys, child_keys(self.keys[parents])), np.append(self.root, [self.root[parents]] * 2)
+        keys = np.append(self.keys, child_keys(self.keys[parents]))
+        root = np.append(self.root, np.tile(self.root[parents], 2))
         return Crown(trees, keys, root, np.append(state, new_state), np.full(len(keys), -1))
 
     def dealt(self, rows_before: int, region_rows: int) -> tuple[Crown, int]:
         """The crown with its buds dealt into regions tree by tree, and the count of rows dealt so far."""
         buds = np.flatnonzero(self.state == BUD)
         buds = buds[np.argsort(self.root[buds], kind="stable")]
-        starts, region = rows_before + np.cumulative_sum(self.trees.size[buds], include_initial=True), self.region.copy()
+        starts = rows_before + np.cumulative_sum(self.trees.size[buds], include_initial=True)
+        region = self.region.copy()
         region[buds] = starts[:-1] // region_rows
         return self._replace(region=region), int(starts[-1])
 
@@ -158,7 +160,8 @@ class Histograms:
                 for draw in draws:
                     bins = x.ravel()[starts + features[:, draw][nodes]]
                     cells, sums = tally(first_cells + bins, len(self._nodes) * per_draw, amounts)
-                    yield self._cells(cells // per_draw * self.cells_per_node + draw * per_draw + cells % per_draw, sums)
+                    place, within = np.divmod(cells, per_draw)
+                    yield self._cells(place * self.cells_per_node + draw * per_draw + within, sums)
 
     def merged(self, *parts: np.ndarray) -> np.ndarray:
         """Each cell of the parts once, in ascending order."""

@@ -50,7 +50,8 @@ class Forest(NamedTuple):
             parts = self.parts.where(F.col("wave") == number).drop("wave")
             stands = from_bytes(parts.where(F.col("key") == _STANDS_KEY).first()["bundle"], (Stand, Crown, Trees))
             wave = Wave(self.binning, grid, [self.growth], [stand._replace(fold=NO_FOLD) for stand in stands])
-            votes.append(materialize_step(wave.votes(packed, parts.where(F.col("key") != _STANDS_KEY), _stored_branches)))
+            branches = parts.where(F.col("key") != _STANDS_KEY)
+            votes.append(materialize_step(wave.votes(packed, branches, _stored_branches)))
 
         def decide(batch: Group) -> Columns:
             return scores(*_decide(side, batch["outcome"]))

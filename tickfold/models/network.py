@@ -21,7 +21,7 @@ from tickfold.models.search import CompactSearch, Fit, Grid
 from tickfold.models.shards import Shards, dealt_shards
 
 _STEPS_PER_PASS = 150
-# A pass that lowers the mean loss of the watched rows by less than this is a stall. Under early stopping, a tenth of it.
+# A pass stalls if it lowers the mean training loss by less than this, or a held-aside loss by less than a tenth of it.
 _MIN_PROGRESS = 0.004
 # So many stalls in a row end training, or for SGD cut the rate to a fifth, which it allows so many times.
 _PATIENCE, _RATE_CUTS = 2, 2
@@ -105,7 +105,8 @@ class _LocalTraining(NamedTuple):
         network, states, random = self.network, self.states.copy(), np.random.default_rng(self.seed)
         aside = len(x) // 10 if network.settings.early_stopping else 0
         with np.errstate(over="ignore", invalid="ignore"):
-            epochs = network.train(states[0], x[aside:], targets[aside:], self.pace, random, states[1:], self.steps_before)
+            rows = x[aside:], targets[aside:]
+            epochs = network.train(states[0], *rows, self.pace, random, states[1:], self.steps_before)
             *_, loss = islice(epochs, self.epochs)
             if aside:
                 loss = network.total_loss(network.predict(states[0], x[:aside]), targets[:aside]) / aside

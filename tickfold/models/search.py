@@ -140,7 +140,7 @@ class Search(ABC):
         return table.toArrow().to_pandas().sort_values(["candidate", "fold"], ignore_index=True)
 
     def mean_scores(self, metrics: Mapping[str, Column]) -> pd.DataFrame:
-        """One row per ``candidate``, with its ``params`` and mean fold scores, which are NaN if a fold would be empty."""
+        """One row per ``candidate``, with its ``params`` and mean fold scores; NaN if a fold would be empty."""
         means = pd.DataFrame({"candidate": range(len(self.candidates))})
         means["params"] = means["candidate"].map(self.describe)
         if self.data.n_training_rows < self.data.n_folds:

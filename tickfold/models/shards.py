@@ -79,8 +79,8 @@ class Shards:
 
         def merged(runs: Iterator[Run]) -> Iterator[tuple[int, int, list[np.ndarray]]]:
             for group, alike in groupby(runs, key=lambda run: run[0] // FAN_IN):
-                parts = (pickle.loads(part.as_buffer()) for _, columns in alike for column in columns for part in column)
-                yield *divmod(group, stride // FAN_IN), _added(parts)
+                parts = (part.as_buffer() for _, columns in alike for column in columns for part in column)
+                yield *divmod(group, stride // FAN_IN), _added(map(pickle.loads, parts))
 
         def merge(runs: Iterator[Run]) -> Iterator[pa.RecordBatch]:
             return (row(*found) for found in merged(runs))
@@ -131,7 +131,9 @@ def _added(parts: Iterable[list[np.ndarray]]) -> list[np.ndarray]:
     return reduce(lambda totals, part: list(map(np.add, totals, part)), parts)
 
 
-def _run_jobs(batches: Iterator[pa.RecordBatch], state: tuple[Sequence[ShardJob], int, bool]) -> Iterator[tuple[int, Any]]:
+def _run_jobs(
+    batches: Iterator[pa.RecordBatch], state: tuple[Sequence[ShardJob], int, bool]
+) -> Iterator[tuple[int, Any]]:
     jobs, lanes, whole = state
     if whole:
         gathered = list(batches)

@@ -97,7 +97,7 @@ class Wave:
     def map_regions(
         self, bundles: DataFrame, compute: Callable[[Wave, int, list[pa.Array], np.ndarray], Iterator[pa.RecordBatch]]
     ) -> DataFrame:
-        """The bundles that ``compute`` makes of each region's even key, its bundles, and helpings of rows to vote on."""
+        """What ``compute`` bundles from each region's even key, its bundles, and helpings of rows to vote on."""
         shared = Shared(bundles.sparkSession, self)
 
         def run(runs: Iterator[Run]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +128,8 @@ class Wave:
         rows = unpack(given, self.binning.layout)
         rows = rows.take(np.argsort(rows["label"]))
         x = stand.bins(rows)
-        return (crown.branches(region, growth, self.binning, x, rows) for crown, growth in zip(stand.crowns, self.growths))
+        for crown, growth in zip(stand.crowns, self.growths):
+            yield crown.branches(region, growth, self.binning, x, rows)
 
     def votes(self, packed: DataFrame, makings: DataFrame, source: BranchSource) -> DataFrame:
         """Bundles of the votes on each stand's fold, from its crowns and the branches that ``makings`` give."""
@@ -219,7 +220,8 @@ class Wave:
             return
         x, held = stand.bins(rows), np.zeros(0, int)
         for crown, growth in zip(stand.crowns, self.growths):
-            for nodes, row, _ in crown.arrivals(x, crown.region >= 0, bootstrap_draws(growth, rows) if training else None):
+            draws = bootstrap_draws(growth, rows) if training else None
+            for nodes, row, _ in crown.arrivals(x, crown.region >= 0, draws):
                 pairs = np.sort(np.concatenate([held, crown.region[nodes] * len(rows) + row]))
                 pairs = pairs[np.diff(pairs, prepend=-1) > 0]
                 done, held = np.split(pairs, [np.searchsorted(pairs, pairs[-1] // len(rows) * len(rows))])

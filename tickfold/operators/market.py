@@ -46,7 +46,8 @@ def rolling_universes(histories: DataFrame, calendar: Column, positions: Sequenc
     trading = listed.withColumn("ret", F.slice("ret", first, lookback)).where(count_returns() == lookback)
     members = materialize(trading.select("position", "symbol"))
     sizes = members.groupBy("position").agg(F.count("*").alias("n_members"))
-    return Panel.on_calendars(members, histories, ["position"], sizes.withColumn("dates", F.slice(calendar, first, lookback)))
+    calendars = sizes.withColumn("dates", F.slice(calendar, first, lookback))
+    return Panel.on_calendars(members, histories, ["position"], calendars)
 
 
 def count_returns() -> Column:

@@ -39,7 +39,7 @@ class RowOrder:
         self._stratified = stratified
 
     def with_split(self, rows: DataFrame, test_share: float) -> DataFrame:
-        """Add ``split``: 'test' for the first ceil(n * test_share) rows, shared among the classes by size, else 'train'."""
+        """Add ``split``: 'test' for the first ceil(n * test_share) rows, shared out by class size, else 'train'."""
         starts = holdout_quotas(self._classes, test_share).withColumn("starts", F.array("quota"))
         parted = self._with_part(rows, starts, "split")
         return parted.withColumn("split", F.when(F.col("split") == 0, "test").otherwise("train"))
@@ -68,7 +68,8 @@ class RowOrder:
             cuts = materialize(hits.groupBy("_stratum").agg(F.collect_list("key").alias("_cuts")))
             cut = rows.withColumn("_stratum", self._stratum).join(broadcast_if_small(cuts, size), "_stratum", "left")
         else:
-            cut = rows.withColumn("_cuts", F.lit([key for (key,) in hits.select("key").collect()]).cast("array<bigint>"))
+            keys = [key for (key,) in hits.select("key").collect()]
+            cut = rows.withColumn("_cuts", F.lit(keys).cast("array<bigint>"))
         return cut.select(*rows.columns, F.greatest(passed, F.lit(0)).alias(name))
 
 
@@ -90,14 +91,15 @@ def holdout_quotas(classes: DataFrame, test_share: float) -> DataFrame:
     share, everything = exact_share(test_share), Window.partitionBy()
     n_test = f"(total * {share.numerator} + {share.denominator - 1}) div {share.denominator}"
     due = f"cast({n_test} AS decimal(18)) * cast(size AS decimal(18))"
-    counted = classes.withColumn("total", F.sum("size").over(everything)).withColumn("quota", F.expr(f"{due} div total"))
+    counted = classes.withColumn("total", F.sum("size").over(everything))
+    counted = counted.withColumn("quota", F.expr(f"{due} div total"))
     place = F.row_number().over(everything.orderBy(F.expr(f"{due} % total").desc(), "_stratum"))
     spare = F.expr(n_test) - F.sum("quota").over(everything)
     return counted.withColumn("quota", F.col("quota") + (place <= spare).cast("int")).drop("total")
 
 
 def fold_starts(classes: DataFrame, n_folds: int) -> DataFrame:
-    """Add where each class's folds but the first begin, if the classes by ``lowest`` id are dealt to the folds in turn."""
+    """Add where each class's later folds begin, if the classes, by ``lowest`` id, are dealt to the folds in turn."""
     last = F.sum("size").over(Window.orderBy("lowest"))
 
     def in_earlier_folds(dealt: str) -> str:

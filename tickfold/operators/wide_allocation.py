@@ -59,7 +59,9 @@ def solve_wide(panel: Panel, n_blocks: int, estimation: Estimation) -> DataFrame
                 raise RuntimeError("the weights of a large group did not settle within the step limit")
             searches = materialize_step(_advanced(blocks, searches))
         solved = blocks.apply(searches, _solution, SOLUTION_COLUMNS).drop("block")
-        return materialize(solved.unionByName(_best_first(blocks, rankings).select(solved.columns)) if n_riskless else solved)
+        if n_riskless:
+            solved = solved.union(_best_first(blocks, rankings).select(solved.columns))
+        return materialize(solved)
 
 
 class _Blocks(NamedTuple):

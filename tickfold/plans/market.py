@@ -77,10 +77,12 @@ def market_rolling_backtest(
     calendar, n_dates = market.benchmark_calendar(histories, benchmark)
     positions = Rebalancing(lookback, frequency).positions(n_dates).tolist()
     panel = market.rolling_universes(histories, calendar, positions, lookback)
-    weights = optimal_weights(panel, [objective], Estimation(shrunk=True)).select("position", "symbol", "status", "weight")
-    schedule = outputs.write("weight_schedule", weights.withColumn("rebalance_ts", F.get(calendar, "position")))
+    weights = optimal_weights(panel, [objective], Estimation(shrunk=True))
+    rebalance_ts = F.get(calendar, "position").alias("rebalance_ts")
+    schedule = outputs.write("weight_schedule", weights.select("position", rebalance_ts, "symbol", "status", "weight"))
 
-    held = schedule.where(F.col("position") < max(positions, default=0)).join(market.on_calendar(histories, calendar), "symbol")
+    held = schedule.where(F.col("position") < max(positions, default=0))
+    held = held.join(market.on_calendar(histories, calendar), "symbol")
     days = F.posexplode(F.slice("ret", F.col("position") + 1, frequency)).alias("day", "earned")
     ts, earned = F.get(calendar, F.col("position") + F.col("day")).alias("ts"), F.coalesce("earned", F.lit(0.0))
     strategies = {
@@ -93,8 +95,8 @@ def market_rolling_backtest(
 
     unsolved = schedule.where(F.col("status") != "ok").select("rebalance_ts", "status").distinct()
     judged = list(strategies) if outputs.write("unsolved_rebalances", unsolved).isEmpty() else list(BASELINES)
-    curves = outputs.write("strategy_curves", with_drawdown(daily.unpivot("ts", judged, "strategy", "ret"), ["strategy"]))
-    outputs.write("statistics", curve_stats(curves, ["strategy"]))
+    curves = with_drawdown(daily.unpivot("ts", judged, "strategy", "ret"), ["strategy"])
+    outputs.write("statistics", curve_stats(outputs.write("strategy_curves", curves), ["strategy"]))
     return daily.withColumnsRenamed({name: f"{name}_ret" for name in strategies})
 
 

@@ -65,7 +65,7 @@ class StoredTable:
             self._compact()
 
     def read(self, years: Sequence[int] | None = None) -> DataFrame:
-        """The last snapshot with all later changes applied; of a table partitioned by year, only the given ``years``."""
+        """The last snapshot with all later changes applied. Of a partitioned table, ``years`` may be chosen."""
         commits = self._live_commits()
         if not commits:
             raise FileNotFoundError(f"no completed write under {self.path}")

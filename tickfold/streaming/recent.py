@@ -51,11 +51,12 @@ class RecentBars:
         bars = materialize(bars.withColumns(places).where(F.col("before_change") <= kept))
         since = F.when(F.count("*") == kept, F.min("ts")).otherwise(F.max("since")).alias("since")
         packed = F.collect_list(F.struct("ts", *self._values)).alias("bars")
-        self._tails.upsert(bars.where(F.col("from_end") <= kept).groupBy("symbol").agg(since, packed), replacing=symbols)
+        tails = bars.where(F.col("from_end") <= kept).groupBy("symbol").agg(since, packed)
+        self._tails.upsert(tails, replacing=symbols)
         return bars.select(*BAR_KEY, *self._values, "changed_from")
 
     def _continued(self, symbols: DataFrame, current: DataFrame) -> DataFrame:
-        """The stored tails of ``symbols`` with the ``current`` bars applied, or whole histories where they fall short."""
+        """The tails of ``symbols`` with the ``current`` bars applied, or whole histories where they fall short."""
         tails = self._tails.matching(symbols)
         symbols = materialize(symbols.join(tails.select("symbol", "since"), "symbol", "left"))
         unchanged = tails.select("symbol", F.inline("bars")).join(current, list(BAR_KEY), "left_anti")
