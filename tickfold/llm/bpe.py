@@ -31,20 +31,23 @@ _CONTRACTION = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
 _SPACE, _LETTER, _NUMBER, _MARK = range(4)
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, *, packed: bool = False) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_file: str, *, packed: bool = False, decoded: bool = False) -> DataFrame:
     """Give each row ``doc_id``, ``n_tokens`` and the ``token_ids`` that the tokenizers library would give its text.
 
     No special token is added, but one that a text spells out gets its id. The ids are an array, or if
     ``packed`` little-endian unsigned 32-bit integers, which are cheaper to move. Null and empty texts
-    have no ids. Every row gives one row, whatever its id.
+    have no ids. Every row gives one row, whatever its id. ``decoded`` adds the ``text`` that
+    :func:`decode_tokens` would, without a second Python worker beside each task.
     """
     codec = _codec(docs, tokenizer_file)
 
     def encode(texts: Texts) -> dict:
         ids, offsets = codec.value.encode(texts)
-        return {"n_tokens": np.diff(offsets), "token_ids": ids_column(ids, offsets, packed)}
+        encoded = {"n_tokens": np.diff(offsets), "token_ids": ids_column(ids, offsets, packed)}
+        return encoded | {"text": codec.value.decode(ids, offsets)} if decoded else encoded
 
-    return map_texts(spread(docs.select("doc_id", "text")), encode, f"n_tokens bigint, token_ids {ids_type(packed)}")
+    columns = f"n_tokens bigint, token_ids {ids_type(packed)}" + (", text string" if decoded else "")
+    return map_texts(spread(docs.select("doc_id", "text")), encode, columns)
 
 
 def decode_tokens(rows: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -150,8 +153,8 @@ class ByteLevelCodec:
     def _kind(self, character: str) -> int:
         """Ask the tokenizer's own splitter what a character continues, so that its Unicode version decides."""
         if character not in self._kinds:
-            probes = {_LETTER: "a", _NUMBER: "1", _MARK: "!"}
-            fits = (kind for kind, probe in probes.items() if len(self._splitter.pre_tokenize_str(probe + character)) == 1)
+            probes, split = {_LETTER: "a", _NUMBER: "1", _MARK: "!"}, self._splitter.pre_tokenize_str
+            fits = (kind for kind, probe in probes.items() if len(split(probe + character)) == 1)
             self._kinds[character] = next(fits, _SPACE)
         return self._kinds[character]
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfold.llm.bpe import decode_tokens, encode_texts
+from tickfold.llm.bpe import encode_texts
 from tickfold.llm.embedding_dedup import near_duplicate_vectors
 from tickfold.llm.exact_dedup import exact_duplicates
 from tickfold.llm.jaccard_join import jaccard_join
@@ -121,7 +121,7 @@ def trusted_documents(docs: DataFrame, labels: DataFrame, most: int = TARGET_DOC
 
 def encoded_with_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Each row's packed ``token_ids`` with their number, their SHA-256 and that of the text they decode to."""
-    decoded = decode_tokens(encode_texts(docs, tokenizer_file, packed=True), tokenizer_file)
+    decoded = encode_texts(docs, tokenizer_file, packed=True, decoded=True)
     digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
     return decoded.select("doc_id", "n_tokens", *digests, "token_ids")
 

@@ -9,13 +9,14 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tickfold.kernels.hashing import scramble
 from tickfold.operators.grouped import keyed_schema
 
 SLICE_BYTES = 4 * 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 # Byte classes for Texts.tokens: 0 separates, and a run of any other class is a token.
 WORDS = bytes(byte not in WHITE_SPACE for byte in range(256))
@@ -126,6 +127,15 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
             yield batch.slice(start, end - start)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark send a slice's worth of bytes at a time, unless the session already sets a limit.
+
+    Spark's own is 64 MiB, which every task holds several times over outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 def map_texts(
     docs: DataFrame, compute: Callable[[Texts], Mapping[str, Any]], columns: str, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
@@ -141,4 +151,5 @@ def map_texts(
             found = {name: part[name] for name in keep} | dict(compute(Texts.of(part["text"])))
             yield pa.record_batch([pa.array(found[field.name], field.type) for field in layout], schema=layout)
 
+    limit_arrow_batches(docs.sparkSession)
     return docs.select(*keep, "text").mapInArrow(run, schema)
