@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import by_id, link_counts_and_classes, table
-from tickfold.llm.embedding_dedup import MultiIndex, near_duplicate_vectors, unit_vectors
+from tickfold.llm.embedding_dedup import MultiIndex, measure_recall, near_duplicate_vectors, unit_vectors
 
 COLUMNS = "vec_id bigint, embedding array<double>, label int"
 
@@ -22,8 +22,12 @@ def turned(vectors, cosines, random):
 def found_and_true(spark, vectors, labels, **options):
     rows = table(spark, zip(range(len(vectors)), vectors.tolist(), labels.tolist()), COLUMNS, clashing="node id cell")
     links = ((vectors @ vectors.T >= 0.98) & (labels[:, None] == labels)).tolist()
-    found = {key: row[1:3] for key, row in by_id(near_duplicate_vectors(rows, **options)).items()}
-    return found, link_counts_and_classes(range(len(vectors)), lambda one, other: links[one][other])
+    result = near_duplicate_vectors(rows, **options)
+    found = {key: row[1:3] for key, row in by_id(result).items()}
+    true = link_counts_and_classes(range(len(vectors)), lambda one, other: links[one][other])
+    n_found, n_true = (sum(side[key][0] for key in range(0, len(vectors), 3)) for side in (found, true))
+    assert measure_recall(rows, result, every=3) == n_found / n_true
+    return found, true
 
 
 def test_recall_just_above_the_threshold_and_no_link_below_it(spark):
@@ -48,11 +52,13 @@ def test_a_crowd_copies_and_a_chain_are_linked_exactly_in_tiles(spark):
 
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
-    rows = [(place, vector, 1) for place, vector in enumerate(odd * 2)] + [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None)]
+    rows = [(place, vector, 1) for place, vector in enumerate(odd * 2)]
+    rows += [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None)]
     alone = {row[0]: (0, row[0], True) for row in rows} | {33: (0, 33, True)}
     rows += [(30, [1e300, 1e300], 1), (31, [1e-300, 1e-300], 1), (31, [1e-300, 1e-300], 1), (None, [1.0, 1.0], 1)]
     found = near_duplicate_vectors(table(spark, [*rows, (33, [1.0, 1.0, 0.0], 1)], COLUMNS)).collect()
-    assert sorted((row[0], row[1:]) for row in found) == sorted((alone | {30: (1, 30, True), 31: (1, 30, False)}).items())
+    expected = alone | {30: (1, 30, True), 31: (1, 30, False)}
+    assert sorted((row[0], row[1:]) for row in found) == sorted(expected.items())
     assert near_duplicate_vectors(table(spark, [], COLUMNS)).collect() == []
 
 

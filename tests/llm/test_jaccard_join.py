@@ -5,6 +5,7 @@ import random
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, link_counts_and_classes, prose, table, words_of
+from tickfold.llm import links
 from tickfold.llm.jaccard_join import choose_bands, drop_near_duplicates, jaccard_join
 from tickfold.llm.links import connected_components
 
@@ -17,8 +18,10 @@ def edited(text, n_edits, seed):
 
 
 def brute_force(texts, n, threshold):
-    words = {doc_id: words_of(text) for doc_id, text in texts.items()}
-    sets = {key: {tuple(own[at : at + n]) for at in range(max(len(own) - n + 1, bool(own)))} for key, own in words.items()}
+    def ngrams(words):
+        return {tuple(words[at : at + n]) for at in range(max(len(words) - n + 1, bool(words)))}
+
+    sets = {doc_id: ngrams(words_of(text)) for doc_id, text in texts.items()}
 
     def linked(one, other):
         common = len(sets[one] & sets[other])
@@ -42,6 +45,23 @@ def test_links_and_classes_are_those_of_all_pairs(spark, n, threshold, tile_rows
     assert {key: row[1:3] for key, row in found.items()} == brute_force(texts, n, threshold)
 
 
+def test_a_tight_crowd_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    tile_rows, tiles = [], links._tiles
+
+    def counted(*arguments):
+        rows = tiles(*arguments)
+        tile_rows.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(links, "_tiles", counted)
+    texts = [edited(prose(3, 200), 1, seed) for seed in range(3000)] + [edited(prose(3, 200), 5, -1)]
+    found = by_id(jaccard_join(table(spark, enumerate(texts)), tile_rows=16))
+    with_outlier = [brute_force({0: text, 1: texts[-1]}, 5, 0.8)[0][0] for text in texts[:-1]]
+    assert [found[doc_id].n_links for doc_id in range(3001)] == [*(2999 + n for n in with_outlier), sum(with_outlier)]
+    assert {row.class_id for row in found.values()} == {0}
+    assert tile_rows[0] < 5 * len(texts)
+
+
 def test_one_row_of_each_class_stays(spark):
     text = prose(7, 200)
     rows = [(4, text), (2, edited(text, 1, 0)), (2, edited(text, 1, 0)), (None, text), (5, None), (6, ""), (7, "other")]

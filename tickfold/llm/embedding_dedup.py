@@ -17,11 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickfold.llm.links import collapse_copies, compare_in_tiles, link_summary, representatives
+from tickfold.llm.links import Similarity, collapse_copies, compare_groups, link_summary, representatives
 from tickfold.llm.sampling import bounded_sample
 from tickfold.operators.grouped import Group, arrow_matrix
 from tickfold.runtime import materialize_step
 
+_COMPARABLE = ("label", "width")
 _VECTORS_AT_ONCE = 1024
 _LLOYD_STEPS = 10
 _SAMPLES_PER_CENTROID = 8
@@ -106,9 +107,46 @@ def near_duplicate_vectors(
     """
     if not (0 < threshold <= 1 and 0 < recall <= 1):
         raise ValueError("the threshold and the recall must lie in (0, 1]")
+    members, nodes = _distinct_vectors(vectors)
+    sample = _usual_vectors(bounded_sample(nodes, "node", sample_rows, seed))
+    n_centroids = max(math.ceil(math.sqrt(nodes.count() / rows_per_cell)), 4)
+    index = MultiIndex.fit(sample, min(n_centroids, len(sample) // _SAMPLES_PER_CENTROID + 1), threshold, recall, seed)
+
+    entries = materialize_step(_visits(nodes, index)).withColumn("load", F.lit(1 / tile_rows))
+    reports = compare_groups(entries, [*_COMPARABLE, "cell"], nodes.drop(*_COMPARABLE), _by_cosine(threshold))
+    summary = link_summary(members, reports).toDF("vec_id", "n_links", "component_id")
+    return summary.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def measure_recall(vectors: DataFrame, found: DataFrame, *, threshold: float = 0.98, every: int = 100) -> float:
+    """The share of true links that a result has ``found``, for the vectors whose id is divisible by ``every``.
+
+    Those queries are compared with all vectors of their label, in tiles. Without true links the recall is 1.
+    """
+    members, nodes = _distinct_vectors(vectors)
+    queries = members.where(F.col("id") % every == 0)
+    asking = queries.select("node", F.lit(True).alias("resident")).distinct()
+    entries = nodes.select("node", *_COMPARABLE).join(asking, "node", "left").fillna({"resident": False})
+    entries = materialize_step(entries).withColumn("load", F.lit(1 / _VECTORS_AT_ONCE))
+    reports = compare_groups(entries, _COMPARABLE, nodes.drop(*_COMPARABLE), _by_cosine(threshold))
+    (n_true,) = link_summary(queries, reports).agg(F.sum("n_links")).first()
+    (n_found,) = found.where(F.col("vec_id") % every == 0).agg(F.sum("n_links")).first()
+    return n_found / n_true if n_true else 1.0
+
+
+def unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    """Rows scaled to length 1 in double precision, without overflow. Zero rows stay zero."""
+    largest = np.abs(vectors).max(axis=1, keepdims=True).astype(np.float64)
+    scaled = vectors / np.where(largest > 0, largest, 1)
+    return scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1)
+
+
+def _distinct_vectors(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every id with its node, and every node that can link with its ``label``, ``width`` and ``embedding``."""
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     usable = F.col("label").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
-    fingerprint = F.unhex(F.md5(F.to_json(F.struct("label", "embedding"))))
+    # Two hashes under different seeds make 128 bits.
+    fingerprint = F.concat(*(F.xxhash64(F.lit(seed), "label", "embedding").cast("string") for seed in (1, 2)))
     rows = vectors.select(
         F.col("vec_id").cast("bigint").alias("id"),
         F.when(usable, fingerprint).alias("fingerprint"),
@@ -117,26 +155,19 @@ def near_duplicate_vectors(
         "embedding",
     )
     members = collapse_copies(rows)
-    nodes = materialize_step(representatives(rows, members).drop("id", "fingerprint"))
+    return members, representatives(rows, members).drop("id", "fingerprint")
 
-    sample = _usual_vectors(bounded_sample(nodes, "node", sample_rows, seed))
-    n_centroids = max(math.ceil(math.sqrt(nodes.count() / rows_per_cell)), 4)
-    index = MultiIndex.fit(sample, min(n_centroids, len(sample) // _SAMPLES_PER_CENTROID + 1), threshold, recall, seed)
 
-    def verify(left: Group, right: Group, pairs: np.ndarray) -> np.ndarray:
+def _by_cosine(threshold: float) -> Similarity:
+    def links(left: Group, right: Group, pairs: np.ndarray) -> np.ndarray:
         return pairs & (unit_vectors(left["embedding"]) @ unit_vectors(right["embedding"]).T >= threshold)
 
-    entries = _visits(nodes, index).withColumn("load", F.lit(1 / tile_rows))
-    reports = compare_in_tiles(entries, ["label", "width", "cell"], nodes.drop("label", "width"), verify)
-    summary = link_summary(members, reports).toDF("vec_id", "n_links", "component_id")
-    return summary.withColumn("kept", F.col("vec_id") == F.col("component_id"))
-
+    def central(panel: Group, members: Group) -> np.ndarray:
+        # Two vectors within half the threshold's angle of a third are within that angle of each other.
+        (centre,) = unit_vectors(np.median(unit_vectors(panel["embedding"]), axis=0, keepdims=True))
+        return unit_vectors(members["embedding"]) @ centre > math.sqrt((1 + threshold) / 2) + 1e-12
 
-def unit_vectors(vectors: np.ndarray) -> np.ndarray:
-    """Rows scaled to length 1 in double precision, without overflow. Zero rows stay zero."""
-    largest = np.abs(vectors).max(axis=1, keepdims=True).astype(np.float64)
-    scaled = vectors / np.where(largest > 0, largest, 1)
-    return scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1)
+    return Similarity(links, central)
 
 
 def _usual_vectors(sample: DataFrame) -> np.ndarray:

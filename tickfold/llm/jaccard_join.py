@@ -3,7 +3,7 @@
 Documents with the same n-grams are collapsed first. The others are shuffled on their band hashes,
 and every bucket is named after its least document, its anchor. Near copies meet in many bands but
 under few anchors, so a document's n-grams travel once per anchor instead of once per band or
-partner. Each candidate pair is verified exactly once, under the anchor of the first band it shares.
+partner. A candidate pair is verified only once, under the anchor of the first band it shares.
 """
 
 from __future__ import annotations
@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.kernels.hashing import scramble
-from tickfold.llm.links import collapse_copies, compare_in_tiles, link_summary, representatives
+from tickfold.llm.links import Similarity, collapse_copies, compare_groups, join_totals, link_summary, representatives
 from tickfold.llm.tables import having_ids
-from tickfold.llm.text import GOLDEN, Texts, map_texts, spans
+from tickfold.llm.text import GOLDEN, Texts, map_texts, offsets_of, spans, sums_between
 from tickfold.operators.grouped import Group, arrow_lists
 from tickfold.runtime import materialize_step, spread
 
@@ -77,6 +77,13 @@ def jaccard_join(
             pairs[np.ix_(rows, columns)] &= _similarities(left["ngrams"][rows], right["ngrams"][columns]) >= threshold
         return pairs
 
+    def central(panel: Group, members: Group) -> np.ndarray:
+        # Two sets that hold a and b n-grams of the centre share at least a + b less its size.
+        ngrams, holders = np.unique(np.frombuffer(b"".join(panel["ngrams"]), np.uint64), return_counts=True)
+        centre, sizes = ngrams[2 * holders > len(panel)], np.array([len(packed) // 8 for packed in members["ngrams"]])
+        held = sums_between(np.isin(np.frombuffer(b"".join(members["ngrams"]), np.uint64), centre), offsets_of(sizes))
+        return (1 + threshold) * (held - len(centre) / 2) > threshold * sizes * (1 + 1e-12)
+
     sketches = map_texts(docs, sketch, "fingerprint binary, size bigint, bands array<bigint>")
     sketches = materialize_step(sketches.withColumnRenamed("doc_id", "id"))
     members = collapse_copies(sketches)
@@ -88,7 +95,7 @@ def jaccard_join(
     load = F.least(F.greatest(F.col("size") / _NGRAMS_PER_SIDE, F.lit(1 / tile_rows)), F.lit(1.0))
     anchor = F.explode("shared_anchors").alias("anchor")
     entries = candidates.select(anchor, "node", load.alias("load"), F.lit(True).alias("resident"))
-    summary = link_summary(members, compare_in_tiles(entries, ["anchor"], payloads, verify))
+    summary = link_summary(members, compare_groups(entries, ["anchor"], payloads, Similarity(verify, central)))
     return summary.toDF("doc_id", "n_links", "class_id").withColumn("kept", F.col("doc_id") == F.col("class_id"))
 
 
@@ -128,7 +135,8 @@ def _band_hashes(sets: list[np.ndarray], multipliers: np.ndarray) -> np.ndarray:
     for least, ngrams in zip(minima, sets):
         odd = ngrams.astype(np.uint32) | 1
         for start in range(0, len(odd), _NGRAMS_AT_ONCE):
-            np.minimum(least, (multipliers.reshape(-1, 1) * odd[start : start + _NGRAMS_AT_ONCE]).min(axis=1), out=least)
+            permuted = multipliers.reshape(-1, 1) * odd[start : start + _NGRAMS_AT_ONCE]
+            np.minimum(least, permuted.min(axis=1), out=least)
     bands = np.arange(len(multipliers), dtype=np.uint64)
     for row in minima.reshape(len(sets), *multipliers.shape).transpose(2, 0, 1):
         bands = scramble(bands * GOLDEN + row)
@@ -139,7 +147,7 @@ def _with_anchors(nodes: DataFrame, n_bands: int) -> DataFrame:
     """The nodes that share a bucket, with each band's anchor (itself if alone) and those of its shared buckets."""
     banded = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
     buckets = banded.groupBy("bucket").agg(F.min("node").alias("anchor"), F.count("*").alias("nodes"))
-    shared = banded.join(buckets.where(F.col("nodes") > 1), "bucket")
+    shared = join_totals(banded, buckets.where(F.col("nodes") > 1), ["bucket"])
     by_band = shared.groupBy("node").agg(F.map_from_entries(F.collect_list(F.struct("band", "anchor"))).alias("met"))
     anchors = F.transform(F.lit(list(range(n_bands))), lambda band: F.coalesce(F.try_element_at("met", band), "node"))
     columns = {"anchors": anchors, "shared_anchors": F.array_distinct(F.map_values("met"))}

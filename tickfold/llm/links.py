@@ -1,72 +1,85 @@
 """What similarity joins share: collapsing copies, comparing groups tile by tile, and connecting the links.
 
-No pair is ever emitted. A tile reports how many links each of its rows has and a spanning forest of
-them, so a group of near copies costs rows in proportion to its tiles and not to its pairs.
+No pair is ever emitted. In a crowded group, the members close enough to its centre provably all link
+with each other; they form a core and are never compared. All other pairs meet in tiles of bounded
+size, which report only how many links each row has and a spanning forest of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.operators.grouped import Columns, Group, apply_per_group
 from tickfold.runtime import materialize_step
 
-# Given a tile's two sides and a matrix of the pairs to consider, returns the matrix of those that link.
-Verifier = Callable[[Group, Group, np.ndarray], np.ndarray]
+# About this many members of a crowd are drawn to find its centre. Any centre gives exact links.
+_PANEL_SIZE = 15
+# The kinds of entry, and for each the kinds that it must be compared with.
+_RESIDENT, _CORE_RESIDENT, _GUEST, _CORE_GUEST = _KINDS = range(4)
+_PARTNERS = (_KINDS, (_RESIDENT, _GUEST), (_RESIDENT, _CORE_RESIDENT), (_RESIDENT,))
+
+
+class Similarity(NamedTuple):
+    """How payloads are compared inside a task.
+
+    Attributes:
+        links: Given a tile's two sides and a matrix of the pairs to consider, flags those that link.
+        central: Given a panel and some members, flags the members so close to the panel's centre that any two link.
+    """
+
+    links: Callable[[Group, Group, np.ndarray], np.ndarray]
+    central: Callable[[Group, Group], np.ndarray]
+
+
+def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate of their ``keys``, even if one key holds a large share of them.
+
+    A join that reuses the aggregate's partitioning cannot be split. Once the aggregate is stored, Spark
+    broadcasts it if its files are small, and otherwise splits the hot partitions of the join.
+    """
+    return rows.join(materialize_step(totals), list(keys), how)
 
 
 def collapse_copies(rows: DataFrame) -> DataFrame:
     """Store, for each ``id``, the least id with its ``fingerprint`` as ``node`` and their number as ``copies``.
 
-    Both are null where the fingerprint is. An id that occurs twice counts once, with its least fingerprint.
+    A row without a fingerprint is a copy of nothing. An id that occurs twice counts once, with its least fingerprint.
     """
     members = rows.where(F.col("id").isNotNull()).groupBy("id").agg(F.min("fingerprint").alias("fingerprint"))
-    comparable = members.where(F.col("fingerprint").isNotNull())
-    nodes = comparable.groupBy("fingerprint").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
-    return materialize_step(members.join(nodes, "fingerprint", "left"))
+    nodes = members.dropna().groupBy("fingerprint").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
+    copied = join_totals(members, nodes.where(F.col("copies") > 1), ["fingerprint"], "left")
+    return materialize_step(copied.withColumn("node", F.coalesce("node", "id")).fillna({"copies": 1}))
 
 
 def representatives(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """The one row, of ``rows`` with an ``id`` and a ``fingerprint``, that stands for each node of ``members``."""
+    """Store the one row, of ``rows`` with an ``id`` and a ``fingerprint``, that stands for each node of ``members``."""
     keys = ["id", "fingerprint"]
-    return rows.join(members.where(F.col("id") == F.col("node")), keys).dropDuplicates(keys)
+    return materialize_step(rows.join(members.where(F.col("id") == F.col("node")), keys).dropDuplicates(keys))
 
 
-def compare_in_tiles(entries: DataFrame, keys: Sequence[str], payloads: DataFrame, verify: Verifier) -> DataFrame:
-    """Compare every ``resident`` entry with all other entries of its ``keys``, and store what the tiles report.
+def compare_groups(entries: DataFrame, keys: Sequence[str], payloads: DataFrame, similarity: Similarity) -> DataFrame:
+    """Link every ``resident`` entry with the others of its ``keys``, in rows of ``node``, ``root`` and ``n_links``.
 
-    An entry names a ``node`` and the share of a tile's side that it fills, its ``load``. A group is
-    dealt into as many lanes as its load needs, and each pair of lanes that includes residents makes
-    one tile. ``payloads`` hold each node's ``copies`` and whatever ``verify`` reads.
+    An entry names a ``node`` and the share of a tile's side that it fills, its ``load``. ``payloads`` hold
+    each node's ``copies`` and whatever the ``similarity`` reads. Both tables are read several times.
     """
-    resident, homes, guests = F.col("resident"), F.col("home_lanes"), F.col("guest_lanes")
-    groups = entries.groupBy(*keys).agg(
-        F.ceil(F.sum(F.when(resident, F.col("load")).otherwise(0).cast("decimal(18,9)"))).cast("int").alias("home_lanes"),
-        F.ceil(F.sum(F.when(resident, 0).otherwise(F.col("load")).cast("decimal(18,9)"))).cast("int").alias("guest_lanes"),
-        F.count("*").alias("entries"),
-    )
-    draw = F.xxhash64("node")
-    dealt = entries.join(groups.where((homes > 0) & (F.col("entries") > 1)), list(keys)).select(
-        *keys,
-        "node",
-        F.when(resident, F.pmod(draw, homes)).otherwise(homes + F.pmod(draw, guests)).alias("lane"),
-        F.explode(F.sequence(F.lit(0), F.when(resident, homes + guests).otherwise(homes) - 1)).alias("other"),
-    )
-    tiled = dealt.withColumns({"low": F.least("lane", "other"), "high": F.greatest("lane", "other")}).drop("other")
+    cores = _cores(entries.where("resident"), keys, payloads, similarity.central)
+    entries = entries.join(cores.select("node", F.col("root").alias("core")), "node", "left")
 
     def compare(tile: Group) -> Iterator[Columns]:
         if tile.first("low") == tile.first("high"):
             left, right, shift = tile, tile, 0
-            pairs = ~np.tri(len(tile), dtype=bool)
         else:
             is_left = tile["lane"] == tile["low"]
             left, right, shift = tile.where(is_left), tile.where(~is_left), is_left.sum()
-            pairs = np.ones((len(left), len(right)), bool)
-        one, other = np.nonzero(verify(left, right, pairs) if pairs.any() else pairs)
+        pairs = left["core"][:, None] != right["core"]
+        pairs = np.triu(pairs) if left is right else pairs
+        one, other = np.nonzero(similarity.links(left, right, pairs) if pairs.any() else pairs)
         if len(one):
             nodes, copies = (np.concatenate([left[name][:shift], right[name]]) for name in ("node", "copies"))
             other = other + shift
@@ -74,20 +87,20 @@ def compare_in_tiles(entries: DataFrame, keys: Sequence[str], payloads: DataFram
             linked, roots = n_links > 0, _least_connected(nodes, one, other)
             yield {"node": nodes[linked], "root": roots[linked], "n_links": n_links[linked].astype(np.int64)}
 
-    columns = "node bigint, root bigint, n_links bigint"
-    reports = apply_per_group(tiled.join(payloads, "node"), [*keys, "low", "high"], "node", compare, columns)
-    return materialize_step(reports.select("node", "root", "n_links"))
+    tiles, columns = _tiles(entries, keys).join(payloads, "node"), "node bigint, root bigint, n_links bigint"
+    reports = apply_per_group(tiles, [*keys, "low", "high"], "node", compare, columns)
+    return materialize_step(reports.select(cores.columns)).union(cores)
 
 
 def link_summary(members: DataFrame, reports: DataFrame) -> DataFrame:
     """Each member's ``id``, its ``n_links`` with copies counted, and the least id that it reaches, ``component``."""
-    degrees = reports.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    nodes = degrees.join(connected_components(reports.select("node", "root")), "node", "left")
-    # Storing the nodes lets adaptive execution split the join below where one has very many copies.
-    return members.join(materialize_step(nodes), "node", "left").select(
+    roots = connected_components(reports.select("node", "root"))
+    findings = reports.drop("root").unionByName(roots, allowMissingColumns=True)
+    nodes = findings.groupBy("node").agg(F.sum("n_links").alias("n_links"), F.min("root").alias("root"))
+    return join_totals(members, nodes, ["node"], "left").select(
         "id",
-        (F.coalesce("n_links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
-        F.coalesce("root", "node", "id").alias("component"),
+        (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("root", "node").alias("component"),
     )
 
 
@@ -98,21 +111,81 @@ def connected_components(edges: DataFrame) -> DataFrame:
     which takes a logarithmic number of steps even for a chain. Neighbours are never gathered in a list.
     """
     edges = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
+    large_step = True
     while True:
         edges = materialize_step(edges.where(F.col("node") != F.col("root")).distinct())
-        if _are_stars(edges):
+        roots = F.min("root").alias("least"), F.count("root").alias("n_roots"), F.count("*").alias("n_ends")
+        ends = edges.union(edges.select("root", F.lit(None))).groupBy("node").agg(*roots)
+        # In a star, a node has either no root or one root and nothing else.
+        unsettled = materialize_step(ends.where((F.col("n_roots") > 0) & (F.col("n_ends") > 1)).select("node", "least"))
+        if unsettled.count() == 0:
             return edges
-        above = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-        lifted = edges.join(above, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
-        least = lifted.groupBy("node").agg(F.min("root").alias("least"))
-        edges = lifted.join(least, "node").select("root", "least").union(least).toDF("node", "root")
+        if large_step:
+            lifted = edges.join(unsettled.withColumnRenamed("node", "root"), "root", "left")
+            edges = lifted.select("node", F.coalesce("least", "root").alias("root"))
+        else:
+            both_ends = F.explode(F.array("node", "root")).alias("node")
+            edges = edges.join(unsettled, "node", "left").select(both_ends, F.coalesce("least", "root").alias("root"))
+        large_step = not large_step
+
 
+def _cores(residents: DataFrame, keys: Sequence[str], payloads: DataFrame, central: Callable) -> DataFrame:
+    """The nodes near the centre of their largest crowd, with its least such node as ``root`` and their links there.
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether no node has two roots, or both has one and is one."""
-    ends = edges.select(F.posexplode(F.array("node", "root")).alias("is_root", "node"))
-    roles = ends.groupBy("node").agg((F.sum(1 - F.col("is_root")) + F.max("is_root")).alias("roles"))
-    return roles.where(F.col("roles") > 1).count() == 0
+    A crowd is a group that overfills one side of a tile. It is judged in lanes, each with a copy of its panel.
+    """
+    sizes = F.count("*").alias("crowd"), F.ceil(F.sum("load")).alias("lanes")
+    crowded = join_totals(residents, residents.groupBy(*keys).agg(*sizes).where(F.col("lanes") > 1), keys)
+    largest = crowded.groupBy("node").agg(F.max(F.struct("crowd", "lanes", *keys)).alias("of")).select("node", "of.*")
+    own, on_panel = F.pmod(F.xxhash64("node"), "lanes"), F.pmod(F.xxhash64("node", "lanes"), "crowd") < _PANEL_SIZE
+    lane = F.explode(F.when(on_panel, F.sequence(F.lit(0), F.col("lanes") - 1)).otherwise(F.array(own)))
+    dealt = largest.select(*keys, "node", own.alias("own"), on_panel.alias("on_panel"), lane.alias("lane"))
+
+    def judge(rows: Group) -> Iterator[Columns]:
+        panel, members = rows.where(rows["on_panel"]), rows.where(rows["own"] == rows["lane"])
+        if len(panel) and len(members):
+            near = central(panel, members)
+            yield {"node": members["node"][near], "copies": members["copies"][near]}
+
+    judged = apply_per_group(dealt.join(payloads, "node"), [*keys, "lane"], "node", judge, "node bigint, copies bigint")
+    judged = materialize_step(judged)
+    totals = judged.groupBy(*keys).agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+    return join_totals(judged, totals, keys).select("node", "root", (F.col("total") - F.col("copies")).alias("n_links"))
+
+
+def _tiles(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each entry with its ``lane``, once for every tile that needs it. A tile's lanes are ``low`` and ``high``.
+
+    A group's entries are of four kinds, by whether they are residents and whether they belong to its largest
+    core. Each kind gets as many lanes as its load needs. Lane ``i`` of a kind has the number ``4 * i + kind``.
+    """
+    resident, load = F.col("resident"), F.col("load")
+    home, away = (F.sum(F.when(side, load).otherwise(0)) for side in (resident, ~resident))
+    by_core = entries.groupBy(*keys, "core").agg(home.alias("home"), away.alias("away"), F.count("*").alias("n"))
+    bulk = F.col("home") + F.col("away")
+    largest = F.max(F.when(F.col("core").isNotNull() & (bulk > 1), F.struct(bulk, "core", "home", "away")))
+    of_core = [F.coalesce(largest[name], F.lit(0.0)) for name in ("home", "away")]
+    by_kind = F.array(F.sum("home") - of_core[0], of_core[0], F.sum("away") - of_core[1], of_core[1])
+    groups = by_core.groupBy(*keys).agg(
+        largest["core"].alias("largest"),
+        F.transform(by_kind, lambda total: F.ceil(total)).alias("lanes"),
+        ((F.sum("n") > 1) & (F.sum("home") > 0)).alias("has_pairs"),
+    )
+
+    def lanes_of(kind: Column) -> Column:
+        return F.transform(F.array_repeat(kind, F.col("lanes")[kind].cast("int")), lambda _, place: 4 * place + kind)
+
+    in_core = F.coalesce(F.col("core") == F.col("largest"), F.lit(False))
+    kind = F.when(resident, _RESIDENT).otherwise(_GUEST) + in_core.cast("int")
+    partners = F.array(*(F.lit(list(kinds)) for kinds in _PARTNERS))[kind]
+    dealt = join_totals(entries, groups.where("has_pairs"), keys).select(
+        *keys,
+        "node",
+        F.coalesce("core", "node").alias("core"),
+        (4 * F.pmod(F.xxhash64("node"), F.col("lanes")[kind]) + kind).alias("lane"),
+        F.explode(F.flatten(F.transform(partners, lanes_of))).alias("other"),
+    )
+    return dealt.withColumns({"low": F.least("lane", "other"), "high": F.greatest("lane", "other")}).drop("other")
 
 
 def _least_connected(nodes: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
