@@ -22,7 +22,8 @@ def run_sql(documents, sql):
     "job, sql", [(jobs.exact_dedup, jobs_sql.EXACT_DUPLICATES), (jobs.ngram_jaccard_join, jobs_sql.JACCARD_CLASSES)]
 )
 def test_jobs_agree_with_their_sql(spark, learning_dir, job, sql):
-    assert sorted(job(spark, learning_dir).collect()) == run_sql(read_corpus_table(spark, learning_dir, "documents"), sql)
+    expected = run_sql(read_corpus_table(spark, learning_dir, "documents"), sql)
+    assert sorted(job(spark, learning_dir).collect()) == expected
 
 
 @pytest.mark.parametrize("job", [jobs.exact_dedup, jobs.source_mix])

@@ -43,7 +43,8 @@ def test_context_helps_on_unseen_text_and_not_on_jumbled_text(spark, model):
 
 def test_the_model_depends_neither_on_partitions_nor_on_memory(spark, model):
     again = train_language_model(table(spark, TRAINING[::-1]).repartition(13), **SMALL)
-    scores = (sorted(each.score(table(spark, TRAINING[:40])).select("doc_id", "score").collect()) for each in (model, again))
+    docs = table(spark, TRAINING[:40])
+    scores = (sorted(each.score(docs).select("doc_id", "score").collect()) for each in (model, again))
     np.testing.assert_allclose(*scores, rtol=1e-12)
 
 

@@ -10,7 +10,8 @@ ASK, YES, NO = ("me", "ok?"), ("bot", "yes 🙂"), ("bot", "no")
 
 
 def test_the_shared_turns_become_the_prompt_and_only_answers_bear_loss(spark):
-    pairs = table(spark, [(1, [ASK, NO, ASK, YES, ASK, NO], [ASK, NO, ASK, NO, ASK])], COLUMNS, clashing="prompt status")
+    chosen, rejected = [ASK, NO, ASK, YES, ASK, NO], [ASK, NO, ASK, NO, ASK]
+    pairs = table(spark, [(1, chosen, rejected)], COLUMNS, clashing="prompt status")
     (row,) = format_preferences(pairs, BRIEF).collect()
     assert (row.prompt_turns, row.prompt, row.status) == (3, "<me>ok?|<bot>no|<me>ok?|", "ok")
     assert (row.chosen, row.rejected) == ("<bot>yes 🙂|<me>ok?|<bot>no|", "<bot>no|<me>ok?|")
@@ -44,6 +45,7 @@ def test_odd_pairs_have_a_status(spark):
 
 
 def test_turns_are_gathered_in_order_and_once(spark):
-    turns = [(1, 1, *YES), (1, None, *ASK), (1, 0, *ASK), (1, 1, *YES), (1, 1, *NO), (None, 0, *ASK), (2, 0, None, None)]
+    turns = [(1, 1, *YES), (1, None, *ASK), (1, 0, *ASK), (1, 1, *YES), (1, 1, *NO)]
+    turns += [(None, 0, *ASK), (2, 0, None, None)]
     gathered = gather_turns(table(spark, turns, "conv_id bigint, turn bigint, role string, text string", "turns"))
     assert dict(gathered.collect()) == {1: [ASK, NO, YES, ASK], 2: [(None, None)]}

@@ -48,7 +48,8 @@ def test_documents_are_drawn_in_proportion_to_their_weights(spark):
 
 def test_odd_rows_and_an_empty_target(spark):
     docs, nothing = table(spark, [(1, "a b"), (1, "a b"), (None, "c"), (2, None), (3, "")]), table(spark, [])
-    found = sorted(((row.doc_id or 0, row.log_weight, row.kept) for row in resample_by_importance(docs, nothing).collect()))
+    rows = resample_by_importance(docs, nothing).collect()
+    found = sorted((row.doc_id or 0, row.log_weight, row.kept) for row in rows)
     assert found == [(0, 0.0, True), (1, 0.0, True), (1, 0.0, True), (2, None, False), (3, None, False)]
     assert resample_by_importance(nothing, docs).collect() == []
 

@@ -20,7 +20,7 @@ from tickfold.llm.token_files import WordwiseEncoder, read_token_files, write_to
 
 TEXTS = [*ODD_TEXTS, "a" * 20_000, prose(0, 50_000, "xd"), *(prose(seed, 30, "xc") for seed in range(60))]
 FRAGMENTS = [*" \n\t'.,!1sdaAé²漢  \u0085́\x1c", "re", "ll", "  ", "<|endoftext|>", "<|", "|>"]
-SEVERAL_TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), min_size=1, max_size=4)
+ANY_TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2) | st.characters(max_codepoint=0x600)).map("".join)
 
 
 @pytest.fixture(
@@ -42,12 +42,16 @@ def assert_same_ids(encoder, tokenizer, texts):
 
 
 @settings(max_examples=400, deadline=None)
-@given(texts=SEVERAL_TEXTS)
+@given(texts=st.lists(ANY_TEXT, min_size=1, max_size=4))
 def test_pieces_encode_as_whole_texts_do(encoders, texts):
     assert getattr(encoders[0], "by_word", True)
     assert_same_ids(*encoders, texts)
 
 
+def test_every_letter_that_is_respelt_ahead_of_the_model_encodes_alike(encoders):
+    assert_same_ids(*encoders, [f"{letter} Σ{letter}{letter}Σ a{letter}" for letter in map(chr, range(0x600))])
+
+
 def test_a_full_cache_changes_no_id(encoders, monkeypatch):
     monkeypatch.setattr(pieces, "_CACHE_BYTES", 500)
     for seed in range(20):
@@ -74,6 +78,7 @@ def test_encoding_and_decoding_is_an_exact_round_trip(spark, packed):
     docs = table(spark, [*texts.items(), (3, texts[3])], clashing="token_ids n_tokens")
     rows = decode_tokens(encode_texts(docs, path, packed=packed), path).collect()
     assert len(rows) == len(texts) + 1
+    assert rows == encode_texts(docs, path, packed=packed, decoded=True).collect()
     for doc_id, n_tokens, ids, text in rows:
         ids = np.frombuffer(ids, "<u4").tolist() if packed else ids
         assert (ids, n_tokens, text) == (library_ids(tokenizer, texts[doc_id]), len(ids), texts[doc_id] or "")
@@ -97,7 +102,8 @@ def test_token_files_hold_all_ids_in_order_of_document(spark, tmp_path, end_id,
     expected = [library_ids(tokenizer, text) + [end_id] * (end_id is not None) for _, text in rows]
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        write_token_files(table(spark, [*rows[::-1], (None, "no id")], clashing="part name"), folder, path, end_id=end_id)
+        docs = table(spark, [*rows[::-1], (None, "no id")], clashing="part name")
+        write_token_files(docs, folder, path, end_id=end_id)
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     # What an attempt that was lost half-way would leave behind.

@@ -106,8 +106,8 @@ def train_language_identifier(
 
     def descend(weights: list[np.ndarray], shard: pa.Table, epoch: int, random: np.random.Generator) -> float:
         embeddings, output = weights
-        texts = _strings(Texts.of(shard["text"].combine_chunks()))
-        examples = [(bag, label) for text, label in zip(texts, shard["label"].to_pylist()) for bag in _bags(text, random)]
+        texts, labels = _strings(Texts.of(shard["text"].combine_chunks())), shard["label"].to_pylist()
+        examples = [(bag, label) for text, label in zip(texts, labels) for bag in _bags(text, random)]
         for step, place in enumerate(random.permutation(len(examples))):
             (buckets, counts), label = examples[place]
             rate = learning_rate * (1 - (epoch + step / len(examples)) / epochs)

@@ -77,8 +77,9 @@ def descend(
     rates = _LEARNING_RATE * (1 - np.linspace(*progress, n_steps, endpoint=False))
     for step, (first, rate) in enumerate(zip(random.permutation(n_steps), rates.tolist()), 1):
         targets = symbols[first::n_steps]
-        drawn = noise[random.integers(len(noise) - _NOISE_SAMPLES * len(targets) + 1) :][: _NOISE_SAMPLES * len(targets)]
-        candidates = np.vstack([targets, drawn.reshape(_NOISE_SAMPLES, -1)])
+        n_drawn = _NOISE_SAMPLES * len(targets)
+        start = random.integers(len(noise) - n_drawn + 1)
+        candidates = np.vstack([targets, noise[start : start + n_drawn].reshape(_NOISE_SAMPLES, -1)])
         gradients = contrast_gradients(weights, [context[first::n_steps] for context in before], candidates)
         gradients[0] += float(_PRIOR / shares.sum()) * weights[0]
         for array, gradient, mean, square in zip(weights, gradients, means, squares):

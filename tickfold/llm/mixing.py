@@ -59,19 +59,19 @@ def mix_repetitions(
     copies. Draws follow the id, null or not, so rows that share one all count and are taken alike, as
     if they were one document. No rows give none.
     """
-    sized = materialize_step(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    sized = _sized(docs)
     plan = _plan(sized, weighting, budget, max_epochs, seed)
     copies = F.when(F.col("size") > 0, _copies(F.col("doc_id"), seed)).otherwise(0)
-    return sized.join(plan, F.col("source").eqNullSafe(F.col("planned"))).select(
-        "doc_id", "size", "source_size", "target", (copies * F.col("size")).alias("taken"), "source", copies.alias("copies")
-    )
+    taken = (copies * F.col("size")).alias("taken")
+    planned = sized.join(plan, F.col("source").eqNullSafe(F.col("planned")))
+    return planned.select("doc_id", "size", "source_size", "target", taken, "source", copies.alias("copies"))
 
 
 def mix_sources(
     docs: DataFrame, weighting: Weighting, *, budget: float = 1.0, max_epochs: float = 4.0, seed: int = 0
 ) -> DataFrame:
     """The mix itself: each row of ``docs``, with all its columns, as often as :func:`mix_repetitions` says."""
-    sized = materialize_step(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    sized = _sized(docs)
     plan = _plan(sized, weighting, budget, max_epochs, seed)
     rows = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(F.struct("*").alias("doc"))
     planned = rows.join(plan, F.col("doc.source").eqNullSafe(F.col("planned")))
@@ -100,6 +100,10 @@ def fill_to_caps(sources: DataFrame, budget: float, max_epochs: float) -> DataFr
         level, n_clamped = (budget * words - (held or 0)) / free_weight, count
 
 
+def _sized(docs: DataFrame) -> DataFrame:
+    return materialize_step(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+
+
 def _draw(doc_id: Column, seed: int) -> Column:
     return uniform(seed, doc_id, F.lit("mix"))
 
@@ -115,7 +119,8 @@ def _plan(sized: DataFrame, weighting: Weighting, budget: float, max_epochs: flo
     The draws of n documents are cut into about √n lanes, and only the lane in which the target is
     reached is put in order, so no window holds more than about √n rows.
     """
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.ceil(F.sqrt(F.count("*"))).alias("lanes"))
+    n_lanes = F.ceil(F.sqrt(F.count("*")))
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), n_lanes.alias("lanes"))
     sources = fill_to_caps(materialize_step(weighting(totals)), budget, max_epochs)
     whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     sources = sources.withColumns({"whole": whole, "rest": F.col("target") - whole * F.col("source_size")})

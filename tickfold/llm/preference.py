@@ -42,7 +42,8 @@ class ChatTemplate:
             spans = F.when(turn["role"] == self.trained_role, extended).otherwise(state["spans"])
             return F.struct(end.alias("at"), spans.alias("spans"))
 
-        return F.aggregate(turns, F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans")), advance)["spans"]
+        nothing = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
+        return F.aggregate(turns, nothing, advance)["spans"]
 
 
 def gather_turns(turns: DataFrame) -> DataFrame:
