@@ -37,7 +37,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and sample documents to the sources' targets. A repetition keeps its id, and texts without words go."""
-    return mix_sources(docs, repeating_weights(jobs.MIX_WEIGHTS), budget=jobs.MIX_BUDGET, max_epochs=jobs.MIX_MAX_EPOCHS)
+    weighting = repeating_weights(jobs.MIX_WEIGHTS)
+    return mix_sources(docs, weighting, budget=jobs.MIX_BUDGET, max_epochs=jobs.MIX_MAX_EPOCHS)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the documents, storing each result under its name in a new ``out_dir``, and return the last."""
+    """Apply the stages to the documents, store each result under its name in a new ``out_dir``, and return the last."""
     folder = out_dir or new_run_folder(spark)
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
