@@ -28,6 +28,8 @@ _SPELLING = {byte: 0x100 + place for place, byte in enumerate(sorted(set(range(2
 _BYTE_OF = {letter: byte for byte, letter in _SPELLING.items()}
 # The endings that the byte-level split pattern takes as words of their own.
 _CONTRACTION = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
+# Encoding holds several numbers per token, some thirty times the size of the text.
+_SLICE_BYTES = 2**20
 _SPACE, _LETTER, _NUMBER, _MARK = range(4)
 
 
@@ -47,7 +49,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, *, packed: bool = False,
         return encoded | {"text": codec.value.decode(ids, offsets)} if decoded else encoded
 
     columns = f"n_tokens bigint, token_ids {ids_type(packed)}" + (", text string" if decoded else "")
-    return map_texts(spread(docs.select("doc_id", "text")), encode, columns)
+    return map_texts(spread(docs.select("doc_id", "text")), encode, columns, slice_bytes=_SLICE_BYTES)
 
 
 def decode_tokens(rows: DataFrame, tokenizer_file: str) -> DataFrame:

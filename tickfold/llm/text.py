@@ -115,16 +115,20 @@ def slice_bounds(lengths: np.ndarray, limit: int) -> Iterable[tuple[int, int]]:
     return zip(firsts.tolist(), [*firsts[1:].tolist(), len(lengths)])
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The rows in runs that hold about :data:`SLICE_BYTES` of a column of texts or of 32-bit integer lists."""
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The rows in runs that hold about ``size`` bytes of a column of texts or of 32-bit integer lists."""
     for batch in batches:
         values = batch[column]
         if pa.types.is_list(values.type):
-            lengths, limit = pc.list_value_length(values), SLICE_BYTES // 4
+            lengths, limit = pc.list_value_length(values), size // 4
         else:
-            lengths, limit = pc.binary_length(values), SLICE_BYTES
+            lengths, limit = pc.binary_length(values), size
         for start, end in slice_bounds(lengths.fill_null(0).to_numpy(), limit):
             yield batch.slice(start, end - start)
+        # Arrow keeps freed memory to itself, where NumPy cannot reuse it, for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
 
 def limit_arrow_batches(spark: SparkSession) -> None:
@@ -137,7 +141,11 @@ def limit_arrow_batches(spark: SparkSession) -> None:
 
 
 def map_texts(
-    docs: DataFrame, compute: Callable[[Texts], Mapping[str, Any]], columns: str, keep: Sequence[str] = ("doc_id",)
+    docs: DataFrame,
+    compute: Callable[[Texts], Mapping[str, Any]],
+    columns: str,
+    keep: Sequence[str] = ("doc_id",),
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """The ``keep`` columns of ``docs``, followed by the ``columns`` that ``compute`` makes of each slice of ``text``.
 
@@ -147,7 +155,7 @@ def map_texts(
     layout = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, size=slice_bytes):
             found = {name: part[name] for name in keep} | dict(compute(Texts.of(part["text"])))
             yield pa.record_batch([pa.array(found[field.name], field.type) for field in layout], schema=layout)
 
