@@ -15,7 +15,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickfold.llm.tables import having_ids
+from tickfold.llm.tables import kept_rows
 from tickfold.runtime import materialize_step, task_count
 
 _LEADING_BYTES = 16
@@ -65,7 +65,7 @@ def exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame, **options) -> DataFrame:
     """One row, with all its columns, for each id that :func:`exact_duplicates` keeps."""
-    return having_ids(docs, exact_duplicates(docs, **options).where("kept")).dropDuplicates(["doc_id"])
+    return kept_rows(docs, exact_duplicates(docs, **options), once=True)
 
 
 def _range_key() -> Column:

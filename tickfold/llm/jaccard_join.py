@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickfold.kernels.hashing import scramble
 from tickfold.llm.links import Similarity, collapse_copies, compare_groups, join_totals, link_summary, representatives
-from tickfold.llm.tables import having_ids
+from tickfold.llm.tables import join_ids, kept_rows
 from tickfold.llm.text import GOLDEN, Texts, map_texts, offsets_of, spans, sums_between
 from tickfold.operators.grouped import Group, arrow_lists
 from tickfold.runtime import materialize_step, spread
@@ -89,7 +89,7 @@ def jaccard_join(
     members = collapse_copies(sketches)
     candidates = materialize_step(_with_anchors(representatives(sketches, members), n_bands))
 
-    wanted = having_ids(docs, candidates.select(F.col("node").alias("doc_id")))
+    wanted = join_ids(docs, candidates.select(F.col("node").alias("doc_id")), "semi")
     sets = map_texts(wanted, full_sets, "fingerprint binary, ngrams binary").withColumnRenamed("doc_id", "id")
     payloads = representatives(sets, candidates).select("node", "copies", "anchors", "ngrams")
     load = F.least(F.greatest(F.col("size") / _NGRAMS_PER_SIDE, F.lit(1 / tile_rows)), F.lit(1.0))
@@ -101,8 +101,7 @@ def jaccard_join(
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """One row, with all its columns, for the least id of each class of :func:`jaccard_join`."""
-    kept = materialize_step(jaccard_join(docs, **options).where("kept").select("doc_id"))
-    return having_ids(docs, kept).dropDuplicates(["doc_id"])
+    return kept_rows(docs, jaccard_join(docs, **options), once=True)
 
 
 def ngram_sets(texts: Texts, n: int) -> list[np.ndarray]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickfold.kernels.hashing import scramble
 from tickfold.llm.sampling import uniform
-from tickfold.llm.tables import having_ids
+from tickfold.llm.tables import kept_rows
 from tickfold.llm.text import GOLDEN, WHITE_SPACE, Texts, map_texts, sums_between
 from tickfold.runtime import concurrently, materialize_step, spread
 
@@ -41,7 +41,8 @@ def resample_by_importance(
     """Give each row ``doc_id``, ``n_ngrams``, ``log_weight``, its noisy ``sample_key`` and whether it is ``kept``.
 
     ``target`` holds the ``text`` to resemble. A weight is that of ``example_ngrams`` average n-grams
-    of the document, so length alone neither helps nor hurts. ``k`` documents are drawn: by default
+    of the document, so length alone neither helps nor hurts; a text of under a quarter as many is too
+    short to judge, and is filled up to that with neutral ones. ``k`` documents are drawn: by default
     as many as have a geometric mean ratio per n-gram of ``least_ratio`` or more, which sheds what is
     unlike the target and leaves the rest. ``smoothing`` is added to each bucket, in target counts.
 
@@ -59,7 +60,8 @@ def resample_by_importance(
         total = sums_between(log_ratios[unigrams] + log_ratios[bigrams], bounds)
         return {"n_ngrams": 2 * np.diff(bounds), "log_ratio": total}
 
-    log_weight = F.try_divide("log_ratio", "n_ngrams") * example_ngrams
+    length = F.when(F.col("n_ngrams") > 0, F.greatest("n_ngrams", F.lit(example_ngrams / 4)))
+    log_weight = F.col("log_ratio") / length * example_ngrams
     gumbel = -F.log(-F.log(uniform(seed, "doc_id")))
     weighed = map_texts(docs, weigh, "n_ngrams bigint, log_ratio double")
     keyed = materialize_step(
@@ -73,7 +75,7 @@ def resample_by_importance(
 
 def drop_low_quality(docs: DataFrame, target: DataFrame, **options) -> DataFrame:
     """The rows, with all their columns, whose id :func:`resample_by_importance` keeps. Rows without an id go."""
-    return having_ids(docs, resample_by_importance(docs, target, **options).where("kept"))
+    return kept_rows(docs, resample_by_importance(docs, target, **options))
 
 
 def kth_largest(rows: DataFrame, column: str, k: int) -> float:

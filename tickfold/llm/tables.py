@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.operators.skew import broadcast_if_small
+from tickfold.runtime import materialize_step
 from tickfold.sources.tables import require_columns
 
 COLUMNS = {
@@ -25,8 +28,19 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return table
 
 
-def having_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is among ``ids``, which are counted first and so should be stored."""
+def join_ids(docs: DataFrame, ids: DataFrame, how: Literal["semi", "anti"]) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is, or is not, among ``ids``. Those are counted, so should be stored."""
     ids = ids.select("doc_id")
-    found = docs.join(broadcast_if_small(ids, ids.count() * _BYTES_PER_ID), "doc_id", "semi")
-    return found.to(docs.schema)
+    return docs.join(broadcast_if_small(ids, ids.count() * _BYTES_PER_ID), "doc_id", how).to(docs.schema)
+
+
+def kept_rows(docs: DataFrame, decisions: DataFrame, once: bool = False) -> DataFrame:
+    """The rows of ``docs`` whose id is ``kept`` in some row of ``decisions``, and if ``once`` only one for each id.
+
+    Texts are shuffled only if very many ids are dropped, or if an id does repeat.
+    """
+    dropped = decisions.groupBy("doc_id").agg(F.max("kept").alias("kept")).where(~F.col("kept"))
+    docs = docs.where(F.col("doc_id").isNotNull())
+    kept = join_ids(docs, materialize_step(dropped), "anti")
+    has_repeats = once and docs.groupBy("doc_id").count().where(F.col("count") > 1).count() > 0
+    return kept.dropDuplicates(["doc_id"]) if has_repeats else kept

@@ -23,7 +23,7 @@ def train_on_shards(
     """The ``weights`` after ``epochs`` passes over all ``examples``, or as they were if there are none.
 
     The hash in column ``draw`` fixes each example's shard and place, so the model depends on the data
-    and the seed, and not on the input's partitions or the cluster. Only weights reach the driver.
+    and the seed, and not on the input's partitions or the cluster. Only weights are collected.
     """
     shard = F.pmod("draw", F.lit(n_shards)).cast("int")
     shards = materialize(examples.repartitionById(n_shards, shard).sortWithinPartitions("draw"))
