@@ -1,6 +1,6 @@
 """The searches learn, judged on held-out rows, and held-out rows never shape a model.
 
-The forest and network grids are narrowed to keep the tests short.
+In all tests but one, the forest and network grids are narrowed to keep them short.
 """
 
 import math
@@ -74,6 +74,19 @@ def test_search_scores_every_row_and_does_well_on_held_out_ones(runs, data_dir,
     assert runs.stored(job, "test_scores")[name].item() == pytest.approx(score)
 
 
+def test_the_default_forest_and_network_grids_do_well_on_held_out_rows(spark, learning_dir):
+    least = {
+        classification.tune_network_classifier: 0.82,
+        regression.tune_network_regressor: 0.45,
+        classification.tune_forest_classifier: 0.78,
+        regression.tune_forest_regressor: 0.4,
+    }
+    runs = Runs(spark, learning_dir, least)
+    for job, floor in least.items():
+        assert runs.stored(job, "test_scores").filter(["accuracy", "r2"]).squeeze() >= floor, job_name(job)
+        assert len(runs.stored(job, "search_scores")) == (324 if "forest" in job_name(job) else 72)
+
+
 def test_screening_calls_follow_the_lowered_threshold(runs):
     logistic, forest, *_ = SEARCHES
     for job, metric in ((logistic, "accuracy"), (forest, "f2")):

@@ -21,8 +21,8 @@ from tickfold.models.search import CompactSearch, Fit, Grid
 from tickfold.models.shards import Shards, dealt_shards
 
 _STEPS_PER_PASS = 150
-# A pass stalls if it lowers the mean training loss by less than this, or a held-aside loss by less than a tenth of it.
-_MIN_PROGRESS = 0.004
+# A pass stalls if it lowers the training loss, or the held-aside loss, by less than this share of a blind guess's.
+_LEAST_PROGRESS, _LEAST_HELD_ASIDE_PROGRESS = 0.005, 0.002
 # So many stalls in a row end training, or for SGD cut the rate to a fifth, which it allows so many times.
 _PATIENCE, _RATE_CUTS = 2, 2
 
@@ -143,7 +143,8 @@ class _Run:
         """Take in the outcome of a pass. One that diverged is undone."""
         if not np.isfinite(state).all():
             state, loss = _at_rest(self.best.weights), math.inf
-        progress = _MIN_PROGRESS / (10 if self.settings.early_stopping else 1)
+        blind_loss = math.log(self.best.network.n_outputs) if self.best.network.classifies else 0.5
+        progress = blind_loss * (_LEAST_HELD_ASIDE_PROGRESS if self.settings.early_stopping else _LEAST_PROGRESS)
         self.stalls = 0 if loss < self.best_loss - progress else self.stalls + 1
         if self.stalls == self.patience and self.settings.optimiser == "sgd" and self.rate_cuts < _RATE_CUTS:
             self.pace, self.rate_cuts, self.stalls = self.pace._replace(rate=self.pace.rate / 5), self.rate_cuts + 1, 0

@@ -35,7 +35,7 @@ class ShardJob(Protocol):
 
 
 class ConcludingJob(ShardJob, Protocol):
-    """A job whose shards each give a list of arrays too bulky to send to the driver."""
+    """A job whose shards each give a list of arrays too bulky to collect."""
 
     def conclude(self, *totals: np.ndarray) -> Any:
         """Plain values or arrays that follow from the sums over all shards."""

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tickfold.runtime import materialize
 from tickfold.sources.bars import BAR_KEY, is_usable, latest_fetches
 from tickfold.sources.store import Outputs
-from tickfold.streaming.upserts import upsert_newer
 
 # A tail holds this many bars beyond those that windows need, so that recent restatements are served from it too.
 _SPARE_BARS = 64
@@ -34,10 +33,14 @@ class RecentBars:
         That is the symbol's first date in the batch, or ``earliest`` if later. All bars from then on are
         given, and at least ``lookback`` before them if there are so many. A replayed batch gives the same.
         """
-        arrived = materialize(latest_fetches(fetched).select(*BAR_KEY, *self._values, "fetched_at"))
-        upsert_newer(self._history, arrived, "fetched_at")
-        current = self._history.matching(arrived).drop("fetched_at")
-        symbols = arrived.groupBy("symbol").agg(F.greatest(F.min("ts"), F.lit(earliest)).alias("changed_from"))
+        current = materialize(latest_fetches(fetched).select(*BAR_KEY, *self._values, "fetched_at"))
+        if self._history.exists():
+            versions = current.union(self._history.matching(current)).groupBy(*BAR_KEY)
+            latest = (F.max_by(name, "fetched_at").alias(name) for name in (*self._values, "fetched_at"))
+            current = materialize(versions.agg(*latest))
+        self._history.upsert(current)
+        current = current.drop("fetched_at")
+        symbols = current.groupBy("symbol").agg(F.greatest(F.min("ts"), F.lit(earliest)).alias("changed_from"))
         if self._tails.exists():
             bars = self._continued(symbols, current)
         else:
