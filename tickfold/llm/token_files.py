@@ -13,6 +13,7 @@ name of its own and only one reaches the manifest, so lost executors cannot leav
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack
@@ -27,10 +28,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickfold.llm.pieces import PieceCache, ids_column, ids_type, read_tokenizer
-from tickfold.llm.text import SLICE_BYTES, Texts, slice_bounds, slices
+from tickfold.llm.text import SLICE_BYTES, Texts, limit_arrow_batches, slice_bounds, slices
 from tickfold.runtime import PerWorker, qualified_uri
 
 _KINDS = ("tokens", "offsets", "docs")
+# Latin, Greek and Cyrillic end here. None of their letters combines with a neighbour.
+_ALPHABETS_END = 0x530
 # Word boundaries of every sort, to try out whether a tokenizer treats words independently.
 _PROBE = "It's 12.5, they'll say.\n\nOne  more,\tcafé ÉTÉ...  e.g. (a.b,c)! \n of the end. "
 
@@ -67,6 +70,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, *, end_
                 n_docs, n_tokens = n_docs + len(part), n_tokens + len(ids)
         yield pa.record_batch({"part": [number], "name": [name], "n_docs": [n_docs], "n_tokens": [n_tokens]})
 
+    limit_arrow_batches(spark)
     rows = docs.select(F.col("doc_id").cast("bigint"), "text").where(F.col("doc_id").isNotNull())
     in_order = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     written = in_order.mapInArrow(write, "part bigint, name string, n_docs bigint, n_tokens bigint")
@@ -88,8 +92,9 @@ def read_token_files(spark: SparkSession, folder: str, *, packed: bool = False)
         files, root = FileSystem.from_uri(uri)
         opened = pa.memory_map if isinstance(files, LocalFileSystem) else files.open_input_file
         for part in chain.from_iterable(batch.to_pylist() for batch in batches):
+            stem = f"{root}/{part['name']}"
             with ExitStack() as stack:
-                tokens, offsets, docs = (stack.enter_context(opened(f"{root}/{part['name']}.{kind}")) for kind in _KINDS)
+                tokens, offsets, docs = (stack.enter_context(opened(f"{stem}.{kind}")) for kind in _KINDS)
                 offsets, doc_ids = (np.frombuffer(file.read_buffer(), "<i8") for file in (offsets, docs))
                 for first, end in slice_bounds(np.diff(offsets), SLICE_BYTES // 4):
                     bounds = offsets[first : end + 1]
@@ -109,13 +114,24 @@ def read_token_files(spark: SparkSession, folder: str, *, packed: bool = False)
 
 
 class WordwiseEncoder:
-    """Calls a tokenizer once per distinct word, or once per text if a trial shows that its words interact."""
+    """Calls a tokenizer once per distinct word, or once per text if a trial shows that its words interact.
+
+    Most of a call goes into normalising and splitting. A word of letters that the tokenizer is seen to
+    respell one by one, and never to split, is therefore respelt here and handed straight to its model.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer, self._cache, self.by_word = Tokenizer.from_str(definition), PieceCache(), True
+        self._spelling = {}
+        for letter in filter(str.isalpha, map(chr, range(_ALPHABETS_END))):
+            if len(spelt := self._model_words(letter)) == 1 and self._model_words(f"a{letter}a") == [f"a{spelt[0]}a"]:
+                self._spelling[ord(letter)] = spelt[0]
+        self._plain = re.compile(f" ?[{''.join(map(chr, self._spelling))}]+" if self._spelling else "(?!)")
+        self._spelling[ord(" ")] = "".join(self._model_words(" a")).removesuffix("a")
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        probe = " ".join([_PROBE, *added, _PROBE]).encode()
-        self.by_word = self.encode(Texts.of(pa.array([probe])))[0].tolist() == self._encode_new([probe])[0]
+        probe = " ".join([_PROBE, *added, _PROBE])
+        self.by_word = [self.encode(Texts.of(pa.array([probe])))[0].tolist()] == self._encode_whole([probe])
+        self._cache = PieceCache()
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of each text's ids."""
@@ -125,8 +141,25 @@ class WordwiseEncoder:
 
     def _encode_new(self, pieces: list[bytes]) -> list[list[int]]:
         texts = [piece.decode(errors="replace") for piece in pieces]
+        if not self.by_word:
+            return self._encode_whole(texts)
+        merge, spelling = self._tokenizer.model.tokenize, self._spelling
+        plain = list(map(bool, map(self._plain.fullmatch, texts)))
+        others = iter(self._encode_whole([text for text, is_plain in zip(texts, plain) if not is_plain]))
+        return [
+            [token.id for token in merge(text.translate(spelling))] if is_plain else next(others)
+            for text, is_plain in zip(texts, plain)
+        ]
+
+    def _encode_whole(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _model_words(self, text: str) -> list[str]:
+        """What the tokenizer hands to its model for a text."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [word for word, _ in splitter.pre_tokenize_str(text)]
+
 
 def _word_ends(texts: Texts) -> np.ndarray:
     """Flags on a space or line feed after a visible character, and on a full stop or comma after an ASCII letter."""
