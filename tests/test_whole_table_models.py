@@ -122,7 +122,8 @@ def test_the_optimiser_goes_on_from_pass_to_pass_and_the_refit_holds_no_row_asid
     NetworkSearch(dataset(spark, classifies=False), {"max_epochs": [15], "early_stopping": [True]}).refit_all()
     refit = [(job, states) for _, job, (states, _) in passes if not job.network.settings.early_stopping]
     assert all(n_shards > 1 for n_shards, *_ in passes)
-    assert [job.steps_before for job, _ in refit] == [0, 10, 20]
+    # A shard's 375 rows make four steps, so a pass is three epochs.
+    assert [job.steps_before for job, _ in refit] == [0, 12, 24, 36, 48]
     for (_, reached), (following, _) in pairwise(refit):
         assert reached[0, 1:].any(axis=1).all()
         np.testing.assert_array_equal(following.states[:, 0], reached[0])

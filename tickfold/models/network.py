@@ -53,7 +53,10 @@ class NetworkSearch(CompactSearch):
         self._least_shards = least_shards
 
     def _fit(self, fits: Sequence[Fit]) -> list[NetworkModel]:
-        runs = [self._start(fit.side, NetworkSettings(**fit.params)) for fit in fits]
+        # Averaging several shards already quiets the gradient's noise, so each takes only a part of a batch.
+        asked, parts = (NetworkSettings(**fit.params) for fit in fits), math.sqrt(self._least_shards)
+        local = (replace(settings, batch_size=math.ceil(settings.batch_size / parts)) for settings in asked)
+        runs = [self._start(fit.side, settings) for fit, settings in zip(fits, local)]
         with dealt_shards(self.data, len(_stacks(runs)), self._least_shards) as shards:
             self._train(shards, runs)
             for place, run in enumerate(runs):

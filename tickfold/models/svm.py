@@ -145,9 +145,15 @@ class _Design(NamedTuple):
 
     def __call__(self, x: np.ndarray) -> np.ndarray:
         features = np.ones((len(x), self.whitening.shape[1] + 1))
-        features[:, :-1] = self.kernel.between(x.astype(np.float32), self.landmarks.astype(np.float32)) @ self.whitening
+        features[:, :-1] = self._similarities(x) @ self.whitening
         return features
 
+    def scores(self, x: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
+        return coefficients[:, :-1] @ self.whitening.T @ self._similarities(x).T + coefficients[:, -1:]
+
     def model(self, side: TrainingSide, coefficients: np.ndarray) -> SvmModel:
         weights = np.vstack([self.whitening @ coefficients[:-1], coefficients[-1]])
         return SvmModel(side, self.kernel, self.landmarks, weights)
+
+    def _similarities(self, x: np.ndarray) -> np.ndarray:
+        return self.kernel.between(x.astype(np.float32), self.landmarks.astype(np.float32))
