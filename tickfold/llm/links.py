@@ -87,8 +87,10 @@ def compare_groups(entries: DataFrame, keys: Sequence[str], payloads: DataFrame,
             linked, roots = n_links > 0, _least_connected(nodes, one, other)
             yield {"node": nodes[linked], "root": roots[linked], "n_links": n_links[linked].astype(np.int64)}
 
-    tiles, columns = _tiles(entries, keys).join(payloads, "node"), "node bigint, root bigint, n_links bigint"
-    reports = apply_per_group(tiles, [*keys, "low", "high"], "node", compare, columns)
+    # Tiles differ a hundredfold in size, and ranges of equally many rows deal them more evenly than a hash.
+    tile = [*keys, "low", "high"]
+    dealt = _tiles(entries, keys).join(payloads, "node").repartitionByRange(*tile)
+    reports = apply_per_group(dealt, tile, "node", compare, "node bigint, root bigint, n_links bigint")
     return materialize_step(reports.select(cores.columns)).union(cores)
 
 
