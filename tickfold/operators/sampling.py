@@ -56,8 +56,11 @@ class RowOrder:
         walk = "(at, next) -> if(at.place < at.n, at, struct(next.range, at.place - at.n AS place, next.n))"
         holder = F.expr(f"aggregate(ranges, struct(0 AS range, start AS place, 0L AS n), {walk})")
         cuts = classes.select("_stratum", "ranges", F.posexplode("starts").alias("cut_no", "start"))
-        wanted = materialize(cuts.select("_stratum", "cut_no", F.inline(F.array(holder))))
-        size = wanted.count() * _BYTES_PER_CUT
+        wanted, size = cuts.select("_stratum", "cut_no", F.inline(F.array(holder))), 0
+        # Without classes there is only one cut per part.
+        if self._stratified:
+            wanted = materialize(wanted)
+            size = wanted.count() * _BYTES_PER_CUT
         # Only the ranges that hold a cut are sorted.
         matched = ["_stratum", "range"] if self._stratified else ["range"]
         candidates = self._keyed.select(*matched, "key").join(broadcast_if_small(wanted, size), matched)
