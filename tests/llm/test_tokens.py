@@ -8,10 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.normalizers import Replace
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, table
-from tickfold.llm import pieces
 from tickfold.llm.bpe import ByteLevelCodec, decode_tokens, encode_texts
 from tickfold.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER
 from tickfold.llm.pieces import read_tokenizer, tokenizer_path
@@ -53,7 +54,7 @@ def test_every_letter_that_is_respelt_ahead_of_the_model_encodes_alike(encoders)
 
 
 def test_a_full_cache_changes_no_id(encoders, monkeypatch):
-    monkeypatch.setattr(pieces, "_CACHE_BYTES", 500)
+    monkeypatch.setattr(encoders[0]._cache, "max_bytes", 500)
     for seed in range(20):
         assert_same_ids(*encoders, [prose(seed)])
 
@@ -63,6 +64,13 @@ def test_a_word_without_spaces_is_cut_at_forced_boundaries():
     assert np.diff(np.flatnonzero(codec.cuts(Texts.of(pa.array(["漢字だけの文章" * 500]))))).max() < 20
 
 
+@pytest.mark.parametrize("unknown", [{}, {"unk_token": "?"}])
+def test_bytes_without_a_token_encode_as_the_library_does(unknown):
+    tokenizer = Tokenizer(BPE({"a": 0, "b": 1, "ab": 2, "?": 3}, [("a", "b")], **unknown))
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False)
+    assert_same_ids(ByteLevelCodec(tokenizer.to_str()), tokenizer, ["ab xy ba", "é", "abx"])
+
+
 def test_a_tokenizer_whose_words_interact_gets_whole_texts():
     tokenizer = Tokenizer.from_file(tokenizer_path(BYTE_TOKENIZER))
     tokenizer.normalizer = Replace(" ", "")

@@ -3,7 +3,7 @@
 No merge can cross two adjacent bytes that occur together in no token of the vocabulary, nor a word
 boundary of the tokenizer's split pattern. Both kinds of cut are found for megabytes of text at once.
 The fragments between them are short, even in text without spaces, and recur, so each distinct one is
-merged on its own just once and the results are concatenated.
+merged on its own just once (:mod:`tickfold.llm.merges`) and the results are concatenated.
 """
 
 from __future__ import annotations
@@ -14,9 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from tickfold.llm.merges import Merges
 from tickfold.llm.pieces import PieceCache, ids_column, ids_type, read_tokenizer
 from tickfold.llm.text import Texts, map_texts, offsets_of, slices, spans
 from tickfold.operators.grouped import keyed_schema
@@ -30,7 +32,9 @@ _BYTE_OF = {letter: byte for byte, letter in _SPELLING.items()}
 _CONTRACTION = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
 # Encoding holds several numbers per token, some thirty times the size of the text.
 _SLICE_BYTES = 2**20
+_CACHE_BYTES = 12 * 2**20
 _SPACE, _LETTER, _NUMBER, _MARK = range(4)
+_NO_ID = -1
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, *, packed: bool = False, decoded: bool = False) -> DataFrame:
@@ -72,10 +76,13 @@ class ByteLevelCodec:
     """Cuts texts into fragments for one tokenizer, and turns them into ids and back."""
 
     def __init__(self, definition: str):
-        tokenizer = Tokenizer.from_str(definition)
-        self._model, self._splitter = tokenizer.model, tokenizer.pre_tokenizer
+        tokenizer, model = Tokenizer.from_str(definition), json.loads(definition)["model"]
+        self._splitter, vocabulary = tokenizer.pre_tokenizer, model["vocab"]
+        self._merges = Merges([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in model["merges"]])
+        unknown = vocabulary.get(model["unk_token"], _NO_ID)
+        self._byte_ids = np.array([vocabulary.get(chr(byte).translate(_SPELLING), unknown) for byte in range(256)])
         self._added = {token.content.encode(): at for at, token in tokenizer.get_added_tokens_decoder().items()}
-        merged = {at: token.translate(_BYTE_OF).encode("latin-1") for token, at in tokenizer.get_vocab(False).items()}
+        merged = {at: token.translate(_BYTE_OF).encode("latin-1") for token, at in vocabulary.items()}
         tokens = merged | {at: token for token, at in self._added.items()}
         # The entry after the last token is empty, and stands for every id without a token.
         self._tokens = pa.array([tokens.get(at, b"") for at in range(max(tokens) + 2)], pa.large_binary())
@@ -83,7 +90,7 @@ class ByteLevelCodec:
         self._forced[[one + 256 * other for token in merged.values() for one, other in zip(token, token[1:])]] = False
         self._kinds: dict[str, int] = {}
         self._ascii_kinds = bytes(self._kind(chr(byte)) for byte in range(128)) + bytes(128)
-        self._cache = PieceCache()
+        self._cache = PieceCache(_CACHE_BYTES)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of each text's ids."""
@@ -108,12 +115,15 @@ class ByteLevelCodec:
             cuts[start + 1 : end] = False
         return cuts
 
-    def _merge(self, fragments: list[bytes]) -> list[list[int]]:
-        added, merge = self._added, self._model.tokenize
-        return [
-            [added[raw]] if raw in added else [token.id for token in merge(raw.decode("latin-1").translate(_SPELLING))]
-            for raw in fragments
-        ]
+    def _merge(self, fragments: pa.Array) -> pa.Array:
+        """The ids of each fragment. An added token is one symbol, and a byte without a token is none."""
+        spelt = Texts.of(fragments)
+        symbols, is_added = self._byte_ids[spelt.codes()], pc.is_in(fragments, pa.array([*self._added], fragments.type))
+        for place in pc.indices_nonzero(is_added).to_pylist():
+            start, end = spelt.offsets[place : place + 2]
+            symbols[start], symbols[start + 1 : end] = self._added[spelt.data[start:end]], _NO_ID
+        known = symbols != _NO_ID
+        return ids_column(*self._merges.apply(symbols[known], offsets_of(known)[spelt.offsets]), packed=False)
 
     def _added_spans(self, texts: Texts) -> Iterator[tuple[int, int]]:
         present = sorted((token for token in self._added if token in texts.data), key=len, reverse=True)
@@ -170,6 +180,7 @@ def _codec(rows: DataFrame, tokenizer_file: str) -> PerWorker:
         settings["normalizer"],
         splitter.get("add_prefix_space"),
         *(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
+        *(model.get(name) for name in ("fuse_unk", "byte_fallback")),
         *(token[name] for token in settings["added_tokens"] for name in ("single_word", "lstrip", "rstrip")),
     )
     if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or not splitter["use_regex"] or any(extras):

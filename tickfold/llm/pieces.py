@@ -14,9 +14,11 @@ from tokenizers import Tokenizer
 from tickfold.llm.text import Texts, offsets_of, slice_bounds, spans
 
 _IDS = pa.list_(pa.uint32())
-_CACHE_BYTES = 48 * 2**20
 _BYTES_PER_CALL = 2**16
 
+# Maps a binary column of pieces to the ids of each, as a column of lists or as Python lists.
+PieceEncoder = Callable[[pa.Array], pa.Array | list[list[int]]]
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in ``folder``, or else in the folder that TOKENIZER_DIR names."""
@@ -32,14 +34,16 @@ def read_tokenizer(path: str) -> str:
 
 
 class PieceCache:
-    """The ids of the pieces seen so far, in two Arrow columns. When full, it forgets the newer, rarer half."""
+    """The ids of the pieces seen so far, in two Arrow columns. When full, it forgets the newer, rarer half.
+
+    Every call scans all pieces held, so the cheaper a piece is to encode, the fewer ``max_bytes`` pay.
+    """
 
-    def __init__(self):
+    def __init__(self, max_bytes: int):
+        self.max_bytes = max_bytes
         self._pieces, self._ids = pa.array([], pa.large_binary()), pa.array([], _IDS)
 
-    def encode(
-        self, texts: Texts, cuts: np.ndarray, encode_new: Callable[[list[bytes]], list[list[int]]]
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: Texts, cuts: np.ndarray, encode_new: PieceEncoder) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of each text's ids.
 
         ``cuts`` flags each byte that begins a piece, and the end. It must include the texts' own bounds.
@@ -48,14 +52,14 @@ class PieceCache:
         pieces = Texts(texts.data, edges).to_arrow().dictionary_encode()
         places = self._places(pieces.dictionary, encode_new)
         known, occurrences = self._ids.take(places), pieces.indices.to_numpy()
-        if self._pieces.nbytes + self._ids.nbytes > _CACHE_BYTES:
+        if self._pieces.nbytes + self._ids.nbytes > self.max_bytes:
             self._pieces, self._ids = self._pieces[: len(self._ids) // 2], self._ids[: len(self._ids) // 2]
         starts = known.offsets.to_numpy()
         lengths = np.diff(starts)[occurrences]
         ids = known.values.to_numpy()[spans(starts[occurrences], lengths)]
         return ids, offsets_of(lengths)[np.searchsorted(edges, texts.offsets)]
 
-    def _places(self, distinct: pa.Array, encode_new: Callable[[list[bytes]], list[list[int]]]) -> np.ndarray:
+    def _places(self, distinct: pa.Array, encode_new: PieceEncoder) -> np.ndarray:
         """Where the ``distinct`` pieces are in the cache, once the new ones have been added."""
         matches = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
         places = np.full(len(distinct), -1)
@@ -63,8 +67,7 @@ class PieceCache:
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._pieces) + np.arange(len(new))
         calls = slice_bounds(pc.binary_length(new).to_numpy(), _BYTES_PER_CALL)
-        listed = new.to_numpy(zero_copy_only=False).tolist()
-        encoded = [pa.array(encode_new(listed[start:end]), _IDS) for start, end in calls]
+        encoded = [pa.array(encode_new(new[start:end]), _IDS) for start, end in calls]
         self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), pa.concat_arrays([self._ids, *encoded])
         return places
 

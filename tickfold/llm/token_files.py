@@ -32,6 +32,7 @@ from tickfold.llm.text import SLICE_BYTES, Texts, limit_arrow_batches, slice_bou
 from tickfold.runtime import PerWorker, qualified_uri
 
 _KINDS = ("tokens", "offsets", "docs")
+_CACHE_BYTES = 48 * 2**20
 # Latin, Greek and Cyrillic end here. None of their letters combines with a neighbour.
 _ALPHABETS_END = 0x530
 # Word boundaries of every sort, to try out whether a tokenizer treats words independently.
@@ -121,7 +122,7 @@ class WordwiseEncoder:
     """
 
     def __init__(self, definition: str):
-        self._tokenizer, self._cache, self.by_word = Tokenizer.from_str(definition), PieceCache(), True
+        self._tokenizer, self._cache, self.by_word = Tokenizer.from_str(definition), PieceCache(_CACHE_BYTES), True
         self._spelling = {}
         for letter in filter(str.isalpha, map(chr, range(_ALPHABETS_END))):
             if len(spelt := self._model_words(letter)) == 1 and self._model_words(f"a{letter}a") == [f"a{spelt[0]}a"]:
@@ -131,7 +132,7 @@ class WordwiseEncoder:
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         probe = " ".join([_PROBE, *added, _PROBE])
         self.by_word = [self.encode(Texts.of(pa.array([probe])))[0].tolist()] == self._encode_whole([probe])
-        self._cache = PieceCache()
+        self._cache = PieceCache(_CACHE_BYTES)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of each text's ids."""
@@ -139,8 +140,8 @@ class WordwiseEncoder:
         cuts[texts.offsets] = True
         return self._cache.encode(texts, cuts, self._encode_new)
 
-    def _encode_new(self, pieces: list[bytes]) -> list[list[int]]:
-        texts = [piece.decode(errors="replace") for piece in pieces]
+    def _encode_new(self, pieces: pa.Array) -> list[list[int]]:
+        texts = [piece.decode(errors="replace") for piece in pieces.to_numpy(zero_copy_only=False)]
         if not self.by_word:
             return self._encode_whole(texts)
         merge, spelling = self._tokenizer.model.tokenize, self._spelling
