@@ -19,6 +19,14 @@ def test_the_shared_turns_become_the_prompt_and_only_answers_bear_loss(spark):
     assert row.rejected_mask == [(5, 8)]
 
 
+def test_masks_follow_conversations_of_any_length(spark):
+    exchanges = (*range(1, 10), 40_000)
+    pairs = table(spark, [(n, [YES, ASK] * n + [NO] * (n % 2), [NO]) for n in exchanges], COLUMNS)
+    rows = by_id(format_preferences(pairs, BRIEF))
+    for n in exchanges:
+        assert [rows[n].chosen[start:end] for start, end in rows[n].chosen_mask] == ["yes 🙂|"] * n + ["no|"] * (n % 2)
+
+
 def test_odd_pairs_have_a_status(spark):
     long = "<bot>|" * 100_000
     pairs = [

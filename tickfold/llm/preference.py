@@ -7,8 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SPANS = "array<struct<start: int, end: int>>"
-
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -35,15 +33,12 @@ class ChatTemplate:
     def loss_spans(self, turns: Column) -> Column:
         """Where the bodies of the trained role lie in the rendered turns, in characters from 0, ends excluded."""
 
-        def advance(state: Column, turn: Column) -> Column:
-            start = state["at"] + F.length(self.header(turn))
-            end = start + F.length(self.body(turn))
-            extended = F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end")))
-            spans = F.when(turn["role"] == self.trained_role, extended).otherwise(state["spans"])
-            return F.struct(end.alias("at"), spans.alias("spans"))
+        def span(turn: Column, end: Column) -> Column:
+            start = end - F.length(self.body(turn))
+            return F.when(turn["role"] == self.trained_role, F.struct(start.alias("start"), end.alias("end")))
 
-        nothing = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-        return F.aggregate(turns, nothing, advance)["spans"]
+        lengths = F.transform(turns, lambda turn: F.length(self.header(turn)) + F.length(self.body(turn)))
+        return F.array_compact(F.zip_with(turns, _running_totals(lengths), span))
 
 
 def gather_turns(turns: DataFrame) -> DataFrame:
@@ -93,3 +88,13 @@ def format_preferences(pairs: DataFrame, template: ChatTemplate = ChatTemplate()
     unanswered = F.least(F.size("chosen_mask"), F.size("rejected_mask")) == 0
     status = F.when(F.col("identical"), "identical").when(unanswered, "no_answer").otherwise("ok")
     return rendered.withColumn("status", status).drop("identical")
+
+
+def _running_totals(values: Column) -> Column:
+    """The prefix sums of an array. Each step doubles their reach, whereas appending one by one would be quadratic."""
+
+    def doubled(totals: Column, reach: Column) -> Column:
+        return F.transform(totals, lambda total, place: total + F.coalesce(F.get(totals, place - reach), F.lit(0)))
+
+    reaches = F.slice(F.lit([2**power for power in range(31)]), 1, F.length(F.bin(F.size(values))))
+    return F.aggregate(reaches, values, doubled)
