@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 
 from tickfold.models.dataset import NO_FOLD, Dataset, TrainingSide
-from tickfold.models.hinge import HingeProblems, minimise_hinge
+from tickfold.models.hinge import HingeProblems, minimise_hinge, row_blocks
 from tickfold.models.search import CompactSearch, Fit, Grid
 from tickfold.models.shards import dealt_shards
 
@@ -56,10 +56,15 @@ class Kernel(NamedTuple):
         """The similarity of each row to each landmark. The linear kernel needs none and returns the rows."""
         if self.name == "linear":
             return x
-        products = self.gamma * (x @ landmarks.T)
         if self.name == "radial":
-            return np.exp(2 * products - self.gamma * ((x * x).sum(axis=1)[:, None] + (landmarks**2).sum(axis=1)))
-        return np.tanh(products) if self.name == "sigmoid" else reduce(np.multiply, [products] * self.degree)
+            exponents = x @ (2 * self.gamma * landmarks.T)
+            exponents -= self.gamma * np.vecdot(x, x)[:, None]
+            exponents -= self.gamma * np.vecdot(landmarks, landmarks)
+            return np.exp(exponents, out=exponents)
+        products = x @ (self.gamma * landmarks.T)
+        if self.name == "sigmoid":
+            return np.tanh(products, out=products)
+        return reduce(np.multiply, [products] * self.degree)
 
     def whitening(self, landmarks: np.ndarray) -> np.ndarray:
         """Turns similarities into features whose products approximate the kernel.
@@ -144,12 +149,16 @@ class _Design(NamedTuple):
     whitening: np.ndarray
 
     def __call__(self, x: np.ndarray) -> np.ndarray:
-        features = np.ones((len(x), self.whitening.shape[1] + 1))
-        features[:, :-1] = self._similarities(x) @ self.whitening
+        features = np.empty((len(x), self.whitening.shape[1] + 1), np.float32)
+        features[:, -1] = 1
+        for rows in row_blocks(len(x)):
+            np.matmul(self._similarities(x[rows]), self.whitening, out=features[rows, :-1])
         return features
 
     def scores(self, x: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
-        return coefficients[:, :-1] @ self.whitening.T @ self._similarities(x).T + coefficients[:, -1:]
+        weights = coefficients[:, :-1] @ self.whitening.T
+        products = [weights @ self._similarities(x[rows]).astype(float).T for rows in row_blocks(len(x))]
+        return np.hstack(products) + coefficients[:, -1:]
 
     def model(self, side: TrainingSide, coefficients: np.ndarray) -> SvmModel:
         weights = np.vstack([self.whitening @ coefficients[:-1], coefficients[-1]])
