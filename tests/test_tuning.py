@@ -105,6 +105,22 @@ def test_the_best_folds_model_is_the_one_that_was_scored(runs, job):
     assert (own["label"] == own["prediction"]).mean() == pytest.approx(best) == own["fold_accuracy"].iat[0]
 
 
+@pytest.mark.parametrize(
+    "job, table, score",
+    [
+        (classification.best_fold_forest, "specimens", "fold_accuracy"),
+        (regression.best_fold_least_squares, "progressions", "fold_r2"),
+    ],
+)
+@pytest.mark.parametrize("n_rows", [0, 4])
+def test_no_fold_is_best_with_fewer_training_rows_than_folds(spark, sample_dir, tmp_path, job, table, score, n_rows):
+    labelled = spark.read.parquet(f"{sample_dir}/{table}.parquet").dropna(subset="label")
+    labelled.orderBy("row_id").limit(n_rows).write.parquet(f"{tmp_path}/{table}.parquet")
+    spark.read.parquet(f"{sample_dir}/class_names.parquet").write.parquet(f"{tmp_path}/class_names.parquet")
+    rows = collect(job(spark, str(tmp_path)))
+    assert len(rows) == n_rows and rows[["best_fold", score, "prediction"]].isna().all(axis=None)
+
+
 def test_masking_costs_accuracy_on_the_same_held_out_rows(runs):
     found = runs[classification.masking_stress_scores].set_index("mask_rate")
     assert set(found["n_calls"]) == {(runs[classification.tune_logistic_screening]["split"] == "test").sum()}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from types import MappingProxyType
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickfold.functions import metrics
 from tickfold.models.dataset import Dataset
-from tickfold.models.search import Search, Tuned, first_best
+from tickfold.models.search import Search, Tuned, Untrained, first_best
 from tickfold.operators import scoring
 from tickfold.sources.labelled import LabelledTable
 from tickfold.sources.store import Outputs
@@ -80,16 +81,26 @@ def store_search(tuned: Tuned, rows: DataFrame, outputs: Outputs) -> DataFrame:
 
 
 def keep_best_fold(search: Search, name: str, metric: Column, outputs: Outputs) -> DataFrame:
-    """Score all rows with the model of the fold that scored best, the lowest on ties, and store the reports."""
-    scores = search.fold_scores({name: metric}).drop(columns="candidate")
-    best = first_best(scores[name])
-    rows = search.predictions(fold=best).select(
+    """Score all rows with the model of the fold that scored best, the lowest on ties, and store the reports.
+
+    With fewer training rows than folds no fold is best, and all scores and predictions are null.
+    """
+    data = search.data
+    if data.n_training_rows < data.n_folds:
+        sizes = [data.rows.where(F.col("fold") == fold).count() for fold in range(data.n_folds)]
+        scores = pd.DataFrame({"fold": pd.array(range(data.n_folds), "int32"), "n_test": sizes, name: math.nan})
+        best, best_score, scored = None, None, Untrained(data.classifies).score(data.rows)
+    else:
+        scores = search.fold_scores({name: metric}).drop(columns="candidate")
+        best = first_best(scores[name])
+        best_score, scored = float(scores[name].iat[best]), search.predictions(fold=best)
+    rows = scored.select(
         "row_id",
         "label",
         "split",
         "fold",
-        F.lit(best).alias("best_fold"),
-        F.lit(float(scores[name].iat[best])).alias(f"fold_{name}"),
+        F.lit(best).cast("int").alias("best_fold"),
+        F.lit(best_score).cast("double").alias(f"fold_{name}"),
         "prediction",
     )
     return store_predictions(rows, outputs, fold_scores=_from_pandas(outputs.spark, scores))
