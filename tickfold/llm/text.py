@@ -161,3 +161,21 @@ def map_texts(
 
     limit_arrow_batches(docs.sparkSession)
     return docs.select(*keep, "text").mapInArrow(run, schema)
+
+
+def map_slices(
+    docs: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[Mapping[str, Any]]], columns: str
+) -> DataFrame:
+    """The rows that ``compute`` yields, as named arrays, for each slice of ``docs``. Columns left out are null."""
+    schema = keyed_schema(docs, (), columns)
+    layout = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            for found in compute(part):
+                nulls = pa.nulls(len(next(iter(found.values()))))
+                arrays = [pa.array(found.get(field.name, nulls), field.type) for field in layout]
+                yield pa.record_batch(arrays, schema=layout)
+
+    limit_arrow_batches(docs.sparkSession)
+    return docs.mapInArrow(run, schema)
