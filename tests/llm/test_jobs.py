@@ -19,7 +19,14 @@ def run_sql(documents, sql):
 
 
 @pytest.mark.parametrize(
-    "job, sql", [(jobs.exact_dedup, jobs_sql.EXACT_DUPLICATES), (jobs.ngram_jaccard_join, jobs_sql.JACCARD_CLASSES)]
+    "job, sql",
+    [
+        (jobs.exact_dedup, jobs_sql.EXACT_DUPLICATES),
+        (jobs.ngram_jaccard_join, jobs_sql.JACCARD_CLASSES),
+        (jobs.source_divergence_audit, jobs_sql.SOURCE_DIVERGENCE),
+        (jobs.phrase_collocations, jobs_sql.PHRASE_COLLOCATIONS),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
 )
 def test_jobs_agree_with_their_sql(spark, learning_dir, job, sql):
     expected = run_sql(read_corpus_table(spark, learning_dir, "documents"), sql)

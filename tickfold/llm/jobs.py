@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickfold.llm.bit_search import build_bit_index
 from tickfold.llm.bpe import encode_texts
+from tickfold.llm.collocations import collocations
+from tickfold.llm.divergence import source_divergence
 from tickfold.llm.embedding_dedup import near_duplicate_vectors
 from tickfold.llm.exact_dedup import exact_duplicates
 from tickfold.llm.jaccard_join import jaccard_join
@@ -27,8 +30,11 @@ __all__ = [
     "exact_dedup",
     "language_id",
     "lm_scores",
+    "nearest_neighbours",
     "ngram_jaccard_join",
+    "phrase_collocations",
     "quality_selection",
+    "source_divergence_audit",
     "source_mix",
     "token_id_files",
 ]
@@ -113,6 +119,32 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str, *, n: int = 5, thresh
     return jaccard_join(read_corpus_table(spark, data_dir, "documents"), n=n, threshold=threshold)
 
 
+def source_divergence_audit(
+    spark: SparkSession, data_dir: str, *, min_documents: int = 30, smoothing: int = 5, top_terms: int = 50
+) -> DataFrame:
+    """Say how far each source's vocabulary lies from every other's in its language, and which terms set it apart."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return source_divergence(docs, min_documents=min_documents, smoothing=smoothing, top_terms=top_terms)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str, *, k: int = 20, query_step: int = 20) -> DataFrame:
+    """Index all vectors, and find the ``k`` largest inner products of each whose id is a multiple of ``query_step``."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return build_bit_index(vectors).search(vectors.where(F.col("vec_id") % query_step == 0), k)
+
+
+def phrase_collocations(
+    spark: SparkSession, data_dir: str, *, min_count: int = 100, max_words: int = 5, top: int = 2000
+) -> DataFrame:
+    """Rank each language's set phrases by how much more often they occur than their parts would by chance.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the two parts of its weakest cut, and ``n`` the language's words.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    ranked = collocations(docs, top=top, min_count=min_count, max_words=max_words)
+    return ranked.withColumnsRenamed({"n_phrase": "a", "n_left": "l", "n_right": "r", "n_total": "n"})
+
+
 def trusted_documents(docs: DataFrame, labels: DataFrame, most: int = TARGET_DOCUMENTS) -> DataFrame:
     """The texts of a seeded sample of at ``most`` so many ids that are labelled good and not toxic."""
     good = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select("doc_id")
