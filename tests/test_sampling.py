@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.frames import assert_same_rows, collect
 from tests.running import Runs
-from tickfold.operators.sampling import RowOrder, holdout_quotas, with_random_split
+from tickfold.functions.columns import shuffle_key
+from tickfold.operators import quantiles, sampling
+from tickfold.operators.sampling import Division, holdout_quotas, with_folds, with_random_split
 from tickfold.plans import datasets
 from tickfold.runtime import local_table
 
@@ -62,16 +64,55 @@ def test_a_stratified_split_gives_each_class_its_quota(runs):
         assert abs(drawn - n_test * len(rows) / len(found)) < 1
 
 
-def test_spare_test_places_go_to_the_largest_remainders_and_then_the_lowest_label(spark):
+def test_spare_test_places_go_to_the_largest_remainders_and_then_the_lowest_label():
     for unit in (0, 10**12):
-        classes = local_table(spark, [(5, 5 * unit + 3), (2, 5 * unit + 3), (9, 4)], "_stratum bigint, size bigint")
-        assert dict(holdout_quotas(classes, 0.2).drop("size").collect()) == {5: unit, 2: unit + 1, 9: 1}
+        assert holdout_quotas({5: 5 * unit + 3, 2: 5 * unit + 3, 9: 4}, 0.2) == {5: unit, 2: unit + 1, 9: 1}
+
+
+def divided_by_sorting(rows, division):
+    """The fold of every row, or -1 for a test row."""
+    classes = rows["label"] * division.split_by_class
+    quotas = holdout_quotas(classes.value_counts().to_dict(), division.test_share)
+    drawn = rows.sort_values("draw").groupby(classes).cumcount().sort_index()
+    training, folds, dealt = rows[drawn >= classes.map(quotas)].sort_values("row_id"), {}, 0
+    for _, own in training.groupby(training["label"] * division.fold_by_class, sort=False):
+        folds |= zip(own["row_id"], sorted((dealt + np.arange(len(own))) % division.n_folds))
+        dealt += len(own)
+    return [folds.get(row_id, -1) for row_id in rows["row_id"]]
+
+
+@pytest.mark.parametrize("by_class", [(False, False), (False, True), (True, True)])
+@pytest.mark.parametrize("n_rows, n_cells", [(30_000, 64), (30_000, 2**16), (7, 1), (1, 1), (0, 1)])
+def test_one_histogram_finds_the_split_and_folds_that_sorting_would(spark, monkeypatch, by_class, n_rows, n_cells):
+    monkeypatch.setattr(sampling, "CELLS_PER_PASS", n_cells)
+    monkeypatch.setattr(sampling, "_FIRST_BITS", 3)
+    ids, labels = "if(id % 3 = 0, -id * id * id * 99991, id)", "if(id = 5, 9, least(pmod(hash(id), 9), 2))"
+    rows, division = spark.range(n_rows).selectExpr(f"{ids} row_id", f"{labels} label"), Division(0.2, 5, 7, *by_class)
+    divided, n_training = division.apply(rows.withColumn("draw", shuffle_key(7, "row_id")))
+    found = collect(divided)
+    assert found["fold"].fillna(-1).tolist() == divided_by_sorting(found, division)
+    assert (found["fold"].isna() == (found["split"] == "test")).all()
+    assert n_training == (found.dropna()["label"] * by_class[1]).value_counts().to_dict()
+
+
+def test_order_statistics_are_exact_among_ties_gaps_and_extremes(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "CELLS_PER_PASS", 1)
+    x = np.random.default_rng(3).standard_cauchy((5000, 4))
+    x[:2000, 0], x[::3, 1], x[:, 2], x[:, 3] = 0.25, np.nan, x[:, 2].round(), np.nan
+    x[-4:, 0] = 1.7e308, -1.7e308, 5e-324, -5e-324
+    known = [np.sort(column[~np.isnan(column)]) for column in x.T]
+    ranks = [np.linspace(0, len(own) - 1, min(len(own), 9)).astype(int) for own in known]
+    rows = local_table(spark, zip(x.tolist()), "values array<double>").repartition(3)
+    for own, wanted, found in zip(known, ranks, quantiles.order_statistics(rows, ranks)):
+        np.testing.assert_array_equal(found.value, own[wanted])
+        np.testing.assert_array_equal(found.n_less, np.searchsorted(own, own[wanted]))
+        np.testing.assert_array_equal(found.n_less + found.n_equal, np.searchsorted(own, own[wanted], "right"))
 
 
 @pytest.mark.parametrize("n_classes, n_folds", [(3, 7), (1001, 5)])
 def test_any_number_of_classes_keeps_its_quotas_and_even_folds(spark, n_classes, n_folds):
     rows = spark.range(20_003).selectExpr("id AS row_id", f"pmod(hash(id), {n_classes}) AS label")
-    found = collect(RowOrder(rows, stratified=True).with_fold(with_random_split(rows, stratified=True), n_folds))
+    found = collect(with_folds(with_random_split(rows, stratified=True), n_folds, stratified=True))
     folds = pd.crosstab(found["label"], found["fold"]).to_numpy()
     tested = (found["split"] == "test").groupby(found["label"])
     assert folds.shape == (n_classes, n_folds) and folds.sum() == 20_003
@@ -91,4 +132,4 @@ def test_a_split_is_even_and_blind_to_partitioning(spark):
 def test_folds_follow_ids_at_the_ends_of_their_range(spark):
     ids = [-(2**63), -1, 2**63 - 3, 2**63 - 2, 2**63 - 1]
     rows = local_table(spark, zip(reversed(ids)), "row_id bigint")
-    assert dict(RowOrder(rows).with_fold(rows, 7).collect()) == dict(zip(ids, range(5)))
+    assert dict(with_folds(rows, 7).collect()) == dict(zip(ids, range(5)))

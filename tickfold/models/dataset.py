@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.operators.grouped import Group
-from tickfold.operators.sampling import RowOrder, bounded_sample, class_sizes, with_random_split
+from tickfold.operators.sampling import Division, bounded_sample, class_sizes
 from tickfold.runtime import materialize_step
 
 # Stands for the fold to leave out when a model learns from all training rows.
@@ -93,12 +93,9 @@ class Dataset:
         keep_class_shares: bool = False,
     ) -> Dataset:
         """Hold out a random test set, cut the rest by ``row_id`` into folds, stratified for classes, and store all."""
-        rows = with_random_split(rows, test_share, seed, stratified=keep_class_shares)
-        trains = F.col("split") == "train"
-        rows = RowOrder(rows.where(trains), stratified=classifies).with_fold(rows, n_folds)
-        rows = materialize_step(rows.withColumn("fold", F.when(trains, F.col("fold"))))
-        classes = np.array(sorted(class_sizes(rows.where(trains)))) if classifies else None
-        return cls(rows, n_features, classes, n_folds, seed)
+        rows, n_training = Division(test_share, n_folds, seed, keep_class_shares, classifies).apply(rows)
+        classes = np.array(sorted(n_training)) if classifies else None
+        return cls(materialize_step(rows), n_features, classes, n_folds, seed)
 
     @classmethod
     def whole(cls, rows: DataFrame, n_features: int, classifies: bool) -> Dataset:

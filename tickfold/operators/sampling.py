@@ -1,79 +1,201 @@
-"""Random splits and cross-validation folds of exact sizes, without sorting the table.
+"""Random splits and cross-validation folds of exact sizes, without sorting or shuffling the table.
 
-Rows are ordered by a unique number: their ``row_id``, or a one-to-one hash of it for a random
-order. Only the few order statistics at which one part ends and the next begins are searched for,
-on the key columns alone. Those cut points stay in a table with one row per class, so there may be
-any number of classes, and a retried task assigns every row alike.
+Rows are ordered by two unique numbers: a one-to-one hash of their ``row_id``, the draw, decides the
+split, and the id itself cuts the training rows into folds. Only the few values at which one part ends
+and the next begins are searched for. One radix histogram over both numbers narrows the brackets of all
+these cuts together, and a few passes over the key columns close them. A retried task assigns every
+row alike.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.functions.columns import exact_share, shuffle_key, uniform
 from tickfold.operators.grouped import Group
 from tickfold.operators.skew import broadcast_if_small
-from tickfold.runtime import materialize, task_count
+from tickfold.runtime import local_table
 
-# About what the cut points of one class, or one cut that is searched for, take in a broadcast.
+# A histogram has about this many cells along either number, but never fewer than the least radix for a bracket.
+CELLS_PER_PASS, _LEAST_RADIX = 2**16, 4
+# Before anything is known of the rows, draws are counted by so many leading bits.
+_FIRST_BITS = 10
+# About what one bracket takes in a broadcast.
 _BYTES_PER_CUT = 128
+_LEAST, _GREATEST = -(2**63), 2**63 - 1
 
 
-class RowOrder:
-    """Rows in ``row_id`` order or, given a ``seed``, in random order; class by class if ``stratified``."""
-
-    def __init__(self, rows: DataFrame, stratified: bool = False, seed: int | None = None):
-        self._stratum = (F.col("label") if stratified else F.lit(0)).cast("bigint")
-        self._key = F.col("row_id") if seed is None else shuffle_key(seed, "row_id")
-        keyed = rows.select("row_id", self._stratum.alias("_stratum"), self._key.alias("key"))
-        self._keyed = _with_range(keyed, task_count(rows.sparkSession, waves=4), evenly_spread=seed is not None)
-        sizes = F.count("*").alias("n"), F.min("row_id").alias("lowest")
-        # A class has at most a few ranges per task.
-        ranges = F.sort_array(F.collect_list(F.struct("range", "n"))).alias("ranges")
-        by_class = self._keyed.groupBy("_stratum", "range").agg(*sizes).groupBy("_stratum")
-        self._classes = by_class.agg(F.sum("n").alias("size"), F.min("lowest").alias("lowest"), ranges)
-        self._stratified = stratified
-
-    def with_split(self, rows: DataFrame, test_share: float) -> DataFrame:
-        """Add ``split``: 'test' for the first ceil(n * test_share) rows, shared out by class size, else 'train'."""
-        starts = holdout_quotas(self._classes, test_share).withColumn("starts", F.array("quota"))
-        parted = self._with_part(rows, starts, "split")
-        return parted.withColumn("split", F.when(F.col("split") == 0, "test").otherwise("train"))
-
-    def with_fold(self, rows: DataFrame, n_folds: int, name: str = "fold") -> DataFrame:
-        """Add consecutive folds, numbered from 0, whose sizes differ by at most one overall and within a class."""
-        if n_folds < 2:
+class Bracket(NamedTuple):
+    """The numbers from ``low`` to ``high``, held by at most ``n_rows`` rows. It is closed once the two are equal."""
+
+    low: int
+    high: int
+    n_rows: int
+
+
+# The brackets of each class, or of the class 0 that stands for all rows.
+Cuts = Mapping[int, list[Bracket]]
+
+
+@dataclass(frozen=True)
+class Division:
+    """How rows are divided: a ``test_share`` at random, and the others into ``n_folds``. Either may be left out.
+
+    Exactly ceil(n * test_share) rows are tested, and folds are runs of ids whose sizes differ by at most
+    one. A division by class does the same within each class of ``label``, which must not be null.
+    """
+
+    test_share: float | None = None
+    n_folds: int | None = None
+    seed: int = 42
+    split_by_class: bool = False
+    fold_by_class: bool = False
+
+    def __post_init__(self):
+        if self.n_folds is not None and self.n_folds < 2:
             raise ValueError("cross-validation needs at least two folds")
-        return self._with_part(rows, fold_starts(self._classes, n_folds), name)
-
-    def _with_part(self, rows: DataFrame, classes: DataFrame, name: str) -> DataFrame:
-        """Number each row's part, where a class's ``starts`` are the ranks at which its parts 1, 2, ... begin."""
-        # Walking through a class's ranges uses a rank up, until it is a place within one.
-        walk = "(at, next) -> if(at.place < at.n, at, struct(next.range, at.place - at.n AS place, next.n))"
-        holder = F.expr(f"aggregate(ranges, struct(0 AS range, start AS place, 0L AS n), {walk})")
-        cuts = classes.select("_stratum", "ranges", F.posexplode("starts").alias("cut_no", "start"))
-        wanted, size = cuts.select("_stratum", "cut_no", F.inline(F.array(holder))), 0
-        # Without classes there is only one cut per part.
-        if self._stratified:
-            wanted = materialize(wanted)
-            size = wanted.count() * _BYTES_PER_CUT
-        # Only the ranges that hold a cut are sorted.
-        matched = ["_stratum", "range"] if self._stratified else ["range"]
-        candidates = self._keyed.select(*matched, "key").join(broadcast_if_small(wanted, size), matched)
-        place = F.row_number().over(Window.partitionBy("_stratum", "cut_no").orderBy("key")) - 1
-        hits = candidates.withColumn("hit", place == F.col("place")).where("hit")
-        passed = F.size(F.filter("_cuts", lambda cut: cut <= self._key))
-        if self._stratified:
-            cuts = materialize(hits.groupBy("_stratum").agg(F.collect_list("key").alias("_cuts")))
-            cut = rows.withColumn("_stratum", self._stratum).join(broadcast_if_small(cuts, size), "_stratum", "left")
-        else:
-            keys = [key for (key,) in hits.select("key").collect()]
-            cut = rows.withColumn("_cuts", F.lit(keys).cast("array<bigint>"))
-        return cut.select(*rows.columns, F.greatest(passed, F.lit(0)).alias(name))
+        if self.test_share is not None:
+            exact_share(self.test_share)
+
+    def apply(self, rows: DataFrame, fold_name: str = "fold") -> tuple[DataFrame, dict[int, int]]:
+        """``rows`` with ``split`` ('train' or 'test') and a fold from 0 (null if tested), and the training rows' number.
+
+        That number is given for each class if folds go by class, and otherwise under the class 0.
+        """
+        draws, ids, n_training = self._cuts(rows)
+        added, trains = {}, F.lit(True)
+        if self.test_share:
+            trains = F.expr("exists(_draws, cut -> _draw >= cut[0])")
+            added["split"] = F.when(trains, "train").otherwise("test")
+        if self.n_folds:
+            added[fold_name] = F.when(trains, F.expr("size(filter(_ids, cut -> row_id >= cut[0]))"))
+        marked = self._with_brackets(rows, draws, ids).withColumns(added)
+        return marked.select(*dict.fromkeys([*rows.columns, *added])), n_training
+
+    def _cuts(self, rows: DataFrame) -> tuple[Cuts, Cuts, dict[int, int]]:
+        """The first training draw and the first id of each later fold, as closed brackets, and the training sizes."""
+        draws, ids, shifts = {}, {}, (64 - _FIRST_BITS, 0)
+        if self.test_share and not (self.split_by_class or self.fold_by_class):
+            draws = {0: [Bracket(_LEAST, _GREATEST, _GREATEST)]}
+        while True:
+            cells = self._histogram(rows, draws, ids, *shifts)
+            cells["trains"], cells["placed"] = True, cells["id_zone"] >= 0
+            if self.test_share:
+                draws = self._narrow_split(cells)
+            training = dict(_classes(cells[cells["trains"]], self.fold_by_class))
+            sizes = {label: int(own["n"].sum()) for label, own in training.items()}
+            if self.n_folds:
+                ids = self._narrow_folds(training, sizes, split_known=not _open(draws))
+            if not _open(draws) and not _open(ids):
+                return draws, ids, sizes
+            shifts = _shift(_open(draws), cells["label"].nunique()), _shift(_open(ids), len(_open(ids)))
+
+    def _histogram(self, rows: DataFrame, draws: Cuts, ids: Cuts, draw_shift: int, id_shift: int) -> pd.DataFrame:
+        """Count the rows by class and by where their two numbers lie: between which brackets, or in which part of one.
+
+        Rows are told apart by id only if this pass settles that they train. Others have the ``id_zone`` -1.
+        """
+
+        def cell(number: str, brackets: str, shift: int) -> tuple[str, str]:
+            zone = f"aggregate({brackets}, 0, (zone, b) -> zone + int({number} >= b[0]) + int({number} > b[1]))"
+            inside = f"exists({brackets}, b -> {number} >= b[0] AND {number} <= b[1])"
+            return zone, f"if({inside}, shiftright({number}, {shift}), 0)"
+
+        (draw_zone, draw_digit), (id_zone, id_digit) = cell("_draw", "_draws", draw_shift), cell("_id", "_ids", id_shift)
+        placed = f"draw_zone > {int(draw_shift > 0)}" if self.test_share else "true"
+        keys = {
+            "label": "bigint(label)" if self.split_by_class or self.fold_by_class else "0L",
+            "draw_digit": draw_digit,
+            "id_zone": f"if({placed}, {id_zone}, -1)",
+            "id_digit": f"if({placed}, {id_digit}, 0)",
+        }
+        keyed = self._with_brackets(rows, draws, ids).selectExpr("*", "bigint(row_id) _id", f"{draw_zone} draw_zone")
+        keyed = keyed.selectExpr("_draw", "_id", "draw_zone", *(f"{value} {name}" for name, value in keys.items()))
+        ends = (F.expr(f"{end}(_{number}) {end}_{number}") for end in ("min", "max") for number in ("draw", "id"))
+        return keyed.groupBy("draw_zone", *keys).agg(F.count("*").alias("n"), *ends).toArrow().to_pandas()
+
+    def _narrow_split(self, cells: pd.DataFrame) -> Cuts:
+        """Bracket each class's first training draw, and mark the cells that may train and those that surely do."""
+        classes, draws = dict(_classes(cells, self.split_by_class)), {}
+        quotas = holdout_quotas({label: int(own["n"].sum()) for label, own in classes.items()}, self.test_share)
+        may, must = np.zeros((2, len(cells)), bool)
+        for label, own in classes.items():
+            draws[label] = _Ranking.of(own, "draw").brackets([quotas[label]])
+            for cut in draws[label]:
+                may[own["index"]], must[own["index"]] = own["min_draw"] >= cut.low, own["min_draw"] >= cut.high
+        cells["trains"], cells["placed"] = may, cells["placed"] & must
+        return draws
+
+    def _narrow_folds(self, training: Mapping[int, np.ndarray], sizes: Mapping[int, int], split_known: bool) -> Cuts:
+        """Bracket the ids at which folds begin. Every row that is not yet placed widens a bracket by one."""
+        by_first_id = sorted(training, key=lambda label: training[label]["min_id"].min())
+        starts, ids = fold_starts({label: sizes[label] for label in by_first_id}, self.n_folds), {}
+        for label, own in training.items():
+            placed, folds = _Ranking.of(own[own["placed"]], "id"), range(1, self.n_folds)
+            n_unplaced, ends = sizes[label] - placed.n_rows, (int(own["min_id"].min()), int(own["max_id"].max()))
+            if split_known and not n_unplaced:
+                ids[label] = placed.brackets(starts[label])
+            elif split_known and sizes[label] == 1:
+                ids[label] = [Bracket(*ends, 1) for start in starts[label] if start == 0]
+            else:
+                least, most = placed.n_rows // self.n_folds, math.ceil(sizes[label] / self.n_folds)
+                ids[label] = [placed.span(fold * least - n_unplaced - 1, fold * most, ends, n_unplaced) for fold in folds]
+        return ids
+
+    def _with_brackets(self, rows: DataFrame, draws: Cuts, ids: Cuts) -> DataFrame:
+        """Add each row's ``_draw``, and the ends of its class's brackets as ``_draws`` and ``_ids``."""
+        rows, kind = rows.withColumn("_draw", shuffle_key(self.seed, "row_id")), "array<array<bigint>>"
+        for name, cuts, by_class in (("_draws", draws, self.split_by_class), ("_ids", ids, self.fold_by_class)):
+            ends = {label: [[low, high] for low, high, _ in brackets] for label, brackets in cuts.items()}
+            if by_class and ends:
+                table = local_table(rows.sparkSession, ends.items(), f"_label bigint, {name} {kind}")
+                table = broadcast_if_small(table, sum(len(own) + 1 for own in ends.values()) * _BYTES_PER_CUT)
+                rows = rows.join(table, F.col("label").cast("bigint") == F.col("_label"), "left").drop("_label")
+                rows = rows.withColumn(name, F.coalesce(name, _constant([], kind)))
+            else:
+                rows = rows.withColumn(name, _constant(ends.get(0, []), kind))
+        return rows
+
+
+class _Ranking(NamedTuple):
+    """Ascending cells of a histogram along one number, with the count of rows ``before`` each and after the last."""
+
+    low: np.ndarray
+    high: np.ndarray
+    before: np.ndarray
+
+    @classmethod
+    def of(cls, cells: np.ndarray, number: str) -> _Ranking:
+        cells = cells[np.argsort(cells[f"min_{number}"])]
+        zone, digit, is_first = cells[f"{number}_zone"], cells[f"{number}_digit"], np.ones(len(cells) + 1, bool)
+        is_first[1:-1] = (zone[1:] != zone[:-1]) | (digit[1:] != digit[:-1])
+        bounds, reached = np.flatnonzero(is_first), np.cumulative_sum(cells["n"], include_initial=True)
+        high = np.maximum.accumulate(cells[f"max_{number}"])
+        return cls(cells[f"min_{number}"][bounds[:-1]], high[bounds[1:] - 1], reached[bounds])
+
+    @property
+    def n_rows(self) -> int:
+        return int(self.before[-1])
+
+    def brackets(self, ranks: list[int]) -> list[Bracket]:
+        """Around the row of each rank that there is. The first row of a cell is known, and closes its bracket."""
+        spans = ((rank, self.span(rank, rank)) for rank in ranks if rank < self.n_rows)
+        return [Bracket(span.low, span.low, 1) if rank in self.before else span for rank, span in spans]
+
+    def span(self, first: int, last: int, ends: tuple[int, int] = (_LEAST, _GREATEST), n_more: int = 0) -> Bracket:
+        """Around the rows from one rank to another and ``n_more``. A rank that there is not reaches to the ``ends``."""
+        start, stop = np.searchsorted(self.before, [first, last], "right") - 1
+        low, high = self.low[start] if first >= 0 else ends[0], self.high[stop] if last < self.n_rows else ends[1]
+        n_rows = self.before.take(stop + 1, mode="clip") - self.before[max(start, 0)]
+        return Bracket(int(low), int(high), int(n_rows) + n_more)
 
 
 def with_random_split(rows: DataFrame, test_share: float = 0.2, seed: int = 42, stratified: bool = False) -> DataFrame:
@@ -81,7 +203,12 @@ def with_random_split(rows: DataFrame, test_share: float = 0.2, seed: int = 42,
 
     A ``stratified`` draw keeps every class of ``label`` at its share.
     """
-    return RowOrder(rows, stratified, seed).with_split(rows, test_share)
+    return Division(test_share, seed=seed, split_by_class=stratified).apply(rows)[0]
+
+
+def with_folds(rows: DataFrame, n_folds: int, name: str = "fold", stratified: bool = False) -> DataFrame:
+    """Add folds of consecutive ids, from 0, whose sizes differ by at most one, if ``stratified`` also within a class."""
+    return Division(n_folds=n_folds, fold_by_class=stratified).apply(rows, name)[0]
 
 
 def class_sizes(rows: DataFrame) -> dict[int, int]:
@@ -89,28 +216,24 @@ def class_sizes(rows: DataFrame) -> dict[int, int]:
     return dict(rows.groupBy("label").count().collect())
 
 
-def holdout_quotas(classes: DataFrame, test_share: float) -> DataFrame:
-    """Add each class's ``quota`` of ceil(n * test_share) test rows by largest remainder, lower ``_stratum`` first."""
-    share, everything = exact_share(test_share), Window.partitionBy()
-    n_test = f"(total * {share.numerator} + {share.denominator - 1}) div {share.denominator}"
-    due = f"cast({n_test} AS decimal(18)) * cast(size AS decimal(18))"
-    counted = classes.withColumn("total", F.sum("size").over(everything))
-    counted = counted.withColumn("quota", F.expr(f"{due} div total"))
-    place = F.row_number().over(everything.orderBy(F.expr(f"{due} % total").desc(), "_stratum"))
-    spare = F.expr(n_test) - F.sum("quota").over(everything)
-    return counted.withColumn("quota", F.col("quota") + (place <= spare).cast("int")).drop("total")
+def holdout_quotas(sizes: Mapping[int, int], test_share: float) -> dict[int, int]:
+    """Share ceil(n * test_share) test rows among classes of these sizes by largest remainder, lower labels first."""
+    total = sum(sizes.values())
+    n_test = math.ceil(total * exact_share(test_share))
+    quotas = {label: n_test * size // total for label, size in sizes.items()}
+    by_claim = sorted(sizes, key=lambda label: (-(n_test * sizes[label] % total), label))
+    return quotas | {label: quotas[label] + 1 for label in by_claim[: n_test - sum(quotas.values())]}
 
 
-def fold_starts(classes: DataFrame, n_folds: int) -> DataFrame:
-    """Add where each class's later folds begin, if the classes, by ``lowest`` id, are dealt to the folds in turn."""
-    last = F.sum("size").over(Window.orderBy("lowest"))
+def fold_starts(sizes: Mapping[int, int], n_folds: int) -> dict[int, list[int]]:
+    """The ranks at which each class's later folds begin, if the classes, in this order, are dealt out in turn."""
 
-    def in_earlier_folds(dealt: str) -> str:
-        return f"(({dealt}) div {n_folds} * fold + least(({dealt}) % {n_folds}, fold))"
+    def in_earlier_folds(n_dealt: int) -> np.ndarray:
+        folds = np.arange(1, n_folds)
+        return n_dealt // n_folds * folds + np.minimum(n_dealt % n_folds, folds)
 
-    own = f"{in_earlier_folds('last')} - {in_earlier_folds('last - size')}"
-    starts = F.expr(f"transform(sequence(1, {n_folds - 1}), fold -> {own})")
-    return classes.withColumn("last", last).withColumn("starts", starts).drop("last")
+    ends = zip(sizes.items(), np.cumsum(list(sizes.values())))
+    return {label: (in_earlier_folds(end) - in_earlier_folds(end - size)).tolist() for (label, size), end in ends}
 
 
 def bounded_sample(rows: DataFrame, identity: str, n_rows: int, size: int, seed: int) -> Group:
@@ -120,10 +243,23 @@ def bounded_sample(rows: DataFrame, identity: str, n_rows: int, size: int, seed:
     return Group(drawn.orderBy("_draw", identity).limit(size).drop("_draw").toArrow())
 
 
-def _with_range(keyed: DataFrame, n_ranges: int, evenly_spread: bool) -> DataFrame:
-    """Add ``range``, which cuts the keys into about ``n_ranges`` ordered runs of similar length."""
-    if evenly_spread:
-        return keyed.withColumn("range", F.shiftright("key", 65 - n_ranges.bit_length()).cast("int"))
-    quantiles = keyed.approxQuantile("key", [step / n_ranges for step in range(1, n_ranges)], 0.25 / n_ranges)
-    buckets = Bucketizer(splits=[-math.inf, *sorted({0.0, *quantiles}), math.inf], inputCol="key", outputCol="range")
-    return buckets.transform(keyed).withColumn("range", F.col("range").cast("int"))
+def _classes(cells: pd.DataFrame, by_class: bool) -> Iterator[tuple[int, np.ndarray]]:
+    """The cells of each class as records, or all of them under the class 0."""
+    records = cells.sort_values("label").to_records()
+    labels, firsts = np.unique(records["label"] * by_class, return_index=True)
+    return zip(labels.tolist(), np.split(records.view(np.ndarray), firsts[1:]))
+
+
+def _open(cuts: Cuts) -> list[Bracket]:
+    return [bracket for brackets in cuts.values() for bracket in set(brackets) if bracket.low < bracket.high]
+
+
+def _shift(brackets: list[Bracket], n_sharing: int) -> int:
+    """How many low bits a histogram ignores, so that ``n_sharing`` brackets like these stay within its cells."""
+    radix = max(CELLS_PER_PASS // max(n_sharing, 1), _LEAST_RADIX)
+    widths = (high - low for low, high, n_rows in brackets if n_rows > radix)
+    return (max(widths, default=0) // radix).bit_length()
+
+
+def _constant(ends: list[list[int]], kind: str) -> Column:
+    return F.from_json(F.lit(str(ends)), kind)

@@ -110,8 +110,8 @@ def stratified_split(spark: SparkSession, data_dir: str, *, test_share: float =
 def stratified_folds(spark: SparkSession, data_dir: str, *, n_folds: int = 5) -> DataFrame:
     """Unshuffled cross-validation folds of the labelled specimens, both plain and stratified by class."""
     rows = _known_labels(spark, data_dir, SPECIMENS)
-    plain = sampling.RowOrder(rows).with_fold(rows, n_folds, "plain_fold")
-    return sampling.RowOrder(rows, stratified=True).with_fold(plain, n_folds, "stratified_fold")
+    plain = sampling.with_folds(rows, n_folds, "plain_fold")
+    return sampling.with_folds(plain, n_folds, "stratified_fold", stratified=True)
 
 
 def _known_labels(spark: SparkSession, data_dir: str, table: LabelledTable) -> DataFrame:
