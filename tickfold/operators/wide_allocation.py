@@ -23,7 +23,7 @@ from tickfold.operators.passes import sum_vectors
 from tickfold.operators.problems import SETTINGS, SOLUTION_COLUMNS, Estimation, pose
 from tickfold.operators.risk import condensed
 from tickfold.operators.skew import with_rank
-from tickfold.runtime import cached, core_count, materialize, materialize_step, task_count
+from tickfold.runtime import cached, core_count, materialize, materialize_step, replace_step, task_count
 
 # Most searches take 5 to 30 steps. One that has not ended after this many fails the job.
 MAX_STEPS = 500
@@ -57,7 +57,7 @@ def solve_wide(panel: Panel, n_blocks: int, estimation: Estimation) -> DataFrame
         while not searches.where(~F.col("done")).isEmpty():
             if (steps := steps + 1) > MAX_STEPS:
                 raise RuntimeError("the weights of a large group did not settle within the step limit")
-            searches = materialize_step(_advanced(blocks, searches))
+            searches = replace_step(searches, _advanced(blocks, searches))
         solved = blocks.apply(searches, _solution, SOLUTION_COLUMNS).drop("block")
         if n_riskless:
             solved = solved.union(_best_first(blocks, rankings).select(solved.columns))

@@ -23,7 +23,8 @@ TASK_LIMITS = {
     "membersPerBlock": 512,
     "symbolsPerTile": 4096,
     "rowsPerShard": 131_072,
-    "rowsPerRegion": 32_768,
+    "regionBytes": 32 * 2**20,
+    "waveBytesPerCore": 4 * 2**30,
 }
 
 
@@ -90,7 +91,27 @@ def materialize_step(rows: DataFrame) -> DataFrame:
     shared_folder(rows.sparkSession)
     path = f"{rows.sparkSession.sparkContext.getCheckpointDir()}/steps/{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored._step_folder = path
+    return stored
+
+
+def release_step(step: DataFrame | None) -> None:
+    """Remove the table that :func:`materialize_step` made for ``step``, once nothing will read it again.
+
+    Any other DataFrame, even one derived from a step, is left alone.
+    """
+    if step is not None and (path := vars(step).pop("_step_folder", None)):
+        context = step.sparkSession.sparkContext
+        place = context._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(context._jsc.hadoopConfiguration()).delete(place, True)
+
+
+def replace_step(earlier: DataFrame, rows: DataFrame) -> DataFrame:
+    """Store the next state of a loop, and release the ``earlier`` one that it supersedes."""
+    stored = materialize_step(rows)
+    release_step(earlier)
+    return stored
 
 
 @contextmanager
