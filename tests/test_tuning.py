@@ -163,7 +163,7 @@ def test_models_learn_across_many_tasks_from_training_rows_alone(spark):
         (NetworkSearch, {"hidden": [(20,)], "learning_rate": [0.02], "max_epochs": [60]}),
         (SvmSearch, {"kernel": ["linear", "radial"]}),
     ]
-    with task_limits(spark, rowsPerRegion=400, rowsPerShard=900):
+    with task_limits(spark, regionBytes=8000, rowsPerShard=900):
         choices = [(search, labels) for labels in (inside, inside ^ tested) for search in searches]
         plain, spoiled = np.split(np.array(concurrently(spark, predictions, choices)), 2)
     linear, *curved = (plain == inside)[:, tested].mean(axis=1)

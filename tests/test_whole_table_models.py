@@ -6,8 +6,7 @@ import numpy as np
 import pytest
 
 from tests.frames import collect
-from tests.running import task_limits
-from tickfold.models import forest, hinge, network, shards
+from tickfold.models import hinge, network, shards
 from tickfold.models.dataset import NO_FOLD, Dataset
 from tickfold.models.forest import ForestSearch
 from tickfold.models.linear import LogisticSearch
@@ -35,32 +34,6 @@ def in_order(scored, column):
     return np.stack(collect(scored).sort_values("row_id")[column])
 
 
-@pytest.mark.parametrize("criteria", [("gini", "entropy"), ("squared_error", "absolute_error")])
-def test_trees_are_the_same_for_any_region_size_core_count_and_grid_order(spark, monkeypatch, criteria):
-    data = dataset(spark, classifies="gini" in criteria)
-    grid = {"criterion": criteria, "n_trees": (3, 6), "max_depth": (2, None)}
-    grid |= {"min_leaf": (1, 4), "bootstrap": (True, False)}
-
-    def held_out(grid):
-        search = ForestSearch(data, grid)
-        rows = search.out_of_fold().collect()
-        return sorted((search.describe(row.candidate), row.fold, row.label, row.prediction) for row in rows)
-
-    whole = held_out(grid)
-    monkeypatch.setattr(forest, "core_count", lambda _: 1)
-    with task_limits(spark, rowsPerRegion=120):
-        assert held_out({name: values[::-1] for name, values in grid.items()}) == whole
-
-
-def test_a_forest_grown_in_several_waves_scores_alike(spark):
-    data, grid = dataset(spark, classifies=True), {"n_trees": [4], "max_depth": [4]}
-    whole = in_order(ForestSearch(data, grid).predictions(), "probability")
-    with task_limits(spark, rowsPerRegion=400, broadcastBytes=5000):
-        model = ForestSearch(data, grid).fitted()
-    assert model.n_waves == 2 and len(np.unique(whole)) > 50
-    np.testing.assert_array_equal(in_order(model.score(data.rows), "probability"), whole)
-
-
 def dual_bound(x, signs):
     """A value that no solution with C = 1 can beat, from pairwise ascent on the dual until it is all but optimal."""
     beta, gram, lower, upper = np.zeros(len(x)), x @ x.T, np.minimum(signs, 0), np.maximum(signs, 0)

@@ -164,10 +164,13 @@ class Growth(NamedTuple):
         unit = (labels[1] - labels[0]) / 2 ** (58 - n_rows.bit_length())
         return cls(settings, edges.shape[1], orders, labels[0], unit or 1.0)
 
+    def responses(self, targets: np.ndarray) -> np.ndarray:
+        """Targets in whole units."""
+        return np.rint((targets - self.origin) / self.unit).astype(np.int64)
+
     def amounts(self, targets: np.ndarray, row: np.ndarray, weight: np.ndarray) -> np.ndarray:
         """The amounts of a :class:`Level` that draws each ``row`` of ``targets`` so often."""
-        responses = np.rint((targets - self.origin) / self.unit).astype(np.int64)
-        return np.vstack([weight, weight * responses.take(row, axis=1)])
+        return np.vstack([weight, weight * self.responses(targets).take(row, axis=1)])
 
     def features(self, keys: np.ndarray) -> np.ndarray:
         """The order in which each node tries the features."""

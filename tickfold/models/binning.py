@@ -12,67 +12,73 @@ from pyspark.sql import functions as F
 from tickfold.functions.columns import shuffle_key
 from tickfold.models.dataset import NO_FOLD, Dataset, TrainingSide
 from tickfold.operators.grouped import Columns, Group, with_computed
+from tickfold.operators.quantiles import order_statistics
 from tickfold.operators.records import pack
-from tickfold.operators.skew import with_running_total
 from tickfold.runtime import materialize, spread
 
 MISSING = 255
+# The votes of so many trees add up exactly in a :attr:`Binning.vote_type`.
+MOST_VOTES = 4095
 
 
 class Binning(NamedTuple):
-    """The upper ``edges`` of each feature's bins, padded with infinity, and the quantile ``levels`` of the label."""
+    """The upper ``edges`` of each feature's bins, padded with infinity, and quantiles of the label, its ``levels``."""
 
     side: TrainingSide
     edges: np.ndarray
     levels: np.ndarray
 
     @classmethod
-    def of(cls, data: Dataset, n_bins: int, n_levels: int) -> Binning:
+    def of(cls, data: Dataset, n_bins: int) -> Binning:
         """Bin each distinct value by the middle of its ranks, so that a frequent one has a bin to itself."""
         if not 2 <= n_bins <= MISSING:
             raise ValueError(f"a feature needs from 2 to {MISSING} bins")
-        cells = F.posexplode(F.concat("features", F.array(F.col("label").cast("double")))).alias("place", "value")
-        counts = data.training_rows().select(cells).dropna().groupBy("place", "value").count()
-        ranked = with_running_total(counts, ["place"], ["value"], F.col("count"), "reached")
-        per_rank = np.append(np.full(data.n_features, n_bins), n_levels) / np.maximum(data.n_known, 1)
-        place = F.floor((F.col("reached") - F.col("count") / 2) * F.get(F.lit(per_rank), "place"))
-        tops = ranked.groupBy("place", place.alias("bin")).agg(F.max("value").alias("top")).toArrow().sort_by("top")
-        *edges, levels = (Group(tops)["top"][Group(tops)["place"] == place] for place in range(data.n_features + 1))
-        edges = [np.pad(own[:-1], (0, n_bins - len(own[:-1])), constant_values=np.inf) for own in edges]
+        rows = data.training_rows().select(F.array_append("features", F.col("label").cast("double")).alias("values"))
+        bounds = [n * np.arange(1, n_bins if n else 1) / n_bins for n in data.n_known]
+        found, tops = order_statistics(rows, [own.astype(int) for own in bounds]), []
+        for n, bound, (value, n_less, n_equal) in zip(data.n_known, bounds, found):
+            ends_bin = n_less + n_equal / 2 < bound
+            n_below = n_less + ends_bin * n_equal
+            tops.append(np.unique(np.where(ends_bin, value, np.nextafter(value, -np.inf))[n_below % max(n, 1) > 0]))
+        edges = [np.pad(own, (0, n_bins - len(own)), constant_values=np.inf) for own in tops[:-1]]
         side = data.sides[NO_FOLD]
-        return cls(side, np.array(edges), np.union1d(side.label_range, levels))
+        return cls(side, np.array(edges), np.union1d(side.label_range, found[-1].value))
 
     @property
     def layout(self) -> np.dtype:
         """A packed row."""
-        fields = [("number", "i8"), ("draw", "u8"), ("label", "f8"), ("fold", "i2")]
-        return np.dtype([*fields, ("bins", "u1", (len(self.edges),))])
+        label = ("label", "f8" if self.side.classes is None else "i4")
+        return np.dtype([("number", "i8"), label, ("fold", "i2"), ("draw", "u4"), ("bins", "u1", (len(self.edges),))])
 
     @property
     def n_targets(self) -> int:
         """How many values a node holds."""
         return 1 if self.side.classes is None else max(len(self.side.classes) - 1, 1)
 
+    @property
+    def vote_type(self) -> str:
+        """The whole numbers in which votes travel."""
+        return "i8" if self.side.classes is None else "u4"
+
+    @property
+    def vote_bits(self) -> int:
+        """The binary places of a vote: 20 for a chance, and for a value those that give the largest label 40 bits."""
+        return 20 if self.side.classes is not None else 40 - math.frexp(max(map(abs, self.side.label_range)))[1]
+
     def bins(self, x: np.ndarray) -> np.ndarray:
         """The bin of every cell, or :data:`MISSING`."""
         found = np.column_stack([np.searchsorted(edges, column) for edges, column in zip(self.edges, x.T)])
         return np.where(np.isnan(x), MISSING, found).astype(np.uint8)
 
-    def level_of(self, labels: np.ndarray) -> np.ndarray:
-        """The place of the level nearest to each label."""
-        return np.searchsorted(self.levels[:-1] / 2 + self.levels[1:] / 2, labels)
-
-    def targets(self, labels: np.ndarray, criterion: str) -> np.ndarray:
-        """What trees learn, one line per target. Medians are taken over levels, which a histogram can count."""
-        if self.side.classes is not None:
-            return labels == (self.side.classes[1:, None] if len(self.side.classes) > 1 else np.array([[np.nan]]))
-        return (self.levels[self.level_of(labels)] if criterion == "absolute_error" else labels)[None]
+    def targets(self, labels: np.ndarray) -> np.ndarray:
+        """What trees learn, one line per target."""
+        if self.side.classes is None:
+            return labels[None]
+        return labels == (self.side.classes[1:, None] if len(self.side.classes) > 1 else np.array([[np.nan]]))
 
     def summable(self, values: np.ndarray) -> np.ndarray:
-        """Node values rounded to 40 bits, so that the votes of thousands of trees add up exactly in any order."""
-        largest = 1.0 if self.side.classes is not None else max(map(abs, self.side.label_range))
-        shift = 40 - math.frexp(largest)[1]
-        return np.ldexp(np.rint(np.ldexp(values, shift)), -shift)
+        """Node values rounded to the places of a vote, so that those of many trees add up exactly in any order."""
+        return np.ldexp(np.rint(np.ldexp(values, self.vote_bits)), -self.vote_bits)
 
     def packed(self, rows: DataFrame, seed: int | None = None) -> DataFrame:
         """Store ``rows`` with a ``_number`` and their ``_packed`` form in place of the features.

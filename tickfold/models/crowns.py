@@ -15,12 +15,14 @@ from typing import NamedTuple
 import numpy as np
 
 from tickfold.kernels.hashing import scramble
-from tickfold.kernels.trees import Growth, Level, Trees, child_keys, tally
+from tickfold.kernels.trees import Growth, Level, Trees, child_keys
 from tickfold.models.binning import Binning
 from tickfold.models.forest_grid import Pruning
 
 # A node is to try its first features, or all the others as those failed, or is settled, or is left to a region.
 OPEN, RETRIED, SETTLED, BUD = range(4)
+# A label, in whole units, at which an open node's histograms begin a further bracket.
+FENCE = np.dtype([("node", "i8"), ("fence", "i8")])
 # Trees are handled together until their rows add up to about this many, which keeps the work in the processor's cache.
 _ROWS_TOGETHER = 200_000
 # The chances that a bootstrap of many rows draws one of them at most 0, 1, 2... times, in 65,536ths.
@@ -35,27 +37,47 @@ class Branches(NamedTuple):
 
 
 class Crown(NamedTuple):
-    """The upper nodes of some ``trees``, each with its random key, the ``root`` above it, a state and a region."""
+    """The upper nodes of some ``trees``, each with its random key, the ``root`` above it, a state and a region.
+
+    Open nodes that are closing in on their medians have ``fences``.
+    """
 
     trees: Trees
     keys: np.ndarray
     root: np.ndarray
     state: np.ndarray
     region: np.ndarray
+    fences: np.ndarray = np.zeros(0, FENCE)
 
     @classmethod
-    def of_roots(cls, numbers: range, seed: int, n_targets: int, state: int) -> Crown:
+    def of_roots(cls, numbers: Sequence[int], seed: int, n_targets: int, n_rows: int, state: int) -> Crown:
         """The bare roots of the trees with these numbers."""
         keys = scramble(scramble(np.array([seed]).astype(np.uint64)) ^ scramble(np.array(numbers, np.uint64) + 1))
         zeros = np.zeros(len(numbers), int)
-        return cls(_leaves(0, zeros, zeros, n_targets), keys, np.arange(len(numbers)), zeros + state, zeros - 1)
+        return cls(_leaves(0, zeros + n_rows, zeros, n_targets), keys, np.arange(len(keys)), zeros + state, zeros - 1)
 
     def open_nodes(self) -> np.ndarray:
         """The nodes that wait for a histogram."""
         return np.flatnonzero(self.state < SETTLED)
 
-    def extended(self, found: np.ndarray, growth: Growth, region_rows: int) -> Crown:
-        """The crown one step on, given the :meth:`Histograms.findings` for its open nodes."""
+    def parents_and_heirs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's parent, a root being its own, and its larger child, or -1 if it has none."""
+        trees, parent, split = self.trees, np.arange(len(self.keys)), np.flatnonzero(~self.trees.is_leaf())
+        parent[trees.left[split]] = parent[trees.right[split]] = split
+        larger = np.where(trees.size[trees.left] >= trees.size[trees.right], trees.left, trees.right)
+        return parent, np.where(trees.is_leaf(), -1, larger)
+
+    def paths(self) -> list[tuple[tuple[int, ...], tuple[int, ...]]]:
+        """The way from its root to each node: the features with the turns taken at them, and the cuts."""
+        paths = [((), ())] * len(self.keys)
+        for node, (feature, cut, *children) in enumerate(np.column_stack(self.trees[:4]).tolist()):
+            for turn, child in enumerate(children):
+                if child != node:
+                    paths[child] = (*paths[node][0], feature, turn), (*paths[node][1], cut)
+        return paths
+
+    def extended(self, found: np.ndarray, fences: np.ndarray, growth: Growth, bud_rows: int) -> Crown:
+        """The crown one pass on, given what was ``found`` for some open nodes and new ``fences`` for the others."""
         found = found[np.argsort(found["node"])]
         split = found[found["n_left"] > 0]
         parents, first = split["node"], len(self.keys)
@@ -65,22 +87,15 @@ class Crown(NamedTuple):
         trees.value[found["node"]], trees.size[found["node"]] = found["value"], found["size"]
         trees.feature[parents], trees.threshold[parents] = split["feature"], split["cut"]
         trees.left[parents], trees.right[parents] = np.split(first + np.arange(len(size)), 2)
-        # An open node without findings is a root whose bootstrap drew nothing.
+        # An open node without findings or fences is a root whose bootstrap drew nothing.
         state = np.where(self.state < SETTLED, BUD, self.state)
+        state[fences["node"]] = self.state[fences["node"]]
         state[found["node"]] = np.where(found["retry"], RETRIED, SETTLED)
-        new_state = np.where((size > region_rows) | (depth >= growth.settings.depth_limit()), OPEN, BUD)
+        new_state = np.where((size > bud_rows) | (depth >= growth.settings.depth_limit()), OPEN, BUD)
         keys = np.append(self.keys, child_keys(self.keys[parents]))
         root = np.append(self.root, np.tile(self.root[parents], 2))
-        return Crown(trees, keys, root, np.append(state, new_state), np.full(len(keys), -1))
-
-    def dealt(self, rows_before: int, region_rows: int) -> tuple[Crown, int]:
-        """The crown with its buds dealt into regions tree by tree, and the count of rows dealt so far."""
-        buds = np.flatnonzero(self.state == BUD)
-        buds = buds[np.argsort(self.root[buds], kind="stable")]
-        starts = rows_before + np.cumulative_sum(self.trees.size[buds], include_initial=True)
-        region = self.region.copy()
-        region[buds] = starts[:-1] // region_rows
-        return self._replace(region=region), int(starts[-1])
+        fences = np.concatenate([self.fences[state[self.fences["node"]] < SETTLED], fences])
+        return Crown(trees, keys, root, np.append(state, new_state), np.full(len(keys), -1), fences)
 
     def arrivals(
         self, x: np.ndarray, wanted: np.ndarray, draws: np.ndarray | None = None
@@ -107,7 +122,7 @@ class Crown(NamedTuple):
         self, region: int, growth: Growth, binning: Binning, x: np.ndarray, rows: np.ndarray
     ) -> Iterator[Branches]:
         """Grow the buds of a region from its packed ``rows``, which ascend by label, and their bins ``x``."""
-        by_feature, targets = np.ascontiguousarray(x.T), binning.targets(rows["label"], growth.settings.criterion)
+        by_feature, targets = np.ascontiguousarray(x.T), binning.targets(rows["label"])
         for nodes, row, weight in self.arrivals(x, self.region == region, bootstrap_draws(growth, rows)):
             order = np.argsort(nodes, kind="stable")
             starts = np.flatnonzero(np.diff(nodes[order], prepend=-1))
@@ -134,67 +149,6 @@ class Crown(NamedTuple):
         return votes.transpose(2, 0, 1)
 
 
-class Histograms:
-    """The histograms of a crown's open nodes. A cell is numbered by node, feature draw, label level and bin."""
-
-    def __init__(self, crown: Crown, growth: Growth, binning: Binning):
-        self._crown, self._growth, self._binning, self._nodes = crown, growth, binning, crown.open_nodes()
-        self._n_features = len(binning.edges)
-        self._n_levels = len(binning.levels) if growth.settings.criterion == "absolute_error" else 1
-        self._first_draws = growth.settings.features_per_split(self._n_features)
-        self.cells_per_node = self._n_features * self._n_levels * growth.n_bins
-        self.layout = np.dtype([("cell", "i8"), ("sums", "i8", (binning.n_targets + 2,))])
-        whole_numbers = [(name, "i8") for name in ("node", "size", "n_left", "feature", "cut", "retry")]
-        self.finding = np.dtype([*whole_numbers, ("value", "f8", (binning.n_targets,))])
-
-    def of_rows(self, x: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
-        """The filled cells for some packed training ``rows`` with the bins ``x``: their count, weight and responses."""
-        crown, growth, labels = self._crown, self._growth, rows["label"]
-        targets, features = self._binning.targets(labels, growth.settings.criterion), growth.features(crown.keys)
-        levels = self._binning.level_of(labels) if self._n_levels > 1 else np.zeros(len(rows), int)
-        places, per_draw = np.cumsum(crown.state < SETTLED) - 1, self._n_levels * growth.n_bins
-        for state, draws in ((OPEN, range(self._first_draws)), (RETRIED, range(self._first_draws, self._n_features))):
-            for nodes, row, weight in crown.arrivals(x, crown.state == state, bootstrap_draws(growth, rows)):
-                amounts, starts = [1, *growth.amounts(targets, row, weight)], row * self._n_features
-                first_cells = places[nodes] * per_draw + levels[row] * growth.n_bins
-                for draw in draws:
-                    bins = x.ravel()[starts + features[:, draw][nodes]]
-                    cells, sums = tally(first_cells + bins, len(self._nodes) * per_draw, amounts)
-                    place, within = np.divmod(cells, per_draw)
-                    yield self._cells(place * self.cells_per_node + draw * per_draw + within, sums)
-
-    def merged(self, *parts: np.ndarray) -> np.ndarray:
-        """Each cell of the parts once, in ascending order."""
-        cells = np.concatenate(parts)
-        return self._cells(*tally(cells["cell"], len(self._nodes) * self.cells_per_node, list(cells["sums"].T)))
-
-    def findings(self, cells: np.ndarray) -> np.ndarray:
-        """The size, value and split of the nodes whose merged ``cells`` are all given. No split leaves none left."""
-        crown, growth = self._crown, self._growth
-        trials, size = np.unique(cells["cell"] // (self._n_levels * growth.n_bins), return_counts=True)
-        node, draw = self._nodes[trials // self._n_features], trials % self._n_features
-        counts, bins = cells["sums"][:, 0], cells["cell"] % growth.n_bins
-        level = Level(size, np.arange(len(cells)), np.ascontiguousarray(cells["sums"][:, 1:].T))
-        totals, n_rows = level.totals(level.amounts), level.totals(counts)
-        merit, cut = growth.best_cuts(level, totals, bins, counts)
-        allowed, retried = growth.may_split(n_rows, crown.trees.depth[node], totals), draw >= self._first_draws
-        merit = allowed * np.where(retried, merit > 0, merit)
-
-        found = np.zeros(len(trials), self.finding)
-        found["node"], found["size"], found["cut"] = node, n_rows, cut
-        found["feature"] = growth.features(crown.keys[node])[np.arange(len(node)), draw]
-        found["n_left"] = (merit > 0) * level.totals(counts * (bins <= level.per_row(cut)))
-        found["retry"] = allowed & (merit == 0) & ~retried & (self._first_draws < self._n_features)
-        found["value"] = self._binning.summable(growth.values(level, totals))
-        best_first = np.lexsort((-merit, node))
-        return found[best_first[np.diff(node, prepend=-1) > 0]]
-
-    def _cells(self, numbers: np.ndarray, sums: list[np.ndarray]) -> np.ndarray:
-        cells = np.empty(len(numbers), self.layout)
-        cells["cell"], cells["sums"] = numbers, np.column_stack(sums)
-        return cells
-
-
 def bootstrap_draws(growth: Growth, rows: np.ndarray) -> np.ndarray | None:
     """The random numbers of packed rows, if the trees resample them."""
     return np.ascontiguousarray(rows["draw"]) if growth.settings.bootstrap else None

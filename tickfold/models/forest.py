@@ -2,7 +2,8 @@
 
 Rows are binned and stored once (:mod:`tickfold.models.binning`). Every tree is grown from all its
 rows: large nodes from histograms and small ones in the task of their region
-(:mod:`tickfold.models.crowns`). A forest grows with the data, so it is a table and is never gathered.
+(:mod:`tickfold.models.crowns`). Small nodes with much the same rows share a region, and one copy of those
+(:mod:`tickfold.models.regions`). A forest grows with the data, so it is a table and is never gathered.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from functools import cached_property, reduce
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -18,18 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.kernels.trees import CLASS_CRITERIA, ForestSettings, Growth, Trees
-from tickfold.models.binning import Binning
+from tickfold.models.binning import MOST_VOTES, Binning
 from tickfold.models.crowns import BUD, OPEN, Branches, Crown
 from tickfold.models.dataset import NO_FOLD, Dataset, TrainingSide
 from tickfold.models.forest_grid import ForestGrid
 from tickfold.models.search import Grid, Search, score_columns, scores
 from tickfold.models.serial import from_bytes, to_bytes
-from tickfold.models.stands import Stand, Wave
+from tickfold.models.stands import BUD_SHARE, Stand, Wave
 from tickfold.operators.grouped import Columns, Group, with_computed
 from tickfold.runtime import core_count, local_table, materialize_step, task_limit
 
-# About the bytes of crown that a tree needs for each region's worth of rows.
-_CROWN_BYTES_PER_REGION = 512
+# About the bytes of crown that a tree needs for each bud's worth of rows, and of fences while it looks for medians.
+_CROWN_BYTES_PER_BUD, _FENCE_BYTES_PER_BUD = 256, 4096
 # In a forest's table, the key under which a wave keeps its stands.
 _STANDS_KEY = -1
 
@@ -63,71 +65,78 @@ class Forest(NamedTuple):
 class ForestSearch(Search):
     """Random forest classifiers or regressors. The grid's parameters are those of :class:`ForestSettings`.
 
-    Features are cut into ``n_bins`` quantile bins. Under absolute error, labels count as the nearest of
-    ``label_levels`` quantiles. A candidate's trees depend neither on the other candidates nor on the
-    size of tasks or of the cluster.
+    Features are cut into ``n_bins`` quantile bins, and labels count as they are. A candidate's trees depend
+    neither on the other candidates nor on the size of tasks or of the cluster.
     """
 
-    def __init__(self, data: Dataset, grid: Grid, n_bins: int = 64, label_levels: int = 255):
+    def __init__(self, data: Dataset, grid: Grid, n_bins: int = 64):
         super().__init__(data, grid)
         default = {"criterion": "gini" if data.classifies else "squared_error"}
         self._forests = [ForestSettings(**default | candidate) for candidate in self.candidates]
-        self._resolution = n_bins, label_levels
+        self._n_bins = n_bins
         if any((forest.criterion in CLASS_CRITERIA) != data.classifies for forest in self._forests):
             raise ValueError("the criterion does not suit the kind of label")
 
     def out_of_fold(self) -> DataFrame:
         packed, side, votes = self._packed, self._side(NO_FOLD), []
         for wave in self._waves(self._forests, range(self.data.n_folds)):
-            votes.append(materialize_step(wave.votes(packed, wave.routed(packed, training=True), Wave.grown)))
+            votes.append(materialize_step(wave.votes(packed)))
         counted = wave.counted(packed, reduce(DataFrame.union, votes), lambda means: _decide(side, means)[0])
         return counted.select("fold", "label", F.posexplode("outcome").alias("candidate", "prediction"))
 
     def fitted(self, candidate: int = 0, fold: int = NO_FOLD) -> Forest:
-        def keep(wave: Wave, key: int, given: list[pa.Array], _: np.ndarray) -> Iterator[pa.RecordBatch]:
-            (grown,) = wave.grown(*wave.region_of(key), given)
-            return (pa.record_batch({"key": [key], "bundle": [to_bytes(branches)]}) for branches in grown)
+        def keep(wave: Wave, region: int, given: list[pa.Array], _: Iterator) -> Iterator[pa.RecordBatch]:
+            (grown,) = wave.grown(region, given, *wave.stands)
+            return (pa.record_batch({"key": [2 * region], "bundle": [to_bytes(branches)]}) for branches in grown)
 
         parts = []
         for number, wave in enumerate(self._waves([self._forests[candidate]], [fold])):
-            branches = wave.map_regions(wave.routed(self._packed, training=True), keep)
+            branches = wave.map_regions(wave.routed(self._packed, voting=False), keep)
             stands = local_table(branches.sparkSession, [(_STANDS_KEY, to_bytes(wave.stands))], branches.schema.toDDL())
             parts.append(materialize_step(branches.union(stands).withColumn("wave", F.lit(number))))
         return Forest(self._binning, wave.growths[0], len(parts), reduce(DataFrame.union, parts))
 
     @cached_property
     def _binning(self) -> Binning:
-        return Binning.of(self.data, *self._resolution)
+        return Binning.of(self.data, self._n_bins)
 
     @cached_property
     def _packed(self) -> DataFrame:
         return self._binning.packed(self.data.training_rows(), self.data.seed + 2)
 
     def _waves(self, forests: Sequence[ForestSettings], folds: Sequence[int]) -> Iterator[Wave]:
-        """The trees of some forests and folds with their crowns grown, in stands enough for all cores."""
-        spark, seed, sides = self.data.rows.sparkSession, self.data.seed, [self._side(fold) for fold in folds]
+        """The trees of some forests and folds with their crowns grown. A wave holds the same trees of all folds."""
+        spark, seed, sides = self.data.rows.sparkSession, self.data.seed, {fold: self._side(fold) for fold in folds}
         binning, grid, n_rows = self._binning, ForestGrid(forests, self.data.n_features), self.data.n_training_rows
-        region_rows = task_limit(spark, "rowsPerRegion")
+        region_rows = max(task_limit(spark, "regionBytes") // binning.layout.itemsize, 1)
         growths = [Growth.of(recipe, binning.edges, binning.side.label_range, n_rows, seed) for recipe in grid.recipes]
-        crown_bytes = _CROWN_BYTES_PER_REGION * math.ceil(n_rows / region_rows) * len(growths)
-        trees_per_wave = max(task_limit(spark, "broadcastBytes") // crown_bytes, 1)
-        trees_per_stand = min(math.ceil(grid.batches[-1].stop / core_count(spark)), trees_per_wave)
-
-        def stand(side: TrainingSide, batch: int, numbers: range) -> Stand:
-            roots = Crown.of_roots(numbers, seed, binning.n_targets, OPEN if side.n_rows > region_rows else BUD)
-            return Stand(side.fold, batch, binning.bins(side.mean[None])[0], [roots] * len(growths))
-
-        stands = [
-            stand(side, batch, trees[start : start + trees_per_stand])
-            for side in sides
-            for batch, trees in enumerate(grid.batches)
-            for start in range(0, len(trees), trees_per_stand)
-        ]
-        for first in range(0, len(stands), per_wave := trees_per_wave // trees_per_stand):
-            yield Wave(binning, grid, growths, stands[first : first + per_wave]).with_crowns(self._packed, region_rows)
-
-
-def _stored_branches(wave: Wave, stand: Stand, region: int, given: list[pa.Array]) -> list[Iterator[Branches]]:
+        per_wave = self._trees_per_wave(Wave(binning, grid, growths, []), region_rows)
+
+        def stand(fold: int, batch: int, numbers: list[int]) -> Stand:
+            state = OPEN if n_rows > region_rows else BUD
+            roots = Crown.of_roots(numbers, seed, binning.n_targets, sides[fold].n_rows, state)
+            return Stand(fold, batch, binning.bins(sides[fold].mean[None])[0], [roots] * len(growths))
+
+        trees = [(fold, batch, number) for batch, own in enumerate(grid.batches) for number in own for fold in folds]
+        for first in range(0, len(trees), per_wave):
+            alike = groupby(sorted(trees[first : first + per_wave]), key=lambda tree: tree[:2])
+            stands = [stand(*key, [number for *_, number in own]) for key, own in alike]
+            yield Wave(binning, grid, growths, stands).with_crowns(self._packed, region_rows)
+
+    def _trees_per_wave(self, wave: Wave, region_rows: int) -> int:
+        """How many trees, each under all recipes, keep a wave's broadcast and its shuffle within their budgets."""
+        spark, n_rows = self.data.rows.sparkSession, self.data.n_training_rows
+        n_medians = sum(recipe.criterion == "absolute_error" for recipe in wave.grid.recipes)
+        crown_bytes, most = _CROWN_BYTES_PER_BUD * len(wave.growths), MOST_VOTES
+        if n_rows > region_rows:
+            crown_bytes = (crown_bytes + _FENCE_BYTES_PER_BUD * n_medians) * math.ceil(n_rows / region_rows / BUD_SHARE)
+            # At worst no two buds share a region, and every tree sends each row there and a vote back.
+            shuffle_bytes = n_rows * (wave.binning.layout.itemsize + wave.vote_layout.itemsize) * len(wave.growths)
+            most = min(most, task_limit(spark, "waveBytesPerCore") * core_count(spark) // shuffle_bytes)
+        return max(min(most, task_limit(spark, "broadcastBytes") // crown_bytes), 1)
+
+
+def _stored_branches(wave: Wave, region: int, given: list[pa.Array], stand: Stand) -> list[Iterator[Branches]]:
     return [(from_bytes(stored.as_py(), (Branches, Trees)) for column in given for stored in column)]
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import groupby
+from itertools import chain, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -13,25 +14,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickfold.functions.columns import uniform
 from tickfold.kernels.trees import Growth
 from tickfold.models.binning import MISSING, Binning
-from tickfold.models.crowns import SETTLED, Branches, Crown, Histograms, bootstrap_draws
+from tickfold.models.crowns import BUD, FENCE, SETTLED, Branches, Crown, bootstrap_draws
 from tickfold.models.forest_grid import ForestGrid
+from tickfold.models.histograms import Histograms
+from tickfold.models.regions import Bud, deal_buds
 from tickfold.operators.grouped import arrow_lists
 from tickfold.operators.records import BUNDLE_COLUMNS, Run, bundled, map_runs, unpack
-from tickfold.runtime import Shared, task_count
-
-# A task holds about this many bytes of packed rows at a time, besides the training rows of one region.
-_HELPING_BYTES = 8 * 2**20
-# One task merges the histograms of as many nodes as have this many cells.
-_CELLS_TOGETHER = 2**20
+from tickfold.runtime import Shared, core_count, materialize_step, release_step, task_count, task_limit
+
+# A task reads about this many bytes of packed rows at a time, and adds up this many of histograms before it sends them.
+_HELPING_BYTES, _HELD_HISTOGRAM_BYTES = 8 * 2**20, 64 * 2**20
+# Rows are routed in runs that have about this many places in all trees together.
+_PLACES_AT_ONCE = 2**22
+# A bud learns from at most this share of a region's rows, which leaves room for those of its likes in other folds.
+BUD_SHARE = 1 / 3
+# The overlap of buds is judged from so many rows for each region's worth.
+_SAMPLED_PER_REGION = 512
 # Votes are added up for blocks of this many consecutively numbered rows.
 _BLOCK_ROWS = 1024
-# A key names a crown or stand in its upper half.
+# The key of a histogram names its crown in the upper half.
 _HALF = 2**32
 
-# Given a stand, one of its regions and the bundles that make it, gives the branches of each recipe.
-BranchSource = Callable[["Wave", "Stand", int, list[pa.Array]], Iterable[Iterable[Branches]]]
+# Given a region, the bundles that make it and a stand, gives the branches of each recipe.
+BranchSource = Callable[["Wave", int, list[pa.Array], "Stand"], Iterable[Iterable[Branches]]]
 
 
 class Stand(NamedTuple):
@@ -50,13 +58,13 @@ class Stand(NamedTuple):
         return np.where(rows["bins"] == MISSING, self.fillers, rows["bins"])
 
     def is_bare(self) -> bool:
-        """Whether every root is a bud, so that all trees need the same rows."""
+        """Whether every root is a bud, so that the crowns themselves cast no vote."""
         return not any((crown.state == SETTLED).any() for crown in self.crowns)
 
 
 @dataclass(frozen=True)
 class Wave:
-    """As many stands as can be broadcast together, with one ``growths`` entry per recipe of the ``grid``."""
+    """As many stands as can be broadcast and shuffled together, with one ``growths`` entry per recipe of the ``grid``."""
 
     binning: Binning
     grid: ForestGrid
@@ -66,198 +74,263 @@ class Wave:
     @cached_property
     def vote_layout(self) -> np.dtype:
         """What one row gets from some trees of one batch and recipe, by pruning and target."""
-        values = ("values", "f8", (self.grid.shape[2], self.binning.n_targets))
+        values = ("values", self.binning.vote_type, (self.grid.shape[2], self.binning.n_targets))
         return np.dtype([("place", "i2"), ("batch", "i2"), ("recipe", "i2"), values])
 
     def with_crowns(self, packed: DataFrame, region_rows: int) -> Wave:
-        """Split open nodes, a level of all trees per pass, until every bud fits a region."""
-        wave = self
-        while any(len(crown.open_nodes()) for stand in wave.stands for crown in stand.crowns):
-            wave = wave._extended(packed, region_rows)
-        stands = []
-        for stand in wave.stands:
-            crowns, n_rows = [], 0
-            for crown in stand.crowns:
-                crown, n_rows = crown.dealt(n_rows, region_rows)
-                crowns.append(crown)
-            stands.append(stand._replace(crowns=crowns))
-        return replace(wave, stands=stands)
-
-    def routed(self, packed: DataFrame, training: bool) -> DataFrame:
-        """Bundles of the rows that each region learns from, under an even key, or votes on, under the next odd one."""
-
-        def route(wave: Wave, chunk: np.ndarray) -> Iterator[pa.RecordBatch]:
-            for number, stand in enumerate(wave.stands):
-                rows = chunk[(chunk["fold"] != stand.fold) == training]
-                for region, row in wave._destinations(stand, rows, training):
-                    yield bundled(number * _HALF + 2 * region + (not training), rows.take(row))
+        """Split open nodes, a level of all trees per pass, until all buds are small, and deal those into regions."""
+        wave, verdicts = self, None
+        while any(len(crown.open_nodes()) for _, crown, _ in wave._crowns()):
+            earlier, verdicts = verdicts, wave._verdicts(packed, verdicts)
+            wave = wave._extended(verdicts, math.ceil(BUD_SHARE * region_rows))
+            release_step(earlier)
+        release_step(verdicts)
+        return wave._with_regions(packed, region_rows)
+
+    def routed(self, packed: DataFrame, voting: bool) -> DataFrame:
+        """Bundles of the rows that a region learns from, under twice its number, each row once.
+
+        If ``voting``, the next key has the other rows that it votes on.
+        """
+
+        def route(wave: Wave, chunks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            n_trees = sum(int(crown.root.max()) + 1 for stand, crown, _ in wave._crowns() if not stand.is_bare())
+            for chunk in chunks:
+                for rows in np.array_split(chunk, len(chunk) * n_trees // _PLACES_AT_ONCE + 1):
+                    for keys, row in wave._destinations(rows, voting):
+                        yield bundled(keys, rows.take(row))
 
         return self._map_chunks(packed, route)
 
-    def map_regions(
-        self, bundles: DataFrame, compute: Callable[[Wave, int, list[pa.Array], np.ndarray], Iterator[pa.RecordBatch]]
-    ) -> DataFrame:
-        """What ``compute`` bundles from each region's even key, its bundles, and helpings of rows to vote on."""
-        shared = Shared(bundles.sparkSession, self)
+    def map_regions(self, bundles: DataFrame, compute: Callable[..., Iterator[pa.RecordBatch]]) -> DataFrame:
+        """What ``compute`` makes of the wave, a region, its even key's bundles and helpings of its odd key's rows."""
+        spark = bundles.sparkSession
+        shared, helping_bytes = Shared(spark, self), task_limit(spark, "regionBytes")
 
         def run(runs: Iterator[Run]) -> Iterator[pa.RecordBatch]:
-            wave = shared.value
-            for half, both in groupby(runs, key=lambda run: run[0] // 2):
-                given, served = [], False
-                for key, columns in both:
-                    if key % 2 == 0:
-                        given = list(columns)
-                    else:
-                        served = True
-                        for helping in _helpings(columns, wave.binning.layout):
-                            yield from compute(wave, 2 * half, given, helping)
-                if not served:
-                    yield from compute(wave, 2 * half, given, np.zeros(0, wave.binning.layout))
-
-        per_stand = 1 + max(0, *(int(crown.region.max()) for stand in self.stands for crown in stand.crowns))
-        in_turn = F.shiftright("key", 32) * per_stand + F.shiftright(F.col("key") % _HALF, 1)
-        n_partitions = min(len(self.stands) * per_stand, task_count(bundles.sparkSession, waves=6))
-        return map_runs(bundles, n_partitions, run, BUNDLE_COLUMNS, dealt_by=in_turn)
-
-    def region_of(self, key: int) -> tuple[Stand, int]:
-        """The stand and region that a key of :meth:`routed` names."""
-        return self.stands[key // _HALF], key % _HALF // 2
-
-    def grown(self, stand: Stand, region: int, given: list[pa.Array]) -> Iterator[Iterator[Branches]]:
-        """The branches of each recipe, grown from the bundles of a region's training rows."""
+            for region, both in groupby(runs, key=lambda run: run[0] // 2):
+                (key, columns), given = next(both), []
+                if key % 2 == 0:
+                    given, columns = list(columns), (column for _, more in both for column in more)
+                voters = _helpings(columns, shared.value.binning.layout, helping_bytes)
+                yield from compute(shared.value, region, given, voters)
+
+        n_regions = 1 + max(0, *(int(crown.region.max()) for _, crown, _ in self._crowns()))
+        n_partitions = min(n_regions, task_count(spark, waves=6))
+        return map_runs(bundles, n_partitions, run, BUNDLE_COLUMNS, dealt_by=F.shiftright("key", 1))
+
+    def stands_in(self, region: int) -> list[Stand]:
+        """The stands that have a bud in a region."""
+        return [stand for stand in self.stands if any(region in crown.region for crown in stand.crowns)]
+
+    def grown(self, region: int, given: list[pa.Array], stand: Stand) -> Iterator[Iterator[Branches]]:
+        """A stand's branches under each recipe, grown from the bundles of a region's rows."""
         rows = unpack(given, self.binning.layout)
+        rows = rows[rows["fold"] != stand.fold]
         rows = rows.take(np.argsort(rows["label"]))
         x = stand.bins(rows)
         for crown, growth in zip(stand.crowns, self.growths):
             yield crown.branches(region, growth, self.binning, x, rows)
 
-    def votes(self, packed: DataFrame, makings: DataFrame, source: BranchSource) -> DataFrame:
-        """Bundles of the votes on each stand's fold, from its crowns and the branches that ``makings`` give."""
-
-        def from_crowns(wave: Wave, chunk: np.ndarray) -> Iterator[pa.RecordBatch]:
-            for stand in wave.stands:
-                rows = chunk[chunk["fold"] == stand.fold]
-                for recipe, (crown, prunings) in enumerate(zip(stand.crowns, wave.grid.recipes.values())):
-                    yield wave._ballots(stand, recipe, rows, crown.own_votes(stand.bins(rows), prunings))
-
-        def from_branches(wave: Wave, key: int, given: list[pa.Array], rows: np.ndarray) -> Iterator[pa.RecordBatch]:
-            stand, region = wave.region_of(key)
-            x, grown = stand.bins(rows), source(wave, stand, region, given) if len(rows) else ()
-            for recipe, (branches, prunings) in enumerate(zip(grown, wave.grid.recipes.values())):
-                yield wave._ballots(stand, recipe, rows, stand.crowns[recipe].branch_votes(branches, x, prunings))
-
-        votes = self.map_regions(makings.union(self.routed(packed, training=False)), from_branches)
+    def votes(self, packed: DataFrame, stored: DataFrame | None = None, source: BranchSource = grown) -> DataFrame:
+        """Bundles of the votes on each stand's fold, from its crowns and their branches.
+
+        Those are grown on the spot from the other folds, unless a ``source`` reads them from ``stored`` bundles.
+        """
+        learns = stored is None
+
+        def from_crowns(wave: Wave, chunks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            for chunk in chunks:
+                for stand in wave.stands:
+                    rows = chunk[chunk["fold"] == stand.fold]
+                    for recipe, (crown, prunings) in enumerate(zip(stand.crowns, wave.grid.recipes.values())):
+                        yield wave._ballots(stand, recipe, rows, crown.own_votes(stand.bins(rows), prunings))
+
+        def from_branches(
+            wave: Wave, region: int, given: list[pa.Array], voters: Iterator[np.ndarray]
+        ) -> Iterator[pa.RecordBatch]:
+            at_hand = unpack(given if learns else [], wave.binning.layout)
+            for helping in chain([np.concatenate([at_hand, next(voters, at_hand[:0])])], voters):
+                for stand in wave.stands_in(region):
+                    rows = helping[helping["fold"] == stand.fold]
+                    x, grown = stand.bins(rows), source(wave, region, given, stand) if len(rows) else ()
+                    for recipe, (branches, prunings) in enumerate(zip(grown, wave.grid.recipes.values())):
+                        votes = stand.crowns[recipe].branch_votes(branches, x, prunings)
+                        yield wave._ballots(stand, recipe, rows, votes)
+
+        bundles = self.routed(packed, voting=True)
+        votes = self.map_regions(bundles if learns else stored.union(bundles), from_branches)
         return votes if all(map(Stand.is_bare, self.stands)) else votes.union(self._map_chunks(packed, from_crowns))
 
     def counted(self, packed: DataFrame, votes: DataFrame, decide: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
         """The rows of ``packed`` with an array ``outcome``, which ``decide`` makes of each forest's mean votes."""
-        grid, layout = self.grid, self.vote_layout
+        grid, layout, bits = self.grid, self.vote_layout, self.binning.vote_bits
         shape = (_BLOCK_ROWS, *grid.shape, self.binning.n_targets)
         # Votes of 0 are not sent, so an empty bundle announces every block.
         blocks = packed.where(F.col("_number") % _BLOCK_ROWS == 0).selectExpr(f"_number div {_BLOCK_ROWS}", "x''")
 
         def count(runs: Iterator[Run]) -> Iterator[pa.RecordBatch]:
             for block, columns in runs:
-                totals = np.zeros(shape)
+                totals = np.zeros(shape, np.int64)
                 for ballots in _helpings(columns, layout):
                     first = np.ravel_multi_index((ballots["place"], ballots["batch"], ballots["recipe"], 0, 0), shape)
                     places = first[:, None] + np.arange(shape[-2] * shape[-1])
-                    np.add.at(totals.ravel(), places.ravel(), ballots["values"].ravel())
-                outcome = arrow_lists(decide(grid.mean_votes(totals)).reshape(_BLOCK_ROWS, -1).astype(float))
+                    np.add.at(totals.ravel(), places.ravel(), ballots["values"].ravel().astype(np.int64))
+                means = grid.mean_votes(np.ldexp(totals, -bits))
+                outcome = arrow_lists(decide(means).reshape(_BLOCK_ROWS, -1).astype(float))
                 yield pa.record_batch({"_number": block * _BLOCK_ROWS + np.arange(_BLOCK_ROWS), "outcome": outcome})
 
         n_partitions = task_count(packed.sparkSession)
         outcomes = map_runs(votes.union(blocks), n_partitions, count, "_number bigint, outcome array<double>")
         return packed.join(outcomes, "_number").drop("_number", "_packed")
 
-    def _extended(self, packed: DataFrame, region_rows: int) -> Wave:
-        """The wave after one pass, which adds up the histograms of all open nodes and collects only their splits."""
-        spark, n_recipes = packed.sparkSession, len(self.growths)
-        shared = Shared(spark, self)
+    def _crowns(self) -> list[tuple[Stand, Crown, Growth]]:
+        return [(stand, *pair) for stand in self.stands for pair in zip(stand.crowns, self.growths)]
 
-        def tally(wave: Wave, chunk: np.ndarray) -> Iterator[pa.RecordBatch]:
-            for number, stand in enumerate(wave.stands):
-                rows = chunk[chunk["fold"] != stand.fold]
-                for crown_no in range(number * n_recipes, (number + 1) * n_recipes):
-                    histograms = wave._histograms(crown_no)
-                    per_key = max(_CELLS_TOGETHER // histograms.cells_per_node, 1) * histograms.cells_per_node
-                    for cells in histograms.of_rows(stand.bins(rows), rows):
-                        yield bundled(crown_no * _HALF + cells["cell"] // per_key, cells)
-
-        def choose(runs: Iterator[Run]) -> Iterator[pa.RecordBatch]:
-            for key, columns in runs:
-                histograms = shared.value._histograms(key // _HALF)
-                cells = np.zeros(0, histograms.layout)
-                for helping in _helpings(columns, histograms.layout):
-                    cells = histograms.merged(cells, helping)
-                found = histograms.findings(cells)
-                yield bundled(np.full(len(found), key // _HALF), found)
-
-        chosen = map_runs(self._map_chunks(packed, tally, shared), task_count(spark), choose, BUNDLE_COLUMNS)
-        findings = [[] for _ in range(len(self.stands) * n_recipes)]
-        for crown_no, bundle in chosen.collect():
-            findings[crown_no].append(bundle)
-        shared.release()
+    def _replacing(self, crowns: Iterable[Crown]) -> Wave:
+        crowns = iter(crowns)
+        return replace(self, stands=[own._replace(crowns=[next(crowns) for _ in own.crowns]) for own in self.stands])
 
-        def extended(crown_no: int, crown: Crown) -> Crown:
-            found = np.frombuffer(b"".join(findings[crown_no]), self._histograms(crown_no).finding)
-            return crown.extended(found, self.growths[crown_no % n_recipes], region_rows)
+    def _histograms(self, number: int) -> Histograms:
+        stand, recipe = divmod(number, len(self.growths))
+        return Histograms(self.stands[stand].crowns[recipe], self.growths[recipe], self.binning)
 
-        stands = [
-            stand._replace(crowns=[extended(*pair) for pair in enumerate(stand.crowns, number * n_recipes)])
-            for number, stand in enumerate(self.stands)
-        ]
-        return replace(self, stands=stands)
+    def _verdicts(self, packed: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        """Store the outcome of one pass, which adds up the histograms of all open nodes where they are decided.
 
-    def _histograms(self, crown_no: int) -> Histograms:
-        stand, recipe = divmod(crown_no, len(self.growths))
-        return Histograms(self.stands[stand].crowns[recipe], self.growths[recipe], self.binning)
+        The findings and the fences of crown ``n`` have the keys ``~(2 * n)`` and ``~(2 * n + 1)``. The other
+        keys hold the histograms that the next pass subtracts from, as this one does from those of the ``earlier``.
+        """
+        spark = packed.sparkSession
+        shared = Shared(spark, self)
 
-    def _destinations(self, stand: Stand, rows: np.ndarray, training: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Each region and row that it needs, once. Regions ascend with the trees, so only the last is held back."""
-        if stand.is_bare():
-            yield np.zeros(len(rows), int), np.arange(len(rows))
-            return
-        x, held = stand.bins(rows), np.zeros(0, int)
-        for crown, growth in zip(stand.crowns, self.growths):
-            draws = bootstrap_draws(growth, rows) if training else None
-            for nodes, row, _ in crown.arrivals(x, crown.region >= 0, draws):
-                pairs = np.sort(np.concatenate([held, crown.region[nodes] * len(rows) + row]))
-                pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-                done, held = np.split(pairs, [np.searchsorted(pairs, pairs[-1] // len(rows) * len(rows))])
-                yield np.divmod(done, len(rows))
-        yield np.divmod(held, len(rows))
+        def count(wave: Wave, chunks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            crowns, held = wave._crowns(), {}
+            passes = {number: wave._histograms(number) for number, own in enumerate(crowns) if len(own[1].open_nodes())}
+
+            def sent() -> Iterator[pa.RecordBatch]:
+                while held:
+                    number, cells = held.popitem()
+                    yield bundled(number * _HALF + passes[number].families(cells), cells)
+
+            for chunk in chunks:
+                for number, histograms in passes.items():
+                    stand = crowns[number][0]
+                    rows, so_far = chunk[chunk["fold"] != stand.fold], held.get(number, histograms.merged())
+                    held[number] = histograms.merged(so_far, *histograms.of_rows(stand.bins(rows), rows))
+                    if sum(cells.nbytes for cells in held.values()) > _HELD_HISTOGRAM_BYTES:
+                        yield from sent()
+            yield from sent()
+
+        def decide(runs: Iterator[Run]) -> Iterator[pa.RecordBatch]:
+            for number, families in groupby(runs, key=lambda run: run[0] // _HALF):
+                histograms = shared.value._histograms(number)
+                for _, columns in families:
+                    cells = np.zeros(0, histograms.layout)
+                    for helping in _helpings(columns, histograms.layout):
+                        cells = histograms.merged(cells, helping)
+                    *reports, kept = histograms.verdict(cells)
+                    for key, report in enumerate(reports, 2 * number):
+                        yield bundled(np.full(len(report), ~key), report)
+                    yield bundled(number * _HALF + histograms.heirs_families(kept), kept)
+
+        # A task's histograms do not grow with its rows, so there are no more tasks than keep the cores busy.
+        cells = self._map_chunks(packed.coalesce(core_count(spark)), count, shared)
+        if earlier is not None:
+            cells = cells.union(earlier.where(F.col("key") >= 0))
+        verdicts = materialize_step(map_runs(cells, task_count(spark), decide, BUNDLE_COLUMNS))
+        shared.release()
+        return verdicts
+
+    def _extended(self, verdicts: DataFrame, bud_rows: int) -> Wave:
+        """The wave after a pass, of whose verdicts only the splits and fences are collected."""
+        reports = [[] for _ in range(2 * len(self._crowns()))]
+        for key, bundle in verdicts.where(F.col("key") < 0).collect():
+            reports[~key].append(bundle)
+
+        def extended(number: int, crown: Crown, growth: Growth) -> Crown:
+            layouts = enumerate((self._histograms(number).finding, FENCE), 2 * number)
+            found, fences = (np.frombuffer(b"".join(reports[key]), layout) for key, layout in layouts)
+            return crown.extended(found, fences, growth, bud_rows)
+
+        return self._replacing(extended(number, *own[1:]) for number, own in enumerate(self._crowns()))
+
+    def _with_regions(self, packed: DataFrame, region_rows: int) -> Wave:
+        """The wave with its buds dealt. The bounded sample that shows their overlap affects no tree."""
+        spark, n_rows, layout = packed.sparkSession, self.binning.side.n_rows, self.binning.layout
+        share, sample, buds = 0.0, np.zeros(0, layout), []
+        if n_rows > region_rows:
+            most_rows = task_limit(spark, "broadcastBytes") / layout.itemsize
+            share = min(_SAMPLED_PER_REGION / region_rows, most_rows / n_rows, 1)
+            sample = unpack(packed.where(uniform(0, "row_id") < share).select("_packed").toArrow()[0].chunks, layout)
+        for stand, crown, growth in self._crowns():
+            rows, sampled, paths = np.flatnonzero(sample["fold"] != stand.fold), {}, crown.paths()
+            x, draws = stand.bins(sample[rows]), bootstrap_draws(growth, sample[rows])
+            for nodes, row, _ in crown.arrivals(x, crown.state == BUD, draws):
+                found, sizes = np.unique(nodes, return_counts=True)
+                sampled.update(zip(found.tolist(), np.split(rows[row[np.argsort(nodes)]], sizes.cumsum())))
+            for node in np.flatnonzero(crown.state == BUD).tolist():
+                buds.append(Bud(paths[node], int(crown.trees.size[node]), sampled.get(node, rows[:0])))
+        regions = iter(deal_buds(buds, n_rows, share, region_rows, core_count(spark)))
+        return self._replacing(
+            crown._replace(region=np.array([next(regions) if state == BUD else -1 for state in crown.state]))
+            for _, crown, _ in self._crowns()
+        )
+
+    def _destinations(self, rows: np.ndarray, voting: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In pieces of bounded size: the key of each region that needs a row, once, and the place of that row."""
+        # A region with a whole tree needs every row, and a trip is numbered by region, row and whether it only votes.
+        whole, trips, places = {}, [np.zeros(0, int)], np.arange(len(rows))
+        for stand, crown, _ in self._crowns():
+            for region in np.unique(crown.region[(crown.state == BUD) & (crown.trees.depth == 0)]).tolist():
+                whole[region] = whole.get(region, True) & (rows["fold"] == stand.fold)
+        for region, only_votes in whole.items():
+            sent = places if voting else places[~only_votes]
+            yield 2 * region + only_votes[sent], sent
+
+        for stand, crown, growth in self._crowns():
+            wanted = (crown.region >= 0) & ~np.isin(crown.region, list(whole))
+            for votes in (False, True)[: (1 + voting) * wanted.any()]:
+                own = places[(rows["fold"] == stand.fold) == votes]
+                draws = None if votes else bootstrap_draws(growth, rows[own])
+                for nodes, row, _ in crown.arrivals(stand.bins(rows[own]), wanted, draws):
+                    trips.append(2 * (crown.region[nodes] * len(rows) + own[row]) + votes)
+        trips = np.sort(np.concatenate(trips))
+        trips = trips[np.diff(trips // 2, prepend=-1) > 0]
+        for some in np.array_split(trips, len(trips) * rows.itemsize // _HELPING_BYTES + 1):
+            region, row = np.divmod(some // 2, max(len(rows), 1))
+            yield 2 * region + some % 2, row
 
     def _ballots(self, stand: Stand, recipe: int, rows: np.ndarray, votes: np.ndarray) -> pa.RecordBatch:
         counting = votes.any(axis=(1, 2))
         blocks, places = np.divmod(rows["number"][counting], _BLOCK_ROWS)
         ballots = np.zeros(len(blocks), self.vote_layout)
         ballots["place"], ballots["batch"], ballots["recipe"] = places, stand.batch, recipe
-        ballots["values"][:, : votes.shape[1]] = votes[counting]
+        ballots["values"][:, : votes.shape[1]] = np.ldexp(votes[counting], self.binning.vote_bits)
         return bundled(blocks, ballots)
 
     def _map_chunks(
         self,
         packed: DataFrame,
-        compute: Callable[[Wave, np.ndarray], Iterator[pa.RecordBatch]],
+        compute: Callable[[Wave, Iterator[np.ndarray]], Iterator[pa.RecordBatch]],
         shared: Shared | None = None,
     ) -> DataFrame:
         shared = shared or Shared(packed.sparkSession, self)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in _helpings((batch["_packed"] for batch in batches), shared.value.binning.layout):
-                yield from compute(shared.value, chunk)
+            wave = shared.value
+            return compute(wave, _helpings((batch["_packed"] for batch in batches), wave.binning.layout))
 
         return packed.select("_packed").mapInArrow(run, BUNDLE_COLUMNS)
 
 
-def _helpings(columns: Iterable[pa.Array], layout: np.dtype) -> Iterator[np.ndarray]:
+def _helpings(columns: Iterable[pa.Array], layout: np.dtype, limit: int = _HELPING_BYTES) -> Iterator[np.ndarray]:
     """The records of binary columns, in helpings of bounded size."""
     waiting, size = [], 0
     for column in columns:
         waiting.append(column)
         size += column.nbytes
-        if size >= _HELPING_BYTES:
+        if size >= limit:
             yield unpack(waiting, layout)
             waiting, size = [], 0
     if waiting:

@@ -35,7 +35,7 @@ def unpack(columns: Iterable[pa.Array], layout: np.dtype) -> np.ndarray:
 def bundled(keys: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
     """One row of :data:`BUNDLE_COLUMNS` for each distinct key of the records."""
     order = np.argsort(keys, kind="stable")
-    starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    starts = np.flatnonzero(np.diff(keys[order], prepend=keys[order[:1]] - 1))
     return pa.record_batch({"key": keys[order][starts].astype(np.int64), "bundle": pack(records.take(order), starts)})
 
 
