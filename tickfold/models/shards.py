@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickfold.functions.columns import shuffle_key
+from tickfold.functions.columns import shuffle_key, uniform
 from tickfold.models.dataset import Dataset, TrainingSide
 from tickfold.operators.grouped import Group
 from tickfold.operators.passes import FAN_IN, sum_over_partitions
@@ -60,10 +60,10 @@ class Shards:
         """The number of different shards."""
         return self.n_partitions // self.lanes
 
-    def total(self, jobs: Sequence[ShardJob]) -> list[np.ndarray]:
-        """Each job's flattened sum over all shards, from a single Spark job."""
+    def total(self, jobs: Sequence[ShardJob]) -> list[np.ndarray | None]:
+        """Each job's flattened sum over all shards, from a single Spark job; None if its side has no row in them."""
         sums = sum_over_partitions(self.rows, self.n_partitions, _run_jobs, (jobs, self.lanes, self.whole))
-        return [sums[slot] for slot in range(len(jobs))]
+        return [sums.get(slot) for slot in range(len(jobs))]
 
     def conclusions(self, jobs: Sequence[ConcludingJob]) -> list[Any]:
         """What each job concludes, on an executor, from the sums of whole shards, which are added in a fixed tree."""
@@ -106,25 +106,34 @@ def scanned_shards(data: Dataset) -> Shards:
     return Shards(rows, rows.rdd.getNumPartitions())
 
 
-@contextmanager
-def dealt_shards(data: Dataset, n_jobs: int, least: int) -> Iterator[Shards]:
+def dealt_shards(data: Dataset, n_jobs: int, least: int) -> AbstractContextManager[Shards]:
     """The training rows, dealt at random into at ``least`` so many shards of bounded size and cached for many passes.
 
     The shards follow from the rows alone. Cores left over take copies of them and work on other jobs.
     """
-    spark = data.rows.sparkSession
-    n_shards = max(least, math.ceil(data.n_training_rows / task_limit(spark, "rowsPerShard")))
+    n_shards = max(least, math.ceil(data.n_training_rows / task_limit(data.rows.sparkSession, "rowsPerShard")))
+    return _cached_shards(data.training_rows(), data.seed, n_shards, n_jobs)
+
+
+def sampled_shard(data: Dataset, n_jobs: int, size: int) -> AbstractContextManager[Shards]:
+    """One cached shard of about ``size`` training rows drawn at random, copied for as many cores as have jobs."""
+    drawn = data.training_rows().where(uniform(data.seed + 4, "row_id") * data.n_training_rows < size)
+    return _cached_shards(drawn, data.seed, 1, n_jobs)
+
+
+@contextmanager
+def _cached_shards(rows: DataFrame, seed: int, n_shards: int, n_jobs: int) -> Iterator[Shards]:
+    spark = rows.sparkSession
     lanes = max(1, min(n_jobs, core_count(spark) // n_shards))
-    draw = shuffle_key(data.seed + 1, "row_id")
+    draw = shuffle_key(seed + 1, "row_id")
     first = F.pmod(draw, F.lit(n_shards)).cast("int") * lanes
     dealt = (
-        data.training_rows()
-        .withColumn("partition", F.explode(F.sequence(first, first + lanes - 1)))
+        rows.withColumn("partition", F.explode(F.sequence(first, first + lanes - 1)))
         .repartitionById(n_shards * lanes, "partition")
         .sortWithinPartitions(draw)
     )
-    with cached(dealt.drop("row_id", "partition")) as rows:
-        yield Shards(rows, n_shards * lanes, lanes, whole=True)
+    with cached(dealt.drop("row_id", "partition")) as held:
+        yield Shards(held, n_shards * lanes, lanes, whole=True)
 
 
 def _added(parts: Iterable[list[np.ndarray]]) -> list[np.ndarray]:

@@ -16,11 +16,13 @@ from typing import NamedTuple
 import numpy as np
 
 from tickfold.models.dataset import NO_FOLD, Dataset, TrainingSide
-from tickfold.models.hinge import HingeProblems, minimise_hinge, row_blocks
+from tickfold.models.hinge import HingeProblems, minimise_hinge
 from tickfold.models.search import CompactSearch, Fit, Grid
-from tickfold.models.shards import dealt_shards
+from tickfold.models.shards import dealt_shards, sampled_shard
 
 KERNELS = ("linear", "radial", "polynomial", "sigmoid")
+# The similarities of so many rows stay in the processor's cache while they are turned into features.
+_BLOCK_ROWS = 512
 
 
 @dataclass(frozen=True)
@@ -97,7 +99,8 @@ class SvmSearch(CompactSearch):
 
     Kernels are measured against ``n_landmarks`` training rows. A final model's objective is within the
     share ``tolerance`` of its minimum, and that of a fold's, which only ranks candidates, within
-    ``fold_tolerance``. Candidates that differ only in settings which their kernel ignores share one model.
+    ``fold_tolerance``. A sample of about ``pool_rows`` guides the search, and affects how fast it gets there.
+    Candidates that differ only in settings which their kernel ignores share one model.
     """
 
     def __init__(
@@ -108,9 +111,10 @@ class SvmSearch(CompactSearch):
         tolerance: float = 5e-4,
         fold_tolerance: float = 2e-2,
         least_shards: int = 2,
+        pool_rows: int = 65_536,
     ):
         super().__init__(data, grid)
-        self._n_landmarks, self._least_shards = n_landmarks, least_shards
+        self._n_landmarks, self._least_shards, self._pool_rows = n_landmarks, least_shards, pool_rows
         self._tolerance, self._fold_tolerance = tolerance, fold_tolerance
 
     @cached_property
@@ -131,11 +135,14 @@ class SvmSearch(CompactSearch):
             )
             for fold, kernel in costs
         ]
-        with dealt_shards(self.data, len(groups), self._least_shards) as shards:
-            minimise_hinge(shards, groups)
+        with (
+            dealt_shards(self.data, len(groups), self._least_shards) as shards,
+            sampled_shard(self.data, len(groups), self._pool_rows) as pool,
+        ):
+            solutions = minimise_hinge(shards, pool, groups)
         models = {
-            (*pair, cost): group.design.model(group.side, group.coefficients[group.costs == cost].T)
-            for pair, group in zip(costs, groups)
+            (*pair, cost): group.design.model(group.side, coefficients[group.costs == cost].T)
+            for pair, group, coefficients in zip(costs, groups, solutions)
             for cost in costs[pair]
         }
         return [models[key] for key in keys]
@@ -151,18 +158,11 @@ class _Design(NamedTuple):
     def __call__(self, x: np.ndarray) -> np.ndarray:
         features = np.empty((len(x), self.whitening.shape[1] + 1), np.float32)
         features[:, -1] = 1
-        for rows in row_blocks(len(x)):
-            np.matmul(self._similarities(x[rows]), self.whitening, out=features[rows, :-1])
+        landmarks = self.landmarks.astype(np.float32)
+        for rows in (slice(first, first + _BLOCK_ROWS) for first in range(0, len(x), _BLOCK_ROWS)):
+            np.matmul(self.kernel.between(x[rows].astype(np.float32), landmarks), self.whitening, out=features[rows, :-1])
         return features
 
-    def scores(self, x: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
-        weights = coefficients[:, :-1] @ self.whitening.T
-        products = [weights @ self._similarities(x[rows]).astype(float).T for rows in row_blocks(len(x))]
-        return np.hstack(products) + coefficients[:, -1:]
-
     def model(self, side: TrainingSide, coefficients: np.ndarray) -> SvmModel:
         weights = np.vstack([self.whitening @ coefficients[:-1], coefficients[-1]])
         return SvmModel(side, self.kernel, self.landmarks, weights)
-
-    def _similarities(self, x: np.ndarray) -> np.ndarray:
-        return self.kernel.between(x.astype(np.float32), self.landmarks.astype(np.float32))
