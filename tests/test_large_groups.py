@@ -33,6 +33,8 @@ JOBS = (
     risk.covariance_conditioning,
     risk.correlated_pairs,
     risk.rolling_risk_windows,
+    partial(allocation.efficient_frontier_weights, risk_aversions=(0.0, 2.0)),
+    allocation.prune_redundant_holdings,
 )
 
 

@@ -17,6 +17,8 @@ _TOLERANCE, _SLOPE_FLOOR = 1e-13, 1e-19
 _QUIET_STEPS = 2
 # A weight is rarely fixed or freed more than twice, so only a search that cycles takes this long.
 STEPS_PER_ASSET = 20
+# Weights tie if their slopes differ by under this share of their terms, along directions with under this much risk.
+_TIED_SLOPE, _NO_RISK = 1e-10, 1e-12
 
 
 def feasible(lower: np.ndarray, upper: np.ndarray, n_assets: int) -> np.ndarray:
@@ -44,16 +46,20 @@ def fill_best_first(merit: np.ndarray, lower: np.ndarray, upper: np.ndarray) ->
     return np.clip(lower + spare - rank * (upper - lower), lower, upper)
 
 
-def solve_bounded(covariance: np.ndarray, reward: np.ndarray, lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
+def solve_bounded(
+    covariance: np.ndarray, reward: np.ndarray, lower: np.ndarray, upper: np.ndarray, definite: np.ndarray | bool = False
+) -> np.ndarray:
     """Optimal weights by the primal active-set method, advancing all problems together.
 
     Each step moves the free weights towards their optimum. A weight that meets a bound is fixed
-    there. If none does, the fixed weight that pulls hardest away from its bound is freed.
+    there. If none does, the fixed weight that pulls hardest away from its bound is freed. Where
+    optima tie, a second stage moves to the one of least norm, so identical assets weigh the same.
 
     Args:
         covariance: Positive semidefinite matrices, of shape (windows, p, p), scaled to about 1.
         reward: Linear terms, of shape (windows, objectives, p).
         lower, upper: Feasible bounds per objective, of shape (objectives, 1). They may be infinite.
+        definite: Which matrices are known to be positive definite, and so to admit no tie.
 
     Returns:
         Weights in the shape of ``reward``.
@@ -64,11 +70,11 @@ def solve_bounded(covariance: np.ndarray, reward: np.ndarray, lower: np.ndarray,
     deviations = np.sqrt(np.diagonal(covariance, axis1=1, axis2=2))
     weights, free = _starting_point(reward - deviations[:, None] ** 2 / 2, lower, upper)
     gradient = weights @ covariance - reward
-    quiet_steps = np.zeros(reward.shape[:2], int)
+    quiet_steps, movable = np.zeros(reward.shape[:2], int), free.copy()
     for _ in range(STEPS_PER_ASSET * (reward.shape[-1] + 3)):
         window, objective = unsettled = np.nonzero(quiet_steps < _QUIET_STEPS)
         if not len(window):
-            return weights
+            return _without_ties(covariance, weights, movable & ~np.reshape(definite, (-1, 1, 1)), lower, upper)
         low, high = lower[objective], upper[objective]
         step, level = _step_on_free(covariance, window, gradient[unsettled], free[unsettled])
         moved, fixed = _move_until_bound(weights[unsettled], step, low, high)
@@ -81,10 +87,64 @@ def solve_bounded(covariance: np.ndarray, reward: np.ndarray, lower: np.ndarray,
         pull *= ~free[unsettled] & ~fixed.any(axis=1, keepdims=True)
         freed = _largest(pull) & (pull > _SLOPE_FLOOR)
         free[unsettled] = (free[unsettled] & ~fixed) | freed
+        movable[unsettled] = free[unsettled] | (abs(slope) <= _TIED_SLOPE * terms + _SLOPE_FLOOR)
         quiet_steps[unsettled] = np.where((fixed | freed).any(axis=1), 0, quiet_steps[unsettled] + 1)
     raise RuntimeError(f"the weights of {reward.shape[-1]} assets did not settle within the step limit")
 
 
+def _without_ties(
+    covariance: np.ndarray, weights: np.ndarray, movable: np.ndarray, lower: np.ndarray, upper: np.ndarray
+) -> np.ndarray:
+    """Replace each optimum by the optimum of least norm.
+
+    Optima differ only in the ``movable`` weights, which no slope presses against a bound, and only by
+    changes that carry no risk and keep the budget.
+    """
+    for window in np.flatnonzero(movable.any(axis=(1, 2))):
+        if not _riskless_changes(covariance[window]).size:
+            continue
+        for chosen in np.unique(movable[window], axis=0):
+            if (changes := _riskless_changes(covariance[window][np.ix_(chosen, chosen)])).size:
+                for objective in np.flatnonzero((movable[window] == chosen).all(axis=1)):
+                    own = weights[window, objective]
+                    own[chosen] = _least_norm(own[chosen], changes, lower[objective], upper[objective])
+    return weights
+
+
+def _riskless_changes(covariance: np.ndarray) -> np.ndarray:
+    """Orthonormal columns that span the changes of weights which sum to 0 and carry no risk.
+
+    Risk is judged on correlations, so that one wild asset does not make all others look riskless.
+    """
+    deviations = np.sqrt(covariance.diagonal())
+    deviations[deviations == 0] = 1
+    values, vectors = np.linalg.eigh(covariance / deviations / deviations[:, None])
+    changes, _ = np.linalg.qr(vectors[:, values < _NO_RISK] / deviations[:, None])
+    spent = changes.sum(axis=0)
+    return changes @ np.linalg.svd(spent[None])[2][1:].T if np.linalg.norm(spent) > 1e-7 else changes
+
+
+def _least_norm(weights: np.ndarray, changes: np.ndarray, lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
+    """The bounded weights nearest to 0 that the ``changes`` lead to, by the active-set method.
+
+    Many bounds meet in such a corner, so the first weight that qualifies is fixed or freed, which cannot cycle.
+    """
+    pressed = np.zeros(len(weights))
+    for _ in range(STEPS_PER_ASSET * (len(weights) + 3)):
+        fixed = np.flatnonzero(pressed)
+        prices = np.linalg.lstsq(changes[fixed].T, weights @ changes)[0]
+        step = changes @ (prices @ changes[fixed] - weights @ changes)
+        step[(pressed != 0) | (abs(step) < 1e-12)] = 0
+        (weights,), (blocker,) = _move_until_bound(weights[None], step[None], lower, upper)
+        if blocker.any():
+            pressed[blocker] = np.sign(step[blocker])
+        elif len(released := fixed[prices * pressed[fixed] > 1e-10]):
+            pressed[released[0]] = 0
+        else:
+            return weights
+    raise RuntimeError(f"the ties between {len(weights)} assets did not settle within the step limit")
+
+
 def _largest(values: np.ndarray) -> np.ndarray:
     """Flags the first largest value along the last axis."""
     return np.arange(values.shape[-1]) == values.argmax(axis=-1, keepdims=True)

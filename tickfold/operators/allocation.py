@@ -26,8 +26,9 @@ def optimal_weights(
 
     Groups with too few dates give no rows. ``status`` is 'ok', 'infeasible', 'singular' or
     'unbounded'. Unless it is 'ok', ``weight`` and the portfolio's ``exp_return`` and ``volatility``
-    are null. ``mean_return`` is the member's entry in ``mu``, per period. Where risk does not count,
-    equal means favour the lower symbol. A search that does not settle fails the job.
+    are null. ``mean_return`` is the member's entry in ``mu``, per period. Where optima tie, that of
+    least norm is given, except that equal means favour the lower symbol if there is risk but it does not
+    count. A search that does not settle fails the job.
 
     Two optional columns steer the estimate. The series' ``view`` holds for each date the expected
     return to use in place of the mean. Rebalances up to the members' ``solved_until`` are skipped.
@@ -86,12 +87,14 @@ def _solutions(members: Group, problems: Problems) -> Columns:
 
 
 def _weights(problems: Problems, means: np.ndarray) -> np.ndarray:
-    """The optimum of each problem. Where risk does not count the best means win, or else all weigh the same."""
+    """The optimum of each problem. Where risk does not count the best means win, and without any, equals share."""
     lower, upper = problems.lower[:, None], problems.upper[:, None]
     risk_factor, reward_factor = problems.risk_factor[..., None], problems.reward_factor[..., None]
     covariance = np.nan_to_num(problems.risk.matrix() * risk_factor.max(axis=1, keepdims=True), posinf=0, neginf=0)
-    members_differ = (np.ptp(means, axis=2, keepdims=True) > 0) | (problems.risk.mean_variance() > 0)[:, None, None]
-    best_first = fill_best_first(means, lower, upper)
-    riskless = np.where((reward_factor > 0) & members_differ, best_first, 1 / means.shape[-1])
+    riskless = np.where(reward_factor > 0, fill_best_first(means, lower, upper), 1 / means.shape[-1])
+    for problem in map(tuple, np.argwhere((problems.risk.mean_variance()[:, None] == 0) & (problems.status == "ok"))):
+        _, kind, n_alike = np.unique(means[problem], return_inverse=True, return_counts=True)
+        riskless[problem] = (np.bincount(kind, riskless[problem]) / n_alike)[kind]
     rewards = np.where(risk_factor > 0, reward_factor * means, 0.0)
-    return np.where(risk_factor > 0, solve_bounded(covariance, rewards, lower, upper), riskless)
+    risky = solve_bounded(covariance, rewards, lower, upper, definite=problems.risk.ridge > 0)
+    return np.where(risk_factor > 0, risky, riskless)

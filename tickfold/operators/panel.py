@@ -130,6 +130,12 @@ class Panel:
         """The series of only these members, with their columns, on unchanged calendars."""
         return replace(self, members=members)
 
+    def reduced_to(self, members: DataFrame) -> Panel:
+        """Groups that consist of only these members, on unchanged dates."""
+        sizes = members.groupBy(*self.keys).agg(F.count("*").alias("n_members"))
+        calendars = self.calendars.select(*self.keys, "dates").join(sizes, list(self.keys))
+        return Panel.on_calendars(members, self.histories, self.keys, calendars).with_min_dates(self.min_dates)
+
     def narrow(self) -> Panel:
         """The groups that fit in one block."""
         if self.max_blocks == 1:

@@ -141,7 +141,7 @@ def _advanced(blocks: _Blocks, searches: DataFrame) -> DataFrame:
 
 
 def _best_first(blocks: _Blocks, problems: DataFrame) -> DataFrame:
-    """Fill the members up to their cap by descending mean and then by symbol. If none differs, all weigh the same."""
+    """Fill the members up to their cap by descending mean and then by symbol. Without risk, equal means share."""
 
     def describe(row: Group, _: DualSearch, block: Block, members: Group) -> Columns:
         own = {"symbol": members["symbol"], "mean_return": block.means, "deviations": arrow_lists(block.x.T)}
@@ -150,12 +150,12 @@ def _best_first(blocks: _Blocks, problems: DataFrame) -> DataFrame:
     identity, mean, weight = [*blocks.panel.keys, "stop", "objective"], F.col("mean_return"), F.col("weight")
     columns = "stop int, objective int, symbol string, mean_return double, deviations array<double>"
     ranked = with_rank(blocks.apply(problems, describe, columns), identity, [mean.desc(), "symbol"], "rank")
-    problems = problems.join(ranked.groupBy(identity).agg((F.min(mean) < F.max(mean)).alias("unequal")), identity)
     lower, upper, n_members = F.col("min_weight"), F.col("max_weight"), F.col("n_members")
     filled = F.greatest(F.least(lower + (1 - n_members * lower) - (F.col("rank") - 1) * (upper - lower), upper), lower)
     weighted = ranked.join(problems.drop("prices", "move", "exp_return", "variance"), identity)
-    weighted = weighted.withColumn("weight", F.when(F.col("risky") | F.col("unequal"), filled).otherwise(1 / n_members))
-    weighted = materialize_step(weighted)
+    equals = [*identity, "mean_return"]
+    weighted = weighted.join(weighted.groupBy(equals).agg(F.avg(filled).alias("shared")), equals)
+    weighted = materialize_step(weighted.withColumn("weight", F.when(F.col("risky"), filled).otherwise(F.col("shared"))))
 
     held = weighted.where(weight != 0)
     days = held.select(*identity, "scale", weight, F.posexplode("deviations")).groupBy(*identity, "scale", "pos")

@@ -14,14 +14,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfold.functions.columns import finite
+from tickfold.functions.columns import deviation, finite
 from tickfold.functions.performance import SESSIONS_PER_YEAR
 from tickfold.operators import risk
 from tickfold.operators.allocation import for_all_members, optimal_weights
 from tickfold.operators.panel import PORTFOLIO, Panel, shared_panel
 from tickfold.operators.problems import Estimation, Objective
+from tickfold.operators.pruning import prune_members
 from tickfold.plans.risk import HIGH_CORRELATION, OWN_SHARE, benchmarked_panel, gapped_panel, portfolio_panel
-from tickfold.runtime import materialize
+from tickfold.runtime import materialize, materialize_step
 from tickfold.sources.bars import read_bars
 from tickfold.sources.portfolios import read_members
 from tickfold.sources.store import Outputs
@@ -35,6 +36,7 @@ __all__ = [
     "mean_variance_long_short",
     "min_variance_long_only",
     "min_variance_weights",
+    "prune_redundant_holdings",
     "shrunk_allocation_study",
 ]
 
@@ -169,7 +171,8 @@ def efficient_frontier_weights(
 ) -> DataFrame:
     """The holdings behind each point of the efficient frontier, for an owner who has picked one.
 
-    Members with weight 0 and unsolved portfolios have no rows. Where optima tie, any one is given.
+    Members with weight 0 and unsolved portfolios have no rows. Where optima tie, that of least
+    norm is given, but at a risk aversion of 0 equal means favour the lower symbol.
     """
     objectives = [Objective(aversion, min_weight, max_weight) for aversion in risk_aversions]
     weights = optimal_weights(portfolio_panel(spark, data_dir, period, as_of), objectives, Estimation())
@@ -216,6 +219,44 @@ def shrunk_allocation_study(
     )["weights"]
 
 
+def prune_redundant_holdings(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: str = "5y",
+    as_of: date | None = None,
+    threshold: float = HIGH_CORRELATION,
+    shrink: float = OWN_SHARE,
+    risk_aversion: float | None = 1.0,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Drop the holdings that merely repeat another, and compare optimal weights and their risk before and after.
+
+    Portfolios, estimates and objective are those of :func:`shrunk_allocation_study`. Members are taken
+    benchmark first and then as listed. One is dropped, and ``replaced_by`` the first such, if it correlates
+    at ``threshold`` or more with one that was kept. The rest are estimated and optimised anew on the same
+    dates. Volatilities are the annualised sample deviations of each weighting's daily returns. Stores the
+    ``comparison``, and the kept members with their new weights as ``pruned_lists``.
+    """
+    objective, member = Objective(risk_aversion).with_shrunk_means(shrink), ["portfolio_id", "symbol"]
+    panel = benchmarked_panel(spark, data_dir, period, as_of, required=True).with_min_dates(3)
+    members = materialize_step(prune_members(panel, threshold, [F.desc("is_benchmark"), "list_place", "symbol"]))
+    panels = {"full": panel, "pruned": panel.reduced_to(members.where("kept"))}
+    for name, held in panels.items():
+        solved = optimal_weights(held, [objective], Estimation(shrunk=True))
+        members = members.join(solved.select(*member, F.col("weight").alias(f"{name}_weight")), member, "left")
+    members = materialize_step(members.withColumn("pruned_weight", F.expr("if(kept, pruned_weight, 0)")))
+
+    days = panel.with_members(members.where("full_weight > 0 OR pruned_weight > 0")).rows("ret")
+    daily = days.groupBy("portfolio_id", "ts").agg(*(F.expr(f"sum({name}_weight * ret) {name}") for name in panels))
+    risks = ((SESSIONS_PER_YEAR**0.5 * deviation(name, sample=True)).alias(f"{name}_volatility") for name in panels)
+    volatilities = daily.groupBy("portfolio_id").agg(*risks)
+    return Outputs(spark, out_dir).write_all(
+        comparison=members.drop("list_place", "is_benchmark").join(volatilities, "portfolio_id", "left"),
+        pruned_lists=members.where("kept").select(*member, "list_place", F.col("pruned_weight").alias("weight")),
+    )["comparison"]
+
+
 def _unique_optimum(panel: Panel, objective: Objective, *columns: str) -> DataFrame:
     weights = optimal_weights(panel, [objective], _UNIQUE, SESSIONS_PER_YEAR)
     return for_all_members(panel, weights).select("portfolio_id", "symbol", "status", "weight", *columns)
