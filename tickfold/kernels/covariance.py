@@ -135,6 +135,14 @@ def may_correlate(left: np.ndarray, right: np.ndarray, threshold: float) -> np.n
     return (threshold <= 0) | ~(sides[0][0].T @ sides[1][0] < least)
 
 
+def unit_directions(values: np.ndarray) -> np.ndarray:
+    """Each column centred on its known values and scaled to length 1, with 0 in its gaps or if it has no direction."""
+    with np.errstate(all="ignore"):
+        x, _ = _centered_where_known(values)
+        x = x / abs(x).max(axis=0)
+        return np.nan_to_num(x / np.linalg.norm(x, axis=0))
+
+
 def _centered_where_known(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each column less the mean of its known values, with 0 in the gaps, and the 0/1 mask of known values."""
     known = ~np.isnan(values)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from tickfold.operators.histories import on_dates, pack_histories
 from tickfold.operators.panel import Panel
 from tickfold.operators.timeseries import with_returns
-from tickfold.runtime import core_count, materialize, task_limit
+from tickfold.runtime import materialize
 
 
 def market_histories(bars: DataFrame) -> DataFrame:
@@ -22,9 +21,14 @@ def market_histories(bars: DataFrame) -> DataFrame:
 
 def benchmark_calendar(histories: DataFrame, benchmark: str) -> tuple[Column, int]:
     """The dates on which the benchmark has a return, as a constant array, and their number."""
-    slots = histories.where(F.col("symbol") == benchmark).select("first_ts", F.posexplode("ret")).dropna()
-    # One symbol has at most one date per calendar day.
-    dates = sorted(ts for (ts,) in slots.select(F.date_add("first_ts", "pos")).collect())
+    return full_calendar(histories.where(F.col("symbol") == benchmark))
+
+
+def full_calendar(histories: DataFrame) -> tuple[Column, int]:
+    """The dates on which any symbol has a return, as a constant array, and their number."""
+    slots = histories.select("first_ts", F.posexplode("ret")).dropna()
+    # There is at most one row per calendar day.
+    dates = sorted(ts for (ts,) in slots.select(F.date_add("first_ts", "pos")).distinct().collect())
     return F.from_json(F.lit(json.dumps(dates, default=str)), "array<date>"), len(dates)
 
 
@@ -62,19 +66,5 @@ def varies() -> Column:
 
 def market_panel(symbols: DataFrame, histories: DataFrame) -> Panel:
     """The ``symbols`` as one group, on the dates that they all share."""
-    return Panel.line_up(_as_members(symbols), histories, ["market"], shared=True)
-
-
-def tiled_market_panel(symbols: DataFrame, histories: DataFrame) -> Panel:
-    """The ``symbols`` as one group with gaps left null, in blocks that suit a search through all pairs.
-
-    A series is copied once per block, so blocks are as large as a task allows while every core gets a tile.
-    """
-    spark, members = symbols.sparkSession, _as_members(symbols)
-    to_fill_cores = math.ceil(members.count() / math.sqrt(2 * core_count(spark)))
-    block_size = min(max(to_fill_cores, task_limit(spark, "membersPerBlock")), task_limit(spark, "symbolsPerTile"))
-    return Panel.line_up(members, histories, ["market"], shared=False, block_size=block_size)
-
-
-def _as_members(symbols: DataFrame) -> DataFrame:
-    return materialize(symbols.select(F.lit(0).alias("market"), "symbol"))
+    members = materialize(symbols.select(F.lit(0).alias("market"), "symbol"))
+    return Panel.line_up(members, histories, ["market"], shared=True)

@@ -67,13 +67,7 @@ def strong_pairs(panel: Panel, threshold: float, min_dates: int = 2, carry: Sequ
     """
 
     def measure(left: Group, right: Group) -> dict[str, np.ndarray]:
-        a, b = date_matrix(left), date_matrix(right)
-        count, correlation = np.zeros((len(left), len(right)), np.int64), np.full((len(left), len(right)), np.nan)
-        hopeful = may_correlate(a, b, threshold) if count.size > _MEASURED_TOGETHER**2 else count == 0
-        for first in range(0, len(left), _MEASURED_TOGETHER):
-            rows = slice(first, first + _MEASURED_TOGETHER)
-            partners = hopeful[rows].any(axis=0)
-            count[rows, partners], correlation[rows, partners] = pairwise_correlation(a[:, rows], b[:, partners])
+        count, correlation = strong_correlations(date_matrix(left), date_matrix(right), threshold)
         return {"n_dates": count, "correlation": correlation, "keep": (count >= min_dates) & (correlation >= threshold)}
 
     if panel.max_blocks > 1:
@@ -82,6 +76,18 @@ def strong_pairs(panel: Panel, threshold: float, min_dates: int = 2, carry: Sequ
     return _measure_pairs(panel.with_min_dates(min_dates), ["ret"], measure, columns, with_itself=False, carry=carry)
 
 
+def strong_correlations(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Inside a task: the shared dates and correlations of columns, or 0 and NaN if they must be below ``threshold``."""
+    shape = a.shape[1], b.shape[1]
+    count, correlation = np.zeros(shape, np.int64), np.full(shape, np.nan)
+    hopeful = may_correlate(a, b, threshold) if count.size > _MEASURED_TOGETHER**2 else count == 0
+    for first in range(0, len(count), _MEASURED_TOGETHER):
+        rows = slice(first, first + _MEASURED_TOGETHER)
+        partners = hopeful[rows].any(axis=0)
+        count[rows, partners], correlation[rows, partners] = pairwise_correlation(a[:, rows], b[:, partners])
+    return count, correlation
+
+
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Each pair in both orientations, and a member paired with itself once."""
     straight = F.struct(*pairs.columns)

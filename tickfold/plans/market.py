@@ -12,6 +12,7 @@ from tickfold.operators.allocation import optimal_weights
 from tickfold.operators.backtest import BASELINES
 from tickfold.operators.neighbours import closest_substitutes
 from tickfold.operators.performance import curve_stats, with_drawdown
+from tickfold.operators.pivots import market_pairs
 from tickfold.operators.problems import Estimation, Objective
 from tickfold.operators.risk import Rebalancing
 from tickfold.plans.risk import OWN_SHARE
@@ -111,13 +112,13 @@ def market_correlated_pairs(
 ) -> DataFrame:
     """Every pair of symbols whose returns correlate at ``threshold`` or more over at least ``min_dates`` shared dates.
 
-    No pair is missed. One matrix product per tile bounds every correlation from above, and only the
-    pairs that it cannot rule out are measured. That product still grows with the square of the market;
-    :func:`approx_closest_substitutes` is the cheaper way to find look-alikes.
+    No pair is missed. A series is sent only to the blocks of the market that an index of pivots cannot
+    rule out for it, which spares more the more the market falls into sectors. Where it has none, the work
+    grows with its square, and :func:`approx_closest_substitutes` is the cheaper way to find look-alikes.
     """
     histories = market.market_histories(read_bars(spark, data_dir, period, as_of))
     eligible = histories.where(market.varies() & (market.count_returns() >= min_dates))
-    found = pairs.strong_pairs(market.tiled_market_panel(eligible, histories), threshold, min_dates)
+    found = market_pairs(market.on_calendar(eligible, market.full_calendar(eligible)[0]), threshold, min_dates)
     return pairs.oriented_by(found, "symbol").select("symbol_a", "symbol_b", "n_dates", "correlation")
 
 
