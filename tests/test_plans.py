@@ -7,7 +7,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from tests.running import job_name, task_limits
-from tickfold.plans import allocation, backtests, market, prices, risk, scorecards
+from tickfold.plans import allocation, backtests, datasets, market, prices, risk, scorecards
 from tickfold.runtime import materialize
 
 
@@ -38,6 +38,7 @@ def test_price_jobs_shrink_repeated_fetches_first_and_then_shuffle_once(spark, o
         backtests.compare_target_strategies,
         scorecards.join_forecasts_to_outcomes,
         scorecards.forecast_threshold_search,
+        datasets.interpolate_feature_table,
     ],
     ids=job_name,
 )

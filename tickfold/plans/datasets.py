@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.operators import prepare, sampling
+from tickfold.operators.series import interpolate_along
 from tickfold.runtime import concurrently
 from tickfold.sources.labelled import (
     GLYPHS,
@@ -25,6 +26,7 @@ from tickfold.sources.tables import read_table
 __all__ = [
     "decode_class_names",
     "impute_training_means",
+    "interpolate_feature_table",
     "load_labelled_tables",
     "mask_feature_cells",
     "stratified_folds",
@@ -99,6 +101,18 @@ def impute_training_means(spark: SparkSession, data_dir: str, *, test_share: flo
     return cells.select("row_id", "feature", "n_test", "was_missing", "zero_filled", "split", "mean_filled")
 
 
+def interpolate_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the gaps of every screening feature by linear interpolation, taking the table as one series by ``row_id``.
+
+    A cell is missing unless it is finite, and distance is counted in rows. Cells before a feature's first
+    value stay null, and those after its last repeat it. ``n_filled`` counts a row's cells that got a value.
+    """
+    rows = SCREENINGS.read(spark, data_dir).drop("reason").withColumn("n_known", F.size(F.array_compact("features")))
+    filled = interpolate_along(spread_features(rows, SCREENINGS.features), "row_id", SCREENINGS.features)
+    n_filled = F.size(F.array_compact(F.array(*SCREENINGS.features))) - F.col("n_known")
+    return filled.withColumn("n_filled", n_filled).drop("n_known")
+
+
 def stratified_split(spark: SparkSession, data_dir: str, *, test_share: float = 0.2, seed: int = 42) -> DataFrame:
     """A repeatable random split of the labelled glyphs that keeps every class at its share."""
     rows = sampling.with_random_split(_known_labels(spark, data_dir, GLYPHS), test_share, seed, stratified=True)

@@ -50,3 +50,27 @@ seats AS (SELECT *, row_number() OVER (PARTITION BY label ORDER BY fold) AS plac
 SELECT row_id, label, block::INTEGER AS plain_fold, fold::INTEGER AS stratified_fold
 FROM labelled JOIN seats USING (label, place)
 """
+
+INTERPOLATED_FEATURES = f"""
+WITH cells AS (
+    SELECT row_id, label, place, feature, {finite("value")} AS cell
+    FROM (
+        SELECT row_id, label, place, unnest({list(SCREENINGS.features)}) AS feature,
+            unnest([{", ".join(SCREENINGS.features)}]) AS value
+        FROM (SELECT *, row_number() OVER (ORDER BY row_id) AS place FROM screenings)
+    )
+), known AS (
+    SELECT * FROM cells WHERE cell IS NOT NULL
+), filled AS (
+    SELECT own.*, CASE WHEN later.place > earlier.place
+        THEN earlier.cell + (later.cell - earlier.cell) * (own.place - earlier.place) / (later.place - earlier.place)
+        ELSE earlier.cell END AS value
+    FROM cells own
+    ASOF LEFT JOIN known earlier ON earlier.feature = own.feature AND earlier.place <= own.place
+    ASOF LEFT JOIN known later ON later.feature = own.feature AND later.place >= own.place
+)
+SELECT row_id, {", ".join(f"max(value) FILTER (feature = '{name}') AS {name}" for name in SCREENINGS.features)},
+    label, (count(value) - count(cell))::INTEGER AS n_filled
+FROM filled
+GROUP BY row_id, label
+"""
