@@ -50,10 +50,10 @@ def dual_bound(x, signs):
         slope -= step * (gram[up] - gram[down])
 
 
-@pytest.mark.parametrize("least_shards", [1, 2, 19])
-def test_the_hinge_objective_is_within_a_thousandth_of_its_minimum(spark, least_shards):
+@pytest.mark.parametrize("least_shards, pool_rows", [(1, 1500), (2, 1500), (19, 1500), (4, 150), (2, 0)])
+def test_the_hinge_objective_is_within_a_thousandth_of_its_minimum(spark, least_shards, pool_rows):
     data = dataset(spark, classifies=True)
-    (model,) = SvmSearch(data, {"kernel": ["linear"]}, least_shards=least_shards).refit_all()
+    (model,) = SvmSearch(data, {"kernel": ["linear"]}, least_shards=least_shards, pool_rows=pool_rows).refit_all()
     x = model.side.standardised(in_order(data.rows, "features").astype(float))
     for label, (*slopes, intercept) in enumerate(model.weights.T):
         signs = np.where(CLASSES == label, 1, -1)
@@ -70,6 +70,20 @@ def test_the_core_count_changes_no_weight(spark, monkeypatch, family, grid):
         np.testing.assert_array_equal(one.weights, other.weights)
 
 
+def test_an_svm_pass_returns_only_vectors(spark, monkeypatch):
+    sizes, total = [], shards.Shards.total
+
+    def watched(self, jobs):
+        sums = total(self, jobs)
+        sizes.extend(len(own) / len(job.problems.costs) for own, job in zip(sums, jobs))
+        return sums
+
+    monkeypatch.setattr(shards.Shards, "total", watched)
+    monkeypatch.delattr(shards.Shards, "conclusions")
+    SvmSearch(dataset(spark, classifies=True), {}, n_landmarks=100, tolerance=0.02, pool_rows=800).refit_all()
+    assert len(sizes) > 3 and max(sizes) < 2 * 101 + 20
+
+
 def test_an_unsettled_hinge_search_fails(spark, monkeypatch):
     monkeypatch.setattr(hinge, "MAX_MOVES", 1)
     with pytest.raises(RuntimeError, match="had not settled"):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickfold.operators.grouped import Group
 from tickfold.operators.sampling import Division, bounded_sample, class_sizes
 from tickfold.runtime import materialize_step
+from tickfold.sources.labelled import LabelledTable
 
 # Stands for the fold to leave out when a model learns from all training rows.
 NO_FOLD = -1
@@ -72,7 +73,8 @@ def chance_of(label: int, classes: np.ndarray) -> Column:
 class Dataset:
     """Rows with ``row_id``, ``features``, ``label`` and ``fold``. Those whose fold is null never affect a model.
 
-    ``classes`` holds the labels seen in training, ascending, and is None for a regression.
+    ``classes`` holds the labels seen in training, ascending, and is None for a regression. ``table``
+    says where the rows came from, so that a saved model can read others like them.
     """
 
     rows: DataFrame
@@ -80,6 +82,7 @@ class Dataset:
     classes: np.ndarray | None = None
     n_folds: int = 1
     seed: int = 42
+    table: LabelledTable | None = None
 
     @classmethod
     def split(
@@ -98,10 +101,10 @@ class Dataset:
         return cls(materialize_step(rows), n_features, classes, n_folds, seed)
 
     @classmethod
-    def whole(cls, rows: DataFrame, n_features: int, classifies: bool) -> Dataset:
+    def whole(cls, rows: DataFrame, n_features: int, classifies: bool, seed: int = 42) -> Dataset:
         """Use every row for training."""
         classes = np.array(sorted(class_sizes(rows))) if classifies else None
-        return cls(rows.withColumn("fold", F.lit(0)), n_features, classes)
+        return cls(rows.withColumn("fold", F.lit(0)), n_features, classes, seed=seed)
 
     @property
     def classifies(self) -> bool:

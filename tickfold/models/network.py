@@ -36,7 +36,8 @@ class NetworkModel(NamedTuple):
 
     def predict(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
         """The likeliest class with all chances, or the estimate in the label's units."""
-        outputs = self.network.predict(self.weights, x)
+        # Rounding only at the end keeps a row's outputs from depending on its place in a batch.
+        outputs = self.network.predict(self.weights.astype(float), x).astype(np.float32).astype(float)
         if self.network.classifies:
             return self.side.classes[outputs.argmax(axis=1)], outputs
         return self.side.label_mean + self.side.label_scale * outputs[:, 0], None
