@@ -32,14 +32,14 @@ class LinearRegressor(NamedTuple):
 
     def predict(self, x: np.ndarray) -> tuple[np.ndarray, None]:
         """The estimates for standardised features."""
-        return x @ self.coefficients[:-1] + self.coefficients[-1], None
+        return (x * self.coefficients[:-1]).sum(axis=1) + self.coefficients[-1], None
 
 
 class LinearRegressionSearch(CompactSearch):
     """Minimises ``mse / 2 + alpha * (l1_share * sum|b| + (1 - l1_share) * sum(b^2) / 2)``.
 
-    The grid's parameters are ``alpha`` (0), ``l1_share`` (0) and ``fit_intercept`` (true). Plain
-    least squares with several solutions gives the one of least norm.
+    The grid's parameters are ``alpha`` (0), ``l1_share`` (0), ``fit_intercept`` (true) and ``penalised``
+    (true), without which ``alpha`` counts as 0. Least squares with several solutions gives the one of least norm.
     """
 
     refit_alongside = True
@@ -61,10 +61,15 @@ class _CrossProducts(NamedTuple):
 
 
 def _regress(
-    products: np.ndarray, side: TrainingSide, alpha: float = 0.0, l1_share: float = 0.0, fit_intercept: bool = True
+    products: np.ndarray,
+    side: TrainingSide,
+    alpha: float = 0.0,
+    l1_share: float = 0.0,
+    fit_intercept: bool = True,
+    penalised: bool = True,
 ) -> LinearRegressor:
     """The features are centred, so the slopes are the same with and without an intercept."""
-    n_features = len(side.mean)
+    n_features, alpha = len(side.mean), alpha if penalised else 0.0
     moments = products.reshape(n_features + 1, -1) / side.n_rows
     gram, target = moments[:-1, :-1], moments[:-1, -1] * side.label_scale
     curvature = gram + alpha * (1 - l1_share) * np.eye(n_features)

@@ -12,7 +12,7 @@ import logging
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from itertools import product
 from typing import Any, NamedTuple, Protocol
@@ -59,7 +59,7 @@ class Untrained(NamedTuple):
 
     def score(self, rows: DataFrame) -> DataFrame:
         """``rows`` with null scores."""
-        nulls = {field.name: F.lit(None).cast(field.dataType) for field in StructType.fromDDL(score_columns(*self))}
+        nulls = {part.name: F.lit(None).cast(part.dataType) for part in StructType.fromDDL(score_columns(*self))}
         return rows.drop("features").withColumns(nulls)
 
 
@@ -72,12 +72,14 @@ class Tuned:
         best: The position of the winner in ``scores``.
         model: The winner, refitted on all training rows.
         rows: The rows of the dataset.
+        fold_scores: The :meth:`Search.fold_scores` behind the means, if the search was run by :meth:`Search.tune`.
     """
 
     scores: pd.DataFrame
     best: int | None
     model: Scorer
     rows: DataFrame
+    fold_scores: pd.DataFrame = field(default_factory=pd.DataFrame)
 
     @cached_property
     def predictions(self) -> DataFrame:
@@ -141,12 +143,7 @@ class Search(ABC):
 
     def mean_scores(self, metrics: Mapping[str, Column]) -> pd.DataFrame:
         """One row per ``candidate``, with its ``params`` and mean fold scores; NaN if a fold would be empty."""
-        means = pd.DataFrame({"candidate": range(len(self.candidates))})
-        means["params"] = means["candidate"].map(self.describe)
-        if self.data.n_training_rows < self.data.n_folds:
-            return means.assign(**dict.fromkeys(metrics, math.nan))
-        by_fold = self.fold_scores(metrics).groupby("candidate")[list(metrics)]
-        return means.join(by_fold.agg(lambda folds: math.fsum(folds) / len(folds)))
+        return self._cross_validate(metrics)[0]
 
     def refit(self, means: pd.DataFrame, metric: str) -> Tuned:
         """Train the candidate with the highest of the :meth:`mean_scores` in one metric on all training rows."""
@@ -161,7 +158,17 @@ class Search(ABC):
         refit_on = refit_on or next(iter(metrics))
         if refit_on not in metrics:
             raise ValueError(f"cannot refit on {refit_on!r}, which is not among the metrics")
-        return self.refit(self.mean_scores(metrics), refit_on)
+        means, by_fold = self._cross_validate(metrics)
+        return replace(self.refit(means, refit_on), fold_scores=by_fold)
+
+    def _cross_validate(self, metrics: Mapping[str, Column]) -> tuple[pd.DataFrame, pd.DataFrame]:
+        means = pd.DataFrame({"candidate": range(len(self.candidates))})
+        means["params"] = means["candidate"].map(self.describe)
+        if self.data.n_training_rows < self.data.n_folds:
+            return means.assign(**dict.fromkeys(metrics, math.nan)), pd.DataFrame()
+        by_fold = self.fold_scores(metrics)
+        totals = by_fold.groupby("candidate")[list(metrics)].agg(math.fsum)
+        return means.join(totals / by_fold["fold"].nunique()), by_fold
 
     def _side(self, fold: int) -> TrainingSide:
         if not self.data.sides[fold].n_rows:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import replace
 from types import MappingProxyType
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickfold.functions import metrics
 from tickfold.models.dataset import Dataset
+from tickfold.models.saved import SavedModel
 from tickfold.models.search import Search, Tuned, Untrained, first_best
 from tickfold.operators import scoring
 from tickfold.sources.labelled import LabelledTable
@@ -51,7 +53,8 @@ def split_table(
 ) -> Dataset:
     """A table's accepted rows, a random fifth held out and the rest in five folds."""
     rows = table.accepted(spark, data_dir)
-    return Dataset.split(rows, len(table.features), table.has_classes, seed=seed, keep_class_shares=keep_class_shares)
+    data = Dataset.split(rows, len(table.features), table.has_classes, seed=seed, keep_class_shares=keep_class_shares)
+    return replace(data, table=table)
 
 
 def terms(table: LabelledTable, coefficients: np.ndarray) -> Iterator[tuple[str, float]]:
@@ -69,15 +72,16 @@ def winner(tuned: Tuned, metric: str) -> list[Column]:
     return [tuned.best_params().alias("best_params"), tuned.best_score(metric).alias("cv_score")]
 
 
-def store_search(tuned: Tuned, rows: DataFrame, outputs: Outputs) -> DataFrame:
-    """Store the scored ``rows``, their test reports and every candidate's ``search_scores``; return the rows.
+def store_search(search: Search, tuned: Tuned, rows: DataFrame, outputs: Outputs) -> DataFrame:
+    """Store the winning ``model``, the scored ``rows``, their test reports and ``search_scores``; return the rows.
 
     In ``search_scores``, ``best_<metric>`` flags the candidate that wins under each metric.
     """
+    SavedModel(tuned.model, tuned.params, search.data.table).save(outputs.spark, f"{outputs.folder}/model")
     scores = tuned.scores
     names = scores.columns.drop(["candidate", "params"])
     flags = {f"best_{name}": (scores.index == first_best(scores[name])) & scores[name].notna() for name in names}
-    return store_predictions(rows, outputs, search_scores=_from_pandas(outputs.spark, scores.assign(**flags)))
+    return store_predictions(rows, outputs, search_scores=from_pandas(outputs.spark, scores.assign(**flags)))
 
 
 def keep_best_fold(search: Search, name: str, metric: Column, outputs: Outputs) -> DataFrame:
@@ -103,7 +107,7 @@ def keep_best_fold(search: Search, name: str, metric: Column, outputs: Outputs)
         F.lit(best_score).cast("double").alias(f"fold_{name}"),
         "prediction",
     )
-    return store_predictions(rows, outputs, fold_scores=_from_pandas(outputs.spark, scores))
+    return store_predictions(rows, outputs, fold_scores=from_pandas(outputs.spark, scores))
 
 
 def store_predictions(rows: DataFrame, outputs: Outputs, **tables: DataFrame) -> DataFrame:
@@ -123,5 +127,6 @@ def store_predictions(rows: DataFrame, outputs: Outputs, **tables: DataFrame) ->
     return rows
 
 
-def _from_pandas(spark: SparkSession, frame: pd.DataFrame) -> DataFrame:
+def from_pandas(spark: SparkSession, frame: pd.DataFrame) -> DataFrame:
+    """A small table of scores as a DataFrame, with null for NaN."""
     return spark.createDataFrame(pa.Table.from_pandas(frame, preserve_index=False)).coalesce(1)
