@@ -22,16 +22,16 @@ FAN_IN = 16
 Contribution = Callable[[Iterator[pa.RecordBatch], Any], Iterable[tuple[int, np.ndarray]]]
 
 
-def sum_vectors(partials: DataFrame, keys: Sequence[str], n_parts: int) -> DataFrame:
-    """Add up each key's ``vector`` until at most :data:`FAN_IN` rows remain of the ``n_parts`` that ``part`` numbers.
+def sum_vectors(partials: DataFrame, keys: Sequence[str], n_parts: int, most: int = FAN_IN) -> DataFrame:
+    """Add up each key's ``vector`` until at ``most`` so many rows remain of the ``n_parts`` that ``part`` numbers.
 
-    No task holds more than that many vectors, and the order of addition is fixed.
+    No task holds more than :data:`FAN_IN` vectors, and the order of addition is fixed.
     """
 
     def add(addends: Group) -> Iterator[Columns]:
         yield {"vector": arrow_lists(addends["vector"].sum(axis=0))}
 
-    while n_parts > FAN_IN:
+    while n_parts > most:
         merged = partials.withColumns({"addend": F.col("part"), "part": F.floor(F.col("part") / FAN_IN)})
         partials = apply_per_group(merged, [*keys, "part"], "addend", add, "vector array<double>")
         n_parts = math.ceil(n_parts / FAN_IN)
@@ -39,12 +39,12 @@ def sum_vectors(partials: DataFrame, keys: Sequence[str], n_parts: int) -> DataF
 
 
 def sum_over_partitions(
-    rows: DataFrame, n_partitions: int, contribute: Contribution, state: Any
+    rows: DataFrame, n_partitions: int, contribute: Contribution, state: Any, bulky: bool = False
 ) -> dict[int, np.ndarray]:
     """Total, slot by slot, the vectors that ``contribute`` makes of each of the ``n_partitions`` of ``rows``.
 
     ``state`` is broadcast and the totals are collected, so both must be sized by the model and not
-    by the data.
+    by the data. The last few partial sums are added after collecting, unless the vectors are ``bulky``.
     """
     shared = Shared(rows.sparkSession, state)
 
@@ -54,7 +54,7 @@ def sum_over_partitions(
             yield pa.record_batch({"slot": [slot], "part": [part], "vector": arrow_lists(vector.ravel())})
 
     partials = rows.mapInArrow(run, "slot bigint, part bigint, vector array<double>")
-    merged = sum_vectors(partials, ["slot"], n_partitions).toArrow().sort_by("part")
+    merged = sum_vectors(partials, ["slot"], n_partitions, 1 if bulky else FAN_IN).toArrow().sort_by("part")
     shared.release()
     vectors = (vector.values.to_numpy(zero_copy_only=False) for vector in merged["vector"])
     return _totals(zip(merged["slot"].to_pylist(), vectors))

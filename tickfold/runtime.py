@@ -107,7 +107,7 @@ def release_step(step: DataFrame | None) -> None:
         place.getFileSystem(context._jsc.hadoopConfiguration()).delete(place, True)
 
 
-def replace_step(earlier: DataFrame, rows: DataFrame) -> DataFrame:
+def replace_step(earlier: DataFrame | None, rows: DataFrame) -> DataFrame:
     """Store the next state of a loop, and release the ``earlier`` one that it supersedes."""
     stored = materialize_step(rows)
     release_step(earlier)
