@@ -18,7 +18,8 @@ def market_of_sectors(n_symbols):
     returns[:20] = rng.normal(size=(20, 250))
     holidays = (rng.random((3, 250)) < 0.03)[rng.integers(3, size=n_symbols)]
     listed = np.where(rng.random(n_symbols) < 0.03, rng.integers(100, size=n_symbols), 0)
-    return np.where(holidays | (rng.random(returns.shape) < 0.004) | (np.arange(250) < listed[:, None]), np.nan, returns)
+    missed = rng.random(returns.shape) < 0.004
+    return np.where(holidays | missed | (np.arange(250) < listed[:, None]), np.nan, returns)
 
 
 def as_series(spark, returns):

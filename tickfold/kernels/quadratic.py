@@ -47,7 +47,11 @@ def fill_best_first(merit: np.ndarray, lower: np.ndarray, upper: np.ndarray) ->
 
 
 def solve_bounded(
-    covariance: np.ndarray, reward: np.ndarray, lower: np.ndarray, upper: np.ndarray, definite: np.ndarray | bool = False
+    covariance: np.ndarray,
+    reward: np.ndarray,
+    lower: np.ndarray,
+    upper: np.ndarray,
+    definite: np.ndarray | bool = False,
 ) -> np.ndarray:
     """Optimal weights by the primal active-set method, advancing all problems together.
 

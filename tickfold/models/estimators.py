@@ -117,7 +117,8 @@ class LearnedModel(Model, _Stage):
         @F.arrow_udf("array<double>")
         def scores(features: pa.Array) -> pa.Array:
             prediction, chances = model.predict(model.side.standardised(arrow_matrix(features)))
-            return arrow_lists(np.column_stack([prediction] if chances is None else [prediction, chances]).astype(float))
+            columns = [prediction] if chances is None else [prediction, chances]
+            return arrow_lists(np.column_stack(columns).astype(float))
 
         added = {name: F.col(name)[0]}
         if isinstance(model, NetworkModel) and model.network.classifies:

@@ -99,8 +99,8 @@ class Histograms:
         """Decide the nodes of whole families, given all their merged ``cells``."""
         cells = self._completed(cells)
         node, fences = np.unravel_index(cells["cell"], self._shape)[0], np.zeros(0, FENCE)
-        if self._by_median:
-            fences = np.concatenate([fences, *(self._closer_fences(own, cells[node == own]) for own in np.unique(node))])
+        for own in np.unique(node) if self._by_median else ():
+            fences = np.concatenate([fences, self._closer_fences(own, cells[node == own])])
         decided = cells[~np.isin(node, fences["node"])]
         found = self._findings(decided) if len(decided) else np.zeros(0, self.finding)
         bequeaths = np.isin(node, found["node"][found["n_left"] > 0]) & (not self._by_median)
@@ -152,7 +152,8 @@ class Histograms:
 
     def _closer_fences(self, node: int, cells: np.ndarray) -> np.ndarray:
         """Fences within the brackets that still hide a median which matters to a node; none if it can be decided."""
-        crown, growth, (_, feature, bracket, bins) = self._crown, self._growth, np.unravel_index(cells["cell"], self._shape)
+        crown, growth = self._crown, self._growth
+        _, feature, bracket, bins = np.unravel_index(cells["cell"], self._shape)
         fences = np.sort(np.append(self._common_fences, crown.fences["fence"][crown.fences["node"] == node]))
         (filled, bracket), (features, trial) = (np.unique(part, return_inverse=True) for part in (bracket, feature))
         table = np.zeros((3, len(features), growth.n_bins, len(filled)), np.int64)

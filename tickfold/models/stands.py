@@ -64,7 +64,7 @@ class Stand(NamedTuple):
 
 @dataclass(frozen=True)
 class Wave:
-    """As many stands as can be broadcast and shuffled together, with one ``growths`` entry per recipe of the ``grid``."""
+    """As many stands as can be broadcast and shuffled together, with the ``growths`` of the ``grid``'s recipes."""
 
     binning: Binning
     grid: ForestGrid

@@ -158,9 +158,9 @@ class _Design(NamedTuple):
     def __call__(self, x: np.ndarray) -> np.ndarray:
         features = np.empty((len(x), self.whitening.shape[1] + 1), np.float32)
         features[:, -1] = 1
-        landmarks = self.landmarks.astype(np.float32)
+        x, landmarks = x.astype(np.float32), self.landmarks.astype(np.float32)
         for rows in (slice(first, first + _BLOCK_ROWS) for first in range(0, len(x), _BLOCK_ROWS)):
-            np.matmul(self.kernel.between(x[rows].astype(np.float32), landmarks), self.whitening, out=features[rows, :-1])
+            np.matmul(self.kernel.between(x[rows], landmarks), self.whitening, out=features[rows, :-1])
         return features
 
     def model(self, side: TrainingSide, coefficients: np.ndarray) -> SvmModel:

@@ -66,7 +66,7 @@ class Division:
             exact_share(self.test_share)
 
     def apply(self, rows: DataFrame, fold_name: str = "fold") -> tuple[DataFrame, dict[int, int]]:
-        """``rows`` with ``split`` ('train' or 'test') and a fold from 0 (null if tested), and the training rows' number.
+        """``rows`` with ``split`` ('train' or 'test') and a fold from 0 (null if tested), and how many of them train.
 
         That number is given for each class if folds go by class, and otherwise under the class 0.
         """
@@ -109,7 +109,8 @@ class Division:
             inside = f"exists({brackets}, b -> {number} >= b[0] AND {number} <= b[1])"
             return zone, f"if({inside}, shiftright({number}, {shift}), 0)"
 
-        (draw_zone, draw_digit), (id_zone, id_digit) = cell("_draw", "_draws", draw_shift), cell("_id", "_ids", id_shift)
+        draw_zone, draw_digit = cell("_draw", "_draws", draw_shift)
+        id_zone, id_digit = cell("_id", "_ids", id_shift)
         placed = f"draw_zone > {int(draw_shift > 0)}" if self.test_share else "true"
         keys = {
             "label": "bigint(label)" if self.split_by_class or self.fold_by_class else "0L",
@@ -147,7 +148,8 @@ class Division:
                 ids[label] = [Bracket(*ends, 1) for start in starts[label] if start == 0]
             else:
                 least, most = placed.n_rows // self.n_folds, math.ceil(sizes[label] / self.n_folds)
-                ids[label] = [placed.span(fold * least - n_unplaced - 1, fold * most, ends, n_unplaced) for fold in folds]
+                ranks = ((fold * least - n_unplaced - 1, fold * most) for fold in folds)
+                ids[label] = [placed.span(first, last, ends, n_unplaced) for first, last in ranks]
         return ids
 
     def _with_brackets(self, rows: DataFrame, draws: Cuts, ids: Cuts) -> DataFrame:
@@ -207,7 +209,7 @@ def with_random_split(rows: DataFrame, test_share: float = 0.2, seed: int = 42,
 
 
 def with_folds(rows: DataFrame, n_folds: int, name: str = "fold", stratified: bool = False) -> DataFrame:
-    """Add folds of consecutive ids, from 0, whose sizes differ by at most one, if ``stratified`` also within a class."""
+    """Add folds of consecutive ids, from 0, whose sizes differ by at most one, if ``stratified`` in each class."""
     return Division(n_folds=n_folds, fold_by_class=stratified).apply(rows, name)[0]
 
 

@@ -155,7 +155,8 @@ def _best_first(blocks: _Blocks, problems: DataFrame) -> DataFrame:
     weighted = ranked.join(problems.drop("prices", "move", "exp_return", "variance"), identity)
     equals = [*identity, "mean_return"]
     weighted = weighted.join(weighted.groupBy(equals).agg(F.avg(filled).alias("shared")), equals)
-    weighted = materialize_step(weighted.withColumn("weight", F.when(F.col("risky"), filled).otherwise(F.col("shared"))))
+    weighted = weighted.withColumn("weight", F.when(F.col("risky"), filled).otherwise(F.col("shared")))
+    weighted = materialize_step(weighted)
 
     held = weighted.where(weight != 0)
     days = held.select(*identity, "scale", weight, F.posexplode("deviations")).groupBy(*identity, "scale", "pos")

@@ -99,8 +99,8 @@ def run_workflow(workflow: Workflow, rows: DataFrame, folder: str, n_folds: int
     rows = labelled.unionByName(new, allowMissingColumns=True).withColumn("label", finite(F.col("label") * 1.0))
     rows = materialize_step(spread_features(rows, table.features))
     if sum(n_training.values()) < n_folds:
-        nulls = "double(null) prediction", "string(null) best_params", "double(null) cv_score", "double(null) test_score"
-        return rows.selectExpr("row_id", "label", "split", *nulls)
+        winner = "string(null) best_params", "double(null) cv_score", "double(null) test_score"
+        return rows.selectExpr("row_id", "label", "split", "double(null) prediction", *winner)
 
     candidates = expand_grid(workflow.grid)
     maps = [{learner.getParam(name): value for name, value in candidate.items()} for candidate in candidates]
