@@ -50,6 +50,22 @@ def test_a_crowd_copies_and_a_chain_are_linked_exactly_in_tiles(spark):
     assert found == true
 
 
+def test_a_loose_crowd_moves_few_rows_per_vector(spark, tile_rows):
+    random = np.random.default_rng(3)
+    crowd = turned(np.tile(unit_vectors(random.normal(size=(1, 64))), (16_000, 1)), np.full(16_000, 0.992), random)
+    rows = table(spark, [(place, vector, 0) for place, vector in enumerate(crowd.tolist())], COLUMNS)
+    found, true = by_id(near_duplicate_vectors(rows)), (crowd[:300] @ crowd.T >= 0.98).sum(axis=1) - 1
+    n_links = np.array([found[place].n_links for place in range(300)])
+    assert (n_links <= true).all() and n_links.sum() >= 0.99 * true.sum()
+    assert tile_rows[0] < 8 * 16_000
+
+
+def test_a_pair_exactly_at_the_threshold_links(spark):
+    rows = table(spark, [(1, [1.0, 0.0], 0), (2, [4.0, 3.0], 0), (3, [4.0, -3.0000001], 0)], COLUMNS)
+    found = by_id(near_duplicate_vectors(rows, threshold=0.8, recall=1.0))
+    assert [found[vec_id].n_links for vec_id in (1, 2, 3)] == [1, 1, 0]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(place, vector, 1) for place, vector in enumerate(odd * 2)]

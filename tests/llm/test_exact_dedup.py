@@ -50,3 +50,8 @@ def test_the_caller_may_normalise_otherwise(spark):
 
 def test_no_rows_give_none(spark):
     assert exact_duplicates(table(spark, [])).collect() == []
+
+
+def test_different_texts_under_one_id_are_judged_apart(spark):
+    kept = drop_exact_duplicates(table(spark, [(1, "a"), (1, "b"), (2, "a")]), keep="largest")
+    assert sorted(map(tuple, kept.collect())) == [(1, "b"), (2, "a")]

@@ -5,7 +5,6 @@ import random
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, link_counts_and_classes, prose, table, words_of
-from tickfold.llm import links
 from tickfold.llm.jaccard_join import choose_bands, drop_near_duplicates, jaccard_join
 from tickfold.llm.links import connected_components
 
@@ -45,15 +44,7 @@ def test_links_and_classes_are_those_of_all_pairs(spark, n, threshold, tile_rows
     assert {key: row[1:3] for key, row in found.items()} == brute_force(texts, n, threshold)
 
 
-def test_a_tight_crowd_is_linked_without_comparing_its_pairs(spark, monkeypatch):
-    tile_rows, tiles = [], links._tiles
-
-    def counted(*arguments):
-        rows = tiles(*arguments)
-        tile_rows.append(rows.count())
-        return rows
-
-    monkeypatch.setattr(links, "_tiles", counted)
+def test_a_tight_crowd_is_linked_without_comparing_its_pairs(spark, tile_rows):
     texts = [edited(prose(3, 200), 1, seed) for seed in range(3000)] + [edited(prose(3, 200), 5, -1)]
     found = by_id(jaccard_join(table(spark, enumerate(texts)), tile_rows=16))
     with_outlier = [brute_force({0: text, 1: texts[-1]}, 5, 0.8)[0][0] for text in texts[:-1]]
@@ -62,6 +53,21 @@ def test_a_tight_crowd_is_linked_without_comparing_its_pairs(spark, monkeypatch)
     assert tile_rows[0] < 5 * len(texts)
 
 
+def test_pages_that_share_only_boilerplate_are_not_compared_with_each_other(spark, tile_rows):
+    boilerplate = prose(1, 150)
+    for n_pages in (4000, 8000):
+        pages = [f"{boilerplate} {prose(seed, 30)}" for seed in range(2, n_pages + 2)]
+        found = by_id(jaccard_join(table(spark, enumerate([*pages, edited(pages[7], 1, 0), boilerplate]))))
+        # Every page holds over 80% boilerplate, and so links with that alone, which must not be lost.
+        assert [found[doc_id].n_links for doc_id in range(n_pages)] == [1 + (page == 7) for page in range(n_pages)]
+    assert tile_rows[1] < min(2.5 * tile_rows[0], 8 * 8000)
+
+
+def test_different_texts_under_one_id_are_judged_apart(spark):
+    rows = [(1, prose(7, 200)), (1, prose(8, 200)), (0, edited(prose(7, 200), 1, 0)), (2, prose(8, 200))]
+    assert sorted(map(tuple, drop_near_duplicates(table(spark, rows)).collect())) == [rows[2], rows[1]]
+
+
 def test_one_row_of_each_class_stays(spark):
     text = prose(7, 200)
     rows = [(4, text), (2, edited(text, 1, 0)), (2, edited(text, 1, 0)), (None, text), (5, None), (6, ""), (7, "other")]

@@ -1,6 +1,8 @@
 """Importance resampling keeps what resembles the target, and draws exactly the top k."""
 
 import math
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import by_id, prose, table
 from tickfold.llm.quality import drop_low_quality, kth_largest, resample_by_importance
+from tickfold.llm.sampling import uniform
 
 # Ways of corrupting a text, made up for the test.
 SPOILERS = [
@@ -26,7 +29,7 @@ def target(spark):
 
 def test_unseen_clean_documents_stay_and_junk_goes(spark, target):
     docs = table(spark, CLEAN + JUNK + [(-1, None), (-2, " "), (None, prose(1))], clashing="kept log_weight n")
-    kept = drop_low_quality(docs, target)
+    kept = drop_low_quality(docs, target, k=len(CLEAN))
     assert kept.columns == docs.columns
     assert set(by_id(kept)) == {doc_id for doc_id, _ in CLEAN}
 
@@ -46,12 +49,40 @@ def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     assert sum(row.doc_id % 2 for row in rows) / 800 == pytest.approx(0.75, abs=0.05)
 
 
+def ngrams(text):
+    tokens = re.findall(r"[a-z]+|[^a-z\s]+", text)
+    tokens = ["<repeat>" if token in tokens[max(at - 2, 0) : at] else token for at, token in enumerate(tokens)]
+    return [*tokens, *zip(["<start>", *tokens], tokens)]
+
+
+def test_default_settings_draw_what_plain_python_does_and_the_noise_decides_some(spark):
+    draw, words = np.random.default_rng(0), "red green blue grey pink , !? .".split()
+    texts = {doc_id: " ".join(draw.choice(words, 1 + doc_id)) for doc_id in range(400)}
+    trusted = [(doc_id, f"{text} red green") for doc_id, text in texts.items() if doc_id % 4 == 0]
+    raw, wanted = (Counter(gram for _, text in rows for gram in ngrams(text)) for rows in (texts.items(), trusted))
+    ratios = {gram: math.log((wanted[gram] + 4) / (n * wanted.total() / raw.total() + 4)) for gram, n in raw.items()}
+    weights = {doc_id: 256 * np.mean([ratios[gram] for gram in ngrams(text)]) for doc_id, text in texts.items()}
+    docs = table(spark, texts.items())
+    draws = docs.select("doc_id", uniform(0, "doc_id")).collect()
+    keys = {doc_id: weights[doc_id] - math.log(-math.log(value)) for doc_id, value in draws}
+
+    found = by_id(resample_by_importance(docs, table(spark, trusted), share=0.25))
+    assert {doc_id: row.log_weight for doc_id, row in found.items()} == pytest.approx(weights)
+    kept = {doc_id for doc_id, row in found.items() if row.kept}
+    assert kept == set(sorted(keys, key=keys.get)[-100:]) != set(sorted(weights, key=weights.get)[-100:])
+
+
+def test_rows_that_tie_for_the_last_place_all_stay(spark, target):
+    rows = resample_by_importance(table(spark, [CLEAN[9]] * 3 + JUNK), target, k=2).where("kept").collect()
+    assert [row.doc_id for row in rows] == [9, 9, 9]
+
+
 def test_odd_rows_and_an_empty_target(spark):
     docs, nothing = table(spark, [(1, "a b"), (1, "a b"), (None, "c"), (2, None), (3, "")]), table(spark, [])
-    rows = resample_by_importance(docs, nothing).collect()
+    rows = resample_by_importance(docs, nothing, share=1.0).collect()
     found = sorted((row.doc_id or 0, row.log_weight, row.kept) for row in rows)
     assert found == [(0, 0.0, True), (1, 0.0, True), (1, 0.0, True), (2, None, False), (3, None, False)]
-    assert resample_by_importance(nothing, docs).collect() == []
+    assert resample_by_importance(nothing, docs, share=1.0).collect() == []
 
 
 def test_the_kth_largest_value_is_exact_among_ties(spark):

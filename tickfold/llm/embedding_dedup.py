@@ -8,7 +8,7 @@ recall needs. Visitors are then verified against residents by their exact cosine
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -24,6 +24,7 @@ from tickfold.runtime import materialize_step
 
 _COMPARABLE = ("label", "width")
 _VECTORS_AT_ONCE = 1024
+_NUMBERS_PER_SIDE = 2**20
 _LLOYD_STEPS = 10
 _SAMPLES_PER_CENTROID = 8
 _CALIBRATION_PAIRS = 8192
@@ -45,7 +46,8 @@ class MultiIndex:
         others, so they differ along the directions in which the data varies.
         """
         random = np.random.default_rng(seed)
-        index = cls(*(_centroids(half, n_centroids, random) for half in np.array_split(sample, 2, axis=1)))
+        halves, link_length = np.array_split(sample, 2, axis=1), 2 * (1 - threshold)
+        index = cls(*(_centroids(half, n_centroids, link_length, random) for half in halves))
         detours = []
         for _ in range(_CALIBRATION_PAIRS // _VECTORS_AT_ONCE):
             vectors, others = sample[random.integers(len(sample), size=(2, _VECTORS_AT_ONCE))]
@@ -90,7 +92,7 @@ def near_duplicate_vectors(
     recall: float = 0.99,
     rows_per_cell: int = 256,
     sample_rows: int = 16_384,
-    tile_rows: int = 512,
+    tile_rows: int = 8192,
     seed: int = 0,
 ) -> DataFrame:
     """Give each vector ``vec_id``, ``n_links``, ``component_id`` (the least id that links lead to) and ``kept``.
@@ -99,11 +101,11 @@ def near_duplicate_vectors(
     cosine in double precision is ``threshold`` or more. A pair right at it is found with chance
     ``recall`` and closer ones more surely; none below it links. The codebooks are fitted on at most
     ``sample_rows`` vectors, sized for ``rows_per_cell``, and index every row. A crowded cell is cut
-    into tiles of about ``tile_rows`` by ``tile_rows`` vectors, and copies are compared only once.
+    into tiles of about ``tile_rows`` by ``tile_rows`` vectors, fewer if they are long. Copies are compared only once.
 
     Rows with a null label, or a vector that is null, empty, zero or has a null or non-finite
     component, link with nothing. Rows that share an id count once, rows without an id are left out,
-    and no rows give none.
+    other columns are ignored, and no rows give none.
     """
     if not (0 < threshold <= 1 and 0 < recall <= 1):
         raise ValueError("the threshold and the recall must lie in (0, 1]")
@@ -112,7 +114,8 @@ def near_duplicate_vectors(
     n_centroids = max(math.ceil(math.sqrt(nodes.count() / rows_per_cell)), 4)
     index = MultiIndex.fit(sample, min(n_centroids, len(sample) // _SAMPLES_PER_CENTROID + 1), threshold, recall, seed)
 
-    entries = materialize_step(_visits(nodes, index)).withColumn("load", F.lit(1 / tile_rows))
+    load = F.greatest(F.col("width") / _NUMBERS_PER_SIDE, F.lit(1 / tile_rows))
+    entries = materialize_step(_visits(nodes, index)).withColumn("load", load)
     reports = compare_groups(entries, [*_COMPARABLE, "cell"], nodes.drop(*_COMPARABLE), _by_cosine(threshold))
     summary = link_summary(members, reports).toDF("vec_id", "n_links", "component_id")
     return summary.withColumn("kept", F.col("vec_id") == F.col("component_id"))
@@ -159,8 +162,9 @@ def _distinct_vectors(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _by_cosine(threshold: float) -> Similarity:
-    def links(left: Group, right: Group, pairs: np.ndarray) -> np.ndarray:
-        return pairs & (unit_vectors(left["embedding"]) @ unit_vectors(right["embedding"]).T >= threshold)
+    def links(right: Group) -> Callable[[Group, np.ndarray], np.ndarray]:
+        directions = unit_vectors(right["embedding"]).T
+        return lambda left, pairs: pairs & (unit_vectors(left["embedding"]) @ directions >= threshold)
 
     def central(panel: Group, members: Group) -> np.ndarray:
         # Two vectors within half the threshold's angle of a third are within that angle of each other.
@@ -184,12 +188,16 @@ def _offset_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return (centroids**2).sum(axis=1) - 2 * points @ centroids.T
 
 
-def _centroids(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """Up to ``count`` k-means centroids. Seeding by distance keeps a crowd of near copies from drawing many."""
+def _centroids(points: np.ndarray, count: int, least_gap: float, random: np.random.Generator) -> np.ndarray:
+    """Up to ``count`` k-means centroids, from seeds whose squared distances exceed ``least_gap``.
+
+    Cells closer than a link is long would all have to visit each other, so a crowd of near copies gets one.
+    """
     seeds, gaps = [], np.ones(len(points))
     while len(seeds) < count and gaps.sum() > 0:
         seeds.append(points[random.choice(len(points), p=gaps / gaps.sum())])
         gaps = np.minimum(gaps, ((points - seeds[-1]) ** 2).sum(axis=1))
+        gaps[gaps <= least_gap] = 0
     centroids = np.array(seeds)
     blocks = np.array_split(points, math.ceil(len(points) / _VECTORS_AT_ONCE))
     for _ in range(_LLOYD_STEPS):

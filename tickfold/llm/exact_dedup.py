@@ -43,6 +43,7 @@ def exact_duplicates(
     Rows are equal if ``normalised`` is, by default ``text`` with A to Z in lower case. Of each group
     the row with the smallest or largest id is kept. Null and empty texts form one group. Repeated
     rows all count and exactly one is kept. Rows without an id are left out, and no rows give none.
+    Texts of any length are compared whole, and other columns are ignored, whatever their names.
     """
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
@@ -64,8 +65,8 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """One row, with all its columns, for each id that :func:`exact_duplicates` keeps."""
-    return kept_rows(docs, exact_duplicates(docs, **options), once=True)
+    """The rows, with all their columns, that :func:`exact_duplicates` keeps. Texts under one id are judged apart."""
+    return kept_rows(docs, lambda rows: exact_duplicates(rows, **options))
 
 
 def _range_key() -> Column:

@@ -10,16 +10,19 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.kernels.hashing import scramble
 from tickfold.llm.links import Similarity, collapse_copies, compare_groups, join_totals, link_summary, representatives
 from tickfold.llm.tables import join_ids, kept_rows
-from tickfold.llm.text import GOLDEN, Texts, map_texts, offsets_of, spans, sums_between
-from tickfold.operators.grouped import Group, arrow_lists
+from tickfold.llm.text import GOLDEN, Texts, map_slices, map_texts, offsets_of, spans, sums_between
+from tickfold.operators.grouped import Columns, Group, arrow_lists
 from tickfold.runtime import materialize_step, spread
 
 _NGRAMS_PER_SIDE = 2**19
@@ -56,6 +59,7 @@ def jaccard_join(
 
     A text of fewer than ``n`` words is a single n-gram, and one without words links with nothing.
     Rows that share an id count once, rows without an id are left out, and no rows give none.
+    Texts of any length are read whole, and other columns are ignored, whatever their names.
     """
     n_bands, n_rows = choose_bands(threshold, recall, max_hashes)
     multipliers = np.random.default_rng(seed).integers(2**32, size=(n_bands, n_rows), dtype=np.uint32) | 1
@@ -70,7 +74,7 @@ def jaccard_join(
         sets = ngram_sets(texts, n)
         return {"fingerprint": _fingerprints(sets), "ngrams": [ngrams.tobytes() for ngrams in sets]}
 
-    def verify(left: Group, right: Group, pairs: np.ndarray) -> np.ndarray:
+    def verify(right: Group, left: Group, pairs: np.ndarray) -> np.ndarray:
         pairs = pairs & _first_meet_here(left["anchors"], right["anchors"], left.first("anchor"))
         rows, columns = pairs.any(axis=1), pairs.any(axis=0)
         if rows.any():
@@ -95,13 +99,14 @@ def jaccard_join(
     load = F.least(F.greatest(F.col("size") / _NGRAMS_PER_SIDE, F.lit(1 / tile_rows)), F.lit(1.0))
     anchor = F.explode("shared_anchors").alias("anchor")
     entries = candidates.select(anchor, "node", load.alias("load"), F.lit(True).alias("resident"))
-    summary = link_summary(members, compare_groups(entries, ["anchor"], payloads, Similarity(verify, central)))
+    similarity = Similarity(lambda right: partial(verify, right), central, partial(_strangers, threshold=threshold))
+    summary = link_summary(members, compare_groups(entries, ["anchor"], payloads, similarity))
     return summary.toDF("doc_id", "n_links", "class_id").withColumn("kept", F.col("doc_id") == F.col("class_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """One row, with all its columns, for the least id of each class of :func:`jaccard_join`."""
-    return kept_rows(docs, jaccard_join(docs, **options), once=True)
+    """One row, with all its columns, of each class of :func:`jaccard_join`: that of the least id, and then text."""
+    return kept_rows(docs, lambda rows: jaccard_join(rows, **options))
 
 
 def ngram_sets(texts: Texts, n: int) -> list[np.ndarray]:
@@ -153,6 +158,25 @@ def _with_anchors(nodes: DataFrame, n_bands: int) -> DataFrame:
     return nodes.join(by_band, "node").withColumns(columns).drop("bands", "met")
 
 
+def _strangers(payloads: DataFrame, threshold: float) -> DataFrame:
+    """The nodes with so many n-grams that no other of the ``payloads`` has, that no two of them can link.
+
+    Two sets that link have at least ``2 * threshold / (1 + threshold)`` of their n-grams in common, on average.
+    """
+
+    def holders(part: pa.RecordBatch) -> Iterator[Columns]:
+        sets = Texts.of(part["text"])
+        ngram, first, n = np.unique(np.frombuffer(sets.data, np.int64), return_index=True, return_counts=True)
+        row = np.searchsorted(sets.offsets // 8, first, "right") - 1
+        yield {"ngram": ngram, "n": n, "node": part["node"].take(row), "size": np.diff(sets.offsets)[row] // 8}
+
+    sets = payloads.select("node", F.col("ngrams").alias("text"))
+    held = map_slices(sets, holders, "ngram bigint, n bigint, node bigint, size bigint").groupBy("ngram")
+    held = held.agg(F.sum("n").alias("n"), F.min("node").alias("node"), F.min("size").alias("size"))
+    own = held.where(F.col("n") == 1).groupBy("node", "size").count()
+    return own.where((1 + threshold) * F.col("count") > (1 - threshold + 1e-12) * F.col("size")).select("node")
+
+
 def _first_meet_here(left: np.ndarray, right: np.ndarray, anchor: int) -> np.ndarray:
     """The pairs whose first shared bucket has this anchor."""
     together = left[:, None, :] == right[None, :, :]

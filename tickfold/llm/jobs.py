@@ -53,15 +53,16 @@ def exact_dedup(spark: SparkSession, data_dir: str, *, keep: str = "largest") ->
 
 
 def quality_selection(
-    spark: SparkSession, data_dir: str, *, k: int | None = None, target_documents: int = TARGET_DOCUMENTS
+    spark: SparkSession, data_dir: str, *, share: float | None = None, target_documents: int = TARGET_DOCUMENTS
 ) -> DataFrame:
     """Weigh every document by its likeness to those labelled good, and draw the ones to keep.
 
     The target model is counted on at most ``target_documents`` labelled documents, the raw model on all.
+    The ``share`` to draw is by default that of good documents among the labelled.
     """
-    docs = read_corpus_table(spark, data_dir, "documents")
-    target = trusted_documents(docs, read_corpus_table(spark, data_dir, "labels"), target_documents)
-    return resample_by_importance(docs, target, k=k)
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    target = trusted_documents(docs, labels, target_documents)
+    return resample_by_importance(docs, target, share=good_share(labels) if share is None else share)
 
 
 def language_id(spark: SparkSession, data_dir: str, *, documents_per_language: int = 2000) -> DataFrame:
@@ -151,6 +152,11 @@ def trusted_documents(docs: DataFrame, labels: DataFrame, most: int = TARGET_DOC
     return docs.select("doc_id", "text").join(F.broadcast(bounded_sample(good, "doc_id", most, 0)), "doc_id", "semi")
 
 
+def good_share(labels: DataFrame) -> float:
+    """The share of the quality labels that say good, or 1 if there are none."""
+    return labels.agg(F.coalesce(F.avg((F.col("quality") == 1).cast("int")), F.lit(1.0))).first()[0]
+
+
 def encoded_with_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Each row's packed ``token_ids`` with their number, their SHA-256 and that of the text they decode to."""
     decoded = encode_texts(docs, tokenizer_file, packed=True, decoded=True)

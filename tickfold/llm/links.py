@@ -1,8 +1,9 @@
 """What similarity joins share: collapsing copies, comparing groups tile by tile, and connecting the links.
 
 No pair is ever emitted. In a crowded group, the members close enough to its centre provably all link
-with each other; they form a core and are never compared. All other pairs meet in tiles of bounded
-size, which report only how many links each row has and a spanning forest of them.
+with each other; they form a core and are never compared. Nor are strangers, who provably link with
+none of each other, like pages that share only their boilerplate. All other pairs meet in tiles of
+bounded size, which report only how many links each row has and a spanning forest of them.
 """
 
 from __future__ import annotations
@@ -15,10 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfold.operators.grouped import Columns, Group, apply_per_group
-from tickfold.runtime import materialize_step
+from tickfold.runtime import materialize_step, release_step, replace_step
 
 # About this many members of a crowd are drawn to find its centre. Any centre gives exact links.
 _PANEL_SIZE = 15
+# A tile is compared in strips of about this many pairs.
+_PAIRS_AT_ONCE = 2**20
 # The kinds of entry, and for each the kinds that it must be compared with.
 _RESIDENT, _CORE_RESIDENT, _GUEST, _CORE_GUEST = _KINDS = range(4)
 _PARTNERS = (_KINDS, (_RESIDENT, _GUEST), (_RESIDENT, _CORE_RESIDENT), (_RESIDENT,))
@@ -28,12 +31,15 @@ class Similarity(NamedTuple):
     """How payloads are compared inside a task.
 
     Attributes:
-        links: Given a tile's two sides and a matrix of the pairs to consider, flags those that link.
+        links: Given a tile's right side, gives a function of some left rows and a matrix of the pairs to
+            consider, which flags those that link.
         central: Given a panel and some members, flags the members so close to the panel's centre that any two link.
+        strangers: Outside a task: given a table of payloads, gives some of its ``node``s of which no two link.
     """
 
-    links: Callable[[Group, Group, np.ndarray], np.ndarray]
+    links: Callable[[Group], Callable[[Group, np.ndarray], np.ndarray]]
     central: Callable[[Group, Group], np.ndarray]
+    strangers: Callable[[DataFrame], DataFrame] | None = None
 
 
 def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -68,24 +74,32 @@ def compare_groups(entries: DataFrame, keys: Sequence[str], payloads: DataFrame,
     An entry names a ``node`` and the share of a tile's side that it fills, its ``load``. ``payloads`` hold
     each node's ``copies`` and whatever the ``similarity`` reads. Both tables are read several times.
     """
-    cores = _cores(entries.where("resident"), keys, payloads, similarity.central)
-    entries = entries.join(cores.select("node", F.col("root").alias("core")), "node", "left")
+    crowds = _crowds(entries.where("resident"), keys)
+    cores = _cores(crowds, keys, payloads, similarity.central)
+    # Members with the same ``core`` need no comparing. Strangers are filed as one, under the least of them.
+    exempt = cores.select("node", F.col("root").alias("core"))
+    if similarity.strangers:
+        loose = payloads.join(crowds.join(cores, "node", "anti"), "node", "semi")
+        strangers = materialize_step(similarity.strangers(loose))
+        exempt = exempt.union(strangers.withColumn("core", F.lit(strangers.agg(F.min("node")).first()[0])))
+    entries = entries.join(exempt, "node", "left")
 
     def compare(tile: Group) -> Iterator[Columns]:
-        if tile.first("low") == tile.first("high"):
-            left, right, shift = tile, tile, 0
-        else:
-            is_left = tile["lane"] == tile["low"]
-            left, right, shift = tile.where(is_left), tile.where(~is_left), is_left.sum()
-        pairs = left["core"][:, None] != right["core"]
-        pairs = np.triu(pairs) if left is right else pairs
-        one, other = np.nonzero(similarity.links(left, right, pairs) if pairs.any() else pairs)
-        if len(one):
-            nodes, copies = (np.concatenate([left[name][:shift], right[name]]) for name in ("node", "copies"))
-            other = other + shift
-            n_links = np.bincount(one, copies[other], len(nodes)) + np.bincount(other, copies[one], len(nodes))
-            linked, roots = n_links > 0, _least_connected(nodes, one, other)
-            yield {"node": nodes[linked], "root": roots[linked], "n_links": n_links[linked].astype(np.int64)}
+        on_left, diagonal = tile["lane"] == tile["low"], tile.first("low") == tile.first("high")
+        on_right = on_left if diagonal else ~on_left
+        columns, copies, core = np.flatnonzero(on_right), tile["copies"], tile["core"]
+        links = similarity.links(tile if diagonal else tile.where(on_right)) if len(columns) else None
+        n_links, parents = np.zeros(len(tile), np.int64), np.arange(len(tile))
+        for rows in np.array_split(np.flatnonzero(on_left), on_left.sum() * len(columns) // _PAIRS_AT_ONCE + 1):
+            pairs = (core[rows, None] != core[columns]) & ((rows[:, None] < columns) | (not diagonal))
+            if pairs.any():
+                linked = links(Group(tile.table.take(rows)), pairs)
+                n_links[rows] += linked @ copies[columns]
+                n_links[columns] += copies[rows] @ linked
+                one, other = np.nonzero(linked & (parents[rows, None] != parents[columns]))
+                parents = _connected(parents, rows[one], columns[other])
+        nodes, linked = tile["node"], n_links > 0
+        yield {"node": nodes[linked], "root": nodes[parents[linked]], "n_links": n_links[linked]}
 
     # Tiles differ a hundredfold in size, and ranges of equally many rows deal them more evenly than a hash.
     tile = [*keys, "low", "high"]
@@ -113,9 +127,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     which takes a logarithmic number of steps even for a chain. Neighbours are never gathered in a list.
     """
     edges = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
-    large_step = True
+    large_step, stored, unsettled = True, None, None
     while True:
-        edges = materialize_step(edges.where(F.col("node") != F.col("root")).distinct())
+        edges = stored = replace_step(stored, edges.where(F.col("node") != F.col("root")).distinct())
+        release_step(unsettled)
         roots = F.min("root").alias("least"), F.count("root").alias("n_roots"), F.count("*").alias("n_ends")
         ends = edges.union(edges.select("root", F.lit(None))).groupBy("node").agg(*roots)
         # In a star, a node has either no root or one root and nothing else.
@@ -131,17 +146,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
         large_step = not large_step
 
 
-def _cores(residents: DataFrame, keys: Sequence[str], payloads: DataFrame, central: Callable) -> DataFrame:
+def _crowds(residents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Store the nodes of the groups that overfill one side of a tile, each with the largest of its ``crowd``s."""
+    sizes = F.count("*").alias("crowd"), F.ceil(F.sum("load")).alias("lanes")
+    crowded = join_totals(residents, residents.groupBy(*keys).agg(*sizes).where(F.col("lanes") > 1), keys)
+    largest = crowded.groupBy("node").agg(F.max(F.struct("crowd", "lanes", *keys)).alias("of"))
+    return materialize_step(largest.select("node", "of.*"))
+
+
+def _cores(crowds: DataFrame, keys: Sequence[str], payloads: DataFrame, central: Callable) -> DataFrame:
     """The nodes near the centre of their largest crowd, with its least such node as ``root`` and their links there.
 
-    A crowd is a group that overfills one side of a tile. It is judged in lanes, each with a copy of its panel.
+    A crowd is judged in lanes, each with a copy of its panel.
     """
-    sizes = F.count("*").alias("crowd"), F.ceil(F.sum("load")).alias("lanes")
-    crowded = join_totals(residents, residents.groupBy(*keys).agg(*sizes).where(F.col("lanes") > 1), keys)
-    largest = crowded.groupBy("node").agg(F.max(F.struct("crowd", "lanes", *keys)).alias("of")).select("node", "of.*")
     own, on_panel = F.pmod(F.xxhash64("node"), "lanes"), F.pmod(F.xxhash64("node", "lanes"), "crowd") < _PANEL_SIZE
     lane = F.explode(F.when(on_panel, F.sequence(F.lit(0), F.col("lanes") - 1)).otherwise(F.array(own)))
-    dealt = largest.select(*keys, "node", own.alias("own"), on_panel.alias("on_panel"), lane.alias("lane"))
+    dealt = crowds.select(*keys, "node", own.alias("own"), on_panel.alias("on_panel"), lane.alias("lane"))
 
     def judge(rows: Group) -> Iterator[Columns]:
         panel, members = rows.where(rows["on_panel"]), rows.where(rows["own"] == rows["lane"])
@@ -190,14 +210,13 @@ def _tiles(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     return dealt.withColumns({"low": F.least("lane", "other"), "high": F.greatest("lane", "other")}).drop("other")
 
 
-def _least_connected(nodes: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The least of the ``nodes`` that each reaches through links between the places ``one`` and ``other``."""
-    ascending, ranks = np.unique(nodes, return_inverse=True)
-    one, other, parents = ranks[one], ranks[other], np.arange(len(ascending))
+def _connected(parents: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The least place that each reaches, given those reached so far and links between ``one`` and ``other``."""
+    one, other = parents[one], parents[other]
     while len(one):
         np.minimum.at(parents, np.maximum(one, other), np.minimum(one, other))
         while (parents[parents] != parents).any():
             parents = parents[parents]
         apart = parents[one] != parents[other]
         one, other = parents[one[apart]], parents[other[apart]]
-    return ascending[parents[ranks]]
+    return parents

@@ -32,7 +32,7 @@ def resample_by_importance(
     target: DataFrame,
     *,
     k: int | None = None,
-    least_ratio: float = 0.75,
+    share: float | None = None,
     example_ngrams: int = 256,
     n_buckets: int = 2**14,
     smoothing: float = 4.0,
@@ -41,15 +41,15 @@ def resample_by_importance(
     """Give each row ``doc_id``, ``n_ngrams``, ``log_weight``, its noisy ``sample_key`` and whether it is ``kept``.
 
     ``target`` holds the ``text`` to resemble. A weight is that of ``example_ngrams`` average n-grams
-    of the document, so length alone neither helps nor hurts; a text of under a quarter as many is too
-    short to judge, and is filled up to that with neutral ones. ``k`` documents are drawn: by default
-    as many as have a geometric mean ratio per n-gram of ``least_ratio`` or more, which sheds what is
-    unlike the target and leaves the rest. ``smoothing`` is added to each bucket, in target counts.
+    of the document, at every length, so length alone neither helps nor hurts. The budget is either ``k``
+    documents or a ``share`` of those that have a weight. ``smoothing`` is added to each bucket, in target counts.
 
     Texts without a token have no weight and are never kept. An empty target weighs all others alike.
     Noise follows the id, null or not, so repeated rows tie, and rows that tie for the last place are
-    all kept. No rows give none.
+    all kept. Texts of any length are read whole, other columns are ignored, and no rows give none.
     """
+    if (k is None) == (share is None) or not 0 <= (share or 0) <= 1:
+        raise ValueError("give either k or a share between 0 and 1")
     docs = spread(docs.select("doc_id", "text"))
     raw, wanted = concurrently(docs.sparkSession, lambda rows: _bucket_counts(rows, n_buckets), (docs, target))
     expected = raw * (wanted.sum() / max(raw.sum(), 1))
@@ -60,22 +60,21 @@ def resample_by_importance(
         total = sums_between(log_ratios[unigrams] + log_ratios[bigrams], bounds)
         return {"n_ngrams": 2 * np.diff(bounds), "log_ratio": total}
 
-    length = F.when(F.col("n_ngrams") > 0, F.greatest("n_ngrams", F.lit(example_ngrams / 4)))
-    log_weight = F.col("log_ratio") / length * example_ngrams
+    log_weight = F.try_divide("log_ratio", "n_ngrams") * example_ngrams
     gumbel = -F.log(-F.log(uniform(seed, "doc_id")))
     weighed = map_texts(docs, weigh, "n_ngrams bigint, log_ratio double")
     keyed = materialize_step(
         weighed.select("doc_id", "n_ngrams", log_weight.alias("log_weight"), (log_weight + gumbel).alias("sample_key"))
     )
     if k is None:
-        k = keyed.where(F.col("log_weight") >= example_ngrams * math.log(least_ratio)).count()
+        k = math.ceil(share * keyed.where(F.col("n_ngrams") > 0).count())
     cut = kth_largest(keyed, "sample_key", k)
     return keyed.withColumn("kept", F.coalesce(F.col("sample_key") >= cut, F.lit(False)))
 
 
 def drop_low_quality(docs: DataFrame, target: DataFrame, **options) -> DataFrame:
-    """The rows, with all their columns, whose id :func:`resample_by_importance` keeps. Rows without an id go."""
-    return kept_rows(docs, resample_by_importance(docs, target, **options))
+    """The rows, with all their columns, that :func:`resample_by_importance` keeps. Rows without an id go."""
+    return kept_rows(docs, lambda rows: resample_by_importance(rows, target, **options))
 
 
 def kth_largest(rows: DataFrame, column: str, k: int) -> float:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfold.operators.skew import broadcast_if_small
+from tickfold.operators.skew import broadcast_if_small, with_running_total
 from tickfold.runtime import materialize_step
 from tickfold.sources.tables import require_columns
 
@@ -34,13 +36,19 @@ def join_ids(docs: DataFrame, ids: DataFrame, how: Literal["semi", "anti"]) -> D
     return docs.join(broadcast_if_small(ids, ids.count() * _BYTES_PER_ID), "doc_id", how).to(docs.schema)
 
 
-def kept_rows(docs: DataFrame, decisions: DataFrame, once: bool = False) -> DataFrame:
-    """The rows of ``docs`` whose id is ``kept`` in some row of ``decisions``, and if ``once`` only one for each id.
+def kept_rows(docs: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is ``kept`` in what ``decide`` makes of them. Rows without an id go.
 
-    Texts are shuffled only if very many ids are dropped, or if an id does repeat.
+    If an id repeats, every row is judged on its own, under a number that follows the order of ids and,
+    within an id, of texts. Only then, or if very many ids are dropped, are texts shuffled here.
     """
-    dropped = decisions.groupBy("doc_id").agg(F.max("kept").alias("kept")).where(~F.col("kept"))
-    docs = docs.where(F.col("doc_id").isNotNull())
-    kept = join_ids(docs, materialize_step(dropped), "anti")
-    has_repeats = once and docs.groupBy("doc_id").count().where(F.col("count") > 1).count() > 0
-    return kept.dropDuplicates(["doc_id"]) if has_repeats else kept
+    docs = numbered = docs.where(F.col("doc_id").isNotNull())
+    own_id = "doc_id"
+    if docs.groupBy("doc_id").count().where(F.col("count") > 1).count():
+        own_id, place, number = (f"_{uuid.uuid4().hex}" for _ in range(3))
+        placed = docs.withColumns({own_id: F.col("doc_id"), place: F.monotonically_increasing_id()})
+        content = F.xxhash64(F.to_json(F.struct(*(F.col(f"`{name}`") for name in docs.columns))))
+        numbered = with_running_total(placed, [], ["doc_id", "text", content, place], F.lit(1), number)
+        numbered = materialize_step(numbered.withColumn("doc_id", F.col(number)))
+    dropped = materialize_step(decide(numbered).where(~F.col("kept")).select("doc_id"))
+    return join_ids(numbered, dropped, "anti").withColumn("doc_id", F.col(own_id)).to(docs.schema.toNullable())
