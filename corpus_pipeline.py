@@ -3,7 +3,8 @@
 Each stage takes the session, the documents that the stage before it kept, and the data folder. Its
 result is written as Parquet and read again, so a lost executor never costs more than one stage.
 All stages but the last return the columns that they were given. Rows without an id or without a
-word go at the first stage, repeated rows at the second, and no rows give none.
+word go at the first stage, repeated rows at the second, and no rows give none. Different texts under
+one id are judged apart. Texts of any length are read whole, and further columns may have any names.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ from tickfold.runtime import new_run_folder
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are unlike those labelled good, and rows without an id or a word."""
-    return drop_low_quality(docs, jobs.trusted_documents(docs, read_corpus_table(spark, sf_dir, "labels")))
+    """Draw the share of documents that the labels call good, by likeness to those. Rows without an id or word go."""
+    labels = read_corpus_table(spark, sf_dir, "labels")
+    return drop_low_quality(docs, jobs.trusted_documents(docs, labels), share=jobs.good_share(labels))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
