@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, prose, table, words_of
@@ -51,24 +52,62 @@ def test_the_model_depends_neither_on_partitions_nor_on_memory(spark, model):
 def test_the_chances_of_all_symbols_and_of_a_class_add_up_to_one(model):
     vocabulary = model.vocabulary
     runs = np.array([(7, 160, symbol, log_bilinear.END) for symbol in range(len(vocabulary.shares))]).ravel()
-    chances = 10 ** log_bilinear.Normalised(model.weights, vocabulary.shares).log10_chances(runs)
+    chances = 10 ** log_bilinear.Normalised(model.weights, vocabulary.grouped).log10_chances(runs)
     assert chances[2::4].sum() == pytest.approx(1)
     assert vocabulary.shares.sum() == vocabulary.n_tokens + vocabulary.n_distinct + SMALL["n_classes"]
 
 
-def test_contrast_gradients_match_finite_differences():
+def test_scores_are_those_of_plain_softmaxes(spark, model):
+    vocabulary, symbols = model.vocabulary, model.vocabulary.grouped
+    own, endings, biases, positions = (array.astype(float) for array in model.weights)
+    size = len(symbols.share)
+    vectors, of_groups, contexts = np.split(own + endings[symbols.line_endings()], [size, -size])
+    counts = Counter(token for _, text in TRAINING for token in [*words_of(text), ""])
+    texts = dict(enumerate([*ODD_TEXTS, prose(5000), TRAINING[30][1]]))
+    for row in model.score(table(spark, texts.items())).collect():
+        tokens, total, before = [*words_of(texts[row.doc_id]), ""], 0.0, [log_bilinear.END] * 2
+        spelt = pa.array([token.encode() for token in tokens], pa.large_binary())
+        for token, symbol in zip(tokens, vocabulary.look_up(spelt)[0]):
+            predicted, group = contexts[before].ravel() @ positions, symbols.group[symbol]
+            groups = np.bincount(symbols.group, symbols.share) * np.exp(of_groups @ predicted + biases[size:])
+            members = (symbols.group == group) * symbols.share * np.exp(vectors @ predicted + biases[:size])
+            in_symbol = (counts[token] + 1) / symbols.share[symbol]
+            total += math.log10(groups[group] / groups.sum() * members[symbol] / members.sum() * in_symbol)
+            before = [symbol, before[0]]
+        assert row.score == pytest.approx(total, rel=1e-5)
+
+
+def test_the_network_learns_what_follows_each_of_over_twenty_thousand_words():
+    size, random = 24_000, np.random.default_rng(0)
+    # Even symbols are followed by the symbol 1 and odd ones by 2, which neither ending nor frequency tells.
+    firsts = random.permutation(np.tile(np.arange(3, size), 12))
+    run = np.column_stack([firsts, 1 + firsts % 2, 0 * firsts]).ravel().astype(np.uint16)
+    symbols = log_bilinear.Symbols.grouped(100.0 * np.bincount(run), np.zeros(size, int))
+    weights = log_bilinear.initial_weights(symbols, 8, 0)
+    for epoch in range(4):
+        log_bilinear.descend(weights, symbols, run, (epoch / 4, (epoch + 1) / 4), random)
+    assert sum(array.size for array in weights) < 20 * size
+    assert np.mean(10 ** log_bilinear.Normalised(weights, symbols).log10_chances(run[:90_000])[1::3] > 0.5) > 0.95
+
+
+@pytest.mark.parametrize("dimensions", [3, 4])
+def test_contrast_gradients_match_finite_differences(dimensions):
     random = np.random.default_rng(0)
-    weights = [random.normal(size=shape) for shape in ((6, 3), (2, 3, 3), 6)]
-    before, candidates = random.integers(6, size=(2, 20)), random.integers(6, size=(4, 20))
+    symbols = log_bilinear.Symbols.grouped(random.uniform(1, 9, 40), random.integers(3, size=40))
+    weights = [random.normal(size=array.shape) for array in log_bilinear.initial_weights(symbols, dimensions, 0)]
+    bunches, counts = random.integers(40, size=(70, 5, 3)), random.random((70, 5))
+    contrasts = symbols.contrasts(random.integers(3, size=70), random)
 
     def loss(weights):
-        last, earlier = log_bilinear.score_tables(weights)
-        logits = last[before[0], candidates] + earlier[before[1], candidates] - math.log(3)
-        return (np.logaddexp(0, -logits[0]).sum() + np.logaddexp(0, logits[1:]).sum()) / 20
+        vectors, biases = log_bilinear.embeddings(weights, symbols), weights[2] - math.log(contrasts.shape[1] // 2)
+        predicted = vectors[symbols.n_targets + bunches[..., :2]].reshape(70, 5, -1) @ weights[3]
+        true = np.vecdot(predicted, vectors[bunches[..., 2]]) + biases[bunches[..., 2]]
+        group, *noise = np.moveaxis(predicted @ vectors[contrasts].mT + biases[contrasts][:, None], 2, 0)
+        return (counts * np.logaddexp(0, [-true, -group, *noise])).sum()
 
     nudges = [1e-6 * random.normal(size=array.shape) for array in weights]
     rise = loss([a + b for a, b in zip(weights, nudges)]) - loss([a - b for a, b in zip(weights, nudges)])
-    gradients = log_bilinear.contrast_gradients(weights, before, candidates)
+    gradients = log_bilinear.contrast_gradients(weights, symbols, bunches, counts, contrasts)
     assert rise / 2 == pytest.approx(sum((a * b).sum() for a, b in zip(gradients, nudges)), rel=1e-5)
 
 

@@ -3,14 +3,15 @@
 Tokens are words with A to Z in lower case, and one end per text. The network predicts a symbol: the
 end, one of the commonest words, or the class of all other words with the same hashed ending. Within
 a class a word's share follows its exact training count plus one, and each class keeps one share for
-words never seen. The vocabulary is therefore a table that grows with the corpus, while the network
-stays small enough to normalise exactly.
+words never seen. The vocabulary is therefore a table that grows with the corpus, while the network's
+size follows from its parameters.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -39,9 +40,15 @@ class Vocabulary:
     counts: np.ndarray
     symbols: np.ndarray
     shares: np.ndarray
+    endings: np.ndarray
     n_tokens: int
     n_distinct: int
 
+    @cached_property
+    def grouped(self) -> log_bilinear.Symbols:
+        """The symbols as the network sees them."""
+        return log_bilinear.Symbols.grouped(self.shares, self.endings)
+
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The symbol of each word, and its count if it is among the commonest, else 0."""
         places = pc.index_in(words, self.words).fill_null(-1).to_numpy()
@@ -63,10 +70,11 @@ class LanguageModel:
 
         Both scores are log10 probabilities of the whole text: by add-one unigrams, and by the model.
         Words that the tasks do not hold get their counts from a join. A null or empty text is just its
-        end. Every row gives one row, whatever its id.
+        end, and a text of any length is scored whole. Every row gives one row, whatever its id, so no rows
+        give none. Other columns are ignored, whatever their names.
         """
         vocabulary = self.vocabulary
-        network = PerWorker(docs.sparkSession, log_bilinear.Normalised, self.weights, vocabulary.shares)
+        network = PerWorker(docs.sparkSession, log_bilinear.Normalised, self.weights, vocabulary.grouped)
 
         def score_common(texts: Texts) -> dict:
             tokens, bounds = _tokens(texts)
@@ -101,7 +109,7 @@ class LanguageModel:
 def train_language_model(
     docs: DataFrame,
     *,
-    n_words: int = 384,
+    n_words: int = 2**15,
     n_classes: int = 512,
     dimensions: int = 24,
     epochs: int = 2,
@@ -134,13 +142,13 @@ def train_language_model(
     def descend(weights: list[np.ndarray], shard: pa.Table, epoch: int, random: np.random.Generator) -> float:
         symbols = np.frombuffer(Texts.of(shard["symbols"].combine_chunks()).data, np.uint16)
         progress = (epoch / epochs, (epoch + 1) / epochs)
-        log_bilinear.descend(weights, symbols, vocabulary.shares, progress, random)
+        log_bilinear.descend(weights, vocabulary.grouped, symbols, progress, random)
         return len(symbols)
 
     examples = map_texts(docs.withColumn("draw", F.xxhash64("doc_id", "text")), spell, "symbols binary", keep=("draw",))
-    weights = log_bilinear.initial_weights(len(vocabulary.shares), dimensions, seed)
+    weights = log_bilinear.initial_weights(vocabulary.grouped, dimensions, seed)
     n_shards = max(math.ceil(vocabulary.n_tokens / tokens_per_shard), _LEAST_SHARDS)
-    weights = train_on_shards(examples, weights, descend, n_shards=n_shards, epochs=epochs, seed=seed)
+    weights = train_on_shards(examples, weights, descend, n_shards=n_shards, epochs=epochs, seed=seed, bulky=True)
     return LanguageModel(vocabulary, weights, word_counts.select("word", "n"))
 
 
@@ -178,8 +186,9 @@ def _vocabulary(word_counts: DataFrame, n_words: int, n_classes: int, words_in_m
     for symbol, n_tokens, n_distinct in totals:
         shares[symbol] = n_tokens + n_distinct + (symbol != END)
     np.subtract.at(shares, symbols[own], counts[own] + 1)
+    endings = np.append(np.arange(1 + n_classes), symbols[own])
     symbols[own] = 1 + n_classes + np.arange(len(own))
     shares[symbols[own]] = counts[own] + 1
     words = common["word"].combine_chunks().cast(pa.large_binary())
     n_tokens, n_distinct = (sum(row[place] for row in totals) for place in (1, 2))
-    return Vocabulary(n_classes, words, counts, symbols, shares, n_tokens, n_distinct)
+    return Vocabulary(n_classes, words, counts, symbols, shares, endings, n_tokens, n_distinct)

@@ -1,103 +1,208 @@
-"""The arithmetic of a log-bilinear trigram network over a small set of symbols.
-
-A symbol's score is its log unigram share, plus a bias, plus the dot product of its embedding with the
-embeddings of the two symbols before it, each mapped through the matrix of its position. The score is
-thus a sum of two symbol-by-symbol tables, and a whole batch needs only a few matrix products.
+"""The arithmetic of a log-bilinear trigram network whose output is factored into groups (Botha and Blunsom, 2014).
+
+The embeddings of the two symbols before a place, each mapped through the matrix of its position, add
+up to a prediction. A softmax over groups, and another over the members of one group, score their
+embeddings against it, starting from their unigram shares. Both are small, so probabilities are
+normalised exactly, and nothing here grows with the square of the vocabulary. A symbol has one embedding
+as context and another as target. Each is its own vector plus that of its ending, through which rare
+words learn from their likes.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
+from tickfold.llm.text import offsets_of, spans
+
 # The symbol that ends a text. It also stands for the context before the next text's start.
 END = 0
-_NOISE_SAMPLES = 4
+# So many tokens of one group share this many noise samples, at each of the two levels.
+_TOKENS_PER_BUNCH, _NOISE_SAMPLES = 32, 8
 _LEAST_STEPS = 48
-_LARGEST_BATCH = 2**17
+# A step learns from at most so many bunches, and works on few enough at a time to stay in the processor's cache.
+_BUNCHES_PER_STEP, _BUNCHES_AT_ONCE = 8192, 64
+_TOKENS_AT_ONCE = 1024
 _LEARNING_RATE = 0.04
-# The precision of a normal prior on the embeddings, which matters only for a small corpus.
+# The precision of a normal prior on embeddings and biases, which matters only for rare symbols.
 _PRIOR = 30.0
 
 
-def initial_weights(n_symbols: int, dimensions: int, seed: int) -> list[np.ndarray]:
-    """Embeddings, the two position matrices and biases, which together start out close to the unigram model."""
-    random = np.random.default_rng(seed)
-    positions = np.eye(dimensions) / 2 + random.normal(0, 0.05, (2, dimensions, dimensions))
-    weights = random.normal(0, 0.05, (n_symbols, dimensions)), positions, np.zeros(n_symbols)
+class Symbols(NamedTuple):
+    """Each symbol's unigram ``share``, ``ending`` and ``group``. Group ``g`` is ``members[bounds[g]:bounds[g + 1]]``.
+
+    Biases have a line per symbol and then one per group. Embeddings go on with a line per symbol as context.
+    """
+
+    share: np.ndarray
+    ending: np.ndarray
+    group: np.ndarray
+    members: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def grouped(cls, share: np.ndarray, ending: np.ndarray) -> Symbols:
+        """Group symbols by frequency, so that the groups which are met most often are the smallest."""
+        members, group = np.argsort(-share, kind="stable"), np.empty(len(share), np.uint16)
+        reached = np.cumulative_sum(np.sqrt(share[members]), include_initial=True)
+        bands = (reached[:-1] / reached[-1] * math.sqrt(len(share)) / 2).astype(int)
+        _, group[members], sizes = np.unique(bands, return_inverse=True, return_counts=True)
+        return cls(share, ending, group, members, offsets_of(sizes))
+
+    @property
+    def n_targets(self) -> int:
+        """The number of lines before those of the contexts."""
+        return len(self.share) + len(self.bounds) - 1
+
+    def line_endings(self) -> np.ndarray:
+        """The ending vector of each line of the embeddings. The groups share the first."""
+        return np.concatenate([2 * self.ending + 1, np.zeros(len(self.bounds) - 1, int), 2 * self.ending + 2])
+
+    def by_group(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of a run of symbols, group after group, and how many each group has."""
+        groups = self.group[symbols]
+        return np.argsort(groups, kind="stable"), np.bincount(groups, minlength=len(self.bounds) - 1)
+
+    def contrasts(self, groups: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """For each of some groups: its own line, and those of noise drawn by share among its members and all groups."""
+        reached = np.cumulative_sum(self.share[self.members], include_initial=True)
+        low, high = reached[self.bounds[groups], None], reached[self.bounds[groups + 1], None]
+        within, anywhere = random.random((2, len(groups), _NOISE_SAMPLES))
+        drawn = self.members[np.searchsorted(reached[1:-1], [low + (high - low) * within, reached[-1] * anywhere])]
+        return np.column_stack([len(self.share) + groups, drawn[0], len(self.share) + self.group[drawn[1]].astype(int)])
+
+
+def initial_weights(symbols: Symbols, dimensions: int, seed: int) -> list[np.ndarray]:
+    """Own vectors, those of endings, biases and the two position matrices, which start close to the unigram model."""
+    random, lines = np.random.default_rng(seed), symbols.line_endings()
+    positions = np.tile(np.eye(dimensions), (2, 1)) / 2 + random.normal(0, 0.05, (2 * dimensions, dimensions))
+    # An ending starts alike as context and as target, so that the network soon finds which ones keep company.
+    endings = np.repeat(random.normal(0, 0.07, (symbols.ending.max() + 2, dimensions)), 2, axis=0)[1:]
+    weights = random.normal(0, 0.01, (len(lines), dimensions)), endings, np.zeros(symbols.n_targets), positions
     return [array.astype(np.float32) for array in weights]
 
 
-def contexts(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The last and the last but one symbol before each of a run of whole texts."""
-    last = np.roll(symbols, 1)
-    return last, np.where(last == END, last, np.roll(last, 1))
+def trigrams(run: np.ndarray) -> np.ndarray:
+    """For each symbol of a run of whole texts: the last before it, the last but one, and itself."""
+    last = np.roll(run, 1)
+    return np.column_stack([last, np.where(last == END, last, np.roll(last, 1)), run])
+
 
+def embeddings(weights: list[np.ndarray], symbols: Symbols) -> np.ndarray:
+    """The embeddings of the symbols as targets, of the groups, and of the symbols as contexts."""
+    return weights[0] + weights[1].take(symbols.line_endings(), axis=0)
 
-def score_tables(weights: list[np.ndarray]) -> np.ndarray:
-    """For each position and the symbol in it, what it adds to the score of every next symbol."""
-    embeddings, positions, biases = weights
-    tables = embeddings @ positions @ embeddings.T
-    tables[0] += biases
-    return tables
 
+def contrast_gradients(
+    weights: list[np.ndarray], symbols: Symbols, bunches: np.ndarray, counts: np.ndarray, contrasts: np.ndarray
+) -> list[np.ndarray]:
+    """The gradients of the logistic loss of telling symbols, and their groups, from noise.
 
-def contrast_gradients(weights: list[np.ndarray], before: list[np.ndarray], candidates: np.ndarray) -> list[np.ndarray]:
-    """The gradients of the mean logistic loss of telling the true symbols, in the first row, from the noise below."""
-    embeddings, positions, _ = weights
-    size = len(embeddings)
-    cells = [size * context.astype(np.intp) + candidates for context in before]
-    scores = sum(table.take(cell) for table, cell in zip(score_tables(weights), cells))
-    errors = 0.5 + 0.5 * np.tanh((scores - math.log(len(candidates) - 1)) / 2)
-    errors[0] -= 1
-    errors = errors.ravel().astype(np.float64) / candidates.shape[1]
-    pulls = np.array([np.bincount(cell.ravel(), errors, size**2) for cell in cells], embeddings.dtype)
-    pulls = pulls.reshape(2, size, size)
-    on_contexts, on_targets = pulls @ embeddings, pulls.mT @ embeddings
-    by_embedding = (on_contexts @ positions.mT + on_targets @ positions).sum(axis=0)
-    return [by_embedding, embeddings.T @ on_contexts, pulls[0].sum(axis=0)]
+    ``bunches`` holds :func:`trigrams` by bunch and token, ``counts`` how much each counts, and
+    ``contrasts`` the :meth:`Symbols.contrasts` of each bunch.
+    """
+    table, biases, positions = embeddings(weights, symbols), *weights[2:]
+    by_line, by_ending, by_bias, by_position = map(np.zeros_like, weights)
+
+    def believed(scores: np.ndarray) -> np.ndarray:
+        return 0.5 + 0.5 * np.tanh((scores - math.log(contrasts.shape[1] // 2)) / 2)
+
+    for some in (slice(first, first + _BUNCHES_AT_ONCE) for first in range(0, len(bunches), _BUNCHES_AT_ONCE)):
+        before, targets, shared = bunches[some, :, :2].astype(int), bunches[some, :, 2].astype(int), contrasts[some]
+        before += symbols.n_targets
+        context = table.take(before, axis=0).reshape(targets.size, -1)
+        true, others = table.take(targets, axis=0), table.take(shared, axis=0)
+        predicted = (context @ positions).reshape(true.shape)
+        true_error = (believed(np.einsum("btd,btd->bt", predicted, true) + biases[targets]) - 1) * counts[some]
+        errors = believed(others @ predicted.mT + biases[shared][..., None])
+        errors[:, 0] -= 1
+        errors *= counts[some, None]
+
+        pull = (errors.mT @ others + true_error[..., None] * true).reshape(targets.size, -1)
+        by_position += context.T @ pull
+        _add_lines(by_line, before, pull @ positions.T)
+        _add_lines(by_line, targets, true_error[..., None] * predicted)
+        _add_lines(by_line, shared, errors @ predicted)
+        np.add.at(by_bias, targets.ravel(), true_error.ravel())
+        np.add.at(by_bias, shared.ravel(), errors.sum(axis=2).ravel())
+    _add_lines(by_ending, symbols.line_endings(), by_line)
+    return [by_line, by_ending, by_bias, by_position]
 
 
 def descend(
     weights: list[np.ndarray],
-    symbols: np.ndarray,
-    shares: np.ndarray,
+    symbols: Symbols,
+    run: np.ndarray,
     progress: tuple[float, float],
     random: np.random.Generator,
 ) -> None:
-    """Take Adam steps through all ``symbols`` once, with noise drawn by the unigram ``shares``.
+    """Take Adam steps through a ``run`` of whole texts once.
 
     The rate falls to 0 over the whole training, of which this pass covers the span ``progress``.
     """
-    before = contexts(symbols)
-    n_steps = min(max(math.ceil(len(symbols) / _LARGEST_BATCH), _LEAST_STEPS), len(symbols))
-    noise = random.choice(len(shares), _NOISE_SAMPLES * min(len(symbols), 2 * _LARGEST_BATCH), p=shares / shares.sum())
+    # A group's tokens are dealt to its bunches in turn, so that a bunch draws on many texts.
+    (order, sizes), grams = symbols.by_group(run), trigrams(run)
+    n_bunches = -(-sizes // _TOKENS_PER_BUNCH)
+    places = np.full(n_bunches.sum() * _TOKENS_PER_BUNCH, -1, np.int32)
+    starts = offsets_of(n_bunches) * _TOKENS_PER_BUNCH
+    places[spans(starts[:-1], sizes)] = order
+    places = np.vstack([places[start:end].reshape(_TOKENS_PER_BUNCH, -1).T for start, end in pairwise(starts)])
+    groups = np.repeat(np.arange(len(sizes)), n_bunches)
+
+    n_steps = min(max(math.ceil(len(places) / _BUNCHES_PER_STEP), _LEAST_STEPS), len(places))
     means, squares = ([np.zeros_like(array) for array in weights] for _ in range(2))
-    rates = _LEARNING_RATE * (1 - np.linspace(*progress, n_steps, endpoint=False))
-    for step, (first, rate) in enumerate(zip(random.permutation(n_steps), rates.tolist()), 1):
-        targets = symbols[first::n_steps]
-        n_drawn = _NOISE_SAMPLES * len(targets)
-        start = random.integers(len(noise) - n_drawn + 1)
-        candidates = np.vstack([targets, noise[start : start + n_drawn].reshape(_NOISE_SAMPLES, -1)])
-        gradients = contrast_gradients(weights, [context[first::n_steps] for context in before], candidates)
-        gradients[0] += float(_PRIOR / shares.sum()) * weights[0]
+    rates, count = _LEARNING_RATE * (1 - np.linspace(*progress, n_steps, endpoint=False)), n_steps / len(run)
+    for step, (some, rate) in enumerate(zip(np.array_split(random.permutation(len(places)), n_steps), rates), 1):
+        counts, contrasts = np.float32(count) * (places[some] >= 0), symbols.contrasts(groups[some], random)
+        gradients = contrast_gradients(weights, symbols, grams.take(places[some], axis=0), counts, contrasts)
+        for array, gradient in zip(weights[:-1], gradients):
+            gradient += float(_PRIOR / symbols.share.sum()) * array
         for array, gradient, mean, square in zip(weights, gradients, means, squares):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
-            array -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 0.3 / len(targets))
+            array -= float(rate / (1 - 0.9**step)) * mean / (np.sqrt(square / (1 - 0.99**step)) + 0.3 * count)
 
 
 class Normalised:
-    """A network's exact probabilities. One matrix product sums the scores of all symbols for all contexts."""
+    """A network's exact probabilities, from batched products with all groups and with the members of one."""
 
-    def __init__(self, weights: list[np.ndarray], shares: np.ndarray):
-        self._last, self._earlier = score_tables([array.astype(np.float64) for array in weights])
-        self._last += np.log(shares / shares.sum())
-        self._log_totals = np.log(np.exp(self._last) @ np.exp(self._earlier).T)
+    def __init__(self, weights: list[np.ndarray], symbols: Symbols):
+        shares = np.append(symbols.share, np.bincount(symbols.group, symbols.share))
+        self._symbols, self._table, self._positions = symbols, embeddings(weights, symbols), weights[3]
+        self._offsets = (weights[2] + np.log(shares)).astype(np.float32)[:, None]
+        self._place_in_group = np.argsort(symbols.members) - symbols.bounds[symbols.group]
 
-    def log10_chances(self, symbols: np.ndarray) -> np.ndarray:
+    def log10_chances(self, run: np.ndarray) -> np.ndarray:
         """The log10 probability of each symbol of a run of whole texts."""
-        last, earlier = contexts(symbols)
-        scores = self._last[last, symbols] + self._earlier[earlier, symbols]
-        return (scores - self._log_totals[last, earlier]) / math.log(10)
+        symbols, grams, chances = self._symbols, trigrams(run), np.empty(len(run))
+        order, sizes = symbols.by_group(run)
+        contexts = self._table[symbols.n_targets :]
+        all_groups = self._table[len(symbols.share) : symbols.n_targets], self._offsets[len(symbols.share) :]
+        for group, places in enumerate(np.split(order, sizes.cumsum()[:-1])):
+            members = symbols.members[symbols.bounds[group] : symbols.bounds[group + 1]]
+            own_group = self._table[members], self._offsets[members]
+            for some in (places[first : first + _TOKENS_AT_ONCE] for first in range(0, len(places), _TOKENS_AT_ONCE)):
+                predicted = contexts.take(grams[some, :2], axis=0).reshape(len(some), -1) @ self._positions
+                of_member = _log_softmax(*own_group, predicted, self._place_in_group[run[some]])
+                chances[some] = _log_softmax(*all_groups, predicted, group) + of_member
+        return chances / math.log(10)
+
+
+def _log_softmax(table: np.ndarray, offsets: np.ndarray, predicted: np.ndarray, chosen: np.ndarray | int) -> np.ndarray:
+    """For each prediction, the log probability of the ``chosen`` line of a table."""
+    scores = table @ predicted.T
+    scores += offsets
+    scores -= scores.max(axis=0)
+    return scores[chosen, np.arange(len(predicted))] - np.log(np.exp(scores, out=scores).sum(axis=0))
+
+
+def _add_lines(table: np.ndarray, lines: np.ndarray, values: np.ndarray) -> None:
+    """Add ``values`` to some lines of a table. Seen as complex numbers, two columns move for the price of one."""
+    if table.shape[1] % 2 == 0:
+        table, values = (array.view(np.result_type(array, np.complex64)) for array in (table, values))
+    values = values.reshape(lines.size, -1)
+    for column in range(table.shape[1]):
+        np.add.at(table[:, column], lines.ravel(), values[:, column])

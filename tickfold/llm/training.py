@@ -18,12 +18,20 @@ Descent = Callable[[list[np.ndarray], pa.Table, int, np.random.Generator], float
 
 
 def train_on_shards(
-    examples: DataFrame, weights: list[np.ndarray], descend: Descent, *, n_shards: int, epochs: int, seed: int
+    examples: DataFrame,
+    weights: list[np.ndarray],
+    descend: Descent,
+    *,
+    n_shards: int,
+    epochs: int,
+    seed: int,
+    bulky: bool = False,
 ) -> list[np.ndarray]:
     """The ``weights`` after ``epochs`` passes over all ``examples``, or as they were if there are none.
 
     The hash in column ``draw`` fixes each example's shard and place, so the model depends on the data
-    and the seed, and not on the input's partitions or the cluster. Only weights are collected.
+    and the seed, and not on the input's partitions or the cluster. Only weights are collected, and
+    ``bulky`` ones only once they are averaged.
     """
     shard = F.pmod("draw", F.lit(n_shards)).cast("int")
     shards = materialize(examples.repartitionById(n_shards, shard).sortWithinPartitions("draw"))
@@ -38,7 +46,7 @@ def train_on_shards(
             yield from ((slot, np.float64(mass) * array) for slot, array in enumerate(local))
 
     for epoch in range(epochs):
-        totals = sum_over_partitions(shards, n_shards, contribute, (weights, epoch))
+        totals = sum_over_partitions(shards, n_shards, contribute, (weights, epoch), bulky)
         if not totals or totals[-1][0] == 0:
             break
         weights = [(totals[slot] / totals[-1]).reshape(old.shape).astype(old.dtype) for slot, old in enumerate(weights)]
