@@ -1,5 +1,7 @@
 """BPE and the token files against the tokenizers library."""
 
+import hashlib
+import zlib
 from pathlib import Path
 
 import numpy as np
@@ -14,8 +16,9 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, table
 from tickfold.llm.bpe import ByteLevelCodec, decode_tokens, encode_texts
-from tickfold.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER
+from tickfold.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER, bpe_round_trip, token_id_files
 from tickfold.llm.pieces import read_tokenizer, tokenizer_path
+from tickfold.llm.tables import read_corpus_table
 from tickfold.llm.text import Texts
 from tickfold.llm.token_files import WordwiseEncoder, read_token_files, write_token_files
 
@@ -79,6 +82,27 @@ def test_a_tokenizer_whose_words_interact_gets_whole_texts():
     assert_same_ids(encoder, tokenizer, ["some thing in to the re"])
 
 
+def test_a_single_merge_across_a_space_is_noticed():
+    tokenizer = Tokenizer(BPE({"x": 0, " ": 1, "y": 2, "x ": 3, "x y": 4}, [("x", " "), ("x ", "y")]))
+    assert library_ids(tokenizer, "x y") == [4]
+    assert_same_ids(WordwiseEncoder(tokenizer.to_str()), tokenizer, ["x y"])
+
+
+def test_the_jobs_report_the_digests_of_the_librarys_ids(spark, sample_dir):
+    byte_level, word_level = (Tokenizer.from_file(tokenizer_path(name)) for name in (BYTE_TOKENIZER, WORD_TOKENIZER))
+    round_trips, stored, start = [], [], 0
+    for doc_id, text in sorted(read_corpus_table(spark, sample_dir, "documents").select("doc_id", "text").collect()):
+        ids, ended = library_ids(byte_level, text), np.array([*library_ids(word_level, text), 2], "<u4")
+        contents = np.array(ids, "<u4"), byte_level.decode(ids, skip_special_tokens=False).encode()
+        round_trips.append((doc_id, len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)))
+        stored.append((doc_id, start, len(ended), zlib.crc32(ended)))
+        start += len(ended)
+    found = bpe_round_trip(spark, sample_dir).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    assert sorted(found.collect()) == round_trips
+    found = token_id_files(spark, sample_dir).select("doc_id", "start", "n_tokens", "ids_crc32")
+    assert sorted(found.collect()) == stored
+
+
 @pytest.mark.parametrize("packed", [False, True])
 def test_encoding_and_decoding_is_an_exact_round_trip(spark, packed):
     path = tokenizer_path(BYTE_TOKENIZER)

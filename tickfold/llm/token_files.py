@@ -13,6 +13,7 @@ name of its own and only one reaches the manifest, so lost executors cannot leav
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Iterator
@@ -35,7 +36,11 @@ _KINDS = ("tokens", "offsets", "docs")
 _CACHE_BYTES = 48 * 2**20
 # Latin, Greek and Cyrillic end here. None of their letters combines with a neighbour.
 _ALPHABETS_END = 0x530
-# Word boundaries of every sort, to try out whether a tokenizer treats words independently.
+# Steps of tokenizer definitions that treat each word on its own, and the usual pattern of a word-level splitter.
+_LOCAL_NORMALISERS = ("NFC", "NFD", "Lowercase")
+_SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# Word boundaries of every sort, to try out whether words are respelt here as the tokenizer would.
 _PROBE = "It's 12.5, they'll say.\n\nOne  more,\tcafé ÉTÉ...  e.g. (a.b,c)! \n of the end. "
 
 
@@ -115,7 +120,7 @@ def read_token_files(spark: SparkSession, folder: str, *, packed: bool = False)
 
 
 class WordwiseEncoder:
-    """Calls a tokenizer once per distinct word, or once per text if a trial shows that its words interact.
+    """Calls a tokenizer once per distinct word, or once per text unless its words provably do not interact.
 
     Most of a call goes into normalising and splitting. A word of letters that the tokenizer is seen to
     respell one by one, and never to split, is therefore respelt here and handed straight to its model.
@@ -131,7 +136,8 @@ class WordwiseEncoder:
         self._spelling[ord(" ")] = "".join(self._model_words(" a")).removesuffix("a")
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         probe = " ".join([_PROBE, *added, _PROBE])
-        self.by_word = [self.encode(Texts.of(pa.array([probe])))[0].tolist()] == self._encode_whole([probe])
+        respells = [self.encode(Texts.of(pa.array([probe])))[0].tolist()] == self._encode_whole([probe])
+        self.by_word = respells and _keeps_words_apart(json.loads(definition))
         self._cache = PieceCache(_CACHE_BYTES)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -162,6 +168,34 @@ class WordwiseEncoder:
         return [text] if splitter is None else [word for word, _ in splitter.pre_tokenize_str(text)]
 
 
+def _keeps_words_apart(settings: dict) -> bool:
+    """Whether a tokenizer is made only of steps that are known never to reach across one of the :func:`_word_ends`."""
+
+    def steps(step: dict | None, members: str) -> list[dict]:
+        return [] if step is None else step.get(members, [step])
+
+    def is_local(step: dict) -> bool:
+        return step["type"] in _LOCAL_NORMALISERS or step == _SQUEEZE_SPACES
+
+    def cuts_words(step: dict) -> bool:
+        if step["type"] == "Split":
+            return (step["pattern"], step["behavior"], step["invert"]) == ({"Regex": _WORD_PATTERN}, "Removed", True)
+        return step["use_regex"] if step["type"] == "ByteLevel" else step["type"] in ("Whitespace", "BertPreTokenizer")
+
+    def is_whole(token: dict) -> bool:
+        is_cut = _word_ends(Texts.of(pa.array([token["content"]]))).any()
+        is_respelt = token["normalized"] and settings["normalizer"]
+        return not (is_cut or is_respelt or token["single_word"] or token["lstrip"] or token["rstrip"])
+
+    splitter = steps(settings["pre_tokenizer"], "pretokenizers")[:1]
+    return (
+        any(cuts_words(step) and not step.get("add_prefix_space") for step in splitter)
+        and all(map(is_local, steps(settings["normalizer"], "normalizers")))
+        and all(map(is_whole, settings["added_tokens"]))
+        and not settings["model"].get("dropout")
+    )
+
+
 def _word_ends(texts: Texts) -> np.ndarray:
     """Flags on a space or line feed after a visible character, and on a full stop or comma after an ASCII letter."""
     data = texts.codes()
