@@ -1,10 +1,12 @@
 """Water-filling against hand-worked targets, and sampling against those targets."""
 
 from collections import Counter
+from itertools import cycle
 
 import pytest
 
-from tests.llm.corpus import table
+from tests.llm.corpus import by_id, table, words_of
+from tickfold.llm.jobs import source_mix
 from tickfold.llm.mixing import fill_to_caps, mix_repetitions, mix_sources, named_weights, repeating_weights
 
 COLUMNS = "doc_id bigint, text string, source string"
@@ -54,3 +56,26 @@ def test_repeated_rows_are_taken_alike_and_no_rows_give_none(spark):
     rows = mix_repetitions(docs, named_weights({"a": 1}), budget=1.5).collect()
     assert sorted((row.doc_id, row.copies) for row in rows) == [(1, 2), (1, 2), (2, 0)]
     assert mix_sources(table(spark, [], COLUMNS), repeating_weights([1])).collect() == []
+
+
+def test_the_job_reaches_the_targets_of_clamping_and_resharing_in_turn(spark, tmp_path):
+    table(spark, ROWS, COLUMNS, clashing="lang").write.parquet(f"{tmp_path}/documents.parquet")
+    sizes = Counter()
+    for _, text, source in ROWS:
+        sizes[source] += len(words_of(text))
+    weights = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), cycle([5, 2, 1])))
+    targets, excess = Counter(), 1.5 * sizes.total()
+    while excess > 1e-9:
+        targets.update({source: excess * weight / sum(weights.values()) for source, weight in weights.items()})
+        excess = sum(max(targets[source] - 2 * sizes[source], 0) for source in weights)
+        targets = Counter({source: min(target, 2 * sizes[source]) for source, target in targets.items()})
+        weights = {source: weight for source, weight in weights.items() if targets[source] < 2 * sizes[source]}
+
+    found, taken = by_id(source_mix(spark, str(tmp_path))), Counter()
+    for doc_id, text, source in ROWS:
+        row = found[doc_id]
+        assert (row.size, row.source_size) == (len(words_of(text)), sizes[source]) and row.taken <= 2 * row.size
+        assert row.target == pytest.approx(targets[source])
+        taken[source] += row.taken
+    for source, target in targets.items():
+        assert abs(taken[source] - target) <= max(row.size for row in found.values() if row.source == source) / 2

@@ -57,3 +57,4 @@ def test_turns_are_gathered_in_order_and_once(spark):
     turns += [(None, 0, *ASK), (2, 0, None, None)]
     gathered = gather_turns(table(spark, turns, "conv_id bigint, turn bigint, role string, text string", "turns"))
     assert dict(gathered.collect()) == {1: [ASK, NO, YES, ASK], 2: [(None, None)]}
+    assert gather_turns(table(spark, [], "conv_id bigint, turn bigint, role string, text string")).collect() == []

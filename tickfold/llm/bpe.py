@@ -43,7 +43,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, *, packed: bool = False,
     No special token is added, but one that a text spells out gets its id. The ids are an array, or if
     ``packed`` little-endian unsigned 32-bit integers, which are cheaper to move. Null and empty texts
     have no ids. Every row gives one row, whatever its id. ``decoded`` adds the ``text`` that
-    :func:`decode_tokens` would, without a second Python worker beside each task.
+    :func:`decode_tokens` would, without a second Python worker beside each task. Texts of any length
+    are encoded whole, other columns are ignored, whatever their names, and no rows give none.
     """
     codec = _codec(docs, tokenizer_file)
 

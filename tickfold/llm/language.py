@@ -52,6 +52,7 @@ class LanguageIdentifier:
         A call is rejected if its score is below the calibrated ``least_score``. Texts that are null or
         have no letter get 'und', score 0, rejected, as do all if no language was learnt. Ties go to the
         first language by code point. Rows are judged one by one on their text alone, whatever their ids.
+        Texts of any length are read whole, other columns are ignored, and no rows give none.
         """
         names = np.array([*self.languages, UNDETERMINED])
 

@@ -57,7 +57,7 @@ def mix_repetitions(
 
     Null is a source like any other. Sources without a positive weight and texts without words get no
     copies. Draws follow the id, null or not, so rows that share one all count and are taken alike, as
-    if they were one document. No rows give none.
+    if they were one document. Texts of any length count whole, other columns are ignored, and no rows give none.
     """
     sized = _sized(docs)
     plan = _plan(sized, weighting, budget, max_epochs, seed)

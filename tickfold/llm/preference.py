@@ -45,7 +45,8 @@ def gather_turns(turns: DataFrame) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one row per ``conv_id`` with its ``turns``.
 
     Repeated rows count once. Turns without a number come last, and equal numbers are ordered by role
-    and text. Rows without a conversation are left out.
+    and text. Rows without a conversation are left out, and no rows give none. A conversation becomes one
+    row, so its distinct turns must fit in a task.
     """
     entry = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text")
     in_order = F.transform(F.sort_array(F.collect_set(entry)), lambda turn: turn.dropFields("unnumbered", "turn"))
@@ -62,7 +63,8 @@ def format_preferences(pairs: DataFrame, template: ChatTemplate = ChatTemplate()
 
     Every row gives one row without a shuffle, whatever its id. A null conversation has no turns, a
     null text is empty and a null role is the template's ``missing_role``. Masks come from lengths, so
-    markers inside a text cannot shift them.
+    markers inside a text cannot shift them. Texts of any length are rendered whole, other columns are
+    ignored, and no rows give none.
     """
 
     def filled(side: str) -> Column:
