@@ -280,16 +280,15 @@ class Wave:
     def _destinations(self, rows: np.ndarray, voting: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """In pieces of bounded size: the key of each region that needs a row, once, and the place of that row."""
         # A region with a whole tree needs every row, and a trip is numbered by region, row and whether it only votes.
-        whole, trips, places = {}, [np.zeros(0, int)], np.arange(len(rows))
-        for stand, crown, _ in self._crowns():
-            for region in np.unique(crown.region[(crown.state == BUD) & (crown.trees.depth == 0)]).tolist():
-                whole[region] = whole.get(region, True) & (rows["fold"] == stand.fold)
-        for region, only_votes in whole.items():
+        roots = np.concatenate([crown.region[crown.trees.depth == 0] for _, crown, _ in self._crowns()])
+        whole, trips, places = np.unique(roots[roots >= 0]), [np.zeros(0, int)], np.arange(len(rows))
+        for region in whole:
+            only_votes = np.all([rows["fold"] == stand.fold for stand in self.stands_in(region)], axis=0)
             sent = places if voting else places[~only_votes]
             yield 2 * region + only_votes[sent], sent
 
         for stand, crown, growth in self._crowns():
-            wanted = (crown.region >= 0) & ~np.isin(crown.region, list(whole))
+            wanted = (crown.region >= 0) & ~np.isin(crown.region, whole)
             for votes in (False, True)[: (1 + voting) * wanted.any()]:
                 own = places[(rows["fold"] == stand.fold) == votes]
                 draws = None if votes else bootstrap_draws(growth, rows[own])
