@@ -62,10 +62,10 @@ def test_recall_follows_the_width_of_the_bounds(spark):
     vectors = table(spark, enumerate(VECTORS.tolist()), COLUMNS, clashing="code score rank query_id").cache()
     true = true_nearest(np.arange(3000), VECTORS, 10)
     assert search(vectors, 10, deviations=math.inf) == true
-    assert recall(search(vectors, 10), true) > 0.99
+    assert (wide := recall(search(vectors, 10), true)) > 0.999
     index, queries = build_bit_index(vectors, least_bits=64), vectors.where("vec_id % 20 = 0")
     narrow = recall(index.search(queries, 10, deviations=0.01).collect(), true)
-    assert narrow < 0.99 and index.measure_recall(queries, 10, deviations=0.01) == pytest.approx(narrow)
+    assert narrow < wide and index.measure_recall(queries, 10, deviations=0.01) == pytest.approx(narrow)
 
 
 def test_a_crowd_of_copies_ties_to_the_least_ids_in_any_number_of_waves(spark):
