@@ -19,9 +19,11 @@ def test_the_least_norm_optimum_is_the_limit_of_a_vanishing_ridge(seed):
     covariance, means = np.cov(returns.T)[None], returns.mean(axis=0)
     reward = np.outer([0, 0, 0.3, 0.3, 5, 0.3], means)[None]
     lower, upper = np.array([[0, 1], [-0.2, 0.25], [0, 0.5], [0.02, 0.15], [0, 0.3], [-1, 1]]).T[..., None]
-    ridged = solve_bounded(covariance + 1e-10 * np.eye(len(means)), reward, lower, upper, definite=True)
+    # A larger ridge biases a nearly singular problem and a smaller one drowns in rounding, so the nearest counts.
+    ridges = np.multiply.outer([1e-8, 1e-9, 1e-10], np.eye(len(means)))
+    ridged = solve_bounded(covariance + ridges, np.repeat(reward, 3, axis=0), lower, upper, definite=True)
     found = solve_bounded(covariance, reward, lower, upper)
-    np.testing.assert_allclose(found, ridged, atol=2e-4)
+    assert abs(ridged - found).max(axis=2).min(axis=0).max() < 2e-5
     np.testing.assert_allclose(found[..., [6, 7, 8]], found[..., [0, 0, 1]], atol=1e-9)
     np.testing.assert_allclose(found.sum(axis=-1), 1, atol=1e-10)
 
