@@ -3,12 +3,14 @@
 import io
 import re
 from contextlib import redirect_stdout
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from tests.running import job_name, task_limits
 from tickfold.plans import allocation, backtests, datasets, market, prices, risk, scorecards
-from tickfold.runtime import materialize
+from tickfold.runtime import materialize, materialize_step, release_step, replace_step
 
 
 def plan_of(rows, mode="simple"):
@@ -61,3 +63,14 @@ def test_size_estimates_do_not_compound_over_the_steps_of_a_search(spark, odd_di
 def test_lineage_is_cut_in_the_shared_folder(spark):
     materialize(spark.range(1))
     assert spark.conf.get("spark.checkpoint.dir") in spark.sparkContext.getCheckpointDir()
+
+
+def test_a_superseded_step_is_removed_and_nothing_else(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/own")
+    own = spark.read.parquet(f"{tmp_path}/own")
+    first, other = replace_step(own, own), materialize_step(own)
+    files = [Path(urlparse(rows.inputFiles()[0]).path) for rows in (own, first, other)]
+    second = replace_step(first, first.selectExpr("id + 1 AS id"))
+    release_step(other.select("id"))
+    assert [file.exists() for file in files] == [True, False, True]
+    assert sorted(row.id for row in second.collect()) == [1, 2, 3]
