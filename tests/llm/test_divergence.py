@@ -3,8 +3,6 @@
 import re
 from collections import Counter, defaultdict
 
-import pytest
-
 from tests.llm.corpus import ODD_TEXTS, lowered, prose, table
 from tests.running import task_limits
 from tickfold.llm import divergence
