@@ -75,7 +75,8 @@ def test_an_svm_pass_returns_only_vectors(spark, monkeypatch):
 
     def watched(self, jobs):
         sums = total(self, jobs)
-        sizes.extend(len(own) / len(job.problems.costs) for own, job in zip(sums, jobs))
+        groups = (job.path if hasattr(job, "path") else [job.problems] for job in jobs)
+        sizes.extend(len(own) / sum(len(group.costs) for group in path) for own, path in zip(sums, groups))
         return sums
 
     monkeypatch.setattr(shards.Shards, "total", watched)
@@ -84,6 +85,27 @@ def test_an_svm_pass_returns_only_vectors(spark, monkeypatch):
     assert len(sizes) > 3 and max(sizes) < 2 * 101 + 20
 
 
+def hinge_objectives(model, x, cost):
+    """Each class's objective, with the norm measured by the kernel between the landmarks."""
+    weights, intercepts = model.weights[:-1], model.weights[-1]
+    norms = np.vecdot(weights, model.kernel.between(model.landmarks, model.landmarks) @ weights, axis=0)
+    scores = model.kernel.between(x, model.landmarks) @ weights + intercepts
+    return norms / 2 + cost * np.maximum(1 - np.where(CLASSES[:, None] == range(3), 1, -1) * scores, 0).sum(axis=0)
+
+
+@pytest.mark.parametrize("pool_rows", [1500, 1200])
+def test_a_model_started_from_another_gamma_is_as_good_as_one_trained_alone(spark, pool_rows):
+    data, grid = dataset(spark, classifies=True), {"kernel": ["radial", "polynomial", "sigmoid"], "C": [0.1, 1.0]}
+    settings = {"n_landmarks": 24, "pool_rows": pool_rows, "tolerance": 5e-4 if pool_rows == len(X) else 0.02}
+    alone = SvmSearch(data, {"gamma": ["scale"], **grid}, **settings)
+    along_path = SvmSearch(data, {"gamma": ["scale", "auto"], **grid}, **settings).refit_all()
+    assert along_path[0].kernel.gamma > along_path[-1].kernel.gamma
+    x = along_path[0].side.standardised(in_order(data.rows, "features").astype(float))
+    for candidate, *models in zip(alone.candidates, along_path, alone.refit_all()):
+        reached = (hinge_objectives(model, x, candidate["C"]) for model in models)
+        np.testing.assert_allclose(*reached, rtol=settings["tolerance"])
+
+
 def test_an_unsettled_hinge_search_fails(spark, monkeypatch):
     monkeypatch.setattr(hinge, "MAX_MOVES", 1)
     with pytest.raises(RuntimeError, match="had not settled"):

@@ -7,16 +7,17 @@ rows is then minimised as one problem (:mod:`tickfold.models.hinge`), the whole
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
-from itertools import groupby
+from itertools import chain, groupby
 from typing import NamedTuple
 
 import numpy as np
 
 from tickfold.models.dataset import NO_FOLD, Dataset, TrainingSide
-from tickfold.models.hinge import HingeProblems, minimise_hinge
+from tickfold.models.hinge import LEAST_POOL_JOBS, HingeProblems, minimise_hinge
 from tickfold.models.search import CompactSearch, Fit, Grid
 from tickfold.models.shards import dealt_shards, sampled_shard
 
@@ -100,7 +101,8 @@ class SvmSearch(CompactSearch):
     Kernels are measured against ``n_landmarks`` training rows. A final model's objective is within the
     share ``tolerance`` of its minimum, and that of a fold's, which only ranks candidates, within
     ``fold_tolerance``. A sample of about ``pool_rows`` guides the search, and affects how fast it gets there.
-    Candidates that differ only in settings which their kernel ignores share one model.
+    Candidates that differ only in settings which their kernel ignores share one model, and of those that differ
+    only in ``gamma``, one starts from the other's solution.
     """
 
     def __init__(
@@ -126,27 +128,25 @@ class SvmSearch(CompactSearch):
         settings = [SvmSettings(**fit.params) for fit in fits]
         keys = [(fit.side.fold, chosen.kernel_on(fit.side), chosen.C) for fit, chosen in zip(fits, settings)]
         costs = {pair: [cost for *_, cost in alike] for pair, alike in groupby(sorted(set(keys)), lambda key: key[:2])}
-        groups = [
-            HingeProblems.posed(
-                self.data.sides[fold],
-                _Design(kernel, self._landmarks[fold], kernel.whitening(self._landmarks[fold]).astype(np.float32)),
-                self._tolerance if fold == NO_FOLD else self._fold_tolerance,
-                costs[fold, kernel],
-            )
-            for fold, kernel in costs
-        ]
+        paths = defaultdict(list)
+        for (fold, kernel), own in costs.items():
+            paths[fold, kernel.name, kernel.degree, *own].append(self._problems(fold, kernel, own))
         with (
-            dealt_shards(self.data, len(groups), self._least_shards) as shards,
-            sampled_shard(self.data, len(groups), self._pool_rows) as pool,
+            dealt_shards(self.data, len(costs), self._least_shards) as shards,
+            sampled_shard(self.data, max(len(costs), LEAST_POOL_JOBS), self._pool_rows) as pool,
         ):
-            solutions = minimise_hinge(shards, pool, groups)
-        models = {
-            (*pair, cost): group.design.model(group.side, coefficients[group.costs == cost].T)
-            for pair, group, coefficients in zip(costs, groups, solutions)
-            for cost in costs[pair]
-        }
+            solutions = minimise_hinge(shards, pool, list(paths.values()))
+        models = {}
+        for group, coefficients in zip(chain.from_iterable(paths.values()), solutions):
+            for cost in costs[pair := (group.side.fold, group.design.kernel)]:
+                models[*pair, cost] = group.design.model(group.side, coefficients[group.costs == cost].T)
         return [models[key] for key in keys]
 
+    def _problems(self, fold: int, kernel: Kernel, costs: Sequence[float]) -> HingeProblems:
+        landmarks, tolerance = self._landmarks[fold], self._tolerance if fold == NO_FOLD else self._fold_tolerance
+        design = _Design(kernel, landmarks, kernel.whitening(landmarks).astype(np.float32))
+        return HingeProblems.posed(self.data.sides[fold], design, tolerance, costs)
+
 
 class _Design(NamedTuple):
     """Turns standardised rows into features whose products approximate a kernel, followed by a constant."""
