@@ -57,6 +57,22 @@ def test_the_chances_of_all_symbols_and_of_a_class_add_up_to_one(model):
     assert vocabulary.shares.sum() == vocabulary.n_tokens + vocabulary.n_distinct + SMALL["n_classes"]
 
 
+@pytest.mark.parametrize("shift", [-150, 150])
+def test_biases_far_beyond_the_range_of_an_exponential_change_no_chance(model, shift):
+    symbols, (own, endings, biases, positions) = model.vocabulary.grouped, model.weights
+    run = np.append(np.random.default_rng(0).integers(len(symbols.share), size=30_000), log_bilinear.END)
+    usual, shifted = (log_bilinear.Normalised([own, endings, biases + by, positions], symbols) for by in (0, shift))
+    np.testing.assert_allclose(shifted.log10_chances(run), usual.log10_chances(run), atol=1e-4)
+
+
+def test_chances_add_up_where_the_two_contexts_favour_different_groups(model):
+    symbols, random = model.vocabulary.grouped, np.random.default_rng(1)
+    extreme = [random.normal(0, 3, array.shape).astype(np.float32) for array in model.weights]
+    runs = np.array([(7, last, symbol, log_bilinear.END) for last in range(20) for symbol in range(len(symbols.share))])
+    chances = 10 ** log_bilinear.Normalised(extreme, symbols).log10_chances(runs.ravel())
+    np.testing.assert_allclose(chances[2::4].reshape(20, -1).sum(axis=1), 1, rtol=1e-3)
+
+
 def test_scores_are_those_of_plain_softmaxes(spark, model):
     vocabulary, symbols = model.vocabulary, model.vocabulary.grouped
     own, endings, biases, positions = (array.astype(float) for array in model.weights)

@@ -25,7 +25,10 @@ _TOKENS_PER_BUNCH, _NOISE_SAMPLES = 32, 8
 _LEAST_STEPS = 48
 # A step learns from at most so many bunches, and works on few enough at a time to stay in the processor's cache.
 _BUNCHES_PER_STEP, _BUNCHES_AT_ONCE = 8192, 64
-_TOKENS_AT_ONCE = 1024
+# Scoring works on so many products at a time, which stay in the processor's cache.
+_SCORES_AT_ONCE = 2**17
+# Within this range, a sum of exponentials in single precision has lost nothing to overflow or underflow.
+_SAFE_TOTALS = 1e-20, 1e30
 _LEARNING_RATE = 0.04
 # The precision of a normal prior on embeddings and biases, which matters only for rare symbols.
 _PRIOR = 30.0
@@ -108,7 +111,8 @@ def contrast_gradients(
     by_line, by_ending, by_bias, by_position = map(np.zeros_like, weights)
 
     def believed(scores: np.ndarray) -> np.ndarray:
-        return 0.5 + 0.5 * np.tanh((scores - math.log(contrasts.shape[1] // 2)) / 2)
+        odds = np.exp(scores.clip(-30, 30, out=scores), out=scores)
+        return np.divide(odds, odds + contrasts.shape[1] // 2, out=odds)
 
     for some in (slice(first, first + _BUNCHES_AT_ONCE) for first in range(0, len(bunches), _BUNCHES_AT_ONCE)):
         before, targets, shared = bunches[some, :, :2].astype(int), bunches[some, :, 2].astype(int), contrasts[some]
@@ -167,42 +171,67 @@ def descend(
 
 
 class Normalised:
-    """A network's exact probabilities, from batched products with all groups and with the members of one."""
+    """A network's exact probabilities, from batched products with all groups and with the members of one.
+
+    Each context is mapped through both position matrices beforehand, so a prediction is the sum of two
+    lines. Its last column is the constant 1, which meets each target's bias and log share. The exponential
+    of such a sum is a product, so the normaliser over the groups needs only two lines that were made beforehand.
+    """
 
     def __init__(self, weights: list[np.ndarray], symbols: Symbols):
-        shares = np.append(symbols.share, np.bincount(symbols.group, symbols.share))
-        self._symbols, self._table, self._positions = symbols, embeddings(weights, symbols), weights[3]
-        self._offsets = (weights[2] + np.log(shares)).astype(np.float32)[:, None]
-        self._place_in_group = np.argsort(symbols.members) - symbols.bounds[symbols.group]
+        targets, contexts = np.split(embeddings(weights, symbols), [symbols.n_targets])
+        of_groups = np.bincount(symbols.group, symbols.share)
+        shares = np.append(symbols.share / of_groups[symbols.group], of_groups / of_groups.sum())
+        self._symbols = symbols
+        self._targets = np.column_stack([targets, weights[2] + np.log(shares)]).astype(np.float32)
+        self._by_position = [
+            np.pad(contexts @ matrix, ((0, 0), (0, 1)), constant_values=0.5).astype(np.float32)
+            for matrix in np.split(weights[3], 2)
+        ]
+        self._groups = self._targets[len(symbols.share) :]
+        self._factors = np.stack(self._by_position) @ self._groups.T
+        self._largest = self._factors.max(axis=2)
+        self._factors -= self._largest[..., None]
+        np.exp(self._factors, out=self._factors)
 
     def log10_chances(self, run: np.ndarray) -> np.ndarray:
         """The log10 probability of each symbol of a run of whole texts."""
-        symbols, grams, chances = self._symbols, trigrams(run), np.empty(len(run))
-        order, sizes = symbols.by_group(run)
-        contexts = self._table[symbols.n_targets :]
-        all_groups = self._table[len(symbols.share) : symbols.n_targets], self._offsets[len(symbols.share) :]
-        for group, places in enumerate(np.split(order, sizes.cumsum()[:-1])):
-            members = symbols.members[symbols.bounds[group] : symbols.bounds[group + 1]]
-            own_group = self._table[members], self._offsets[members]
-            for some in (places[first : first + _TOKENS_AT_ONCE] for first in range(0, len(places), _TOKENS_AT_ONCE)):
-                predicted = contexts.take(grams[some, :2], axis=0).reshape(len(some), -1) @ self._positions
-                of_member = _log_softmax(*own_group, predicted, self._place_in_group[run[some]])
-                chances[some] = _log_softmax(*all_groups, predicted, group) + of_member
+        symbols, (order, sizes), chances = self._symbols, self._symbols.by_group(run), np.empty(len(run))
+        last, earlier, own = (column.take(order).astype(int) for column in trigrams(run).T)
+        groups, (of_last, of_earlier) = self._groups, self._by_position
+        room = np.empty(_SCORES_AT_ONCE + len(self._targets), np.float32)
+        for group, (start, end) in enumerate(pairwise(offsets_of(sizes).tolist())):
+            members = self._targets[symbols.members[symbols.bounds[group] : symbols.bounds[group + 1]]]
+            step = math.ceil(_SCORES_AT_ONCE / max(len(members), len(groups)))
+            for some in (slice(first, min(first + step, end)) for first in range(start, end, step)):
+                predicted = of_last.take(last[some], axis=0) + of_earlier.take(earlier[some], axis=0)
+                chosen = np.vecdot(predicted, self._targets.take(own[some], axis=0)) + predicted @ groups[group]
+                totals = np.vecdot(self._factors[0].take(last[some], 0), self._factors[1].take(earlier[some], 0))
+                if totals.min() > _SAFE_TOTALS[0]:
+                    over_groups = np.log(totals) + self._largest[0, last[some]] + self._largest[1, earlier[some]]
+                else:
+                    over_groups = _log_totals(groups, predicted, room)
+                chances[order[some]] = chosen - over_groups - _log_totals(members, predicted, room)
         return chances / math.log(10)
 
 
-def _log_softmax(table: np.ndarray, offsets: np.ndarray, predicted: np.ndarray, chosen: np.ndarray | int) -> np.ndarray:
-    """For each prediction, the log probability of the ``chosen`` line of a table."""
-    scores = table @ predicted.T
-    scores += offsets
-    scores -= scores.max(axis=0)
-    return scores[chosen, np.arange(len(predicted))] - np.log(np.exp(scores, out=scores).sum(axis=0))
+def _log_totals(targets: np.ndarray, predicted: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """For each prediction, the log of the summed exponentials of its products with ``targets``, worked out in ``room``.
+
+    Noise contrast leaves those sums near 1, so the largest product is taken out only where one is far off.
+    """
+    scores = np.matmul(targets, predicted.T, out=room[: len(targets) * len(predicted)].reshape(len(targets), -1))
+    with np.errstate(over="ignore"):
+        totals = np.ones(len(targets), np.float32) @ np.exp(scores, out=scores)
+    if _SAFE_TOTALS[0] < totals.min() and totals.max() < _SAFE_TOTALS[1]:
+        return np.log(totals)
+    largest = np.matmul(targets, predicted.T, out=scores).max(axis=0)
+    return largest + np.log(np.exp(scores - largest).sum(axis=0))
 
 
 def _add_lines(table: np.ndarray, lines: np.ndarray, values: np.ndarray) -> None:
     """Add ``values`` to some lines of a table. Seen as complex numbers, two columns move for the price of one."""
     if table.shape[1] % 2 == 0:
         table, values = (array.view(np.result_type(array, np.complex64)) for array in (table, values))
-    values = values.reshape(lines.size, -1)
-    for column in range(table.shape[1]):
-        np.add.at(table[:, column], lines.ravel(), values[:, column])
+    cells = lines.reshape(-1, 1) * table.shape[1] + np.arange(table.shape[1])
+    np.add.at(table.reshape(-1, copy=False), cells.ravel(), values.ravel())
