@@ -2,6 +2,7 @@
 
 import io
 import re
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import redirect_stdout
 from pathlib import Path
 from urllib.parse import urlparse
@@ -10,7 +11,7 @@ import pytest
 
 from tests.running import job_name, task_limits
 from tickfold.plans import allocation, backtests, datasets, market, prices, risk, scorecards
-from tickfold.runtime import materialize, materialize_step, release_step, replace_step
+from tickfold.runtime import concurrently, materialize, materialize_step, release_step, replace_step, scratch_scope
 
 
 def plan_of(rows, mode="simple"):
@@ -74,3 +75,28 @@ def test_a_superseded_step_is_removed_and_nothing_else(spark, tmp_path):
     release_step(other.select("id"))
     assert [file.exists() for file in files] == [True, False, True]
     assert sorted(row.id for row in second.collect()) == [1, 2, 3]
+
+
+def stored_step(spark):
+    return Path(urlparse(materialize_step(spark.range(1)).inputFiles()[0]).path).parent
+
+
+def test_a_scope_removes_its_own_steps_and_no_others(spark):
+    before = stored_step(spark)
+    with ThreadPoolExecutor(1) as other_thread, scratch_scope(spark):
+        outer = concurrently(spark, stored_step, [spark, spark])
+        with scratch_scope(spark):
+            inner, foreign = stored_step(spark), other_thread.submit(stored_step, spark).result()
+            release_step(materialize_step(spark.range(1)))
+        outer.append(stored_step(spark))
+        assert not inner.exists() and all(map(Path.exists, outer))
+    assert not any(map(Path.exists, outer))
+    assert all(map(Path.exists, [before, foreign, stored_step(spark)]))
+
+
+def test_a_scope_that_fails_leaves_no_step_behind(spark):
+    steps = stored_step(spark).parent
+    earlier = set(steps.iterdir())
+    with pytest.raises(Exception, match="spoilt"), scratch_scope(spark):
+        materialize_step(materialize_step(spark.range(1)).selectExpr("bigint(raise_error('spoilt')) AS id"))
+    assert set(steps.iterdir()) == earlier

@@ -16,7 +16,7 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame
 
 from tickfold import plans, streaming
-from tickfold.runtime import build_session
+from tickfold.runtime import build_session, scratch_scope
 from tickfold.sources.store import Outputs
 
 _PARSERS = {str: str, int: int, float: float, date: date.fromisoformat}
@@ -57,11 +57,12 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[...
     logging.getLogger("tickfold").setLevel(logging.INFO)
 
     spark = build_session(master)
-    result = job(spark, data_dir, **options, **({"out_dir": out_dir} if stores_tables else {}))
-    if out_dir is None:
-        result.show(truncate=False)
-    elif not stores_tables:
-        Outputs(spark, out_dir).write(name, result)
+    with scratch_scope(spark):
+        result = job(spark, data_dir, **options, **({"out_dir": out_dir} if stores_tables else {}))
+        if out_dir is None:
+            result.show(truncate=False)
+        elif not stores_tables:
+            Outputs(spark, out_dir).write(name, result)
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

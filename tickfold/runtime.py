@@ -26,6 +26,9 @@ TASK_LIMITS = {
     "regionBytes": 32 * 2**20,
     "waveBytesPerCore": 4 * 2**30,
 }
+# A thread's scratch scope is named by a local property of Spark, which the threads that it starts inherit.
+_SCOPE_PROPERTY = "tickfold.scratchScope"
+_STEPS_BY_SCOPE: dict[str, list[str]] = {}
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -86,10 +89,13 @@ def materialize_step(rows: DataFrame) -> DataFrame:
     """Store an intermediate result as a table, beside the application's checkpoints in the shared folder.
 
     Unlike a checkpoint, a table is compressed, is read by column and has a true size. A checkpoint
-    keeps the plan's estimate, whose digits a loop of joins would double with each step.
+    keeps the plan's estimate, whose digits a loop of joins would double with each step. The table lasts
+    until it is released, or until the :func:`scratch_scope` in which it was made ends.
     """
     shared_folder(rows.sparkSession)
-    path = f"{rows.sparkSession.sparkContext.getCheckpointDir()}/steps/{uuid.uuid4().hex}"
+    context = rows.sparkSession.sparkContext
+    path = f"{context.getCheckpointDir()}/steps/{uuid.uuid4().hex}"
+    _STEPS_BY_SCOPE.get(context.getLocalProperty(_SCOPE_PROPERTY), []).append(path)
     rows.write.parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     stored._step_folder = path
@@ -102,9 +108,7 @@ def release_step(step: DataFrame | None) -> None:
     Any other DataFrame, even one derived from a step, is left alone.
     """
     if step is not None and (path := vars(step).pop("_step_folder", None)):
-        context = step.sparkSession.sparkContext
-        place = context._jvm.org.apache.hadoop.fs.Path(path)
-        place.getFileSystem(context._jsc.hadoopConfiguration()).delete(place, True)
+        _remove_step(step.sparkSession, path)
 
 
 def replace_step(earlier: DataFrame | None, rows: DataFrame) -> DataFrame:
@@ -114,6 +118,30 @@ def replace_step(earlier: DataFrame | None, rows: DataFrame) -> DataFrame:
     return stored
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the steps stored within the block when it ends, even by an error. Write or collect results inside it.
+
+    Scopes nest. One covers its own thread and the actions that this runs :func:`concurrently`, and never
+    another thread's steps.
+    """
+    context, name = spark.sparkContext, uuid.uuid4().hex
+    outer, _STEPS_BY_SCOPE[name] = context.getLocalProperty(_SCOPE_PROPERTY), []
+    context.setLocalProperty(_SCOPE_PROPERTY, name)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        for path in _STEPS_BY_SCOPE.pop(name):
+            _remove_step(spark, path)
+
+
+def _remove_step(spark: SparkSession, path: str) -> None:
+    context = spark.sparkContext
+    place = context._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(context._jsc.hadoopConfiguration()).delete(place, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the passes of one fit. Lost blocks are recomputed."""
