@@ -18,7 +18,7 @@ from tickfold.llm.mixing import mix_sources, repeating_weights
 from tickfold.llm.pieces import tokenizer_path
 from tickfold.llm.quality import drop_low_quality
 from tickfold.llm.tables import read_corpus_table
-from tickfold.runtime import new_run_folder
+from tickfold.runtime import new_run_folder, scratch_scope
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,10 +58,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the documents, store each result under its name in a new ``out_dir``, and return the last."""
+    """Apply the stages to the documents, store each result under its name in a new ``out_dir``, and return the last.
+
+    A stage's intermediate tables are removed once its result is stored.
+    """
     folder = out_dir or new_run_folder(spark)
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
