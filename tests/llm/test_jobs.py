@@ -1,5 +1,7 @@
 """The corpus jobs and the pipeline on the sample tables."""
 
+from pathlib import Path
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -54,7 +56,10 @@ def test_models_do_well_on_held_out_documents(spark, learning_dir):
 
 
 def test_every_stage_takes_effect(spark, learning_dir, tmp_path):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier_steps = set(scratch.glob("*/steps/*"))
     result = corpus_pipeline.run(spark, learning_dir, out_dir=str(tmp_path))
+    assert set(scratch.glob("*/steps/*")) == earlier_steps
     docs = read_corpus_table(spark, learning_dir, "documents")
     good, distinct, apart, mixed, _ = (spark.read.parquet(f"{tmp_path}/{name}") for name, _ in corpus_pipeline.STAGES)
     assert all(stage.dtypes == docs.dtypes for stage in (good, distinct, apart, mixed))
