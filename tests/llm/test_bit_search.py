@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import table
 from tests.running import task_limits
 from tickfold.llm import jobs
-from tickfold.llm.bit_search import Quantiser, Shortlists, build_bit_index
+from tickfold.llm.bit_search import Quantiser, Shortlists, build_bit_index, contenders
 from tickfold.llm.tables import read_corpus_table
 from tickfold.operators.grouped import Group, arrow_lists
 
@@ -75,6 +75,20 @@ def test_a_crowd_of_copies_ties_to_the_least_ids_in_any_number_of_waves(spark):
     assert found == true_nearest(np.arange(3000), crowded, 10)
 
 
+def test_only_the_least_ids_of_a_crowd_contend_and_no_neighbour_is_lost():
+    random = np.random.default_rng(2)
+    ids, vectors = random.integers(-150, 150, 900), VECTORS[np.minimum(random.integers(90, size=900), 60)]
+    kept = contenders(Group(pa.table({"vec_id": ids, "embedding": arrow_lists(vectors)})), 4)
+    crowd = np.unique(ids[(vectors == VECTORS[60]).all(axis=1)])
+    assert set(kept["vec_id"][(kept["embedding"] == VECTORS[60]).all(axis=1)]) == set(crowd[:5])
+
+    def nearest(own, query, ids, vectors):
+        return sorted(zip(-(vectors * query).sum(axis=1)[ids != own], ids[ids != own]))[:4]
+
+    for query in zip(ids, vectors):
+        assert nearest(*query, kept["vec_id"], kept["embedding"]) == nearest(*query, ids, vectors)
+
+
 def test_equal_vectors_only(spark):
     found = search(table(spark, [(vec_id, [0.1, 0.7]) for vec_id in range(9000)], COLUMNS), 2, step=9000)
     assert [row[:3] for row in found] == [(0, 1, 1), (0, 2, 2)]

@@ -6,7 +6,8 @@ bounds the error. Only vectors whose upper bound reaches a query's current last
 on their original values.
 
 The index is stored once and never shuffled. Queries come to it in broadcast waves of bounded size,
-and a task keeps only each query's best, so a crowd of copies costs time but no memory or output.
+and a task keeps only each query's best. Copies of a vector tie with every query, so of those in a batch
+only the few with the least ids are compared, and a crowd of them costs little.
 """
 
 from __future__ import annotations
@@ -122,7 +123,7 @@ class BitIndex(NamedTuple):
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lists = [Shortlists(quantiser, some, k, deviations) for some in Group(wave.value).slices(_QUERIES_AT_ONCE)]
-            for block in (block for batch in batches for block in Group(batch).slices(_VECTORS_AT_ONCE)):
+            for block in (block for batch in batches for block in contenders(Group(batch), k).slices(_VECTORS_AT_ONCE)):
                 terms = quantiser.code_terms(unpack([block.table["code"]], quantiser.layout))
                 ids, vectors = block["vec_id"], block["embedding"].astype(float)
                 for shortlists in lists:
@@ -149,17 +150,18 @@ class Shortlists:
 
     def offer(self, ids: np.ndarray, terms: np.ndarray, vectors: np.ndarray) -> None:
         """Rerank those vectors of a block that the bounds from their codes' ``terms`` cannot rule out."""
-        bar, others, upper = self._scores[:, -1], self._own[:, None] != ids, self._upper_terms @ terms
+        bar, upper = self._scores[:, -1], self._upper_terms @ terms
         # Until the lists are full, the k most promising vectors set the bar.
         if np.isinf(bar).any() and len(ids) >= self._k:
+            others = self._own[:, None] != ids
             place = np.argpartition(np.where(others, upper, -np.inf), -self._k, axis=1)[:, -self._k :].ravel()
             query = np.arange(len(place)) // self._k
             promising = np.where(others[query, place], self._products(query, vectors, place), -np.inf)
             bar = np.maximum(bar, promising.reshape(-1, self._k).min(axis=1))
-        query, place = np.nonzero(others & (upper >= bar[:, None]))
-        score = self._products(query, vectors, place)
-        enters = score >= self._scores[query, -1]
-        self._merge(query[enters], ids[place[enters]], score[enters])
+        query, place = np.divmod(np.flatnonzero(upper >= bar[:, None]), len(ids))
+        found, score, last = ids[place], self._products(query, vectors, place), self._scores[query, -1]
+        enters = (found != self._own[query]) & ((score > last) | ((score == last) & (found < self._ids[query, -1])))
+        self._merge(query[enters], found[enters], score[enters])
 
     def hits(self) -> pa.RecordBatch:
         """One row for each query and vector on its list."""
@@ -182,6 +184,23 @@ class Shortlists:
         self._ids[changed], self._scores[changed] = ids[best], scores[best]
 
 
+def contenders(rows: Group, k: int) -> Group:
+    """The rows that can be among some query's ``k`` nearest: of equal vectors, those with the ``k + 1`` least ids.
+
+    The others lose every tie, even if one of those ids is the query's own.
+    """
+    if len(rows) <= k + 1:
+        return rows
+    vectors, ids = rows["embedding"], rows["vec_id"]
+    kinds = pack(vectors.ravel(), np.arange(len(rows)) * vectors.shape[1]).dictionary_encode().indices.to_numpy()
+    order = np.lexsort((ids, kinds))
+    new_kind = np.diff(kinds[order], prepend=-1) != 0
+    n_ids = np.cumsum(new_kind | (ids[order] != np.roll(ids[order], 1)))
+    kept = np.empty(len(rows), bool)
+    kept[order] = n_ids - np.maximum.accumulate(n_ids * new_kind) <= k
+    return rows.where(kept)
+
+
 def build_bit_index(vectors: DataFrame, *, least_bits: int = 256, seed: int = 0) -> BitIndex:
     """Encode every row's ``embedding`` around the mean of all, and store it under its ``vec_id``. Nothing is sampled.
 
