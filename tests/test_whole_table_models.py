@@ -4,9 +4,10 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.frames import collect
-from tickfold.models import hinge, network, shards
+from tickfold.models import hinge, network, shards, svm
 from tickfold.models.dataset import NO_FOLD, Dataset
 from tickfold.models.forest import ForestSearch
 from tickfold.models.linear import LogisticSearch
@@ -106,6 +107,26 @@ def test_a_model_started_from_another_gamma_is_as_good_as_one_trained_alone(spar
         np.testing.assert_allclose(*reached, rtol=settings["tolerance"])
 
 
+@pytest.mark.parametrize("name", svm.KERNELS)
+@pytest.mark.parametrize("width", [0.35, 0.01])
+def test_a_pass_on_similarities_gives_the_sums_of_all_rows_features(name, width):
+    random, kernel = np.random.default_rng(3), svm.Kernel(name, 0.25, 2)
+    design = svm._Design(kernel, X[-20:], kernel.whitening(X[-20:]).astype(np.float32))
+    features = np.column_stack([kernel.between(X, X[-20:]) @ design.whitening, np.ones(len(X))])
+    start, moves = random.normal(size=(2, 4, features.shape[1])) * [[[1]], [[0.1]]]
+    # No row has the second class or pulls on its problem.
+    start[1, -1], targets = -500, CLASSES[:, None] == [0, 9, 1, 2]
+    problems = hinge.HingeProblems(None, design, 0.0, np.ones(4), np.arange(4), start, np.full(4, width), moves)
+    sums = hinge._Measurement(None, problems).on_shard(X, targets)
+    for found, signs, b, move in zip(sums, 2 * targets.T - 1, start, moves):
+        shorts = 1 - signs * ((b + hinge._REACHES[:, None] * move) @ features.T)
+        pulls = np.exp(-np.logaddexp(0, -shorts / width))
+        short, pull = shorts[hinge._FULL_MOVE], pulls[hinge._FULL_MOVE]
+        vectors = np.stack([signs * pull, signs * pull * (1 - pull) * short]) @ features
+        expected = [*-pulls @ (signs * (features @ move)), short.clip(0).sum(), pull @ short, *vectors.ravel()]
+        np.testing.assert_allclose(found, expected, rtol=1e-4, atol=1e-2)
+
+
 def test_an_unsettled_hinge_search_fails(spark, monkeypatch):
     monkeypatch.setattr(hinge, "MAX_MOVES", 1)
     with pytest.raises(RuntimeError, match="had not settled"):
@@ -119,6 +140,20 @@ def test_networks_on_one_shard_and_on_many_agree(spark):
     assert np.mean((many - VALUES) ** 2) == pytest.approx(np.mean((one - VALUES) ** 2), rel=0.1)
 
 
+def test_many_shards_that_average_once_an_epoch_learn_as_well_as_one(spark):
+    features = F.array(*(F.hash("id", F.lit(place)) / 2**30 for place in range(3)))
+    rows = spark.range(108_000).select(F.col("id").alias("row_id"), features.alias("features"), F.lit(0).alias("fold"))
+    rows = rows.withColumn("label", F.expr("features[0] * features[1] + features[2] + hash(row_id) / 2e9"))
+
+    def error(n_shards):
+        grid = {"hidden": [(20,)], "max_epochs": [12], "learning_rate": [0.005], "batch_size": [100]}
+        scored = NetworkSearch(Dataset(rows, 3, None, n_folds=1), grid, n_shards).predictions()
+        return scored.agg(F.avg((F.col("prediction") - F.col("label")) ** 2)).first()[0]
+
+    # Each of 18 shards takes some 250 steps an epoch, which is more than a pass asks for.
+    assert error(18) == pytest.approx(error(1), rel=0.05)
+
+
 def test_the_optimiser_goes_on_from_pass_to_pass_and_the_refit_holds_no_row_aside(spark, monkeypatch):
     passes, conclusions = [], shards.Shards.conclusions
 

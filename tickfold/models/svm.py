@@ -163,6 +163,14 @@ class _Design(NamedTuple):
             np.matmul(self.kernel.between(x[rows], landmarks), self.whitening, out=features[rows, :-1])
         return features
 
+    def similarities(self, x: np.ndarray) -> np.ndarray:
+        found = self.kernel.between(x.astype(np.float32), self.landmarks.astype(np.float32))
+        return np.hstack([found, np.ones((len(x), 1), np.float32)])
+
+    def mixing(self) -> np.ndarray:
+        mixing = np.pad(self.whitening.astype(float), (0, 1))
+        mixing[-1, -1] = 1
+        return mixing
+
     def model(self, side: TrainingSide, coefficients: np.ndarray) -> SvmModel:
-        weights = np.vstack([self.whitening @ coefficients[:-1], coefficients[-1]])
-        return SvmModel(side, self.kernel, self.landmarks, weights)
+        return SvmModel(side, self.kernel, self.landmarks, self.mixing() @ coefficients)
