@@ -111,6 +111,8 @@ def test_a_forest_grown_in_several_waves_scores_alike(spark, monkeypatch, budget
         model = ForestSearch(data, grid).fitted()
     assert model.n_waves == 2 and len(np.unique(whole)) > 50
     np.testing.assert_array_equal(in_order(model.score(data.rows), "probability"), whole)
+    with task_limits(spark, broadcastBytes=0):
+        np.testing.assert_array_equal(in_order(model.score(data.rows), "probability"), whole)
 
 
 def test_absolute_error_leaves_are_the_medians_of_the_real_labels(spark):

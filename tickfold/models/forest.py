@@ -3,12 +3,14 @@
 Rows are binned and stored once (:mod:`tickfold.models.binning`). Every tree is grown from all its
 rows: large nodes from histograms and small ones in the task of their region
 (:mod:`tickfold.models.crowns`). Small nodes with much the same rows share a region, and one copy of those
-(:mod:`tickfold.models.regions`). A forest grows with the data, so it is a table and is never gathered.
+(:mod:`tickfold.models.regions`). A forest grows with the data, so it is a table. To score, one that
+measures under the broadcast limit goes to the rows, and otherwise the rows go to its regions.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import cached_property, reduce
 from itertools import groupby
@@ -28,7 +30,7 @@ from tickfold.models.search import Grid, Search, score_columns, scores
 from tickfold.models.serial import from_bytes, to_bytes
 from tickfold.models.stands import BUD_SHARE, Stand, Wave
 from tickfold.operators.grouped import Columns, Group, with_computed
-from tickfold.runtime import core_count, local_table, materialize_step, task_limit
+from tickfold.runtime import PerWorker, core_count, local_table, materialize_step, spread, task_limit
 
 # About the bytes of crown that a tree needs for each bud's worth of rows, and of fences while it looks for medians.
 _CROWN_BYTES_PER_BUD, _FENCE_BYTES_PER_BUD = 256, 4096
@@ -45,13 +47,39 @@ class Forest(NamedTuple):
     parts: DataFrame | None
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with ``prediction`` and ``probability`` in place of their ``features``."""
+        """``rows`` with ``prediction`` and ``probability`` in place of their ``features``.
+
+        Votes add up as whole numbers, so the scores are the same whether the forest or the rows travel.
+        """
+        n_bytes = self.parts.agg(F.sum(F.length("bundle"))).first()[0]
+        fits = n_bytes <= task_limit(rows.sparkSession, "broadcastBytes")
+        return self._scored_in_place(rows) if fits else self._scored_by_region(rows)
+
+    def _scored_in_place(self, rows: DataFrame) -> DataFrame:
+        """Score in the scan itself, with a copy of the forest in every worker."""
+        binning, grid, (prunings,) = self.binning, self._grid(), self._grid().recipes.values()
+        held = PerWorker(rows.sparkSession, _unbundled, self.parts.select("wave", "key", "bundle").dropna().toArrow())
+
+        def decide(batch: Group) -> Columns:
+            binned = np.zeros(len(batch), binning.layout)
+            binned["bins"] = binning.bins(batch["features"])
+            totals = np.zeros((len(batch), *grid.shape, binning.n_targets), np.int64)
+            for stand, branches in held.value:
+                x, (crown,) = stand.bins(binned), stand.crowns
+                for votes in (crown.own_votes(x, prunings), crown.branch_votes(branches, x, prunings)):
+                    totals[:, 0, 0] += np.ldexp(votes, binning.vote_bits).astype(np.int64)
+            return scores(*_decide(binning.side, grid.mean_votes(np.ldexp(totals, -binning.vote_bits))[:, 0]))
+
+        columns = score_columns(binning.side.classes is not None)
+        return with_computed(spread(rows), decide, columns, replacing=["features"])
+
+    def _scored_by_region(self, rows: DataFrame) -> DataFrame:
+        """Send binned rows to the regions that hold their branches, a wave at a time, and join the votes back."""
         packed, side, votes = self.binning.packed(rows), self.binning.side, []
-        grid = ForestGrid([self.growth.settings], len(self.binning.edges))
         for number in range(self.n_waves):
             parts = self.parts.where(F.col("wave") == number).drop("wave")
-            stands = from_bytes(parts.where(F.col("key") == _STANDS_KEY).first()["bundle"], (Stand, Crown, Trees))
-            wave = Wave(self.binning, grid, [self.growth], [stand._replace(fold=NO_FOLD) for stand in stands])
+            stands = _stored_stands(parts.where(F.col("key") == _STANDS_KEY).first()["bundle"])
+            wave = Wave(self.binning, self._grid(), [self.growth], stands)
             branches = parts.where(F.col("key") != _STANDS_KEY)
             votes.append(materialize_step(wave.votes(packed, branches, _stored_branches)))
 
@@ -61,6 +89,9 @@ class Forest(NamedTuple):
         counted = wave.counted(packed, reduce(DataFrame.union, votes), lambda means: means)
         return with_computed(counted, decide, score_columns(side.classes is not None), replacing=["outcome"])
 
+    def _grid(self) -> ForestGrid:
+        return ForestGrid([self.growth.settings], len(self.binning.edges))
+
 
 class ForestSearch(Search):
     """Random forest classifiers or regressors. The grid's parameters are those of :class:`ForestSettings`.
@@ -136,6 +167,22 @@ class ForestSearch(Search):
         return max(min(most, task_limit(spark, "broadcastBytes") // crown_bytes), 1)
 
 
+def _unbundled(parts: pa.Table) -> list[tuple[Stand, list[Branches]]]:
+    """The one stand of each wave of a forest, with the branches of all its regions."""
+    stands, branches = {}, defaultdict(list)
+    for wave, key, bundle in zip(parts["wave"].to_pylist(), parts["key"].to_pylist(), parts["bundle"]):
+        if key == _STANDS_KEY:
+            (stands[wave],) = _stored_stands(bundle.as_py())
+        else:
+            branches[wave].append(from_bytes(bundle.as_py(), (Branches, Trees)))
+    return [(stand, branches[wave]) for wave, stand in stands.items()]
+
+
+def _stored_stands(bundle: bytes) -> list[Stand]:
+    """The stands of a wave, set to vote on every row."""
+    return [stand._replace(fold=NO_FOLD) for stand in from_bytes(bundle, (Stand, Crown, Trees))]
+
+
 def _stored_branches(wave: Wave, region: int, given: list[pa.Array], stand: Stand) -> list[Iterator[Branches]]:
     return [(from_bytes(stored.as_py(), (Branches, Trees)) for column in given for stored in column)]
 

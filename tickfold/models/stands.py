@@ -21,9 +21,9 @@ from tickfold.models.crowns import BUD, FENCE, SETTLED, Branches, Crown, bootstr
 from tickfold.models.forest_grid import ForestGrid
 from tickfold.models.histograms import Histograms
 from tickfold.models.regions import Bud, deal_buds
-from tickfold.operators.grouped import arrow_lists
+from tickfold.operators.grouped import Group, arrow_lists
 from tickfold.operators.records import BUNDLE_COLUMNS, Run, bundled, map_runs, unpack
-from tickfold.runtime import Shared, core_count, materialize_step, release_step, task_count, task_limit
+from tickfold.runtime import Shared, core_count, local_table, materialize_step, release_step, task_count, task_limit
 
 # A task reads about this many bytes of packed rows at a time, and adds up this many of histograms before it sends them.
 _HELPING_BYTES, _HELD_HISTOGRAM_BYTES = 8 * 2**20, 64 * 2**20
@@ -33,6 +33,8 @@ _PLACES_AT_ONCE = 2**22
 BUD_SHARE = 1 / 3
 # The overlap of buds is judged from so many rows for each region's worth.
 _SAMPLED_PER_REGION = 512
+# Regions differ in cost, which so many tasks for each core even out.
+_TASKS_PER_CORE = 6
 # Votes are added up for blocks of this many consecutively numbered rows.
 _BLOCK_ROWS = 1024
 # The key of a histogram names its crown in the upper half.
@@ -77,6 +79,11 @@ class Wave:
         values = ("values", self.binning.vote_type, (self.grid.shape[2], self.binning.n_targets))
         return np.dtype([("place", "i2"), ("batch", "i2"), ("recipe", "i2"), values])
 
+    @property
+    def n_regions(self) -> int:
+        """How many regions the buds are dealt into, and 1 if there are none."""
+        return 1 + max(0, *(int(crown.region.max()) for _, crown, _ in self._crowns()))
+
     def with_crowns(self, packed: DataFrame, region_rows: int) -> Wave:
         """Split open nodes, a level of all trees per pass, until all buds are small, and deal those into regions."""
         wave, verdicts = self, None
@@ -102,21 +109,47 @@ class Wave:
 
         return self._map_chunks(packed, route)
 
-    def map_regions(self, bundles: DataFrame, compute: Callable[..., Iterator[pa.RecordBatch]]) -> DataFrame:
-        """What ``compute`` makes of the wave, a region, its even key's bundles and helpings of its odd key's rows."""
+    def in_lanes(self, bundles: DataFrame) -> tuple[DataFrame, np.ndarray]:
+        """Stored branches and the rows to score, keyed by lane instead of region, and the region of each lane.
+
+        A region with more than a task's share of the rows deals them over several lanes, each with a copy of
+        its branches. A lane's rows outweigh that copy, so the copies at most double the shuffle.
+        """
+        spark, key = bundles.sparkSession, F.col("key")
+        sizes = Group(bundles.groupBy("key").agg(F.sum(F.length("bundle")).alias("size")).toArrow())
+        branches, rows = np.bincount(sizes["key"], sizes["size"], 2 * self.n_regions).reshape(-1, 2).T
+        share = max(rows.sum() / task_count(spark, _TASKS_PER_CORE), task_limit(spark, "regionBytes"))
+        n_lanes = np.ceil(rows / np.maximum(branches, share)).clip(1).astype(int)
+        lanes = zip(range(self.n_regions), n_lanes.cumsum() - n_lanes, n_lanes)
+        lanes = local_table(spark, lanes, "region bigint, first bigint, n_lanes bigint")
+
+        every, one = F.sequence(F.lit(0), F.col("n_lanes") - 1), F.array(F.pmod(F.xxhash64("bundle"), "n_lanes"))
+        # There are fewer regions than nodes in the wave, which is itself sized to be broadcast.
+        dealt = bundles.withColumn("region", F.shiftright(key, 1)).join(F.broadcast(lanes), "region")
+        dealt = dealt.withColumn("lane", F.explode(F.when(key % 2 == 0, every).otherwise(one)))
+        keyed = dealt.select((2 * (F.col("first") + F.col("lane")) + key % 2).alias("key"), "bundle")
+        return keyed, np.repeat(np.arange(self.n_regions), n_lanes)
+
+    def map_regions(
+        self, bundles: DataFrame, compute: Callable[..., Iterator[pa.RecordBatch]], divisible: bool = False
+    ) -> DataFrame:
+        """What ``compute`` makes of the wave, a region, its even key's bundles and helpings of its odd key's rows.
+
+        If the work is ``divisible``, several tasks share the rows of a busy region.
+        """
         spark = bundles.sparkSession
+        bundles, regions = self.in_lanes(bundles) if divisible else (bundles, np.arange(self.n_regions))
         shared, helping_bytes = Shared(spark, self), task_limit(spark, "regionBytes")
 
         def run(runs: Iterator[Run]) -> Iterator[pa.RecordBatch]:
-            for region, both in groupby(runs, key=lambda run: run[0] // 2):
+            for lane, both in groupby(runs, key=lambda run: run[0] // 2):
                 (key, columns), given = next(both), []
                 if key % 2 == 0:
                     given, columns = list(columns), (column for _, more in both for column in more)
                 voters = _helpings(columns, shared.value.binning.layout, helping_bytes)
-                yield from compute(shared.value, region, given, voters)
+                yield from compute(shared.value, int(regions[lane]), given, voters)
 
-        n_regions = 1 + max(0, *(int(crown.region.max()) for _, crown, _ in self._crowns()))
-        n_partitions = min(n_regions, task_count(spark, waves=6))
+        n_partitions = min(len(regions), task_count(spark, _TASKS_PER_CORE))
         return map_runs(bundles, n_partitions, run, BUNDLE_COLUMNS, dealt_by=F.shiftright("key", 1))
 
     def stands_in(self, region: int) -> list[Stand]:
@@ -159,7 +192,7 @@ class Wave:
                         yield wave._ballots(stand, recipe, rows, votes)
 
         bundles = self.routed(packed, voting=True)
-        votes = self.map_regions(bundles if learns else stored.union(bundles), from_branches)
+        votes = self.map_regions(bundles if learns else stored.union(bundles), from_branches, divisible=not learns)
         return votes if all(map(Stand.is_bare, self.stands)) else votes.union(self._map_chunks(packed, from_crowns))
 
     def counted(self, packed: DataFrame, votes: DataFrame, decide: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
