@@ -58,6 +58,28 @@ def test_the_bounds_spare_most_exact_products():
     assert len(shortlists.hits()) == 1000 and shortlists.n_reranked < 0.08 * 100 * 3000
 
 
+@pytest.mark.parametrize("dimension", [1, 2, 48])
+@pytest.mark.parametrize(
+    "reshape",
+    [
+        lambda vectors: vectors * 1e-30,
+        lambda vectors: vectors * 1e30,
+        lambda vectors: vectors * 1e-9 + 1,
+        lambda vectors: vectors * np.logspace(-20, 13, len(vectors))[:, None],
+    ],
+    ids=["tiny", "huge", "closer_than_single_precision", "of_all_sizes"],
+)
+def test_rounding_the_estimates_loses_no_neighbour(dimension, reshape):
+    ids, vectors = np.arange(600), reshape(VECTORS[:600, :dimension])
+    quantiser = Quantiser.around(vectors.mean(axis=0), 256, seed=0)
+    queries = Group(pa.table({"vec_id": ids[::20], "embedding": arrow_lists(vectors[::20])}))
+    shortlists = Shortlists(quantiser, queries, 5, math.inf)
+    for some in np.split(ids, 6)[::-1]:
+        shortlists.offer(some, quantiser.code_terms(quantiser.encode(vectors[some])), vectors[some])
+    found = [tuple(hit.values()) for hit in shortlists.hits().to_pylist()]
+    assert found == [(query, vec_id, score) for query, _, vec_id, score in true_nearest(ids, vectors, 5)]
+
+
 def test_recall_follows_the_width_of_the_bounds(spark):
     vectors = table(spark, enumerate(VECTORS.tolist()), COLUMNS, clashing="code score rank query_id").cache()
     true = true_nearest(np.arange(3000), VECTORS, 10)

@@ -29,7 +29,9 @@ from tickfold.runtime import Shared, materialize_step, spread, task_count, task_
 
 _HIT_COLUMNS = "query_id bigint, vec_id bigint, score double"
 # Estimates are made for so many queries and vectors at a time, and exact products for so many numbers.
-_QUERIES_AT_ONCE, _VECTORS_AT_ONCE, _NUMBERS_AT_ONCE = 512, 1024, 2**17
+_QUERIES_AT_ONCE, _VECTORS_AT_ONCE, _NUMBERS_AT_ONCE = 512, 1024, 2**15
+# The products of vectors with lengths in this range neither overflow nor vanish in single precision.
+_SAFE_SIZES = 1e-12, 1e12
 
 
 class Quantiser(NamedTuple):
@@ -68,19 +70,21 @@ class Quantiser(NamedTuple):
         """Rows whose products with the :meth:`code_terms` are the estimates, raised by so many standard errors.
 
         No error exceeds the root of one less than the dimension, so more ``deviations`` count as that. The
-        last term allows for rounding.
+        last term bounds the rounding of a product in single precision.
         """
         offsets, freedom = queries - self.centre, math.sqrt(max(len(self.centre) - 1, 1))
         lengths = np.linalg.norm(offsets, axis=1)
-        rounding = 1e-12 * (lengths + np.linalg.norm(self.centre))
-        margin = min(deviations / freedom, 1) * lengths
-        return np.column_stack([offsets, queries @ self.centre, np.ones(len(queries)), margin, rounding])
+        sizes, margin = lengths + np.linalg.norm(self.centre), min(deviations / freedom, 1) * lengths
+        rounding = (len(self.centre) + 8) * 2.0**-23 * sizes
+        terms = np.column_stack([offsets, queries @ self.centre, np.ones(len(queries)), margin, rounding])
+        return _narrowed(terms, sizes)
 
     def code_terms(self, codes: np.ndarray) -> np.ndarray:
         """One column per code, to be multiplied with the :meth:`query_terms`."""
         offsets = self.offsets(codes)
-        lengths = np.linalg.norm(offsets, axis=1) + np.linalg.norm(self.centre)
-        return np.vstack([offsets.T, np.ones(len(codes)), codes["along_centre"], codes["error"], lengths])
+        sizes = np.linalg.norm(offsets, axis=1) + np.linalg.norm(self.centre)
+        terms = np.vstack([offsets.T, np.ones(len(codes)), codes["along_centre"], codes["error"], sizes])
+        return _narrowed(terms, sizes)
 
 
 class BitIndex(NamedTuple):
@@ -158,7 +162,9 @@ class Shortlists:
             query = np.arange(len(place)) // self._k
             promising = np.where(others[query, place], self._products(query, vectors, place), -np.inf)
             bar = np.maximum(bar, promising.reshape(-1, self._k).min(axis=1))
-        query, place = np.divmod(np.flatnonzero(upper >= bar[:, None]), len(ids))
+        # Rounding keeps order, so a bound that reaches the bar also reaches the rounded bar.
+        with np.errstate(over="ignore"):
+            query, place = np.divmod(np.flatnonzero(upper >= bar[:, None].astype(upper.dtype)), len(ids))
         found, score, last = ids[place], self._products(query, vectors, place), self._scores[query, -1]
         enters = (found != self._own[query]) & ((score > last) | ((score == last) & (found < self._ids[query, -1])))
         self._merge(query[enters], found[enters], score[enters])
@@ -172,16 +178,23 @@ class Shortlists:
     def _products(self, query: np.ndarray, vectors: np.ndarray, place: np.ndarray) -> np.ndarray:
         """Exact products, each summed in the same order so that equal vectors tie."""
         self.n_reranked += len(query)
-        parts = np.array_split(np.arange(len(query)), len(query) * vectors.shape[1] // _NUMBERS_AT_ONCE + 1)
-        return np.concatenate([(self._queries[query[some]] * vectors[place[some]]).sum(axis=1) for some in parts])
+        products, step = np.empty(len(query)), _NUMBERS_AT_ONCE // vectors.shape[1] + 1
+        for some in (slice(first, first + step) for first in range(0, len(query), step)):
+            terms = self._queries.take(query[some], axis=0)
+            terms *= vectors.take(place[some], axis=0)
+            terms.sum(axis=1, out=products[some])
+        return products
 
     def _merge(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
-        changed = np.unique(query)
-        query = np.append(query, np.repeat(changed, self._k))
-        ids, scores = np.append(ids, self._ids[changed]), np.append(scores, self._scores[changed])
-        order = np.lexsort((ids, -scores, query))
-        best = order[np.searchsorted(query[order], changed)[:, None] + np.arange(self._k)]
-        self._ids[changed], self._scores[changed] = ids[best], scores[best]
+        """Enter newcomers, which come query by query. Each list is sorted on its own, with them behind it."""
+        changed, first, counts = np.unique(query, return_index=True, return_counts=True)
+        line, room = np.repeat(np.arange(len(changed)), counts), (len(changed), counts.max(initial=0))
+        all_ids = np.hstack([self._ids[changed], np.zeros(room, np.int64)])
+        all_scores = np.hstack([self._scores[changed], np.full(room, -np.inf)])
+        column = self._k + np.arange(len(query)) - first[line]
+        all_ids[line, column], all_scores[line, column] = ids, scores
+        best = np.arange(len(changed))[:, None], np.lexsort((all_ids, -all_scores))[:, : self._k]
+        self._ids[changed], self._scores[changed] = all_ids[best], all_scores[best]
 
 
 def contenders(rows: Group, k: int) -> Group:
@@ -220,6 +233,11 @@ def build_bit_index(vectors: DataFrame, *, least_bits: int = 256, seed: int = 0)
     return BitIndex(quantiser, materialize_step(with_computed(_resized(vectors, len(centre)), encode, "code binary")))
 
 
+def _narrowed(terms: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Terms in single precision, which makes estimates cheaper, if it can hold the products of vectors so long."""
+    return terms.astype(np.float32) if ((_SAFE_SIZES[0] < sizes) & (sizes < _SAFE_SIZES[1])).all() else terms
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     # Spark orders NaN above infinity.
     largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
