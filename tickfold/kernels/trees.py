@@ -10,18 +10,26 @@ the same way wherever and whenever its histograms are added up.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from tickfold.kernels.hashing import scramble
+from tickfold.kernels.packing import Packing
 
 CLASS_CRITERIA = ("gini", "entropy")
 VALUE_CRITERIA = ("squared_error", "absolute_error")
 _FEATURE_RULES = {"sqrt": math.sqrt, "log2": math.log2, "all": int}
 # Values that agree in this many bits are never split apart, so floating-point noise cannot reshape a tree.
 _SIGNIFICANT_BITS = 26
+# Nodes are searched together until they have about this many cuts or rows, which stay in the processor's cache.
+_SLAB = 2**16
+# The line of packed amounts that counts distinct rows. The weight lies before it and the responses after it.
+_COUNT = 1
 
 
 @dataclass(frozen=True)
@@ -121,7 +129,7 @@ class Level(NamedTuple):
     amounts: np.ndarray
 
     def per_row(self, of_nodes: np.ndarray) -> np.ndarray:
-        return np.repeat(of_nodes, self.size)
+        return np.repeat(of_nodes, self.size, axis=-1)
 
     def totals(self, of_rows: np.ndarray) -> np.ndarray:
         return np.diff(of_rows.cumsum(axis=-1).take(self.size.cumsum() - 1, axis=-1), prepend=0)
@@ -135,6 +143,18 @@ class Level(NamedTuple):
         order = np.concatenate([np.flatnonzero(~goes_right), np.flatnonzero(goes_right)])
         return self._rearranged(np.concatenate([self.size - n_right, n_right]), order)
 
+    def side(self, turned: np.ndarray, nodes: np.ndarray, size: np.ndarray) -> Level:
+        """One child of each flagged node: its rows that have ``turned`` that way, ``size`` in number."""
+        return self._rearranged(size[nodes], np.flatnonzero(self.per_row(nodes) & turned))
+
+    def slabs(self, cost: np.ndarray) -> Iterator[tuple[slice, Level]]:
+        """Runs of nodes whose ``cost`` adds up to about one slab, with their rows."""
+        firsts = np.flatnonzero(np.diff(cost.cumsum() // _SLAB, prepend=-1)).tolist()
+        bounds = np.cumulative_sum(self.size, include_initial=True)
+        for first, stop in pairwise([*firsts, len(cost)]):
+            rows = slice(bounds[first], bounds[stop])
+            yield slice(first, stop), Level(self.size[first:stop], self.row[rows], self.amounts[:, rows])
+
     def _rearranged(self, size: np.ndarray, order: np.ndarray) -> Level:
         return Level(size, self.row[order], self.amounts.take(order, axis=1))
 
@@ -176,10 +196,14 @@ class Growth(NamedTuple):
         """The order in which each node tries the features."""
         return self.orders[keys >> 54]
 
+    def means(self, totals: np.ndarray) -> np.ndarray:
+        """Each node's mean targets."""
+        return (self.origin + self.unit * totals[1:] / totals[0]).T
+
     def values(self, level: Level, totals: np.ndarray) -> np.ndarray:
         """Each node's mean targets or, under absolute error, their median. They must then ascend within a node."""
         if self.settings.criterion != "absolute_error":
-            return (self.origin + self.unit * totals[1:] / totals[0]).T
+            return self.means(totals)
         (weight, amount), before = level.amounts, totals[0].cumsum() - totals[0]
         middles = np.searchsorted(weight.cumsum(), before + np.stack([totals[0] - 1, totals[0]]) // 2, "right")
         return self.origin + self.unit * (amount[middles] // weight[middles]).mean(axis=0)[:, None]
@@ -214,7 +238,7 @@ class Growth(NamedTuple):
             allowed, gain = np.minimum(*n_rows) >= settings.min_leaf, np.zeros(len(cells))
             gain[allowed] = _deviations_removed(level, cell_of_row, cells[allowed], node[allowed])
         elif settings.criterion == "entropy":
-            gain = _entropy(*totals)[node] - _entropy(*left) - _entropy(*right)
+            gain = _entropy(totals)[node] - _entropy(left) - _entropy(right)
         else:
             gain = _squares_removed(left, right)
         if settings.min_leaf > 1:
@@ -227,14 +251,20 @@ class Growth(NamedTuple):
         return best >> 32, (cells[winner] + cells.take(winner + 1, mode="clip") - 1) // 2 % self.n_bins
 
     def grow(self, bins: np.ndarray, level: Level, keys: np.ndarray, depth: np.ndarray) -> Trees:
-        """The trees below the nodes of a level, with bins for thresholds. ``bins`` has one line per feature."""
+        """The trees below the nodes of a level, with bins for thresholds. ``bins`` has one line per row."""
+        if self.settings.criterion == "absolute_error":
+            return self.grow_from_rows(bins, level, keys, depth)
+        return _SummedGrowth(self, bins, level).trees(keys, depth)
+
+    def grow_from_rows(self, bins: np.ndarray, level: Level, keys: np.ndarray, depth: np.ndarray) -> Trees:
+        """Like :meth:`grow`, but every node is judged by its rows and not just by their sums, as medians require."""
         levels, n_nodes, no_cut = [], 0, self.n_bins - 1
         while width := len(level.size):
             totals = level.totals(level.amounts)
             tried = self.may_split(level.size, depth, totals)
             feature, cut = np.zeros(width, int), np.full(width, no_cut)
             # Medians take a step per bit of the largest node's size, so unlike sizes are searched apart.
-            kinds = np.searchsorted([16, 64] if self.settings.criterion == "absolute_error" else [], level.size)
+            kinds = np.searchsorted([16, 64], level.size)
             for some in (tried & (kinds == kind) for kind in range(kinds.max() + 1)):
                 orders = self.features(keys[some])
                 feature[some], cut[some] = self._best_splits(bins, level.only(some), totals[:, some], orders)
@@ -268,6 +298,152 @@ class Growth(NamedTuple):
         return feature, cut
 
 
+class _SummedGrowth:
+    """Grows trees under a criterion that needs only sums, which are kept packed.
+
+    A split already tells the sums of both children, so the rows of a leaf are never moved. Nodes with no
+    more rows than bins are kept apart from the others, as sorting their rows is cheaper than a histogram.
+    """
+
+    def __init__(self, growth: Growth, bins: np.ndarray, roots: Level):
+        (weight, *responses), totals = roots.amounts, roots.totals(roots.amounts)
+        lines, sums = [weight, 1, *responses], np.insert(totals, _COUNT, roots.size, axis=0)
+        self._growth, self._cells, self._packing = growth, bins.ravel(), Packing(lines, sums.max(axis=1))
+        self._roots = Level(roots.size, roots.row * bins.shape[1], self._packing.words(lines))
+        self._root_sums = self._packing.words(sums)
+        # Of equal cuts the last one wins, so the features come in reverse order.
+        orders, n_first = growth.orders.T.astype(np.intp), growth.settings.features_per_split(bins.shape[1])
+        self._first_features, self._spare_features = orders[:n_first][::-1].copy(), orders[n_first:][::-1].copy()
+        if growth.settings.criterion == "entropy":
+            self._n_log_n = partial(_n_log_n(np.arange(totals[0].max() + 1)).take, mode="clip")
+
+    def trees(self, keys: np.ndarray, depth: np.ndarray) -> Trees:
+        """The trees below roots with these keys and depths."""
+        levels, n_nodes, no_cut, sums = [], 0, self._growth.n_bins - 1, self._root_sums
+        waiting = [(np.flatnonzero(some), self._roots.only(some)) for some in self._kinds(sums, depth) if some.any()]
+        while width := len(keys):
+            feature, cut, before, pieces = np.zeros(width, int), np.full(width, no_cut), np.zeros_like(sums), ([], [])
+            for places, level in waiting:
+                n_cuts = len(self._first_features) * level.size.clip(max=self._growth.n_bins)
+                for run, slab in level.slabs(np.maximum(n_cuts, level.size)):
+                    nodes = places[run]
+                    own = sums.take(nodes, axis=1)
+                    feature[nodes], cut[nodes], before[:, nodes] = found = self._splits(slab, own, keys[nodes])
+                    for kind, turn, some, child in self._children(slab, own, depth[nodes] + 1, *found):
+                        pieces[kind].append((turn * width + nodes[some], *child))
+
+            splits, parents = cut != no_cut, np.flatnonzero(cut != no_cut)
+            child = np.tile(splits, 2).cumsum() - 1
+            left = n_nodes + np.where(splits, width + child[:width], np.arange(width))
+            value, size = self._growth.means(np.stack(self._totals(sums))), self._packing.line(sums, _COUNT)
+            levels.append((feature, cut, left, left + splits * len(parents), value, size, depth))
+            joined = ([np.concatenate(parts, axis=-1) for parts in zip(*own)] for own in pieces if own)
+            waiting = [(child[places], Level(*rows)) for places, *rows in joined]
+            sums = np.hstack([before.take(parents, axis=1), (sums - before).take(parents, axis=1)])
+            keys, depth, n_nodes = child_keys(keys[parents]), np.tile(depth[parents] + 1, 2), n_nodes + width
+        return Trees(*map(np.concatenate, zip(*levels)))
+
+    def _totals(self, sums: np.ndarray) -> list[np.ndarray]:
+        return self._packing.lines(sums, without=_COUNT)
+
+    def _kinds(self, sums: np.ndarray, depth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which nodes look for a split among their sorted rows, and which in a histogram."""
+        size = self._packing.line(sums, _COUNT)
+        tried, small = self._growth.may_split(size, depth, np.stack(self._totals(sums))), size <= self._growth.n_bins
+        return tried & small, tried & ~small
+
+    def _children(
+        self, level: Level, sums: np.ndarray, depth: np.ndarray, feature: np.ndarray, cut: np.ndarray, left: np.ndarray
+    ) -> Iterator[tuple[int, int, np.ndarray, Level]]:
+        """The children at ``depth`` that may split again: their kind, the turn to them, their parents and rows."""
+        goes_right = self._bins(level, feature) > level.per_row(cut.astype(self._cells.dtype))
+        for turn, (turned, own) in enumerate([(~goes_right, left), (goes_right, sums - left)]):
+            for kind, some in enumerate(self._kinds(own * (cut != self._growth.n_bins - 1), depth)):
+                if some.any():
+                    yield kind, turn, some, level.side(turned, some, self._packing.line(own, _COUNT))
+
+    def _bins(self, level: Level, features: np.ndarray) -> np.ndarray:
+        places = level.per_row(features)
+        places += level.row
+        return self._cells.take(places)
+
+    def _splits(self, level: Level, sums: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each node's best feature, its cut and the sums to the left. If none splits it, the next that does counts."""
+        order = (keys >> 54).astype(np.intp)
+        feature, cut, left = self._search(level, sums, self._first_features.take(order, axis=1))
+        whole = cut == self._growth.n_bins - 1
+        if len(self._spare_features) and whole.any():
+            retried = level.only(whole), sums[:, whole], self._spare_features.take(order[whole], axis=1)
+            feature[whole], cut[whole], left[:, whole] = self._search(*retried, any_will_do=True)
+        return feature, cut, left
+
+    def _search(
+        self, level: Level, sums: np.ndarray, features: np.ndarray, any_will_do: bool = False
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Weigh the cuts of several lines of ``features`` at once, for nodes of one kind."""
+        n_bins, nodes = self._growth.n_bins, np.arange(len(level.size))
+        n_cuts, is_sorted = np.minimum(level.size, n_bins), level.size[0] <= n_bins
+        starts = n_cuts.cumsum() - n_cuts
+        bins, left = self._sorted(level, features, starts) if is_sorted else (None, self._binned(level, features))
+        left = left.cumsum(axis=-1)
+        left -= np.repeat(sums.cumsum(axis=1) - sums, n_cuts, axis=1)[:, None]
+        gain = self._gains(sums, n_cuts, left)
+        if is_sorted:
+            gain[:, :-1] *= bins[:, :-1] != bins[:, 1:]
+
+        # Positive floats rank like their bit patterns, whose low half can then carry the cut's place.
+        ranks = gain.view(np.int64)
+        ranks &= -(1 << 32)
+        ranks |= np.arange(ranks.size).reshape(ranks.shape)
+        if any_will_do:
+            best = np.maximum.reduceat(ranks, starts, axis=1)[::-1]
+            best = best[(best >> 32 > 0).argmax(axis=0), nodes]
+        else:
+            best = np.maximum.reduceat(ranks.max(axis=0), starts)
+        winner = best & (1 << 32) - 1
+        chosen = left.reshape(len(left), -1).take(winner, axis=1)
+        if is_sorted:
+            last, gap_end = bins.take(winner), bins.take(winner + 1, mode="clip") - 1
+        else:
+            line, gap_end = np.divmod(winner, n_bins)
+            last = (left[0].reshape(-1, n_bins)[line] == chosen[0][:, None]).argmax(axis=1)
+        splits, feature = best >> 32 > 0, features[winner // ranks.shape[1], nodes]
+        return splits * feature, np.where(splits, (last + gap_end) // 2, n_bins - 1), chosen
+
+    def _sorted(self, level: Level, features: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each line of features, the bins of every node's rows in ascending order, and those rows' amounts."""
+        bits, first = (self._growth.n_bins - 1).bit_length(), level.per_row(starts)
+        kind = np.int32 if len(first) << 2 * bits < 2**31 else np.int64
+        marks = self._bins(level, features).astype(kind)
+        marks <<= bits
+        marks += ((first << 2 * bits) + np.arange(len(first)) - first).astype(kind)
+        marks.sort(axis=1)
+        return marks >> bits & (1 << bits) - 1, level.amounts.take(first + (marks & (1 << bits) - 1), axis=1)
+
+    def _binned(self, level: Level, features: np.ndarray) -> np.ndarray:
+        """For each line of features, the amounts in every bin of every node."""
+        n_nodes, n_bins = len(level.size), self._growth.n_bins
+        histograms = np.zeros((len(level.amounts), len(features), n_nodes * n_bins), np.int64)
+        first = level.per_row(np.arange(n_nodes) * n_bins)
+        for line, feature in enumerate(features):
+            cell_of_row = first + self._bins(level, feature)
+            for histogram, amount in zip(histograms[:, line], level.amounts):
+                np.add.at(histogram, cell_of_row, amount)
+        return histograms
+
+    def _gains(self, sums: np.ndarray, n_cuts: np.ndarray, left: np.ndarray) -> np.ndarray:
+        settings, right = self._growth.settings, np.repeat(sums, n_cuts, axis=1)[:, None] - left
+        if settings.criterion == "entropy":
+            whole, before, after = (_entropy(self._totals(own), self._n_log_n) for own in (sums, left, right))
+            gain = np.subtract(np.repeat(whole, n_cuts), before, out=before)
+            gain -= after
+        else:
+            gain = _squares_removed(self._totals(left), self._totals(right))
+        if settings.min_leaf > 1:
+            gain *= np.minimum(self._packing.line(left, _COUNT), self._packing.line(right, _COUNT)) >= settings.min_leaf
+        return gain
+
+
 class TreeGrower:
     """Grows whole trees on rows at hand, with one column per target and ``n_bins`` quantile bins per feature."""
 
@@ -275,7 +451,7 @@ class TreeGrower:
         ascending = np.argsort(targets[:, 0], kind="stable")
         self._targets = targets[ascending].T.astype(float)
         self._edges = np.stack([_bin_edges(column, n_bins) for column in x.T])
-        bins = np.stack([np.searchsorted(*pair) for pair in zip(self._edges, x[ascending].T)])
+        bins = np.column_stack([np.searchsorted(*pair) for pair in zip(self._edges, x[ascending].T)])
         self._bins = bins.astype(np.min_scalar_type(n_bins))
 
     def grow(self, settings: ForestSettings, n_trees: int, rng: np.random.Generator) -> Trees:
@@ -300,7 +476,7 @@ def child_keys(keys: np.ndarray) -> np.ndarray:
 
 def _bins_of(bins: np.ndarray, level: Level, feature: np.ndarray) -> np.ndarray:
     """Each row's bin in its node's ``feature``."""
-    return bins.ravel()[level.per_row(feature * bins.shape[1]) + level.row]
+    return bins.take(level.row * bins.shape[1] + level.per_row(feature))
 
 
 def _deviations_removed(level: Level, cell_of_row: np.ndarray, cells: np.ndarray, node: np.ndarray) -> np.ndarray:
@@ -362,15 +538,25 @@ def tally(cell_of_row: np.ndarray, n_cells: int, amounts: list) -> tuple[np.ndar
 def _squares_removed(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """The fall in squared error, or in Gini impurity for classes, times the weight of the node."""
     n_left, n_right = left[0].astype(float), right[0].astype(float)
-    gaps = [before * n_right - after * n_left for before, after in zip(left[1:], right[1:])]
-    squares = gaps[0] ** 2 if len(gaps) == 1 else sum(gap**2 for gap in gaps) + sum(gaps) ** 2
-    return squares / np.maximum(n_left * n_right, 1)
+    gaps = [before * n_right for before in left[1:]]
+    for gap, after in zip(gaps, right[1:]):
+        gap -= after * n_left
+    squares = np.square(gaps[0], out=gaps[0]) if len(gaps) == 1 else sum(gap**2 for gap in gaps) + sum(gaps) ** 2
+    n_left *= n_right
+    return np.divide(squares, np.maximum(n_left, 1, out=n_left), out=squares)
+
+
+def _n_log_n(n: np.ndarray) -> np.ndarray:
+    return n * np.log(np.maximum(n, 1.0))
 
 
-def _entropy(total: np.ndarray, *class_counts: np.ndarray) -> np.ndarray:
-    """Entropy times weight, given the counts of every class but the first."""
-    whole, *parts = (n * np.log(np.maximum(n, 1.0)) for n in (total, *class_counts, total - sum(class_counts)))
-    return whole - sum(parts)
+def _entropy(totals: Sequence[np.ndarray], n_log_n: Callable[[np.ndarray], np.ndarray] = _n_log_n) -> np.ndarray:
+    """Entropy times weight, given the weight and the counts of every class but the first."""
+    total, second, *others = totals
+    parts = n_log_n(second)
+    for count in (*others, total - sum(others, second)):
+        parts += n_log_n(count)
+    return np.subtract(n_log_n(total), parts, out=parts)
 
 
 def _bin_edges(values: np.ndarray, n_bins: int) -> np.ndarray:

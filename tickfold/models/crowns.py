@@ -122,13 +122,13 @@ class Crown(NamedTuple):
         self, region: int, growth: Growth, binning: Binning, x: np.ndarray, rows: np.ndarray
     ) -> Iterator[Branches]:
         """Grow the buds of a region from its packed ``rows``, which ascend by label, and their bins ``x``."""
-        by_feature, targets = np.ascontiguousarray(x.T), binning.targets(rows["label"])
+        x, targets = np.ascontiguousarray(x), binning.targets(rows["label"])
         for nodes, row, weight in self.arrivals(x, self.region == region, bootstrap_draws(growth, rows)):
             order = np.argsort(nodes, kind="stable")
             starts = np.flatnonzero(np.diff(nodes[order], prepend=-1))
             buds, row = nodes[order[starts]], row[order]
             level = Level(np.diff(starts, append=len(row)), row, growth.amounts(targets, row, weight[order]))
-            trees = growth.grow(by_feature, level, self.keys[buds], self.trees.depth[buds])
+            trees = growth.grow(x, level, self.keys[buds], self.trees.depth[buds])
             yield Branches(buds, trees._replace(value=binning.summable(trees.value)))
 
     def own_votes(self, x: np.ndarray, prunings: Sequence[Pruning]) -> np.ndarray:
