@@ -6,6 +6,7 @@ import pytest
 from tests.test_forests import Table
 from tickfold.kernels.packing import Packing
 from tickfold.kernels.trees import ForestSettings, Growth, Level, TreeGrower
+from tickfold.models import crowns
 
 
 def noisy_table(settings):
@@ -42,3 +43,18 @@ def test_a_row_moves_once_per_level_and_never_into_a_leaf(monkeypatch):
     monkeypatch.setattr(Level, "_rearranged", lambda *given: moved.append(len(given[2])) or rearranged(*given))
     trees = noisy_table(ForestSettings(min_split=50)).grown_whole()
     assert 0 < sum(moved) <= trees.size[(trees.depth > 0) & (trees.size >= 50)].sum()
+
+
+def test_only_the_rows_that_reach_a_wanted_node_are_drawn(monkeypatch):
+    table = noisy_table(ForestSettings(max_depth=4))
+    trees, x, hashed, scramble = table.grown_whole(), np.ascontiguousarray(table.rows["bins"]), [], crowns.scramble
+    numbers, state = np.arange(len(trees.size)), np.where(trees.is_leaf(), crowns.BUD, crowns.SETTLED)
+    crown = crowns.Crown(trees, numbers.astype(np.uint64), trees.pruned(0, 2), state, numbers % 5)
+    monkeypatch.setattr(crowns, "scramble", lambda keys: hashed.append(keys.size) or scramble(keys))
+    ((nodes, row, weight),) = crown.arrivals(x, crown.region == 0, table.rows["draw"])
+
+    leaves = trees.leaves(x)
+    times = np.searchsorted(crowns._POISSON_STEPS, scramble(crown.keys[:2, None] ^ table.rows["draw"]) >> 48)
+    drawn = (leaves % 5 == 0) & (times > 0)
+    assert sorted(zip(nodes, row, weight)) == sorted(zip(leaves[drawn], np.nonzero(drawn)[1], times[drawn]))
+    assert sum(hashed) == np.count_nonzero(leaves % 5 == 0)
