@@ -5,7 +5,7 @@ import pytest
 
 from tests.test_forests import Table
 from tickfold.kernels.packing import Packing
-from tickfold.kernels.trees import ForestSettings, Growth, Level, TreeGrower
+from tickfold.kernels.trees import ForestSettings, Growth, Level, TreeGrower, Trees
 from tickfold.models import crowns
 
 
@@ -58,3 +58,11 @@ def test_only_the_rows_that_reach_a_wanted_node_are_drawn(monkeypatch):
     drawn = (leaves % 5 == 0) & (times > 0)
     assert sorted(zip(nodes, row, weight)) == sorted(zip(leaves[drawn], np.nonzero(drawn)[1], times[drawn]))
     assert sum(hashed) == np.count_nonzero(leaves % 5 == 0)
+
+
+def test_a_grid_of_limits_prunes_once_per_limit(monkeypatch):
+    trees, calls, pruned = noisy_table(ForestSettings()).grown_whole(), [], Trees.pruned
+    limits = [(depth, size) for depth in (None, 3, 7) for size in (2, 30, 900)]
+    monkeypatch.setattr(Trees, "pruned", lambda *given: calls.append(given) or pruned(*given))
+    np.testing.assert_equal(trees.stops(np.arange(len(trees.size)), limits), [pruned(trees, *own) for own in limits])
+    assert len(calls) == 5
