@@ -100,3 +100,7 @@ def test_a_scope_that_fails_leaves_no_step_behind(spark):
     with pytest.raises(Exception, match="spoilt"), scratch_scope(spark):
         materialize_step(materialize_step(spark.range(1)).selectExpr("bigint(raise_error('spoilt')) AS id"))
     assert set(steps.iterdir()) == earlier
+
+
+def test_interpolation_sorts_each_history_once(spark, odd_dir):
+    assert plan_of(prices.interpolate_missing_closes(spark, odd_dir)).count("Sort [") == 1

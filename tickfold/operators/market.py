@@ -13,6 +13,9 @@ from tickfold.operators.panel import Panel
 from tickfold.operators.timeseries import with_returns
 from tickfold.runtime import materialize
 
+# A block is sized for series of about this many dates, and so has room for more members with shorter ones.
+_DATES_PER_BLOCK, _MOST_WIDENING = 1024, 16
+
 
 def market_histories(bars: DataFrame) -> DataFrame:
     """Every symbol's packed returns, stored so that the bars are scanned only once."""
@@ -51,7 +54,8 @@ def rolling_universes(histories: DataFrame, calendar: Column, positions: Sequenc
     members = materialize(trading.select("position", "symbol"))
     sizes = members.groupBy("position").agg(F.count("*").alias("n_members"))
     calendars = sizes.withColumn("dates", F.slice(calendar, first, lookback))
-    return Panel.on_calendars(members, histories, ["position"], calendars)
+    widening = min(max(_DATES_PER_BLOCK // lookback, 1), _MOST_WIDENING)
+    return Panel.on_calendars(members, histories, ["position"], calendars, widening=widening)
 
 
 def count_returns() -> Column:

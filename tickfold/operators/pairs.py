@@ -8,6 +8,7 @@ tiles.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -139,8 +140,11 @@ def _measure_pairs(
             for strip in left.slices(_STRIP):
                 yield pairs_of(strip, right, np.ones((len(strip), len(right)), bool))
 
-    inputs = [*panel.blocks, *carried, *values]
-    found = apply_per_group(panel.series.select(inputs), panel.blocks, "symbol", within, columns).drop("block")
+    def within_blocks(part: Panel) -> DataFrame:
+        series = part.series.select(*part.blocks, *carried, *values)
+        return apply_per_group(series, part.blocks, "symbol", within, columns).drop("block")
+
+    found = reduce(DataFrame.union, map(within_blocks, panel.parts()))
     if not panel.count_wide_blocks():
         return found
     corner = {"first_block": F.least("block", "partner"), "second_block": F.greatest("block", "partner")}
@@ -150,7 +154,7 @@ def _measure_pairs(
         .series.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .where(F.col("partner") != F.col("block"))
         .withColumns(corner)
-        .select(*inputs, *corner)
+        .select(*panel.blocks, *carried, *values, *corner)
         .repartition(task_count(found.sparkSession, waves=3), *tile)
     )
     return found.unionByName(apply_per_group(tiles, tile, "symbol", between, columns).drop(*corner))

@@ -144,8 +144,8 @@ def efficient_frontier_study(
     ``min_variance_weights``, ``min_variance_long_only`` and ``long_short_weights``.
     """
     objectives = [Objective(aversion, min_weight, max_weight) for aversion in risk_aversions]
-    gapped = gapped_panel(spark, data_dir, period, as_of)
-    panel = gapped.on_shared_dates()
+    gapped = gapped_panel(spark, data_dir, period, as_of).gathered()
+    panel = gapped.on_shared_dates().gathered()
     yardsticks = materialize(optimal_weights(panel, list(_YARDSTICKS.values()), _UNIQUE, SESSIONS_PER_YEAR))
     columns = ["portfolio_id", "symbol", "status", "weight", "exp_return", "volatility"]
     return Outputs(spark, out_dir).write_all(
@@ -203,7 +203,7 @@ def shrunk_allocation_study(
     """
     objective = Objective(risk_aversion, min_weight, max_weight).with_shrunk_means(shrink)
     outputs = Outputs(spark, out_dir)
-    panel = benchmarked_panel(spark, data_dir, period, as_of, required=True).with_min_dates(3)
+    panel = benchmarked_panel(spark, data_dir, period, as_of, required=True).with_min_dates(3).gathered()
     means = risk.with_shrunk_means(risk.mean_returns(panel), PORTFOLIO, shrink)
     stored = outputs.write_all(
         means=means.select("portfolio_id", "symbol", "mean_return", F.col("shrunk_to_benchmark").alias("shrunk_mean")),
@@ -239,7 +239,7 @@ def prune_redundant_holdings(
     ``comparison``, and the kept members with their new weights as ``pruned_lists``.
     """
     objective, member = Objective(risk_aversion).with_shrunk_means(shrink), ["portfolio_id", "symbol"]
-    panel = benchmarked_panel(spark, data_dir, period, as_of, required=True).with_min_dates(3)
+    panel = benchmarked_panel(spark, data_dir, period, as_of, required=True).with_min_dates(3).gathered()
     members = materialize_step(prune_members(panel, threshold, [F.desc("is_benchmark"), "list_place", "symbol"]))
     panels = {"full": panel, "pruned": panel.reduced_to(members.where("kept"))}
     for name, held in panels.items():
@@ -247,8 +247,9 @@ def prune_redundant_holdings(
         members = members.join(solved.select(*member, F.col("weight").alias(f"{name}_weight")), member, "left")
     members = materialize_step(members.withColumn("pruned_weight", F.expr("if(kept, pruned_weight, 0)")))
 
-    days = panel.with_members(members.where("full_weight > 0 OR pruned_weight > 0")).rows("ret")
-    daily = days.groupBy("portfolio_id", "ts").agg(*(F.expr(f"sum({name}_weight * ret) {name}") for name in panels))
+    held = panel.with_members(members.where("full_weight > 0 OR pruned_weight > 0"))
+    returns = [F.expr(f"sum({name}_weight * ret) {name}") for name in panels]
+    daily = held.by_group(lambda groups: groups.rows("ret").groupBy("portfolio_id", "ts").agg(*returns))
     risks = ((SESSIONS_PER_YEAR**0.5 * deviation(name, sample=True)).alias(f"{name}_volatility") for name in panels)
     volatilities = daily.groupBy("portfolio_id").agg(*risks)
     return Outputs(spark, out_dir).write_all(

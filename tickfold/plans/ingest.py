@@ -65,15 +65,25 @@ def merge_downloads_into_bars(spark: SparkSession, data_dir: str, *, out_dir: st
     'inserted'. Unusable lines go to ``rejected_lines``.
     """
     outputs = Outputs(spark, out_dir)
-    prices, loaded = outputs.table("merged_bars", key=["symbol", "ts"]), outputs.table("bars")
-    if not prices.exists():
-        prices.publish(as_starting_bars(loaded.read() if loaded.exists() else read_bars(spark, data_dir)))
+    start_merged_bars(spark, data_dir, outputs)
+    prices = outputs.table("merged_bars", key=["symbol", "ts"])
     with cached(parse_downloads(spread(read_table(spark, data_dir, "history_downloads")))) as lines:
         outputs.table("rejected_lines", key=["download_id", "line_no"]).upsert(unusable_lines(lines))
         prices.upsert(winning_lines(lines, prices.matching(lines)))
     return prices.read().select("symbol", "ts", *BAR_COLUMNS, "outcome")
 
 
+def start_merged_bars(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame | None:
+    """Start the table ``merged_bars`` unless it exists. If that took the raw bars, return those as stored."""
+    prices, loaded = outputs.table("merged_bars", key=["symbol", "ts"]), outputs.table("bars")
+    if prices.exists():
+        return None
+    if loaded.exists():
+        prices.publish(as_starting_bars(loaded.read()), in_place=True)
+        return None
+    return prices.publish(as_starting_bars(read_bars(spark, data_dir)), in_place=True)
+
+
 def load_portfolio_universe(
     spark: SparkSession, data_dir: str, *, period: str = "5y", as_of: date | None = None, out_dir: str | None = None
 ) -> DataFrame:

@@ -115,7 +115,7 @@ def shrunk_covariance(
     spark: SparkSession, data_dir: str, *, period: str = "5y", as_of: date | None = None
 ) -> DataFrame:
     """Each portfolio's daily Ledoit-Wolf covariance matrix and the correlations it implies."""
-    panel = portfolio_panel(spark, data_dir, period, as_of)
+    panel = portfolio_panel(spark, data_dir, period, as_of).gathered()
     return risk.shrunk_covariances(panel, risk.covariance_diagnostics(panel))
 
 

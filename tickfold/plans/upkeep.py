@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfold.operators.timeseries import LONG_HORIZONS, history, labelled_features
-from tickfold.plans.ingest import merge_downloads_into_bars
+from tickfold.plans.ingest import merge_downloads_into_bars, start_merged_bars
 from tickfold.plans.prices import FORECAST_START
-from tickfold.runtime import concurrently, materialize
+from tickfold.runtime import concurrently, materialize, materialize_step, release_step
 from tickfold.sources.bars import BAR_COLUMNS, BAR_KEY, read_bars, since
 from tickfold.sources.store import Outputs
 
@@ -35,9 +35,10 @@ def refresh_feature_table(
     """
     outputs, key = Outputs(spark, out_dir), list(BAR_KEY)
     features, reflected = outputs.table("features", key), outputs.table("featured_bars", key)
-    raw = read_bars(spark, data_dir, start=start)
-    firsts = {features: labelled_features(raw, horizons).withColumn("outcome", F.lit("kept")), reflected: _essence(raw)}
-    concurrently(spark, lambda table: table.exists() or table.publish(firsts[table]), firsts)
+    started = start_merged_bars(spark, data_dir, outputs)
+    raw = _essence(read_bars(spark, data_dir, start=start) if started is None else since(started, start))
+    firsts = {features: _features(raw, horizons).withColumn("outcome", F.lit("kept")), reflected: raw}
+    concurrently(spark, lambda table: table.exists() or table.publish(firsts[table], in_place=True), firsts)
 
     bars = since(merge_downloads_into_bars(spark, data_dir, out_dir=outputs.folder), start)
     downloaded = _essence(bars.where(F.col("outcome") != "kept"))
@@ -47,11 +48,10 @@ def refresh_feature_table(
     changes = materialize(changes.select(*downloaded.columns, moved.alias("moved")))
     if not changes.isEmpty():
         symbols = changes.select("symbol").distinct()
-        fresh = materialize(_recomputed(bars.drop("outcome").join(symbols, "symbol", "left_semi"), changes, horizons))
         stored = features.matching(symbols).select(*key, "outcome")
-        outcome = F.when(F.col("outcome").isin("kept", "updated"), "updated").otherwise("inserted")
-        written = fresh.join(stored, key, "left").where(F.col("outcome").isNull() | F.col("affected"))
-        features.upsert(written.withColumn("outcome", outcome).drop("affected"), stored.join(fresh, key, "left_anti"))
+        fresh = materialize_step(_recomputed(_essence(bars), changes, stored, horizons))
+        features.upsert(fresh.where("affected").drop("affected"), stored.join(fresh, key, "left_anti"))
+        release_step(fresh)
         reflected.upsert(changes.drop("moved"))
     return features.read()
 
@@ -61,9 +61,24 @@ def _essence(bars: DataFrame) -> DataFrame:
     return bars.select(*BAR_KEY, "close_price", F.forall(F.array(*BAR_COLUMNS), F.isnotnull).alias("complete"))
 
 
-def _recomputed(bars: DataFrame, changes: DataFrame, horizons: Sequence[int]) -> DataFrame:
-    """The predictor rows of whole histories, ``affected`` if a close that they depend on has moved."""
-    marked = bars.join(changes.select(*BAR_KEY, "moved"), list(BAR_KEY), "left")
-    counted = marked.withColumn("moved", F.count_if("moved").over(history()))
-    affected = F.lead("moved").over(history()) > F.lag("moved", max(horizons) + 1, 0).over(history())
-    return labelled_features(counted.withColumn("affected", affected), horizons, carry=["affected"])
+def _features(essence: DataFrame, horizons: Sequence[int], carry: Sequence[str] = ()) -> DataFrame:
+    """The predictor rows of bars that are reduced to their :func:`_essence`, and columns to ``carry``."""
+    return labelled_features(essence.withColumn("complete", F.when(F.col("complete"), True)), horizons, carry)
+
+
+def _recomputed(essence: DataFrame, changes: DataFrame, stored: DataFrame, horizons: Sequence[int]) -> DataFrame:
+    """The predictor rows of the symbols with changes, with the ``outcome`` to write if they are ``affected``.
+
+    That they are if they are not ``stored`` yet, or if a close that they depend on has moved. The three
+    inputs meet in the one shuffle by symbol that the windows need anyway.
+    """
+    was_first = F.col("outcome").isin("kept", "updated").alias("was_first")
+    rows = essence.unionByName(changes.select(*BAR_KEY, "moved"), allowMissingColumns=True)
+    rows = rows.unionByName(stored.select(*BAR_KEY, was_first), allowMissingColumns=True)
+    rows = rows.join(changes.select("symbol").distinct(), "symbol").repartition("symbol")
+    marked = rows.groupBy(*BAR_KEY).agg(*(F.max(name).alias(name) for name in rows.drop(*BAR_KEY).columns))
+    counted = marked.where(F.col("complete").isNotNull()).withColumn("moved", F.count_if("moved").over(history()))
+    moved = F.lead("moved").over(history()) > F.lag("moved", max(horizons) + 1, 0).over(history())
+    outcome = F.when(F.col("was_first"), "updated").otherwise("inserted")
+    judged = counted.withColumns({"outcome": outcome, "affected": moved | F.col("was_first").isNull()})
+    return _features(judged.drop("was_first"), horizons, carry=["outcome", "affected"])
