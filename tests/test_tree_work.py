@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.test_forests import Table
+from tickfold.kernels import trees as kernel
 from tickfold.kernels.packing import Packing
 from tickfold.kernels.trees import ForestSettings, Growth, Level, TreeGrower, Trees
 from tickfold.models import crowns
@@ -66,3 +67,11 @@ def test_a_grid_of_limits_prunes_once_per_limit(monkeypatch):
     monkeypatch.setattr(Trees, "pruned", lambda *given: calls.append(given) or pruned(*given))
     np.testing.assert_equal(trees.stops(np.arange(len(trees.size)), limits), [pruned(trees, *own) for own in limits])
     assert len(calls) == 5
+
+
+def test_small_nodes_are_finished_before_the_next_large_one_is_begun(monkeypatch):
+    sizes, splits = [], kernel._SummedGrowth._splits
+    monkeypatch.setattr(kernel, "_SLAB", 500)
+    monkeypatch.setattr(kernel._SummedGrowth, "_splits", lambda *own: sizes.append(own[1].size.max()) or splits(*own))
+    noisy_table(ForestSettings(bootstrap=False)).grown_whole()
+    assert sizes[0] == 4000 and min(sizes[: sizes.index(4000, 1)]) <= 8

@@ -2,7 +2,7 @@
 
 MLlib's forest fits one model per DataFrame and has neither a least node size to split nor an
 absolute-error criterion. These trees serve where Spark runs many small fits side by side. All
-trees of a batch grow together, level by level, from whole-number histograms of binned features.
+trees of a batch grow together, many nodes at a time, from whole-number histograms of binned features.
 A node's random choices follow from its key, and its children's keys from its own, so a node splits
 the same way wherever and whenever its histograms are added up.
 """
@@ -10,10 +10,10 @@ the same way wherever and whenever its histograms are added up.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,8 +26,10 @@ VALUE_CRITERIA = ("squared_error", "absolute_error")
 _FEATURE_RULES = {"sqrt": math.sqrt, "log2": math.log2, "all": int}
 # Values that agree in this many bits are never split apart, so floating-point noise cannot reshape a tree.
 _SIGNIFICANT_BITS = 26
-# Nodes are searched together until they have about this many cuts or rows, which stay in the processor's cache.
+# Nodes are searched together until they have about this many cuts, which stay in the processor's cache.
 _SLAB = 2**16
+# A row takes as much of that room as so many cuts.
+_ROW_COST = 2
 # The line of packed amounts that counts distinct rows. The weight lies before it and the responses after it.
 _COUNT = 1
 
@@ -127,6 +129,18 @@ class Trees(NamedTuple):
         return [np.minimum(by_depth[depth], by_size[size]) for depth, size in limits]
 
 
+class Bins(NamedTuple):
+    """Binned features in two layouts: a large node reads a few whole features, and a small one a few whole rows."""
+
+    by_row: np.ndarray
+    by_feature: np.ndarray
+
+    @classmethod
+    def of(cls, x: np.ndarray | Bins) -> Bins:
+        """Both layouts of a matrix with one line per row, unless it has them already."""
+        return x if isinstance(x, cls) else cls(np.ascontiguousarray(x), transposed(x))
+
+
 class Level(NamedTuple):
     """The in-bag rows of one level, node after node, ``size`` of them in each.
 
@@ -138,8 +152,11 @@ class Level(NamedTuple):
     row: np.ndarray
     amounts: np.ndarray
 
+    def starts(self) -> np.ndarray:
+        return self.size.cumsum() - self.size
+
     def per_row(self, of_nodes: np.ndarray) -> np.ndarray:
-        return np.repeat(of_nodes, self.size, axis=-1)
+        return of_nodes.repeat(self.size, axis=-1)
 
     def totals(self, of_rows: np.ndarray) -> np.ndarray:
         return np.diff(of_rows.cumsum(axis=-1).take(self.size.cumsum() - 1, axis=-1), prepend=0)
@@ -153,20 +170,14 @@ class Level(NamedTuple):
         order = np.concatenate([np.flatnonzero(~goes_right), np.flatnonzero(goes_right)])
         return self._rearranged(np.concatenate([self.size - n_right, n_right]), order)
 
-    def side(self, turned: np.ndarray, nodes: np.ndarray, size: np.ndarray) -> Level:
-        """One child of each flagged node: its rows that have ``turned`` that way, ``size`` in number."""
-        return self._rearranged(size[nodes], np.flatnonzero(self.per_row(nodes) & turned))
-
-    def slabs(self, cost: np.ndarray) -> Iterator[tuple[slice, Level]]:
-        """Runs of nodes whose ``cost`` adds up to about one slab, with their rows."""
-        firsts = np.flatnonzero(np.diff(cost.cumsum() // _SLAB, prepend=-1)).tolist()
-        bounds = np.cumulative_sum(self.size, include_initial=True)
-        for first, stop in pairwise([*firsts, len(cost)]):
-            rows = slice(bounds[first], bounds[stop])
-            yield slice(first, stop), Level(self.size[first:stop], self.row[rows], self.amounts[:, rows])
+    def parted(self, n_nodes: int) -> tuple[Level, Level]:
+        """The first nodes, and the others."""
+        n_rows = self.size[:n_nodes].sum()
+        first = Level(self.size[:n_nodes], self.row[:n_rows], self.amounts[:, :n_rows])
+        return first, Level(self.size[n_nodes:], self.row[n_rows:], self.amounts[:, n_rows:])
 
     def _rearranged(self, size: np.ndarray, order: np.ndarray) -> Level:
-        return Level(size, self.row[order], self.amounts.take(order, axis=1))
+        return Level(size, self.row.take(order, mode="wrap"), self.amounts.take(order, axis=1, mode="wrap"))
 
 
 class Growth(NamedTuple):
@@ -260,13 +271,13 @@ class Growth(NamedTuple):
         winner = best & (1 << 32) - 1
         return best >> 32, (cells[winner] + cells.take(winner + 1, mode="clip") - 1) // 2 % self.n_bins
 
-    def grow(self, bins: np.ndarray, level: Level, keys: np.ndarray, depth: np.ndarray) -> Trees:
-        """The trees below the nodes of a level, with bins for thresholds. ``bins`` has one line per row."""
+    def grow(self, bins: Bins, level: Level, keys: np.ndarray, depth: np.ndarray) -> Trees:
+        """The trees below the nodes of a level, with bins for thresholds."""
         if self.settings.criterion == "absolute_error":
             return self.grow_from_rows(bins, level, keys, depth)
         return _SummedGrowth(self, bins, level).trees(keys, depth)
 
-    def grow_from_rows(self, bins: np.ndarray, level: Level, keys: np.ndarray, depth: np.ndarray) -> Trees:
+    def grow_from_rows(self, bins: Bins, level: Level, keys: np.ndarray, depth: np.ndarray) -> Trees:
         """Like :meth:`grow`, but every node is judged by its rows and not just by their sums, as medians require."""
         levels, n_nodes, no_cut = [], 0, self.n_bins - 1
         while width := len(level.size):
@@ -289,7 +300,7 @@ class Growth(NamedTuple):
         return Trees(*map(np.concatenate, zip(*levels)))
 
     def _best_splits(
-        self, bins: np.ndarray, level: Level, totals: np.ndarray, orders: np.ndarray
+        self, bins: Bins, level: Level, totals: np.ndarray, orders: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each node's best feature and cut. A node tries more features than it should until one splits it."""
         n_nodes, n_features = orders.shape
@@ -308,97 +319,187 @@ class Growth(NamedTuple):
         return feature, cut
 
 
-class _SummedGrowth:
-    """Grows trees under a criterion that needs only sums, which are kept packed.
+class _Nodes(NamedTuple):
+    """Some nodes, numbered as they were made. ``facts`` has the lines that their criterion keeps about each."""
+
+    number: np.ndarray
+    keys: np.ndarray
+    depth: np.ndarray
+    facts: np.ndarray
+
+    def only(self, chosen: np.ndarray | slice) -> _Nodes:
+        return _Nodes(self.number[chosen], self.keys[chosen], self.depth[chosen], self.facts[:, chosen])
+
+
+class _Waiting:
+    """Nodes of like size that have yet to look for a split, with their rows and their total ``cost``."""
 
-    A split already tells the sums of both children, so the rows of a leaf are never moved. Nodes with no
-    more rows than bins are kept apart from the others, as sorting their rows is cheaper than a histogram.
+    def __init__(self):
+        self._pieces, self.cost = [], 0
+
+    def add(self, nodes: _Nodes, level: Level, cost: np.ndarray) -> None:
+        self._pieces.append((nodes, level, running := cost.cumsum()))
+        self.cost += int(running[-1])
+
+    def slab(self) -> tuple[_Nodes, Level]:
+        """Take out about one slab of the nodes that came last."""
+        taken, room = [], _SLAB
+        while self._pieces and room > 0:
+            nodes, level, running = self._pieces.pop()
+            n_taken = min(running.searchsorted(room) + 1, len(running))
+            cost = int(running[n_taken - 1])
+            if n_taken < len(running):
+                level, others = level.parted(n_taken)
+                self._pieces.append((nodes.only(slice(n_taken, None)), others, running[n_taken:] - cost))
+                nodes = nodes.only(slice(n_taken))
+            taken.append((*nodes, *level))
+            room, self.cost = room - cost, self.cost - cost
+        joined = [np.concatenate(parts, axis=-1) for parts in zip(*taken)] if len(taken) > 1 else taken[0]
+        return _Nodes(*joined[: len(nodes)]), Level(*joined[len(nodes) :])
+
+
+class _SlabGrowth(ABC):
+    """Grows trees a slab of like nodes at a time, the newest first, while their rows are in the processor's cache.
+
+    A node that fills a slab alone reads whole features. Any other gets its rows' bins copied side by side,
+    where all its descendants find them. The rows of a leaf are never moved.
     """
 
-    def __init__(self, growth: Growth, bins: np.ndarray, roots: Level):
-        (weight, *responses), totals = roots.amounts, roots.totals(roots.amounts)
-        lines, sums = [weight, 1, *responses], np.insert(totals, _COUNT, roots.size, axis=0)
-        self._growth, self._cells, self._packing = growth, bins.ravel(), Packing(lines, sums.max(axis=1))
-        self._roots = Level(roots.size, roots.row * bins.shape[1], self._packing.words(lines))
-        self._root_sums = self._packing.words(sums)
+    def __init__(self, growth: Growth, bins: Bins, roots: Level, facts: np.ndarray, sizes: Sequence[int]):
+        """Nodes are alike if none of the ascending ``sizes`` parts them. ``facts`` are those of the roots."""
+        self._growth, self._all_bins, self._roots, self._root_facts = growth, bins, roots, facts
+        self._sizes = np.array([*sizes, max(sizes[-1], _SLAB // _ROW_COST)])
+        self._waiting = [_Waiting() for _ in range(len(self._sizes) + 1)]
+        self._copies, self._n_copied = np.empty((len(bins.by_feature), len(roots.row)), bins.by_row.dtype), 0
         # Of equal cuts the last one wins, so the features come in reverse order.
-        orders, n_first = growth.orders.T.astype(np.intp), growth.settings.features_per_split(bins.shape[1])
+        orders, n_first = growth.orders.T.astype(np.intp), growth.settings.features_per_split(len(bins.by_feature))
         self._first_features, self._spare_features = orders[:n_first][::-1].copy(), orders[n_first:][::-1].copy()
-        if growth.settings.criterion == "entropy":
-            self._n_log_n = partial(_n_log_n(np.arange(totals[0].max() + 1)).take, mode="clip")
 
     def trees(self, keys: np.ndarray, depth: np.ndarray) -> Trees:
         """The trees below roots with these keys and depths."""
-        levels, n_nodes, no_cut, sums = [], 0, self._growth.n_bins - 1, self._root_sums
-        waiting = [(np.flatnonzero(some), self._roots.only(some)) for some in self._kinds(sums, depth) if some.any()]
-        while width := len(keys):
-            feature, cut, before, pieces = np.zeros(width, int), np.full(width, no_cut), np.zeros_like(sums), ([], [])
-            for places, level in waiting:
-                n_cuts = len(self._first_features) * level.size.clip(max=self._growth.n_bins)
-                for run, slab in level.slabs(np.maximum(n_cuts, level.size)):
-                    nodes = places[run]
-                    own = sums.take(nodes, axis=1)
-                    feature[nodes], cut[nodes], before[:, nodes] = found = self._splits(slab, own, keys[nodes])
-                    for kind, turn, some, child in self._children(slab, own, depth[nodes] + 1, *found):
-                        pieces[kind].append((turn * width + nodes[some], *child))
-
-            splits, parents = cut != no_cut, np.flatnonzero(cut != no_cut)
-            child = np.tile(splits, 2).cumsum() - 1
-            left = n_nodes + np.where(splits, width + child[:width], np.arange(width))
-            value, size = self._growth.means(np.stack(self._totals(sums))), self._packing.line(sums, _COUNT)
-            levels.append((feature, cut, left, left + splits * len(parents), value, size, depth))
-            joined = ([np.concatenate(parts, axis=-1) for parts in zip(*own)] for own in pieces if own)
-            waiting = [(child[places], Level(*rows)) for places, *rows in joined]
-            sums = np.hstack([before.take(parents, axis=1), (sums - before).take(parents, axis=1)])
-            keys, depth, n_nodes = child_keys(keys[parents]), np.tile(depth[parents] + 1, 2), n_nodes + width
-        return Trees(*map(np.concatenate, zip(*levels)))
-
-    def _totals(self, sums: np.ndarray) -> list[np.ndarray]:
-        return self._packing.lines(sums, without=_COUNT)
+        roots, n_nodes, splits = _Nodes(np.arange(len(keys)), keys, depth, self._root_facts), len(keys), []
+        made, kinds = [(depth, roots.facts)], self._kinds(roots, self._roots.size)
+        for kind in np.unique(kinds[kinds >= 0]):
+            self._queue(kind, roots.only(kinds == kind), self._roots.only(kinds == kind), copied=False)
+        while busy := [waiting for waiting in self._waiting if waiting.cost]:
+            nodes, level = next((waiting for waiting in busy if waiting.cost >= _SLAB), busy[-1]).slab()
+            feature, cut, left = self._splits(level, nodes.facts, nodes.keys)
+            goes_right = self._bins(level, feature) > level.per_row(cut.astype(self._copies.dtype))
+            facts = self._children(level, nodes.facts, left, goes_right) * (cut != self._growth.n_bins - 1)
+            number, deeper = n_nodes + np.arange(2 * len(cut)), np.concatenate([nodes.depth + 1] * 2)
+            children = _Nodes(number, child_keys(nodes.keys), deeper, facts.reshape(len(facts), -1))
+            self._hand_down(children, level, goes_right)
+            splits.append(np.array([nodes.number, feature, cut, *number.reshape(2, -1)]))
+            made.append((deeper, children.facts))
+            n_nodes += len(number)
+        return self._by_level(len(keys), splits, *(np.concatenate(parts, axis=-1) for parts in zip(*made)))
+
+    @abstractmethod
+    def _size(self, facts: np.ndarray) -> np.ndarray:
+        """Each node's number of distinct rows."""
+
+    @abstractmethod
+    def _value(self, facts: np.ndarray) -> np.ndarray:
+        """Each node's value, one column per target."""
+
+    @abstractmethod
+    def _may_split(self, nodes: _Nodes, size: np.ndarray) -> np.ndarray:
+        """Whether each node looks for a split."""
+
+    @abstractmethod
+    def _cost(self, size: np.ndarray) -> np.ndarray:
+        """The room in a slab that the cuts of one feature take, for nodes that are alike."""
+
+    @abstractmethod
+    def _children(self, level: Level, facts: np.ndarray, left: np.ndarray, goes_right: np.ndarray) -> np.ndarray:
+        """The facts of the children by line, turn and parent, given the sums that lie ``left`` of the cuts."""
+
+    @abstractmethod
+    def _weighed(
+        self, level: Level, facts: np.ndarray, features: np.ndarray, any_will_do: bool
+    ) -> tuple[np.ndarray | None, np.ndarray, np.ndarray]:
+        """For each line of features and cut: the bin before it, the sums to its left, and its gain if it may win.
+
+        There is a cut after each of a node's rows in the order of their bins or, without bins, after every bin.
+        """
 
-    def _kinds(self, sums: np.ndarray, depth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which nodes look for a split among their sorted rows, and which in a histogram."""
-        size = self._packing.line(sums, _COUNT)
-        tried, small = self._growth.may_split(size, depth, np.stack(self._totals(sums))), size <= self._growth.n_bins
-        return tried & small, tried & ~small
-
-    def _children(
-        self, level: Level, sums: np.ndarray, depth: np.ndarray, feature: np.ndarray, cut: np.ndarray, left: np.ndarray
-    ) -> Iterator[tuple[int, int, np.ndarray, Level]]:
-        """The children at ``depth`` that may split again: their kind, the turn to them, their parents and rows."""
-        goes_right = self._bins(level, feature) > level.per_row(cut.astype(self._cells.dtype))
-        for turn, (turned, own) in enumerate([(~goes_right, left), (goes_right, sums - left)]):
-            for kind, some in enumerate(self._kinds(own * (cut != self._growth.n_bins - 1), depth)):
-                if some.any():
-                    yield kind, turn, some, level.side(turned, some, self._packing.line(own, _COUNT))
+    def _kinds(self, nodes: _Nodes, size: np.ndarray) -> np.ndarray:
+        """Among which waiting nodes each belongs, or -1 if it is a leaf."""
+        return np.where(self._may_split(nodes, size), self._sizes.searchsorted(size), -1)
+
+    def _is_large(self, level: Level) -> bool:
+        return level.size[0] > self._sizes[-1]
+
+    def _queue(self, kind: int, nodes: _Nodes, level: Level, copied: bool) -> None:
+        if not copied and not self._is_large(level):
+            first, self._n_copied = self._n_copied, self._n_copied + len(level.row)
+            self._copies[:, first : self._n_copied] = transposed(self._all_bins.by_row.take(level.row, axis=0))
+            level = level._replace(row=np.arange(first, self._n_copied))
+        cost = np.maximum(len(self._first_features) * self._cost(level.size), _ROW_COST * level.size)
+        self._waiting[kind].add(nodes, level, cost)
+
+    def _hand_down(self, children: _Nodes, level: Level, goes_right: np.ndarray) -> None:
+        """Queue those ``children`` of a level, all left ones and then all right ones, that may split again."""
+        size = self._size(children.facts)
+        kinds = self._kinds(children, size)
+        # A child's way tells its kind and its turn. The ways 0 and 1 lead into leaves.
+        ways = (2 * kinds + 2).astype(np.uint8)
+        ways[len(level.size) :] += 1
+        counts = np.bincount(ways, minlength=2 * len(self._waiting) + 2).tolist()
+        if not any(counts[2:]):
+            return
+        left, right = ways.reshape(2, -1)
+        way_of_row = level.per_row(left) + goes_right.view(np.uint8) * level.per_row(right - left)
+        moved = np.concatenate([(way_of_row == way).nonzero()[0] for way in range(2, len(counts)) if counts[way]])
+        order = ways.argsort(kind="stable")[counts[0] + counts[1] :]
+        others = level._rearranged(size[order], moved)
+        for kind, n_alike in enumerate(map(sum, zip(counts[2::2], counts[3::2]))):
+            if n_alike:
+                alike, others = others.parted(n_alike)
+                self._queue(kind, children.only(order[:n_alike]), alike, copied=not self._is_large(level))
+                order = order[n_alike:]
+
+    def _by_level(self, n_roots: int, splits: list[np.ndarray], depth: np.ndarray, facts: np.ndarray) -> Trees:
+        """The nodes that splits have made, numbered level by level."""
+        no_cut, table = self._growth.n_bins - 1, np.zeros((4, len(depth)), int)
+        feature, cut, left, right = table
+        cut[:] = no_cut
+        for found in splits:
+            table[:, found[0]] = found[1:]
+        levels = [np.arange(n_roots)]
+        while len(parents := levels[-1].compress(cut[levels[-1]] != no_cut)):
+            levels.append(np.concatenate([left[parents], right[parents]]))
+        order, place = np.concatenate(levels), np.zeros(len(depth), int)
+        place[order] = own = np.arange(len(order))
+        (feature, cut, *children), facts = table.take(order, axis=1), facts.take(order, axis=1)
+        left, right = (np.where(cut == no_cut, own, place[child]) for child in children)
+        return Trees(feature.copy(), cut.copy(), left, right, self._value(facts), self._size(facts), depth[order])
 
     def _bins(self, level: Level, features: np.ndarray) -> np.ndarray:
-        places = level.per_row(features)
+        if self._is_large(level):
+            return self._all_bins.by_feature[features.item()].take(level.row, mode="wrap")
+        places = level.per_row(features * self._copies.shape[1])
         places += level.row
-        return self._cells.take(places)
+        return self._copies.take(places, mode="wrap")
 
-    def _splits(self, level: Level, sums: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _splits(self, level: Level, facts: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each node's best feature, its cut and the sums to the left. If none splits it, the next that does counts."""
         order = (keys >> 54).astype(np.intp)
-        feature, cut, left = self._search(level, sums, self._first_features.take(order, axis=1))
+        feature, cut, left = self._search(level, facts, self._first_features.take(order, axis=1))
         whole = cut == self._growth.n_bins - 1
         if len(self._spare_features) and whole.any():
-            retried = level.only(whole), sums[:, whole], self._spare_features.take(order[whole], axis=1)
+            retried = level.only(whole), facts[:, whole], self._spare_features.take(order[whole], axis=1)
             feature[whole], cut[whole], left[:, whole] = self._search(*retried, any_will_do=True)
         return feature, cut, left
 
     def _search(
-        self, level: Level, sums: np.ndarray, features: np.ndarray, any_will_do: bool = False
+        self, level: Level, facts: np.ndarray, features: np.ndarray, any_will_do: bool = False
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Weigh the cuts of several lines of ``features`` at once, for nodes of one kind."""
+        """Weigh the cuts of several lines of ``features`` at once, for nodes that are alike."""
         n_bins, nodes = self._growth.n_bins, np.arange(len(level.size))
-        n_cuts, is_sorted = np.minimum(level.size, n_bins), level.size[0] <= n_bins
-        starts = n_cuts.cumsum() - n_cuts
-        bins, left = self._sorted(level, features, starts) if is_sorted else (None, self._binned(level, features))
-        left = left.cumsum(axis=-1)
-        left -= np.repeat(sums.cumsum(axis=1) - sums, n_cuts, axis=1)[:, None]
-        gain = self._gains(sums, n_cuts, left)
-        if is_sorted:
+        bins, left, gain = self._weighed(level, facts, features, any_will_do)
+        starts = nodes * n_bins if bins is None else level.starts()
+        if bins is not None:
             gain[:, :-1] *= bins[:, :-1] != bins[:, 1:]
 
         # Positive floats rank like their bit patterns, whose low half can then carry the cut's place.
@@ -412,31 +513,74 @@ class _SummedGrowth:
             best = np.maximum.reduceat(ranks.max(axis=0), starts)
         winner = best & (1 << 32) - 1
         chosen = left.reshape(len(left), -1).take(winner, axis=1)
-        if is_sorted:
-            last, gap_end = bins.take(winner), bins.take(winner + 1, mode="clip") - 1
-        else:
+        if bins is None:
             line, gap_end = np.divmod(winner, n_bins)
             last = (left[0].reshape(-1, n_bins)[line] == chosen[0][:, None]).argmax(axis=1)
+        else:
+            last, gap_end = bins.take(winner), bins.take(winner + 1, mode="clip") - 1
         splits, feature = best >> 32 > 0, features[winner // ranks.shape[1], nodes]
         return splits * feature, np.where(splits, (last + gap_end) // 2, n_bins - 1), chosen
 
-    def _sorted(self, level: Level, features: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _sorted(self, level: Level, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each line of features, the bins of every node's rows in ascending order, and those rows' amounts."""
-        bits, first = (self._growth.n_bins - 1).bit_length(), level.per_row(starts)
+        bits = int(max(self._growth.n_bins, level.size.max()) - 1).bit_length()
+        first = level.per_row(level.starts())
         kind = np.int32 if len(first) << 2 * bits < 2**31 else np.int64
         marks = self._bins(level, features).astype(kind)
         marks <<= bits
         marks += ((first << 2 * bits) + np.arange(len(first)) - first).astype(kind)
         marks.sort(axis=1)
-        return marks >> bits & (1 << bits) - 1, level.amounts.take(first + (marks & (1 << bits) - 1), axis=1)
+        return marks >> bits & (1 << bits) - 1, level.amounts.take(first + (marks & (1 << bits) - 1), 1, mode="wrap")
+
+
+class _SummedGrowth(_SlabGrowth):
+    """Grows trees under a criterion that needs only sums. Packed, those are a node's facts.
+
+    Nodes with no more rows than bins are kept apart from the others, as sorting their rows is cheaper than a histogram.
+    """
+
+    def __init__(self, growth: Growth, bins: Bins, roots: Level):
+        (weight, *responses), totals = roots.amounts, np.add.reduceat(roots.amounts, roots.starts(), axis=1)
+        lines, sums = [weight, 1, *responses], np.insert(totals, _COUNT, roots.size, axis=0)
+        self._packing = packing = Packing(lines, sums.max(axis=1))
+        packed = roots._replace(amounts=packing.words(lines))
+        super().__init__(growth, bins, packed, packing.words(sums), [growth.n_bins])
+        if growth.settings.criterion == "entropy":
+            self._n_log_n = partial(_n_log_n(np.arange(totals[0].max() + 1)).take, mode="clip")
+
+    def _size(self, facts: np.ndarray) -> np.ndarray:
+        return self._packing.line(facts, _COUNT)
+
+    def _value(self, facts: np.ndarray) -> np.ndarray:
+        return self._growth.means(np.array(self._totals(facts)))
+
+    def _may_split(self, nodes: _Nodes, size: np.ndarray) -> np.ndarray:
+        return self._growth.may_split(size, nodes.depth, np.array(self._totals(nodes.facts)))
+
+    def _cost(self, size: np.ndarray) -> np.ndarray:
+        return np.minimum(size, self._growth.n_bins)
+
+    def _children(self, level: Level, facts: np.ndarray, left: np.ndarray, goes_right: np.ndarray) -> np.ndarray:
+        return np.concatenate([left, facts - left], axis=1).reshape(len(facts), 2, -1)
+
+    def _weighed(
+        self, level: Level, facts: np.ndarray, features: np.ndarray, any_will_do: bool
+    ) -> tuple[np.ndarray | None, np.ndarray, np.ndarray]:
+        n_cuts, is_small = self._cost(level.size), level.size[0] <= self._growth.n_bins
+        bins, left = self._sorted(level, features) if is_small else (None, self._binned(level, features))
+        left[..., n_cuts[:-1].cumsum()] -= facts[:, None, :-1]
+        return bins, left.cumsum(axis=-1, out=left), self._gains(facts, n_cuts, left)
+
+    def _totals(self, sums: np.ndarray) -> list[np.ndarray]:
+        return self._packing.lines(sums, without=_COUNT)
 
     def _binned(self, level: Level, features: np.ndarray) -> np.ndarray:
         """For each line of features, the amounts in every bin of every node."""
         n_nodes, n_bins = len(level.size), self._growth.n_bins
         histograms = np.zeros((len(level.amounts), len(features), n_nodes * n_bins), np.int64)
-        first = level.per_row(np.arange(n_nodes) * n_bins)
+        first = level.per_row(np.arange(0, n_nodes * n_bins, n_bins, np.min_scalar_type(n_nodes * n_bins)))
         for line, feature in enumerate(features):
-            cell_of_row = first + self._bins(level, feature)
+            cell_of_row = (first + self._bins(level, feature)).astype(np.intp)
             for histogram, amount in zip(histograms[:, line], level.amounts):
                 np.add.at(histogram, cell_of_row, amount)
         return histograms
@@ -462,7 +606,7 @@ class TreeGrower:
         self._targets = targets[ascending].T.astype(float)
         self._edges = np.stack([_bin_edges(column, n_bins) for column in x.T])
         bins = np.column_stack([np.searchsorted(*pair) for pair in zip(self._edges, x[ascending].T)])
-        self._bins = bins.astype(np.min_scalar_type(n_bins))
+        self._bins = Bins.of(bins.astype(np.min_scalar_type(n_bins)))
 
     def grow(self, settings: ForestSettings, n_trees: int, rng: np.random.Generator) -> Trees:
         """A batch of ``n_trees`` trees."""
@@ -479,14 +623,24 @@ class TreeGrower:
         return trees._replace(threshold=self._edges[trees.feature, trees.threshold])
 
 
+def transposed(x: np.ndarray) -> np.ndarray:
+    """The columns of a matrix as contiguous lines, copied in runs of rows that stay in the processor's cache."""
+    if x.T.flags.c_contiguous:
+        return x.T
+    lines, step = np.empty(x.T.shape, x.dtype), _SLAB // x.shape[1] + 1
+    for first in range(0, len(x), step):
+        lines[:, first : first + step] = x[first : first + step].T
+    return lines
+
+
 def child_keys(keys: np.ndarray) -> np.ndarray:
     """The keys of all left children, then of all right children."""
     return scramble(np.concatenate([keys + 1, keys + 2]))
 
 
-def _bins_of(bins: np.ndarray, level: Level, feature: np.ndarray) -> np.ndarray:
+def _bins_of(bins: Bins, level: Level, feature: np.ndarray) -> np.ndarray:
     """Each row's bin in its node's ``feature``."""
-    return bins.take(level.row * bins.shape[1] + level.per_row(feature))
+    return bins.by_row.take(level.row * len(bins.by_feature) + level.per_row(feature))
 
 
 def _deviations_removed(level: Level, cell_of_row: np.ndarray, cells: np.ndarray, node: np.ndarray) -> np.ndarray:

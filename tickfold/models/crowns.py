@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 
 from tickfold.kernels.hashing import scramble
-from tickfold.kernels.trees import Growth, Level, Trees, child_keys
+from tickfold.kernels.trees import Bins, Growth, Level, Trees, child_keys, transposed
 from tickfold.models.binning import Binning
 from tickfold.models.forest_grid import Pruning
 
@@ -123,7 +123,7 @@ class Crown(NamedTuple):
             return
         while not on_the_way[above].all():
             on_the_way[above], above = True, parent[above]
-        columns, every_row = np.ascontiguousarray(x.T), np.arange(len(x))
+        columns, every_row = transposed(x), np.arange(len(x))
         waiting = [(root, every_row) for root in np.flatnonzero(on_the_way & (trees.depth == 0))[::-1]]
         while waiting:
             node, rows = waiting.pop()
@@ -153,11 +153,11 @@ class Crown(NamedTuple):
             yield np.repeat(nodes, size).take(drawn), row.take(drawn), weights.take(drawn).astype(np.int64)
 
     def branches(
-        self, region: int, growth: Growth, binning: Binning, x: np.ndarray, rows: np.ndarray
+        self, region: int, growth: Growth, binning: Binning, x: np.ndarray | Bins, rows: np.ndarray
     ) -> Iterator[Branches]:
         """Grow the buds of a region from its packed ``rows``, which ascend by label, and their bins ``x``."""
-        x, targets = np.ascontiguousarray(x), binning.targets(rows["label"])
-        for nodes, row, weight in self.arrivals(x, self.region == region, bootstrap_draws(growth, rows)):
+        x, targets = Bins.of(x), binning.targets(rows["label"])
+        for nodes, row, weight in self.arrivals(x.by_feature.T, self.region == region, bootstrap_draws(growth, rows)):
             order = np.argsort(nodes, kind="stable")
             starts = np.flatnonzero(np.diff(nodes[order], prepend=-1))
             buds, row = nodes[order[starts]], row[order]
