@@ -75,3 +75,25 @@ def test_small_nodes_are_finished_before_the_next_large_one_is_begun(monkeypatch
     monkeypatch.setattr(kernel._SummedGrowth, "_splits", lambda *own: sizes.append(own[1].size.max()) or splits(*own))
     noisy_table(ForestSettings(bootstrap=False)).grown_whole()
     assert sizes[0] == 4000 and min(sizes[: sizes.index(4000, 1)]) <= 8
+
+
+@pytest.mark.parametrize("labels", ["spread", "rounded", "mostly_equal", "clustered"])
+@pytest.mark.parametrize("options", [{}, {"min_leaf": 5}, {"max_features": "all", "bootstrap": False, "max_depth": 9}])
+@pytest.mark.parametrize("n_bins, slab", [(2, 2**16), (64, 2**16), (300, 3000)])
+def test_bounded_gains_give_the_trees_of_all_medians_without_finding_those(monkeypatch, labels, options, n_bins, slab):
+    rng = np.random.default_rng(n_bins)
+    x = (rng.normal(size=(2500, 6)) * [500, 20, 1, 1, 0, 0]).round()
+    values = x[:, 0] / 500 + x[:, 2] + rng.standard_cauchy(2500)
+    values = {
+        "spread": values,
+        "rounded": values.round(),
+        "mostly_equal": np.where(rng.random(2500) < 0.4, 0.1, values),
+        "clustered": values.round() + 1e-7 * rng.normal(size=2500),
+    }[labels]
+    grower, settings = TreeGrower(x, values[:, None], n_bins), ForestSettings("absolute_error", **options)
+    with monkeypatch.context() as patch:
+        patch.setattr(kernel, "_SLAB", slab)
+        patch.delattr(kernel, "_deviations_removed")
+        found = grower.grow(settings, 2, np.random.default_rng(0))
+    monkeypatch.setattr(Growth, "grow", Growth.grow_from_rows)
+    np.testing.assert_equal(found, grower.grow(settings, 2, np.random.default_rng(0)))
