@@ -97,3 +97,16 @@ def test_bounded_gains_give_the_trees_of_all_medians_without_finding_those(monke
         found = grower.grow(settings, 2, np.random.default_rng(0))
     monkeypatch.setattr(Growth, "grow", Growth.grow_from_rows)
     np.testing.assert_equal(found, grower.grow(settings, 2, np.random.default_rng(0)))
+
+
+def test_a_crown_votes_without_following_rows_into_its_buds(monkeypatch):
+    table = noisy_table(ForestSettings(max_depth=4))
+    trees, x = table.grown_whole(), np.ascontiguousarray(table.rows["bins"])
+    numbers, leaves = np.arange(len(trees.size)), trees.leaves(x)
+    is_bud = trees.is_leaf() & (numbers % 5 > 0)
+    trees = trees._replace(value=trees.value * ~is_bud[:, None])
+    crown = crowns.Crown(trees, numbers, trees.pruned(0, 2), np.where(is_bud, crowns.BUD, crowns.SETTLED), is_bud - 1)
+    followed, by_node = [], crowns.Crown._rows_by_node
+    monkeypatch.setattr(crowns.Crown, "_rows_by_node", lambda *own: followed.extend(by_node(*own)) or followed)
+    np.testing.assert_array_equal(crown.own_votes(x, [(None, 2)])[:, 0], trees.value[leaves].sum(axis=0))
+    assert 0 < sum(len(rows) for _, rows in followed) <= np.count_nonzero(~is_bud[leaves])

@@ -33,6 +33,8 @@ _SLAB = 2**16
 _ROW_COST = 2
 # Under absolute error, the sizes that part nodes whose labels are all tried as medians, and those with brackets.
 _TRIED_SIZES, _BRACKETED_SIZES = (8, 14, 22, 32), (64, 256, 2048)
+# Rows go down so many levels before those that have reached a leaf are set aside.
+_STRIDE = 4
 # The line of packed amounts that counts distinct rows. The weight lies before it and the responses after it.
 _COUNT = 1
 
@@ -102,13 +104,16 @@ class Trees(NamedTuple):
     def descend(self, x: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """The leaf that each of some ``rows`` of ``x`` reaches from its node."""
         children, branches = np.column_stack([self.left, self.right]).ravel(), ~self.is_leaf()
-        cells, row_start, reached = x.ravel(), rows * x.shape[1], nodes.copy()
-        moving = np.flatnonzero(branches[reached])
-        while len(moving):
-            node = reached[moving]
-            goes_right = cells[row_start[moving] + self.feature[node]] > self.threshold[node]
-            reached[moving] = onward = children[2 * node + goes_right]
-            moving = moving[np.flatnonzero(branches[onward])]
+        cells, reached, step = x.ravel(), nodes.copy(), _SLAB // 4
+        for first in range(0, len(nodes), step):
+            node = nodes[first : first + step]
+            moving, row_start = np.arange(first, first + len(node)), rows[first : first + step] * x.shape[1]
+            while len(onward := branches.take(node).nonzero()[0]):
+                moving, row_start, node = moving.take(onward), row_start.take(onward), node.take(onward)
+                for _ in range(_STRIDE):
+                    goes_right = cells.take(row_start + self.feature.take(node)) > self.threshold.take(node)
+                    node = children.take(node + node + goes_right)
+                reached[moving] = node
         return reached
 
     def pruned(self, max_depth: int | None, min_split: int) -> np.ndarray:

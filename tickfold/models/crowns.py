@@ -168,18 +168,24 @@ class Crown(NamedTuple):
     def own_votes(self, x: np.ndarray, prunings: Sequence[Pruning]) -> np.ndarray:
         """By row, pruning and target, the summed values of the nodes at which rows stop within the crown."""
         values = np.stack([self.trees.value[self.trees.pruned(*pruning)] for pruning in prunings], axis=1)
-        return sum(values[self.trees.leaves(x, root[None])[0]] for root in np.unique(self.root))
+        votes = np.zeros((len(x), *values.shape[1:]))
+        for node, rows in self._rows_by_node(x, values.any(axis=(1, 2))):
+            votes[rows] += values[node]
+        return votes
 
     def branch_votes(self, grown: Iterable[Branches], x: np.ndarray, prunings: Sequence[Pruning]) -> np.ndarray:
         """By row, pruning and target, the summed values of the nodes at which rows stop in some branches."""
         votes = np.zeros((len(prunings), self.trees.value.shape[1], len(x)))
-        stops, by_feature = [self.trees.pruned(*pruning) for pruning in prunings], np.asfortranarray(x)
+        stops, by_feature = [self.trees.pruned(*pruning) for pruning in prunings], transposed(x).T
         for buds, trees in grown:
             for nodes, row, _ in self.arrivals(by_feature, np.isin(np.arange(len(self.keys)), buds)):
                 leaves = trees.descend(x, row, np.searchsorted(buds, nodes))
                 for sums, reached, stop in zip(votes, trees.stops(leaves, prunings), stops):
-                    values = trees.value.take(reached, axis=0).T * (stop[nodes] == nodes)
-                    sums += [np.bincount(row, line, len(x)) for line in values]
+                    values = trees.value.take(reached, axis=0).T
+                    if (stop[buds] != buds).any():
+                        values = values * (stop[nodes] == nodes)
+                    for total, line in zip(sums, values):
+                        np.add.at(total, row, line)
         return votes.transpose(2, 0, 1)
 
 
