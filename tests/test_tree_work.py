@@ -8,6 +8,7 @@ from tickfold.kernels import trees as kernel
 from tickfold.kernels.packing import Packing
 from tickfold.kernels.trees import ForestSettings, Growth, Level, TreeGrower, Trees
 from tickfold.models import crowns
+from tickfold.models.stands import Stand, Wave
 
 
 def noisy_table(settings):
@@ -110,3 +111,19 @@ def test_a_crown_votes_without_following_rows_into_its_buds(monkeypatch):
     monkeypatch.setattr(crowns.Crown, "_rows_by_node", lambda *own: followed.extend(by_node(*own)) or followed)
     np.testing.assert_array_equal(crown.own_votes(x, [(None, 2)])[:, 0], trees.value[leaves].sum(axis=0))
     assert 0 < sum(len(rows) for _, rows in followed) <= np.count_nonzero(~is_bud[leaves])
+
+
+def test_a_stand_prepares_its_rows_once_for_all_recipes_and_sends_each_to_a_region_once(monkeypatch):
+    table = noisy_table(ForestSettings(max_depth=3, bootstrap=False))
+    trees, rows = table.grown_whole(), table.rows
+    rows["fold"], numbers = np.arange(len(rows)) % 3, np.arange(len(trees.size))
+    state, regions = np.where(trees.is_leaf(), crowns.BUD, crowns.SETTLED), np.where(trees.is_leaf(), numbers % 5, -1)
+    crown = crowns.Crown(trees, numbers.astype(np.uint64), trees.pruned(0, 2), state, regions)
+    wave = Wave(table.binning, None, [table.growth] * 6, [Stand(0, 0, np.zeros(4, np.uint8), [crown] * 6)])
+    prepared, bins = [], Stand.bins
+    monkeypatch.setattr(Stand, "bins", lambda stand, own: prepared.append(len(own)) or bins(stand, own))
+    sent = [pair for keys, row in wave._destinations(rows, voting=True) for pair in zip(keys, row)]
+
+    keys = 2 * regions[trees.leaves(np.ascontiguousarray(rows["bins"]))] + (rows["fold"] == 0)
+    assert sorted(sent) == sorted({(key, row) for line in keys for row, key in enumerate(line)})
+    assert sum(prepared) == len(rows)
