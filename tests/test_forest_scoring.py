@@ -1,5 +1,8 @@
 """A forest scores a table far larger than the one it learnt from without sending it all through one task."""
 
+import gc
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +11,7 @@ from tests.running import task_limits
 from tests.test_whole_table_models import dataset
 from tickfold.models.forest import ForestSearch
 from tickfold.models.saved import SavedModel
+from tickfold.models.serial import from_bytes, to_bytes
 from tickfold.models.stands import Wave
 from tickfold.runtime import core_count
 from tickfold.sources.labelled import LabelledTable
@@ -66,3 +70,26 @@ def test_no_rows_give_no_scores(spark):
     assert model.score(rows).collect() == []
     with task_limits(spark, broadcastBytes=0):
         assert model.score(rows).collect() == []
+
+
+def test_no_task_holds_all_branches_of_a_region_with_many_trees(spark, monkeypatch, lanes):
+    monkeypatch.setattr("tickfold.models.stands.core_count", lambda _: 1)
+    monkeypatch.setattr("tickfold.models.crowns._ROWS_TOGETHER", 1)
+    model, rows = ForestSearch(dataset(spark, False), {"n_trees": [24]}).fitted(), new_rows(spark, 2000)
+    n_bytes, in_place = model.parts.agg(F.sum(F.length("bundle"))).first()[0], sorted(model.score(rows).collect())
+    with task_limits(spark, broadcastBytes=0, regionBytes=n_bytes // 8):
+        assert sorted(model.score(rows).collect()) == in_place
+    ((regions, sizes),) = lanes
+    assert set(regions) == {0} and max(sizes.values()) < n_bytes / 2
+
+
+def test_stored_and_loaded_branches_are_freed_without_a_garbage_collection():
+    from_bytes(to_bytes([np.ones(1)]), ())
+    gc.disable()
+    tracemalloc.start()
+    try:
+        assert all(from_bytes(to_bytes([np.ones(2**17)]), ())[0].all() for _ in range(20))
+        assert tracemalloc.get_traced_memory()[0] < 2**20
+    finally:
+        tracemalloc.stop()
+        gc.enable()

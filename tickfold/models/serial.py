@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import is_dataclass
 from typing import Any
 
@@ -14,34 +14,35 @@ import numpy as np
 def to_bytes(value: Any) -> bytes:
     """An archive of nested named tuples, dataclasses, sequences, arrays and plain values."""
     arrays = {}
-
-    def described(part: Any) -> Any:
-        if isinstance(part, np.ndarray):
-            arrays[name := f"array{len(arrays)}"] = part
-            return {"array": name}
-        if is_dataclass(part) or hasattr(part, "_asdict"):
-            fields = vars(part) if is_dataclass(part) else part._asdict()
-            return {"type": type(part).__name__, "fields": {name: described(field) for name, field in fields.items()}}
-        if isinstance(part, (list, tuple)):
-            return list(map(described, part))
-        return part.item() if isinstance(part, np.generic) else part
-
-    structure, archive = json.dumps(described(value)), io.BytesIO()
+    structure, archive = json.dumps(_described(value, arrays)), io.BytesIO()
     np.savez(archive, structure=np.frombuffer(structure.encode(), np.uint8), **arrays)
     return archive.getvalue()
 
 
 def from_bytes(stored: bytes, types: Iterable[type]) -> Any:
     """The value of an archive that uses only the given ``types``. Sequences come back as tuples."""
-    archive, known = np.load(io.BytesIO(stored)), {kind.__name__: kind for kind in types}
-
-    def rebuilt(part: Any) -> Any:
-        if isinstance(part, list):
-            return tuple(map(rebuilt, part))
-        if not isinstance(part, dict):
-            return part
-        if "array" in part:
-            return archive[part["array"]]
-        return known[part["type"]](**{name: rebuilt(field) for name, field in part["fields"].items()})
-
-    return rebuilt(json.loads(archive["structure"].tobytes()))
+    with np.load(io.BytesIO(stored)) as archive:
+        return _rebuilt(json.loads(archive["structure"].tobytes()), archive, {kind.__name__: kind for kind in types})
+
+
+# A closure that called itself would be a reference cycle, and hold every array until the next garbage collection.
+def _described(part: Any, arrays: dict[str, np.ndarray]) -> Any:
+    if isinstance(part, np.ndarray):
+        arrays[name := f"array{len(arrays)}"] = part
+        return {"array": name}
+    if is_dataclass(part) or hasattr(part, "_asdict"):
+        fields = vars(part) if is_dataclass(part) else part._asdict()
+        return {"type": type(part).__name__, "fields": {name: _described(own, arrays) for name, own in fields.items()}}
+    if isinstance(part, (list, tuple)):
+        return [_described(item, arrays) for item in part]
+    return part.item() if isinstance(part, np.generic) else part
+
+
+def _rebuilt(part: Any, arrays: Mapping[str, np.ndarray], known: Mapping[str, type]) -> Any:
+    if isinstance(part, list):
+        return tuple(_rebuilt(item, arrays, known) for item in part)
+    if not isinstance(part, dict):
+        return part
+    if "array" in part:
+        return arrays[part["array"]]
+    return known[part["type"]](**{name: _rebuilt(field, arrays, known) for name, field in part["fields"].items()})

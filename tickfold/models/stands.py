@@ -124,30 +124,32 @@ class Wave:
     def in_lanes(self, bundles: DataFrame) -> tuple[DataFrame, np.ndarray]:
         """Stored branches and the rows to score, keyed by lane instead of region, and the region of each lane.
 
-        A region with more than a task's share of the rows deals them over several lanes, each with a copy of
-        its branches. A lane's rows outweigh that copy, so the copies at most double the shuffle.
+        A region deals its branches over shelves of bounded size, and its rows over parts of at most a task's
+        share. It has a lane for each pair of shelf and part, so no task holds more as the forest grows.
         """
-        spark, key = bundles.sparkSession, F.col("key")
+        spark, key, region_bytes = bundles.sparkSession, F.col("key"), task_limit(bundles.sparkSession, "regionBytes")
         sizes = Group(bundles.groupBy("key").agg(F.sum(F.length("bundle")).alias("size")).toArrow())
         branches, rows = np.bincount(sizes["key"], sizes["size"], 2 * self.n_regions).reshape(-1, 2).T
-        share = max(rows.sum() / task_count(spark, _TASKS_PER_CORE), task_limit(spark, "regionBytes"))
-        n_lanes = np.ceil(rows / np.maximum(branches, share)).clip(1).astype(int)
-        lanes = zip(range(self.n_regions), n_lanes.cumsum() - n_lanes, n_lanes)
-        lanes = local_table(spark, lanes, "region bigint, first bigint, n_lanes bigint")
+        share = max(rows.sum() / task_count(spark, _TASKS_PER_CORE), region_bytes)
+        n_shelves, n_parts = np.ceil([branches / region_bytes, rows / share]).clip(1).astype(int)
+        n_lanes = n_shelves * n_parts
+        lanes = zip(range(self.n_regions), n_lanes.cumsum() - n_lanes, n_shelves, n_parts)
+        lanes = local_table(spark, lanes, "region bigint, first bigint, n_shelves bigint, n_parts bigint")
 
-        every, one = F.sequence(F.lit(0), F.col("n_lanes") - 1), F.array(F.pmod(F.xxhash64("bundle"), "n_lanes"))
+        n_own, n_copies = (F.expr(f"if(key % 2 = {odd}, n_shelves, n_parts)") for odd in (0, 1))
         # There are fewer regions than nodes in the wave, which is itself sized to be broadcast.
         dealt = bundles.withColumn("region", F.shiftright(key, 1)).join(F.broadcast(lanes), "region")
-        dealt = dealt.withColumn("lane", F.explode(F.when(key % 2 == 0, every).otherwise(one)))
-        keyed = dealt.select((2 * (F.col("first") + F.col("lane")) + key % 2).alias("key"), "bundle")
-        return keyed, np.repeat(np.arange(self.n_regions), n_lanes)
+        dealt = dealt.withColumn("own", F.pmod(F.xxhash64("bundle"), n_own))
+        dealt = dealt.withColumn("copy", F.explode(F.sequence(F.lit(0), n_copies - 1)))
+        lane = F.expr("first + if(key % 2 = 0, own * n_parts + copy, copy * n_parts + own)")
+        return dealt.select((2 * lane + key % 2).alias("key"), "bundle"), np.repeat(np.arange(self.n_regions), n_lanes)
 
     def map_regions(
         self, bundles: DataFrame, compute: Callable[..., Iterator[pa.RecordBatch]], divisible: bool = False
     ) -> DataFrame:
         """What ``compute`` makes of the wave, a region, its even key's bundles and helpings of its odd key's rows.
 
-        If the work is ``divisible``, several tasks share the rows of a busy region.
+        If the work is ``divisible``, several tasks share the branches and the rows of a busy region.
         """
         spark = bundles.sparkSession
         bundles, regions = self.in_lanes(bundles) if divisible else (bundles, np.arange(self.n_regions))
