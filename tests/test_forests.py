@@ -143,3 +143,11 @@ def test_without_a_sample_buds_count_as_disjoint():
     assert deal_buds(buds, 10_000, 0.1, 800, 1).tolist() == [0, 1] * 4
     assert deal_buds(buds, 10_000, 0.0, 800, 1).tolist() == [0, 2, 0, 2, 1, 3, 1, 3]
     assert len(set(deal_buds(buds, 800, 0.0, 800, 4))) == 4
+
+
+def test_a_long_search_gives_every_core_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr("tickfold.models.stands.core_count", lambda _: 2)
+    search = ForestSearch(dataset(spark, classifies=True), {"n_trees": [100]})
+    with task_limits(spark, regionBytes=search.data.n_training_rows * search._binning.layout.itemsize):
+        (wave,) = search._waves(search._forests, range(search.data.n_folds))
+    assert wave.n_regions == 6
