@@ -119,3 +119,17 @@ def test_extending_a_schedule_moves_only_the_dates_of_new_windows(panel):
     added, whole = (optimal_weights(own, [Objective()], estimation) for own in (resumed, narrow))
     assert shuffled(added) < SERIES_BYTES / 2
     assert_same_rows(collect(added), collect(whole.where(F.col("rebalance_ts") > solved_until)))
+
+
+def test_widely_held_histories_are_broadcast_although_not_all_can_be(spark, panel):
+    members = [(own, f"S{n}") for own in range(40) for n in (0, 1, 2, 3, 4 + own % 8)] + [(40, "S0"), (40, "unknown")]
+    members = materialize(local_table(spark, members, "portfolio_id bigint, symbol string"))
+
+    def lined_up(limit):
+        with task_limits(spark, broadcastBytes=limit):
+            own = Panel.line_up(members, panel.histories, panel.keys, shared=False)
+            return shuffled(own.series), collect(own.rows("ret"))
+
+    (n_bytes, found), (all_bytes, expected) = lined_up(40 * len(DAYS)), lined_up(0)
+    assert n_bytes < all_bytes / 2
+    assert_same_rows(found, expected, rtol=0, atol=0)

@@ -41,6 +41,7 @@ class Panel:
         history_bytes: The measured size of ``histories``.
         series_bytes: The size of all members' series, which decides how many tasks share them.
         at_hand: The arrays of the groups that fit in one block, once they have been :meth:`gathered`.
+        popular: If the histories are too many to broadcast, as many of the most widely held as can be.
     """
 
     keys: tuple[str, ...]
@@ -52,6 +53,7 @@ class Panel:
     history_bytes: int
     series_bytes: int = 0
     at_hand: tuple[DataFrame, ...] = ()
+    popular: DataFrame | None = None
 
     @classmethod
     def line_up(
@@ -59,7 +61,8 @@ class Panel:
     ) -> Panel:
         """Each group on the dates on which all its members have a return or, unless ``shared``, any has a value."""
         calendars = group_calendars(members, histories, keys, shared)
-        return cls.on_calendars(members, histories, keys, calendars, block_size).with_min_dates(int(shared))
+        panel = cls.on_calendars(members, histories, keys, calendars, block_size).with_min_dates(int(shared))
+        return panel if panel._broadcasts() else replace(panel, popular=_most_held(members, histories))
 
     @classmethod
     def on_calendars(
@@ -105,9 +108,9 @@ class Panel:
         """Members with their group's ``n_members`` and ``dates``, and arrays such as ``ret`` with a value per date.
 
         Each of the :meth:`parts` comes partitioned, so grouping it by :attr:`blocks` costs no further shuffle.
-        Histories that measure little enough are broadcast to the blocks. Otherwise a salted join
-        fetches them, as nearly every portfolio asks for the same benchmark, and only the stretch
-        that a group's calendar spans travels on to its block.
+        Histories that measure little enough are broadcast to the blocks. Otherwise only the
+        :attr:`popular` ones are. A salted join fetches the others, and just the stretch that a
+        group's calendar spans travels on to its block.
         """
         if self.at_hand:
             return self._series_at_hand()
@@ -121,9 +124,10 @@ class Panel:
             held = dealt.repartition(*by_block).join(F.broadcast(self.histories), "symbol", "left")
         else:
             spans = self.dated.selectExpr(*self.keys, "array_min(dates) AS _first", "array_max(dates) AS _last")
-            held = fan_out_join(dealt.join(spans, list(self.keys)), self.histories, ["symbol"], self.keys, "left")
+            rare = self.histories if self.popular is None else self.histories.join(self.popular, "symbol", "left_anti")
+            held = fan_out_join(dealt.join(spans, list(self.keys)), rare, ["symbol"], self.keys, "left")
             held = cropped(held, packed_values(self.histories), "_first", "_last")
-            held = held.drop("_first", "_last").repartition(*by_block)
+            held = self._with_popular(held.drop("_first", "_last").repartition(*by_block))
         picked = {value: on_dates(value) for value in packed_values(self.histories)}
         return held.join(calendars, self.blocks).withColumns(picked).drop("first_ts")
 
@@ -205,7 +209,7 @@ class Panel:
 
     def wide(self) -> Panel:
         """The groups that take several blocks."""
-        return replace(self, calendars=self.calendars.where(F.col("n_blocks") > 1), at_hand=())
+        return replace(self, calendars=self.calendars.where(F.col("n_blocks") > 1), at_hand=(), popular=None)
 
     def count_wide_blocks(self) -> int:
         """The number of blocks in all groups that take several and have series."""
@@ -220,6 +224,14 @@ class Panel:
     def _broadcasts(self) -> bool:
         return self.history_bytes <= task_limit(self.members.sparkSession, "broadcastBytes")
 
+    def _with_popular(self, held: DataFrame) -> DataFrame:
+        if self.popular is None:
+            return held
+        names = self.popular.drop("symbol").columns
+        popular = F.broadcast(self.popular.select("symbol", F.struct(names).alias("_popular")))
+        filled = {name: F.coalesce(name, F.col("_popular")[name]) for name in names}
+        return held.join(popular, "symbol", "left").withColumns(filled).drop("_popular")
+
     def _series_at_hand(self) -> DataFrame:
         if self.max_blocks > 1:
             return self.narrow().series.withColumn("block", F.lit(0)).unionByName(self.wide().series)
@@ -251,6 +263,23 @@ def date_matrix(members: Group, value: str = "ret") -> np.ndarray:
     return members[value].T
 
 
+def _most_held(members: DataFrame, histories: DataFrame) -> DataFrame | None:
+    """The histories with the most holders that together fit in a broadcast, or None if there are none.
+
+    Only the bytes for each number of holders are collected, and n members make at most sqrt(2n) such numbers.
+    """
+    holders = members.groupBy("symbol").count()
+    sizes = histories.select("symbol", history_size(histories).alias("bytes")).join(holders, "symbol")
+    room, fewest = task_limit(members.sparkSession, "broadcastBytes"), None
+    for n_holders, n_bytes in sorted(sizes.groupBy("count").sum("bytes").collect(), reverse=True):
+        if n_holders == 1 or n_bytes > room:
+            break
+        room, fewest = room - n_bytes, n_holders
+    if fewest is None:
+        return None
+    return materialize(histories.join(F.broadcast(sizes.where(F.col("count") >= fewest)), "symbol", "left_semi"))
+
+
 def _stored_inputs(members: DataFrame, bars: DataFrame, values: Sequence[str]) -> list[DataFrame]:
     """The members and the packed histories of their symbols, so that the bars are scanned only once."""
     held = with_returns(bars).join(members.select("symbol").distinct(), "symbol", "left_semi")
