@@ -282,5 +282,6 @@ def _most_held(members: DataFrame, histories: DataFrame) -> DataFrame | None:
 
 def _stored_inputs(members: DataFrame, bars: DataFrame, values: Sequence[str]) -> list[DataFrame]:
     """The members and the packed histories of their symbols, so that the bars are scanned only once."""
-    held = with_returns(bars).join(members.select("symbol").distinct(), "symbol", "left_semi")
-    return concurrently(members.sparkSession, materialize, [members, pack_histories(held, values)])
+    # Spark moves this join down to the scan if it can broadcast the symbols. Otherwise it would shuffle every bar.
+    held = pack_histories(with_returns(bars), values).join(members.select("symbol").distinct(), "symbol", "left_semi")
+    return concurrently(members.sparkSession, materialize, [members, held])

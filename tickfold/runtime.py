@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 # The most that one task is given. The Spark setting ``spark.tickfold.<name>`` overrides each.
 TASK_LIMITS = {
     "broadcastBytes": 64 * 2**20,
+    "barsPerTask": 1_000_000,
     "requestsPerLane": 2000,
     "membersPerBlock": 512,
     "symbolsPerTile": 4096,

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickfold.functions.columns import finite, positive
+from tickfold.runtime import core_count, task_limit
 from tickfold.sources.tables import read_table
 
 # Trailing periods end on this day unless a job is given another.
@@ -19,6 +21,9 @@ BAR_KEY = ("symbol", "ts")
 PRICE_COLUMNS = ("open_price", "high_price", "low_price", "close_price", "volume")
 BAR_COLUMNS = (*PRICE_COLUMNS, "dividends", "stock_splits")
 
+# A symbol is crowded if its fetches fill this share of a task. Up to so many of them are named in a scan's filter.
+_CROWDED_SHARE, _MAX_CROWDED = 0.1, 200
+
 
 def within_period(rows: DataFrame, period: str = "max", as_of: date | None = None) -> DataFrame:
     """Rows of the trailing ``period`` ('6mo', '1y', '5y' and so on, or 'max') up to ``as_of``."""
@@ -52,6 +57,13 @@ def latest_fetches(raw: DataFrame) -> DataFrame:
     return raw.groupBy("symbol", "ts").agg(*map(latest, BAR_COLUMNS), F.max("fetched_at").alias("fetched_at"))
 
 
+def bar_tasks(bars: DataFrame) -> int:
+    """Count stored bars, and tell how many tasks should share them: one, or else whole waves of the cores."""
+    spark = bars.sparkSession
+    n_tasks, cores = math.ceil(bars.count() / task_limit(spark, "barsPerTask")), core_count(spark)
+    return cores * math.ceil(n_tasks / cores) if n_tasks > 1 else 1
+
+
 def is_usable() -> Column:
     """Whether a bar's close is finite and positive."""
     return positive("close_price").isNotNull()
@@ -71,9 +83,14 @@ def read_fetches(
     start: date | None = None,
     symbols: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The latest fetch of every bar asked for, usable or not. All filters reach the scan."""
+    """The latest fetch of every bar asked for, usable or not. All filters reach the scan.
+
+    More bars than one task should hold come partitioned and sorted by symbol, so windows need no further shuffle.
+    """
     raw = since(within_period(read_table(spark, data_dir, "daily_bars"), period, as_of), start)
-    return latest_fetches(raw if symbols is None else raw.where(F.col("symbol").isin(list(symbols))))
+    raw = raw if symbols is None else raw.where(F.col("symbol").isin(list(symbols)))
+    n_tasks = bar_tasks(raw)
+    return latest_fetches(raw) if n_tasks == 1 else _latest_in_order(_thinned(raw).repartition(n_tasks, "symbol"))
 
 
 def read_bars(
@@ -86,3 +103,27 @@ def read_bars(
 ) -> DataFrame:
     """The usable bars. An older fetch never stands in for a spoiled latest one."""
     return read_fetches(spark, data_dir, period, as_of, start, symbols).where(is_usable())
+
+
+def _thinned(raw: DataFrame) -> DataFrame:
+    """The fetches, but only the latest ones of symbols that have been fetched often enough to swamp a task."""
+    most = _CROWDED_SHARE * task_limit(raw.sparkSession, "barsPerTask")
+    crowded = [symbol for symbol, _ in raw.groupBy("symbol").count().where(F.col("count") > most).take(_MAX_CROWDED)]
+    if not crowded:
+        return raw
+    if len(crowded) == _MAX_CROWDED or None in crowded:
+        return latest_fetches(raw)
+    is_crowded = F.col("symbol").isin(crowded)
+    return raw.where(~is_crowded | F.col("symbol").isNull()).unionByName(latest_fetches(raw.where(is_crowded)))
+
+
+def _latest_in_order(raw: DataFrame) -> DataFrame:
+    """The :func:`latest_fetches`, found along each symbol's sorted rows instead of in a hash table of all bars."""
+    in_order, ts = Window.partitionBy("symbol").orderBy("ts", "fetched_at"), F.col("ts")
+    superseded = F.when(ts.isNull(), F.lead(ts.isNull()).over(in_order)).otherwise(F.lead(ts).over(in_order) == ts)
+    latest = raw.withColumn("_superseded", superseded).where(~F.col("_superseded").eqNullSafe(True))
+
+    def checked(name: str) -> Column:
+        return F.when(F.col("fetched_at").isNotNull(), F.col(name) if name == "volume" else finite(name)).alias(name)
+
+    return latest.select(*BAR_KEY, *map(checked, BAR_COLUMNS), "fetched_at")
