@@ -643,6 +643,158 @@ class _MedianGrowth(_SlabGrowth):
         return None, brackets.n_left()[None], brackets.gains(min_leaf, by_line=any_will_do)
 
 
+class _Front(NamedTuple):
+    """The nodes of a level that look for a split: each one's ``place`` in it, its ``tree``, rows and histograms."""
+
+    place: np.ndarray
+    tree: np.ndarray
+    rows: np.ndarray
+    histograms: np.ndarray
+
+
+class _SiblingGrowth:
+    """Grows many trees with large leaves on the same few rows, under the Gini impurity of two classes.
+
+    A node's rows are a bitmap, which a split divides without moving any. Only the smaller child's rows
+    are counted into histograms, and the larger keeps what is left of its parent's. That spares most of
+    the work where labels are noisy, as splits then tend to peel off a few rows at a time.
+    """
+
+    def __init__(self, growth: Growth, bins: Bins, draws: np.ndarray, labels: np.ndarray):
+        """Each line of ``draws`` says how often one tree drew each row."""
+        (n_features, n_rows), cuts = bins.by_feature.shape, np.arange(growth.n_bins, dtype=bins.by_row.dtype)
+        self._growth, self._bins, self._width = growth, bins, 64 * math.ceil(n_rows / 64)
+        self._cells = bins.by_feature + growth.n_bins * np.arange(n_features)[:, None]
+        self._left_of = self._bitmaps(bins.by_feature[:, None] <= cuts[:, None])
+        # The low half of an amount is a weight, and the high half the part of it that has the label 1.
+        self._amounts = np.zeros((len(draws), self._width), np.int32)
+        self._amounts[:, :n_rows] = draws * (1 + (labels << 16))
+
+    @staticmethod
+    def suits(growth: Growth, targets: np.ndarray) -> bool:
+        """Whether the trees can be grown this way, with nodes large enough to be worth a bitmap and histograms."""
+        settings, (n_targets, n_rows) = growth.settings, targets.shape
+        plain = settings.criterion == "gini" and settings.min_leaf == 1 and n_targets == 1
+        roomy = n_rows < 2**15 and settings.min_split >= growth.n_bins
+        return plain and roomy and bool(((targets == 0) | (targets == 1)).all())
+
+    def trees(self, keys: np.ndarray) -> Trees:
+        """The trees of :meth:`Growth.grow` below roots with these keys."""
+        growth, levels, n_nodes, no_cut = self._growth, [], 0, self._growth.n_bins - 1
+        rows = self._bitmaps(self._amounts > 0)
+        facts = np.array([np.bitwise_count(rows).sum(axis=1, dtype=int), self._amounts.sum(axis=1)])
+        tried = np.flatnonzero(self._may_split(facts, 0))
+        front = _Front(tried, tried, rows[tried], self._root_histograms()[tried])
+        while width := len(keys):
+            feature, cut, tried = np.zeros(width, int), np.full(width, no_cut), front.place
+            feature[tried], cut[tried], left_amount = self._splits(front.histograms, growth.features(keys[tried]))
+            splits, depth = cut != no_cut, len(levels)
+            rank, n_splits = splits.cumsum() - 1, np.count_nonzero(splits)
+            left = n_nodes + np.where(splits, width + rank, np.arange(width))
+            levels.append((feature, cut, left, left + splits * n_splits, *facts, np.full(width, depth)))
+
+            left_rows, of_left = front.rows & self._left_of[feature[tried], cut[tried]], np.zeros_like(facts)
+            of_left[:, tried] = np.bitwise_count(left_rows).sum(axis=1, dtype=int), left_amount
+            facts = np.hstack([of_left[:, splits], (facts - of_left)[:, splits]])
+            keys, n_nodes, parents = child_keys(keys[splits]), n_nodes + width, np.flatnonzero(splits[tried])
+            children = rank[tried[parents]] + np.array([[0], [n_splits]])
+            front = self._below(front, parents, left_rows, children, facts[0], self._may_split(facts, depth + 1))
+        *branches, size, amount, depth = map(np.concatenate, zip(*levels))
+        return Trees(*branches, growth.means(np.array(self._halves(amount))), size, depth)
+
+    def _below(
+        self,
+        front: _Front,
+        parents: np.ndarray,
+        left_rows: np.ndarray,
+        children: np.ndarray,
+        size: np.ndarray,
+        goes_on: np.ndarray,
+    ) -> _Front:
+        """The next front: those of the left and right ``children`` of some ``parents`` in this one that go on."""
+        turned = size[children[0]] > size[children[1]]
+        smaller, larger = np.where(turned, children[::-1], children)
+        # First come the pairs of which only the larger child goes on, then both, then only the smaller.
+        kind = np.array([3, 2, 0, 1], np.uint8)[2 * goes_on[larger] + goes_on[smaller]]
+        first, middle, last, _ = np.bincount(kind, minlength=4).cumsum()
+        order = kind.argsort(kind="stable")[:last]
+        parents = parents[order]
+        tree, rows, few = front.tree[parents], front.rows[parents], left_rows[parents]
+        few ^= rows * turned[order, None]
+        counted = self._histograms(tree, few)
+        histograms = np.empty((middle + last - first, *counted.shape[1:]), np.int32)
+        front.histograms.take(parents[:middle], axis=0, out=histograms[:middle], mode="wrap")
+        histograms[:middle] -= counted[:middle]
+        histograms[middle:] = counted[first:]
+        pairs = (larger[order], smaller[order]), (tree, tree), (rows ^ few, few)
+        return _Front(*(np.concatenate([one[:middle], other[first:]]) for one, other in pairs), histograms)
+
+    def _splits(self, histograms: np.ndarray, orders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each node's best feature, its cut and the amount left of it. If none splits it, the next that does counts."""
+        nodes, n_first = np.arange(len(orders)), self._growth.settings.features_per_split(orders.shape[1])
+        feature, cut, left = self._search(histograms, nodes, orders[:, :n_first])
+        whole = np.flatnonzero(cut == self._growth.n_bins - 1)
+        if len(whole) and n_first < orders.shape[1]:
+            retried = histograms, whole, orders[whole, n_first:]
+            feature[whole], cut[whole], left[whole] = self._search(*retried, any_will_do=True)
+        return feature, cut, left
+
+    def _search(
+        self, histograms: np.ndarray, nodes: np.ndarray, features: np.ndarray, any_will_do: bool = False
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        left, own = histograms[nodes[:, None], features].cumsum(axis=2, dtype=np.int32), np.arange(len(nodes))
+        gain = _squares_removed(self._halves(left), self._halves(left[..., -1:] - left))
+        # Gains rank by the high half of their bit patterns. Of equal ones, the first feature's last cut wins.
+        merits, no_cut = gain.view(np.int64) >> 32, self._growth.n_bins - 1
+        best = merits.max(axis=2)
+        line = (best > 0 if any_will_do else best).argmax(axis=1)
+        left, gap_end, splits = left[own, line], no_cut - merits[own, line, ::-1].argmax(axis=1), best[own, line] > 0
+        chosen = left[own, gap_end]
+        last = (left == chosen[:, None]).argmax(axis=1)
+        return splits * features[own, line], np.where(splits, (last + gap_end) // 2, no_cut), chosen
+
+    def _root_histograms(self) -> np.ndarray:
+        """All roots hold the same rows, so a feature's rows are sorted into their bins only once."""
+        amounts, n_bins = np.ascontiguousarray(self._amounts.T), self._growth.n_bins
+        histograms = np.zeros((len(self._amounts), len(self._cells), n_bins), np.int32)
+        for feature, bins in enumerate(self._bins.by_feature):
+            counts, in_order = np.bincount(bins), amounts.take(bins.argsort(kind="stable"), axis=0)
+            filled = np.flatnonzero(counts)
+            starts = (counts.cumsum() - counts)[filled]
+            histograms[:, feature, filled] = np.add.reduceat(in_order, starts, dtype=np.int32).T
+        return histograms
+
+    def _histograms(self, tree: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The amounts of the rows in each bitmap, by feature and bin."""
+        histograms = np.zeros((len(tree), len(self._cells), self._growth.n_bins), np.int32)
+        octets, cells = rows.view(np.uint8).ravel(), histograms.ravel()
+        filled = np.flatnonzero(octets != 0)
+        bits = np.flatnonzero(np.unpackbits(octets.take(filled)).view(bool))
+        places = filled.take(bits >> 3) << 3 | bits & 7
+        node = np.arange(len(tree)).repeat(np.bitwise_count(rows).sum(axis=1, dtype=int))
+        row, start = places - node * self._width, node * math.prod(histograms.shape[1:])
+        amount = self._amounts.take((tree * self._width).take(node) + row)
+        for first in range(0, len(row), _SLAB // 4):
+            run = slice(first, first + _SLAB // 4)
+            for of_feature in self._cells:
+                cell_of_row = of_feature.take(row[run], mode="wrap")
+                cell_of_row += start[run]
+                np.add.at(cells, cell_of_row, amount[run])
+        return histograms
+
+    def _may_split(self, facts: np.ndarray, depth: int) -> np.ndarray:
+        return self._growth.may_split(facts[0], depth, np.array(self._halves(facts[1])))
+
+    def _bitmaps(self, marked: np.ndarray) -> np.ndarray:
+        octets, packed = np.zeros((*marked.shape[:-1], self._width // 8), np.uint8), np.packbits(marked, axis=-1)
+        octets[..., : packed.shape[-1]] = packed
+        return octets.view(np.uint64)
+
+    @staticmethod
+    def _halves(amounts: np.ndarray) -> list[np.ndarray]:
+        return [amounts & 2**16 - 1, amounts >> 16]
+
+
 class TreeGrower:
     """Grows whole trees on rows at hand, with one column per target and ``n_bins`` quantile bins per feature."""
 
@@ -659,12 +811,15 @@ class TreeGrower:
         growth = Growth.of(settings, self._edges, labels, n_rows, rng.integers(2**32))
         draws = np.ones((n_trees, n_rows), np.int64)
         if settings.bootstrap:
-            draws = np.stack([np.bincount(rng.integers(n_rows, size=n_rows), minlength=n_rows) for _ in draws])
-        drawn = np.flatnonzero(draws > 0)
-        row = drawn % n_rows
-        roots = Level(np.count_nonzero(draws, axis=1), row, growth.amounts(self._targets, row, draws.ravel()[drawn]))
+            draws = np.stack([np.bincount(picks, minlength=n_rows) for picks in rng.integers(n_rows, size=draws.shape)])
         keys = rng.integers(2**64, size=n_trees, dtype=np.uint64)
-        trees = growth.grow(self._bins, roots, keys, np.zeros(n_trees, int))
+        if _SiblingGrowth.suits(growth, self._targets):
+            trees = _SiblingGrowth(growth, self._bins, draws, *growth.responses(self._targets)).trees(keys)
+        else:
+            drawn = np.flatnonzero(draws > 0)
+            row, weight = drawn % n_rows, draws.ravel()[drawn]
+            roots = Level(np.count_nonzero(draws, axis=1), row, growth.amounts(self._targets, row, weight))
+            trees = growth.grow(self._bins, roots, keys, np.zeros(n_trees, int))
         return trees._replace(threshold=self._edges[trees.feature, trees.threshold])
 
 
