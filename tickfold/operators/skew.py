@@ -17,12 +17,14 @@ def fan_out_join(
 
     Adaptive execution judges skew by a join's input and so misses one whose output balloons, as
     when every portfolio asks for the benchmark's history. A key gets as many lanes as its requests
-    fill, and its payload is copied once per lane.
+    fill, and its payload is copied once per lane. The keys with several lanes, of which there is at most one
+    per lane of requests, are broadcast, so that the payloads are shuffled only once.
     """
     requests_per_lane = task_limit(requests.sparkSession, "requestsPerLane")
     lanes = requests.groupBy(*keys).agg(F.ceil(F.count("*") / requests_per_lane).alias("_lanes"))
-    salted = requests.join(lanes, list(keys)).withColumn("_lane", F.pmod(F.xxhash64(*spread_by), F.col("_lanes")))
-    copies = payloads.join(lanes, list(keys)).withColumn("_lane", F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
+    busy, own_lanes = F.broadcast(lanes.where(F.col("_lanes") > 1)), F.coalesce("_lanes", F.lit(1))
+    salted = requests.join(busy, list(keys), "left").withColumn("_lane", F.pmod(F.xxhash64(*spread_by), own_lanes))
+    copies = payloads.join(busy, list(keys), "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), own_lanes - 1)))
     return salted.drop("_lanes").join(copies.drop("_lanes"), [*keys, "_lane"], how).drop("_lane")
 
 
