@@ -25,6 +25,8 @@ from tickfold.runtime import concurrently, keep_in_place, materialize, task_coun
 PORTFOLIO = ("portfolio_id",)
 # A task is given about this many bytes of series at most, so that sorting them spills nothing.
 _SERIES_BYTES_PER_TASK = 64 * 2**20
+# Its groups have about this many dates in all, as a backtest sums and sorts several rows for each.
+_DATES_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,7 @@ class Panel:
         series_bytes: The size of all members' series, which decides how many tasks share them.
         at_hand: The arrays of the groups that fit in one block, once they have been :meth:`gathered`.
         popular: If the histories are too many to broadcast, as many of the most widely held as can be.
+        n_dates: The length of all calendars together, which may call for more tasks than the series do.
     """
 
     keys: tuple[str, ...]
@@ -54,6 +57,7 @@ class Panel:
     series_bytes: int = 0
     at_hand: tuple[DataFrame, ...] = ()
     popular: DataFrame | None = None
+    n_dates: int = 0
 
     @classmethod
     def line_up(
@@ -82,16 +86,19 @@ class Panel:
         n_blocks = 1 + F.ceil((F.col("n_members") - block_size) / (widening * block_size))
         calendars = materialize(calendars.withColumn("n_blocks", n_blocks.cast("int")))
         sizes = histories.select(history_size(histories).alias("bytes"))
-        cells = calendars.selectExpr("n_blocks", "n_members * size(dates) AS n_cells")
+        cells = calendars.selectExpr("n_blocks", "size(dates) AS n_dates", "n_members * size(dates) AS n_cells")
         sizes = sizes.unionByName(cells, allowMissingColumns=True)
-        history_bytes, max_blocks, n_cells = sizes.agg(F.sum("bytes"), F.max("n_blocks"), F.sum("n_cells")).first()
+        totals = F.sum("bytes"), F.max("n_blocks"), F.sum("n_dates"), F.sum("n_cells")
+        history_bytes, max_blocks, n_dates, n_cells = sizes.agg(*totals).first()
         series_bytes = (n_cells or 0) * (4 + 8 * len(packed_values(histories)))
-        return cls(tuple(keys), members, histories, calendars, max_blocks or 1, 0, history_bytes or 0, series_bytes)
+        panel = cls(tuple(keys), members, histories, calendars, max_blocks or 1, 0, history_bytes or 0, series_bytes)
+        return replace(panel, n_dates=n_dates or 0)
 
     @property
     def n_tasks(self) -> int:
         """The number of partitions of the series."""
-        return max(task_count(self.members.sparkSession), self.series_bytes // _SERIES_BYTES_PER_TASK + 1)
+        filled = max(self.series_bytes // _SERIES_BYTES_PER_TASK, self.n_dates // _DATES_PER_TASK)
+        return max(task_count(self.members.sparkSession), filled + 1)
 
     @property
     def blocks(self) -> list[str]:
