@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickfold.operators.grouped import Group
 from tickfold.operators.histories import cropped, group_calendars, history_size, on_dates, pack_histories, packed_values
-from tickfold.operators.skew import fan_out_join, with_rank
+from tickfold.operators.skew import broadcast_if_small, fan_out_join, with_rank
 from tickfold.operators.timeseries import with_returns
 from tickfold.runtime import concurrently, keep_in_place, materialize, task_count, task_limit
 
@@ -45,6 +45,7 @@ class Panel:
         at_hand: The arrays of the groups that fit in one block, once they have been :meth:`gathered`.
         popular: If the histories are too many to broadcast, as many of the most widely held as can be.
         n_dates: The length of all calendars together, which may call for more tasks than the series do.
+        of_wide: The histories that the groups of several blocks hold, and their size, if they are kept apart.
     """
 
     keys: tuple[str, ...]
@@ -58,6 +59,7 @@ class Panel:
     at_hand: tuple[DataFrame, ...] = ()
     popular: DataFrame | None = None
     n_dates: int = 0
+    of_wide: tuple[DataFrame, int] | None = None
 
     @classmethod
     def line_up(
@@ -66,7 +68,7 @@ class Panel:
         """Each group on the dates on which all its members have a return or, unless ``shared``, any has a value."""
         calendars = group_calendars(members, histories, keys, shared)
         panel = cls.on_calendars(members, histories, keys, calendars, block_size).with_min_dates(int(shared))
-        return panel if panel._broadcasts() else replace(panel, popular=_most_held(members, histories))
+        return panel if panel._broadcasts() else replace(panel, popular=_most_held(members, histories))._wide_apart()
 
     @classmethod
     def on_calendars(
@@ -198,10 +200,10 @@ class Panel:
         reduced = Panel.on_calendars(members, self.histories, self.keys, calendars).with_min_dates(self.min_dates)
         if not self.at_hand:
             return reduced
-        reduced, at_hand = replace(reduced, series_bytes=self.series_bytes), self.at_hand
+        reduced, at_hand = replace(reduced, series_bytes=self.series_bytes)._wide_apart(), self.at_hand
         if self.max_blocks > 1:
             were_wide = reduced.with_members(members.join(self.wide().calendars, list(self.keys), "left_semi"))
-            at_hand += were_wide.gathered().at_hand
+            at_hand += replace(were_wide, histories=self.wide().histories).gathered().at_hand
         return replace(reduced, at_hand=at_hand)
 
     def narrow(self) -> Panel:
@@ -216,7 +218,8 @@ class Panel:
 
     def wide(self) -> Panel:
         """The groups that take several blocks."""
-        return replace(self, calendars=self.calendars.where(F.col("n_blocks") > 1), at_hand=(), popular=None)
+        wide = replace(self, calendars=self.calendars.where(F.col("n_blocks") > 1), at_hand=(), popular=None)
+        return replace(wide, histories=self.of_wide[0], history_bytes=self.of_wide[1]) if self.of_wide else wide
 
     def count_wide_blocks(self) -> int:
         """The number of blocks in all groups that take several and have series."""
@@ -231,6 +234,19 @@ class Panel:
     def _broadcasts(self) -> bool:
         return self.history_bytes <= task_limit(self.members.sparkSession, "broadcastBytes")
 
+    def _wide_apart(self) -> Panel:
+        """Store the histories of the wide groups, unless those hold most, so that their uses move no others."""
+        if self.max_blocks == 1:
+            return self
+        symbols = self.members.join(self.wide().calendars, list(self.keys), "left_semi").select("symbol")
+        sizes = self.histories.select("symbol", history_size(self.histories).alias("bytes"))
+        sizes = sizes.join(symbols, "symbol", "left_semi")
+        n_bytes, symbol_bytes = sizes.agg(F.sum("bytes"), F.sum(100 + F.octet_length("symbol"))).first()
+        if not n_bytes or 2 * n_bytes > self.history_bytes:
+            return self
+        held = self.histories.join(broadcast_if_small(sizes.select("symbol"), symbol_bytes), "symbol", "left_semi")
+        return replace(self, of_wide=(materialize(held), n_bytes))
+
     def _with_popular(self, held: DataFrame) -> DataFrame:
         if self.popular is None:
             return held
