@@ -8,11 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickfold.operators.skew import broadcast_if_small
 from tickfold.operators.timeseries import LONG_HORIZONS, history, labelled_features
 from tickfold.plans.ingest import merge_downloads_into_bars, start_merged_bars
 from tickfold.plans.prices import FORECAST_START
 from tickfold.runtime import concurrently, materialize, materialize_step, release_step
-from tickfold.sources.bars import BAR_COLUMNS, BAR_KEY, read_bars, since
+from tickfold.sources.bars import BAR_COLUMNS, BAR_KEY, bar_tasks, read_bars, since
 from tickfold.sources.store import Outputs
 
 __all__ = ["refresh_feature_table"]
@@ -36,9 +37,11 @@ def refresh_feature_table(
     outputs, key = Outputs(spark, out_dir), list(BAR_KEY)
     features, reflected = outputs.table("features", key), outputs.table("featured_bars", key)
     started = start_merged_bars(spark, data_dir, outputs)
-    raw = _essence(read_bars(spark, data_dir, start=start) if started is None else since(started, start))
-    firsts = {features: _features(raw, horizons).withColumn("outcome", F.lit("kept")), reflected: raw}
-    concurrently(spark, lambda table: table.exists() or table.publish(firsts[table], in_place=True), firsts)
+    if missing := [table for table in (features, reflected) if not table.exists()]:
+        raw = _essence(read_bars(spark, data_dir, start=start) if started is None else since(started, start))
+        dealt = raw if started is None else _by_symbol(raw, bar_tasks(raw))
+        firsts = {features: _features(dealt, horizons).withColumn("outcome", F.lit("kept")), reflected: raw}
+        concurrently(spark, lambda table: table.publish(firsts[table], in_place=True), missing)
 
     bars = since(merge_downloads_into_bars(spark, data_dir, out_dir=outputs.folder), start)
     downloaded = _essence(bars.where(F.col("outcome") != "kept"))
@@ -49,7 +52,10 @@ def refresh_feature_table(
     if not changes.isEmpty():
         symbols = changes.select("symbol").distinct()
         stored = features.matching(symbols).select(*key, "outcome")
-        fresh = materialize_step(_recomputed(_essence(bars), changes, stored, horizons))
+        fresh = _recomputed(_essence(bars), changes, stored, horizons, bar_tasks(reflected.read()))
+        # Of a row that stays as it is, only the key is needed.
+        values = {name: F.when(F.col("affected"), F.col(name)) for name in fresh.drop(*key).columns}
+        fresh = materialize_step(fresh.withColumns(values))
         features.upsert(fresh.where("affected").drop("affected"), stored.join(fresh, key, "left_anti"))
         release_step(fresh)
         reflected.upsert(changes.drop("moved"))
@@ -61,12 +67,18 @@ def _essence(bars: DataFrame) -> DataFrame:
     return bars.select(*BAR_KEY, "close_price", F.forall(F.array(*BAR_COLUMNS), F.isnotnull).alias("complete"))
 
 
+def _by_symbol(rows: DataFrame, n_tasks: int) -> DataFrame:
+    return rows.repartition(n_tasks, "symbol") if n_tasks > 1 else rows.repartition("symbol")
+
+
 def _features(essence: DataFrame, horizons: Sequence[int], carry: Sequence[str] = ()) -> DataFrame:
     """The predictor rows of bars that are reduced to their :func:`_essence`, and columns to ``carry``."""
     return labelled_features(essence.withColumn("complete", F.when(F.col("complete"), True)), horizons, carry)
 
 
-def _recomputed(essence: DataFrame, changes: DataFrame, stored: DataFrame, horizons: Sequence[int]) -> DataFrame:
+def _recomputed(
+    essence: DataFrame, changes: DataFrame, stored: DataFrame, horizons: Sequence[int], n_tasks: int
+) -> DataFrame:
     """The predictor rows of the symbols with changes, with the ``outcome`` to write if they are ``affected``.
 
     That they are if they are not ``stored`` yet, or if a close that they depend on has moved. The three
@@ -75,7 +87,9 @@ def _recomputed(essence: DataFrame, changes: DataFrame, stored: DataFrame, horiz
     was_first = F.col("outcome").isin("kept", "updated").alias("was_first")
     rows = essence.unionByName(changes.select(*BAR_KEY, "moved"), allowMissingColumns=True)
     rows = rows.unionByName(stored.select(*BAR_KEY, was_first), allowMissingColumns=True)
-    rows = rows.join(changes.select("symbol").distinct(), "symbol").repartition("symbol")
+    symbols = changes.select("symbol").distinct()
+    (symbol_bytes,) = symbols.agg(F.sum(100 + F.octet_length("symbol"))).first()
+    rows = _by_symbol(rows.join(broadcast_if_small(symbols, symbol_bytes or 0), "symbol"), n_tasks)
     marked = rows.groupBy(*BAR_KEY).agg(*(F.max(name).alias(name) for name in rows.drop(*BAR_KEY).columns))
     counted = marked.where(F.col("complete").isNotNull()).withColumn("moved", F.count_if("moved").over(history()))
     moved = F.lead("moved").over(history()) > F.lag("moved", max(horizons) + 1, 0).over(history())

@@ -18,7 +18,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickfold.runtime import concurrently, new_run_folder
+from tickfold.runtime import concurrently, new_run_folder, task_limit
 
 _LOG = logging.getLogger(__name__)
 
@@ -28,6 +28,8 @@ MAX_CHANGE_COMMITS = 32
 _REWRITE_SHARE = 0.25
 # Up to this many key values are listed in a scan's filter. More are given as a range.
 _MAX_FILTER_VALUES = 200
+# A snapshot of this size is sifted by stretches of dates before a join. A stretch takes so many bytes to broadcast.
+_LEAST_SIFTED_BYTES, _BYTES_PER_STRETCH = 8 * 2**20, 128
 _YEAR = "ts_year"
 
 
@@ -82,6 +84,8 @@ class StoredTable:
             changed = F.col(_YEAR).isin(self._years_in(commits[1:])).eqNullSafe(True)
             rows, *passed = (_of_years(snapshot.where(part), years) for part in (changed, ~changed))
         changes = self._latest_changes(commits[1:], years)
+        if sifted := self._sifted(rows, changes, commits[0]):
+            rows, *passed = *sifted, *passed
         parts = [rows.join(changes, self.key, "left_anti"), changes.where("_present"), *passed]
         return reduce(DataFrame.union, (part.select(rows.columns) for part in parts))
 
@@ -93,8 +97,26 @@ class StoredTable:
         shared = [name for name in self.key if name in batch.columns]
         years = [year for (year,) in batch.select(F.year("ts")).distinct().collect()] if "ts" in shared else None
         near = reduce(DataFrame.where, concurrently(self.spark, partial(_among, batch), shared), self.read(years))
+        if shared == self.key and (sifted := self._sifted(near, batch, self._live_commits()[0])):
+            near, _ = sifted
         return near.join(batch.select(shared).distinct(), shared, "left_semi").select(near.columns)
 
+    def _sifted(self, rows: DataFrame, keyed: DataFrame, snapshot: str) -> tuple[DataFrame, DataFrame] | None:
+        """The ``rows`` that lie within the stretch of dates that ``keyed`` has for their series, and all others.
+
+        That takes no shuffle, and spares the others a join by key. None if the table is too small to gain by
+        it, or the stretches are too many to broadcast.
+        """
+        series = [name for name in self.key if name != "ts"]
+        if not series or series == self.key or _size(self.spark, snapshot) < _LEAST_SIFTED_BYTES:
+            return None
+        stretches = keyed.groupBy(series).agg(F.min("ts"), F.max("ts"))
+        stretches = stretches.toDF(*(f"_own_{name}" for name in series), "_first", "_last")
+        if stretches.count() * _BYTES_PER_STRETCH > task_limit(self.spark, "broadcastBytes"):
+            return None
+        within = [F.col(name) == F.col(f"_own_{name}") for name in series] + [F.expr("ts BETWEEN _first AND _last")]
+        return tuple(rows.join(F.broadcast(stretches), within, how) for how in ("left_semi", "left_anti"))
+
     def _years_in(self, commits: list[str]) -> list[int]:
         names = {name for commit in commits for name in _folder_entries(self.spark, commit)}
         return sorted(int(year[1]) for name in names if (year := re.fullmatch(f"{_YEAR}=(-?[0-9]+)", name)))
@@ -197,6 +219,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def _size(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def _folder_entries(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
