@@ -37,3 +37,10 @@ def test_a_reduced_portfolio_finds_its_histories(panel, dropped):
     members = panel.members.where(f"symbol NOT IN ({dropped})")
     found = risk.mean_returns(panel.gathered().reduced_to(members))
     assert_same_rows(collect(found), collect(risk.mean_returns(panel.with_members(members))), rtol=0, atol=0)
+
+
+def test_covariances_of_gathered_series_do_not_shuffle_the_market_again(panel):
+    gathered = panel.gathered()
+    covariances = risk.shrunk_covariances(gathered, risk.covariance_diagnostics(gathered))
+    assert shuffled(covariances) < HISTORY_BYTES / 2
+    assert len(covariances.collect()) == 6**2 + 3 * (N_SYMBOLS - 6)
