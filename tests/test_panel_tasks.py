@@ -17,3 +17,10 @@ def one_symbol_each(spark, n_portfolios):
 
 def test_tasks_grow_with_the_dates_of_all_portfolios(spark):
     assert one_symbol_each(spark, 3000).n_tasks >= 12
+
+
+def test_curves_stay_in_the_tasks_that_their_dates_call_for(spark, monkeypatch):
+    monkeypatch.setattr("tickfold.operators.panel._DATES_PER_TASK", 5000)
+    curves = with_drawdown(baseline_returns(one_symbol_each(spark, 100)), ["portfolio_id", "strategy"])
+    sizes = [n_rows for _, n_rows in curves.groupBy(F.spark_partition_id()).agg(F.count("drawdown")).collect()]
+    assert sum(sizes) == 2 * 100 * 1000 and len(sizes) > 16
