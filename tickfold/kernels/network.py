@@ -13,16 +13,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Each activation with its slope, the latter as a function of the activation's output.
-_ACTIVATIONS = {
-    "relu": (lambda z: np.multiply(z, z > 0, out=z), lambda a: a > 0),
-    "tanh": (lambda z: np.tanh(z, out=z), lambda a: 1 - a * a),
-    "logistic": (lambda z: 0.5 + 0.5 * np.tanh(0.5 * z), lambda a: a - a * a),
-}
+_ACTIVATIONS = ("relu", "tanh", "logistic")
 # Starting rates that suit standardised inputs and targets.
 _LEARNING_RATES = {"adam": 0.001, "sgd": 0.02}
 # The shares of the running gradient, and of its running square, that last from step to step.
 _MOMENTUM, _ADAM_MEMORY = 0.9, 0.999
+# A step is many operations on small arrays, and NumPy would convert a Python number anew for each.
+_ZERO, _HALF, _ONE = (np.array(number, np.float32) for number in (0, 0.5, 1))
 
 _Layers = list[tuple[np.ndarray, np.ndarray]]
 
@@ -86,7 +83,7 @@ class Network:
 
     def predict(self, weights: np.ndarray, x: np.ndarray) -> np.ndarray:
         """Class probabilities or values, one column per output."""
-        return self._forward(self._layers(weights), _single(x).T)[-1].mT.astype(float)
+        return _Signals(self, self._layers(weights), len(x)).forward(_single(x).T).mT.astype(float)
 
     def total_loss(self, outputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The summed cross-entropy or half squared error."""
@@ -119,14 +116,16 @@ class Network:
         steps = _momentum_steps(gradient, rate, velocity)
         if self.settings.optimiser == "adam":
             steps = _adam_steps(gradient, steps, energy, steps_before)
+        lengths, penalty = [min(size, len(x) - start) for start in range(0, len(x), size)], np.empty_like(weights)
+        rooms = {length: (_Signals(self, layers, length), np.array(length, np.float32)) for length in set(lengths)}
         while True:
             order, outputs = rng.permutation(len(x)), []
             x, targets = x.take(order, axis=0), targets.take(order, axis=0)
-            for start in range(0, len(x), size):
-                batch = slice(start, start + size)
-                outputs.append(self._backward(layers, slopes, x[batch].T, targets[batch].T))
-                gradient += decay * weights
-                gradient /= outputs[-1].shape[-1]
+            for start, length in zip(range(0, len(x), size), lengths):
+                batch, (signals, n_rows) = slice(start, start + size), rooms[length]
+                outputs.append(signals.backward(slopes, x[batch].T, targets[batch].T))
+                gradient += np.multiply(decay, weights, penalty)
+                gradient /= n_rows
                 weights -= next(steps)
             yield self.total_loss(np.concatenate(outputs, axis=-1).mT, targets) / len(x)
 
@@ -141,47 +140,76 @@ class Network:
             layers.append((matrix.reshape(*bias.shape, n_in), bias[..., None]))
         return layers
 
-    def _forward(self, layers: _Layers, inputs: np.ndarray) -> list[np.ndarray]:
-        activate, signals = _ACTIVATIONS[self.settings.activation][0], [inputs]
-        for matrix, bias in layers:
-            z = matrix @ signals[-1]
+
+class _Signals:
+    """Room for the hidden signals and errors of so many rows, which one batch after another passes through."""
+
+    def __init__(self, network: Network, layers: _Layers, n_rows: int):
+        self._activation, self._classifies, self._layers = network.settings.activation, network.classifies, layers
+        self._ones = np.ones((n_rows, 1), np.float32)
+        self._hidden = [tuple(np.zeros((3, *bias.shape[:-1], n_rows), bias.dtype)) for _, bias in layers[:-1]]
+
+    def forward(self, signal: np.ndarray) -> np.ndarray:
+        """The outputs for a batch of inputs."""
+        for (matrix, bias), (z, _, zeros) in zip(self._layers, self._hidden):
+            signal = np.matmul(matrix, signal, z)
             z += bias
-            signals.append(activate(z) if len(signals) < len(layers) else z)
-        if self.classifies:
-            odds = np.exp(signals[-1] - signals[-1].max(axis=-2, keepdims=True))
-            signals[-1] = odds / odds.sum(axis=-2, keepdims=True)
-        return signals
+            if self._activation == "relu":
+                np.maximum(z, zeros, out=z)
+            elif self._activation == "tanh":
+                np.tanh(z, z)
+            else:
+                np.tanh(np.multiply(z, _HALF, z), z)
+                np.add(np.multiply(z, _HALF, z), _HALF, z)
+        matrix, bias = self._layers[-1]
+        outputs = matrix @ signal
+        outputs += bias
+        if self._classifies:
+            outputs -= np.maximum.reduce(outputs, axis=-2, keepdims=True)
+            outputs /= np.add.reduce(np.exp(outputs, outputs), axis=-2, keepdims=True)
+        return outputs
 
-    def _backward(self, layers: _Layers, slopes: _Layers, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    def backward(self, slopes: _Layers, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Write the gradient of one mini-batch's summed loss into ``slopes`` and return its outputs."""
-        *signals, outputs = self._forward(layers, inputs)
-        error, ones = outputs - targets, np.ones((inputs.shape[1], 1), np.float32)
-        for depth in reversed(range(len(layers))):
-            backwards, (matrix_slope, bias_slope) = layers[depth][0].mT, slopes[depth]
-            np.matmul(error, signals[depth].mT, out=matrix_slope)
-            np.matmul(error, ones, out=bias_slope)
-            if depth:
-                # For a single unit the two are the same, but the matrix product is slow.
-                error = backwards * error if error.shape[-2] == 1 else backwards @ error
-                error *= _ACTIVATIONS[self.settings.activation][1](signals[depth])
+        outputs = self.forward(inputs)
+        error = outputs - targets
+        for depth in range(len(self._hidden), 0, -1):
+            (signal, earlier, _), (matrix_slope, bias_slope) = self._hidden[depth - 1], slopes[depth]
+            np.matmul(error, signal.mT, matrix_slope)
+            np.matmul(error, self._ones, bias_slope)
+            # For a single unit the two are the same, but the matrix product is slow.
+            error = (np.multiply if error.shape[-2] == 1 else np.matmul)(self._layers[depth][0].mT, error, earlier)
+            error *= self._slope(signal)
+        np.matmul(error, inputs.mT, slopes[0][0])
+        np.matmul(error, self._ones, slopes[0][1])
         return outputs
 
+    def _slope(self, signal: np.ndarray) -> np.ndarray:
+        """The slope of the activation where it gave a ``signal``, which may be overwritten."""
+        if self._activation == "relu":
+            return signal > _ZERO
+        if self._activation == "tanh":
+            return np.subtract(_ONE, np.multiply(signal, signal, signal), signal)
+        return np.subtract(signal, signal * signal, signal)
+
 
 def _momentum_steps(gradient: np.ndarray, rate: np.ndarray, velocity: np.ndarray) -> Iterator[np.ndarray]:
-    """The step to take for whatever ``gradient`` holds each time one is asked for."""
+    """The step to take for whatever ``gradient`` holds each time one is asked for. Each overwrites the last."""
+    momentum, rates, step = np.array(_MOMENTUM, velocity.dtype), rate * np.ones_like(velocity), np.empty_like(velocity)
     while True:
-        velocity *= _MOMENTUM
+        velocity *= momentum
         velocity += gradient
-        yield rate * velocity
+        yield np.multiply(rates, velocity, step)
 
 
 def _adam_steps(gradient: np.ndarray, steps: Iterator, energy: np.ndarray, before: int) -> Iterator[np.ndarray]:
     """Momentum steps, each divided by the running size of its gradient (Kingma and Ba, 2015)."""
+    memory, least, spare = np.array(_ADAM_MEMORY, energy.dtype), np.array(1e-7, energy.dtype), np.empty_like(energy)
     for count, step in enumerate(steps, start=before + 1):
-        energy *= _ADAM_MEMORY
-        energy += gradient * gradient
+        energy *= memory
+        energy += np.multiply(gradient, gradient, spare)
         step *= (1 - _MOMENTUM) / (1 - _MOMENTUM**count) * ((1 - _ADAM_MEMORY**count) / (1 - _ADAM_MEMORY)) ** 0.5
-        step /= np.sqrt(energy) + 1e-7
+        step /= np.add(np.sqrt(energy, spare), least, spare)
         yield step
 
 
