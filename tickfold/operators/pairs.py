@@ -28,8 +28,11 @@ _STRIP = 512
 _MEASURED_TOGETHER = 32
 
 
-def covariances(panel: Panel) -> DataFrame:
-    """For every ordered pair, itself included: the ``covariance`` with divisor ``n_dates``, and each side's moments."""
+def covariances(panel: Panel, carry: Sequence[str] = ()) -> DataFrame:
+    """For every ordered pair, itself included: the ``covariance`` with divisor ``n_dates``, and each side's moments.
+
+    Member columns named in ``carry`` come along with the endings ``_a`` and ``_b``.
+    """
 
     def measure(left: Group, right: Group) -> dict[str, np.ndarray]:
         raw_a, raw_b = date_matrix(left), date_matrix(right)
@@ -44,7 +47,7 @@ def covariances(panel: Panel) -> DataFrame:
         }
 
     columns = "n_dates bigint, covariance double, mean_a double, mean_b double, variance_a double, variance_b double"
-    return both_ways(_measure_pairs(panel.with_min_dates(2), ["ret"], measure, columns, with_itself=True))
+    return both_ways(_measure_pairs(panel.with_min_dates(2), ["ret"], measure, columns, with_itself=True, carry=carry))
 
 
 def correlations(panel: Panel, values: Sequence[str] = ("ret",)) -> DataFrame:

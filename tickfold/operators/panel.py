@@ -252,7 +252,8 @@ class Panel:
             return held
         names = self.popular.drop("symbol").columns
         popular = F.broadcast(self.popular.select("symbol", F.struct(names).alias("_popular")))
-        filled = {name: F.coalesce(name, F.col("_popular")[name]) for name in names}
+        # A popular history is whole, so its own first day must win over the one that cropping gave its holding.
+        filled = {name: F.coalesce(F.col("_popular")[name], name) for name in names}
         return held.join(popular, "symbol", "left").withColumns(filled).drop("_popular")
 
     def _series_at_hand(self) -> DataFrame:

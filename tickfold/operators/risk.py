@@ -125,21 +125,21 @@ def sample_covariances(panel: Panel) -> DataFrame:
 
 
 def shrunk_covariances(panel: Panel, diagnostics: DataFrame) -> DataFrame:
-    """Per ordered pair of members: the ``shrinkage``, Ledoit-Wolf ``covariance`` and implied ``correlation``."""
-    kept, ridge = 1 - F.col("shrinkage"), F.col("ridge")
+    """Per ordered pair of members: the ``shrinkage``, Ledoit-Wolf ``covariance`` and implied ``correlation``.
+
+    The diagnostics join the members, so the pairs, which grow with the square of those, are never shuffled.
+    """
+    members = panel.members.join(diagnostics.select(*panel.keys, "shrinkage", "ridge"), list(panel.keys))
+    kept, ridge = 1 - F.col("shrinkage_a"), F.col("ridge_a")
     on_diagonal = F.when(F.col("symbol_a") == F.col("symbol_b"), ridge).otherwise(0.0)
-    shrunk = (
-        pairs.covariances(panel)
-        .join(diagnostics.select(*panel.keys, "shrinkage", "ridge"), list(panel.keys))
-        .select(
-            *panel.keys,
-            "symbol_a",
-            "symbol_b",
-            "shrinkage",
-            (kept * F.col("covariance") + on_diagonal).alias("covariance"),
-            (kept * F.col("variance_a") + ridge).alias("variance_a"),
-            (kept * F.col("variance_b") + ridge).alias("variance_b"),
-        )
+    shrunk = pairs.covariances(panel.with_members(materialize(members)), carry=["shrinkage", "ridge"]).select(
+        *panel.keys,
+        "symbol_a",
+        "symbol_b",
+        F.col("shrinkage_a").alias("shrinkage"),
+        (kept * F.col("covariance") + on_diagonal).alias("covariance"),
+        (kept * F.col("variance_a") + ridge).alias("variance_a"),
+        (kept * F.col("variance_b") + ridge).alias("variance_b"),
     )
     return _with_correlation(shrunk)
 
