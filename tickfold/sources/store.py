@@ -104,12 +104,16 @@ class StoredTable:
     def _sifted(self, rows: DataFrame, keyed: DataFrame, snapshot: str) -> tuple[DataFrame, DataFrame] | None:
         """The ``rows`` that lie within the stretch of dates that ``keyed`` has for their series, and all others.
 
-        That takes no shuffle, and spares the others a join by key. None if the table is too small to gain by
-        it, or the stretches are too many to broadcast.
+        That takes no shuffle, and spares the others a join by key. Under another date than ``ts``, all series
+        share one stretch. None if the table is too small to gain by it, or the stretches are too many to broadcast.
         """
         series = [name for name in self.key if name != "ts"]
-        if not series or series == self.key or _size(self.spark, snapshot) < _LEAST_SIFTED_BYTES:
+        dates = [name for name, kind in rows.dtypes if name in self.key and (name == "ts" or kind == "date")]
+        if not series or not dates or _size(self.spark, snapshot) < _LEAST_SIFTED_BYTES:
             return None
+        if "ts" not in dates:
+            near = _among(keyed, dates[0]).eqNullSafe(True)
+            return rows.where(near), rows.where(~near)
         stretches = keyed.groupBy(series).agg(F.min("ts"), F.max("ts"))
         stretches = stretches.toDF(*(f"_own_{name}" for name in series), "_first", "_last")
         if stretches.count() * _BYTES_PER_STRETCH > task_limit(self.spark, "broadcastBytes"):
