@@ -133,8 +133,7 @@ class Panel:
             held = dealt.repartition(*by_block).join(F.broadcast(self.histories), "symbol", "left")
         else:
             spans = self.dated.selectExpr(*self.keys, "array_min(dates) AS _first", "array_max(dates) AS _last")
-            rare = self.histories if self.popular is None else self.histories.join(self.popular, "symbol", "left_anti")
-            held = fan_out_join(dealt.join(spans, list(self.keys)), rare, ["symbol"], self.keys, "left")
+            held = fan_out_join(dealt.join(spans, list(self.keys)), self._rare(), ["symbol"], self.keys, "left")
             held = cropped(held, packed_values(self.histories), "_first", "_last")
             held = self._with_popular(held.drop("_first", "_last").repartition(*by_block))
         picked = {value: on_dates(value) for value in packed_values(self.histories)}
@@ -247,6 +246,12 @@ class Panel:
         held = self.histories.join(broadcast_if_small(sizes.select("symbol"), symbol_bytes), "symbol", "left_semi")
         return replace(self, of_wide=(materialize(held), n_bytes))
 
+    def _rare(self) -> DataFrame:
+        """The histories that are not popular. Spark cannot tell how few those are, and would shuffle all for it."""
+        if self.popular is None:
+            return self.histories
+        return self.histories.join(F.broadcast(self.popular.select("symbol")), "symbol", "left_anti")
+
     def _with_popular(self, held: DataFrame) -> DataFrame:
         if self.popular is None:
             return held
