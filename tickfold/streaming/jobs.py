@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickfold.functions.columns import call_at
 from tickfold.functions.metrics import Confusion
-from tickfold.models.per_symbol import score_with_forests, train_forests
+from tickfold.models.per_symbol import history_tasks, score_with_forests, train_forests
 from tickfold.operators.panel import PORTFOLIO, shared_panel
 from tickfold.operators.performance import performance_stats
 from tickfold.operators.time_splits import with_positions
@@ -124,9 +124,9 @@ def stream_direction_calls(
     models, calls = outputs.table("direction_models", ["symbol"]), outputs.table("direction_calls", BAR_KEY)
     recent = RecentBars(outputs, "direction_calls", PRICE_COLUMNS, lookback=max(horizons))
     if not models.exists():
-        past = with_direction(read_bars(spark, data_dir, as_of=serve_from - timedelta(days=1)))
-        training = drop_incomplete(with_horizon_features(past, horizons), [*predictors, "label"])
-        models.publish(train_forests(training, predictors, "label", DIRECTION_FOREST))
+        past = read_bars(spark, data_dir, as_of=serve_from - timedelta(days=1), least_tasks=history_tasks(spark))
+        training = drop_incomplete(with_horizon_features(with_direction(past), horizons), [*predictors, "label"])
+        models.publish(train_forests(training, predictors, "label", DIRECTION_FOREST, dealt=True))
 
     def refresh(fetched: DataFrame) -> None:
         bars, changed = recent.merge(fetched, earliest=serve_from), F.col("ts") >= F.col("changed_from")

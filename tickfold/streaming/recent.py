@@ -8,8 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickfold.runtime import materialize
-from tickfold.sources.bars import BAR_KEY, is_usable, latest_fetches
+from tickfold.runtime import keep_in_place, materialize
+from tickfold.sources.bars import BAR_KEY, bar_tasks, is_usable, latest_by_symbol, latest_fetches
 from tickfold.sources.store import Outputs
 
 # A tail holds this many bars beyond those that windows need, so that recent restatements are served from it too.
@@ -32,32 +32,46 @@ class RecentBars:
 
         That is the symbol's first date in the batch, or ``earliest`` if later. All bars from then on are
         given, and at least ``lookback`` before them if there are so many. A replayed batch gives the same.
+        A large first batch is dealt by symbol once, and stays on the executors until the scratch scope ends.
         """
-        current = materialize(latest_fetches(fetched).select(*BAR_KEY, *self._values, "fetched_at"))
-        if self._history.exists():
-            versions = current.union(self._history.matching(current)).groupBy(*BAR_KEY)
-            latest = (F.max_by(name, "fetched_at").alias(name) for name in (*self._values, "fetched_at"))
-            current = materialize(versions.agg(*latest))
-        self._history.upsert(current)
-        current = current.drop("fetched_at")
+        n_tasks = 1 if self._history.exists() else bar_tasks(fetched)
+        current = (self._loaded(fetched, n_tasks) if n_tasks > 1 else self._upserted(fetched)).drop("fetched_at")
         symbols = current.groupBy("symbol").agg(F.greatest(F.min("ts"), F.lit(earliest)).alias("changed_from"))
         if self._tails.exists():
             bars = self._continued(symbols, current)
         else:
-            bars = current.where(is_usable()).join(symbols.withColumn("since", F.lit(None).cast("date")), "symbol")
+            whole = symbols.withColumn("since", F.lit(None).cast("date")).hint("shuffle_hash")
+            bars = current.where(is_usable()).join(whole, "symbol")
 
         latest_first, kept = Window.partitionBy("symbol").orderBy(F.desc("ts")), self._lookback + _SPARE_BARS
         places = {
             "from_end": F.row_number().over(latest_first),
             "before_change": F.count_if(F.col("ts") < F.col("changed_from")).over(latest_first),
         }
-        bars = materialize(bars.withColumns(places).where(F.col("before_change") <= kept))
+        bars = bars.withColumns(places).where(F.col("before_change") <= kept)
+        bars = keep_in_place(bars) if n_tasks > 1 else materialize(bars)
         since = F.when(F.count("*") == kept, F.min("ts")).otherwise(F.max("since")).alias("since")
         packed = F.collect_list(F.struct("ts", *self._values)).alias("bars")
         tails = bars.where(F.col("from_end") <= kept).groupBy("symbol").agg(since, packed)
         self._tails.upsert(tails, replacing=symbols)
         return bars.select(*BAR_KEY, *self._values, "changed_from")
 
+    def _loaded(self, fetched: DataFrame, n_tasks: int) -> DataFrame:
+        """Start the history with the latest fetches of a backlog, and return them partitioned by symbol."""
+        current = keep_in_place(latest_by_symbol(fetched, n_tasks).select(*BAR_KEY, *self._values, "fetched_at"))
+        self._history.publish(current, in_place=True)
+        return current
+
+    def _upserted(self, fetched: DataFrame) -> DataFrame:
+        """Merge a batch into the history, and return the latest fetches of its bars."""
+        current = materialize(latest_fetches(fetched).select(*BAR_KEY, *self._values, "fetched_at"))
+        if self._history.exists():
+            versions = current.union(self._history.matching(current)).groupBy(*BAR_KEY)
+            latest = (F.max_by(name, "fetched_at").alias(name) for name in (*self._values, "fetched_at"))
+            current = materialize(versions.agg(*latest))
+        self._history.upsert(current)
+        return current
+
     def _continued(self, symbols: DataFrame, current: DataFrame) -> DataFrame:
         """The tails of ``symbols`` with the ``current`` bars applied, or whole histories where they fall short."""
         tails = self._tails.matching(symbols)

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickfold.runtime import local_table
+from tickfold.runtime import local_table, scratch_scope
 from tickfold.sources.store import StoredTable
 
 
@@ -21,9 +21,14 @@ def run_stream(
     stopped. A batch that was under way is then replayed with the same rows, which is harmless as
     long as ``apply`` only upserts.
     """
+
+    def apply_in_scope(batch: DataFrame, _: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            apply(batch)
+
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     query = (
-        stream.writeStream.foreachBatch(lambda batch, _: apply(batch))
+        stream.writeStream.foreachBatch(apply_in_scope)
         .option("checkpointLocation", f"{result.path}_stream")
         .trigger(**trigger)
         .start()
