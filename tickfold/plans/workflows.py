@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.evaluation import Evaluator, MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import PCA, SQLTransformer, VectorAssembler
-from pyspark.ml.tuning import CrossValidator
+from pyspark.ml.tuning import CrossValidator, CrossValidatorModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +18,7 @@ from tickfold.functions.columns import finite
 from tickfold.models.estimators import AggregateEvaluator, KernelClassifier, NetworkClassifier, NetworkRegressor
 from tickfold.models.search import expand_grid, first_best, score_literal
 from tickfold.operators.sampling import Division
-from tickfold.runtime import concurrently, materialize_step
+from tickfold.runtime import cached, concurrently, materialize_step
 from tickfold.sources.labelled import GLYPHS, PROGRESSIONS, SCREENINGS, LabelledTable, spread_features
 from tickfold.sources.store import Outputs
 
@@ -26,13 +26,30 @@ __all__ = ["learners_in_caller_workflow"]
 
 
 class Workflow(NamedTuple):
-    """Stages that turn a table's feature columns into ``features``, and a learner with values for its parameters."""
+    """Stages that turn a table's feature columns into ``features``, and a learner with values for its parameters.
+
+    ``columns`` names the prepared columns that the learner and the evaluator read. Only those are kept while tuning.
+    """
 
     table: LabelledTable
     preparation: Sequence[Estimator | Transformer]
     learner: Estimator
     grid: Mapping[str, Sequence]
     evaluator: Evaluator
+    columns: Sequence[str] | None = None
+
+
+class _PreparedOnce(CrossValidator):
+    """Spark's cross-validation on one cached copy of its input. Alone, it prepares all rows anew for every fold."""
+
+    def __init__(self, workflow: Workflow, maps: list[dict], n_folds: int):
+        stages = {"estimator": workflow.learner, "estimatorParamMaps": maps, "evaluator": workflow.evaluator}
+        super().__init__(**stages, numFolds=n_folds, foldCol="fold", parallelism=len(maps))
+        self._columns = list(dict.fromkeys([*workflow.columns, "fold"])) if workflow.columns else ["*"]
+
+    def _fit(self, dataset: DataFrame) -> CrossValidatorModel:
+        with cached(dataset.select(self._columns)) as prepared:
+            return super()._fit(prepared)
 
 
 def example_workflows() -> dict[str, Workflow]:
@@ -42,7 +59,7 @@ def example_workflows() -> dict[str, Workflow]:
     def assembled(columns: Sequence[str], name: str = "features") -> VectorAssembler:
         return VectorAssembler(inputCols=list(columns), outputCol=name, handleInvalid="keep")
 
-    roots = SQLTransformer(statement=f"SELECT *, {unskewed} FROM __THIS__")
+    roots, read = SQLTransformer(statement=f"SELECT *, {unskewed} FROM __THIS__"), ("row_id", "features", "label")
     return {
         "screening_network": Workflow(
             SCREENINGS,
@@ -50,6 +67,7 @@ def example_workflows() -> dict[str, Workflow]:
             NetworkClassifier(idCol="row_id", stepSize=0.005, maxIter=40),
             {"hiddenLayers": [[20], [50]], "regParam": [0.001, 1.0]},
             AggregateEvaluator(metric="f2"),
+            read,
         ),
         "progression_network": Workflow(
             PROGRESSIONS,
@@ -57,6 +75,7 @@ def example_workflows() -> dict[str, Workflow]:
             NetworkRegressor(idCol="row_id", hiddenLayers=[50], stepSize=0.005, maxIter=40),
             {"activation": ["relu", "tanh"], "regParam": [0.001, 1.0]},
             RegressionEvaluator(metricName="r2"),
+            read,
         ),
         "glyph_kernel": Workflow(
             GLYPHS,
@@ -64,6 +83,7 @@ def example_workflows() -> dict[str, Workflow]:
             KernelClassifier(idCol="row_id"),
             {"kernel": ["linear", "radial"], "cost": [1.0, 10.0]},
             MulticlassClassificationEvaluator(metricName="accuracy"),
+            read,
         ),
     }
 
@@ -104,8 +124,7 @@ def run_workflow(workflow: Workflow, rows: DataFrame, folder: str, n_folds: int
 
     candidates = expand_grid(workflow.grid)
     maps = [{learner.getParam(name): value for name, value in candidate.items()} for candidate in candidates]
-    tuner = CrossValidator(estimator=learner, estimatorParamMaps=maps, evaluator=evaluator, numFolds=n_folds)
-    pipeline = Pipeline(stages=[*workflow.preparation, tuner.setFoldCol("fold").setParallelism(len(maps))])
+    pipeline = Pipeline(stages=[*workflow.preparation, _PreparedOnce(workflow, maps, n_folds)])
     pipeline.fit(rows.where(F.col("split") == "train")).save(folder)
 
     loaded = PipelineModel.load(folder)
